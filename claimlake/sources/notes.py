@@ -1,0 +1,44 @@
+"""Small JSON notes on any file system that Spark can reach."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class NoteFolder:
+    """A folder of JSON notes. A note appears whole or not at all, and never changes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._folder = self._path_class(path)
+        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def create(self) -> None:
+        self._files.mkdirs(self._folder)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._note(name))
+
+    def read(self, name: str) -> Any:
+        stream = self._files.open(self._note(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def add(self, name: str, content: Any) -> None:
+        """Write a note under a hidden name and then rename it; refuse a name that is taken."""
+        draft = self._note(f".{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._note(name)):
+            raise FileExistsError(f"Another writer has added {name} to {self.path}.")
+
+    def _note(self, name: str) -> Any:
+        return self._path_class(self._folder, f"{name}.json")
