@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import column, first_match
+from claimlake.functions.expressions import column, first_match, translate
 from claimlake.functions.text import non_empty, trimmed
 from claimlake.functions.urls import query_value, url_path, url_query
 
@@ -23,6 +23,7 @@ CONTENT_TYPES = {
     "mov": ("video/quicktime",),
     "mp4": ("video/mp4",),
 }
+ALLOWED_TYPES = tuple(sorted({kind for kinds in CONTENT_TYPES.values() for kind in kinds}))
 # Allowed extensions that agree with every allowed content type.
 UNTYPED_EXTENSIONS = ("csv", "json", "html", "htm", "xls", "xlsx", "doc", "docx", "esx")
 # Query parameters that may name the file, in order of preference.
@@ -44,17 +45,19 @@ def mime_type(content_type: Column | str) -> Column:
     return F.lower(trimmed(F.substring_index(non_empty(content_type), ";", 1)))
 
 
+def accepted_types(extension: Column | str) -> Column:
+    """The content types that agree with an extension; null if the extension is not allowed."""
+    by_extension = CONTENT_TYPES | dict.fromkeys(UNTYPED_EXTENSIONS, ALLOWED_TYPES)
+    return F.split(translate(extension, {name: " ".join(kinds) for name, kinds in by_extension.items()}), " ")
+
+
 def file_verdict(extension: Column | str, mime: Column | str) -> Column:
     """``ok`` if extension and content type are allowed and agree, else the first broken rule."""
     extension, mime = column(extension), column(mime)
-    allowed_types = sorted({kind for kinds in CONTENT_TYPES.values() for kind in kinds})
-    agreeing = [f"{name} {kind}" for name, kinds in CONTENT_TYPES.items() for kind in kinds]
     return first_match(
         (extension.isNull(), "no_extension"),
         (~extension.isin(*CONTENT_TYPES, *UNTYPED_EXTENSIONS), "extension_not_allowed"),
-        (mime.isNull(), "ok"),
-        (~mime.isin(allowed_types), "type_not_allowed"),
-        (extension.isin(*UNTYPED_EXTENSIONS), "ok"),
-        (F.concat_ws(" ", extension, mime).isin(agreeing), "ok"),
+        (mime.isNull() | F.array_contains(accepted_types(extension), mime), "ok"),
+        (~mime.isin(*ALLOWED_TYPES), "type_not_allowed"),
         default="mismatch",
     )

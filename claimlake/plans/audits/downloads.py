@@ -1,16 +1,20 @@
 """Checking what is downloaded: from where, of which type, and with how fresh a link."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import is_true
+from claimlake.functions.expressions import first_match, is_true
 from claimlake.functions.file_types import file_verdict, mime_type, url_extension
 from claimlake.functions.signed_urls import link_validity, signature_kind
 from claimlake.functions.text import trimmed
 from claimlake.functions.urls import url_host, url_verdict
 from claimlake.operators.frames import computed_once
 from claimlake.plans.estimates.events import with_event_fields
-from claimlake.sources.inputs import ESTIMATE_MESSAGES, POSITION, TRANSFER_ATTEMPTS
+from claimlake.plans.platform.api import MEDIA_KEY, current_links
+from claimlake.settings import DEFAULTS, Settings
+from claimlake.sources.inputs import ESTIMATE_MESSAGES, POSITION, PROJECT_LISTINGS, TRANSFER_ATTEMPTS
 
 
 def attachment_url_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +44,22 @@ def signed_url_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     links = with_link_validity(TRANSFER_ATTEMPTS.read(spark, data_dir), "url")
     expired = is_true(F.col("finished_at") >= F.col("expires_at")).alias("expired")
     return links.select("attempt_id", "url_type", "signed_at", "expires_at", "ttl_seconds", expired, "parse_error").distinct()
+
+
+def expiring_media_links(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, within: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Tell for each platform file whether its freshest link still works, and for how long.
+
+    A file whose link is ``expired`` or ``expiring`` needs a new listing before its next download.
+    """
+    now, expires_at = settings.now(), F.col("expires_at")
+    state = first_match(
+        (F.col("url").isNull(), "no_link"),
+        (expires_at.isNull(), "unknown"),
+        (expires_at <= now, "expired"),
+        (expires_at <= now + within, "expiring"),
+        default="valid",
+    )
+    links = with_link_validity(current_links(PROJECT_LISTINGS.read(spark, data_dir), "url"), "url")
+    return links.select(*MEDIA_KEY, "url_type", "signed_at", "expires_at", state.alias("state"))

@@ -1,8 +1,9 @@
 """Finding and grouping messages by their position in a partition."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import floor_div, or_zero
@@ -10,6 +11,7 @@ from claimlake.functions.times import DAY, HOUR, MICROS, plus_seconds
 from claimlake.operators.batching import cut_batches
 from claimlake.operators.frames import stacked
 from claimlake.operators.keyed import top_per_key
+from claimlake.settings import CUTOVER
 from claimlake.sources.inputs import ESTIMATE_MESSAGES, FAILURE_MESSAGES, PLATFORM_MESSAGES
 
 MESSAGE_LOGS = {"estimate": ESTIMATE_MESSAGES, "platform": PLATFORM_MESSAGES, "failure": FAILURE_MESSAGES}
@@ -58,14 +60,25 @@ def offsets_at_time(
     return replay_positions(read_logs(spark, data_dir, "estimate", "platform"), first, days)
 
 
+def _sampled(messages: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+    partition = ("source", "topic", "partition_id")
+    size = or_zero(F.octet_length("body")).cast("bigint").alias("body_bytes")
+    first = top_per_key(messages, partition, order, count, rank)
+    return first.select(*partition, rank, "msg_offset", "enqueued_at", "msg_key", "body", size)
+
+
 def newest_partition_messages(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the newest messages of every partition of every topic, for inspection."""
-    partition = ("source", "topic", "partition_id")
     messages = read_logs(spark, data_dir, *MESSAGE_LOGS)
-    return top_per_key(messages, partition, [F.desc("msg_offset")], count, rank="newest_rank").select(
-        *partition, "newest_rank", "msg_offset", "enqueued_at", "msg_key", "body",
-        or_zero(F.octet_length("body")).cast("bigint").alias("body_bytes"),
-    )
+    return _sampled(messages, [F.desc("msg_offset")], count, rank="newest_rank")
+
+
+def messages_from_time(
+    spark: SparkSession, data_dir: str, start: datetime = CUTOVER, count: int = 5
+) -> DataFrame:
+    """Show the first messages of every partition from a given time on, to inspect an incident."""
+    messages = read_logs(spark, data_dir, *MESSAGE_LOGS).where(F.col("enqueued_at") >= start)
+    return _sampled(messages, _ORDER, count, rank="arrival_rank")
 
 
 def message_batching(

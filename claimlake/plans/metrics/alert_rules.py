@@ -50,7 +50,6 @@ class AlertRule:
 
 _CONSUMER_LINK = Series("connection_status", "component", equals="consumer")
 _PRODUCER_LINK = Series("connection_status", "component", equals="producer")
-_PARTITIONS = Series("consumer_assigned_partitions")
 _PRODUCER_ERRORS = SeriesRate(Series("producer_errors_total"))
 _BREAKER_FAILURES = SeriesRate(Series("circuit_breaker_calls_total", "result", equals="failure"), minutes=10)
 _FAILED_WRITES = Total(Series(signals.WRITES.metric, "success", equals="false"), minutes=10)
@@ -65,7 +64,7 @@ ALERT_RULES = (
     AlertRule("lag_warning", signals.LAG, above(5_000), 10, WARNING),
     AlertRule("consumer_disconnected", _CONSUMER_LINK, exactly(0), 1, CRITICAL),
     AlertRule("producer_disconnected", _PRODUCER_LINK, exactly(0), 1, CRITICAL),
-    AlertRule("no_partitions", _PARTITIONS, exactly(0), 3, WARNING),
+    AlertRule("no_partitions", signals.ASSIGNED_PARTITIONS, exactly(0), 3, WARNING),
     AlertRule("breaker_open", signals.BREAKER_STATE, exactly(1), 2, CRITICAL),
     AlertRule("breaker_half_open", signals.BREAKER_STATE, exactly(2), 1, INFO),
     AlertRule("dlq_growth_rapid", SeriesRate(signals.DEAD_LETTERS), above(10), 5, CRITICAL),

@@ -1,5 +1,7 @@
 """Reports on counters and histograms."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,19 @@ RATIOS = {
     "download_failure_rate": signals.DOWNLOAD_FAILURE_RATE,
     "write_success_rate": Total(signals.GOOD_WRITES, over=signals.WRITES),
 }
+# The dashboards' panels: a fleet-wide total each, most of them split by a label.
+PANELS = {
+    "throughput": Total(signals.CONSUMED),
+    "throughput_by_topic": Total(signals.CONSUMED, by="topic"),
+    "throughput_by_group": Total(signals.CONSUMED, by="consumer_group"),
+    "errors_by_category": Total(signals.ERRORS, by="error_category"),
+    "dead_letters_by_domain": Total(signals.DEAD_LETTERS, by="domain"),
+    "dead_letters_by_reason": Total(signals.DEAD_LETTERS, by="reason"),
+    "writes_by_table": Total(signals.GOOD_WRITES, by="table"),
+    "lag": Total(signals.LAG, of_levels=True),
+    "lag_by_topic": Total(signals.LAG, by="topic", of_levels=True),
+    "partitions_by_group": Total(signals.ASSIGNED_PARTITIONS, by="consumer_group", of_levels=True),
+}
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +63,11 @@ def latency_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return _quantiles_by(METRIC_SAMPLES.read(spark, data_dir), signals.PROCESSING_TIME, "topic")
 
 
+def table_write_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive median and tail write times per table and five minutes from histogram buckets."""
+    return _quantiles_by(METRIC_SAMPLES.read(spark, data_dir), signals.WRITE_TIME, "table")
+
+
 def error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the fleet's error, download failure and write success ratios per five minutes."""
     ratios = signals.totals(METRIC_SAMPLES.read(spark, data_dir), RATIOS, REPORT_STEP)
@@ -58,3 +78,9 @@ def error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
         "denominator",
         F.col("value").alias("ratio"),
     )
+
+
+def dashboard_panels(spark: SparkSession, data_dir: str, panels: Mapping[str, Total] = PANELS) -> DataFrame:
+    """Compute the dashboards' curves of throughput, errors, writes and lag per five minutes."""
+    curves = signals.totals(METRIC_SAMPLES.read(spark, data_dir), panels, REPORT_STEP)
+    return curves.select(F.col("name").alias("panel"), "scope", F.col("at").alias("window_end"), "value")

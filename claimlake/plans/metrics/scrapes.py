@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import first_match, or_zero
+from claimlake.functions.expressions import any_of, first_match, is_true, or_zero
 from claimlake.functions.headers import header
 from claimlake.functions.json_text import last_per_name
 from claimlake.functions.text import SPACE_PATTERN, contains_any, or_text, trimmed
@@ -86,3 +86,21 @@ def scrape_worker_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = _whole_readings(scrapes, ["processing_errors_total"]).withColumn("worker", worker)
     rows = _with_every(errors, scrapes, "worker", list(WORKER_KEYWORDS))
     return rows.groupBy("scrape_id", "worker").agg(or_zero(F.sum("amount")).alias("errors"))
+
+
+def scrape_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from each page whether its instance had a consumer or a producer connected.
+
+    A component's last line counts, and one that the page does not mention is null.
+    """
+    scrapes = METRIC_SCRAPES.read(spark, data_dir)
+    components = {name: f"{name}_connected" for name in ("consumer", "producer")}
+    lines = parse_pages(scrapes, ["connection_status"]).withColumn("component", header("component", "labels"))
+    states = lines.groupBy("scrape_id").agg(
+        *(
+            F.max_by(F.col("reading") == 1, F.when(F.col("component") == name, F.col("line_no"))).alias(flag)
+            for name, flag in components.items()
+        )
+    )
+    pages = scrapes.drop("exposition").join(states, "scrape_id", "left")
+    return pages.withColumn("connected", any_of(map(is_true, components.values())))

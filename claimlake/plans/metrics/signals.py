@@ -77,6 +77,7 @@ DEAD_LETTERS = Series("dlq_messages_total")
 WRITES = Series("table_writes_total")
 GOOD_WRITES = Series(WRITES.metric, "success", equals="true")
 LAG = Series("consumer_lag")
+ASSIGNED_PARTITIONS = Series("consumer_assigned_partitions")
 BREAKER_STATE = Series("circuit_breaker_state")
 PROCESSING_TIME = "message_processing_duration_seconds_bucket"
 WRITE_TIME = "table_write_duration_seconds_bucket"
