@@ -155,5 +155,7 @@ WORKERS = {worker.name: worker for group in WORKER_GROUPS.values() for worker in
 
 def workers_named(names: Iterable[str]) -> list[Worker]:
     """The workers with these names or in these groups, producers first; all if none is named."""
-    wanted = {worker.name for name in names for worker in WORKER_GROUPS.get(name) or [WORKERS[name]]}
+    wanted = {
+        worker.name for name in names for worker in WORKER_GROUPS.get(name) or [WORKERS[name]]
+    }
     return [worker for name, worker in WORKERS.items() if name in wanted or not wanted]

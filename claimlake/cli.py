@@ -21,7 +21,9 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder that holds the inputs")
     shared.add_argument("--run-time", type=_instant, help="ISO time to use instead of the clock")
-    shared.add_argument("--cutover", type=_instant, default=CUTOVER, help="where two-step loads split")
+    shared.add_argument(
+        "--cutover", type=_instant, default=CUTOVER, help="where two-step loads split"
+    )
     shared.add_argument("--files-per-batch", type=int, help="most input files in a micro-batch")
 
     parser = argparse.ArgumentParser(prog="claimlake", description=__doc__)
@@ -36,10 +38,16 @@ def _parser() -> argparse.ArgumentParser:
 
     work = commands.add_parser("work", parents=[shared], help="start workers")
     work.add_argument(
-        "workers", nargs="*", choices=[*WORKER_GROUPS, *WORKERS], metavar="WORKER", help="workers or groups; all by default"
+        "workers",
+        nargs="*",
+        choices=[*WORKER_GROUPS, *WORKERS],
+        metavar="WORKER",
+        help="workers or groups; all by default",
     )
     work.add_argument("--lake", required=True, help="folder for tables and progress")
-    work.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this interval")
+    work.add_argument(
+        "--every", type=float, metavar="SECONDS", help="keep running at this interval"
+    )
     work.set_defaults(command=_work)
     return parser
 
@@ -59,7 +67,9 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
-    options = {"settings": _settings(args)} if "settings" in inspect.signature(job).parameters else {}
+    options = (
+        {"settings": _settings(args)} if "settings" in inspect.signature(job).parameters else {}
+    )
     result = job(build_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)

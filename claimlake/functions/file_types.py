@@ -48,7 +48,9 @@ def mime_type(content_type: Column | str) -> Column:
 def accepted_types(extension: Column | str) -> Column:
     """The content types that agree with an extension; null if the extension is not allowed."""
     by_extension = CONTENT_TYPES | dict.fromkeys(UNTYPED_EXTENSIONS, ALLOWED_TYPES)
-    return F.split(translate(extension, {name: " ".join(kinds) for name, kinds in by_extension.items()}), " ")
+    return F.split(
+        translate(extension, {name: " ".join(kinds) for name, kinds in by_extension.items()}), " "
+    )
 
 
 def file_verdict(extension: Column | str, mime: Column | str) -> Column:

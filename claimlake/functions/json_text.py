@@ -103,11 +103,15 @@ def _shows_fraction(values: Column, fields: Mapping[str, str]) -> Column:
     ]
     scalars = [text for text, path in zip(texts, fields.values()) if path[-2:] not in _LEAF_TYPES]
     lists = [text for text, path in zip(texts, fields.values()) if path[-2:] in _LEAF_TYPES]
-    everything = F.flatten(F.array_compact(F.array(F.array(*scalars).cast("array<string>"), *lists)))
+    everything = F.flatten(
+        F.array_compact(F.array(F.array(*scalars).cast("array<string>"), *lists))
+    )
     return F.exists(everything, lambda text: text.rlike(r"\A(?:-?\d++\.\d|[\[{])"))
 
 
-def json_fields(text: Column | str, fields: Mapping[str, str], embedded: str | None = None) -> Column:
+def json_fields(
+    text: Column | str, fields: Mapping[str, str], embedded: str | None = None
+) -> Column:
     """Read fields of a JSON object as text into a flat struct; null if it is no JSON object.
 
     Args:

@@ -23,7 +23,9 @@ def _instant(text: Column) -> Column:
 def iso_time(text: Column | str) -> Column:
     """An ISO 8601 time with optional fraction and offset (UTC without one), else null."""
     text = trimmed(text)
-    return F.when(text.rlike(_WHOLE_SECONDS + r"(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"), _instant(text))
+    return F.when(
+        text.rlike(_WHOLE_SECONDS + r"(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"), _instant(text)
+    )
 
 
 def whole_second_time(text: Column | str) -> Column:

@@ -73,7 +73,9 @@ def _chunks(
     own = floor_div(F.col("_number"), chunk_size)
     reaching = floor_div(F.greatest(F.col("_number") - (max_size - 1), F.lit(0)), chunk_size)
     item = F.struct(*order, *(name for name in rows.columns if name not in (key, *order)))
-    placed = numbered.select(key, F.explode(F.sequence(reaching, own)).alias("chunk"), item.alias("item"))
+    placed = numbered.select(
+        key, F.explode(F.sequence(reaching, own)).alias("chunk"), item.alias("item")
+    )
     return placed.groupBy(key, "chunk").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 

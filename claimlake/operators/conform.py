@@ -44,7 +44,9 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
 def type_differences(incoming: T.StructType, stored: T.StructType) -> list[TypeDifference]:
     """The columns that both schemas have, but with different types."""
     shared = [
-        TypeDifference(name, incoming[name].dataType.simpleString(), stored[name].dataType.simpleString())
+        TypeDifference(
+            name, incoming[name].dataType.simpleString(), stored[name].dataType.simpleString()
+        )
         for name in stored.names
         if name in incoming.names
     ]
@@ -69,7 +71,9 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     present = set(rows.columns)
     return align(rows, schema).select(
         *(
-            field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name)
+            field.name
+            if field.name in present
+            else F.lit(None).cast(field.dataType).alias(field.name)
             for field in schema
         )
     )

@@ -74,7 +74,9 @@ def top_per_key(
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if count <= threshold:
-        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        ranked = rows.withColumn(
+            rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        )
     else:
         counted = with_preceding(rows, keys, order, sums={rank: F.lit(1)})
         ranked = counted.where(F.col(rank) < count).withColumn(rank, (F.col(rank) + 1).cast("int"))

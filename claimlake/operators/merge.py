@@ -86,7 +86,9 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule, effect:
         if updating and name in rule.combine:
             chosen = chosen.when(matched, rule.combine[name](before, new[name]))
         elif updating and name not in rule.preserve:
-            chosen = chosen.when(applies, F.coalesce(new[name], before) if rule.skip_nulls else new[name])
+            chosen = chosen.when(
+                applies, F.coalesce(new[name], before) if rule.skip_nulls else new[name]
+            )
         return chosen.otherwise(before)
 
     on_match = {"update": "updated", "delete": "deleted", "do_nothing": "kept"}[rule.when_matched]

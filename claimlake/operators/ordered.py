@@ -60,5 +60,8 @@ def with_preceding(
     joined = local.join(F.broadcast(carried), F.struct("_slice", *keys) == F.col("_into"), "left")
     return joined.select(
         *rows.columns,
-        *(combine(F.col(name), F.col(f"_carried.{name}")).alias(name) for name, *_, combine in wanted),
+        *(
+            combine(F.col(name), F.col(f"_carried.{name}")).alias(name)
+            for name, *_, combine in wanted
+        ),
     )

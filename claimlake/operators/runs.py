@@ -13,7 +13,9 @@ from claimlake.functions.expressions import first_item, is_true, let, record
 from claimlake.functions.times import MICROS
 
 
-def run_fragments(blocks: DataFrame, holds: Callable[[Column], Column], max_gap_seconds: int) -> DataFrame:
+def run_fragments(
+    blocks: DataFrame, holds: Callable[[Column], Column], max_gap_seconds: int
+) -> DataFrame:
     """Swap each block's ``points`` for one row per fragment of a run that could matter.
 
     ``blocks`` come from ``series.in_blocks``, are at least ``max_gap_seconds`` long, and have a
@@ -35,7 +37,9 @@ def run_fragments(blocks: DataFrame, holds: Callable[[Column], Column], max_gap_
             last_at=point(end)["at"],
             opens_block=start == 0,
             closes_block=end == F.size("points") - 1,
-            early_points=F.filter(members, lambda member: member["at"] <= point(start)["at"] + hold + gap),
+            early_points=F.filter(
+                members, lambda member: member["at"] <= point(start)["at"] + hold + gap
+            ),
         )
 
     def fragments(places: Column) -> Column:
@@ -43,9 +47,15 @@ def run_fragments(blocks: DataFrame, holds: Callable[[Column], Column], max_gap_
         ends = F.filter(places, lambda place: ~links(place, place + 1))
         return F.zip_with(starts, ends, fragment)
 
-    meeting = F.filter(F.sequence(F.lit(0), F.size("points") - 1), lambda place: holds(point(place)["value"]))
+    meeting = F.filter(
+        F.sequence(F.lit(0), F.size("points") - 1), lambda place: holds(point(place)["value"])
+    )
     found = blocks.select("*", F.inline(let(meeting, fragments))).drop("points")
-    return found.where(F.col("opens_block") | F.col("closes_block") | (F.col("last_at") - F.col("first_at") >= hold))
+    return found.where(
+        F.col("opens_block")
+        | F.col("closes_block")
+        | (F.col("last_at") - F.col("first_at") >= hold)
+    )
 
 
 def sustained_runs(fragments: DataFrame, keys: Sequence[str], max_gap_seconds: int) -> DataFrame:

@@ -27,7 +27,9 @@ def in_blocks(
     """
     at, width = F.unix_micros("at"), block_seconds * MICROS
     blocks = F.sequence(floor_div(at, width), floor_div(at + lookback_seconds * MICROS, width))
-    placed = points.select(*keys, F.explode(blocks).alias("block"), record(at=at, value="value").alias("point"))
+    placed = points.select(
+        *keys, F.explode(blocks).alias("block"), record(at=at, value="value").alias("point")
+    )
     return placed.groupBy(*keys, "block").agg(F.sort_array(F.collect_set("point")).alias("points"))
 
 
@@ -38,14 +40,18 @@ def _steps(points: DataFrame, keys: Sequence[str], range_seconds: int) -> DataFr
     """
     blocks = in_blocks(points, keys, range_seconds * RANGES_PER_BLOCK, range_seconds)
     earlier = F.concat(F.array(F.lit(None)), F.slice("points", 1, F.size("points") - 1))
-    pairs = blocks.select(*keys, "block", F.inline(F.arrays_zip("points", earlier)).alias("point", "previous"))
+    pairs = blocks.select(
+        *keys, "block", F.inline(F.arrays_zip("points", earlier)).alias("point", "previous")
+    )
     value, before = F.col("point.value"), F.col("previous.value")
     return pairs.select(
         *keys,
         "block",
         "point.at",
         F.col("previous.at").alias("previous_at"),
-        F.when(value < before, value).otherwise(F.coalesce(value - before, F.lit(0.0))).alias("rise"),
+        F.when(value < before, value)
+        .otherwise(F.coalesce(value - before, F.lit(0.0)))
+        .alias("rise"),
     )
 
 
@@ -59,10 +65,16 @@ def sample_increases(points: DataFrame, keys: Sequence[str], range_seconds: int)
     series = Window.partitionBy(*keys, "block").orderBy("at")
     so_far = series.rowsBetween(Window.unboundedPreceding, 0)
     state = record("at", number=F.row_number().over(series), total=F.sum("rise").over(so_far))
-    states = _steps(points, keys, range_seconds).withColumn("last", state).withColumn("next", F.lead("last").over(series))
+    states = (
+        _steps(points, keys, range_seconds)
+        .withColumn("last", state)
+        .withColumn("next", F.lead("last").over(series))
+    )
     # A range begins with the point after the last one that is too old for it.
     too_old = series.rangeBetween(Window.unboundedPreceding, -span)
-    ranges = states.withColumn("first", F.coalesce(F.last("next").over(too_old), F.first("last").over(so_far)))
+    ranges = states.withColumn(
+        "first", F.coalesce(F.last("next").over(too_old), F.first("last").over(so_far))
+    )
     increase = F.col("last.total") - F.col("first.total")
     return ranges.where(floor_div(F.col("at"), span * RANGES_PER_BLOCK) == F.col("block")).select(
         *keys,
@@ -85,9 +97,16 @@ def window_increases(
     earliest = F.greatest("at", block_start)
     latest = F.least(F.col("previous_at") + span, block_start + span * RANGES_PER_BLOCK) - 1
     first, last = -floor_div(-earliest, step), floor_div(latest, step)
-    steps = _steps(points, keys, range_seconds).where(F.col("previous_at").isNotNull() & (first <= last))
-    ranges = steps.withColumn("range", F.explode(F.sequence(first, last))).groupBy(*keys, "block", "range").agg(
-        F.sum("rise").alias("increase"), ((F.max("at") - F.min("previous_at")) / MICROS).alias("seconds")
+    steps = _steps(points, keys, range_seconds).where(
+        F.col("previous_at").isNotNull() & (first <= last)
+    )
+    ranges = (
+        steps.withColumn("range", F.explode(F.sequence(first, last)))
+        .groupBy(*keys, "block", "range")
+        .agg(
+            F.sum("rise").alias("increase"),
+            ((F.max("at") - F.min("previous_at")) / MICROS).alias("seconds"),
+        )
     )
     return ranges.select(
         *keys,
@@ -97,16 +116,24 @@ def window_increases(
     )
 
 
-def window_levels(points: DataFrame, keys: Sequence[str], range_seconds: int, step_seconds: int) -> DataFrame:
+def window_levels(
+    points: DataFrame, keys: Sequence[str], range_seconds: int, step_seconds: int
+) -> DataFrame:
     """The last ``value`` of each series in the ranges that end ``at`` multiples of a step."""
     first = F.unix_micros(window_end("at", step_seconds))
     last = F.unix_micros("at") + range_seconds * MICROS - 1
     ends = F.when(first <= last, F.sequence(first, last, F.lit(step_seconds * MICROS)))
-    levels = points.withColumn("end", F.explode(ends)).groupBy(*keys, "end").agg(F.max_by("value", "at").alias("value"))
+    levels = (
+        points.withColumn("end", F.explode(ends))
+        .groupBy(*keys, "end")
+        .agg(F.max_by("value", "at").alias("value"))
+    )
     return levels.select(*keys, F.timestamp_micros("end").alias("at"), "value")
 
 
-def histogram_quantiles(buckets: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def histogram_quantiles(
+    buckets: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
     """Quantiles and ``total_rate`` from cumulative buckets with an upper ``bound`` and a ``rate``.
 
     Values are taken to spread evenly within a bucket; a quantile in the unbounded bucket is
@@ -133,7 +160,12 @@ def histogram_quantiles(buckets: DataFrame, keys: Sequence[str], quantiles: Mapp
         reaching = F.when(~unbounded & (F.col("rate") >= rank), F.col("bound"))
         return F.coalesce(F.min_by(value, reaching), greatest_bound)
 
-    result = spans.where(F.col("total_rate") > 0).groupBy(*keys).agg(
-        F.max("total_rate").alias("total_rate"), *(quantile(share).alias(name) for name, share in quantiles.items())
+    result = (
+        spans.where(F.col("total_rate") > 0)
+        .groupBy(*keys)
+        .agg(
+            F.max("total_rate").alias("total_rate"),
+            *(quantile(share).alias(name) for name, share in quantiles.items()),
+        )
     )
     return result.dropna(subset=list(quantiles))

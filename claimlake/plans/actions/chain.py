@@ -55,7 +55,10 @@ class MapFields:
 
     def __call__(self, rows: DataFrame, site: Site) -> DataFrame:
         return rows.withColumns(
-            {name: F.coalesce(path, F.lit(self.defaults.get(name))) for name, path in self.fields.items()}
+            {
+                name: F.coalesce(path, F.lit(self.defaults.get(name)))
+                for name, path in self.fields.items()
+            }
         )
 
 
@@ -107,7 +110,9 @@ class LookUp:
     fields: Mapping[str, str]
 
     def __call__(self, rows: DataFrame, site: Site) -> DataFrame:
-        documents = current_documents(site.read(self.source), self.key, {"_found": record(**self.fields)})
+        documents = current_documents(
+            site.read(self.source), self.key, {"_found": record(**self.fields)}
+        )
         joined = lookup(rows, documents, [self.key])
         judged = stop_where(joined, F.col("_found").isNull(), "lookup_failed")
         found = F.when(F.col("status") == OK, F.col("_found"))
@@ -146,14 +151,20 @@ def action_worker(steps: Sequence[Step] = TASK_CHAIN) -> Worker:
         batch.emit(CHAIN_OUTCOMES, results.select("message_id", *added))
         passed = results.where(F.col("status") == OK).drop("status", "reason")
         batch.emit(CHAIN_REQUESTS, as_messages(passed, "action-requests", "message_id"))
-        quarantine(batch, results.where(F.col("status") == FAILED).select(*events.columns, "reason"))
+        quarantine(
+            batch, results.where(F.col("status") == FAILED).select(*events.columns, "reason")
+        )
 
     return Worker("action-worker", TASK_EVENTS, handle)
 
 
-def action_worker_chain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def action_worker_chain(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stream task events through mapping, validation and lookup; return how each one fared."""
     site = Site(spark, data_dir, settings)
     drain(site, action_worker())
     outcomes = site.table(CHAIN_OUTCOMES).read()
-    return outcomes.select("message_id", "assignee", "label", "status", "reason", "claim_number", "type_of_loss")
+    return outcomes.select(
+        "message_id", "assignee", "label", "status", "reason", "claim_number", "type_of_loss"
+    )

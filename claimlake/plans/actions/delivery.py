@@ -47,7 +47,9 @@ def outgoing_requests(site: Site, endpoints: Mapping[str, str] = ENDPOINTS) -> D
     ``delivery_id`` derives from what caused a request, so it is the same in every run.
     """
 
-    def requests(rows: DataFrame, channel: str, cause: str, payload: Column, endpoint: Column | None = None) -> DataFrame:
+    def requests(
+        rows: DataFrame, channel: str, cause: str, payload: Column, endpoint: Column | None = None
+    ) -> DataFrame:
         columns = {
             "delivery_id": F.sha2(render(f"{channel}|{cause}"), 256),
             "channel": F.lit(channel),
@@ -59,22 +61,38 @@ def outgoing_requests(site: Site, endpoints: Mapping[str, str] = ENDPOINTS) -> D
     estimates = enrichment_tasks(site.read(ESTIMATE_MESSAGES), "claim_number")
     hooks = status_actions(estimates).where(F.col("action_type") == WEBHOOK)
     reviews = review_requests(estimates, site.read(PROJECT_DOCUMENTS)).dropna(subset=["request"])
-    mails = TASK_EVENTS.once(apply_rules(site.read(TASK_EVENTS), TASK_RULES).where(F.col("action_type") == EMAIL))
-    mail = record("rule_name", "project_id", "assignment_id", subject=render("{task_name} is {task_status}"))
+    mails = TASK_EVENTS.once(
+        apply_rules(site.read(TASK_EVENTS), TASK_RULES).where(F.col("action_type") == EMAIL)
+    )
+    mail = record(
+        "rule_name", "project_id", "assignment_id", subject=render("{task_name} is {task_status}")
+    )
     forms = checkpointed(vendor_forms(site.read(TASK_DOCUMENTS)).dropna(subset=["project_id"]))
     orders = vendor_requests(forms, site.read(PROJECT_LISTINGS))
     return stacked(
         [
-            requests(hooks, "webhook", "{partition_id}|{msg_offset}|{target}", to_json(F.struct(*STATUS_FIELDS)), F.col("target")),
+            requests(
+                hooks,
+                "webhook",
+                "{partition_id}|{msg_offset}|{target}",
+                to_json(F.struct(*STATUS_FIELDS)),
+                F.col("target"),
+            ),
             requests(mails, "email", "{message_id}", to_json(mail)),
             requests(reviews, "task_request", "{partition_id}|{msg_offset}", F.col("request")),
-            requests(orders, "vendor_submission", "{assignment_id}", to_json(F.struct(*orders.columns))),
+            requests(
+                orders, "vendor_submission", "{assignment_id}", to_json(F.struct(*orders.columns))
+            ),
         ]
     )
 
 
 def deliver(
-    site: Site, requests: DataFrame, client: Client = https_post, per_second: float = 10, lanes: int = 4
+    site: Site,
+    requests: DataFrame,
+    client: Client = https_post,
+    per_second: float = 10,
+    lanes: int = 4,
 ) -> DataFrame:
     """Send the requests that are still open, and return the table of all outcomes so far.
 
@@ -85,17 +103,23 @@ def deliver(
     ledger, now = site.table(DELIVERIES), F.lit(site.settings.now())
     due = requests.withColumn("attempts", F.lit(0))
     if ledger.exists():
-        tried = requests.join(ledger.read().select("delivery_id", "attempts", "retry_at"), "delivery_id", "left")
+        tried = requests.join(
+            ledger.read().select("delivery_id", "attempts", "retry_at"), "delivery_id", "left"
+        )
         due = tried.where(F.col("attempts").isNull() | (F.col("retry_at") <= now)).drop("retry_at")
 
     sender = partial(send_paced, client, per_second / lanes)
-    sent = due.repartition(lanes, "delivery_id").mapInArrow(sender, f"{due.schema.toDDL()}, http_status int, error string")
+    sent = due.repartition(lanes, "delivery_id").mapInArrow(
+        sender, f"{due.schema.toDDL()}, http_status int, error string"
+    )
     # Whatever reads the outcomes later must not send the requests again.
     sent = checkpointed(sent.drop("payload"))
 
     earlier = or_zero("attempts")
     category = or_text(http_class("http_status"), TRANSIENT)
-    outcome = F.when(F.col("http_status").between(200, 299), DELIVERED).otherwise(failure_route(category, earlier))
+    outcome = F.when(F.col("http_status").between(200, 299), DELIVERED).otherwise(
+        failure_route(category, earlier)
+    )
     ledger.write(
         sent.withColumns(
             {

@@ -21,7 +21,9 @@ def review_requests(tasks: DataFrame, project_documents: DataFrame) -> DataFrame
 
     Several projects may share a claim number; the one with the smallest id gets the task.
     """
-    projects = current_documents(project_documents, "project_id", {"claim_number": clean("project.project_number")})
+    projects = current_documents(
+        project_documents, "project_id", {"claim_number": clean("project.project_number")}
+    )
     by_claim = projects.groupBy("claim_number").agg(F.min("project_id").alias("project_id"))
     packages = tasks.where(F.col("status_subtype") == PACKAGE_RECEIVED).select(
         *POSITION, "trace_id", clean("claim_number").alias("claim_number")
@@ -30,11 +32,15 @@ def review_requests(tasks: DataFrame, project_documents: DataFrame) -> DataFrame
         projectId="project_id",
         usePrimaryContactAsSender=F.lit(True),
         type=F.lit("CUSTOM_TASK_ASSIGN_EXTERNAL_LINK"),
-        data=record(customTaskId=F.lit(REVIEW_TEMPLATE_ID), customTaskName=F.lit(REVIEW_TEMPLATE_NAME)),
+        data=record(
+            customTaskId=F.lit(REVIEW_TEMPLATE_ID), customTaskName=F.lit(REVIEW_TEMPLATE_NAME)
+        ),
     )
     found = F.col("project_id").isNotNull()
     outcome = first_match(
-        (found, "requested"), (F.col("claim_number").isNull(), "no_claim_number"), default="project_not_found"
+        (found, "requested"),
+        (F.col("claim_number").isNull(), "no_claim_number"),
+        default="project_not_found",
     )
     return lookup(packages, by_claim, ["claim_number"]).withColumns(
         {"outcome": outcome, "request": F.when(found, to_json(request))}
@@ -43,4 +49,6 @@ def review_requests(tasks: DataFrame, project_documents: DataFrame) -> DataFrame
 
 def follow_up_task_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a review task request for the platform project of each received estimate package."""
-    return review_requests(read_tasks(spark, data_dir, "claim_number"), PROJECT_DOCUMENTS.read(spark, data_dir))
+    return review_requests(
+        read_tasks(spark, data_dir, "claim_number"), PROJECT_DOCUMENTS.read(spark, data_dir)
+    )

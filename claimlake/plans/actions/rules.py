@@ -45,19 +45,40 @@ TASK_RULES = (
     Rule(
         "drop_invalid",
         priority=10,
-        when={"any": [{"field": "project_id", "equals": None}, {"field": "task_status", "not_in": STATUSES}]},
+        when={
+            "any": [
+                {"field": "project_id", "equals": None},
+                {"field": "task_status", "not_in": STATUSES},
+            ]
+        },
         action="filter",
         terminates=True,
     ),
     Rule(
         "notify_mitigation",
         priority=20,
-        when={"all": [{"field": "task_id", "in": MITIGATION_TEMPLATES}, {"field": "task_status", "equals": COMPLETED}]},
+        when={
+            "all": [
+                {"field": "task_id", "in": MITIGATION_TEMPLATES},
+                {"field": "task_status", "equals": COMPLETED},
+            ]
+        },
         action=EMAIL,
         event_types=[TASK_COMPLETED],
     ),
-    Rule("track_cabinet", priority=30, when={"field": "task_id", "in": CABINET_TEMPLATES}, action="publish_to_topic"),
-    Rule("hold_open", priority=40, when={"field": "task_status", "not_equals": COMPLETED}, action="log", terminates=True),
+    Rule(
+        "track_cabinet",
+        priority=30,
+        when={"field": "task_id", "in": CABINET_TEMPLATES},
+        action="publish_to_topic",
+    ),
+    Rule(
+        "hold_open",
+        priority=40,
+        when={"field": "task_status", "not_equals": COMPLETED},
+        action="log",
+        terminates=True,
+    ),
     Rule(
         "count_named",
         priority=50,
@@ -87,7 +108,9 @@ def apply_rules(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         offered.append(F.when(still_open & matches, action))
         if rule.terminates:
             still_open &= ~matches
-    fired = events.select("*", F.posexplode(F.array_compact(F.array(*offered))).alias("_place", "_action"))
+    fired = events.select(
+        "*", F.posexplode(F.array_compact(F.array(*offered))).alias("_place", "_action")
+    )
     return fired.select(*events.columns, "_action.*", (F.col("_place") + 1).alias("action_no"))
 
 
@@ -96,4 +119,6 @@ def prioritized_rule_actions(
 ) -> DataFrame:
     """List the actions that the task rules give for each task event, in order of priority."""
     actions = apply_rules(TASK_EVENTS.once(TASK_EVENTS.read(spark, data_dir)), rules)
-    return actions.select("message_id", "rule_name", "priority", "action_type", "action_no", "terminated")
+    return actions.select(
+        "message_id", "rule_name", "priority", "action_type", "action_no", "terminated"
+    )

@@ -55,7 +55,10 @@ def on_status(status: str, *actions: Action) -> Trigger:
 
 
 def on_templates(templates: Sequence[str], kinds: Sequence[str], topic: str) -> Trigger:
-    tests = [{"field": "task_id", "in": list(map(int, templates))}, {"field": "event_type", "in": kinds}]
+    tests = [
+        {"field": "task_id", "in": list(map(int, templates))},
+        {"field": "event_type", "in": kinds},
+    ]
     return Trigger({"all": tests}, (Action(PUBLISH, topic), Action(LOG, "info")))
 
 
@@ -79,8 +82,23 @@ TASK_TRIGGERS = (
     on_templates(MITIGATION_TEMPLATES, [TASK_COMPLETED], "mitigation-pending"),
 )
 
-STATUS_FIELDS = ("event_id", "trace_id", "status_subtype", "assignment_id", "estimate_version", "attachment_count")
-TASK_FIELDS = ("trace_id", "event_type", "project_id", "assignment_id", "task_id", "task_name", "task_status")
+STATUS_FIELDS = (
+    "event_id",
+    "trace_id",
+    "status_subtype",
+    "assignment_id",
+    "estimate_version",
+    "attachment_count",
+)
+TASK_FIELDS = (
+    "trace_id",
+    "event_type",
+    "project_id",
+    "assignment_id",
+    "task_id",
+    "task_name",
+    "task_status",
+)
 
 
 def fire(events: DataFrame, triggers: Sequence[Trigger]) -> DataFrame:
@@ -96,7 +114,9 @@ def fire(events: DataFrame, triggers: Sequence[Trigger]) -> DataFrame:
         for trigger in triggers
         for action in trigger.actions
     ]
-    actions = F.array(*offered).cast("array<struct<action_type:string,target:string,message:string>>")
+    actions = F.array(*offered).cast(
+        "array<struct<action_type:string,target:string,message:string>>"
+    )
     return events.select("*", F.inline(F.array_compact(actions)))
 
 
@@ -117,18 +137,29 @@ def status_trigger_actions(
         actions = batch.cache(status_actions(estimates.read_tasks(spark, data_dir), triggers))
         batch.emit(STATUS_ACTIONS, actions)
         outgoing = actions.where(F.col("action_type").isin(PUBLISH, WEBHOOK))
-        batch.emit(STATUS_OUTBOX, as_messages(outgoing, F.col("target"), "trace_id", F.struct(*STATUS_FIELDS)))
+        batch.emit(
+            STATUS_OUTBOX,
+            as_messages(outgoing, F.col("target"), "trace_id", F.struct(*STATUS_FIELDS)),
+        )
     return site.table(STATUS_ACTIONS).read()
 
 
-def task_actions(tasks: DataFrame, documents: DataFrame, triggers: Sequence[Trigger] = TASK_TRIGGERS) -> DataFrame:
+def task_actions(
+    tasks: DataFrame, documents: DataFrame, triggers: Sequence[Trigger] = TASK_TRIGGERS
+) -> DataFrame:
     """The actions for task events, each with the ``task`` of its current document."""
     events = tasks.withColumnRenamed("task_assignment_id", "assignment_id")
     current = current_documents(documents, "assignment_id", {"task": "task"})
     described = lookup(events, current, ["assignment_id"], "inner").withColumns(
-        {"task_id": as_integer("task.task_id"), "task_name": clean("task.task_name"), "task_status": clean("task.status")}
+        {
+            "task_id": as_integer("task.task_id"),
+            "task_name": clean("task.task_name"),
+            "task_status": clean("task.status"),
+        }
+    )
+    return fire(described, triggers).select(
+        *POSITION, "action_type", "target", *TASK_FIELDS, "task"
     )
-    return fire(described, triggers).select(*POSITION, "action_type", "target", *TASK_FIELDS, "task")
 
 
 def task_trigger_actions(
@@ -144,5 +175,8 @@ def task_trigger_actions(
         actions = batch.cache(task_actions(tasks, site.read(TASK_DOCUMENTS), triggers))
         batch.emit(TASK_ACTIONS, actions.drop("task"))
         outgoing = actions.where(F.col("action_type") == PUBLISH)
-        batch.emit(TASK_OUTBOX, as_messages(outgoing, F.col("target"), "trace_id", record(*TASK_FIELDS, "task")))
+        batch.emit(
+            TASK_OUTBOX,
+            as_messages(outgoing, F.col("target"), "trace_id", record(*TASK_FIELDS, "task")),
+        )
     return site.table(TASK_ACTIONS).read()

@@ -14,7 +14,12 @@ from claimlake.operators.frames import computed_once
 from claimlake.plans.estimates.events import with_event_fields
 from claimlake.plans.platform.api import MEDIA_KEY, current_links
 from claimlake.settings import DEFAULTS, Settings
-from claimlake.sources.inputs import ESTIMATE_MESSAGES, POSITION, PROJECT_LISTINGS, TRANSFER_ATTEMPTS
+from claimlake.sources.inputs import (
+    ESTIMATE_MESSAGES,
+    POSITION,
+    PROJECT_LISTINGS,
+    TRANSFER_ATTEMPTS,
+)
 
 
 def attachment_url_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,32 +27,50 @@ def attachment_url_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     events = with_event_fields(ESTIMATE_MESSAGES.read(spark, data_dir), "attachments")
     links = events.select(*POSITION, F.posexplode("attachments").alias("index", "url"))
     return links.select(
-        *POSITION, (F.col("index") + 1).alias("position"), url_host("url").alias("host"), url_verdict("url").alias("verdict")
+        *POSITION,
+        (F.col("index") + 1).alias("position"),
+        url_host("url").alias("host"),
+        url_verdict("url").alias("verdict"),
     )
 
 
 def file_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each downloaded file's extension and content type are allowed and agree."""
-    downloads = TRANSFER_ATTEMPTS.read(spark, data_dir).where("downloaded").withColumn("url", trimmed("url"))
-    types = downloads.select("attempt_id", url_extension("url").alias("extension"), mime_type("content_type").alias("mime"))
+    downloads = (
+        TRANSFER_ATTEMPTS.read(spark, data_dir)
+        .where("downloaded")
+        .withColumn("url", trimmed("url"))
+    )
+    types = downloads.select(
+        "attempt_id",
+        url_extension("url").alias("extension"),
+        mime_type("content_type").alias("mime"),
+    )
     return types.distinct().withColumn("verdict", file_verdict("extension", "mime"))
 
 
 def with_link_validity(rows: DataFrame, url: str) -> DataFrame:
     """Add ``url_type``, ``signed_at``, ``expires_at``, ``ttl_seconds`` and ``parse_error``."""
     typed = rows.withColumn("url_type", signature_kind(url))
-    return computed_once(typed, _validity=link_validity(trimmed(url), "url_type")).select(*typed.columns, "_validity.*")
+    return computed_once(typed, _validity=link_validity(trimmed(url), "url_type")).select(
+        *typed.columns, "_validity.*"
+    )
 
 
 def signed_url_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each attempt how long its signed link was valid and whether it had run out."""
     links = with_link_validity(TRANSFER_ATTEMPTS.read(spark, data_dir), "url")
     expired = is_true(F.col("finished_at") >= F.col("expires_at")).alias("expired")
-    return links.select("attempt_id", "url_type", "signed_at", "expires_at", "ttl_seconds", expired, "parse_error").distinct()
+    return links.select(
+        "attempt_id", "url_type", "signed_at", "expires_at", "ttl_seconds", expired, "parse_error"
+    ).distinct()
 
 
 def expiring_media_links(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, within: timedelta = timedelta(hours=1)
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    within: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Tell for each platform file whether its freshest link still works, and for how long.
 

@@ -12,7 +12,9 @@ def url_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide the signatures and tokens in each attempt's URL and leave the rest readable."""
     attempts = TRANSFER_ATTEMPTS.read(spark, data_dir).select("attempt_id", "url").distinct()
     return attempts.select(
-        "attempt_id", redact_url("url").alias("safe_url"), secret_parameter_count("url").alias("redacted_count")
+        "attempt_id",
+        redact_url("url").alias("safe_url"),
+        secret_parameter_count("url").alias("redacted_count"),
     )
 
 
@@ -21,5 +23,7 @@ def error_text_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     error = F.coalesce("error_message", "upload_error").alias("text")
     errors = TRANSFER_ATTEMPTS.read(spark, data_dir).select("attempt_id", error).dropna().distinct()
     return errors.withColumn("text", redact_text("text")).select(
-        "attempt_id", shortened("text").alias("safe_text"), (F.length("text") > ERROR_TEXT_LIMIT).alias("truncated")
+        "attempt_id",
+        shortened("text").alias("safe_text"),
+        (F.length("text") > ERROR_TEXT_LIMIT).alias("truncated"),
     )

@@ -72,7 +72,9 @@ def load_entities(site: Site, entities: Sequence[Entity] = ENTITIES) -> list[Loa
 
 def _sizes(site: Site, loads: Sequence[Load]) -> DataFrame:
     """Row counts of each load at its three stages; the stored ones are read back from disk."""
-    stages = [constant_rows(site.spark, [(load.entity.name,) for load in loads], "table_name string")]
+    stages = [
+        constant_rows(site.spark, [(load.entity.name,) for load in loads], "table_name string")
+    ]
     for load in loads:
         table, name = site.table(load.entity.table), F.lit(load.entity.name).alias("table_name")
         key = F.array(*(F.col(part).cast("string") for part in load.entity.keys))
@@ -100,32 +102,46 @@ def platform_entity_writer(
     return _sizes(site, loads)
 
 
-def project_table_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def project_table_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert fetched project documents into the projects table and return it."""
     return load_entity(Site(spark, data_dir, settings), catalog.PROJECTS)
 
 
-def contact_table_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def contact_table_append(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Append policyholders, claim representatives and link recipients to the contacts table."""
-    return load_entity(Site(spark, data_dir, settings), catalog.CONTACTS).select(*rows.CONTACT_COLUMNS)
+    return load_entity(Site(spark, data_dir, settings), catalog.CONTACTS).select(
+        *rows.CONTACT_COLUMNS
+    )
 
 
-def task_table_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def task_table_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert fetched task assignments, typed, into the tasks table and return it."""
     return load_entity(Site(spark, data_dir, settings), catalog.TASKS)
 
 
-def task_template_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def task_template_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert task templates, changing a stored one only when its modification date differs."""
     return load_entity(Site(spark, data_dir, settings), catalog.TASK_TEMPLATES)
 
 
-def external_link_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def external_link_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert the links sent to policyholders into the external links table and return it."""
     return load_entity(Site(spark, data_dir, settings), catalog.EXTERNAL_LINKS)
 
 
-def video_session_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def video_session_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert each project's video session into the video table and return it."""
     return load_entity(Site(spark, data_dir, settings), catalog.VIDEO_SESSIONS)
 
@@ -142,7 +158,9 @@ def entity_retry_records(spark: SparkSession, data_dir: str) -> DataFrame:
             entity_type=F.lit(entity.name),
             entity_id=columns[entity.keys[0]],
             project_id=clean("task.project_id"),
-            record=to_json(F.struct(F.lit(entity.name).alias("entity_type"), "fetched_at", *named(columns))),
+            record=to_json(
+                F.struct(F.lit(entity.name).alias("entity_type"), "fetched_at", *named(columns))
+            ),
         )
         for entity, columns in shapes.items()
     ]

@@ -37,7 +37,9 @@ def partial_updates(tasks: DataFrame) -> DataFrame:
     return last_known_values(updates, PROJECTS.keys, ARRIVAL)
 
 
-def project_event_updates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def project_event_updates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Apply what events say about a project to its stored row, blanking nothing they omit."""
     site = Site(spark, data_dir, settings)
     load_entity(site, PROJECTS)
@@ -48,12 +50,16 @@ def project_event_updates(spark: SparkSession, data_dir: str, settings: Settings
     return table.read().select("project_id", "project_number", "status", "primary_email", *updated)
 
 
-def projects_to_fetch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def projects_to_fetch(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the projects that events mention but that were not yet stored at the cutover.
 
     Fetching from this list asks the API once per project instead of once per event.
     """
-    events, _ = split_rejected(check_messages(PLATFORM_MESSAGES.read(spark, data_dir), settings.now()))
+    events, _ = split_rejected(
+        check_messages(PLATFORM_MESSAGES.read(spark, data_dir), settings.now())
+    )
     mentioned = events.groupBy("project_id").agg(
         F.count("*").alias("event_count"), F.min("enqueued_at").alias("first_enqueued_at")
     )

@@ -13,10 +13,7 @@ from claimlake.sources.inputs import FETCH_ORDER
 
 Columns = dict[str, Column]
 
-CONTACT_COLUMNS = (
-    "origin fetch_id position fetched_at project_id contact_email contact_type first_name last_name "
-    "phone_number phone_country_code is_primary_contact master_file_name task_assignment_id"
-).split()
+CONTACT_COLUMNS = ("origin fetch_id position fetched_at project_id contact_email contact_type first_name last_name " "phone_number phone_country_code is_primary_contact master_file_name task_assignment_id").split()
 # The fields of a video session in a listing.
 VIDEO_FIELDS = (
     "videoCollaborationId id claimId claimNumber claimRepFirstName claimRepLastName "
@@ -112,7 +109,9 @@ def video_rows(listings: DataFrame) -> DataFrame:
         own = first_item(items, lambda item: item["claimId"] == F.col("project_id"))
         return F.coalesce(own, F.get(items, 0))
 
-    chosen = computed_once(good_listings(listings, "video"), item=let(listing_items("video", VIDEO_FIELDS), choose))
+    chosen = computed_once(
+        good_listings(listings, "video"), item=let(listing_items("video", VIDEO_FIELDS), choose)
+    )
     first_name, last_name = clean("item.claimRepFirstName"), clean("item.claimRepLastName")
     joined_name = non_empty(F.concat_ws(" ", first_name, last_name))
     columns = {

@@ -85,7 +85,10 @@ def download_tasks(allowed: DataFrame) -> DataFrame:
 
 def _enrich(tasks: DataFrame, batch: MicroBatch) -> None:
     allowed, refused = split_rejected(batch.cache(check_attachments(tasks.drop("event_id"))))
-    batch.emit(DOWNLOAD_TASKS, as_messages(download_tasks(allowed), "estimate-downloads-pending", "trace_id"))
+    batch.emit(
+        DOWNLOAD_TASKS,
+        as_messages(download_tasks(allowed), "estimate-downloads-pending", "trace_id"),
+    )
     without_user = F.regexp_replace("attachment_url", r"://[^/?#]*@", "://")
     safe_url = redact_url(without_user).alias("safe_url")
     batch.emit(REFUSED_URLS, refused.select(*POSITION, "position", "trace_id", safe_url, "reason"))

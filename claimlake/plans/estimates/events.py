@@ -58,7 +58,9 @@ PAYLOAD_FIELDS = {
 
 def with_event_fields(messages: DataFrame, *names: str) -> DataFrame:
     """Add the named envelope and payload fields. The parser skips whatever is not asked for."""
-    paths = {name: ENVELOPE_FIELDS.get(name) or f"{PAYLOAD}.{PAYLOAD_FIELDS[name]}" for name in names}
+    paths = {
+        name: ENVELOPE_FIELDS.get(name) or f"{PAYLOAD}.{PAYLOAD_FIELDS[name]}" for name in names
+    }
     return with_json_fields(messages, "body", paths, embedded=PAYLOAD)
 
 
@@ -76,7 +78,9 @@ def check_events(messages: DataFrame, payload: Sequence[str] = tuple(PAYLOAD_FIE
     envelope = ("type", "version", "sent_at", "trace_id", "event_id", "other_event_id")
     parsed = with_event_fields(messages, *envelope, *payload)
     reason = first_match(*unreadable_body_rules(), (F.col("ingested_at").isNull(), "bad_time"))
-    return parsed.withColumn("ingested_at", whole_second_time("sent_at")).withColumn("reason", reason)
+    return parsed.withColumn("ingested_at", whole_second_time("sent_at")).withColumn(
+        "reason", reason
+    )
 
 
 def event_rows(checked: DataFrame) -> DataFrame:

@@ -88,7 +88,9 @@ def _counts(checked: DataFrame, kept: DataFrame) -> DataFrame:
         (~is_true(F.col("assignment_id") != ""), "skipped"),
         default="candidate",
     )
-    outcomes = stacked([checked.select(outcome.alias("is")), kept.select(F.lit("kept").alias("is"))])
+    outcomes = stacked(
+        [checked.select(outcome.alias("is")), kept.select(F.lit("kept").alias("is"))]
+    )
     invalid, skipped, candidate, kept_count = (
         F.count_if(F.col("is") == name) for name in ("invalid", "skipped", "candidate", "kept")
     )
@@ -104,10 +106,14 @@ def _ingest(messages: DataFrame, batch: MicroBatch) -> None:
     fields = ("assignment_id", *_TASK_FIELDS)
     checked = check_messages(messages, *fields)
     # Only rejected messages still need their body, so the others do not cache theirs.
-    checked = batch.cache(checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
+    checked = batch.cache(
+        checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    )
     events = candidates(checked, "type", *fields)
     kept = without_recent_repeats(batch, events, "trace_id", ARRIVAL, REPEAT_HORIZON)
-    batch.emit(ENRICHMENT_TASKS, as_messages(as_tasks(kept), "estimate-enrichment-pending", "trace_id"))
+    batch.emit(
+        ENRICHMENT_TASKS, as_messages(as_tasks(kept), "estimate-enrichment-pending", "trace_id")
+    )
     batch.emit(INGEST_COUNTS, _counts(checked, kept).withColumn("batch_id", F.lit(batch.id.number)))
     quarantine_messages(batch, split_rejected(checked)[1])
 

@@ -23,7 +23,9 @@ PLATFORM_FLOW = (
 def account_for_projects(site: Site) -> DataFrame:
     """What each output of the flow holds for each project, summed in one pass without joins."""
 
-    def shares(spec: TableSpec, project: Column | str = "project_id", **amounts: Column) -> DataFrame:
+    def shares(
+        spec: TableSpec, project: Column | str = "project_id", **amounts: Column
+    ) -> DataFrame:
         return site.table(spec).read().select(*named({"project_id": project, **amounts}))
 
     def one_if(outcome: str) -> Column:
@@ -34,7 +36,12 @@ def account_for_projects(site: Site) -> DataFrame:
         [
             shares(events.EVENT_TABLE, events_stored=one),
             shares(events.ENRICHMENT_TASKS, in_body, events_kept=one),
-            shares(enrichment.OUTCOMES, enriched=one_if("succeeded"), failed=one_if("failed"), skipped=one_if("skipped")),
+            shares(
+                enrichment.OUTCOMES,
+                enriched=one_if("succeeded"),
+                failed=one_if("failed"),
+                skipped=one_if("skipped"),
+            ),
             shares(media.MEDIA_TABLE, media_rows=one),
             shares(media.DOWNLOAD_TASKS, in_body, download_tasks=one),
             shares(inventories.PLATFORM_ATTACHMENTS, files_stored=one, bytes_stored=F.col("bytes")),

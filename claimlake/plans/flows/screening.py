@@ -43,7 +43,9 @@ def malformed_letters(rejected: DataFrame, domain: str) -> DataFrame:
     )
 
 
-def _screener(domain: str, source: Source, check: Callable[[DataFrame, MicroBatch], DataFrame]) -> Worker:
+def _screener(
+    domain: str, source: Source, check: Callable[[DataFrame, MicroBatch], DataFrame]
+) -> Worker:
     def screen(messages: DataFrame, batch: MicroBatch) -> None:
         checked = batch.cache(check(messages, batch).select(*MESSAGE_COLUMNS, "reason"))
         passed, rejected = split_rejected(checked)
@@ -54,8 +56,12 @@ def _screener(domain: str, source: Source, check: Callable[[DataFrame, MicroBatc
 
 
 SCREENERS = {
-    "estimate": _screener("estimate", ESTIMATE_MESSAGES, lambda rows, _: estimates.check_messages(rows)),
-    "platform": _screener("platform", PLATFORM_MESSAGES, lambda rows, batch: platform.check_messages(rows, batch.now)),
+    "estimate": _screener(
+        "estimate", ESTIMATE_MESSAGES, lambda rows, _: estimates.check_messages(rows)
+    ),
+    "platform": _screener(
+        "platform", PLATFORM_MESSAGES, lambda rows, batch: platform.check_messages(rows, batch.now)
+    ),
 }
 
 

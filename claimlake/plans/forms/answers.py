@@ -23,7 +23,9 @@ DEFAULT_TOPIC = "General"
 
 def topic_of(group_name: Column, question: Column) -> Column:
     def choose(words: Column) -> Column:
-        rules = ((contains_any(words, keywords), topic) for topic, keywords in TOPIC_KEYWORDS.items())
+        rules = (
+            (contains_any(words, keywords), topic) for topic, keywords in TOPIC_KEYWORDS.items()
+        )
         return first_match(*rules, default=DEFAULT_TOPIC)
 
     return let(F.lower(F.concat_ws(" ", group_name, question)), choose)
@@ -32,7 +34,9 @@ def topic_of(group_name: Column, question: Column) -> Column:
 def written_answer(answer: Column) -> Column:
     """The text of a text or option answer. Fields that do not fit the type hold no answer."""
     kind = answer["answer_type"]
-    return first_match((kind == "text", answer["text_answer"]), (kind == "option", answer["option_answer"]))
+    return first_match(
+        (kind == "text", answer["text_answer"]), (kind == "option", answer["option_answer"])
+    )
 
 
 def number_answer(answer: Column) -> Column:
@@ -83,9 +87,14 @@ def each_answer(describe: Callable[[Column, Column], Column]) -> Column:
 
 def answer_rows(forms: DataFrame) -> DataFrame:
     """One typed row per answer of each form, with its position."""
-    groups = forms.select("assignment_id", F.posexplode("form_groups").alias("group_index", "group"))
+    groups = forms.select(
+        "assignment_id", F.posexplode("form_groups").alias("group_index", "group")
+    )
     answers = groups.select(
-        "assignment_id", "group_index", "group.name", F.posexplode("group.answers").alias("index", "answer")
+        "assignment_id",
+        "group_index",
+        "group.name",
+        F.posexplode("group.answers").alias("index", "answer"),
     )
     return answers.select(
         "assignment_id",
@@ -98,4 +107,6 @@ def answer_rows(forms: DataFrame) -> DataFrame:
 def form_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the current form of every task into one typed row per answer."""
     documents = TASK_DOCUMENTS.read(spark, data_dir)
-    return answer_rows(current_documents(documents, "assignment_id", {"form_groups": "form_groups"}))
+    return answer_rows(
+        current_documents(documents, "assignment_id", {"form_groups": "form_groups"})
+    )

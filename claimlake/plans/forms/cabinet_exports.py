@@ -30,18 +30,31 @@ VENDOR_REQUESTS = TableSpec("cabinets/vendor_requests", partition_by=EXPORT_FOLD
 SERVICE_LEVEL = "one_hour"
 # The vendor's codes for the sections and for the views of each.
 SECTION_CODES = {"lower": "low", "upper": "upp", "full_height": "fh", "island": "isl"}
-VIEW_CODES = {"cabinet_box": "overview", "face_frames_doors_drawers": "face", "cabinet_end_panels": "end"}
+VIEW_CODES = {
+    "cabinet_box": "overview",
+    "face_frames_doors_drawers": "face",
+    "cabinet_end_panels": "end",
+}
 IMAGE_TYPES = {"overview_photos": "overview"} | {
     f"{section}_{view}": f"{section_code}_{view_code}"
     for section, section_code in SECTION_CODES.items()
     for view, view_code in VIEW_CODES.items()
 }
-_REPORTED = ("question_text", "control_id", "answer_type", "bool_value", "text_value", "number_value")
+_REPORTED = (
+    "question_text",
+    "control_id",
+    "answer_type",
+    "bool_value",
+    "text_value",
+    "number_value",
+)
 
 
 def readable_reports(forms: DataFrame, listings: DataFrame) -> DataFrame:
     """Swap each form's groups for ``topics``: its answers by topic, with links to the photos."""
-    mentioned = F.array_distinct(F.flatten(F.array_compact(each_answer(lambda _, answer: image_answer(answer)))))
+    mentioned = F.array_distinct(
+        F.flatten(F.array_compact(each_answer(lambda _, answer: image_answer(answer))))
+    )
     photos = forms.select("assignment_id", "project_id", F.explode(mentioned).alias("media_id"))
     links = with_links(photos.dropna(subset=["media_id"]), listings).groupBy("assignment_id").agg(
         F.map_from_entries(F.collect_list(F.struct("media_id", "url"))).alias("links")
@@ -53,12 +66,20 @@ def readable_reports(forms: DataFrame, listings: DataFrame) -> DataFrame:
             F.array_compact(typed["media_ids"]),
             lambda media_id: record(media_id=media_id, url=F.try_element_at("links", media_id)),
         )
-        return record(topic=typed["topic"], answer=record(**{name: typed[name] for name in _REPORTED}, images=images))
+        return record(
+            topic=typed["topic"],
+            answer=record(**{name: typed[name] for name in _REPORTED}, images=images),
+        )
 
     def gather(topic: Column) -> Column:
-        return record(topic=topic, answers=F.filter("entries", lambda entry: entry["topic"] == topic)["answer"])
+        return record(
+            topic=topic,
+            answers=F.filter("entries", lambda entry: entry["topic"] == topic)["answer"],
+        )
 
-    described = computed_once(forms.join(links, "assignment_id", "left"), entries=each_answer(describe))
+    described = computed_once(
+        forms.join(links, "assignment_id", "left"), entries=each_answer(describe)
+    )
     topics = F.coalesce(F.transform(F.array_distinct("entries.topic"), gather), F.array())
     return described.select(*forms.drop("form_groups").columns, topics.alias("topics"))
 
@@ -68,12 +89,21 @@ def cabinet_readable_report(
 ) -> DataFrame:
     """Write one JSON report per completed cabinet form; return one row per form and topic."""
     site = Site(spark, data_dir, settings)
-    forms = cabinet_forms(site.read(TASK_DOCUMENTS), {"date_completed": iso_time("task.date_completed")})
+    forms = cabinet_forms(
+        site.read(TASK_DOCUMENTS), {"date_completed": iso_time("task.date_completed")}
+    )
     with single_batch(site, "cabinet-readable-report") as batch:
-        batch.emit(READABLE_REPORTS, readable_reports(batch.cache(forms), site.read(PROJECT_LISTINGS)))
+        batch.emit(
+            READABLE_REPORTS, readable_reports(batch.cache(forms), site.read(PROJECT_LISTINGS))
+        )
     topics = site.table(READABLE_REPORTS).read().select("*", F.inline("topics"))
     return topics.select(
-        "assignment_id", "topic", "project_id", "date_completed", F.size("answers").alias("answer_count"), "answers"
+        "assignment_id",
+        "topic",
+        "project_id",
+        "date_completed",
+        F.size("answers").alias("answer_count"),
+        "answers",
     )
 
 
@@ -102,7 +132,9 @@ def _section(name: str) -> Column:
 
 def vendor_requests(forms: DataFrame, listings: DataFrame) -> DataFrame:
     """The vendor's nested request for each of the ``vendor_forms``."""
-    photos = form_photos(forms, listings).withColumn("image_type", translate("question_key", IMAGE_TYPES))
+    photos = form_photos(forms, listings).withColumn(
+        "image_type", translate("question_key", IMAGE_TYPES)
+    )
     image = record("media_id", image=F.struct("image_type", "url"))
     images = photos.dropna(subset=["image_type", "url"]).groupBy("assignment_id").agg(
         F.sort_array(F.collect_list(image))["image"].alias("images")
@@ -121,7 +153,9 @@ def vendor_requests(forms: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def cabinet_vendor_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cabinet_vendor_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the repair vendor's requests as JSON, by outcome and date of the run; return them.
 
     A request without a claim number is filed as ``incomplete`` rather than ``ready``.
@@ -129,8 +163,13 @@ def cabinet_vendor_export(spark: SparkSession, data_dir: str, settings: Settings
     site = Site(spark, data_dir, settings)
     today = settings.now().astimezone(UTC)
     outcome = F.when(F.col("claim_number").isNull(), "incomplete").otherwise("ready")
-    folders = dict(zip(EXPORT_FOLDERS, (outcome, *map(F.lit, (today.year, today.month, today.day)))))
+    folders = dict(
+        zip(EXPORT_FOLDERS, (outcome, *map(F.lit, (today.year, today.month, today.day))))
+    )
     with single_batch(site, "cabinet-vendor-export") as batch:
         forms = batch.cache(vendor_forms(site.read(TASK_DOCUMENTS)))
-        batch.emit(VENDOR_REQUESTS, vendor_requests(forms, site.read(PROJECT_LISTINGS)).withColumns(folders))
+        batch.emit(
+            VENDOR_REQUESTS,
+            vendor_requests(forms, site.read(PROJECT_LISTINGS)).withColumns(folders),
+        )
     return site.table(VENDOR_REQUESTS).read().drop(*EXPORT_FOLDERS)

@@ -22,7 +22,9 @@ from claimlake.streaming.memory import first_deliveries
 from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import Worker, drain
 
-SUBMISSIONS = TableSpec("cabinets/submissions", merge=latest_wins(["assignment_id"], ["updated_at", "message_id"]))
+SUBMISSIONS = TableSpec(
+    "cabinets/submissions", merge=latest_wins(["assignment_id"], ["updated_at", "message_id"])
+)
 COMPLETIONS = TableSpec("cabinets/completions")
 
 _EVENT_COLUMNS = ("assignment_id", "event_id", "project_id", "task_id", "task_name", "task_status")
@@ -34,22 +36,31 @@ def _current_forms(documents: DataFrame) -> DataFrame:
         "form_groups": "form_groups",
         **{name: f"task.{name}" for name in ("form_id", "form_response_id", "assignor_email")},
         **{name: iso_time(f"task.{name}") for name in ("date_assigned", "date_completed")},
-        **{f"customer_{name}": f"external_link.{name}" for name in ("first_name", "last_name", "email", "phone")},
+        **{
+            f"customer_{name}": f"external_link.{name}"
+            for name in ("first_name", "last_name", "email", "phone")
+        },
     }
     return current_documents(documents, "assignment_id", columns)
 
 
 def _track(events: DataFrame, batch: MicroBatch) -> None:
-    tracked = first_deliveries(batch, events.where(F.col("task_id").isin(*CABINET_TEMPLATES)), TASK_EVENTS.identity)
+    tracked = first_deliveries(
+        batch, events.where(F.col("task_id").isin(*CABINET_TEMPLATES)), TASK_EVENTS.identity
+    )
     checked = tracked.withColumn("reason", unusable_reason(CABINET_TEMPLATES, STATUSES))
     completes = F.col("reason").isNull() & (F.col("task_status") == COMPLETED)
 
     finished = checked.where(completes).select("assignment_id").distinct()
-    forms = batch.cache(_current_forms(batch.site.read(TASK_DOCUMENTS)).join(finished, "assignment_id", "left_semi"))
+    forms = batch.cache(
+        _current_forms(batch.site.read(TASK_DOCUMENTS)).join(finished, "assignment_id", "left_semi")
+    )
     batch.emit(PHOTOS, form_photos(forms, batch.site.read(PROJECT_LISTINGS)))
 
     details = with_form_columns(forms.drop("project_id"))
-    packed = details.select("assignment_id", F.struct(*details.drop("assignment_id").columns).alias("form"))
+    packed = details.select(
+        "assignment_id", F.struct(*details.drop("assignment_id").columns).alias("form")
+    )
     joined = lookup(checked, packed, {"assignment_id": F.when(completes, F.col("assignment_id"))})
     reason = F.when(completes & F.col("form").isNull(), "no_document").otherwise(F.col("reason"))
     accepted, rejected = split_rejected(batch.cache(joined.withColumn("reason", reason)))
@@ -64,13 +75,18 @@ def _track(events: DataFrame, batch: MicroBatch) -> None:
         created_at=F.min("enqueued_at"),
         updated_at=F.max("enqueued_at"),
     )
-    batch.emit(SUBMISSIONS, latest.select(*_EVENT_COLUMNS, "form.*", "created_at", "updated_at", "message_id"))
+    batch.emit(
+        SUBMISSIONS,
+        latest.select(*_EVENT_COLUMNS, "form.*", "created_at", "updated_at", "message_id"),
+    )
 
 
 CABINET_TRACKER = Worker("cabinet-tracker", TASK_EVENTS, _track)
 
 
-def cabinet_task_tracking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cabinet_task_tracking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stream cabinet task events into a table with each task's latest state, and return it.
 
     A completion also stores the form's answers and photos and is passed on for the vendor. The
@@ -78,4 +94,6 @@ def cabinet_task_tracking(spark: SparkSession, data_dir: str, settings: Settings
     """
     site = Site(spark, data_dir, settings)
     drain(site, CABINET_TRACKER)
-    return site.table(SUBMISSIONS).read().drop("message_id", *(column.name for column in FORM_COLUMNS))
+    return (
+        site.table(SUBMISSIONS).read().drop("message_id", *(column.name for column in FORM_COLUMNS))
+    )

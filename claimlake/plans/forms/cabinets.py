@@ -75,10 +75,18 @@ FORM_COLUMNS = (
 )
 
 
-def cabinet_forms(documents: DataFrame, details: Mapping[str, Column | str] | None = None) -> DataFrame:
+def cabinet_forms(
+    documents: DataFrame, details: Mapping[str, Column | str] | None = None
+) -> DataFrame:
     """The form, project and ``details`` of each task that is now a completed cabinet task."""
-    is_cabinet = F.col("task.task_id").isin(*CABINET_TEMPLATES) & (F.col("task.status") == COMPLETED)
-    columns = {"project_id": clean("task.project_id"), "form_groups": "form_groups", **(details or {})}
+    is_cabinet = F.col("task.task_id").isin(*CABINET_TEMPLATES) & (
+        F.col("task.status") == COMPLETED
+    )
+    columns = {
+        "project_id": clean("task.project_id"),
+        "form_groups": "form_groups",
+        **(details or {}),
+    }
     return current_documents(documents, "assignment_id", columns, only_if=is_cabinet)
 
 
@@ -118,11 +126,19 @@ def form_photos(forms: DataFrame, listings: DataFrame) -> DataFrame:
             media_ids=image_answer(answer),
         )
 
-    answers = forms.select("assignment_id", "project_id", F.posexplode(each_answer(describe)).alias("place", "answer"))
+    answers = forms.select(
+        "assignment_id", "project_id", F.posexplode(each_answer(describe)).alias("place", "answer")
+    )
     mentions = answers.select(
-        "assignment_id", "project_id", "place", "answer.*", F.posexplode("answer.media_ids").alias("index", "media_id")
+        "assignment_id",
+        "project_id",
+        "place",
+        "answer.*",
+        F.posexplode("answer.media_ids").alias("index", "media_id"),
+    )
+    photos = last_per_key(
+        mentions.drop("media_ids").dropna(subset=["media_id"]), PHOTO_KEY, ("place", "index")
     )
-    photos = last_per_key(mentions.drop("media_ids").dropna(subset=["media_id"]), PHOTO_KEY, ("place", "index"))
     return with_links(photos, listings).select(
         *PHOTO_KEY,
         "project_id",

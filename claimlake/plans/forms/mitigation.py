@@ -13,7 +13,12 @@ from claimlake.plans.platform.api import MEDIA_KEY, current_documents, current_m
 from claimlake.plans.quarantine import quarantine
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import PROJECT_DOCUMENTS, PROJECT_LISTINGS, TASK_DOCUMENTS, TASK_EVENTS
+from claimlake.sources.inputs import (
+    PROJECT_DOCUMENTS,
+    PROJECT_LISTINGS,
+    TASK_DOCUMENTS,
+    TASK_EVENTS,
+)
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.memory import first_deliveries
 from claimlake.streaming.microbatch import MicroBatch
@@ -41,40 +46,71 @@ _EVENT_COLUMNS = ("message_id", "event_id", "assignment_id", "project_id", "task
 def check_events(events: DataFrame, task_documents: DataFrame) -> DataFrame:
     """Add to each completion its task's dates and photo ids, and to other events a ``reason``."""
     mentioned = F.flatten(F.array_compact(each_answer(lambda _, answer: answer["media_ids"])))
-    form = record("task.date_assigned", "task.date_completed", media_ids=F.array_distinct(mentioned).cast("array<string>"))
+    form = record(
+        "task.date_assigned",
+        "task.date_completed",
+        media_ids=F.array_distinct(mentioned).cast("array<string>"),
+    )
     forms = current_documents(task_documents, "assignment_id", {"form": form})
     reason = F.coalesce(
-        unusable_reason(MITIGATION_TEMPLATES, [COMPLETED]), F.when(F.col("form").isNull(), "no_document")
+        unusable_reason(MITIGATION_TEMPLATES, [COMPLETED]),
+        F.when(F.col("form").isNull(), "no_document"),
     )
     return lookup(events, forms, ["assignment_id"]).withColumn("reason", reason)
 
 
-def submissions(completions: DataFrame, project_documents: DataFrame, media: DataFrame) -> DataFrame:
+def submissions(
+    completions: DataFrame, project_documents: DataFrame, media: DataFrame
+) -> DataFrame:
     """Add each completion's project and the media that its form names or its project shares.
 
     The two kinds of media are found by two equi-joins, so a completion is never paired with
     all the files of its project.
     """
-    item = record("media_id", name="file_name", description="media_description", url="full_download_link")
-    mentions = completions.select("message_id", "project_id", F.explode("form.media_ids").alias("media_id"))
-    photos = lookup(mentions, media, MEDIA_KEY, "inner").groupBy("message_id").agg(F.collect_list(item).alias("photos"))
-    sheets = media.where(F.col("media_description").isin(*ASSIGNMENT_SHEETS)).groupBy("project_id").agg(
-        F.collect_list(item).alias("sheets")
+    item = record(
+        "media_id", name="file_name", description="media_description", url="full_download_link"
+    )
+    mentions = completions.select(
+        "message_id", "project_id", F.explode("form.media_ids").alias("media_id")
+    )
+    photos = (
+        lookup(mentions, media, MEDIA_KEY, "inner")
+        .groupBy("message_id")
+        .agg(F.collect_list(item).alias("photos"))
+    )
+    sheets = (
+        media.where(F.col("media_description").isin(*ASSIGNMENT_SHEETS))
+        .groupBy("project_id")
+        .agg(F.collect_list(item).alias("sheets"))
+    )
+    projects = current_documents(project_documents, "project_id", PROJECT_COLUMNS).join(
+        sheets, "project_id", "full"
     )
-    projects = current_documents(project_documents, "project_id", PROJECT_COLUMNS).join(sheets, "project_id", "full")
     joined = lookup(completions.join(photos, "message_id", "left"), projects, ["project_id"])
-    relevant = F.sort_array(F.array_union(F.coalesce("photos", F.array()), F.coalesce("sheets", F.array())))
+    relevant = F.sort_array(
+        F.array_union(F.coalesce("photos", F.array()), F.coalesce("sheets", F.array()))
+    )
     return joined.select(
-        *_EVENT_COLUMNS, "form.date_assigned", "form.date_completed", *PROJECT_COLUMNS, relevant.alias("media")
+        *_EVENT_COLUMNS,
+        "form.date_assigned",
+        "form.date_completed",
+        *PROJECT_COLUMNS,
+        relevant.alias("media"),
     )
 
 
 def _track(events: DataFrame, batch: MicroBatch) -> None:
     site = batch.site
     fresh = first_deliveries(batch, events, TASK_EVENTS.identity)
-    completions, others = split_rejected(batch.cache(check_events(fresh, site.read(TASK_DOCUMENTS))))
+    completions, others = split_rejected(
+        batch.cache(check_events(fresh, site.read(TASK_DOCUMENTS)))
+    )
     quarantine(batch, others.drop("form"))
-    media = batch.cache(current_media(site.read(PROJECT_LISTINGS), "file_name", "media_description", "full_download_link"))
+    media = batch.cache(
+        current_media(
+            site.read(PROJECT_LISTINGS), "file_name", "media_description", "full_download_link"
+        )
+    )
     rows = submissions(completions, site.read(PROJECT_DOCUMENTS), media)
     batch.emit(SUBMISSIONS, as_messages(rows, "mitigation-submissions", "event_id"))
 

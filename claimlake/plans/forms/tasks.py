@@ -13,7 +13,14 @@ MITIGATION_TEMPLATES = ("25367", "24454")
 
 COMPLETED = "COMPLETED"
 STATUSES = ("ASSIGNED", "IN_PROGRESS", COMPLETED)
-REQUIRED_FIELDS = ("event_id", "event_type", "event_timestamp", "assignment_id", "project_id", "task_name")
+REQUIRED_FIELDS = (
+    "event_id",
+    "event_type",
+    "event_timestamp",
+    "assignment_id",
+    "project_id",
+    "task_name",
+)
 
 
 def unusable_reason(templates: Sequence[str], statuses: Sequence[str]) -> Column:

@@ -21,12 +21,22 @@ _GROUP = ["hub", "consumer_group"]
 
 def lag_per_partition(snapshots: DataFrame) -> DataFrame:
     """The lag of each of a hub's groups in each polled partition; null without a checkpoint."""
-    groups = snapshots.select("hub", F.explode("checkpoints.consumer_group").alias("consumer_group")).dropna().distinct()
-    entry = last_item("checkpoints", lambda checkpoint: checkpoint["consumer_group"] == F.col("consumer_group"))
-    pairs = lookup(snapshots, groups, ["hub"], "inner").withColumn("checkpoint_seq", entry["sequence_number"])
+    groups = (
+        snapshots.select("hub", F.explode("checkpoints.consumer_group").alias("consumer_group"))
+        .dropna()
+        .distinct()
+    )
+    entry = last_item(
+        "checkpoints", lambda checkpoint: checkpoint["consumer_group"] == F.col("consumer_group")
+    )
+    pairs = lookup(snapshots, groups, ["hub"], "inner").withColumn(
+        "checkpoint_seq", entry["sequence_number"]
+    )
     behind = F.col("end_seq") - F.col("checkpoint_seq")
     lag = first_match((F.col("is_empty") | (behind < 0), 0), default=behind)
-    return pairs.select(*_GROUP, "partition_id", "taken_at", "end_seq", "checkpoint_seq", lag.alias("lag"))
+    return pairs.select(
+        *_GROUP, "partition_id", "taken_at", "end_seq", "checkpoint_seq", lag.alias("lag")
+    )
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +54,28 @@ def lag_totals(lags: DataFrame) -> DataFrame:
 
 def trends(history: DataFrame, length: int = TREND_LENGTH) -> DataFrame:
     """Each group's latest totals, oldest first, and the details of its last poll."""
-    recent = top_per_key(history, _GROUP, [F.desc("taken_at")], length, rank="age").groupBy(*_GROUP).agg(
-        F.sort_array(F.collect_list(F.struct("taken_at", "total_lag", "partition_count"))).alias("polls")
+    recent = (
+        top_per_key(history, _GROUP, [F.desc("taken_at")], length, rank="age")
+        .groupBy(*_GROUP)
+        .agg(
+            F.sort_array(
+                F.collect_list(F.struct("taken_at", "total_lag", "partition_count"))
+            ).alias("polls")
+        )
     )
     latest = F.element_at("polls", -1)
-    return history.groupBy(*_GROUP).agg(F.count("*").alias("snapshot_count")).join(recent, _GROUP).select(
-        *_GROUP,
-        "snapshot_count",
-        F.col("polls.total_lag").alias("trend"),
-        latest["taken_at"].alias("latest_at"),
-        latest["total_lag"].alias("latest_lag"),
-        latest["partition_count"].alias("partition_count"),
+    return (
+        history.groupBy(*_GROUP)
+        .agg(F.count("*").alias("snapshot_count"))
+        .join(recent, _GROUP)
+        .select(
+            *_GROUP,
+            "snapshot_count",
+            F.col("polls.total_lag").alias("trend"),
+            latest["taken_at"].alias("latest_at"),
+            latest["total_lag"].alias("latest_lag"),
+            latest["partition_count"].alias("partition_count"),
+        )
     )
 
 

@@ -14,7 +14,11 @@ from claimlake.operators.keyed import top_per_key
 from claimlake.settings import CUTOVER
 from claimlake.sources.inputs import ESTIMATE_MESSAGES, FAILURE_MESSAGES, PLATFORM_MESSAGES
 
-MESSAGE_LOGS = {"estimate": ESTIMATE_MESSAGES, "platform": PLATFORM_MESSAGES, "failure": FAILURE_MESSAGES}
+MESSAGE_LOGS = {
+    "estimate": ESTIMATE_MESSAGES,
+    "platform": PLATFORM_MESSAGES,
+    "failure": FAILURE_MESSAGES,
+}
 FIRST_REPLAY_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 
 _ORDER = ("enqueued_at", "msg_offset")
@@ -22,19 +26,27 @@ _ORDER = ("enqueued_at", "msg_offset")
 
 def read_logs(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The named message logs as one frame, with the name in ``source``."""
-    return stacked(MESSAGE_LOGS[name].read(spark, data_dir).withColumn("source", F.lit(name)) for name in names)
+    return stacked(
+        MESSAGE_LOGS[name].read(spark, data_dir).withColumn("source", F.lit(name)) for name in names
+    )
 
 
-def replay_positions(messages: DataFrame, first: datetime, count: int, step_seconds: int = DAY) -> DataFrame:
+def replay_positions(
+    messages: DataFrame, first: datetime, count: int, step_seconds: int = DAY
+) -> DataFrame:
     """Where each partition would resume for each of ``count`` evenly spaced target times.
 
     Messages are reduced to one row per stretch between two targets, so the targets are only
     ever compared with ``count + 1`` rows per partition.
     """
-    steps = floor_div(F.unix_micros("enqueued_at") - F.unix_micros(F.lit(first)), step_seconds * MICROS)
+    steps = floor_div(
+        F.unix_micros("enqueued_at") - F.unix_micros(F.lit(first)), step_seconds * MICROS
+    )
     stretch = F.greatest(F.lit(-1), F.least(steps, F.lit(count - 1))).alias("stretch")
     stretches = messages.groupBy("source", "partition_id", stretch).agg(
-        F.count("*").alias("messages"), F.min(F.struct(*_ORDER)).alias("first"), F.max(F.struct(*_ORDER)).alias("last")
+        F.count("*").alias("messages"),
+        F.min(F.struct(*_ORDER)).alias("first"),
+        F.max(F.struct(*_ORDER)).alias("last"),
     )
     reached = F.col("stretch") >= F.col("target")
     targets = stretches.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
@@ -45,7 +57,9 @@ def replay_positions(messages: DataFrame, first: datetime, count: int, step_seco
     return found.select(
         "source",
         "partition_id",
-        plus_seconds(F.lit(first), F.col("target").cast("bigint") * step_seconds).alias("target_time"),
+        plus_seconds(
+            F.lit(first), F.col("target").cast("bigint") * step_seconds
+        ).alias("target_time"),
         "position.msg_offset",
         "position.enqueued_at",
         (F.col("messages_to_replay") == 0).alias("at_end"),
@@ -60,7 +74,9 @@ def offsets_at_time(
     return replay_positions(read_logs(spark, data_dir, "estimate", "platform"), first, days)
 
 
-def _sampled(messages: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def _sampled(
+    messages: DataFrame, order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     partition = ("source", "topic", "partition_id")
     size = or_zero(F.octet_length("body")).cast("bigint").alias("body_bytes")
     first = top_per_key(messages, partition, order, count, rank)

@@ -31,25 +31,36 @@ def logged_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every logged exception by its text and, separately, by its HTTP status."""
     described = F.concat_ws("\n", "error_name", "error_text")
     errors = _logged_errors(spark, data_dir, "error_name")
-    return errors.withColumn("text_class", class_by_markers(described, classes.EXCEPTION_MARKERS, UNKNOWN)).select(
-        *LOG_LINES.identity,
-        "text_class",
-        (F.col("text_class") != PERMANENT).alias("retryable"),
-        class_by_markers("error_text", classes.CAUSE_MARKERS, None).alias("error_type"),
-        classes.http_class(as_integer("http_status")).alias("status_class"),
+    return (
+        errors.withColumn(
+            "text_class", class_by_markers(described, classes.EXCEPTION_MARKERS, UNKNOWN)
+        )
+        .select(
+            *LOG_LINES.identity,
+            "text_class",
+            (F.col("text_class") != PERMANENT).alias("retryable"),
+            class_by_markers("error_text", classes.CAUSE_MARKERS, None).alias("error_type"),
+            classes.http_class(as_integer("http_status")).alias("status_class"),
+        )
     )
 
 
 def write_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class logged table-write failures; a permanent marker outweighs any transient one."""
     category = class_by_markers("error_text", classes.TABLE_WRITE_MARKERS, UNKNOWN)
-    return _logged_errors(spark, data_dir, "error_text", TABLE_WRITER).select(*LOG_LINES.identity, category.alias("category"))
+    return _logged_errors(spark, data_dir, "error_text", TABLE_WRITER).select(
+        *LOG_LINES.identity, category.alias("category")
+    )
 
 
 def broker_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class logged broker failures by the name of the exception, else by its text."""
-    by_text = F.when(F.col("logger") == CONSUMER, class_by_markers("error_text", classes.CONSUMER_MARKERS, UNKNOWN)).otherwise(
-        class_by_markers("error_text", classes.PRODUCER_MARKERS, UNKNOWN)
+    by_text = (
+        F.when(
+            F.col("logger") == CONSUMER,
+            class_by_markers("error_text", classes.CONSUMER_MARKERS, UNKNOWN),
+        )
+        .otherwise(class_by_markers("error_text", classes.PRODUCER_MARKERS, UNKNOWN))
     )
     errors = _logged_errors(spark, data_dir, "error_name", CONSUMER, PRODUCER)
     return errors.withColumn("by_name", classes.broker_class_by_name("error_name")).select(

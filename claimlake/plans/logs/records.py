@@ -25,7 +25,10 @@ LINE_COUNTS = TableSpec("logs/line_counts")
 TIME_FIELDS = ("ts", "timestamp")
 # Text columns of the log table and the path of each in a record.
 LOG_MAPPING = {
-    **{name: name for name in "level message logger module trace_id worker_id cycle_id domain stage".split()},
+    **{
+        name: name
+        for name in "level message logger module trace_id worker_id cycle_id domain stage".split()
+    },
     "exception": "exception.stacktrace",
 }
 _SHOWN_FIELDS = ("ts", "logger", "message", "domain", "stage", "worker_id", "trace_id")
@@ -33,7 +36,11 @@ _SHOWN_FIELDS = ("ts", "logger", "message", "domain", "stage", "worker_id", "tra
 
 def log_records(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """File, line number and the given fields of each log record. Redelivered lines stay."""
-    return with_json_fields(lines, "line_text", fields).where("is_object").select(*LOG_LINES.identity, *fields)
+    return (
+        with_json_fields(lines, "line_text", fields)
+        .where("is_object")
+        .select(*LOG_LINES.identity, *fields)
+    )
 
 
 def log_writer(mapping: Mapping[str, str] = LOG_MAPPING) -> Worker:
@@ -46,7 +53,10 @@ def log_writer(mapping: Mapping[str, str] = LOG_MAPPING) -> Worker:
         parsed = batch.cache(with_json_fields(fresh, "line_text", {**times, **mapping}))
         others = F.map_filter(json_members("line_text"), lambda name, _: ~name.isin(mapped))
         rows = parsed.where("is_object").select(
-            *LOG_LINES.identity, iso_time(F.coalesce(*times)).alias("logged_at"), *mapping, to_json(others).alias("properties")
+            *LOG_LINES.identity,
+            iso_time(F.coalesce(*times)).alias("logged_at"),
+            *mapping,
+            to_json(others).alias("properties"),
         )
         batch.emit(LOG_TABLE, rows)
         batch.tally(LINE_COUNTS, parsed.withColumnRenamed("is_object", "readable"), ["readable"])
@@ -55,7 +65,10 @@ def log_writer(mapping: Mapping[str, str] = LOG_MAPPING) -> Worker:
 
 
 def log_table_load(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, mapping: Mapping[str, str] = LOG_MAPPING
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    mapping: Mapping[str, str] = LOG_MAPPING,
 ) -> DataFrame:
     """Stream log lines into the typed log table and return it; unreadable lines are counted."""
     site = Site(spark, data_dir, settings)
@@ -68,7 +81,11 @@ def file_tails(lines: DataFrame, length: int) -> DataFrame:
     numbers = lines.select(*LOG_LINES.identity).distinct()
     last = top_per_key(numbers, ["file_path"], [F.desc("line_no")], length, rank="place")
     starts = last.groupBy("file_path").agg(F.min("line_no").alias("tail_start"))
-    return lookup(lines, starts, ["file_path"], "inner").where(F.col("line_no") >= F.col("tail_start")).drop("tail_start")
+    return (
+        lookup(lines, starts, ["file_path"], "inner")
+        .where(F.col("line_no") >= F.col("tail_start"))
+        .drop("tail_start")
+    )
 
 
 def log_tail_search(

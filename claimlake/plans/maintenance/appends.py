@@ -35,7 +35,9 @@ TASK_HISTORY_MAPPING = {
 }
 
 
-def schema_evolving_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def schema_evolving_append(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Append an all-text batch with other columns to a typed table; return the widened table.
 
     The table converts the batch to its own types, so a sender that changes shape breaks no
@@ -47,21 +49,30 @@ def schema_evolving_append(spark: SparkSession, data_dir: str, settings: Setting
     history, rest = (documents.where(part.covers("fetched_at")) for part in instalments(settings))
     typed = StructType.fromDDL(PROPERTY_TYPES)
 
-    first = history.select("fetch_id", "project_id", "status", *typed.names, F.lit(None).alias("coverages"))
+    first = history.select(
+        "fetch_id", "project_id", "status", *typed.names, F.lit(None).alias("coverages")
+    )
     table.append(align(first, typed), BatchId(writer, 0))
 
     second = rest.select("fetch_id", "project_id", *typed.names, "company_name")
     differences = type_differences(second.schema, table.read().schema)
     with MicroBatch(site, BatchId(writer, 1)) as batch:
         batch.emit(PROPERTIES, second)
-        batch.emit(TYPE_DIFFERENCES, constant_rows(spark, differences, "column_name string, incoming_type string, stored_type string"))
+        batch.emit(
+            TYPE_DIFFERENCES,
+            constant_rows(
+                spark, differences, "column_name string, incoming_type string, stored_type string"
+            ),
+        )
     return table.read()
 
 
 def with_date_parts(rows: DataFrame, time_text: str) -> DataFrame:
     """Add year, month and day of an ISO time as it is written, so in the sender's own zone."""
     written = F.when(iso_time(time_text).isNotNull(), trimmed(time_text).substr(1, 10).cast("date"))
-    return rows.withColumns({"year": F.year(written), "month": F.month(written), "day": F.day(written)})
+    return rows.withColumns(
+        {"year": F.year(written), "month": F.month(written), "day": F.day(written)}
+    )
 
 
 def history_writer(mapping: Mapping[str, str] = TASK_HISTORY_MAPPING) -> Worker:
@@ -69,7 +80,10 @@ def history_writer(mapping: Mapping[str, str] = TASK_HISTORY_MAPPING) -> Worker:
 
     def handle(events: DataFrame, batch: MicroBatch) -> None:
         date_parts = {name: name for name in TASK_HISTORY.partition_by}
-        batch.emit(TASK_HISTORY, map_columns(with_date_parts(events, "event_timestamp"), {**mapping, **date_parts}))
+        batch.emit(
+            TASK_HISTORY,
+            map_columns(with_date_parts(events, "event_timestamp"), {**mapping, **date_parts}),
+        )
 
     return Worker("task-history-writer", TASK_EVENTS, handle)
 

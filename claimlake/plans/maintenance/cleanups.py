@@ -46,7 +46,14 @@ def event_table_daily_dedup(
     table = site.table(EVENT_TABLE)
     if not table.exists():
         append_events(site, site.read(ESTIMATE_MESSAGES), BatchId("event-backfill", 0))
-    event = ("trace_id", "ingested_at", "event_date", "status_subtype", "assignment_id", "attachments")
+    event = (
+        "trace_id",
+        "ingested_at",
+        "event_date",
+        "status_subtype",
+        "assignment_id",
+        "attachments",
+    )
     return remove_repeated_events(table).select(*POSITION, *event, "copies_removed")
 
 
@@ -67,10 +74,16 @@ def compact_contacts(contacts: DataFrame) -> DataFrame:
         "created_at": F.min("created_at"),
         "_last": F.max(F.struct(*CONTACT_ORDER)),
     }
-    return last_known_values(contacts, CONTACTS.keys, CONTACT_ORDER, **totals).select("*", "_last.*").drop("_last")
+    return (
+        last_known_values(contacts, CONTACTS.keys, CONTACT_ORDER, **totals)
+        .select("*", "_last.*")
+        .drop("_last")
+    )
 
 
-def contact_table_dedup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def contact_table_dedup(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compact the contacts table to one row per project, address and type, and return it."""
     site = Site(spark, data_dir, settings)
     table = site.table(CONTACTS.table)

@@ -27,8 +27,12 @@ MERGE_EFFECTS = TableSpec("tasks/merge_effects", snapshot=True)
 
 def assignment_states(events: DataFrame) -> DataFrame:
     """The last known status of each assignment, and when it was first seen."""
-    rows = events.select(*TASK_EVENTS.order, "assignment_id", "task_status", "event_id", "task.completed_at")
-    return last_known_values(rows, ["assignment_id"], TASK_EVENTS.order, created_at=F.min("enqueued_at"))
+    rows = events.select(
+        *TASK_EVENTS.order, "assignment_id", "task_status", "event_id", "task.completed_at"
+    )
+    return last_known_values(
+        rows, ["assignment_id"], TASK_EVENTS.order, created_at=F.min("enqueued_at")
+    )
 
 
 def merge_each_way(
@@ -40,9 +44,8 @@ def merge_each_way(
 ) -> DataFrame:
     """The merged rows and their ``effect`` under each pair of modes, deleted ones included."""
     return stacked(
-        merge_rows(stored, incoming, MergeRule(tuple(keys), tuple(preserve), *mode), "effect").withColumns(
-            dict(zip(MODE_COLUMNS, map(F.lit, mode)))
-        )
+        merge_rows(stored, incoming, MergeRule(tuple(keys), tuple(preserve), *mode), "effect")
+        .withColumns(dict(zip(MODE_COLUMNS, map(F.lit, mode))))
         for mode in modes
     )
 
@@ -56,12 +59,21 @@ def keyed_merge_modes(
     """Merge the later task events into the stored assignments in every way; return each result."""
     site = Site(spark, data_dir, settings)
     events = site.read(TASK_EVENTS)
-    history, rest = (assignment_states(events.where(part.covers("enqueued_at"))) for part in instalments(settings))
+    history, rest = (
+        assignment_states(events.where(part.covers("enqueued_at")))
+        for part in instalments(settings)
+    )
     stored = site.table(ASSIGNMENTS)
     stored.write(history)
     with single_batch(site, "keyed-merge-modes") as batch:
-        merged = batch.cache(merge_each_way(stored.read(), rest, ["assignment_id"], ["created_at"], modes))
+        merged = batch.cache(
+            merge_each_way(stored.read(), rest, ["assignment_id"], ["created_at"], modes)
+        )
         batch.emit(MERGED_ASSIGNMENTS, merged.where(F.col("effect") != "deleted"))
         batch.tally(MERGE_EFFECTS, merged, [*MODE_COLUMNS, "effect"])
     values = history.drop("assignment_id").columns
-    return site.table(MERGED_ASSIGNMENTS).read().select(*MODE_COLUMNS, "assignment_id", "effect", *values)
+    return (
+        site.table(MERGED_ASSIGNMENTS)
+        .read()
+        .select(*MODE_COLUMNS, "assignment_id", "effect", *values)
+    )

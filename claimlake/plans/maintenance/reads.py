@@ -41,14 +41,19 @@ def filtered_table_read(
 
 
 def new_file_events(
-    events: DataFrame, watermark: datetime | None, today: date, kinds: Sequence[str] = FILE_BEARING_KINDS
+    events: DataFrame,
+    watermark: datetime | None,
+    today: date,
+    kinds: Sequence[str] = FILE_BEARING_KINDS,
 ) -> DataFrame:
     """The stored events after a watermark that are of the given kinds and carry attachments."""
     new = read_after(events, watermark, "ingested_at", "event_date", today)
     return new.where(F.col("status_subtype").isin(*kinds) & F.col("attachments").isNotNull())
 
 
-def incremental_event_read(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def incremental_event_read(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the event table in two steps and read the file-bearing events that the second added.
 
     The watermark is the highest event time after the first step. Events that arrive later with

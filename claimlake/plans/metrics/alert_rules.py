@@ -51,7 +51,9 @@ class AlertRule:
 _CONSUMER_LINK = Series("connection_status", "component", equals="consumer")
 _PRODUCER_LINK = Series("connection_status", "component", equals="producer")
 _PRODUCER_ERRORS = SeriesRate(Series("producer_errors_total"))
-_BREAKER_FAILURES = SeriesRate(Series("circuit_breaker_calls_total", "result", equals="failure"), minutes=10)
+_BREAKER_FAILURES = SeriesRate(
+    Series("circuit_breaker_calls_total", "result", equals="failure"), minutes=10
+)
 _FAILED_WRITES = Total(Series(signals.WRITES.metric, "success", equals="false"), minutes=10)
 _WRITE_SUCCESS = Total(signals.GOOD_WRITES, minutes=10, over=signals.WRITES)
 _GROUP_THROUGHPUT = Total(signals.CONSUMED, by="consumer_group")
@@ -79,6 +81,8 @@ ALERT_RULES = (
     AlertRule("write_success_low", _WRITE_SUCCESS, below(0.95), 10, WARNING),
     AlertRule("dlq_size_high", _DEAD_LETTER_LAG, above(1_000), 30, WARNING),
     AlertRule("processing_latency_high", _PROCESSING_P95, above(10 + QUANTILE_MARGIN), 5, CRITICAL),
-    AlertRule("processing_latency_warning", _PROCESSING_P95, above(5 + QUANTILE_MARGIN), 10, WARNING),
+    AlertRule(
+        "processing_latency_warning", _PROCESSING_P95, above(5 + QUANTILE_MARGIN), 10, WARNING
+    ),
     AlertRule("write_latency_high", _WRITE_P95, above(30 + QUANTILE_MARGIN), 10, WARNING),
 )

@@ -42,12 +42,20 @@ def _of_kind(rules: Rules, kind: type) -> Rules:
     return [rule for rule in rules if isinstance(rule.signal, kind)]
 
 
-def _fragments(blocks: DataFrame, rules: Rules, applies: Callable[[AlertRule], Column], max_gap: int) -> DataFrame:
+def _fragments(
+    blocks: DataFrame, rules: Rules, applies: Callable[[AlertRule], Column], max_gap: int
+) -> DataFrame:
     """Pair each block with the rules that apply to it and find where their conditions hold."""
 
     def described(rule: AlertRule) -> Column:
-        values = {"rule_name": rule.name, "severity": rule.severity, "hold_seconds": rule.hold_minutes * MINUTE}
-        return record(**{name: F.lit(value) for name, value in (values | rule.condition._asdict()).items()})
+        values = {
+            "rule_name": rule.name,
+            "severity": rule.severity,
+            "hold_seconds": rule.hold_minutes * MINUTE,
+        }
+        return record(
+            **{name: F.lit(value) for name, value in (values | rule.condition._asdict()).items()}
+        )
 
     applying = F.array_compact(F.array(*(F.when(applies(rule), described(rule)) for rule in rules)))
     paired = blocks.select("*", F.inline(applying))
@@ -56,21 +64,29 @@ def _fragments(blocks: DataFrame, rules: Rules, applies: Callable[[AlertRule], C
 
 def _firings(fragments: DataFrame, scope: Sequence[str], max_gap: int) -> DataFrame:
     runs = sustained_runs(fragments, ("rule_name", "severity", *scope), max_gap)
-    return runs.select("rule_name", *scope, "pending_at", "fired_at", "last_at", "severity", "fired_value")
+    return runs.select(
+        "rule_name", *scope, "pending_at", "fired_at", "last_at", "severity", "fired_value"
+    )
 
 
 def _gauge_blocks(samples: DataFrame, rules: Rules) -> DataFrame:
-    return in_blocks(signals.points(samples, (rule.signal.metric for rule in rules)), SERIES_KEY, _BLOCK_SECONDS)
+    return in_blocks(
+        signals.points(samples, (rule.signal.metric for rule in rules)), SERIES_KEY, _BLOCK_SECONDS
+    )
 
 
 def _gauge_fragments(blocks: DataFrame, rules: Rules) -> DataFrame:
     labelled = signals.with_labels(blocks)
-    return _fragments(labelled, rules, lambda rule: rule.signal.selected(), MAX_SAMPLE_GAP).drop("label_map")
+    return _fragments(
+        labelled, rules, lambda rule: rule.signal.selected(), MAX_SAMPLE_GAP
+    ).drop("label_map")
 
 
 def gauge_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     """The firings of rules on the readings of single series."""
-    return _firings(_gauge_fragments(_gauge_blocks(samples, rules), rules), _PER_SERIES, MAX_SAMPLE_GAP)
+    return _firings(
+        _gauge_fragments(_gauge_blocks(samples, rules), rules), _PER_SERIES, MAX_SAMPLE_GAP
+    )
 
 
 def rate_firings(samples: DataFrame, rules: Rules) -> DataFrame:
@@ -103,20 +119,35 @@ def latency_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     quantiles = list(dict.fromkeys(rule.signal for rule in rules))
 
     def evaluate(signal: Quantile) -> DataFrame:
-        buckets = signals.bucket_rates(samples, [signal.metric], signal.minutes * MINUTE, EVALUATION_STEP)
-        labelled = buckets.withColumn("subject", signals.label(signal.subject)).dropna(subset=["subject"])
+        buckets = signals.bucket_rates(
+            samples, [signal.metric], signal.minutes * MINUTE, EVALUATION_STEP
+        )
+        labelled = buckets.withColumn("subject", signals.label(signal.subject)).dropna(
+            subset=["subject"]
+        )
         values = histogram_quantiles(labelled, (*scope, "at"), {"value": signal.share})
         return values.withColumn("signal", F.lit(quantiles.index(signal)))
 
     blocks = in_blocks(stacked(map(evaluate, quantiles)), ("signal", *scope), _BLOCK_SECONDS)
-    fragments = _fragments(blocks, rules, lambda rule: F.col("signal") == quantiles.index(rule.signal), EVALUATION_STEP)
+    fragments = _fragments(
+        blocks, rules, lambda rule: F.col("signal") == quantiles.index(rule.signal), EVALUATION_STEP
+    )
     return _firings(fragments, scope, EVALUATION_STEP)
 
 
 def all_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     """The firings of any mix of rules. Columns that do not apply to a rule's kind are null."""
-    evaluators = {Series: gauge_firings, SeriesRate: rate_firings, Total: fleet_firings, Quantile: latency_firings}
-    return stacked(evaluate(samples, chosen) for kind, evaluate in evaluators.items() if (chosen := _of_kind(rules, kind)))
+    evaluators = {
+        Series: gauge_firings,
+        SeriesRate: rate_firings,
+        Total: fleet_firings,
+        Quantile: latency_firings,
+    }
+    return stacked(
+        evaluate(samples, chosen)
+        for kind, evaluate in evaluators.items()
+        if (chosen := _of_kind(rules, kind))
+    )
 
 
 def gauge_watcher(rules: Rules = ALERT_RULES) -> Worker:
@@ -131,7 +162,9 @@ def gauge_watcher(rules: Rules = ALERT_RULES) -> Worker:
         blocks = batch.cache(_gauge_blocks(samples, rules))
         if (stored := batch.stored(GAUGE_BLOCKS)) is not None:
             recent = stored.where(F.col("block") >= F.lit(blocks.agg(F.min("block")).first()[0]))
-            joined = blocks.join(recent.withColumnRenamed("points", "known"), list(_BLOCK_KEY), "left")
+            joined = blocks.join(
+                recent.withColumnRenamed("points", "known"), list(_BLOCK_KEY), "left"
+            )
             united = F.sort_array(F.array_union("points", F.coalesce("known", F.array())))
             blocks = batch.cache(joined.select(*_BLOCK_KEY, united.alias("points")))
         fragments = _gauge_fragments(blocks, rules)
@@ -175,10 +208,18 @@ def full_alert_rule_set(
     site = Site(spark, data_dir, settings)
     history = site.table(ALERT_HISTORY)
     history.write(all_firings(site.read(METRIC_SAMPLES), rules))
-    every_rule = constant_rows(spark, [(rule.name, rule.severity) for rule in rules], "rule_name string, severity string")
-    return stacked([history.read(), every_rule]).groupBy("rule_name", "severity").agg(
-        F.count("fired_at").alias("firings"),
-        (or_zero(F.sum(F.unix_micros("last_at") - F.unix_micros("fired_at"))) / MICROS).alias("firing_seconds"),
-        F.min("fired_at").alias("first_fired_at"),
-        F.max("last_at").alias("last_firing_at"),
+    every_rule = constant_rows(
+        spark, [(rule.name, rule.severity) for rule in rules], "rule_name string, severity string"
+    )
+    return (
+        stacked([history.read(), every_rule])
+        .groupBy("rule_name", "severity")
+        .agg(
+            F.count("fired_at").alias("firings"),
+            (or_zero(F.sum(F.unix_micros("last_at") - F.unix_micros("fired_at"))) / MICROS).alias(
+                "firing_seconds"
+            ),
+            F.min("fired_at").alias("first_fired_at"),
+            F.max("last_at").alias("last_firing_at"),
+        )
     )

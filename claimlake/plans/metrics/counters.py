@@ -45,16 +45,23 @@ def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_error_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every five minutes how many errors and dead letters of each class the last hour added."""
-    increases = signals.rates(METRIC_SAMPLES.read(spark, data_dir), CATEGORY_LABELS, HOUR, REPORT_STEP)
+    increases = signals.rates(
+        METRIC_SAMPLES.read(spark, data_dir), CATEGORY_LABELS, HOUR, REPORT_STEP
+    )
     category = or_text(label(translate("metric_name", CATEGORY_LABELS)), "unknown")
-    return increases.groupBy(F.col("at").alias("window_end"), "metric_name", category.alias("category")).agg(
-        F.count("*").alias("series_count"), F.sum("increase").alias("increase")
+    return (
+        increases.groupBy(
+            F.col("at").alias("window_end"), "metric_name", category.alias("category")
+        )
+        .agg(F.count("*").alias("series_count"), F.sum("increase").alias("increase"))
     )
 
 
 def _quantiles_by(samples: DataFrame, metric: str, subject: str) -> DataFrame:
     buckets = signals.bucket_rates(samples, [metric], REPORT_STEP, REPORT_STEP)
-    labelled = buckets.withColumns({"window_end": F.col("at"), subject: label(subject)}).dropna(subset=[subject])
+    labelled = buckets.withColumns({"window_end": F.col("at"), subject: label(subject)}).dropna(
+        subset=[subject]
+    )
     return histogram_quantiles(labelled, ["window_end", subject], QUANTILES)
 
 
@@ -80,7 +87,11 @@ def error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dashboard_panels(spark: SparkSession, data_dir: str, panels: Mapping[str, Total] = PANELS) -> DataFrame:
+def dashboard_panels(
+    spark: SparkSession, data_dir: str, panels: Mapping[str, Total] = PANELS
+) -> DataFrame:
     """Compute the dashboards' curves of throughput, errors, writes and lag per five minutes."""
     curves = signals.totals(METRIC_SAMPLES.read(spark, data_dir), panels, REPORT_STEP)
-    return curves.select(F.col("name").alias("panel"), "scope", F.col("at").alias("window_end"), "value")
+    return curves.select(
+        F.col("name").alias("panel"), "scope", F.col("at").alias("window_end"), "value"
+    )

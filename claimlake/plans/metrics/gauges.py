@@ -32,9 +32,13 @@ def _partition_lags(samples: DataFrame) -> DataFrame:
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll lag up by consumer group per five minutes, with its topics and partitions nested."""
-    topics = _partition_lags(METRIC_SAMPLES.read(spark, data_dir)).groupBy("window_end", "consumer_group", "topic").agg(
-        F.sum("lag").alias("total_lag"),
-        F.sort_array(F.collect_list(F.struct("partition_id", "lag"))).alias("partitions"),
+    topics = (
+        _partition_lags(METRIC_SAMPLES.read(spark, data_dir))
+        .groupBy("window_end", "consumer_group", "topic")
+        .agg(
+            F.sum("lag").alias("total_lag"),
+            F.sort_array(F.collect_list(F.struct("partition_id", "lag"))).alias("partitions"),
+        )
     )
     return topics.groupBy("window_end", "consumer_group").agg(
         F.sum("total_lag").alias("total_lag"),
@@ -63,7 +67,11 @@ def worker_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("value") == 1, "up").otherwise("down").alias("status"),
         F.concat_ws("-", _known("domain"), _known("worker_type")).alias("consumer_group"),
     )
-    lags = _partition_lags(samples).groupBy("window_end", "consumer_group").agg(F.sum("lag").alias("group_lag"))
+    lags = (
+        _partition_lags(samples)
+        .groupBy("window_end", "consumer_group")
+        .agg(F.sum("lag").alias("group_lag"))
+    )
     down = F.count_if(F.col("status") == "down")
     fleet = workers.groupBy("window_end").agg(
         F.count("*").alias("workers_total"),

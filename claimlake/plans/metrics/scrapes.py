@@ -24,7 +24,11 @@ TOPIC_TOTALS = {
     "messages_produced": "messages_produced_total",
 }
 # A topic belongs to the first worker with one of its keywords in the topic's name.
-WORKER_KEYWORDS = {"download_worker": ("pending", "retry"), "upload_worker": ("cached",), "result_processor": ("results",)}
+WORKER_KEYWORDS = {
+    "download_worker": ("pending", "retry"),
+    "upload_worker": ("cached",),
+    "result_processor": ("results",),
+}
 
 _READING = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|-?Inf"
 _SAMPLE_LINE = rf"\A(\w++)(?:\{{([^}}]*+)\}})?{SPACE_PATTERN}++({_READING})\z"
@@ -33,17 +37,30 @@ _LABEL_PAIR = r'(\w++)="([^"]*+)"'
 
 def parse_pages(scrapes: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
     """One row per well-formed sample line, of the given metrics or of all."""
-    lines = scrapes.select("scrape_id", F.posexplode(F.split("exposition", "\n")).alias("index", "line"))
+    lines = scrapes.select(
+        "scrape_id", F.posexplode(F.split("exposition", "\n")).alias("index", "line")
+    )
     if metrics:
         lines = lines.where(contains_any("line", metrics))
-    name, inside_braces, reading = (F.regexp_extract(trimmed("line"), _SAMPLE_LINE, part) for part in (1, 2, 3))
+    name, inside_braces, reading = (
+        F.regexp_extract(trimmed("line"), _SAMPLE_LINE, part) for part in (1, 2, 3)
+    )
     samples = computed_once(lines, metric_name=name).where(
         F.col("metric_name").isin(*metrics) if metrics else F.col("metric_name") != ""
     )
-    pairs = F.arrays_zip(*(F.regexp_extract_all("pairs", F.lit(_LABEL_PAIR), part) for part in (1, 2)))
+    pairs = F.arrays_zip(
+        *(F.regexp_extract_all("pairs", F.lit(_LABEL_PAIR), part) for part in (1, 2))
+    )
     labels = last_per_name(pairs.cast("array<struct<name:string,content:string>>"))
-    return computed_once(samples.withColumn("pairs", inside_braces), labels=labels, reading=reading.cast("double")).select(
-        "scrape_id", (F.col("index") + 1).alias("line_no"), "metric_name", "labels", "reading"
+    return (
+        computed_once(
+            samples.withColumn("pairs", inside_braces),
+            labels=labels,
+            reading=reading.cast("double"),
+        )
+        .select(
+            "scrape_id", (F.col("index") + 1).alias("line_no"), "metric_name", "labels", "reading"
+        )
     )
 
 
@@ -55,7 +72,9 @@ def metric_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def _whole_readings(scrapes: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The finite readings of some metrics, cut to whole numbers, with their ``topic`` label."""
     finite = parse_pages(scrapes, metrics).where(F.abs("reading") < float("inf"))
-    return computed_once(finite, amount=F.col("reading").try_cast("bigint"), topic=header("topic", "labels"))
+    return computed_once(
+        finite, amount=F.col("reading").try_cast("bigint"), topic=header("topic", "labels")
+    )
 
 
 def _with_every(rows: DataFrame, scrapes: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
@@ -71,10 +90,15 @@ def scrape_topic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.col("metric_name") == metric, value)
 
     scrapes = METRIC_SCRAPES.read(spark, data_dir)
-    rows = _with_every(_whole_readings(scrapes, list(TOPIC_TOTALS.values())), scrapes, "topic", MONITORED_TOPICS)
+    rows = _with_every(
+        _whole_readings(scrapes, list(TOPIC_TOTALS.values())), scrapes, "topic", MONITORED_TOPICS
+    )
     partition = of_metric(TOPIC_TOTALS["total_lag"], or_text(header("partition", "labels"), ""))
     return rows.groupBy("scrape_id", "topic").agg(
-        *(or_zero(F.sum(of_metric(metric, F.col("amount")))).alias(name) for name, metric in TOPIC_TOTALS.items()),
+        *(
+            or_zero(F.sum(of_metric(metric, F.col("amount")))).alias(name)
+            for name, metric in TOPIC_TOTALS.items()
+        ),
         F.size(F.collect_set(partition)).cast("bigint").alias("partition_count"),
     )
 
@@ -82,7 +106,9 @@ def scrape_topic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_worker_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute the processing errors on each page to the worker that owns their topic."""
     scrapes = METRIC_SCRAPES.read(spark, data_dir)
-    worker = first_match(*((contains_any("topic", keywords), name) for name, keywords in WORKER_KEYWORDS.items()))
+    worker = first_match(
+        *((contains_any("topic", keywords), name) for name, keywords in WORKER_KEYWORDS.items())
+    )
     errors = _whole_readings(scrapes, ["processing_errors_total"]).withColumn("worker", worker)
     rows = _with_every(errors, scrapes, "worker", list(WORKER_KEYWORDS))
     return rows.groupBy("scrape_id", "worker").agg(or_zero(F.sum("amount")).alias("errors"))
@@ -95,10 +121,14 @@ def scrape_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scrapes = METRIC_SCRAPES.read(spark, data_dir)
     components = {name: f"{name}_connected" for name in ("consumer", "producer")}
-    lines = parse_pages(scrapes, ["connection_status"]).withColumn("component", header("component", "labels"))
+    lines = parse_pages(scrapes, ["connection_status"]).withColumn(
+        "component", header("component", "labels")
+    )
     states = lines.groupBy("scrape_id").agg(
         *(
-            F.max_by(F.col("reading") == 1, F.when(F.col("component") == name, F.col("line_no"))).alias(flag)
+            F.max_by(
+                F.col("reading") == 1, F.when(F.col("component") == name, F.col("line_no"))
+            ).alias(flag)
             for name, flag in components.items()
         )
     )

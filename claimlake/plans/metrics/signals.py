@@ -84,7 +84,8 @@ WRITE_TIME = "table_write_duration_seconds_bucket"
 
 ERROR_RATE = Total(ERRORS, over=CONSUMED)
 DOWNLOAD_FAILURE_RATE = Total(
-    Series(ERRORS.metric, "topic", contains="downloads"), over=Series(CONSUMED.metric, "topic", contains="downloads")
+    Series(ERRORS.metric, "topic", contains="downloads"),
+    over=Series(CONSUMED.metric, "topic", contains="downloads"),
 )
 
 
@@ -93,7 +94,9 @@ def points(samples: DataFrame, metrics: Iterable[str] | None = None) -> DataFram
     if metrics is not None:
         samples = samples.where(F.col("metric_name").isin(sorted(set(metrics))))
     finite = samples.where(F.abs("reading") < float("inf"))
-    return finite.select(*SERIES_KEY, F.col("sampled_at").alias("at"), F.col("reading").alias("value"))
+    return finite.select(
+        *SERIES_KEY, F.col("sampled_at").alias("at"), F.col("reading").alias("value")
+    )
 
 
 def with_labels(rows: DataFrame) -> DataFrame:
@@ -105,18 +108,32 @@ def label(name: Column | str) -> Column:
     return F.try_element_at("label_map", F.lit(name))
 
 
-def rates(samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int) -> DataFrame:
-    return with_labels(window_increases(points(samples, metrics), SERIES_KEY, range_seconds, step_seconds))
+def rates(
+    samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int
+) -> DataFrame:
+    return with_labels(
+        window_increases(points(samples, metrics), SERIES_KEY, range_seconds, step_seconds)
+    )
 
 
-def levels(samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int) -> DataFrame:
-    return with_labels(window_levels(points(samples, metrics), SERIES_KEY, range_seconds, step_seconds))
+def levels(
+    samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int
+) -> DataFrame:
+    return with_labels(
+        window_levels(points(samples, metrics), SERIES_KEY, range_seconds, step_seconds)
+    )
 
 
-def bucket_rates(samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int) -> DataFrame:
+def bucket_rates(
+    samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int
+) -> DataFrame:
     """The rates of histogram buckets whose label ``le`` is readable as their upper ``bound``."""
     bound = F.when(label("le") == "+Inf", float("inf")).otherwise(as_number(label("le")))
-    return rates(samples, metrics, range_seconds, step_seconds).withColumn("bound", bound).dropna(subset=["bound"])
+    return (
+        rates(samples, metrics, range_seconds, step_seconds)
+        .withColumn("bound", bound)
+        .dropna(subset=["bound"])
+    )
 
 
 def totals(samples: DataFrame, signals: Mapping[str, Total], step_seconds: int) -> DataFrame:
@@ -129,17 +146,26 @@ def totals(samples: DataFrame, signals: Mapping[str, Total], step_seconds: int)
         passes.setdefault((signal.minutes, signal.of_levels), {})[name] = signal
 
     def shares(minutes: int, of_levels: bool, members: Mapping[str, Total]) -> DataFrame:
-        metrics = [part.metric for total in members.values() for part in (total.series, total.over) if part]
-        measured = (levels if of_levels else rates)(samples, metrics, minutes * MINUTE, step_seconds)
+        metrics = [
+            part.metric for total in members.values() for part in (total.series, total.over) if part
+        ]
+        measured = (levels if of_levels else rates)(
+            samples, metrics, minutes * MINUTE, step_seconds
+        )
         amount = F.col("value" if of_levels else "rate")
         offered = [_share(name, total, amount) for name, total in members.items()]
         return measured.select("at", F.inline(F.array(*offered))).dropna(subset=["scope"])
 
-    summed = stacked(shares(*kind, members) for kind, members in passes.items()).groupBy("name", "scope", "at").agg(
-        F.sum("numerator").alias("numerator"), F.sum("denominator").alias("denominator")
+    summed = (
+        stacked(shares(*kind, members) for kind, members in passes.items())
+        .groupBy("name", "scope", "at")
+        .agg(F.sum("numerator").alias("numerator"), F.sum("denominator").alias("denominator"))
     )
     is_ratio = F.col("name").isin([name for name, total in signals.items() if total.over])
-    return summed.withColumn("value", F.when(is_ratio, F.try_divide("numerator", "denominator")).otherwise(F.col("numerator")))
+    return summed.withColumn(
+        "value",
+        F.when(is_ratio, F.try_divide("numerator", "denominator")).otherwise(F.col("numerator")),
+    )
 
 
 def _share(name: str, total: Total, amount: Column) -> Column:

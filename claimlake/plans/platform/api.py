@@ -45,13 +45,17 @@ def current_documents(
 ) -> DataFrame:
     """Columns of each id's last good response, provided that it meets ``only_if``."""
     wanted = F.lit(True) if only_if is None else only_if
-    rows = good_responses(responses).select(key, *FETCH_ORDER, *named({**columns, "_wanted": wanted}))
+    rows = good_responses(responses).select(
+        key, *FETCH_ORDER, *named({**columns, "_wanted": wanted})
+    )
     return last_per_key(rows, [key], FETCH_ORDER, only_if=F.col("_wanted")).select(key, *columns)
 
 
 def last_statuses(responses: DataFrame, key: str) -> DataFrame:
     """The HTTP status of each id's last response, good or not."""
-    return responses.groupBy(key).agg(F.max_by("http_status", F.struct(*FETCH_ORDER)).alias("http_status"))
+    return responses.groupBy(key).agg(
+        F.max_by("http_status", F.struct(*FETCH_ORDER)).alias("http_status")
+    )
 
 
 def good_listings(listings: DataFrame, kind: str) -> DataFrame:
@@ -63,7 +67,9 @@ def listing_items(kind: str, fields: Sequence[str]) -> Column:
     item = "struct<" + ",".join(f"{name}:string" for name in fields) + ">"
 
     def unwrap(body: Column) -> Column:
-        return F.coalesce(*(F.try_variant_get(body, f"$.{name}", "variant") for name in WRAPPERS[kind]), body)
+        return F.coalesce(
+            *(F.try_variant_get(body, f"$.{name}", "variant") for name in WRAPPERS[kind]), body
+        )
 
     def as_list(content: Column) -> Column:
         return F.coalesce(content.try_cast(f"array<{item}>"), F.array(content.try_cast(item)))

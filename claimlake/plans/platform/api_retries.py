@@ -34,7 +34,10 @@ _REQUEST = ("resource", "requested_id")
 def request_log(responses: DataFrame, resource: Column | str, key: str) -> DataFrame:
     """The requests behind a table of responses, in a shape that all resources share."""
     return responses.select(
-        F.lit(resource).alias("resource"), F.col(key).alias("requested_id"), *FETCH_ORDER, "http_status"
+        F.lit(resource).alias("resource"),
+        F.col(key).alias("requested_id"),
+        *FETCH_ORDER,
+        "http_status",
     )
 
 
@@ -49,20 +52,28 @@ def follow_retries(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     asks_project = F.col("event_type").isin(*kinds.PROJECT_KINDS)
     first_tries = tasks.select(
         F.when(asks_project, "project").otherwise("task").alias("resource"),
-        F.when(asks_project, F.col("project_id")).otherwise(F.col("task_assignment_id")).alias("requested_id"),
+        F.when(asks_project, F.col("project_id"))
+        .otherwise(F.col("task_assignment_id"))
+        .alias("requested_id"),
         *named({"rung": F.lit(0), "due_at": "enqueued_at", "task": F.struct(*tasks.columns)}),
     )
-    retryable = requests.where((F.col("http_status") != OK) & (api_class("http_status") != PERMANENT))
-    later_tries = retryable.withColumn("rung", F.explode(F.sequence(F.lit(1), F.lit(MAX_RETRIES)))).select(
-        *_REQUEST,
-        "rung",
-        retry_due_at("fetched_at", F.col("rung") - 1).alias("due_at"),
-        F.col("fetch_id").alias("after_fetch"),
+    retryable = requests.where(
+        (F.col("http_status") != OK) & (api_class("http_status") != PERMANENT)
+    )
+    later_tries = (
+        retryable.withColumn("rung", F.explode(F.sequence(F.lit(1), F.lit(MAX_RETRIES)))).select(
+            *_REQUEST,
+            "rung",
+            retry_due_at("fetched_at", F.col("rung") - 1).alias("due_at"),
+            F.col("fetch_id").alias("after_fetch"),
+        )
     )
     tries = stacked([first_tries, later_tries])
     answered = first_at_or_after(tries, requests, _REQUEST, "due_at", FETCH_ORDER, "answer")
     last_try = record("rung", "due_at", "answer")
-    answered = checkpointed(answered.select("resource", "rung", "after_fetch", "task", last_try.alias("last")))
+    answered = checkpointed(
+        answered.select("resource", "rung", "after_fetch", "task", last_try.alias("last"))
+    )
 
     ladder = answered.where(F.col("rung") == MAX_RETRIES)
     for rung in reversed(range(MAX_RETRIES)):
@@ -71,7 +82,9 @@ def follow_retries(tasks: DataFrame, requests: DataFrame) -> DataFrame:
         linked = lookup(answered.where(F.col("rung") == rung), endings, key)
         ladder = linked.withColumn("last", F.coalesce("ending", "last")).drop("ending")
 
-    ended = ladder.select("task", F.col("last.rung").alias("retry_count"), "last.due_at", "last.answer.*")
+    ended = ladder.select(
+        "task", F.col("last.rung").alias("retry_count"), "last.due_at", "last.answer.*"
+    )
     outcome = first_match(
         (F.col("http_status").isNull(), "waiting"),
         (F.col("http_status") == OK, "succeeded"),
@@ -92,7 +105,10 @@ def platform_enrichment_retries(
     with single_batch(site, "platform-enrichment-retries") as batch:
         ended = batch.cache(ended)
         event = [f"task.{name}" for name in (*POSITION, "trace_id")]
-        batch.emit(RETRY_OUTCOMES, ended.select(*event, "outcome", "retry_count", "due_at", "fetch_id", "http_status"))
+        batch.emit(
+            RETRY_OUTCOMES,
+            ended.select(*event, "outcome", "retry_count", "due_at", "fetch_id", "http_status"),
+        )
         letters = dead_letters(
             ended.where(F.col("outcome").startswith("dlq_")),
             "platform",
@@ -119,10 +135,12 @@ def api_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     position = F.struct(*FETCH_ORDER)
     last_good = good_responses(requests).groupBy(*_REQUEST).agg(F.max(position).alias("last_good"))
     failures = lookup(requests.where(F.col("http_status") != OK), last_good, _REQUEST)
-    counts = failures.groupBy("resource", utc_date("fetched_at").alias("fetch_date"), "http_status").agg(
-        F.count("*").alias("failures"),
-        F.count_distinct("requested_id").alias("distinct_ids"),
-        F.count_if(F.col("last_good") > position).alias("recovered"),
+    counts = (
+        failures.groupBy("resource", utc_date("fetched_at").alias("fetch_date"), "http_status").agg(
+            F.count("*").alias("failures"),
+            F.count_distinct("requested_id").alias("distinct_ids"),
+            F.count_if(F.col("last_good") > position).alias("recovered"),
+        )
     )
     return counts.select(
         "resource",

@@ -104,14 +104,22 @@ def enrich(tasks: DataFrame, site: Site, handlers: Sequence[Handler] = HANDLERS)
         return F.col("event_type").isin([kind for kind, owner in owners.items() if owner in chosen])
 
     nothing = F.lit(None).cast("string")
-    unchecked = tasks.where(~taken_by(*checking)).withColumns({"error": nothing, "error_category": nothing})
-    checked = [h.check(tasks.where(taken_by(h)), site) for h in dict.fromkeys(handlers) if h in checking]
+    unchecked = tasks.where(~taken_by(*checking)).withColumns(
+        {"error": nothing, "error_category": nothing}
+    )
+    checked = [
+        h.check(tasks.where(taken_by(h)), site) for h in dict.fromkeys(handlers) if h in checking
+    ]
     handler = translate("event_type", {kind: owner.name for kind, owner in owners.items()})
     outcome = first_match(
         (handler.isNull(), "skipped"), (F.col("error").isNotNull(), "failed"), default="succeeded"
     )
     return stacked([unchecked, *checked]).select(
-        *tasks.columns, handler.alias("handler"), outcome.alias("outcome"), "error", "error_category"
+        *tasks.columns,
+        handler.alias("handler"),
+        outcome.alias("outcome"),
+        "error",
+        "error_category",
     )
 
 
@@ -149,7 +157,9 @@ def platform_event_enrichment(
     with single_batch(site, "platform-event-enrichment") as batch:
         _emit_outcomes(batch.cache(read_tasks(site)), batch, handlers)
     event = (*POSITION, "trace_id", "event_type", "project_id")
-    return site.table(OUTCOMES).read().select(*event, "handler", "outcome", "error", "error_category")
+    return (
+        site.table(OUTCOMES).read().select(*event, "handler", "outcome", "error", "error_category")
+    )
 
 
 def handler_outcome_tally(

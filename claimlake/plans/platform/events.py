@@ -66,8 +66,12 @@ def check_messages(messages: DataFrame, now: datetime) -> DataFrame:
     without a time is taken to have happened ``now``.
     """
     paths = {name: name for spellings in SPELLINGS.items() for name in spellings}
-    fields = {snake: F.coalesce(_present(snake), _present(camel)) for snake, camel in SPELLINGS.items()}
-    fields["time_text"] = or_text(fields.pop("ingested_at"), f"{now.astimezone(UTC):%Y-%m-%dT%H:%M:%S}")
+    fields = {
+        snake: F.coalesce(_present(snake), _present(camel)) for snake, camel in SPELLINGS.items()
+    }
+    fields["time_text"] = or_text(
+        fields.pop("ingested_at"), f"{now.astimezone(UTC):%Y-%m-%dT%H:%M:%S}"
+    )
     parsed = with_json_fields(messages, "body", paths)
     events = parsed.select(*messages.columns, "is_object", *named(fields))
     reason = first_match(

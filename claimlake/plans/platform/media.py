@@ -61,10 +61,14 @@ def emit_media(files: DataFrame, batch: MicroBatch) -> None:
 
 
 def emit_download_tasks(files: DataFrame, batch: MicroBatch) -> None:
-    batch.emit(DOWNLOAD_TASKS, as_messages(download_tasks(files), "platform-downloads-pending", "trace_id"))
+    batch.emit(
+        DOWNLOAD_TASKS, as_messages(download_tasks(files), "platform-downloads-pending", "trace_id")
+    )
 
 
-def media_table_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def media_table_append(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Append a media row for every announced file that the API lists, and return the table.
 
     A file that the API does not list will not appear by asking again: it fails for good.

@@ -31,7 +31,9 @@ def _per_trace(events: DataFrame, *extra: Column) -> DataFrame:
         F.max("ingested_at").alias("last_ingested"),
         *extra,
     )
-    return traces.withColumn("span_seconds", F.unix_seconds("last_ingested") - F.unix_seconds("first_ingested"))
+    return traces.withColumn(
+        "span_seconds", F.unix_seconds("last_ingested") - F.unix_seconds("first_ingested")
+    )
 
 
 def quality_summary(events: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ def quality_summary(events: DataFrame) -> DataFrame:
         F.max(F.when(repeated, F.col("span_seconds"))).alias("max_span_seconds"),
         or_zero(F.sum("with_files")).alias("with_attachments"),
     )
-    share = F.try_divide(F.col("duplicate_rows").cast("decimal(16)") * 100, F.col("total_rows").cast("decimal(16)"))
+    share = F.try_divide(
+        F.col("duplicate_rows").cast("decimal(16)") * 100, F.col("total_rows").cast("decimal(16)")
+    )
     percentage = or_zero(F.round(share, 2)).cast("double")
     band = first_match(
         (F.col("duplicate_rows") == 0, "none"),
@@ -103,10 +107,12 @@ def approx_daily_distinct_traces(spark: SparkSession, data_dir: str) -> DataFram
 
     events = read_events(spark, data_dir, "assignment_id")
     daily = events.groupBy("event_date").agg(
-        F.count("*").alias("total_rows"), *(sketch(name).alias(alias) for alias, name in counted.items())
+        F.count("*").alias("total_rows"),
+        *(sketch(name).alias(alias) for alias, name in counted.items()),
     )
     overall = daily.agg(
-        or_zero(F.sum("total_rows")).alias("total_rows"), *(F.hll_union_agg(alias).alias(alias) for alias in counted)
+        or_zero(F.sum("total_rows")).alias("total_rows"),
+        *(F.hll_union_agg(alias).alias(alias) for alias in counted),
     )
     return stacked([daily, overall]).select(
         F.coalesce(F.col("event_date").cast("string"), F.lit("all")).alias("period"),
@@ -124,21 +130,31 @@ def dropped_repeats(events: DataFrame) -> DataFrame:
     kept = kept_positions(events, "trace_id", ARRIVAL, REPEAT_HORIZON).select(
         "trace_id", utc_date("enqueued_at").alias("drop_date"), F.struct(*ARRIVAL).alias("kept")
     )
-    paired = lookup(events.withColumn("drop_date", utc_date("enqueued_at")), kept, ["trace_id", "drop_date"])
+    paired = lookup(
+        events.withColumn("drop_date", utc_date("enqueued_at")), kept, ["trace_id", "drop_date"]
+    )
     follows_kept = F.col("kept") < F.struct(*ARRIVAL)
     same_minute = window_start("kept.enqueued_at", MINUTE) == window_start("enqueued_at", MINUTE)
-    caught_by = first_match((follows_kept & same_minute, "batch"), (follows_kept, "memory"), default="store")
+    caught_by = first_match(
+        (follows_kept & same_minute, "batch"), (follows_kept, "memory"), default="store"
+    )
     dropped = paired.where(~F.col("kept").eqNullSafe(F.struct(*ARRIVAL)))
     return dropped.select("drop_date", caught_by.alias("caught_by"), "trace_id")
 
 
 def seen_store_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the repeats caught in their own batch, in memory, and only by the store."""
-    events = checkpointed(candidates(check_messages(ESTIMATE_MESSAGES.read(spark, data_dir), "assignment_id")))
+    events = checkpointed(
+        candidates(check_messages(ESTIMATE_MESSAGES.read(spark, data_dir), "assignment_id"))
+    )
     group = ["drop_date", "caught_by"]
     traces = checkpointed(dropped_repeats(events).groupBy(*group, "trace_id").count())
-    totals = traces.groupBy(*group).agg(F.sum("count").alias("dropped"), F.count("*").alias("distinct_traces"))
-    samples = top_per_key(traces, group, ["trace_id"], SAMPLE_SIZE, rank="place").groupBy(*group).agg(
-        F.sort_array(F.collect_list("trace_id")).alias("sample_trace_ids")
+    totals = traces.groupBy(*group).agg(
+        F.sum("count").alias("dropped"), F.count("*").alias("distinct_traces")
+    )
+    samples = (
+        top_per_key(traces, group, ["trace_id"], SAMPLE_SIZE, rank="place")
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("trace_id")).alias("sample_trace_ids"))
     )
     return totals.join(samples, group)

@@ -34,7 +34,12 @@ def payload_leaves(messages: DataFrame) -> DataFrame:
     levels = []
     while not levels or not objects.isEmpty():
         fields = _summed(objects).withColumn("field", F.explode(json_pairs("content")))
-        level = fields.select(F.array_append("names", F.col("field.name")).alias("names"), "field.content", "messages", "first_seen_at")
+        level = fields.select(
+            F.array_append("names", F.col("field.name")).alias("names"),
+            "field.content",
+            "messages",
+            "first_seen_at",
+        )
         levels.append(checkpointed(level))
         objects = levels[-1].where(is_object)
     return stacked(levels).where(~is_object)
@@ -45,7 +50,9 @@ def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_paths = [path.removesuffix("[]") for path in PAYLOAD_FIELDS.values()]
     leaves = payload_leaves(ESTIMATE_MESSAGES.read(spark, data_dir))
     paths = leaves.groupBy(F.array_join("names", ".").alias("path")).agg(
-        F.min(F.array_join(F.transform("names", lambda name: snake_case(name)), ".")).alias("snake_path"),
+        F.min(
+            F.array_join(F.transform("names", lambda name: snake_case(name)), ".")
+        ).alias("snake_path"),
         F.sum("messages").alias("message_count"),
         or_zero(F.sum(F.when(F.col("content").isNull(), F.col("messages")))).alias("null_count"),
         F.min("first_seen_at").alias("first_seen_at"),

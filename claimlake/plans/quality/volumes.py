@@ -10,7 +10,12 @@ from claimlake.functions.times import HOUR, iso_time, seconds_between, window_st
 from claimlake.operators.frames import computed_once, stacked
 from claimlake.operators.keyed import top_overall
 from claimlake.operators.merge import MergeRule
-from claimlake.plans.estimates.events import check_events, event_rows, read_events, with_event_fields
+from claimlake.plans.estimates.events import (
+    check_events,
+    event_rows,
+    read_events,
+    with_event_fields,
+)
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, ESTIMATE_MESSAGES
@@ -21,7 +26,9 @@ from claimlake.streaming.workers import Worker, drain
 
 HOURLY_COUNTS = TableSpec(
     "estimate/hourly_counts",
-    merge=MergeRule(("hour_start",), combine={"total_rows": operator.add, "unique_events": operator.add}),
+    merge=MergeRule(
+        ("hour_start",), combine={"total_rows": operator.add, "unique_events": operator.add}
+    ),
 )
 
 TOP_KINDS = 10
@@ -38,7 +45,9 @@ def top_event_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count("*") - F.count("attachments")).alias("without_attachments"),
     )
     order = [F.desc("event_count"), F.asc_nulls_last("status_subtype")]
-    return top_overall(kinds, order, TOP_KINDS, rank="kind_rank").select("kind_rank", *kinds.columns)
+    return top_overall(kinds, order, TOP_KINDS, rank="kind_rank").select(
+        "kind_rank", *kinds.columns
+    )
 
 
 def _count_hours(messages: DataFrame, batch: MicroBatch) -> None:
@@ -57,7 +66,9 @@ def _count_hours(messages: DataFrame, batch: MicroBatch) -> None:
 HOURLY_COUNTER = Worker("estimate-hourly-counter", ESTIMATE_MESSAGES, _count_hours)
 
 
-def hourly_event_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def hourly_event_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stream estimate events into exact counts per hour of event time, however late they come."""
     site = Site(spark, data_dir, settings)
     drain(site, HOURLY_COUNTER)
@@ -67,12 +78,16 @@ def hourly_event_counts(spark: SparkSession, data_dir: str, settings: Settings =
 def ingest_delay_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per hour how old events are on arrival, and the batch size that this calls for."""
     messages = with_event_fields(ESTIMATE_MESSAGES.read(spark, data_dir), "sent_at")
-    aged = computed_once(messages, age=seconds_between(iso_time("sent_at"), "enqueued_at")).dropna(subset=["age"])
+    aged = computed_once(
+        messages, age=seconds_between(iso_time("sent_at"), "enqueued_at")
+    ).dropna(subset=["age"])
     is_old = F.col("age") > BACKFILL_AGE_SECONDS
     hours = aged.groupBy(window_start("enqueued_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("message_count"),
         F.count_if(is_old).alias("backfill_count"),
         F.max("age").alias("max_age_seconds"),
-        F.when(F.max_by(is_old, F.struct(*ARRIVAL)), "backfill").otherwise("realtime").alias("mode"),
+        F.when(F.max_by(is_old, F.struct(*ARRIVAL)), "backfill")
+        .otherwise("realtime")
+        .alias("mode"),
     )
     return hours.withColumn("batch_size", translate("mode", BATCH_SIZES))

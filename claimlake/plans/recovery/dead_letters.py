@@ -23,12 +23,18 @@ REPLAYS = TableSpec("dead_letters/replays")
 REPLAYED_TASKS = TableSpec("dead_letters/replayed_tasks", partition_by=("topic",))
 
 _TASK_FIELDS = {
-    **{name: f"original_task.{name}" for name in ("trace_id", "media_id", "attachment_url", "download_url", "event_type")},
+    **{
+        name: f"original_task.{name}"
+        for name in ("trace_id", "media_id", "attachment_url", "download_url", "event_type")
+    },
     "metadata": "original_task.metadata{}",
 }
 _LETTER_FIELDS = {
     "media_id": "original_task.media_id",
-    **{name: name for name in ("trace_id", "error_category", "final_error", "retry_count", "failed_at")},
+    **{
+        name: name
+        for name in ("trace_id", "error_category", "final_error", "retry_count", "failed_at")
+    },
 }
 
 
@@ -44,9 +50,17 @@ def check_letters(messages: DataFrame) -> DataFrame:
 
 def replayed_tasks(letters: DataFrame) -> DataFrame:
     """Each letter's task with a fresh retry budget and a note of its origin; ``body`` is all of it."""
-    origin = header_list(replayed_from_dlq=F.lit(True), dlq_offset=F.col("msg_offset"), dlq_partition=F.col("partition_id"))
-    noted = letters.withColumn("metadata", last_per_name(F.concat(F.coalesce(as_pairs("metadata"), F.array()), origin)))
-    queue = F.when(F.col("event_type").isNotNull(), "enrichment-pending").otherwise("downloads-pending")
+    origin = header_list(
+        replayed_from_dlq=F.lit(True),
+        dlq_offset=F.col("msg_offset"),
+        dlq_partition=F.col("partition_id"),
+    )
+    noted = letters.withColumn(
+        "metadata", last_per_name(F.concat(F.coalesce(as_pairs("metadata"), F.array()), origin))
+    )
+    queue = F.when(F.col("event_type").isNotNull(), "enrichment-pending").otherwise(
+        "downloads-pending"
+    )
     task = json_members(F.get_json_object("body", "$.original_task"))
     return noted.select(
         *FAILURE_MESSAGES.identity,
@@ -56,18 +70,24 @@ def replayed_tasks(letters: DataFrame) -> DataFrame:
         F.coalesce("attachment_url", "download_url").alias("url"),
         F.lit(0).alias("retry_count"),
         "metadata",
-        amended_json(task, retry_count=F.lit(0), metadata=F.map_from_entries("metadata")).alias("body"),
+        amended_json(
+            task, retry_count=F.lit(0), metadata=F.map_from_entries("metadata")
+        ).alias("body"),
     )
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Send the task of every dead letter back to its queue; return what was replayed."""
     site = Site(spark, data_dir, settings)
     with single_batch(site, "dead-letter-replay") as batch:
         letters, unusable = split_rejected(batch.cache(check_letters(site.read(FAILURE_MESSAGES))))
         tasks = replayed_tasks(letters)
         headers = header_list(trace_id=F.col("trace_id"), replayed_from_dlq=F.lit(True))
-        batch.emit(REPLAYED_TASKS, envelopes(tasks, F.col("target_topic"), "trace_id", "body", headers))
+        batch.emit(
+            REPLAYED_TASKS, envelopes(tasks, F.col("target_topic"), "trace_id", "body", headers)
+        )
         batch.emit(REPLAYS, tasks.drop("body"))
         quarantine_messages(batch, unusable)
     return site.table(REPLAYS).read()
@@ -75,7 +95,9 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, settings: Settings =
 
 def dead_letter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index dead letters by trace id: how many each trace has, and what its first one says."""
-    letters = with_json_fields(_letters(FAILURE_MESSAGES.read(spark, data_dir)), "body", _LETTER_FIELDS)
+    letters = with_json_fields(
+        _letters(FAILURE_MESSAGES.read(spark, data_dir)), "body", _LETTER_FIELDS
+    )
     first = first_per_key(
         letters.where(~is_blank("trace_id")).select("topic", *ARRIVAL, *_LETTER_FIELDS),
         ["topic", "trace_id"],

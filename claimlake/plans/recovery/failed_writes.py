@@ -45,7 +45,9 @@ def _sample_trace_ids(members: Column) -> Column:
 
 def route_failed_writes(messages: DataFrame) -> DataFrame:
     """One row per failed batch with its route, and as ``body`` the updated batch, events and all."""
-    parsed = with_json_fields(messages.where(F.col("topic").isin(*RETRY_TOPICS)), "body", _BATCH_FIELDS)
+    parsed = with_json_fields(
+        messages.where(F.col("topic").isin(*RETRY_TOPICS)), "body", _BATCH_FIELDS
+    )
     batches = computed_once(
         parsed.where(F.size("events") > 0),
         members=json_members("body"),
@@ -69,7 +71,9 @@ def route_failed_writes(messages: DataFrame) -> DataFrame:
         error_category=F.col("category"),
         **{name: F.col(name) for name in summary},
     )
-    return routed.select(*FAILURE_MESSAGES.identity, "batch_id", "category", "route", *summary, body.alias("body"))
+    return routed.select(
+        *FAILURE_MESSAGES.identity, "batch_id", "category", "route", *summary, body.alias("body")
+    )
 
 
 def failed_write_batch_routing(
@@ -78,12 +82,22 @@ def failed_write_batch_routing(
     """Send each batch whose write failed to a later retry or the dead letters; return the routes."""
     site = Site(spark, data_dir, settings)
     headers = header_list(
-        retry_count=F.col("retry_count"), scheduled_retry_time=iso_text("retry_at"), error_category=F.col("category")
+        retry_count=F.col("retry_count"),
+        scheduled_retry_time=iso_text("retry_at"),
+        error_category=F.col("category"),
     )
     with single_batch(site, "failed-write-router") as batch:
         routed = batch.cache(route_failed_writes(site.read(FAILURE_MESSAGES)))
         retried = F.col("route") == "retry"
         batch.emit(WRITE_ROUTES, routed.drop("body"))
-        batch.emit(WRITE_RETRIES, envelopes(routed.where(retried), sibling_topic("write-retry"), "batch_id", "body", headers))
-        batch.emit(WRITE_DEAD_LETTERS, envelopes(routed.where(~retried), sibling_topic("dlq"), "batch_id", "body", headers))
+        batch.emit(
+            WRITE_RETRIES,
+            envelopes(
+                routed.where(retried), sibling_topic("write-retry"), "batch_id", "body", headers
+            ),
+        )
+        batch.emit(
+            WRITE_DEAD_LETTERS,
+            envelopes(routed.where(~retried), sibling_topic("dlq"), "batch_id", "body", headers),
+        )
     return site.table(WRITE_ROUTES).read()

@@ -33,7 +33,15 @@ TARGETS = ("downloads-pending", "enrichment-pending", "downloads-results")
 RESTORE_GRACE = timedelta(seconds=300)
 OUTAGE = (datetime(2024, 1, 31, 23, 30, tzinfo=UTC), datetime(2024, 1, 31, 23, 45, tzinfo=UTC))
 
-_DECISION = (*FAILURE_MESSAGES.identity, "decision", "retry_count", "due_at", "target_topic", "released_at", "out_key")
+_DECISION = (
+    *FAILURE_MESSAGES.identity,
+    "decision",
+    "retry_count",
+    "due_at",
+    "target_topic",
+    "released_at",
+    "out_key",
+)
 
 
 def with_routing(messages: DataFrame) -> DataFrame:
@@ -45,12 +53,17 @@ def with_routing(messages: DataFrame) -> DataFrame:
         target_topic=header("target_topic"),
     )
     defect = first_match(
-        (any_of(F.col(name).isNull() for name in ("count_text", "due_text", "target_topic")), "dlq_missing_headers"),
+        (
+            any_of(F.col(name).isNull() for name in ("count_text", "due_text", "target_topic")),
+            "dlq_missing_headers",
+        ),
         (F.col("retry_count").isNull(), "dlq_bad_count"),
         (F.col("retry_count") >= MAX_RETRIES, "dlq_exhausted"),
         (F.col("due_at").isNull(), "dlq_bad_time"),
     )
-    read = headed.withColumns({"retry_count": as_integer("count_text"), "due_at": iso_time("due_text")})
+    read = headed.withColumns(
+        {"retry_count": as_integer("count_text"), "due_at": iso_time("due_text")}
+    )
     return read.withColumn("defect", defect).drop("count_text", "due_text")
 
 
@@ -91,7 +104,9 @@ def _schedule(messages: DataFrame, batch: MicroBatch) -> None:
     batch.emit(WAITING, judged.where(decision == "waiting"))
     batch.emit(DECISIONS, judged.where(decision != "waiting").select(*_DECISION))
     due, dead = judged.where(decision == "routed"), judged.where(decision.startswith("dlq_"))
-    batch.emit(RELEASED, envelopes(due, F.col("target_topic"), "out_key", "body", _redelivery_headers()))
+    batch.emit(
+        RELEASED, envelopes(due, F.col("target_topic"), "out_key", "body", _redelivery_headers())
+    )
     marked = with_headers(dlq_reason=decision, original_topic=F.col("topic"), failed=F.lit(True))
     batch.emit(DEAD_LETTERS, envelopes(dead, sibling_topic("dlq"), "msg_key", "body", marked))
 
@@ -119,11 +134,24 @@ def pending_at(messages: DataFrame, stop: datetime) -> DataFrame:
 def restore(pending: DataFrame, restart: datetime, grace: timedelta = RESTORE_GRACE) -> DataFrame:
     """Give each pending message its ``state`` at the restart and its place in its topic's queue."""
     due_at = F.col("due_at")
-    state = first_match((due_at < restart - grace, "expired"), (due_at <= restart, "released"), default="waiting")
-    rows = pending.select(*FAILURE_MESSAGES.identity, "target_topic", "retry_count", "due_at", state.alias("state"), "enqueued_at")
+    state = first_match(
+        (due_at < restart - grace, "expired"), (due_at <= restart, "released"), default="waiting"
+    )
+    rows = pending.select(
+        *FAILURE_MESSAGES.identity,
+        "target_topic",
+        "retry_count",
+        "due_at",
+        state.alias("state"),
+        "enqueued_at",
+    )
     queued = F.col("state") != "expired"
-    counted = with_preceding(rows, ["topic"], ["due_at", *ARRIVAL], sums={"ahead": queued.cast("int")})
-    return counted.withColumn("queue_position", F.when(queued, F.col("ahead") + 1)).drop("ahead", "enqueued_at")
+    counted = with_preceding(
+        rows, ["topic"], ["due_at", *ARRIVAL], sums={"ahead": queued.cast("int")}
+    )
+    return counted.withColumn("queue_position", F.when(queued, F.col("ahead") + 1)).drop(
+        "ahead", "enqueued_at"
+    )
 
 
 def delay_queue_restore(

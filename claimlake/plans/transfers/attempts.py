@@ -38,6 +38,8 @@ def accept_results(
     attempts: DataFrame, batch: MicroBatch, texts: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
     """Quarantine invalid results and return the others with their required texts trimmed."""
-    accepted, rejected = split_rejected(attempts.withColumn("reason", invalid_reason(texts, counts)))
+    accepted, rejected = split_rejected(
+        attempts.withColumn("reason", invalid_reason(texts, counts))
+    )
     quarantine(batch, rejected.withColumn("url", redact_url("url")))
     return accepted.withColumns({name: trimmed(name) for name in texts})

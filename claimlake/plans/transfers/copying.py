@@ -48,7 +48,9 @@ def check_tasks(tasks: DataFrame) -> DataFrame:
         (name_verdict != "ok", name_verdict),
         (F.col("expires_at") <= F.col("requested_at"), "link_expired"),
     )
-    return described.select(*tasks.columns, lake_location().alias("location"), "extension", reason.alias("reason"))
+    return described.select(
+        *tasks.columns, lake_location().alias("location"), "extension", reason.alias("reason")
+    )
 
 
 def _copy(allowed: DataFrame, root: str, client: Client) -> DataFrame:
@@ -57,7 +59,9 @@ def _copy(allowed: DataFrame, root: str, client: Client) -> DataFrame:
     files = files.withColumn("accepted_types", accepted_types("extension"))
     # Rows are small and slow, so they are spread by count rather than coalesced by size.
     spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism * 2, "location")
-    copied = spread.mapInArrow(partial(copy_files, client, root), f"{files.schema.toDDL()}, {_COPY_RESULT}")
+    copied = spread.mapInArrow(
+        partial(copy_files, client, root), f"{files.schema.toDDL()}, {_COPY_RESULT}"
+    )
     failed, status = F.col("stored_bytes").isNull(), F.col("http_status")
     broke_off = F.col("error").isNotNull()
     reason = first_match(
@@ -88,7 +92,9 @@ def transfer_files(site: Site, tasks: DataFrame, client: Client = https_get) ->
     """
     allowed, refused = split_rejected(checkpointed(check_tasks(tasks)))
     copied = checkpointed(_copy(allowed, f"{site.lake_dir}/files", client))
-    refusals = refused.withColumns({"outcome": F.lit("refused"), "error_category": F.lit(PERMANENT)})
+    refusals = refused.withColumns(
+        {"outcome": F.lit("refused"), "error_category": F.lit(PERMANENT)}
+    )
     outcomes = stacked([lookup(allowed, copied, ["location"]), refusals]).select(
         "source_domain", "media_id", "trace_id", *copied.columns
     )

@@ -62,12 +62,17 @@ def _count_cycles(attempts: DataFrame, batch: MicroBatch) -> None:
 CYCLE_COUNTER = Worker("cycle-counter", TRANSFER_ATTEMPTS, _count_cycles)
 
 
-def worker_cycle_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def worker_cycle_stats(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stream attempts into 30-second counts per worker; return them with running totals."""
     site = Site(spark, data_dir, settings)
     drain(site, CYCLE_COUNTER)
     cycles = with_preceding(
-        site.table(CYCLES).read(), ["worker_id"], ["cycle_start"], sums={"earlier": F.col("processed")}
+        site.table(CYCLES).read(),
+        ["worker_id"],
+        ["cycle_start"],
+        sums={"earlier": F.col("processed")},
     )
     return cycles.withColumns(
         {

@@ -31,7 +31,9 @@ def attempt_chains(attempts: DataFrame) -> DataFrame:
     """One row per chain: a file's attempts up to one that succeeds or is given up."""
     order = TRANSFER_ATTEMPTS.order
     retries = retries_used("retry_count")
-    state = F.when(F.col("downloaded"), "downloaded").otherwise(failure_route("error_category", retries))
+    state = F.when(F.col("downloaded"), "downloaded").otherwise(
+        failure_route("error_category", retries)
+    )
     steps = attempts.select(
         clean("media_id").alias("media_id"),
         *order,
@@ -45,12 +47,14 @@ def attempt_chains(attempts: DataFrame) -> DataFrame:
         sums={"ended_chains": (~F.col("state").isin("held", "retry")).cast("int")},
         maxima={"previous": F.struct(*order, "next_due_at")},
     )
-    return linked.groupBy("media_id", (F.col("ended_chains") + 1).cast("int").alias("chain_no")).agg(
-        F.max_by("state", F.struct(*order)).alias("final_state"),
-        F.count("*").alias("attempt_count"),
-        F.min("finished_at").alias("started_at"),
-        F.max("finished_at").alias("ended_at"),
-        F.count_if(F.col("finished_at") < F.col("previous.next_due_at")).alias("early_retries"),
+    return (
+        linked.groupBy("media_id", (F.col("ended_chains") + 1).cast("int").alias("chain_no")).agg(
+            F.max_by("state", F.struct(*order)).alias("final_state"),
+            F.count("*").alias("attempt_count"),
+            F.min("finished_at").alias("started_at"),
+            F.max("finished_at").alias("ended_at"),
+            F.count_if(F.col("finished_at") < F.col("previous.next_due_at")).alias("early_retries"),
+        )
     )
 
 
@@ -62,11 +66,20 @@ def retry_chain_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile(planned: DataFrame, attempts: DataFrame) -> DataFrame:
     """Count each assignment's planned files by what became of them."""
     file = ["trace_id", "attachment_url"]
-    gave_up = F.col("downloaded") | (F.col("error_category") == PERMANENT) | (F.col("retry_count") >= MAX_RETRIES)
+    gave_up = (
+        F.col("downloaded")
+        | (F.col("error_category") == PERMANENT)
+        | (F.col("retry_count") >= MAX_RETRIES)
+    )
     storing = record(*TRANSFER_ATTEMPTS.order, bytes=F.greatest("byte_count", F.lit(0)))
-    tried = attempts.groupBy(trimmed("trace_id").alias("trace_id"), trimmed("url").alias("attachment_url")).agg(
-        F.max(F.when(is_stored(), storing))["bytes"].alias("bytes"),
-        F.bool_or(is_true(gave_up)).alias("gave_up"),
+    tried = (
+        attempts.groupBy(
+            trimmed("trace_id").alias("trace_id"), trimmed("url").alias("attachment_url")
+        )
+        .agg(
+            F.max(F.when(is_stored(), storing))["bytes"].alias("bytes"),
+            F.bool_or(is_true(gave_up)).alias("gave_up"),
+        )
     )
     state = first_match(
         (F.col("bytes").isNotNull(), "stored"),
@@ -77,7 +90,10 @@ def reconcile(planned: DataFrame, attempts: DataFrame) -> DataFrame:
     files = planned.select("assignment_id", *file).distinct().join(tried, file, "left")
     return files.groupBy("assignment_id").agg(
         F.count("*").alias("planned"),
-        *(F.count_if(state == name).alias(name) for name in ("stored", "failed", "unfinished", "untried")),
+        *(
+            F.count_if(state == name).alias(name)
+            for name in ("stored", "failed", "unfinished", "untried")
+        ),
         or_zero(F.sum("bytes")).alias("stored_bytes"),
     )
 
@@ -91,7 +107,10 @@ def attachment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_transfer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail download times per day and domain, from mergeable sketches."""
     timed = TRANSFER_ATTEMPTS.read(spark, data_dir).where(F.col("duration_ms") >= 0)
-    group = {"attempt_date": utc_date("finished_at"), "source_domain": or_text(F.lower("source_domain"), "unknown")}
+    group = {
+        "attempt_date": utc_date("finished_at"),
+        "source_domain": or_text(F.lower("source_domain"), "unknown"),
+    }
     attempts = timed.select("attempt_id", "duration_ms", *named(group)).distinct()
     estimates = F.percentile_approx("duration_ms", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return attempts.groupBy(*group).agg(

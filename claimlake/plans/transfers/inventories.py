@@ -26,7 +26,15 @@ PLATFORM_ATTACHMENTS = TableSpec(
     "platform/attachments", merge=latest_wins(["media_id"], ["updated_at", "attempt_id"])
 )
 
-_ESTIMATE_TEXTS = ("media_id", "trace_id", "url", "blob_path", "status_subtype", "file_type", "owner_id")
+_ESTIMATE_TEXTS = (
+    "media_id",
+    "trace_id",
+    "url",
+    "blob_path",
+    "status_subtype",
+    "file_type",
+    "owner_id",
+)
 _ESTIMATE_COUNTS = ("byte_count", "retry_count")
 _PLATFORM_TEXTS = ("media_id", "owner_id", "url", "blob_path", "trace_id")
 
@@ -101,7 +109,9 @@ def _write_platform_attachments(attempts: DataFrame, batch: MicroBatch) -> None:
 
 INVENTORY_WRITER = Worker("estimate-inventory-writer", TRANSFER_ATTEMPTS, _write_inventory)
 FAILURE_WRITER = Worker("estimate-failure-writer", TRANSFER_ATTEMPTS, _write_failures)
-ATTACHMENT_WRITER = Worker("platform-attachment-writer", TRANSFER_ATTEMPTS, _write_platform_attachments)
+ATTACHMENT_WRITER = Worker(
+    "platform-attachment-writer", TRANSFER_ATTEMPTS, _write_platform_attachments
+)
 
 
 def estimate_attachment_inventory(

@@ -45,10 +45,14 @@ def _judge(attempts: DataFrame) -> DataFrame:
         {
             "category": F.when(failed, or_text("error_category", UNKNOWN)),
             "retries": retries_used("retry_count"),
-            "last_error": F.when(failed, shortened(or_text(non_empty("error_message"), "Download failed"))),
+            "last_error": F.when(
+                failed, shortened(or_text(non_empty("error_message"), "Download failed"))
+            ),
         }
     )
-    return described.withColumn("route", F.when(failed, failure_route("category", "retries")).otherwise("cached"))
+    return described.withColumn(
+        "route", F.when(failed, failure_route("category", "retries")).otherwise("cached")
+    )
 
 
 def _schedule(routed: DataFrame) -> DataFrame:
@@ -64,7 +68,9 @@ def _schedule(routed: DataFrame) -> DataFrame:
 def route_estimate_attempts(attempts: DataFrame) -> DataFrame:
     """Add each attempt's route, its next try if any, and the status of its result record."""
     route = F.col("route")
-    status = first_match((route == "dlq_permanent", "failed_permanent"), (~route.isin("cached", "held"), "failed"))
+    status = first_match(
+        (route == "dlq_permanent", "failed_permanent"), (~route.isin("cached", "held"), "failed")
+    )
     return _schedule(_judge(attempts)).withColumn("result_status", status)
 
 
@@ -81,17 +87,21 @@ def route_platform_failures(failures: DataFrame, listings: DataFrame) -> DataFra
     )
     file = {"project_id": trimmed("owner_id"), "media_id": trimmed("media_id")}
     found = F.col("fresh_url").isNotNull()
-    refreshed = lookup(judged.where(seems_expired), current_links(listings, "fresh_url"), file).withColumns(
-        {
-            "route": F.when(found, "retry_refreshed").otherwise("dlq_refresh_failed"),
-            "original_url": F.when(found, F.substring("url", 1, ORIGINAL_URL_LIMIT)),
-        }
+    refreshed = (
+        lookup(judged.where(seems_expired), current_links(listings, "fresh_url"), file).withColumns(
+            {
+                "route": F.when(found, "retry_refreshed").otherwise("dlq_refresh_failed"),
+                "original_url": F.when(found, F.substring("url", 1, ORIGINAL_URL_LIMIT)),
+            }
+        )
     )
     routed = stacked([refreshed, judged.where(~seems_expired)])
     return _schedule(routed).withColumn("download_url", F.coalesce("fresh_url", "url"))
 
 
-def _emit_failures(routed: DataFrame, batch: MicroBatch, domain: str, task: Column, next_task: Column) -> None:
+def _emit_failures(
+    routed: DataFrame, batch: MicroBatch, domain: str, task: Column, next_task: Column
+) -> None:
     retries = retry_messages(
         routed.where(F.col("route").startswith("retry")),
         domain,
@@ -128,13 +138,25 @@ def _route_estimates(attempts: DataFrame, batch: MicroBatch) -> None:
     task = record(*file, **renamed)
     _emit_failures(routed, batch, "estimate", task, task.withField("metadata", _failure_notes()))
 
-    cached = record(*file, "content_type", **renamed, bytes_downloaded="byte_count", downloaded_at="finished_at")
-    batch.emit(CACHED_FILES, as_messages(routed.where("downloaded"), "estimate-downloads-cached", "trace_id", cached))
+    cached = record(
+        *file, "content_type", **renamed, bytes_downloaded="byte_count", downloaded_at="finished_at"
+    )
+    batch.emit(
+        CACHED_FILES,
+        as_messages(routed.where("downloaded"), "estimate-downloads-cached", "trace_id", cached),
+    )
     result = record(
-        *file, "http_status", **renamed, status="result_status", error_message="last_error", created_at="finished_at"
+        *file,
+        "http_status",
+        **renamed,
+        status="result_status",
+        error_message="last_error",
+        created_at="finished_at",
     )
     reported = routed.where(F.col("result_status").isNotNull())
-    batch.emit(DOWNLOAD_RESULTS, as_messages(reported, "estimate-downloads-results", "trace_id", result))
+    batch.emit(
+        DOWNLOAD_RESULTS, as_messages(reported, "estimate-downloads-results", "trace_id", result)
+    )
 
 
 def _route_platform(attempts: DataFrame, batch: MicroBatch) -> None:
@@ -145,7 +167,9 @@ def _route_platform(attempts: DataFrame, batch: MicroBatch) -> None:
 
     file = ("trace_id", "media_id", "download_url", "blob_path", "file_name", "file_type")
     task = record(*file, project_id="owner_id", retry_count="retries")
-    _emit_failures(routed, batch, "platform", task, task.withField("metadata", _failure_notes("original_url")))
+    _emit_failures(
+        routed, batch, "platform", task, task.withField("metadata", _failure_notes("original_url"))
+    )
 
 
 ESTIMATE_ROUTER = Worker("estimate-download-router", TRANSFER_ATTEMPTS, _route_estimates)

@@ -57,7 +57,9 @@ def upload_records(downloads: DataFrame) -> DataFrame:
 
 
 def _report_uploads(attempts: DataFrame, batch: MicroBatch) -> None:
-    results, invalid = split_rejected(new_attempts(upload_records(attempts.where("downloaded")), batch))
+    results, invalid = split_rejected(
+        new_attempts(upload_records(attempts.where("downloaded")), batch)
+    )
     batch.emit(UPLOAD_RESULTS, as_messages(results, "upload-results", "trace_id"))
     quarantine(batch, invalid)
 

@@ -168,3 +168,18 @@ PARTITION_SNAPSHOTS = Source(
     identity=("hub", "partition_id", "taken_at"),
     order=("taken_at",),
 )
+
+SOURCES = (
+    ESTIMATE_MESSAGES,
+    PLATFORM_MESSAGES,
+    FAILURE_MESSAGES,
+    TASK_EVENTS,
+    PROJECT_DOCUMENTS,
+    TASK_DOCUMENTS,
+    PROJECT_LISTINGS,
+    TRANSFER_ATTEMPTS,
+    METRIC_SAMPLES,
+    METRIC_SCRAPES,
+    LOG_LINES,
+    PARTITION_SNAPSHOTS,
+)

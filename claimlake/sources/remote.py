@@ -68,7 +68,9 @@ def _calling(
     results = results.append(pa.field("error", pa.string()))
     for batch in batches:
         added = pa.RecordBatch.from_pylist([attempt(row) for row in batch.to_pylist()], results)
-        yield pa.record_batch([*batch.columns, *added.columns], [*batch.schema.names, *results.names])
+        yield pa.record_batch(
+            [*batch.columns, *added.columns], [*batch.schema.names, *results.names]
+        )
 
 
 def _store(files: FileSystem, path: str, body: BinaryIO) -> None:
@@ -83,7 +85,9 @@ def _store(files: FileSystem, path: str, body: BinaryIO) -> None:
     files.move(draft, path)
 
 
-def copy_files(client: Client, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def copy_files(
+    client: Client, root: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Download each row's file to its ``location`` below ``root``, unless it is already there.
 
     A reply is only stored if its content type, where it names one, is among ``accepted_types``.
@@ -95,17 +99,25 @@ def copy_files(client: Client, root: str, batches: Iterable[pa.RecordBatch]) ->
         if files.get_file_info(path).type != FileType.File:
             with client(task) as response:
                 result = {"http_status": response.status, "content_type": response.content_type}
-                sent_type = response.content_type and response.content_type.partition(";")[0].strip().lower()
-                if response.status != 200 or (response.content_type and sent_type not in task["accepted_types"]):
+                sent_type = response.content_type and response.content_type.partition(";")[
+                    0
+                ].strip().lower()
+                if response.status != 200 or (
+                    response.content_type and sent_type not in task["accepted_types"]
+                ):
                     return result
                 _store(files, path, response.body)
         return result | {"stored_bytes": files.get_file_info(path).size}
 
-    results = pa.schema({"http_status": pa.int32(), "content_type": pa.string(), "stored_bytes": pa.int64()})
+    results = pa.schema(
+        {"http_status": pa.int32(), "content_type": pa.string(), "stored_bytes": pa.int64()}
+    )
     return _calling(copy, results, batches)
 
 
-def send_paced(client: Client, per_second: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def send_paced(
+    client: Client, per_second: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send each row's request, starting at most ``per_second`` of them in any second."""
     next_start = time.monotonic()
 

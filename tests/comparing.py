@@ -64,10 +64,10 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     ours, theirs = (sorted(map(_normalised, rows)) for rows in (actual, expected))
     our_texts, their_texts = ({text for text, _ in rows} for rows in (ours, theirs))
     surplus, missing = sorted(our_texts - their_texts), sorted(their_texts - our_texts)
-    assert not surplus and not missing, (
-        f"{len(surplus)} surplus rows, such as {surplus[:1]}\n{len(missing)} missing rows, such as {missing[:1]}"
-    )
+    assert not surplus and not missing, (f"{len(surplus)} surplus rows, such as {surplus[:1]}\n{len(missing)} missing rows, such as {missing[:1]}")
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
     for (text, numbers), (wanted_text, wanted) in zip(ours, theirs):
-        close = all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(numbers, wanted))
+        close = all(
+            math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(numbers, wanted)
+        )
         assert text == wanted_text and close, f"{text}: {numbers} instead of {wanted}"
