@@ -1,10 +1,10 @@
 """Every job and worker, by the name under which the command line knows it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from claimlake.plans.actions import chain, follow_ups, rules, triggers
+from claimlake.plans.actions import chain, delivery, follow_ups, rules, triggers
 from claimlake.plans.audits import downloads as download_audits
 from claimlake.plans.audits import secrets
 from claimlake.plans.entities import loads, projects
@@ -23,9 +23,16 @@ from claimlake.plans.platform import api_retries, enrichment, media
 from claimlake.plans.platform import events as platform_events
 from claimlake.plans.quality import duplicates, payload_fields, volumes
 from claimlake.plans.recovery import dead_letters, failed_writes, scheduler
-from claimlake.plans.transfers import cycles, history, inventories, routing, uploads
+from claimlake.plans.transfers import copying, cycles, history, inventories, routing, uploads
+from claimlake.sources.inputs import DOMAINS
+from claimlake.streaming.topics import relay
 from claimlake.streaming.workers import Worker
 
+Job = Callable[..., DataFrame]
+
+# The group of workers that call hosts outside the cluster; they only start when named.
+OUTBOUND = "outbound"
+
 _JOBS = (
     ingest.estimate_event_ingest,
     estimate_events.estimate_event_table_load,
@@ -131,31 +138,58 @@ _JOBS = (
     positions.messages_from_time,
     download_audits.expiring_media_links,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
+JOBS: dict[str, Job] = {job.__name__: job for job in _JOBS}
+# Jobs that call hosts outside the cluster.
+OUTBOUND_JOBS: dict[str, Job] = {"send_actions": delivery.send_actions}
 
+_OUTBOXES = (
+    triggers.STATUS_OUTBOX,
+    triggers.TASK_OUTBOX,
+    cabinet_tracking.COMPLETIONS,
+    mitigation.SUBMISSIONS.table,
+    scheduler.RELEASED,
+    scheduler.DEAD_LETTERS,
+    *map(routing.retries_table, DOMAINS),
+    *map(routing.dead_letters_table, DOMAINS),
+)
 WORKER_GROUPS: dict[str, tuple[Worker, ...]] = {
-    "estimate": estimate_flow.ESTIMATE_FLOW,
-    "platform": (*platform_flow.PLATFORM_FLOW, routing.PLATFORM_ROUTER, *ENTITY_WRITERS),
+    "estimate": (*estimate_flow.ESTIMATE_FLOW, triggers.status_watcher()),
+    "platform": (*platform_flow.PLATFORM_FLOW, routing.PLATFORM_ROUTER, triggers.task_watcher()),
+    "entities": (*ENTITY_WRITERS, projects.PROJECT_UPDATER),
     "tasks": (
         cabinet_tracking.CABINET_TRACKER,
         mitigation.MITIGATION_TRACKER,
         chain.action_worker(),
         appends.history_writer(),
     ),
-    "shared": (uploads.UPLOAD_REPORTER, scheduler.SCHEDULER, *screening.SCREENERS.values()),
+    "shared": (
+        uploads.UPLOAD_REPORTER,
+        scheduler.SCHEDULER,
+        failed_writes.WRITE_ROUTER,
+        *screening.SCREENERS.values(),
+    ),
     "monitoring": (
         volumes.HOURLY_COUNTER,
         cycles.CYCLE_COUNTER,
         alerts.gauge_watcher(),
         records.log_writer(),
     ),
+    OUTBOUND: (*map(copying.downloader, DOMAINS), *map(relay, _OUTBOXES)),
 }
 WORKERS = {worker.name: worker for group in WORKER_GROUPS.values() for worker in group}
 
 
-def workers_named(names: Iterable[str]) -> list[Worker]:
-    """The workers with these names or in these groups, producers first; all if none is named."""
-    wanted = {
-        worker.name for name in names for worker in WORKER_GROUPS.get(name) or [WORKERS[name]]
-    }
-    return [worker for name, worker in WORKERS.items() if name in wanted or not wanted]
+def subject_of(job: Job) -> str:
+    """The package in which a job lives, such as ``estimates`` or ``metrics``."""
+    return job.__module__.split(".")[-2]
+
+
+def workers_named(names: Sequence[str]) -> list[Worker]:
+    """The workers with these names or in these groups, producers first.
+
+    Without a name, that is every worker but the outbound ones.
+    """
+    wanted = set()
+    for name in names or WORKER_GROUPS.keys() - {OUTBOUND}:
+        wanted.update(worker.name for worker in WORKER_GROUPS.get(name) or [WORKERS[name]])
+    return [worker for name, worker in WORKERS.items() if name in wanted]

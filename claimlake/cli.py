@@ -1,37 +1,65 @@
-"""The command line: list what there is, run a job, or start workers."""
+"""The command line: see what there is, run a job, or start workers."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import groupby
+from pprint import pformat
+from typing import Any
 
-from claimlake.catalog import JOBS, WORKER_GROUPS, WORKERS, workers_named
+from claimlake.catalog import JOBS, OUTBOUND_JOBS, WORKER_GROUPS, WORKERS, subject_of, workers_named
+from claimlake.functions.conditions import ConfigError
 from claimlake.session import build_session
 from claimlake.settings import CUTOVER, Settings
 from claimlake.site import Site
+from claimlake.sources.kafka import Broker
 from claimlake.streaming.workers import drain, keep_running
 
+_ALL_JOBS = JOBS | OUTBOUND_JOBS
+
 
 def _instant(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _value(text: str) -> Any:
+    """A parameter as JSON, else as an ISO time, else as plain text."""
+    for read in (json.loads, _instant):
+        with suppress(ValueError):
+            return read(text)
+    return text
 
 
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder that holds the inputs")
     shared.add_argument("--run-time", type=_instant, help="ISO time to use instead of the clock")
-    shared.add_argument(
-        "--cutover", type=_instant, default=CUTOVER, help="where two-step loads split"
-    )
     shared.add_argument("--files-per-batch", type=int, help="most input files in a micro-batch")
 
     parser = argparse.ArgumentParser(prog="claimlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list jobs and workers").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="explain one job and its parameters")
+    describe.add_argument("job", choices=_ALL_JOBS, metavar="JOB")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", parents=[shared], help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=_ALL_JOBS, metavar="JOB")
+    run.add_argument("--set", **pairs, help="a parameter of the job, as JSON, a time or text")
+    run.add_argument("--cutover", type=_instant, default=CUTOVER, help="where a load is split")
     run.add_argument("--lake", help="folder for the job's tables; a scratch folder by default")
     run.add_argument("--output", help="new folder for the result as Parquet; printed by default")
     run.set_defaults(command=_run)
@@ -42,34 +70,44 @@ def _parser() -> argparse.ArgumentParser:
         nargs="*",
         choices=[*WORKER_GROUPS, *WORKERS],
         metavar="WORKER",
-        help="workers or groups; all by default",
+        help="workers or groups; by default all that call nothing outside",
     )
     work.add_argument("--lake", required=True, help="folder for tables and progress")
-    work.add_argument(
-        "--every", type=float, metavar="SECONDS", help="keep running at this interval"
-    )
+    work.add_argument("--every", type=float, metavar="SECONDS", help="keep running this often")
+    work.add_argument("--kafka", **pairs, help="a connector option; message logs come from Kafka")
     work.set_defaults(command=_work)
     return parser
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.lake, args.run_time, args.cutover, args.files_per_batch)
+def _parameters(name: str) -> dict[str, Any]:
+    """The parameters that a job has beyond those common to all, with their defaults."""
+    declared = inspect.signature(_ALL_JOBS[name]).parameters
+    common = ("spark", "data_dir", "settings")
+    return {key: parameter.default for key, parameter in declared.items() if key not in common}
 
 
 def _list(_: argparse.Namespace) -> None:
-    print("Jobs:")
-    for name, job in JOBS.items():
-        print(f"  {name}: {inspect.getdoc(job).splitlines()[0]}")
+    for subject, jobs in groupby(sorted(_ALL_JOBS.values(), key=subject_of), key=subject_of):
+        print(f"Jobs on {subject}:")
+        for job in jobs:
+            print(f"  {job.__name__}: {inspect.getdoc(job).splitlines()[0]}")
     print("Workers:")
     for group, workers in WORKER_GROUPS.items():
         print(f"  {group}: {', '.join(worker.name for worker in workers)}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(_ALL_JOBS[args.job]))
+    for name, default in _parameters(args.job).items():
+        print(f"\n{name} = {pformat(default, width=100, sort_dicts=False)}")
+
+
 def _run(args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
-    options = (
-        {"settings": _settings(args)} if "settings" in inspect.signature(job).parameters else {}
-    )
+    job, options = _ALL_JOBS[args.job], {name: _value(text) for name, text in args.set}
+    if unknown := options.keys() - _parameters(args.job):
+        raise ConfigError(f"{args.job} has no parameter {', '.join(sorted(unknown))}.")
+    if "settings" in inspect.signature(job).parameters:
+        options["settings"] = Settings(args.lake, args.run_time, args.cutover, args.files_per_batch)
     result = job(build_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -78,7 +116,11 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _work(args: argparse.Namespace) -> None:
-    site, workers = Site(build_session(), args.data, _settings(args)), workers_named(args.workers)
+    broker = Broker(dict(args.kafka)) if args.kafka else None
+    settings = Settings(
+        args.lake, args.run_time, files_per_batch=args.files_per_batch, broker=broker
+    )
+    site, workers = Site(build_session(), args.data, settings), workers_named(args.workers)
     if args.every is None:
         drain(site, *workers)
     else:
@@ -86,5 +128,9 @@ def _work(args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
-    args.command(args)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        args.command(args)
+    except ConfigError as error:
+        parser.error(str(error))

@@ -26,6 +26,11 @@ def record(*same_name: str, **renamed: Column | str) -> Column:
     return F.struct(*same_name, *named(renamed))
 
 
+def constants(**values: Any) -> Column:
+    """Build a struct from Python values."""
+    return record(**{name: F.lit(value) for name, value in values.items()})
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -41,12 +46,17 @@ def first_match(*rules: Rule, default: Any = None) -> Column:
     return chain if default is None else chain.otherwise(default)
 
 
+def every_match(rules: Iterable[Rule]) -> Column:
+    """A list with the value of each (condition, value) rule that holds, in order."""
+    return F.array_compact(F.array(*(F.when(*rule) for rule in rules)))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def is_true(condition: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import column, first_match, translate
 from claimlake.functions.text import non_empty, trimmed
-from claimlake.functions.urls import query_value, url_path, url_query
+from claimlake.functions.urls import query_value
 
 # Allowed extensions and the content types that agree with each.
 CONTENT_TYPES = {
@@ -30,14 +30,16 @@ UNTYPED_EXTENSIONS = ("csv", "json", "html", "htm", "xls", "xlsx", "doc", "docx"
 FILE_NAME_PARAMETERS = ("filename", "file", "name")
 
 
-def _extension(name: Column) -> Column:
-    return non_empty(F.regexp_extract(name, r"\.([^.]++)\z", 1))
+def name_extension(name: Column | str) -> Column:
+    """The text after the last dot, as written; null if there is none."""
+    return F.when(column(name).contains("."), non_empty(F.substring_index(name, ".", -1)))
 
 
-def url_extension(url: Column | str) -> Column:
-    """The lower-cased extension from the URL's path, else from a file name in its query."""
-    names = [url_path(url), *(query_value(url_query(url), name) for name in FILE_NAME_PARAMETERS)]
-    return F.lower(F.coalesce(*map(_extension, names)))
+def url_extension(pieces: Column | str) -> Column:
+    """The lower-cased extension in the path of ``url_pieces``, else of a name in their query."""
+    pieces = column(pieces)
+    names = [pieces["path"], *(query_value(pieces["query"], name) for name in FILE_NAME_PARAMETERS)]
+    return F.lower(F.coalesce(*map(name_extension, names)))
 
 
 def mime_type(content_type: Column | str) -> Column:
@@ -48,9 +50,8 @@ def mime_type(content_type: Column | str) -> Column:
 def accepted_types(extension: Column | str) -> Column:
     """The content types that agree with an extension; null if the extension is not allowed."""
     by_extension = CONTENT_TYPES | dict.fromkeys(UNTYPED_EXTENSIONS, ALLOWED_TYPES)
-    return F.split(
-        translate(extension, {name: " ".join(kinds) for name, kinds in by_extension.items()}), " "
-    )
+    lists = {name: F.split(F.lit(" ".join(kinds)), " ") for name, kinds in by_extension.items()}
+    return translate(extension, lists)
 
 
 def file_verdict(extension: Column | str, mime: Column | str) -> Column:

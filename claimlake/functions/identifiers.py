@@ -5,23 +5,21 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import column, let
+from claimlake.functions.expressions import column
 
 
 def uuid5(namespace: uuid.UUID, name: Column | str) -> Column:
-    """The name-based SHA-1 UUID of RFC 4122, in lower case with hyphens."""
-
-    def laid_out(digest: Column) -> Column:
-        variant = F.translate(digest.substr(17, 1), "0123456789abcdef", "89ab" * 4)
-        return F.concat_ws(
-            "-",
-            digest.substr(1, 8),
-            digest.substr(9, 4),
-            F.concat(F.lit("5"), digest.substr(14, 3)),
-            F.concat(variant, digest.substr(18, 3)),
-            digest.substr(21, 12),
-        )
-
-    name = column(name)
-    digest = F.sha1(F.concat(F.unhex(F.lit(namespace.hex)), name.cast("binary")))
-    return F.when(name.isNotNull(), let(digest, laid_out))
+    """The name-based SHA-1 UUID of RFC 4122, in lower case with hyphens; null for null."""
+    digest = F.sha1(F.concat(F.unhex(F.lit(namespace.hex)), column(name).cast("binary")))
+    return F.concat(
+        digest.substr(1, 8),
+        F.lit("-"),
+        digest.substr(9, 4),
+        F.lit("-5"),
+        digest.substr(14, 3),
+        F.lit("-"),
+        F.translate(digest.substr(17, 1), "0123456789abcdef", "89ab" * 4),
+        digest.substr(18, 3),
+        F.lit("-"),
+        digest.substr(21, 12),
+    )

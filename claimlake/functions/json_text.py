@@ -2,22 +2,21 @@
 
 Spark's parsers are lenient in two ways that would change stored data: they ignore whatever
 follows the first value, and they respell numbers (``2.10`` becomes ``2.1``). The functions
-here close both gaps while still parsing an ordinary message only once.
+here close both gaps.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import column, let, record
+from claimlake.functions.text import contains_any
 from claimlake.functions.times import ISO_FORMAT
 
 WRITE_OPTIONS = {"timestampFormat": ISO_FORMAT, "timeZone": "UTC"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_LEAF_TYPES = {"[]": "array<string>", "{}": "map<string,string>"}
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _WHOLE = r"-?(?:0|[1-9]\d*+)"
 _NEXT_FRACTION = (
@@ -26,7 +25,8 @@ _NEXT_FRACTION = (
 )
 # A number that a parser may respell: it has an exponent, a trailing zero or many digits.
 _FRAGILE_NUMBER = (
-    r"(?:\.(?:\d*0|000\d++|\d{9,}+|(?<=\d{8}\.)\d++)|[eE](?<=\d.)[+-]?\d++)(?:\s|\\[nrt])*+[,}\]]"
+    r"\d(?=[.eE])(?:\.(?:\d*0|000\d++|\d{9,}+|(?<=\d{8}\.)\d++)|[eE][+-]?\d++)"
+    r"(?:\s|\\[nrt])*+[,}\]]"
 )
 
 
@@ -35,121 +35,62 @@ def _bracketed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(",null,null]"))
 
 
-def _unbracketed(values: Column) -> Column:
-    return let(values, lambda v: F.when((F.size(v) == 3) & F.get(v, 2).isNull(), F.get(v, 0)))
+def parse_listed(text: Column | str, ddl: str) -> Column:
+    """The first step of a strict parse into a type; ``sole_value`` is the second."""
+    return F.from_json(_bracketed(column(text)), f"array<{ddl}>", _STRICT)
 
 
-def _parse(text: Column, ddl: str) -> Column:
-    return _unbracketed(F.from_json(_bracketed(text), f"array<{ddl}>", _STRICT))
+def sole_value(listed: Column) -> Column:
+    """What ``parse_listed`` read, or null unless the text was exactly one such value."""
+    return F.when((F.size(listed) == 3) & F.get(listed, 2).isNull(), F.get(listed, 0))
 
 
-def _quote_fractions(text: Column) -> Column:
+def has_fragile_number(text: Column | str) -> Column:
+    return column(text).rlike(_FRAGILE_NUMBER)
+
+
+def quoted_fractions(text: Column | str) -> Column:
+    """JSON text in which every number with a fraction or an exponent has become a string."""
     return F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
 
 
 def numbers_as_written(text: Column | str) -> Column:
     """JSON text whose numbers keep their spelling when they are read as text."""
-    text = column(text)
-    return F.when(text.rlike(_FRAGILE_NUMBER), _quote_fractions(text)).otherwise(text)
-
-
-def _names(path: str) -> list[str]:
-    return path.rstrip("[]{}").split(".")
-
-
-def _struct_ddl(paths: Iterable[str]) -> str:
-    """The narrowest struct type that holds the given dotted paths."""
-    leaves, branches = {}, {}
-    for path in paths:
-        head, _, rest = path.partition(".")
-        if rest:
-            branches.setdefault(head, []).append(rest)
-        else:
-            leaves[_names(head)[0]] = _LEAF_TYPES.get(head[-2:], "string")
-    types = leaves | {name: _struct_ddl(rests) for name, rests in branches.items()}
-    return "struct<" + ",".join(f"`{name}`:{ddl}" for name, ddl in types.items()) + ">"
-
-
-def _read_fields(
-    text: Column,
-    fields: Mapping[str, str],
-    embedded: str | None,
-    prepare: Callable[[Column], Column],
-) -> Column:
-    prefix = f"{embedded}."
-    inner = {n: p.removeprefix(prefix) for n, p in fields.items() if p.startswith(prefix)}
-    outer = [path for name, path in fields.items() if name not in inner]
-
-    def pick(document: Column, payload: Column | None) -> Column:
-        def value(name: str) -> Column:
-            root, path = (payload, inner[name]) if name in inner else (document, fields[name])
-            return reduce(lambda parent, child: parent[child], _names(path), root).alias(name)
-
-        return F.when(document.isNotNull(), F.struct(*map(value, fields)))
-
-    def pick_with_payload(document: Column) -> Column:
-        payload = _parse(prepare(document[embedded]), _struct_ddl(inner.values()))
-        return let(payload, lambda parsed: pick(document, parsed))
-
-    if inner:
-        return let(_parse(prepare(text), _struct_ddl([*outer, embedded])), pick_with_payload)
-    return let(_parse(prepare(text), _struct_ddl(outer)), lambda document: pick(document, None))
-
-
-def _shows_fraction(values: Column, fields: Mapping[str, str]) -> Column:
-    texts = [
-        F.map_values(values[name]) if path.endswith("{}") else values[name]
-        for name, path in fields.items()
-    ]
-    scalars = [text for text, path in zip(texts, fields.values()) if path[-2:] not in _LEAF_TYPES]
-    lists = [text for text, path in zip(texts, fields.values()) if path[-2:] in _LEAF_TYPES]
-    everything = F.flatten(
-        F.array_compact(F.array(F.array(*scalars).cast("array<string>"), *lists))
-    )
-    return F.exists(everything, lambda text: text.rlike(r"\A(?:-?\d++\.\d|[\[{])"))
+    return F.when(has_fragile_number(text), quoted_fractions(text)).otherwise(column(text))
 
 
-def json_fields(
-    text: Column | str, fields: Mapping[str, str], embedded: str | None = None
-) -> Column:
-    """Read fields of a JSON object as text into a flat struct; null if it is no JSON object.
+def may_mention(text: Column | str, words: Iterable[str]) -> Column:
+    """A cheap test that no JSON text fails if it has one of the words in a name or a string.
 
-    Args:
-        text: The JSON text.
-        fields: Output name to dotted path. A path that ends in ``[]`` reads a list of texts,
-            one that ends in ``{}`` an object as a map of texts.
-        embedded: A top-level field that holds an object or a string with the JSON of one.
+    Filtering on it spares most rows the parser. The words hold no quotes, slashes or control
+    codes, so only a numeric escape could hide one, and texts with such an escape always pass.
     """
-    text = column(text)
+    return contains_any(text, [*words, "\\u"])
 
-    def exact(values: Column) -> Column:
-        respelled = _shows_fraction(values, fields) & text.rlike(_FRAGILE_NUMBER)
-        reread = _read_fields(text, fields, embedded, _quote_fractions)
-        return F.when(respelled, reread).otherwise(values)
 
-    return let(_read_fields(text, fields, embedded, lambda unchanged: unchanged), exact)
+def json_value(text: Column | str, then: Callable[[Column], Column] = column) -> Column:
+    """JSON of any shape as a variant; null if it is broken or repeats a name in an object.
 
+    ``then`` derives the result from that variant, and may use it any number of times.
+    """
 
-def json_value(text: Column | str) -> Column:
-    """JSON of any shape as a variant; null if it is broken or repeats a name in an object."""
-    values = F.try_parse_json(_bracketed(column(text))).cast("array<variant>")
-    return let(
-        values, lambda v: F.when((F.size(v) == 3) & F.is_variant_null(F.get(v, 2)), F.get(v, 0))
-    )
+    def checked(listed: Column) -> Column:
+        is_whole = (F.size(listed) == 3) & F.is_variant_null(F.get(listed, 2))
+        return F.when(is_whole, then(F.get(listed, 0)))
+
+    return let(F.try_parse_json(_bracketed(column(text))).cast("array<variant>"), checked)
 
 
 def last_per_name(pairs: Column) -> Column:
     """Sort (name, content) pairs by name, keeping the last pair of each name."""
 
-    def pick(latest_first: Column) -> Column:
-        return F.transform(
-            F.sort_array(F.array_distinct(latest_first["name"])),
-            lambda name: F.element_at(
-                latest_first, F.array_position(latest_first["name"], name).cast("int")
-            ),
+    def firsts(latest_first: Column) -> Column:
+        names = latest_first["name"]
+        return F.filter(
+            latest_first, lambda pair, at: F.array_position(names, pair["name"]) == at + 1
         )
 
-    return let(F.reverse(pairs), pick)
+    return F.sort_array(let(F.reverse(pairs), firsts))
 
 
 def as_pairs(entries: Column | str) -> Column:
@@ -159,7 +100,7 @@ def as_pairs(entries: Column | str) -> Column:
 
 def json_map(text: Column | str) -> Column:
     """The top-level fields of a JSON object as a map of texts."""
-    return _parse(column(text), "map<string,string>")
+    return let(parse_listed(text, "map<string,string>"), sole_value)
 
 
 def json_pairs(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.expressions import column, first_match, is_true, let, record
 from claimlake.functions.text import as_integer
 from claimlake.functions.times import whole_second_time
-from claimlake.functions.urls import filled_query_value, url_query
+from claimlake.functions.urls import filled_query_value, url_pieces
 
 PLATFORM_MEDIA_HOST = "media.platform.example"
 
@@ -35,7 +35,7 @@ def _parameters(query: Column, date: str, lifetime: str, any_case: bool) -> Colu
 
 def _compact_time_millis(text: Column) -> Column:
     spelled_out = F.regexp_replace(text, _COMPACT_TIME, "$1-$2-$3T$4:$5:$6Z")
-    return F.when(text.rlike(_COMPACT_TIME), F.unix_millis(let(spelled_out, whole_second_time)))
+    return F.when(text.rlike(_COMPACT_TIME), F.unix_millis(whole_second_time(spelled_out)))
 
 
 def _validity(found: Column, millis: Column) -> Column:
@@ -76,4 +76,5 @@ def link_validity(url: Column | str, kind: Column | str) -> Column:
         )
         return let(millis, lambda bound: _validity(found, bound))
 
-    return F.when(column(kind) != "unknown", let(let(url_query(url), parameters), validity))
+    found = let(url_pieces(url)["query"], parameters)
+    return F.when(column(kind) != "unknown", let(found, validity))

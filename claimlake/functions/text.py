@@ -23,9 +23,11 @@ def trimmed(text: Column | str) -> Column:
 
 
 def non_empty(text: Column | str) -> Column:
-    """Text unchanged, or null if it is empty."""
-    text = column(text)
-    return F.when(text != "", text)
+    """Text unchanged, or null if it is empty.
+
+    Unlike ``nullif``, this evaluates the text only once in branches and lambdas too.
+    """
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def clean(text: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import column, floor_div
-from claimlake.functions.text import trimmed
+from claimlake.functions.text import non_empty, trimmed
 
 MICROS = 1_000_000
 MINUTE = 60
@@ -15,23 +15,20 @@ ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _WHOLE_SECONDS = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def _instant(text: Column) -> Column:
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    return F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+def _instant(text: Column, shape: str) -> Column:
+    """The time in a text that has the given shape once it ends in a zone, by default UTC."""
+    zoned = F.regexp_extract(F.concat(text, F.lit("Z")), rf"({_WHOLE_SECONDS}{shape})Z?\z", 1)
+    return non_empty(zoned).try_cast("timestamp")
 
 
 def iso_time(text: Column | str) -> Column:
     """An ISO 8601 time with optional fraction and offset (UTC without one), else null."""
-    text = trimmed(text)
-    return F.when(
-        text.rlike(_WHOLE_SECONDS + r"(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"), _instant(text)
-    )
+    return _instant(trimmed(text), r"(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)")
 
 
 def whole_second_time(text: Column | str) -> Column:
     """A UTC time written without padding, fraction or offset, else null."""
-    text = column(text)
-    return F.when(text.rlike(_WHOLE_SECONDS + r"Z?\z"), _instant(text))
+    return _instant(column(text), "Z")
 
 
 def iso_text(time: Column | str) -> Column:
@@ -47,12 +44,6 @@ def window_start(time: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(floor_div(F.unix_seconds(time), seconds) * seconds)
 
 
-def window_end(time: Column | str, seconds: int) -> Column:
-    """End of the epoch-aligned window that includes its end and holds ``time``."""
-    micros = F.unix_micros(time)
-    return F.timestamp_micros(micros + F.pmod(-micros, F.lit(seconds * MICROS)))
-
-
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS)
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import column, first_match, let
+from claimlake.functions.expressions import column, first_match, let, record
 from claimlake.functions.text import non_empty
 
 ALLOWED_HOSTS = ("exports.estimate.example", "media.platform.example", "files.platform.example")
@@ -18,9 +18,10 @@ ALLOWED_HOSTS = ("exports.estimate.example", "media.platform.example", "files.pl
 BLOCKED_HOSTS = ("localhost", "127.0.0.1", "0.0.0.0", "169.254.169.254")
 
 _ORIGIN = (
-    r"\A([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?"
+    r"([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?"
     r"(\[[^\]/?#]*\]|[^:/?#@\[\]]*)(?::\d*)?(?=[/?#]|\z)"
 )
+_PIECES = rf"(?s)\A(?:{_ORIGIN}([^?#]*)(?:\?([^#]*))?)?.*"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _HEXTET = "[0-9a-f]{1,4}"
@@ -45,19 +46,20 @@ def _ipv6_pattern() -> str:
 _PRIVATE_ADDRESS = rf"\A(?:(?={_PRIVATE_IPV4}){_IPV4}|(?={_PRIVATE_IPV6}){_ipv6_pattern()})\z"
 
 
-def url_host(url: Column | str) -> Column:
-    """The lower-cased host without user, port or brackets; null if empty or absent."""
-    return non_empty(F.lower(F.btrim(F.regexp_extract(url, _ORIGIN, 2), F.lit("[]"))))
+def url_pieces(url: Column | str) -> Column:
+    """Struct of ``scheme``, ``host``, ``path`` and ``query``; null for a null or empty text.
 
+    Scheme and host are in lower case, and the host has no user, port or brackets. A missing
+    host is null and other missing pieces are empty; a text that is no URL misses them all.
+    """
 
-def url_path(url: Column | str) -> Column:
-    """The path; empty if there is none or the text is no URL."""
-    return F.regexp_extract(url, _ORIGIN + r"([^?#]*)", 3)
+    def described(pieces: Column) -> Column:
+        host = non_empty(F.lower(F.btrim(pieces[1], F.lit("[]"))))
+        return record(scheme=F.lower(pieces[0]), host=host, path=pieces[2], query=pieces[3])
 
-
-def url_query(url: Column | str) -> Column:
-    """The query without its question mark; empty if there is none or the text is no URL."""
-    return F.regexp_extract(url, _ORIGIN + r"[^?#]*+\?([^#]*)", 3)
+    # No piece can hold a "#", so one match yields all four with that sign between them.
+    pieces = F.split(F.regexp_replace(url, _PIECES, "$1#$2#$3#$4"), "#")
+    return F.when(column(url) != "", let(pieces, described))
 
 
 def query_value(query: Column | str, name: str) -> Column:
@@ -75,19 +77,17 @@ def is_private_address(host: Column | str) -> Column:
     return column(host).rlike(_PRIVATE_ADDRESS)
 
 
-def url_verdict(url: Column | str, allowed_hosts: Sequence[str] = ALLOWED_HOSTS) -> Column:
-    """``ok`` if the URL may be downloaded, else the first rule that it breaks."""
-    url = column(url)
-    return let(
-        url_host(url),
-        lambda host: first_match(
-            (url.isNull() | (url == ""), "empty"),
-            (host.isNull(), "no_host"),
-            (~url.rlike(r"(?i)\Ahttps?:"), "bad_scheme"),
-            (~url.rlike(r"(?i)\Ahttps:"), "not_https"),
-            (host.isin(*BLOCKED_HOSTS), "blocked_host"),
-            (is_private_address(host), "private_ip"),
-            (~host.isin(*allowed_hosts), "not_allowed"),
-            default="ok",
-        ),
+def url_verdict(pieces: Column | str, allowed_hosts: Sequence[str] = ALLOWED_HOSTS) -> Column:
+    """``ok`` if a link with these ``url_pieces`` may be fetched, else the first rule it breaks."""
+    pieces = column(pieces)
+    scheme, host = pieces["scheme"], pieces["host"]
+    return first_match(
+        (pieces.isNull(), "empty"),
+        (host.isNull(), "no_host"),
+        (scheme == "http", "not_https"),
+        (scheme != "https", "bad_scheme"),
+        (host.isin(*BLOCKED_HOSTS), "blocked_host"),
+        (is_private_address(host), "private_ip"),
+        (~host.isin(*allowed_hosts), "not_allowed"),
+        default="ok",
     )

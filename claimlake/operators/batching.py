@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import first_match, floor_div, record
 from claimlake.functions.times import MICROS
-from claimlake.operators.frames import checkpointed
+from claimlake.operators.frames import checkpointed_with
 from claimlake.operators.ordered import with_preceding
 
 CHUNK_SIZE = 1024
@@ -44,9 +44,10 @@ def cut_batches(
     times = F.transform(F.col("items")[order[0]], lambda time: F.unix_micros(time))
     lengths = _batch_lengths(F.col("times"), max_size, max_age, chunk_size)
     measured = chunks.withColumn("times", times).withColumn("lengths", lengths).drop("times")
-    chunks = checkpointed(measured.withColumn("moves", _moves(F.col("lengths"), max_size)))
+    moving = measured.withColumn("moves", _moves(F.col("lengths"), max_size))
+    chunks, highest = checkpointed_with(moving, chunk=F.max("chunk"))
 
-    last_chunk = chunks.agg(F.max("chunk")).first()[0] or 0
+    last_chunk = highest["chunk"] or 0
     entries = _entries(chunks.select(key, "chunk", "moves"), key, last_chunk, max_size, chunk_size)
     batches = F.transform(
         _batch_starts(F.col("lengths"), F.col("entry.skip")),

@@ -1,16 +1,19 @@
 """Helpers that shape a plan: compute once, cut lineage, stack frames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import record
-from claimlake.functions.json_text import json_fields
+from claimlake.functions.expressions import named, record
 from claimlake.session import shared_folder
 
+# Fewer rows than this are not worth a task and a file of their own.
+ROWS_PER_TASK = 10_000
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters must not evaluate again.
@@ -21,13 +24,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
-def with_json_fields(
-    rows: DataFrame, text: str, fields: Mapping[str, str], embedded: str | None = None
-) -> DataFrame:
-    """Parse a JSON column once; add its ``fields`` and the flag ``is_object`` as columns."""
-    parsed = computed_once(rows, _fields=json_fields(text, fields, embedded))
-    is_object = F.col("_fields").isNotNull().alias("is_object")
-    return parsed.select(*rows.columns, "_fields.*", is_object)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows now and keep them on the executors for the length of a ``with`` block.
+
+    Spark then knows their true size when it plans a join. Few rows are handed on in few
+    partitions, so that a small batch does not leave a tiny file for every core.
+    """
+    try:
+        count = rows.persist().count()
+        yield rows.coalesce(count // ROWS_PER_TASK + 1)
+    finally:
+        rows.unpersist()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -36,6 +44,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint rows and aggregate ``measures`` over them in the same pass."""
+    observed = Observation()
+    return checkpointed(rows.observe(observed, *named(measures))), observed.get
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -9,6 +9,26 @@ from claimlake.functions.expressions import all_of, named
 from claimlake.operators.frames import stacked
 from claimlake.operators.ordered import with_preceding
 
+# The most keys that are ever broadcast on purpose: about 20 MB of hashes or ids.
+BROADCAST_KEYS = 200_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast, unless they are too many and must be shuffled."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows of a large table that have one of the keys.
+
+    A micro-batch needs few rows of what it looks things up in, so the others are dropped at
+    the scan, before they are parsed or shuffled. For many keys that would take a shuffle and
+    save little, and the table stays whole. ``keys`` is counted and should be cached.
+    """
+    if keys.count() > BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
 
 def lookup(
     rows: DataFrame,

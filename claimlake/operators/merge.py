@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.conditions import ConfigError
-from claimlake.functions.expressions import all_of, first_match, is_true
+from claimlake.functions.expressions import all_of, first_match, is_true, named
+from claimlake.operators.frames import stacked
 
-WHEN_MATCHED = ("update", "delete", "do_nothing")
-WHEN_NOT_MATCHED = ("insert", "do_nothing")
+# The choices for matched and for new rows, and the effect that each has.
+WHEN_MATCHED = {"update": "updated", "delete": "deleted", "do_nothing": "kept"}
+WHEN_NOT_MATCHED = {"insert": "inserted", "do_nothing": "ignored"}
 
 Pairwise = Callable[[Column, Column], Column]
 
@@ -43,9 +45,9 @@ class MergeRule:
         if not self.keys:
             raise ConfigError("A merge needs at least one key column.")
         if self.when_matched not in WHEN_MATCHED:
-            raise ConfigError(f"when_matched must be one of {WHEN_MATCHED}.")
+            raise ConfigError(f"when_matched must be one of {', '.join(WHEN_MATCHED)}.")
         if self.when_not_matched not in WHEN_NOT_MATCHED:
-            raise ConfigError(f"when_not_matched must be one of {WHEN_NOT_MATCHED}.")
+            raise ConfigError(f"when_not_matched must be one of {', '.join(WHEN_NOT_MATCHED)}.")
 
 
 def latest_wins(keys: Sequence[str], order: Sequence[str]) -> MergeRule:
@@ -60,38 +62,57 @@ def latest_wins(keys: Sequence[str], order: Sequence[str]) -> MergeRule:
     return MergeRule(tuple(keys), only_if=is_later, combine={"created_at": F.least})
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule, effect: str) -> DataFrame:
-    """Apply a rule and say in the column ``effect`` what happened to each row.
+def paired(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], with_new: bool = True
+) -> DataFrame:
+    """Each row as the struct ``stored`` beside its ``incoming`` match; then the new rows.
 
-    The effect is ``kept``, ``updated``, ``inserted`` or ``deleted``; deleted rows are returned
-    so that the caller can count them. The result has the columns of both sides, and a column
-    that only the stored rows have keeps its values.
+    This equals a full outer join, which however could never broadcast. Here a small batch
+    moves no stored row between tasks, and new rows end up in files of their own.
     """
-    old, new = F.col("_stored"), F.col("_incoming")
-    pairs = stored.select(F.struct("*").alias("_stored")).join(
-        incoming.select(F.struct("*").alias("_incoming")),
-        all_of(old[key] == new[key] for key in rule.keys),
-        "full" if rule.when_not_matched == "insert" else "left",
-    )
-    matched = old.isNotNull() & new.isNotNull()
+    same_key = all_of(F.col(f"stored.{key}") == F.col(f"incoming.{key}") for key in keys)
+    batch = incoming.select(F.struct("*").alias("incoming"))
+    pairs = stored.select(F.struct("*").alias("stored")).join(batch, same_key, "left")
+    if not with_new:
+        return pairs
+    known = stored.select(F.struct(*keys).alias("stored"))
+    return stacked([pairs, batch.join(known, same_key, "left_anti")])
+
+
+def merged_columns(pairs: DataFrame, rule: MergeRule, effect: str) -> dict[str, Column]:
+    """What a rule makes of ``paired`` rows, and in ``effect`` what happened to each.
+
+    The effect is ``kept``, ``updated``, ``inserted``, ``deleted`` or ``ignored``; rows with the
+    last two are not part of the merged table. The result has the columns of both sides, and a
+    column that only the stored rows have keeps its values.
+    """
+    old, new = F.col("stored"), F.col("incoming")
+    old_names, new_names = (pairs.schema[side].dataType.names for side in ("stored", "incoming"))
+    is_new, matched = old.isNull(), old.isNotNull() & new.isNotNull()
     applies = matched & is_true(rule.only_if(old, new)) if rule.only_if else matched
     updating = rule.when_matched == "update"
-    stored_names, incoming_names = stored.columns, incoming.columns
 
     def value(name: str) -> Column:
-        before = old[name] if name in stored_names else F.lit(None)
-        if name not in incoming_names:
+        before = old[name] if name in old_names else F.lit(None)
+        if name not in new_names:
             return before
-        chosen = F.when(old.isNull(), new[name])
+        after = new[name]
+        chosen = F.when(is_new, after)
         if updating and name in rule.combine:
-            chosen = chosen.when(matched, rule.combine[name](before, new[name]))
+            chosen = chosen.when(matched, rule.combine[name](before, after))
         elif updating and name not in rule.preserve:
-            chosen = chosen.when(
-                applies, F.coalesce(new[name], before) if rule.skip_nulls else new[name]
-            )
+            chosen = chosen.when(applies, F.coalesce(after, before) if rule.skip_nulls else after)
         return chosen.otherwise(before)
 
-    on_match = {"update": "updated", "delete": "deleted", "do_nothing": "kept"}[rule.when_matched]
-    outcome = first_match((old.isNull(), "inserted"), (applies, on_match), default="kept")
-    names = dict.fromkeys([*stored_names, *incoming_names])
-    return pairs.select(*(value(name).alias(name) for name in names), outcome.alias(effect))
+    outcome = first_match(
+        (is_new, WHEN_NOT_MATCHED[rule.when_not_matched]),
+        (applies, WHEN_MATCHED[rule.when_matched]),
+        default="kept",
+    )
+    return {name: value(name) for name in dict.fromkeys(old_names + new_names)} | {effect: outcome}
+
+
+def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule, effect: str) -> DataFrame:
+    """The rows after a merge, each with its ``effect``; deleted ones stay to be counted."""
+    pairs = paired(stored, incoming, rule.keys, with_new=rule.when_not_matched == "insert")
+    return pairs.select(*named(merged_columns(pairs, rule, effect)))

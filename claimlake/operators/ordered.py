@@ -1,14 +1,32 @@
 """Order-dependent values per key, without ever sorting a whole key in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import named, or_zero
+from claimlake.functions.expressions import named, or_zero, record
 from claimlake.operators.frames import checkpointed
 
 
+class _Running(NamedTuple):
+    """A running aggregate, and how two partial results of it combine."""
+
+    name: str
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _add(left: Column, right: Column) -> Column:
+    return or_zero(left) + or_zero(right)
+
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -25,43 +43,35 @@ def with_preceding(
     that spans slices carries its totals from one to the next. ``order`` must be unique within
     a key. A sum over no rows is 0; a maximum or minimum over no rows is null.
     """
-    kinds = (
-        (sums, F.sum, lambda own, carried: or_zero(own) + or_zero(carried)),
-        (maxima, F.max, F.greatest),
-        (minima, F.min, F.least),
-    )
+    kinds = ((sums, F.sum, _add), (maxima, F.max, F.greatest), (minima, F.min, F.least))
     wanted = [
-        (name, value, aggregate, combine)
+        _Running(name, value, aggregate, combine)
         for values, aggregate, combine in kinds
         for name, value in (values or {}).items()
     ]
-    before = (Window.unboundedPreceding, -1)
-
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    in_slice = _earlier_rows(["_slice", *keys], order)
+    partial = {each.name: each.aggregate(each.value).over(in_slice) for each in wanted}
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpointed(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    totals = sliced.groupBy("_slice", *keys).agg(
-        *(aggregate(value).alias(name) for name, value, aggregate, _ in wanted)
-    )
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
-    carry = {name: aggregate(name).over(earlier_slices) for name, _, aggregate, _ in wanted}
-    carried = totals.select(
-        F.struct("_slice", *keys).alias("_into"),
-        F.struct(*named(carry)).alias("_carried"),
-        F.count("*").over(earlier_slices).alias("_earlier"),
-    ).where(F.col("_earlier") > 0)
-
-    earlier_rows = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(*before)
-    local = sliced.withColumns(
-        {name: aggregate(value).over(earlier_rows) for name, value, aggregate, _ in wanted}
-    )
-    # Only the first key of a slice can continue an earlier one: one row per slice at most.
-    joined = local.join(F.broadcast(carried), F.struct("_slice", *keys) == F.col("_into"), "left")
-    return joined.select(
-        *rows.columns,
-        *(
-            combine(F.col(name), F.col(f"_carried.{name}")).alias(name)
-            for name, *_, combine in wanted
-        ),
+    local = checkpointed(sliced.withColumns({**partial, "_place": F.count("*").over(in_slice)}))
+
+    # Each slice carries one row into the next, so the number of tasks bounds this broadcast.
+    carried = F.broadcast(_carried(local, keys, wanted))
+    continues = (F.col("_slice") == F.col("_into")) & (F.struct(*keys) == F.col("_key"))
+    totals = {
+        each.name: each.combine(F.col(each.name), F.col(f"_carried.{each.name}")) for each in wanted
+    }
+    return local.join(carried, continues, "left").select(*rows.columns, *named(totals))
+
+
+def _carried(local: DataFrame, keys: Sequence[str], wanted: Sequence[_Running]) -> DataFrame:
+    """For each slice, the last key of the slice before it and that key's totals up to there."""
+    so_far = {each.name: each.combine(F.col(each.name), each.value) for each in wanted}
+    last_row = F.max(record(_key=F.struct(*keys), _place="_place", **so_far))
+    ends = local.groupBy("_slice").agg(last_row.alias("_end")).select("_slice", "_end.*")
+    same_key = Window.partitionBy("_key").orderBy("_slice")
+    totals = {each.name: each.aggregate(F.col(each.name)).over(same_key) for each in wanted}
+    following = F.lead("_slice").over(Window.orderBy("_slice"))
+    return ends.withColumn("_into", following).select(
+        "_into", "_key", record(**totals).alias("_carried")
     )

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import floor_div, is_true, record
+from claimlake.functions.expressions import first_match, floor_div, record
 from claimlake.functions.times import MICROS
-from claimlake.operators.frames import checkpointed, stacked
-from claimlake.operators.joins import lookup
-from claimlake.operators.keyed import top_per_key
+from claimlake.operators.frames import checkpointed_with, stacked
+from claimlake.operators.joins import broadcast_if_few, lookup
+from claimlake.operators.keyed import first_per_key, top_per_key
 
-ROWS_PER_PERIOD = 512
+ROWS_PER_PERIOD = 256
 
 
 def drop_repeats(
@@ -26,75 +26,61 @@ def drop_repeats(
     Dropped rows do not extend the memory, so each decision rests on the one before it. ``order``
     starts with the row's time and identifies the row; ``key`` is never null. ``rows`` is read
     more than once and should be cached or checkpointed.
-    """
-    kept = kept_positions(rows, key, order, horizon_seconds, rows_per_period)
-    return rows.join(kept.select(*order), list(order), "left_semi").select(*rows.columns)
-
-
-def kept_positions(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    horizon_seconds: int,
-    rows_per_period: int = ROWS_PER_PERIOD,
-) -> DataFrame:
-    """The key and order columns of the rows that ``drop_repeats`` keeps.
 
     One aggregation finds each key's first row, which settles every key that does not recur
-    beyond the horizon. The others are followed in further passes. No task sees more than
-    ``rows_per_period`` rows of a key per horizon, and one pass is nearly always enough.
+    beyond the horizon. The few others are followed in further passes, nearly always just one,
+    in which no task gathers more than ``rows_per_period`` rows of a key per horizon.
     """
-    horizon = horizon_seconds * MICROS
-    marks = rows.select(key, record(*order, at=F.unix_micros(order[0])).alias("mark"))
-    found = marks.groupBy(key).agg(
-        F.array(F.min("mark")).alias("kept"), F.max("mark.at").alias("last_at")
-    )
-    passes = []
-    while True:
-        passes.append(checkpointed(found))
-        open_at = F.element_at("kept", -1)["at"] + horizon
-        unsettled = passes[-1].select(key, "last_at", open_at.alias("open_at"))
-        unsettled = unsettled.where(F.col("last_at") >= F.col("open_at"))
-        if unsettled.isEmpty():
-            return stacked(passes).select(key, F.inline("kept")).drop("at")
-        found = _follow(marks, unsettled, key, horizon, rows_per_period)
+    horizon, at = horizon_seconds * MICROS, F.unix_micros(order[0])
+    recurs = F.col("_last_at") >= F.col("_open_at")
+    firsts = first_per_key(rows, [key], order, _last_at=F.max(at), _open_at=F.min(at) + horizon)
+    found, counts = checkpointed_with(firsts, unsettled=F.count_if(recurs))
+    kept = [found.select(*rows.columns)]
+
+    marks = rows.select(key, record(*order, _at=at).alias("mark"))
+    while counts["unsettled"]:
+        unsettled = found.where(recurs).select(key, "_last_at", "_open_at")
+        pending = lookup(marks, broadcast_if_few(unsettled, counts["unsettled"]), [key], "inner")
+        found, counts = checkpointed_with(
+            _follow(pending, key, horizon, rows_per_period),
+            unsettled=F.count_if(recurs),
+            kept=F.sum(F.size("kept")),
+        )
+        positions = found.select(F.inline("kept")).select(*order)
+        kept.append(
+            rows.join(broadcast_if_few(positions, counts["kept"]), list(order), "left_semi")
+        )
+    return stacked(kept)
 
 
-def _follow(
-    marks: DataFrame, unsettled: DataFrame, key: str, horizon: int, rows_per_period: int
-) -> DataFrame:
-    """Find the next kept rows of each unsettled key, at least one, from ``open_at`` on.
+def _follow(marks: DataFrame, key: str, horizon: int, rows_per_period: int) -> DataFrame:
+    """Find the next ``kept`` marks of each key, at least one, from ``_open_at`` on.
 
-    Time is cut into periods of one horizon that start at ``open_at``. The busier a key is, the
+    Time is cut into periods of one horizon that start at ``_open_at``. The busier a key is, the
     closer its kept rows lie to the start of their periods, so the first rows of each period
     are all that is gathered. The walk halts where it would need a row beyond those, and the
     next pass starts afresh from there.
     """
-    waited = F.col("mark.at") - F.col("open_at")
-    period_end = F.col("open_at") + (floor_div(waited, horizon) + 1) * horizon
-    pending = lookup(marks, unsettled, [key], "inner").where(waited >= 0)
-    heads = top_per_key(
-        pending.withColumn("period_end", period_end),
-        [key, "period_end"],
-        ["mark"],
-        rows_per_period,
-        rank="place",
-    )
-    gathered = heads.groupBy(key, "last_at").agg(
+    waited = F.col("mark._at") - F.col("_open_at")
+    period_end = F.col("_open_at") + (floor_div(waited, horizon) + 1) * horizon
+    pending = marks.where(waited >= 0).withColumn("period_end", period_end)
+    heads = top_per_key(pending, [key, "period_end"], ["mark"], rows_per_period, rank="place")
+    gathered = heads.groupBy(key, "_last_at").agg(
         F.sort_array(F.collect_list(F.struct("mark", "place", "period_end"))).alias("heads")
     )
 
     def step(walk: Column, head: Column) -> Column:
         mark = head["mark"]
-        taken = record(kept=F.array_append(walk["kept"], mark), open_at=mark["at"] + horizon)
+        taken = record(kept=F.array_append(walk["kept"], mark), open_at=mark["_at"] + horizon)
         halted = record(kept=walk["kept"], open_at=F.lit(None).cast("bigint"))
         may_miss_rows = (head["place"] == rows_per_period) & (walk["open_at"] < head["period_end"])
-        return (
-            F.when(is_true(mark["at"] >= walk["open_at"]), taken)
-            .when(may_miss_rows, halted)
-            .otherwise(walk)
+        return first_match(
+            (mark["_at"] >= walk["open_at"], taken), (may_miss_rows, halted), default=walk
         )
 
     first = F.get("heads", 0)["mark"]
-    start = record(kept=F.array(first), open_at=first["at"] + horizon)
-    return gathered.select(key, F.aggregate("heads", start, step)["kept"].alias("kept"), "last_at")
+    start = record(kept=F.array(first), open_at=first["_at"] + horizon)
+    walked = gathered.select(
+        key, "_last_at", F.aggregate("heads", start, step)["kept"].alias("kept")
+    )
+    return walked.withColumn("_open_at", F.element_at("kept", -1)["_at"] + horizon)

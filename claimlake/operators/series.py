@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import floor_div, record
-from claimlake.functions.times import MICROS, window_end
+from claimlake.functions.expressions import record
+from claimlake.functions.times import MICROS
 
 # Blocks are this many ranges long, so one point in this many is shuffled twice.
 RANGES_PER_BLOCK = 6
@@ -20,39 +20,40 @@ RANGES_PER_BLOCK = 6
 def in_blocks(
     points: DataFrame, keys: Sequence[str], block_seconds: int, lookback_seconds: int = 0
 ) -> DataFrame:
-    """One row per series and ``block`` with its distinct ``points`` (epoch microseconds) in order.
+    """One row per series and block of time, with its distinct ``points`` in order.
+
+    A block runs from ``block_start`` to just before ``block_end`` and also holds the points of
+    the lookback before it. These times, and those of the points, are epoch microseconds.
 
     Points are gathered before the shuffle, which drops repeated rows on the spot and sends the
     long key of a series once per block instead of once per point.
     """
     at, width = F.unix_micros("at"), block_seconds * MICROS
-    blocks = F.sequence(floor_div(at, width), floor_div(at + lookback_seconds * MICROS, width))
-    placed = points.select(
-        *keys, F.explode(blocks).alias("block"), record(at=at, value="value").alias("point")
+    starts = F.sequence(at - F.pmod(at, F.lit(width)), at + lookback_seconds * MICROS, F.lit(width))
+    point = record(at=at, value="value").alias("point")
+    placed = points.select(*keys, F.explode(starts).alias("block_start"), point)
+    blocks = placed.groupBy(*keys, "block_start").agg(
+        F.sort_array(F.collect_set("point")).alias("points")
     )
-    return placed.groupBy(*keys, "block").agg(F.sort_array(F.collect_set("point")).alias("points"))
+    return blocks.withColumn("block_end", F.col("block_start") + width)
 
 
-def _steps(points: DataFrame, keys: Sequence[str], range_seconds: int) -> DataFrame:
-    """Each point of each block with the one before it and the counter's ``rise`` between them.
+def range_blocks(points: DataFrame, keys: Sequence[str], range_seconds: int) -> DataFrame:
+    """Blocks in which every range of up to ``range_seconds`` that ends there is complete."""
+    return in_blocks(points, keys, range_seconds * RANGES_PER_BLOCK, range_seconds)
 
-    A counter that drops has been reset, and has risen from zero to its new value.
-    """
-    blocks = in_blocks(points, keys, range_seconds * RANGES_PER_BLOCK, range_seconds)
-    earlier = F.concat(F.array(F.lit(None)), F.slice("points", 1, F.size("points") - 1))
-    pairs = blocks.select(
-        *keys, "block", F.inline(F.arrays_zip("points", earlier)).alias("point", "previous")
-    )
-    value, before = F.col("point.value"), F.col("previous.value")
-    return pairs.select(
-        *keys,
-        "block",
-        "point.at",
-        F.col("previous.at").alias("previous_at"),
-        F.when(value < before, value)
-        .otherwise(F.coalesce(value - before, F.lit(0.0)))
-        .alias("rise"),
-    )
+
+def _rise(before: Column, after: Column) -> Column:
+    """A counter that drops has been reset, and has risen from zero to its new value."""
+    return F.when(after < before, after).otherwise(after - before)
+
+
+def _steps(blocks: DataFrame) -> DataFrame:
+    """Each point of each block with the counter's ``rise`` since the point before it."""
+    earlier = F.concat(F.slice("points", 1, 1), F.slice("points", 1, F.size("points") - 1))
+    pairs = blocks.select("*", F.inline(F.arrays_zip("points", earlier)).alias("point", "previous"))
+    rise = _rise(F.col("previous.value"), F.col("point.value"))
+    return pairs.select(*blocks.drop("points").columns, "point.at", rise.alias("rise"))
 
 
 def sample_increases(points: DataFrame, keys: Sequence[str], range_seconds: int) -> DataFrame:
@@ -61,22 +62,20 @@ def sample_increases(points: DataFrame, keys: Sequence[str], range_seconds: int)
     The range excludes its start, and nothing is extrapolated to its edges. A range with a single
     point has no rate. The cost per point does not depend on how many points a range holds.
     """
-    span = range_seconds * MICROS
-    series = Window.partitionBy(*keys, "block").orderBy("at")
+    series = Window.partitionBy(*keys, "block_start").orderBy("at")
     so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    too_old = series.rangeBetween(Window.unboundedPreceding, -range_seconds * MICROS)
     state = record("at", number=F.row_number().over(series), total=F.sum("rise").over(so_far))
-    states = (
-        _steps(points, keys, range_seconds)
+    # A range begins with the point after the last one that is too old for it.
+    first = F.coalesce(F.last("next").over(too_old), F.first("last").over(so_far))
+    ranges = (
+        _steps(range_blocks(points, keys, range_seconds))
         .withColumn("last", state)
         .withColumn("next", F.lead("last").over(series))
-    )
-    # A range begins with the point after the last one that is too old for it.
-    too_old = series.rangeBetween(Window.unboundedPreceding, -span)
-    ranges = states.withColumn(
-        "first", F.coalesce(F.last("next").over(too_old), F.first("last").over(so_far))
+        .withColumn("first", first)
     )
     increase = F.col("last.total") - F.col("first.total")
-    return ranges.where(floor_div(F.col("at"), span * RANGES_PER_BLOCK) == F.col("block")).select(
+    return ranges.where(F.col("at") >= F.col("block_start")).select(
         *keys,
         F.timestamp_micros("at").alias("at"),
         (F.col("last.number") - F.col("first.number") + 1).alias("sample_count"),
@@ -85,54 +84,44 @@ def sample_increases(points: DataFrame, keys: Sequence[str], range_seconds: int)
     )
 
 
-def window_increases(
-    points: DataFrame, keys: Sequence[str], range_seconds: int, step_seconds: int
-) -> DataFrame:
-    """``increase`` and ``rate`` of each series in the ranges that end ``at`` multiples of a step.
+def in_windows(blocks: DataFrame, step_seconds: int) -> DataFrame:
+    """One row per block and range that ends ``at`` a multiple of a step and holds a point.
 
-    A series appears only in ranges that hold at least two of its points.
+    ``blocks`` come from ``range_blocks`` and say in ``range_seconds`` how long their ranges are;
+    their other columns stay. A gauge's reading is the range's last ``value``. A counter has an
+    ``increase`` and a ``rate``, both null unless the range holds two points. Nothing is shuffled.
     """
-    span, step = range_seconds * MICROS, step_seconds * MICROS
-    block_start = F.col("block") * span * RANGES_PER_BLOCK
-    earliest = F.greatest("at", block_start)
-    latest = F.least(F.col("previous_at") + span, block_start + span * RANGES_PER_BLOCK) - 1
-    first, last = -floor_div(-earliest, step), floor_div(latest, step)
-    steps = _steps(points, keys, range_seconds).where(
-        F.col("previous_at").isNotNull() & (first <= last)
-    )
-    ranges = (
-        steps.withColumn("range", F.explode(F.sequence(first, last)))
-        .groupBy(*keys, "block", "range")
-        .agg(
-            F.sum("rise").alias("increase"),
-            ((F.max("at") - F.min("previous_at")) / MICROS).alias("seconds"),
-        )
-    )
-    return ranges.select(
-        *keys,
-        F.timestamp_micros(F.col("range") * step).alias("at"),
+    span, step = F.col("range_seconds").cast("bigint") * MICROS, F.lit(step_seconds * MICROS)
+    earliest = F.greatest(F.element_at("points", 1)["at"], "block_start")
+    first_end = earliest + F.pmod(-earliest, step)
+    last_end = F.least(F.element_at("points", -1)["at"] + span, "block_end") - 1
+    ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, step))
+
+    def ending_at(end: Column) -> Column:
+        inside = F.filter("points", lambda point: (point["at"] <= end) & (point["at"] > end - span))
+        return record(end=end, inside=inside)
+
+    others = blocks.drop("points", "block_start", "block_end").columns
+    ranges = blocks.select(*others, F.inline(F.transform(ends, ending_at)))
+
+    def add(so_far: Column, value: Column) -> Column:
+        return record(value=value, total=so_far["total"] + _rise(so_far["value"], value))
+
+    first, last = F.element_at("inside", 1), F.element_at("inside", -1)
+    risen = F.aggregate("inside.value", record(value=first["value"], total=F.lit(0.0)), add)
+    increase = F.when(F.size("inside") > 1, risen["total"])
+    filled = ranges.where(F.size("inside") > 0).withColumn("increase", increase)
+    return filled.select(
+        *others,
+        F.timestamp_micros("end").alias("at"),
+        last["value"].alias("value"),
         "increase",
-        (F.col("increase") / F.col("seconds")).alias("rate"),
-    )
-
-
-def window_levels(
-    points: DataFrame, keys: Sequence[str], range_seconds: int, step_seconds: int
-) -> DataFrame:
-    """The last ``value`` of each series in the ranges that end ``at`` multiples of a step."""
-    first = F.unix_micros(window_end("at", step_seconds))
-    last = F.unix_micros("at") + range_seconds * MICROS - 1
-    ends = F.when(first <= last, F.sequence(first, last, F.lit(step_seconds * MICROS)))
-    levels = (
-        points.withColumn("end", F.explode(ends))
-        .groupBy(*keys, "end")
-        .agg(F.max_by("value", "at").alias("value"))
+        F.try_divide("increase", (last["at"] - first["at"]) / MICROS).alias("rate"),
     )
-    return levels.select(*keys, F.timestamp_micros("end").alias("at"), "value")
 
 
 def histogram_quantiles(
-    buckets: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+    buckets: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Column | float]
 ) -> DataFrame:
     """Quantiles and ``total_rate`` from cumulative buckets with an upper ``bound`` and a ``rate``.
 
@@ -141,7 +130,9 @@ def histogram_quantiles(
     """
     unbounded = F.col("bound") == float("inf")
     ascending = Window.partitionBy(*keys).orderBy("bound")
-    summed = buckets.groupBy(*keys, "bound").agg(F.sum("rate").alias("rate"))
+    summed = (
+        buckets.groupBy(*keys, "bound").agg(F.sum("rate").alias("rate")).dropna(subset=["rate"])
+    )
     # Series are scraped at different moments, so a bucket can lag behind a lower one.
     monotonic = summed.withColumn("rate", F.max("rate").over(ascending))
     spans = monotonic.withColumns(
@@ -153,7 +144,7 @@ def histogram_quantiles(
     )
     greatest_bound = F.max(F.when(~unbounded, F.col("bound")))
 
-    def quantile(share: float) -> Column:
+    def quantile(share: Column | float) -> Column:
         rank = F.col("total_rate") * share
         within = F.try_divide(rank - F.col("lower_rate"), F.col("rate") - F.col("lower_rate"))
         value = F.col("lower_bound") + (F.col("bound") - F.col("lower_bound")) * within

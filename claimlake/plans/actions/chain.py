@@ -1,9 +1,16 @@
 """A configurable chain of steps that each row leaves at its first skip or failure.
 
-A step is any callable ``(rows, site) -> rows``. Rows carry a ``status`` of ok, skipped or failed
-and a ``reason``; a step stops rows with ``stop_where``, which leaves stopped rows as they are.
+A chain is a list of plain mappings, so it can be kept in a JSON or YAML file. Each names its
+``step`` and gives that step's arguments::
+
+    {"step": "require", "column": "project_id"}
+
+Besides the names in ``STEPS``, ``package.module:name`` names a custom step. Called with the
+arguments, it must give a callable ``(rows, site) -> rows``. Rows carry a ``status`` of ok, skipped
+or failed and a ``reason``; ``stop_where`` stops rows and leaves stopped ones as they are.
 """
 
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -11,15 +18,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.functions.conditions import ConfigError
 from claimlake.functions.expressions import is_true, record
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.messages import as_messages
 from claimlake.plans.forms.tasks import STATUSES
 from claimlake.plans.platform.api import current_documents
 from claimlake.plans.quarantine import quarantine
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import PROJECT_DOCUMENTS, TASK_EVENTS, Source
+from claimlake.sources.inputs import PROJECT_DOCUMENTS, TASK_DOCUMENTS, TASK_EVENTS
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.memory import first_deliveries
 from claimlake.streaming.microbatch import MicroBatch
@@ -33,6 +41,9 @@ SKIPPED = "skipped"
 FAILED = "failed"
 
 Step = Callable[[DataFrame, Site], DataFrame]
+Chain = Sequence[Mapping[str, Any]]
+
+_DOCUMENTS = {source.name: source for source in (PROJECT_DOCUMENTS, TASK_DOCUMENTS)}
 
 
 def stop_where(rows: DataFrame, condition: Column, reason: str, status: str = FAILED) -> DataFrame:
@@ -103,37 +114,73 @@ class Within:
 
 @dataclass(frozen=True)
 class LookUp:
-    """Add fields of the current API document for a key; a row without a document fails."""
+    """Add fields of the current document in an input; a row without a document fails."""
 
-    source: Source
+    source: str
     key: str
     fields: Mapping[str, str]
 
+    def __post_init__(self) -> None:
+        if self.source not in _DOCUMENTS:
+            raise ConfigError(
+                f"Unknown source {self.source!r}; use one of {', '.join(_DOCUMENTS)}."
+            )
+
     def __call__(self, rows: DataFrame, site: Site) -> DataFrame:
-        documents = current_documents(
-            site.read(self.source), self.key, {"_found": record(**self.fields)}
-        )
+        responses = narrowed(site.read(_DOCUMENTS[self.source]), rows.select(self.key))
+        documents = current_documents(responses, self.key, {"_found": record(**self.fields)})
         joined = lookup(rows, documents, [self.key])
         judged = stop_where(joined, F.col("_found").isNull(), "lookup_failed")
         found = F.when(F.col("status") == OK, F.col("_found"))
         return judged.withColumns({name: found[name] for name in self.fields}).drop("_found")
 
 
-TASK_CHAIN: Sequence[Step] = (
-    MapFields({"assignee": "task.assigned_to_user_id", "label": "task_name"}, {"label": "unnamed"}),
-    SkipIf("task_status", "CANCELLED", reason="cancelled"),
-    Require("assignment_id"),
-    Require("project_id"),
-    AllowOnly("task_status", STATUSES, reason="status_not_allowed"),
-    Within("assignee", minimum=1, maximum=1_000_000),
-    LookUp(
-        PROJECT_DOCUMENTS,
-        "project_id",
-        {"claim_number": "project.project_number", "type_of_loss": "project.type_of_loss"},
-    ),
+STEPS: Mapping[str, Callable[..., Step]] = {
+    "map": MapFields,
+    "skip_if": SkipIf,
+    "require": Require,
+    "allow_only": AllowOnly,
+    "within": Within,
+    "look_up": LookUp,
+}
+TASK_CHAIN: Chain = (
+    {
+        "step": "map",
+        "fields": {"assignee": "task.assigned_to_user_id", "label": "task_name"},
+        "defaults": {"label": "unnamed"},
+    },
+    {"step": "skip_if", "column": "task_status", "equals": "CANCELLED", "reason": "cancelled"},
+    {"step": "require", "column": "assignment_id"},
+    {"step": "require", "column": "project_id"},
+    {
+        "step": "allow_only",
+        "column": "task_status",
+        "values": STATUSES,
+        "reason": "status_not_allowed",
+    },
+    {"step": "within", "column": "assignee", "minimum": 1, "maximum": 1_000_000},
+    {
+        "step": "look_up",
+        "source": "project_documents",
+        "key": "project_id",
+        "fields": {
+            "claim_number": "project.project_number",
+            "type_of_loss": "project.type_of_loss",
+        },
+    },
 )
 
 
+def build_step(config: Mapping[str, Any]) -> Step:
+    """The step that one entry of a chain describes."""
+    arguments = dict(config)
+    name = arguments.pop("step", "")
+    try:
+        return (STEPS[name] if ":" not in name else pkgutil.resolve_name(name))(**arguments)
+    except (KeyError, ImportError, AttributeError, TypeError) as error:
+        raise ConfigError(f"Cannot build a step from {config!r}: {error}") from error
+
+
 def run_chain(rows: DataFrame, site: Site, steps: Sequence[Step]) -> DataFrame:
     rows = rows.withColumns({"status": F.lit(OK), "reason": F.lit(None).cast("string")})
     for step in steps:
@@ -141,8 +188,9 @@ def run_chain(rows: DataFrame, site: Site, steps: Sequence[Step]) -> DataFrame:
     return rows
 
 
-def action_worker(steps: Sequence[Step] = TASK_CHAIN) -> Worker:
+def action_worker(chain: Chain = TASK_CHAIN) -> Worker:
     """A worker that turns task events into outgoing requests by way of a chain."""
+    steps = [build_step(config) for config in chain]
 
     def handle(events: DataFrame, batch: MicroBatch) -> None:
         fresh = first_deliveries(batch, events, TASK_EVENTS.identity)
@@ -159,12 +207,16 @@ def action_worker(steps: Sequence[Step] = TASK_CHAIN) -> Worker:
 
 
 def action_worker_chain(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, chain: Chain = TASK_CHAIN
 ) -> DataFrame:
-    """Stream task events through mapping, validation and lookup; return how each one fared."""
+    """Stream task events through mapping, validation and lookup; return how each one fared.
+
+    Events that pass every step become outgoing requests, and failed ones are quarantined whole.
+    Returns one row per event with its status, the reason, and the columns that the steps added.
+    """
     site = Site(spark, data_dir, settings)
-    drain(site, action_worker())
+    drain(site, action_worker(chain))
     outcomes = site.table(CHAIN_OUTCOMES).read()
-    return outcomes.select(
-        "message_id", "assignee", "label", "status", "reason", "claim_number", "type_of_loss"
-    )
+    mapped = [name for step in chain if step["step"] == "map" for name in step["fields"]]
+    leading = [name for name in ("message_id", *mapped) if name in outcomes.columns]
+    return outcomes.select(*dict.fromkeys([*leading, *outcomes.columns]))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.error_classes import TRANSIENT, http_class
@@ -19,6 +19,7 @@ from claimlake.plans.actions.rules import EMAIL, TASK_RULES, apply_rules
 from claimlake.plans.actions.triggers import STATUS_FIELDS, WEBHOOK, status_actions
 from claimlake.plans.estimates.ingest import enrichment_tasks
 from claimlake.plans.forms.cabinet_exports import vendor_forms, vendor_requests
+from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import (
     ESTIMATE_MESSAGES,
@@ -132,3 +133,18 @@ def deliver(
         )
     )
     return ledger.read()
+
+
+def send_actions(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    endpoints: Mapping[str, str] = ENDPOINTS,
+    per_second: float = 10,
+) -> DataFrame:
+    """Post the open webhooks, e-mails, task requests and vendor submissions over HTTPS.
+
+    Run it regularly on one lake: its ledger keeps a delivered request from being sent again.
+    """
+    site = Site(spark, data_dir, settings)
+    return deliver(site, outgoing_requests(site, endpoints), per_second=per_second)

@@ -48,7 +48,11 @@ def review_requests(tasks: DataFrame, project_documents: DataFrame) -> DataFrame
 
 
 def follow_up_task_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a review task request for the platform project of each received estimate package."""
+    """Build a review task request for the platform project of each received estimate package.
+
+    One row per kept package. Its ``outcome`` says why there is no request if the package has no
+    claim number or no project has that number.
+    """
     return review_requests(
         read_tasks(spark, data_dir, "claim_number"), PROJECT_DOCUMENTS.read(spark, data_dir)
     )

@@ -1,19 +1,19 @@
 """Rules that are tried in order of priority until one of them ends the evaluation."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.conditions import condition_column, field_names
-from claimlake.functions.expressions import record
+from claimlake.functions.expressions import constants, every_match
 from claimlake.plans.forms.tasks import CABINET_TEMPLATES, COMPLETED, MITIGATION_TEMPLATES, STATUSES
 from claimlake.plans.platform.kinds import TASK_COMPLETED
 from claimlake.sources.inputs import TASK_EVENTS
 
-EVERY_TYPE = "*"
+ANY = "*"
 EMAIL = "send_email"
 
 
@@ -23,7 +23,8 @@ class Rule:
 
     Attributes:
         when: A condition as ``claimlake.functions.conditions`` describes them.
-        event_types: The event types to which the rule applies; none or ``*`` means all.
+        scope: For fields such as ``event_type``, ``domain`` or ``stage``, the values to which
+            the rule applies; an empty list or ``*`` means all.
         terminates: No later rule is applied to an event that this one matches.
     """
 
@@ -31,14 +32,18 @@ class Rule:
     priority: int
     when: Mapping[str, Any]
     action: str
-    event_types: Sequence[str] = ()
+    scope: Mapping[str, Sequence[str]] = field(default_factory=dict)
     terminates: bool = False
 
     @property
     def condition(self) -> Mapping[str, Any]:
-        if not self.event_types or EVERY_TYPE in self.event_types:
-            return self.when
-        return {"all": [{"field": "event_type", "in": self.event_types}, self.when]}
+        """The scope and ``when`` as one condition."""
+        limited = {
+            name: values for name, values in self.scope.items() if values and ANY not in values
+        }
+        return {
+            "all": [*({"field": name, "in": values} for name, values in limited.items()), self.when]
+        }
 
 
 TASK_RULES = (
@@ -64,7 +69,7 @@ TASK_RULES = (
             ]
         },
         action=EMAIL,
-        event_types=[TASK_COMPLETED],
+        scope={"event_type": [TASK_COMPLETED]},
     ),
     Rule(
         "track_cabinet",
@@ -84,7 +89,7 @@ TASK_RULES = (
         priority=50,
         when={"field": "task_name", "not_equals": "Cabinet Survey"},
         action="metric",
-        event_types=[EVERY_TYPE],
+        scope={"event_type": [ANY]},
     ),
 )
 
@@ -99,25 +104,27 @@ def apply_rules(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     offered, still_open = [], F.lit(True)
     for rule in sorted(rules, key=lambda rule: rule.priority):
         matches = condition_column(rule.condition, fields)
-        action = record(
-            rule_name=F.lit(rule.name),
-            priority=F.lit(rule.priority),
-            action_type=F.lit(rule.action),
-            terminated=F.lit(rule.terminates),
+        action = constants(
+            rule_name=rule.name,
+            priority=rule.priority,
+            action_type=rule.action,
+            terminated=rule.terminates,
         )
-        offered.append(F.when(still_open & matches, action))
+        offered.append((still_open & matches, action))
         if rule.terminates:
             still_open &= ~matches
-    fired = events.select(
-        "*", F.posexplode(F.array_compact(F.array(*offered))).alias("_place", "_action")
-    )
+    fired = events.select("*", F.posexplode(every_match(offered)).alias("_place", "_action"))
     return fired.select(*events.columns, "_action.*", (F.col("_place") + 1).alias("action_no"))
 
 
 def prioritized_rule_actions(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = TASK_RULES
 ) -> DataFrame:
-    """List the actions that the task rules give for each task event, in order of priority."""
+    """List the actions that the task rules give for each task event, in order of priority.
+
+    One row per event and matching rule. A rule that terminates hides all later ones, which lets an
+    early rule keep invalid events from notifying anyone.
+    """
     actions = apply_rules(TASK_EVENTS.once(TASK_EVENTS.read(spark, data_dir)), rules)
     return actions.select(
         "message_id", "rule_name", "priority", "action_type", "action_no", "terminated"

@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.conditions import condition_column, field_names
-from claimlake.functions.expressions import record
+from claimlake.functions.expressions import every_match
 from claimlake.functions.text import as_integer, clean, render
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.messages import as_messages
 from claimlake.plans.estimates import ingest as estimates
 from claimlake.plans.forms.tasks import CABINET_TEMPLATES, MITIGATION_TEMPLATES
@@ -21,10 +22,12 @@ from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import POSITION, TASK_DOCUMENTS
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import single_batch
+from claimlake.streaming.microbatch import MicroBatch, single_batch
+from claimlake.streaming.workers import Worker
 
 STATUS_ACTIONS = TableSpec("actions/status_actions")
 STATUS_OUTBOX = TableSpec("actions/status_outbox", partition_by=("topic",))
+STATUS_WEBHOOKS = TableSpec("actions/status_webhooks")
 TASK_ACTIONS = TableSpec("actions/task_actions")
 TASK_OUTBOX = TableSpec("actions/task_outbox", partition_by=("topic",))
 
@@ -109,15 +112,13 @@ def fire(events: DataFrame, triggers: Sequence[Trigger]) -> DataFrame:
         message = F.lit(None) if action.message is None else render(action.message)
         return F.struct(F.lit(action.action_type), F.lit(action.target), message.cast("string"))
 
-    offered = [
-        F.when(condition_column(trigger.when, fields), described(action))
+    actions = every_match(
+        (condition_column(trigger.when, fields), described(action))
         for trigger in triggers
         for action in trigger.actions
-    ]
-    actions = F.array(*offered).cast(
-        "array<struct<action_type:string,target:string,message:string>>"
     )
-    return events.select("*", F.inline(F.array_compact(actions)))
+    typed = actions.cast("array<struct<action_type:string,target:string,message:string>>")
+    return events.select("*", F.inline(typed))
 
 
 def status_actions(tasks: DataFrame, triggers: Sequence[Trigger] = STATUS_TRIGGERS) -> DataFrame:
@@ -125,22 +126,35 @@ def status_actions(tasks: DataFrame, triggers: Sequence[Trigger] = STATUS_TRIGGE
     return fired.select(*POSITION, "action_type", "target", "message", *STATUS_FIELDS)
 
 
+def _act_on_statuses(tasks: DataFrame, batch: MicroBatch, triggers: Sequence[Trigger]) -> None:
+    actions = batch.cache(status_actions(tasks, triggers))
+    batch.emit(STATUS_ACTIONS, actions)
+    payload = F.struct(*STATUS_FIELDS)
+    for outbox, action_type in ((STATUS_OUTBOX, PUBLISH), (STATUS_WEBHOOKS, WEBHOOK)):
+        outgoing = actions.where(F.col("action_type") == action_type)
+        batch.emit(outbox, as_messages(outgoing, F.col("target"), "trace_id", payload))
+
+
+def status_watcher(triggers: Sequence[Trigger] = STATUS_TRIGGERS) -> Worker:
+    """A worker that applies triggers to the estimate ingester's tasks as they are published."""
+    handle = partial(_act_on_statuses, triggers=triggers)
+    return estimates.ENRICHMENT_TASKS.consumer("status-watcher", handle)
+
+
 def status_trigger_actions(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
     triggers: Sequence[Trigger] = STATUS_TRIGGERS,
 ) -> DataFrame:
-    """List the actions that estimate statuses trigger, and put their payloads in an outbox."""
+    """List the actions that estimate statuses trigger, and put their payloads in outboxes.
+
+    One row per kept event and action, so a repeated event notifies nobody twice. Nothing is
+    sent from here.
+    """
     site = Site(spark, data_dir, settings)
     with single_batch(site, "status-triggers") as batch:
-        actions = batch.cache(status_actions(estimates.read_tasks(spark, data_dir), triggers))
-        batch.emit(STATUS_ACTIONS, actions)
-        outgoing = actions.where(F.col("action_type").isin(PUBLISH, WEBHOOK))
-        batch.emit(
-            STATUS_OUTBOX,
-            as_messages(outgoing, F.col("target"), "trace_id", F.struct(*STATUS_FIELDS)),
-        )
+        _act_on_statuses(estimates.read_tasks(spark, data_dir), batch, triggers)
     return site.table(STATUS_ACTIONS).read()
 
 
@@ -162,21 +176,39 @@ def task_actions(
     )
 
 
+def _emit_task_actions(actions: DataFrame, batch: MicroBatch) -> None:
+    actions = batch.cache(actions)
+    batch.emit(TASK_ACTIONS, actions.drop("task"))
+    outgoing = actions.where(F.col("action_type") == PUBLISH)
+    payload = F.struct(*TASK_FIELDS, "task")
+    batch.emit(TASK_OUTBOX, as_messages(outgoing, F.col("target"), "trace_id", payload))
+
+
+def task_watcher(triggers: Sequence[Trigger] = TASK_TRIGGERS) -> Worker:
+    """A worker that applies triggers to the platform ingester's tasks as they are published."""
+
+    def handle(tasks: DataFrame, batch: MicroBatch) -> None:
+        events = batch.cache(tasks.where(F.col("event_type").isin(*TASK_KINDS)))
+        assignments = events.select(F.col("task_assignment_id").alias("assignment_id"))
+        documents = narrowed(batch.site.read(TASK_DOCUMENTS), assignments)
+        _emit_task_actions(task_actions(events, documents, triggers), batch)
+
+    return platform.ENRICHMENT_TASKS.consumer("task-watcher", handle)
+
+
 def task_trigger_actions(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
     triggers: Sequence[Trigger] = TASK_TRIGGERS,
 ) -> DataFrame:
-    """List the actions that tracked task templates trigger, and publish the tasks by topic."""
+    """List the actions that tracked task templates trigger, and publish the tasks by topic.
+
+    An event does not say which template its task has, so that is looked up in the task's current
+    document. One row per kept event and action.
+    """
     site = Site(spark, data_dir, settings)
+    tasks = platform.read_tasks(site, *TASK_KINDS)
     with single_batch(site, "task-triggers") as batch:
-        tasks = platform.read_tasks(site, *TASK_KINDS)
-        actions = batch.cache(task_actions(tasks, site.read(TASK_DOCUMENTS), triggers))
-        batch.emit(TASK_ACTIONS, actions.drop("task"))
-        outgoing = actions.where(F.col("action_type") == PUBLISH)
-        batch.emit(
-            TASK_OUTBOX,
-            as_messages(outgoing, F.col("target"), "trace_id", record(*TASK_FIELDS, "task")),
-        )
+        _emit_task_actions(task_actions(tasks, site.read(TASK_DOCUMENTS), triggers), batch)
     return site.table(TASK_ACTIONS).read()

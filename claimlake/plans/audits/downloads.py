@@ -1,5 +1,6 @@
 """Checking what is downloaded: from where, of which type, and with how fresh a link."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import first_match, is_true
 from claimlake.functions.file_types import file_verdict, mime_type, url_extension
+from claimlake.functions.json_text import may_mention
 from claimlake.functions.signed_urls import link_validity, signature_kind
 from claimlake.functions.text import trimmed
-from claimlake.functions.urls import url_host, url_verdict
+from claimlake.functions.urls import ALLOWED_HOSTS, url_pieces, url_verdict
 from claimlake.operators.frames import computed_once
 from claimlake.plans.estimates.events import with_event_fields
 from claimlake.plans.platform.api import MEDIA_KEY, current_links
@@ -22,31 +24,38 @@ from claimlake.sources.inputs import (
 )
 
 
-def attachment_url_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every attachment link by the rules that keep downloads off unsafe or internal hosts."""
-    events = with_event_fields(ESTIMATE_MESSAGES.read(spark, data_dir), "attachments")
+def attachment_url_audit(
+    spark: SparkSession, data_dir: str, allowed_hosts: Sequence[str] = ALLOWED_HOSTS
+) -> DataFrame:
+    """Judge every attachment link by the rules that keep downloads off unsafe or internal hosts.
+
+    Links come from outside, and a worker that followed any of them could be made to call the
+    cloud's metadata service. One row per link, with its host and the first rule that it breaks.
+    """
+    messages = ESTIMATE_MESSAGES.read(spark, data_dir).where(may_mention("body", ["attachments"]))
+    events = with_event_fields(messages, "attachments")
     links = events.select(*POSITION, F.posexplode("attachments").alias("index", "url"))
-    return links.select(
+    return computed_once(links, pieces=url_pieces("url")).select(
         *POSITION,
         (F.col("index") + 1).alias("position"),
-        url_host("url").alias("host"),
-        url_verdict("url").alias("verdict"),
+        "pieces.host",
+        url_verdict("pieces", allowed_hosts).alias("verdict"),
     )
 
 
 def file_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each downloaded file's extension and content type are allowed and agree."""
-    downloads = (
-        TRANSFER_ATTEMPTS.read(spark, data_dir)
-        .where("downloaded")
-        .withColumn("url", trimmed("url"))
-    )
-    types = downloads.select(
+    """Check that each downloaded file's extension and content type are allowed and agree.
+
+    A program that calls itself a picture shows up here. One row per downloaded attempt.
+    """
+    downloads = TRANSFER_ATTEMPTS.read(spark, data_dir).where("downloaded")
+    distinct = downloads.select("attempt_id", "url", "content_type").distinct()
+    types = computed_once(distinct, pieces=url_pieces(trimmed("url"))).select(
         "attempt_id",
-        url_extension("url").alias("extension"),
+        url_extension("pieces").alias("extension"),
         mime_type("content_type").alias("mime"),
     )
-    return types.distinct().withColumn("verdict", file_verdict("extension", "mime"))
+    return types.withColumn("verdict", file_verdict("extension", "mime"))
 
 
 def with_link_validity(rows: DataFrame, url: str) -> DataFrame:
@@ -58,12 +67,15 @@ def with_link_validity(rows: DataFrame, url: str) -> DataFrame:
 
 
 def signed_url_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each attempt how long its signed link was valid and whether it had run out."""
-    links = with_link_validity(TRANSFER_ATTEMPTS.read(spark, data_dir), "url")
+    """Tell for each attempt how long its signed link was valid and whether it had run out.
+
+    Many expired links mean that tasks wait in the queue for longer than their links live.
+    """
+    attempts = TRANSFER_ATTEMPTS.read(spark, data_dir).select("attempt_id", "finished_at", "url")
     expired = is_true(F.col("finished_at") >= F.col("expires_at")).alias("expired")
-    return links.select(
+    return with_link_validity(attempts.distinct(), "url").select(
         "attempt_id", "url_type", "signed_at", "expires_at", "ttl_seconds", expired, "parse_error"
-    ).distinct()
+    )
 
 
 def expiring_media_links(

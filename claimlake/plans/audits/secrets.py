@@ -9,7 +9,10 @@ from claimlake.sources.inputs import TRANSFER_ATTEMPTS
 
 
 def url_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hide the signatures and tokens in each attempt's URL and leave the rest readable."""
+    """Hide the signatures and tokens in each attempt's URL and leave the rest readable.
+
+    A signed link is as good as a password while it lasts, so only this form may be shared.
+    """
     attempts = TRANSFER_ATTEMPTS.read(spark, data_dir).select("attempt_id", "url").distinct()
     return attempts.select(
         "attempt_id",
@@ -19,7 +22,11 @@ def url_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_text_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove secrets from each attempt's error text, and only then shorten it."""
+    """Remove secrets from each attempt's error text, and only then shorten it.
+
+    Clients quote the failing request in their errors, tokens and all. Cutting first could leave
+    half a secret that no pattern would recognise.
+    """
     error = F.coalesce("error_message", "upload_error").alias("text")
     errors = TRANSFER_ATTEMPTS.read(spark, data_dir).select("attempt_id", error).dropna().distinct()
     return errors.withColumn("text", redact_text("text")).select(

@@ -12,9 +12,7 @@ from claimlake.operators.keyed import last_known_values
 from claimlake.operators.merge import MergeRule
 from claimlake.plans.entities import rows
 from claimlake.plans.platform.api import MEDIA_FIELDS
-from claimlake.plans.platform.events import read_tasks
-from claimlake.plans.platform.kinds import FILE_ADDED
-from claimlake.plans.platform.media import match_files
+from claimlake.plans.platform.media import read_files
 from claimlake.site import Site
 from claimlake.sources.inputs import (
     ARRIVAL,
@@ -72,8 +70,7 @@ def _template_changed(stored: Column, incoming: Column) -> Column:
 
 
 def _listed_files(site: Site) -> DataFrame:
-    files = match_files(read_tasks(site, FILE_ADDED), site.read(PROJECT_LISTINGS), *MEDIA_FIELDS)
-    return files.where("is_listed").drop("is_listed")
+    return read_files(site, *MEDIA_FIELDS).where("is_listed").drop("is_listed")
 
 
 PROJECTS = Entity(

@@ -94,7 +94,11 @@ def _sizes(site: Site, loads: Sequence[Load]) -> DataFrame:
 def platform_entity_writer(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load all seven entity tables, merging five and appending two, and report their sizes."""
+    """Load all seven entity tables, merging five and appending two, and report their sizes.
+
+    One row per table with the rows that it was given and, read back from disk, what it held after
+    each part of the load. If a table fails, the others are completed before the error is raised.
+    """
     site = Site(spark, data_dir, settings)
     loads = load_entities(site)
     if errors := [load.error for load in loads if load.error]:
@@ -105,14 +109,23 @@ def platform_entity_writer(
 def project_table_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert fetched project documents into the projects table and return it."""
+    """Upsert fetched project documents into the projects table and return it.
+
+    One row per project, with its customer and address flattened into it. The history is loaded
+    first and the rest merged into it. Within each part a column takes its last known value; the
+    second part then overwrites a stored row but for ``created_at``.
+    """
     return load_entity(Site(spark, data_dir, settings), catalog.PROJECTS)
 
 
 def contact_table_append(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append policyholders, claim representatives and link recipients to the contacts table."""
+    """Append policyholders, claim representatives and link recipients to the contacts table.
+
+    Every good response adds its contacts again, which keeps the write cheap;
+    ``contact_table_dedup`` compacts them later. Contacts without an address are left out.
+    """
     return load_entity(Site(spark, data_dir, settings), catalog.CONTACTS).select(
         *rows.CONTACT_COLUMNS
     )
@@ -121,33 +134,57 @@ def contact_table_append(
 def task_table_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert fetched task assignments, typed, into the tasks table and return it."""
+    """Upsert fetched task assignments, typed, into the tasks table and return it.
+
+    One row per assignment whose id is an integer. The history is loaded first and the rest merged
+    into it. Within each part a column takes its last known value; the second part then overwrites a
+    stored row but for ``created_at``.
+    """
     return load_entity(Site(spark, data_dir, settings), catalog.TASKS)
 
 
 def task_template_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert task templates, changing a stored one only when its modification date differs."""
+    """Upsert task templates, changing a stored one only when its modification date differs.
+
+    Every task document repeats its template, so without that test each load would touch every
+    template and ``updated_at`` would say nothing. One row per template.
+    """
     return load_entity(Site(spark, data_dir, settings), catalog.TASK_TEMPLATES)
 
 
 def external_link_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert the links sent to policyholders into the external links table and return it."""
+    """Upsert the links sent to policyholders into the external links table and return it.
+
+    One row per link, with the task that it opens and how it was sent. The history is loaded first
+    and the rest merged into it. Within each part a column takes its last known value; the second
+    part then overwrites a stored row but for ``created_at``.
+    """
     return load_entity(Site(spark, data_dir, settings), catalog.EXTERNAL_LINKS)
 
 
 def video_session_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert each project's video session into the video table and return it."""
+    """Upsert each project's video session into the video table and return it.
+
+    A report may list the sessions of other projects too, so the project's own is preferred to the
+    first. One row per session. The history is loaded first and the rest merged into it. Within each
+    part a column takes its last known value; the second part then overwrites a stored row but for
+    ``created_at``.
+    """
     return load_entity(Site(spark, data_dir, settings), catalog.VIDEO_SESSIONS)
 
 
 def entity_retry_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag the entity rows of each task document as JSON records that a write can be retried from."""
+    """Tag the entity rows of each task document as JSON records of one common shape.
+
+    A task document yields rows for three tables. As (type, id, JSON) records they fit one retry
+    queue, from which a failed write can be repeated without asking the API again.
+    """
     shapes = {
         catalog.TASKS: rows.task_columns(),
         catalog.TASK_TEMPLATES: rows.template_columns(),

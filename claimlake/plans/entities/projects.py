@@ -1,53 +1,71 @@
 """What platform events add to the projects table, and which projects it still lacks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import is_true
+from claimlake.functions.expressions import is_true, named
 from claimlake.functions.text import clean
-from claimlake.operators.frames import split_rejected
 from claimlake.operators.keyed import last_known_values
 from claimlake.operators.merge import MergeRule
 from claimlake.plans.entities.catalog import PROJECTS
 from claimlake.plans.entities.loads import load_entity
 from claimlake.plans.platform import kinds
 from claimlake.plans.platform.api import good_responses
-from claimlake.plans.platform.events import check_messages, read_tasks
+from claimlake.plans.platform.events import ENRICHMENT_TASKS, identified, parse_events, read_tasks
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, FETCH_ORDER, PLATFORM_MESSAGES, PROJECT_DOCUMENTS
 from claimlake.sources.instalments import stamped
+from claimlake.streaming.microbatch import MicroBatch, single_batch
 
-PARTIAL_UPDATE = MergeRule(PROJECTS.keys, skip_nulls=True)
+# The projects table, written so that what an update lacks stays as it is.
+PATCHED_PROJECTS = replace(PROJECTS.table, merge=MergeRule(PROJECTS.keys, skip_nulls=True))
 UPDATING_KINDS = (kinds.FILE_NAME_ADDED, *kinds.PROJECT_UPDATE_KINDS)
 
 
+def _event_values() -> dict[str, Column]:
+    """The columns that events set; each is null for the kinds that leave it alone."""
+    kind, at = F.col("event_type"), F.col("enqueued_at")
+    return {
+        "master_file_name": F.when(kind == kinds.FILE_NAME_ADDED, F.col("master_file_name")),
+        "policyholder_invited_at": F.when(kind == kinds.POLICYHOLDER_INVITED, at),
+        "policyholder_joined_at": F.when(kind == kinds.POLICYHOLDER_JOINED, at),
+        "xa_autolink_fail": F.when(kind == kinds.AUTO_LINK_FAILED, True),
+        "xa_autolink_fail_at": F.when(kind == kinds.AUTO_LINK_FAILED, at),
+    }
+
+
 def partial_updates(tasks: DataFrame) -> DataFrame:
     """One sparse row per project with the last value that its events set for each column."""
-    kind, at = F.col("event_type"), F.col("enqueued_at")
-    updates = tasks.where(kind.isin(*UPDATING_KINDS)).select(
-        *ARRIVAL,
-        "project_id",
-        F.when(kind == kinds.FILE_NAME_ADDED, F.col("master_file_name")).alias("master_file_name"),
-        F.when(kind == kinds.POLICYHOLDER_INVITED, at).alias("policyholder_invited_at"),
-        F.when(kind == kinds.POLICYHOLDER_JOINED, at).alias("policyholder_joined_at"),
-        F.when(kind == kinds.AUTO_LINK_FAILED, True).alias("xa_autolink_fail"),
-        F.when(kind == kinds.AUTO_LINK_FAILED, at).alias("xa_autolink_fail_at"),
-    )
+    events = tasks.where(F.col("event_type").isin(*UPDATING_KINDS))
+    updates = events.select(*ARRIVAL, "project_id", *named(_event_values()))
     return last_known_values(updates, PROJECTS.keys, ARRIVAL)
 
 
+def _update_projects(tasks: DataFrame, batch: MicroBatch) -> None:
+    batch.emit(PATCHED_PROJECTS, stamped(partial_updates(tasks), batch.now))
+
+
+PROJECT_UPDATER = ENRICHMENT_TASKS.consumer("project-updater", _update_projects)
+
+
 def project_event_updates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Apply what events say about a project to its stored row, blanking nothing they omit."""
+    """Apply what events say about a project to its stored row, blanking nothing they omit.
+
+    Invitations, joins, failed links and new file names reach the table only as events. The last
+    event to set a column wins, and a project that is not stored yet is inserted. Returns one row
+    per project with a few stored columns and those that events set.
+    """
     site = Site(spark, data_dir, settings)
     load_entity(site, PROJECTS)
-    updates = partial_updates(read_tasks(site, *UPDATING_KINDS))
-    table = site.table(PROJECTS.table)
-    table.merge(stamped(updates, settings.now()), PARTIAL_UPDATE)
-    updated = updates.drop("project_id").columns
-    return table.read().select("project_id", "project_number", "status", "primary_email", *updated)
+    with single_batch(site, "project-event-updates") as batch:
+        _update_projects(read_tasks(site, *UPDATING_KINDS), batch)
+    shown = ("project_id", "project_number", "status", "primary_email")
+    return site.table(PROJECTS.table).read().select(*shown, *_event_values())
 
 
 def projects_to_fetch(
@@ -55,20 +73,21 @@ def projects_to_fetch(
 ) -> DataFrame:
     """List the projects that events mention but that were not yet stored at the cutover.
 
-    Fetching from this list asks the API once per project instead of once per event.
+    Fetching from this list asks the API once per project instead of once per event. Each row
+    also says whether the API has since been ``found`` to know the project.
     """
-    events, _ = split_rejected(
-        check_messages(PLATFORM_MESSAGES.read(spark, data_dir), settings.now())
-    )
+    events = identified(parse_events(PLATFORM_MESSAGES.read(spark, data_dir)), settings.now())
     mentioned = events.groupBy("project_id").agg(
         F.count("*").alias("event_count"), F.min("enqueued_at").alias("first_enqueued_at")
     )
-    fetched = good_responses(PROJECT_DOCUMENTS.read(spark, data_dir)).groupBy("project_id").agg(
+    documents = good_responses(PROJECT_DOCUMENTS.read(spark, data_dir))
+    fetched = documents.groupBy("project_id").agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max_by("project.project_number", F.struct(*FETCH_ORDER)).alias("project_number"),
     )
     stored = is_true(F.col("first_fetched_at") < settings.cutover)
-    return mentioned.join(fetched, "project_id", "left").where(~stored).select(
+    missing = mentioned.join(fetched, "project_id", "left").where(~stored)
+    return missing.select(
         *mentioned.columns,
         F.col("first_fetched_at").isNotNull().alias("found"),
         clean("project_number").alias("project_number"),

@@ -13,7 +13,11 @@ from claimlake.sources.inputs import FETCH_ORDER
 
 Columns = dict[str, Column]
 
-CONTACT_COLUMNS = ("origin fetch_id position fetched_at project_id contact_email contact_type first_name last_name " "phone_number phone_country_code is_primary_contact master_file_name task_assignment_id").split()
+CONTACT_COLUMNS = (
+    "origin fetch_id position fetched_at project_id contact_email contact_type first_name "
+    "last_name phone_number phone_country_code is_primary_contact master_file_name "
+    "task_assignment_id"
+).split()
 # The fields of a video session in a listing.
 VIDEO_FIELDS = (
     "videoCollaborationId id claimId claimNumber claimRepFirstName claimRepLastName "

@@ -39,7 +39,7 @@ def _write_videos(listings: DataFrame, batch: MicroBatch) -> None:
 
 
 ENTITY_WRITERS = (
-    Worker("project-entity-writer", PROJECT_DOCUMENTS, _write_projects),
-    Worker("task-entity-writer", TASK_DOCUMENTS, _write_tasks),
-    Worker("video-entity-writer", PROJECT_LISTINGS, _write_videos),
+    Worker("project-entity-writer", PROJECT_DOCUMENTS, _write_projects, needs_order=True),
+    Worker("task-entity-writer", TASK_DOCUMENTS, _write_tasks, needs_order=True),
+    Worker("video-entity-writer", PROJECT_LISTINGS, _write_videos, needs_order=True),
 )

@@ -6,44 +6,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import first_match
+from claimlake.functions.file_types import name_extension
 from claimlake.functions.identifiers import uuid5
 from claimlake.functions.redaction import redact_url
 from claimlake.functions.text import non_empty, or_text, render
-from claimlake.functions.urls import url_path, url_verdict
+from claimlake.functions.urls import url_pieces, url_verdict
 from claimlake.operators.frames import computed_once, split_rejected
-from claimlake.operators.messages import as_messages, from_messages
-from claimlake.plans.estimates.ingest import ENRICHMENT_TASKS, TASK_SCHEMA, read_tasks
+from claimlake.plans.estimates.ingest import ENRICHMENT_TASKS, read_tasks
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import POSITION
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch, single_batch
-from claimlake.streaming.workers import Worker
+from claimlake.streaming.topics import Topic
 
-DOWNLOAD_TASKS = TableSpec("estimate/download_tasks")
-REFUSED_URLS = TableSpec("estimate/refused_urls")
-
-MEDIA_ID_NAMESPACE = uuid.UUID("63b5635e-4ed0-53e3-9381-ab45f5a83235")
-DOWNLOAD_TASK_SCHEMA = """
+DOWNLOAD_TASKS = Topic(
+    "estimate-downloads-pending",
+    key="trace_id",
+    schema="""
     partition_id bigint, msg_offset bigint, position int, trace_id string, media_id string,
     attachment_url string, blob_path string, file_type string, status_subtype string,
     assignment_id string, estimate_version string, original_timestamp timestamp, retry_count int
-"""
+    """,
+)
+REFUSED_URLS = TableSpec("estimate/refused_urls")
+
+MEDIA_ID_NAMESPACE = uuid.UUID("63b5635e-4ed0-53e3-9381-ab45f5a83235")
 
 
 def check_attachments(tasks: DataFrame) -> DataFrame:
-    """One row per attachment link, with a ``reason`` if it must not be downloaded."""
+    """One row per attachment link with its ``path``, and a ``reason`` if it must not be fetched."""
     links = tasks.select("*", F.posexplode("attachments").alias("index", "attachment_url"))
-    judged = computed_once(
-        links.drop("attachments"),
-        verdict=url_verdict("attachment_url"),
-        path=url_path("attachment_url"),
-    )
+    cut = computed_once(links.drop("attachments"), pieces=url_pieces("attachment_url"))
+    judged = cut.withColumns({"verdict": url_verdict("pieces"), "path": F.col("pieces.path")})
     reason = first_match(
         (F.col("verdict") != "ok", F.col("verdict")),
         (F.col("path").endswith("."), "empty_extension"),
     )
-    return judged.withColumns({"position": F.col("index") + 1, "reason": reason})
+    placed = judged.withColumns({"position": F.col("index") + 1, "reason": reason})
+    return placed.drop("index", "pieces", "verdict")
 
 
 def _name_tag() -> Column:
@@ -61,7 +62,7 @@ def download_tasks(allowed: DataFrame) -> DataFrame:
     """Give each allowed link a media id that reruns reproduce, and its place in the lake."""
     file_name = or_text(non_empty(F.substring_index("path", "/", -1)), "unknown")
     stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
-    extension = F.when(F.col("file_name").contains("."), F.substring_index("file_name", ".", -1))
+    extension = name_extension("file_name")
     blob_path = F.concat(
         render("{status_subtype}/{assignment_id}/{trace_id}/{assignment_id}_"),
         _name_tag(),
@@ -85,20 +86,13 @@ def download_tasks(allowed: DataFrame) -> DataFrame:
 
 def _enrich(tasks: DataFrame, batch: MicroBatch) -> None:
     allowed, refused = split_rejected(batch.cache(check_attachments(tasks.drop("event_id"))))
-    batch.emit(
-        DOWNLOAD_TASKS,
-        as_messages(download_tasks(allowed), "estimate-downloads-pending", "trace_id"),
-    )
+    DOWNLOAD_TASKS.publish(batch, download_tasks(allowed))
     without_user = F.regexp_replace("attachment_url", r"://[^/?#]*@", "://")
     safe_url = redact_url(without_user).alias("safe_url")
     batch.emit(REFUSED_URLS, refused.select(*POSITION, "position", "trace_id", safe_url, "reason"))
 
 
-def _enrich_messages(messages: DataFrame, batch: MicroBatch) -> None:
-    _enrich(from_messages(messages, TASK_SCHEMA), batch)
-
-
-ENRICHER = Worker("estimate-enricher", ENRICHMENT_TASKS, _enrich_messages)
+ENRICHER = ENRICHMENT_TASKS.consumer("estimate-enricher", _enrich)
 
 
 def estimate_download_tasks(
@@ -111,4 +105,4 @@ def estimate_download_tasks(
     site = Site(spark, data_dir, settings)
     with single_batch(site, "estimate-download-tasks") as batch:
         _enrich(read_tasks(spark, data_dir), batch)
-    return from_messages(site.table(DOWNLOAD_TASKS).read(), DOWNLOAD_TASK_SCHEMA)
+    return DOWNLOAD_TASKS.read(site)

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from claimlake.functions.expressions import first_match
 from claimlake.functions.text import non_empty
 from claimlake.functions.times import utc_date, whole_second_time
-from claimlake.operators.frames import split_rejected, with_json_fields
-from claimlake.plans.quarantine import quarantine_messages, unreadable_body_rules
+from claimlake.operators.frames import computed_once
+from claimlake.operators.parsing import with_json_fields
+from claimlake.plans.quarantine import (
+    accepted,
+    quarantine_messages,
+    unreadable_body_rules,
+    with_rejected_message,
+)
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ESTIMATE_MESSAGES, POSITION
-from claimlake.sources.tables import BatchId, TableSpec
+from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import Worker, drain
 
@@ -73,21 +79,17 @@ def filled_attachments() -> Column:
     return F.coalesce(F.filter("attachments", lambda url: url != ""), F.array())
 
 
-def check_events(messages: DataFrame, payload: Sequence[str] = tuple(PAYLOAD_FIELDS)) -> DataFrame:
-    """Parse messages for the event table; those that it cannot take get a ``reason``."""
+def flatten_messages(
+    messages: DataFrame, payload: Sequence[str] = tuple(PAYLOAD_FIELDS)
+) -> DataFrame:
+    """The event table's columns for each message; one that it cannot take gets a ``reason``."""
     envelope = ("type", "version", "sent_at", "trace_id", "event_id", "other_event_id")
     parsed = with_event_fields(messages, *envelope, *payload)
+    timed = computed_once(parsed, ingested_at=whole_second_time("sent_at"))
     reason = first_match(*unreadable_body_rules(), (F.col("ingested_at").isNull(), "bad_time"))
-    return parsed.withColumn("ingested_at", whole_second_time("sent_at")).withColumn(
-        "reason", reason
-    )
-
-
-def event_rows(checked: DataFrame) -> DataFrame:
-    """The event table's rows for all checked messages that have a readable time."""
-    payload = [name for name in PAYLOAD_FIELDS if name in checked.columns]
     joined = non_empty(F.array_join(F.array_remove("attachments", ""), ",")).alias("attachments")
-    return checked.where(F.col("ingested_at").isNotNull()).select(
+    return with_rejected_message(
+        timed.withColumn("reason", reason),
         *POSITION,
         "enqueued_at",
         "type",
@@ -104,22 +106,24 @@ def event_rows(checked: DataFrame) -> DataFrame:
 
 def read_events(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
     """The event table's rows straight from the raw log, with only the named payload columns."""
-    return event_rows(check_events(ESTIMATE_MESSAGES.read(spark, data_dir), payload))
+    return accepted(flatten_messages(ESTIMATE_MESSAGES.read(spark, data_dir), payload))
 
 
-def append_events(site: Site, messages: DataFrame, load: BatchId) -> None:
-    """Add a recorded stretch of the raw log to the event table, without a stream."""
-    rows = event_rows(check_events(messages)).withColumn("created_at", F.lit(site.settings.now()))
-    site.table(EVENT_TABLE).append(rows, load)
+def backfill_rows(site: Site) -> DataFrame:
+    """Whole rows for the event table from all of the raw log, to be loaded without a stream."""
+    events = read_events(site.spark, site.data_dir, *PAYLOAD_FIELDS)
+    return events.withColumn("created_at", F.lit(site.settings.now()))
 
 
-def _write_events(messages: DataFrame, batch: MicroBatch) -> None:
-    checked = batch.cache(check_events(messages))
-    batch.emit(EVENT_TABLE, event_rows(checked).withColumn("created_at", F.lit(batch.now)))
-    quarantine_messages(batch, split_rejected(checked)[1])
+def _write_events(flattened: DataFrame, batch: MicroBatch) -> None:
+    flattened = batch.cache(flattened)
+    quarantine_messages(batch, flattened)
+    batch.emit(EVENT_TABLE, accepted(flattened).withColumn("created_at", F.lit(batch.now)))
 
 
-EVENT_WRITER = Worker("estimate-event-writer", ESTIMATE_MESSAGES, _write_events)
+EVENT_WRITER = Worker(
+    "estimate-event-writer", ESTIMATE_MESSAGES, _write_events, prepare=flatten_messages
+)
 
 
 def estimate_event_table_load(

@@ -1,58 +1,76 @@
 """From raw estimate events to enrichment tasks: validate, skip, drop repeats."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import first_match, is_true
+from claimlake.functions.expressions import first_match
 from claimlake.functions.identifiers import uuid5
-from claimlake.functions.text import is_blank, trimmed
+from claimlake.functions.text import clean
 from claimlake.functions.times import DAY, iso_time
-from claimlake.operators.frames import checkpointed, split_rejected, stacked
-from claimlake.operators.messages import as_messages, from_messages
+from claimlake.operators.frames import checkpointed
 from claimlake.operators.repeats import drop_repeats
 from claimlake.plans.estimates.events import event_kind, filled_attachments, with_event_fields
-from claimlake.plans.quarantine import quarantine_messages, unreadable_body_rules
+from claimlake.plans.quarantine import (
+    accepted,
+    quarantine_messages,
+    unreadable_body_rules,
+    with_rejected_message,
+)
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, ESTIMATE_MESSAGES, POSITION
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.memory import without_recent_repeats
 from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.topics import Topic
 from claimlake.streaming.workers import Worker, drain
 
-ENRICHMENT_TASKS = TableSpec("estimate/enrichment_tasks")
+ENRICHMENT_TASKS = Topic(
+    "estimate-enrichment-pending",
+    key="trace_id",
+    schema="""
+    partition_id bigint, msg_offset bigint, enqueued_at timestamp, trace_id string,
+    event_id string, status_subtype string, assignment_id string, estimate_version string,
+    attachments array<string>, original_timestamp timestamp, retry_count int
+    """,
+)
 INGEST_COUNTS = TableSpec("estimate/ingest_counts")
 
 REPEAT_HORIZON = DAY
 EVENT_ID_NAMESPACE = uuid.UUID("b8ec3745-17c7-5a5a-afbd-9b81a1a71824")
-TASK_SCHEMA = """
-    partition_id bigint, msg_offset bigint, enqueued_at timestamp, trace_id string,
-    event_id string, status_subtype string, assignment_id string, estimate_version string,
-    attachments array<string>, original_timestamp timestamp, retry_count int
-"""
 _TASK_FIELDS = ("sent_at", "estimate_version", "attachments")
 
 
 def check_messages(messages: DataFrame, *fields: str) -> DataFrame:
     """Add the trimmed type and trace id, any further ``fields``, and a ``reason`` if invalid."""
     parsed = with_event_fields(messages, "type", "trace_id", "other_trace_id", *fields)
-    trace_id = F.coalesce("trace_id", "other_trace_id")
+    ids = {"type": clean("type"), "trace_id": clean(F.coalesce("trace_id", "other_trace_id"))}
     reason = first_match(
         *unreadable_body_rules(),
-        (is_blank("type"), "missing_type"),
-        (is_blank(trace_id), "missing_id"),
-    )
-    return parsed.withColumns(
-        {"type": trimmed("type"), "trace_id": trimmed(trace_id), "reason": reason}
+        (F.col("type").isNull(), "missing_type"),
+        (F.col("trace_id").isNull(), "missing_id"),
     )
+    return parsed.withColumns(ids).withColumn("reason", reason)
+
+
+def parse_events(messages: DataFrame, fields: Sequence[str] = _TASK_FIELDS) -> DataFrame:
+    """What decides whether each message is kept, and the given further fields of it."""
+    checked = check_messages(messages, "assignment_id", *fields)
+    return with_rejected_message(checked, *ARRIVAL, "trace_id", "type", "assignment_id", *fields)
 
 
-def candidates(checked: DataFrame, *fields: str) -> DataFrame:
+def candidates(parsed: DataFrame) -> DataFrame:
     """Valid events that name an assignment. The others never count as seen."""
-    has_work = F.col("reason").isNull() & (F.col("assignment_id") != "")
-    return checked.where(has_work).select(*ARRIVAL, "trace_id", *fields)
+    return accepted(parsed).where(F.col("assignment_id") != "")
+
+
+def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trace id and position of every candidate in the raw log, repeats included."""
+    parsed = parse_events(ESTIMATE_MESSAGES.read(spark, data_dir), fields=())
+    return candidates(parsed).select(*ARRIVAL, "trace_id")
 
 
 def as_tasks(events: DataFrame, *extra: str) -> DataFrame:
@@ -73,8 +91,7 @@ def as_tasks(events: DataFrame, *extra: str) -> DataFrame:
 
 def enrichment_tasks(messages: DataFrame, *extra: str) -> DataFrame:
     """The ingester's tasks for a whole log at once, with any ``extra`` payload fields."""
-    fields = ("assignment_id", *_TASK_FIELDS, *extra)
-    events = checkpointed(candidates(check_messages(messages, *fields), "type", *fields))
+    events = checkpointed(candidates(parse_events(messages, (*_TASK_FIELDS, *extra))))
     return as_tasks(drop_repeats(events, "trace_id", ARRIVAL, REPEAT_HORIZON), *extra)
 
 
@@ -82,43 +99,35 @@ def read_tasks(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return enrichment_tasks(ESTIMATE_MESSAGES.read(spark, data_dir), *extra)
 
 
-def _counts(checked: DataFrame, kept: DataFrame) -> DataFrame:
-    outcome = first_match(
+def _counts(parsed: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row that says what became of a batch's messages."""
+    fate = first_match(
         (F.col("reason").isNotNull(), "invalid"),
-        (~is_true(F.col("assignment_id") != ""), "skipped"),
-        default="candidate",
-    )
-    outcomes = stacked(
-        [checked.select(outcome.alias("is")), kept.select(F.lit("kept").alias("is"))]
-    )
-    invalid, skipped, candidate, kept_count = (
-        F.count_if(F.col("is") == name) for name in ("invalid", "skipped", "candidate", "kept")
-    )
-    return outcomes.agg(
-        kept_count.alias("kept"),
-        skipped.alias("skipped"),
-        (candidate - kept_count).alias("repeated"),
-        invalid.alias("invalid"),
+        (F.col("assignment_id") != "", "candidate"),
+        default="skipped",
     )
+    fates = parsed.select(fate.alias("fate")).union(kept.select(F.lit("kept")))
 
+    def count(name: str) -> Column:
+        return F.count_if(F.col("fate") == name)
 
-def _ingest(messages: DataFrame, batch: MicroBatch) -> None:
-    fields = ("assignment_id", *_TASK_FIELDS)
-    checked = check_messages(messages, *fields)
-    # Only rejected messages still need their body, so the others do not cache theirs.
-    checked = batch.cache(
-        checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    )
-    events = candidates(checked, "type", *fields)
-    kept = without_recent_repeats(batch, events, "trace_id", ARRIVAL, REPEAT_HORIZON)
-    batch.emit(
-        ENRICHMENT_TASKS, as_messages(as_tasks(kept), "estimate-enrichment-pending", "trace_id")
+    return fates.agg(
+        *(count(name).alias(name) for name in ("kept", "skipped", "invalid")),
+        (count("candidate") - count("kept")).alias("repeated"),
     )
-    batch.emit(INGEST_COUNTS, _counts(checked, kept).withColumn("batch_id", F.lit(batch.id.number)))
-    quarantine_messages(batch, split_rejected(checked)[1])
 
 
-INGESTER = Worker("estimate-ingester", ESTIMATE_MESSAGES, _ingest)
+def _ingest(parsed: DataFrame, batch: MicroBatch) -> None:
+    parsed = batch.cache(parsed)
+    quarantine_messages(batch, parsed)
+    kept = without_recent_repeats(batch, candidates(parsed), "trace_id", ARRIVAL, REPEAT_HORIZON)
+    ENRICHMENT_TASKS.publish(batch, as_tasks(kept))
+    batch.emit(INGEST_COUNTS, _counts(parsed, kept).withColumn("batch_id", F.lit(batch.id.number)))
+
+
+INGESTER = Worker(
+    "estimate-ingester", ESTIMATE_MESSAGES, _ingest, prepare=parse_events, needs_order=True
+)
 
 
 def estimate_event_ingest(
@@ -131,4 +140,4 @@ def estimate_event_ingest(
     """
     site = Site(spark, data_dir, settings)
     drain(site, INGESTER)
-    return from_messages(site.table(ENRICHMENT_TASKS).read(), TASK_SCHEMA)
+    return ENRICHMENT_TASKS.read(site)

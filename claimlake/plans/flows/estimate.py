@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators.frames import stacked
+from claimlake.functions.expressions import named
+from claimlake.operators.frames import constant_rows, stacked
 from claimlake.plans.estimates import downloads, events, ingest
 from claimlake.plans.transfers import inventories, routing
 from claimlake.settings import DEFAULTS, Settings
@@ -25,8 +26,8 @@ def account_for_outputs(site: Site) -> DataFrame:
     task_file = F.get_json_object("body", "$.media_id")
     outputs = {
         "event_table": (events.EVENT_TABLE, F.col("trace_id")),
-        "enrichment_tasks": (ingest.ENRICHMENT_TASKS, F.col("msg_key")),
-        "download_tasks": (downloads.DOWNLOAD_TASKS, task_file),
+        "enrichment_tasks": (ingest.ENRICHMENT_TASKS.table, F.col("msg_key")),
+        "download_tasks": (downloads.DOWNLOAD_TASKS.table, task_file),
         "retries": (routing.retries_table("estimate"), task_file),
         "dead_letters": (
             routing.dead_letters_table("estimate"),
@@ -35,20 +36,22 @@ def account_for_outputs(site: Site) -> DataFrame:
         "inventory": (inventories.INVENTORY, F.col("media_id")),
         "failed_attachments": (inventories.FAILED_ATTACHMENTS, F.col("media_id")),
     }
-    return stacked(
-        site.table(spec).read().agg(
-            F.lit(name).alias("output_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(identifier).alias("distinct_ids"),
-        )
-        for name, (spec, identifier) in outputs.items()
-    )
+    rows = [constant_rows(site.spark, [(name,) for name in outputs], "output_name string")]
+    for name, (spec, identifier) in outputs.items():
+        columns = {"output_name": F.lit(name), "stored": F.lit(True), "id": identifier}
+        rows.append(site.table(spec).read().select(*named(columns)))
+    counts = {"row_count": F.count("stored"), "distinct_ids": F.count_distinct("id")}
+    return stacked(rows).groupBy("output_name").agg(*named(counts))
 
 
 def estimate_flow_end_to_end(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the estimate flow through a stop and a restart, then count what each output holds."""
+    """Run the estimate flow through a stop and a restart, then count what each output holds.
+
+    The workers get the input up to the cutover, stop, and resume with the rest. The seven counts
+    equal those of an unbroken run only if no row was lost or written twice.
+    """
     site = Site(spark, data_dir, settings)
     drain_with_restart(site, ESTIMATE_FLOW)
     return account_for_outputs(site)

@@ -35,7 +35,7 @@ def account_for_projects(site: Site) -> DataFrame:
     rows = stacked(
         [
             shares(events.EVENT_TABLE, events_stored=one),
-            shares(events.ENRICHMENT_TASKS, in_body, events_kept=one),
+            shares(events.ENRICHMENT_TASKS.table, in_body, events_kept=one),
             shares(
                 enrichment.OUTCOMES,
                 enriched=one_if("succeeded"),
@@ -43,7 +43,7 @@ def account_for_projects(site: Site) -> DataFrame:
                 skipped=one_if("skipped"),
             ),
             shares(media.MEDIA_TABLE, media_rows=one),
-            shares(media.DOWNLOAD_TASKS, in_body, download_tasks=one),
+            shares(media.DOWNLOAD_TASKS.table, in_body, download_tasks=one),
             shares(inventories.PLATFORM_ATTACHMENTS, files_stored=one, bytes_stored=F.col("bytes")),
         ]
     )
@@ -54,7 +54,11 @@ def account_for_projects(site: Site) -> DataFrame:
 def platform_flow_end_to_end(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the platform flow through a stop and a restart, then account for each project."""
+    """Run the platform flow through a stop and a restart, then account for each project.
+
+    One row per project follows its events from the raw log to the stored files. Its enriched,
+    failed and skipped events add up to those kept, with or without the stop.
+    """
     site = Site(spark, data_dir, settings)
     drain_with_restart(site, PLATFORM_FLOW)
     return account_for_projects(site)

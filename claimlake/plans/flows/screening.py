@@ -43,32 +43,32 @@ def malformed_letters(rejected: DataFrame, domain: str) -> DataFrame:
     )
 
 
-def _screener(
-    domain: str, source: Source, check: Callable[[DataFrame, MicroBatch], DataFrame]
-) -> Worker:
-    def screen(messages: DataFrame, batch: MicroBatch) -> None:
-        checked = batch.cache(check(messages, batch).select(*MESSAGE_COLUMNS, "reason"))
-        passed, rejected = split_rejected(checked)
+def _screener(domain: str, source: Source, check: Callable[[DataFrame], DataFrame]) -> Worker:
+    def judge(messages: DataFrame) -> DataFrame:
+        return check(messages).select(*MESSAGE_COLUMNS, "reason")
+
+    def screen(judged: DataFrame, batch: MicroBatch) -> None:
+        passed, rejected = split_rejected(batch.cache(judged))
         batch.emit(screened_table(domain), passed)
         batch.emit(malformed_table(domain), malformed_letters(rejected, domain))
 
-    return Worker(f"{domain}-screener", source, screen)
+    return Worker(f"{domain}-screener", source, screen, prepare=judge)
 
 
 SCREENERS = {
-    "estimate": _screener(
-        "estimate", ESTIMATE_MESSAGES, lambda rows, _: estimates.check_messages(rows)
-    ),
-    "platform": _screener(
-        "platform", PLATFORM_MESSAGES, lambda rows, batch: platform.check_messages(rows, batch.now)
-    ),
+    "estimate": _screener("estimate", ESTIMATE_MESSAGES, estimates.check_messages),
+    "platform": _screener("platform", PLATFORM_MESSAGES, platform.check_messages),
 }
 
 
 def malformed_message_quarantine(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Screen both raw streams and return the messages sent to dead letters, with the reason."""
+    """Screen both raw streams and return the messages sent to dead letters, with the reason.
+
+    No retry can mend a message that cannot be parsed or lacks its type or id, so it must not block
+    its partition. All other messages pass on unchanged.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, *SCREENERS.values())
     letters = stacked(site.table(malformed_table(domain)).read() for domain in SCREENERS)

@@ -105,7 +105,11 @@ def answer_rows(forms: DataFrame) -> DataFrame:
 
 
 def form_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the current form of every task into one typed row per answer."""
+    """Unnest the current form of every task into one typed row per answer.
+
+    Answers that say yes or no become flags, and keywords in the group or question give each a
+    topic, so that forms of all templates can be analysed together.
+    """
     documents = TASK_DOCUMENTS.read(spark, data_dir)
     return answer_rows(
         current_documents(documents, "assignment_id", {"form_groups": "form_groups"})

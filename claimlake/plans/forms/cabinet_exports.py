@@ -87,7 +87,11 @@ def readable_reports(forms: DataFrame, listings: DataFrame) -> DataFrame:
 def cabinet_readable_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write one JSON report per completed cabinet form; return one row per form and topic."""
+    """Write one JSON report per completed cabinet form; return one row per form and topic.
+
+    The report is for adjusters: it keeps every answer in the order of the form, grouped by part of
+    the kitchen, and has links where the form has bare photo ids.
+    """
     site = Site(spark, data_dir, settings)
     forms = cabinet_forms(
         site.read(TASK_DOCUMENTS), {"date_completed": iso_time("task.date_completed")}

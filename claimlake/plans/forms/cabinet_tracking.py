@@ -1,12 +1,12 @@
 """Tracking each cabinet task from its assignment to its completed form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.text import clean
 from claimlake.functions.times import iso_time
 from claimlake.operators.frames import split_rejected
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.keyed import last_per_key
 from claimlake.operators.merge import latest_wins
 from claimlake.operators.messages import as_messages
@@ -44,44 +44,52 @@ def _current_forms(documents: DataFrame) -> DataFrame:
     return current_documents(documents, "assignment_id", columns)
 
 
-def _track(events: DataFrame, batch: MicroBatch) -> None:
-    tracked = first_deliveries(
-        batch, events.where(F.col("task_id").isin(*CABINET_TEMPLATES)), TASK_EVENTS.identity
-    )
-    checked = tracked.withColumn("reason", unusable_reason(CABINET_TEMPLATES, STATUSES))
-    completes = F.col("reason").isNull() & (F.col("task_status") == COMPLETED)
+def _check_events(events: DataFrame) -> DataFrame:
+    tracked = events.where(F.col("task_id").isin(*CABINET_TEMPLATES))
+    return tracked.withColumn("reason", unusable_reason(CABINET_TEMPLATES, STATUSES))
+
+
+def _completes() -> Column:
+    return F.col("reason").isNull() & (F.col("task_status") == COMPLETED)
 
-    finished = checked.where(completes).select("assignment_id").distinct()
-    forms = batch.cache(
-        _current_forms(batch.site.read(TASK_DOCUMENTS)).join(finished, "assignment_id", "left_semi")
-    )
-    batch.emit(PHOTOS, form_photos(forms, batch.site.read(PROJECT_LISTINGS)))
 
+def _with_forms(events: DataFrame, forms: DataFrame) -> DataFrame:
+    """Give each completion its ``form`` as a struct, or a ``reason`` if there is none."""
     details = with_form_columns(forms.drop("project_id"))
-    packed = details.select(
-        "assignment_id", F.struct(*details.drop("assignment_id").columns).alias("form")
-    )
-    joined = lookup(checked, packed, {"assignment_id": F.when(completes, F.col("assignment_id"))})
-    reason = F.when(completes & F.col("form").isNull(), "no_document").otherwise(F.col("reason"))
-    accepted, rejected = split_rejected(batch.cache(joined.withColumn("reason", reason)))
-    quarantine(batch, rejected.drop("form"))
+    form = F.struct(*details.drop("assignment_id").columns).alias("form")
+    key = {"assignment_id": F.when(_completes(), F.col("assignment_id"))}
+    joined = lookup(events, details.select("assignment_id", form), key)
+    missing = F.when(_completes() & F.col("form").isNull(), "no_document")
+    return joined.withColumn("reason", F.coalesce(missing, "reason"))
 
-    completions = accepted.where(F.col("form").isNotNull()).select(*_EVENT_COLUMNS, "form.*")
-    batch.emit(COMPLETIONS, as_messages(completions, "cabinet-completed", "assignment_id"))
+
+def _submissions(events: DataFrame) -> DataFrame:
     latest = last_per_key(
-        accepted.select(*_EVENT_COLUMNS, "form", *TASK_EVENTS.order),
+        events.select(*_EVENT_COLUMNS, "form", *TASK_EVENTS.order),
         ["assignment_id"],
         TASK_EVENTS.order,
         created_at=F.min("enqueued_at"),
         updated_at=F.max("enqueued_at"),
     )
-    batch.emit(
-        SUBMISSIONS,
-        latest.select(*_EVENT_COLUMNS, "form.*", "created_at", "updated_at", "message_id"),
-    )
+    return latest.select(*_EVENT_COLUMNS, "form.*", "created_at", "updated_at", "message_id")
+
+
+def _track(checked: DataFrame, batch: MicroBatch) -> None:
+    events = first_deliveries(batch, checked, TASK_EVENTS.identity)
+    finished = events.where(_completes()).select("assignment_id")
+    documents = narrowed(batch.site.read(TASK_DOCUMENTS), finished)
+    forms = batch.cache(_current_forms(documents).join(finished.distinct(), "assignment_id"))
+    listings = narrowed(batch.site.read(PROJECT_LISTINGS), forms.select("project_id"))
+    batch.emit(PHOTOS, form_photos(forms, listings))
+
+    usable, rejected = split_rejected(batch.cache(_with_forms(events, forms)))
+    quarantine(batch, rejected.drop("form"))
+    completions = usable.where(F.col("form").isNotNull()).select(*_EVENT_COLUMNS, "form.*")
+    batch.emit(COMPLETIONS, as_messages(completions, "cabinet-completed", "assignment_id"))
+    batch.emit(SUBMISSIONS, _submissions(usable))
 
 
-CABINET_TRACKER = Worker("cabinet-tracker", TASK_EVENTS, _track)
+CABINET_TRACKER = Worker("cabinet-tracker", TASK_EVENTS, _track, prepare=_check_events)
 
 
 def cabinet_task_tracking(

@@ -158,14 +158,22 @@ def with_links(photos: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def cabinet_form_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pivot the answers of each completed cabinet form into its 36 typed columns."""
+    """Pivot the answers of each completed cabinet form into its 36 typed columns.
+
+    One row per form. A question that is answered twice keeps its last answer, and an answer of the
+    wrong type gives null.
+    """
     return with_form_columns(cabinet_forms(TASK_DOCUMENTS.read(spark, data_dir)).drop("project_id"))
 
 
 def cabinet_form_attachments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert the photos of completed cabinet forms, with question and link; return the table."""
+    """Upsert the photos of completed cabinet forms, with question and link; return the table.
+
+    One row per form and photo. A form holds only the ids of its photos, so the links come from the
+    project's listings; a photo that is not listed stays, without a link.
+    """
     site = Site(spark, data_dir, settings)
     table = site.table(PHOTOS)
     table.write(form_photos(cabinet_forms(site.read(TASK_DOCUMENTS)), site.read(PROJECT_LISTINGS)))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import record
 from claimlake.operators.frames import split_rejected
-from claimlake.operators.joins import lookup
-from claimlake.operators.messages import as_messages, from_messages
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.plans.forms.answers import each_answer
 from claimlake.plans.forms.tasks import COMPLETED, MITIGATION_TEMPLATES, unusable_reason
 from claimlake.plans.platform.api import MEDIA_KEY, current_documents, current_media
@@ -19,12 +18,21 @@ from claimlake.sources.inputs import (
     TASK_DOCUMENTS,
     TASK_EVENTS,
 )
-from claimlake.sources.tables import TableSpec
 from claimlake.streaming.memory import first_deliveries
 from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.topics import Topic
 from claimlake.streaming.workers import Worker, drain
 
-SUBMISSIONS = TableSpec("mitigation/submissions")
+SUBMISSIONS = Topic(
+    "mitigation-submissions",
+    key="event_id",
+    schema="""
+    message_id bigint, event_id string, assignment_id string, project_id string, task_id string,
+    task_name string, date_assigned string, date_completed string, master_filename string,
+    type_of_loss string, claim_number string, policy_number string,
+    media array<struct<media_id string, name string, description string, url string>>
+    """,
+)
 
 # Media with these descriptions go with every submission of their project.
 ASSIGNMENT_SHEETS = ("Water Mitigation Assignment", "Fire/Smoke Mitigation Assignment")
@@ -34,29 +42,27 @@ PROJECT_COLUMNS = {
     "claim_number": "project.project_number",
     "policy_number": "project.secondary_number",
 }
-SUBMISSION_SCHEMA = """
-    message_id bigint, event_id string, assignment_id string, project_id string, task_id string,
-    task_name string, date_assigned string, date_completed string, master_filename string,
-    type_of_loss string, claim_number string, policy_number string,
-    media array<struct<media_id string, name string, description string, url string>>
-"""
+_ITEM_FIELDS = {
+    "name": "file_name",
+    "description": "media_description",
+    "url": "full_download_link",
+}
 _EVENT_COLUMNS = ("message_id", "event_id", "assignment_id", "project_id", "task_id", "task_name")
 
 
-def check_events(events: DataFrame, task_documents: DataFrame) -> DataFrame:
-    """Add to each completion its task's dates and photo ids, and to other events a ``reason``."""
+def check_events(events: DataFrame) -> DataFrame:
+    """Give a ``reason`` to every event but the completions of mitigation tasks."""
+    return events.withColumn("reason", unusable_reason(MITIGATION_TEMPLATES, [COMPLETED]))
+
+
+def with_forms(completions: DataFrame, task_documents: DataFrame) -> DataFrame:
+    """Add each task's dates and photo ids as ``form``, or a ``reason`` if it has no document."""
     mentioned = F.flatten(F.array_compact(each_answer(lambda _, answer: answer["media_ids"])))
-    form = record(
-        "task.date_assigned",
-        "task.date_completed",
-        media_ids=F.array_distinct(mentioned).cast("array<string>"),
-    )
+    media_ids = F.array_distinct(mentioned).cast("array<string>")
+    form = record("task.date_assigned", "task.date_completed", media_ids=media_ids)
     forms = current_documents(task_documents, "assignment_id", {"form": form})
-    reason = F.coalesce(
-        unusable_reason(MITIGATION_TEMPLATES, [COMPLETED]),
-        F.when(F.col("form").isNull(), "no_document"),
-    )
-    return lookup(events, forms, ["assignment_id"]).withColumn("reason", reason)
+    reason = F.when(F.col("form").isNull(), "no_document")
+    return lookup(completions, forms, ["assignment_id"]).withColumn("reason", reason)
 
 
 def submissions(
@@ -67,61 +73,52 @@ def submissions(
     The two kinds of media are found by two equi-joins, so a completion is never paired with
     all the files of its project.
     """
-    item = record(
-        "media_id", name="file_name", description="media_description", url="full_download_link"
-    )
-    mentions = completions.select(
-        "message_id", "project_id", F.explode("form.media_ids").alias("media_id")
-    )
-    photos = (
-        lookup(mentions, media, MEDIA_KEY, "inner")
-        .groupBy("message_id")
-        .agg(F.collect_list(item).alias("photos"))
-    )
-    sheets = (
-        media.where(F.col("media_description").isin(*ASSIGNMENT_SHEETS))
-        .groupBy("project_id")
-        .agg(F.collect_list(item).alias("sheets"))
-    )
-    projects = current_documents(project_documents, "project_id", PROJECT_COLUMNS).join(
-        sheets, "project_id", "full"
-    )
-    joined = lookup(completions.join(photos, "message_id", "left"), projects, ["project_id"])
-    relevant = F.sort_array(
-        F.array_union(F.coalesce("photos", F.array()), F.coalesce("sheets", F.array()))
-    )
+    items = F.collect_list(record("media_id", **_ITEM_FIELDS))
+    mentions = completions.withColumn("media_id", F.explode("form.media_ids"))
+    mentioned = lookup(mentions, media, MEDIA_KEY, "inner")
+    photos = mentioned.groupBy("message_id").agg(items.alias("photos"))
+    shared = media.where(F.col("media_description").isin(*ASSIGNMENT_SHEETS))
+    sheets = shared.groupBy("project_id").agg(items.alias("sheets"))
+
+    projects = current_documents(project_documents, "project_id", PROJECT_COLUMNS)
+    per_project = projects.join(sheets, "project_id", "full")
+    joined = lookup(completions.join(photos, "message_id", "left"), per_project, ["project_id"])
+    relevant = F.array_union(F.coalesce("photos", F.array()), F.coalesce("sheets", F.array()))
     return joined.select(
         *_EVENT_COLUMNS,
         "form.date_assigned",
         "form.date_completed",
         *PROJECT_COLUMNS,
-        relevant.alias("media"),
+        F.sort_array(relevant).alias("media"),
     )
 
 
-def _track(events: DataFrame, batch: MicroBatch) -> None:
-    site = batch.site
-    fresh = first_deliveries(batch, events, TASK_EVENTS.identity)
-    completions, others = split_rejected(
-        batch.cache(check_events(fresh, site.read(TASK_DOCUMENTS)))
-    )
-    quarantine(batch, others.drop("form"))
-    media = batch.cache(
-        current_media(
-            site.read(PROJECT_LISTINGS), "file_name", "media_description", "full_download_link"
-        )
+def _track(checked: DataFrame, batch: MicroBatch) -> None:
+    completed, others = split_rejected(first_deliveries(batch, checked, TASK_EVENTS.identity))
+    tasks = narrowed(batch.site.read(TASK_DOCUMENTS), completed.select("assignment_id"))
+    completions, unknown = split_rejected(batch.cache(with_forms(completed, tasks)))
+    quarantine(batch, others.unionByName(unknown.drop("form")))
+
+    projects, listings = (
+        narrowed(batch.site.read(source), completions.select("project_id"))
+        for source in (PROJECT_DOCUMENTS, PROJECT_LISTINGS)
     )
-    rows = submissions(completions, site.read(PROJECT_DOCUMENTS), media)
-    batch.emit(SUBMISSIONS, as_messages(rows, "mitigation-submissions", "event_id"))
+    media = batch.cache(current_media(listings, *_ITEM_FIELDS.values()))
+    SUBMISSIONS.publish(batch, submissions(completions, projects, media))
 
 
-MITIGATION_TRACKER = Worker("mitigation-tracker", TASK_EVENTS, _track)
+MITIGATION_TRACKER = Worker("mitigation-tracker", TASK_EVENTS, _track, prepare=check_events)
 
 
 def mitigation_task_tracking(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream completed mitigation tasks into submissions with project and media; return them."""
+    """Stream completed mitigation tasks into submissions with project and media; return them.
+
+    A submission gives the contractor all that they need in one message: the claim's numbers, the
+    form's photos and the project's assignment sheets. Every other event is quarantined with the
+    reason why it gave none.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, MITIGATION_TRACKER)
-    return from_messages(site.table(SUBMISSIONS).read(), SUBMISSION_SCHEMA)
+    return SUBMISSIONS.read(site)

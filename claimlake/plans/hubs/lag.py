@@ -40,7 +40,11 @@ def lag_per_partition(snapshots: DataFrame) -> DataFrame:
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each partition's end with each consumer group's checkpoint at every poll."""
+    """Compare each partition's end with each consumer group's checkpoint at every poll.
+
+    One row per poll, partition and group of its hub. A group without a checkpoint there has an
+    unknown lag rather than none, unless the partition is empty.
+    """
     return lag_per_partition(PARTITION_SNAPSHOTS.read(spark, data_dir))
 
 
@@ -80,7 +84,11 @@ def trends(history: DataFrame, length: int = TREND_LENGTH) -> DataFrame:
 
 
 def lag_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the polls that the lag history lacks, and return each group's trend from it."""
+    """Add the polls that the lag history lacks, and return each group's trend from it.
+
+    One row per hub and group with its last 30 totals, which tell a group that is catching up from
+    one that is falling behind.
+    """
     site = Site(spark, data_dir, settings)
     history = site.table(LAG_HISTORY)
     totals = lag_totals(lag_per_partition(site.read(PARTITION_SNAPSHOTS)))
@@ -91,7 +99,10 @@ def lag_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def dead_letter_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report at every poll how many messages each dead-letter hub holds, and its newest one's age."""
+    """Report at every poll how many messages each dead-letter hub holds.
+
+    The age of the newest one tells whether failures are still coming in or just left over.
+    """
     filled = ~F.col("is_empty")
     held = F.greatest(F.when(filled, F.col("end_seq") - F.col("begin_seq")), F.lit(0))
     snapshots = PARTITION_SNAPSHOTS.read(spark, data_dir).where(F.col("hub").contains("dlq"))

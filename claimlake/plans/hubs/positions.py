@@ -27,7 +27,7 @@ _ORDER = ("enqueued_at", "msg_offset")
 def read_logs(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The named message logs as one frame, with the name in ``source``."""
     return stacked(
-        MESSAGE_LOGS[name].read(spark, data_dir).withColumn("source", F.lit(name)) for name in names
+        MESSAGE_LOGS[name].scan(spark, data_dir).withColumn("source", F.lit(name)) for name in names
     )
 
 
@@ -70,7 +70,11 @@ def replay_positions(
 def offsets_at_time(
     spark: SparkSession, data_dir: str, first: datetime = FIRST_REPLAY_TIME, days: int = 32
 ) -> DataFrame:
-    """Find for each day the offsets from which to reprocess both event streams, and the cost."""
+    """Find for each day the offsets from which to reprocess both event streams, and the cost.
+
+    One row per partition and midnight, with the first message from then on and the number to
+    replay. A partition without one is ``at_end`` and gives its last message.
+    """
     return replay_positions(read_logs(spark, data_dir, "estimate", "platform"), first, days)
 
 
@@ -84,7 +88,10 @@ def _sampled(
 
 
 def newest_partition_messages(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show the newest messages of every partition of every topic, for inspection."""
+    """Show the newest messages of every partition of every topic, for inspection.
+
+    Bodies are shown as they are, broken ones too, as those are often what one is looking for.
+    """
     messages = read_logs(spark, data_dir, *MESSAGE_LOGS)
     return _sampled(messages, [F.desc("msg_offset")], count, rank="newest_rank")
 
@@ -100,8 +107,12 @@ def messages_from_time(
 def message_batching(
     spark: SparkSession, data_dir: str, max_size: int = 10, max_age_seconds: int = 6 * HOUR
 ) -> DataFrame:
-    """Group each partition of the estimate stream into list records that close on size or age."""
-    messages = ESTIMATE_MESSAGES.read(spark, data_dir).select("partition_id", *_ORDER)
+    """Group each partition of the estimate stream into list records that close on size or age.
+
+    A receiver that takes lists is called once per record instead of once per message. One row per
+    batch with its offsets and what closed it; every message is in exactly one.
+    """
+    messages = ESTIMATE_MESSAGES.scan(spark, data_dir).select("partition_id", *_ORDER)
     return cut_batches(messages, "partition_id", _ORDER, max_size, max_age_seconds).select(
         "partition_id",
         "batch_no",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions import error_classes as classes
 from claimlake.functions.error_classes import PERMANENT, UNKNOWN, class_by_markers
+from claimlake.functions.json_text import may_mention
 from claimlake.functions.text import as_integer
 from claimlake.plans.logs.records import log_records
 from claimlake.sources.inputs import LOG_LINES
@@ -23,12 +24,19 @@ _FIELDS = {
 
 def _logged_errors(spark: SparkSession, data_dir: str, required: str, *loggers: str) -> DataFrame:
     """Each record, once, that has the ``required`` field and comes from one of the loggers."""
-    records = log_records(LOG_LINES.read(spark, data_dir), _FIELDS).dropna(subset=[required])
+    lines = LOG_LINES.read(spark, data_dir).where(
+        may_mention("line_text", loggers or ["exception"])
+    )
+    records = log_records(lines, _FIELDS).dropna(subset=[required])
     return (records.where(F.col("logger").isin(*loggers)) if loggers else records).distinct()
 
 
 def logged_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class every logged exception by its text and, separately, by its HTTP status."""
+    """Class every logged exception by its text and, separately, by its HTTP status.
+
+    One row per record with an exception. Only a permanent error is not worth a retry, and the two
+    classes are kept apart so that their disagreements can be found.
+    """
     described = F.concat_ws("\n", "error_name", "error_text")
     errors = _logged_errors(spark, data_dir, "error_name")
     return (
@@ -46,7 +54,10 @@ def logged_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class logged table-write failures; a permanent marker outweighs any transient one."""
+    """Class logged table-write failures; a permanent marker outweighs any transient one.
+
+    A schema error that also mentions a connection will still fail on every retry.
+    """
     category = class_by_markers("error_text", classes.TABLE_WRITE_MARKERS, UNKNOWN)
     return _logged_errors(spark, data_dir, "error_text", TABLE_WRITER).select(
         *LOG_LINES.identity, category.alias("category")
@@ -54,7 +65,10 @@ def write_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class logged broker failures by the name of the exception, else by its text."""
+    """Class logged broker failures by the name of the exception, else by its text.
+
+    ``decided_by`` shows which names are missing from the list and rest on guesses from the text.
+    """
     by_text = (
         F.when(
             F.col("logger") == CONSUMER,

@@ -1,15 +1,16 @@
 """Loading and searching log records: the lines of a log file that are JSON objects."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.json_text import json_members, to_json
+from claimlake.functions.json_text import json_members, may_mention, to_json
 from claimlake.functions.times import iso_time
-from claimlake.operators.frames import with_json_fields
 from claimlake.operators.joins import lookup
 from claimlake.operators.keyed import top_per_key
+from claimlake.operators.parsing import with_json_fields
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import LOG_LINES
@@ -43,25 +44,32 @@ def log_records(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     )
 
 
-def log_writer(mapping: Mapping[str, str] = LOG_MAPPING) -> Worker:
-    """A worker that fills the log table; top-level fields without a column go to ``properties``."""
+def table_rows(lines: DataFrame, mapping: Mapping[str, str] = LOG_MAPPING) -> DataFrame:
+    """The log table's columns for each line, and whether it is ``readable``.
+
+    Top-level fields without a column of their own go to the JSON object ``properties``.
+    """
     times = {f"_{name}": name for name in TIME_FIELDS}
     mapped = [*TIME_FIELDS, *(path for path in mapping.values() if "." not in path)]
+    others = F.map_filter(json_members("line_text"), lambda name, _: ~name.isin(mapped))
+    return with_json_fields(lines, "line_text", {**times, **mapping}).select(
+        *LOG_LINES.identity,
+        iso_time(F.coalesce(*times)).alias("logged_at"),
+        *mapping,
+        F.when(F.col("is_object"), to_json(others)).alias("properties"),
+        F.col("is_object").alias("readable"),
+    )
+
 
-    def handle(lines: DataFrame, batch: MicroBatch) -> None:
-        fresh = first_deliveries(batch, lines, LOG_LINES.identity)
-        parsed = batch.cache(with_json_fields(fresh, "line_text", {**times, **mapping}))
-        others = F.map_filter(json_members("line_text"), lambda name, _: ~name.isin(mapped))
-        rows = parsed.where("is_object").select(
-            *LOG_LINES.identity,
-            iso_time(F.coalesce(*times)).alias("logged_at"),
-            *mapping,
-            to_json(others).alias("properties"),
-        )
-        batch.emit(LOG_TABLE, rows)
-        batch.tally(LINE_COUNTS, parsed.withColumnRenamed("is_object", "readable"), ["readable"])
+def _write_records(rows: DataFrame, batch: MicroBatch) -> None:
+    fresh = first_deliveries(batch, rows, LOG_LINES.identity)
+    batch.emit(LOG_TABLE, fresh.where("readable").drop("readable"))
+    batch.tally(LINE_COUNTS, fresh, ["readable"])
 
-    return Worker("log-writer", LOG_LINES, handle)
+
+def log_writer(mapping: Mapping[str, str] = LOG_MAPPING) -> Worker:
+    """A worker that fills the log table through a mapping of columns to dotted paths."""
+    return Worker("log-writer", LOG_LINES, _write_records, partial(table_rows, mapping=mapping))
 
 
 def log_table_load(
@@ -76,16 +84,11 @@ def log_table_load(
     return site.table(LOG_TABLE).read()
 
 
-def file_tails(lines: DataFrame, length: int) -> DataFrame:
-    """The last lines of each file. Only line numbers are ranked; the texts are merely filtered."""
+def tail_starts(lines: DataFrame, length: int) -> DataFrame:
+    """The line at which each file's last ``length`` lines begin. No text is read for this."""
     numbers = lines.select(*LOG_LINES.identity).distinct()
     last = top_per_key(numbers, ["file_path"], [F.desc("line_no")], length, rank="place")
-    starts = last.groupBy("file_path").agg(F.min("line_no").alias("tail_start"))
-    return (
-        lookup(lines, starts, ["file_path"], "inner")
-        .where(F.col("line_no") >= F.col("tail_start"))
-        .drop("tail_start")
-    )
+    return last.groupBy("file_path").agg(F.min("line_no").alias("tail_start"))
 
 
 def log_tail_search(
@@ -101,8 +104,14 @@ def log_tail_search(
     The tail is cut before the filters apply, so the result shows what is going on now. A filter
     that is ``None`` passes every record.
     """
-    lines = file_tails(LOG_LINES.read(spark, data_dir), tail)
-    records = log_records(lines, {name: name for name in ("level", *_SHOWN_FIELDS)})
+    lines = LOG_LINES.scan(spark, data_dir)
+    starts = tail_starts(lines, tail)
+    if level is not None and level.isalnum():
+        lines = lines.where(may_mention("line_text", [level]))
+    tails = lookup(lines, starts, ["file_path"], "inner").where(
+        F.col("line_no") >= F.col("tail_start")
+    )
+    records = log_records(tails, {name: name for name in ("level", *_SHOWN_FIELDS)})
     if level is not None:
         records = records.where(F.col("level") == level)
     if trace_fragment is not None:

@@ -94,7 +94,11 @@ def mapped_partitioned_sink(
     settings: Settings = DEFAULTS,
     mapping: Mapping[str, str] = TASK_HISTORY_MAPPING,
 ) -> DataFrame:
-    """Stream task events through a column mapping into a table by date, and return it."""
+    """Stream task events through a column mapping into a table by date, and return it.
+
+    Fields that the mapping does not name are dropped, and one that the events lack gives nulls. An
+    event with an unreadable time is still stored, without a date.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, history_writer(mapping))
     return site.table(TASK_HISTORY).read()

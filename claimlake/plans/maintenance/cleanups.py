@@ -8,44 +8,50 @@ from claimlake.functions.text import is_blank
 from claimlake.operators.frames import checkpointed
 from claimlake.operators.joins import lookup
 from claimlake.operators.keyed import last_known_values
+from claimlake.operators.merge import MergeRule
 from claimlake.plans.entities.catalog import CONTACTS
 from claimlake.plans.entities.loads import load_entity
-from claimlake.plans.estimates.events import EVENT_TABLE, append_events
+from claimlake.plans.estimates.events import EVENT_TABLE, backfill_rows
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import ARRIVAL, ESTIMATE_MESSAGES, POSITION
-from claimlake.sources.tables import BatchId, Table
+from claimlake.sources.inputs import ARRIVAL, POSITION
+from claimlake.sources.tables import Table
 
 CONTACT_ORDER = ("fetched_at", "origin", "fetch_id", "position")
+DELETE_BY_POSITION = MergeRule(POSITION, when_matched="delete", when_not_matched="do_nothing")
 
 
 def remove_repeated_events(table: Table) -> DataFrame:
     """Leave the earliest event of each trace id in the table; events without an id all stay.
 
-    Returns the table's rows with ``copies_removed``. Only a few columns are aggregated to find
-    the repeated ids; the wide rows merely look their id up in that short list.
+    Returns the table's rows with ``copies_removed``. The repeats are found from a few narrow
+    columns and deleted by position, so files without one are not rewritten, and a run soon
+    after the last touches little but the newest dates.
     """
-    stored = table.read()
     position = F.struct("ingested_at", *ARRIVAL)
-    per_trace = stored.where(~is_blank("trace_id")).groupBy("trace_id").agg(
-        F.min(position).alias("_earliest"), (F.count("*") - 1).alias("copies_removed")
+    traced = table.read().where(~is_blank("trace_id"))
+    per_trace = traced.groupBy("trace_id").agg(
+        F.min(position).alias("earliest"), (F.count("*") - 1).alias("copies_removed")
     )
     repeated = checkpointed(per_trace.where(F.col("copies_removed") > 0))
-    if not repeated.isEmpty():
-        stays = F.col("_earliest").isNull() | (F.col("_earliest") == position)
-        table.replace(lookup(stored, repeated, ["trace_id"]).where(stays).select(*stored.columns))
-    counted = lookup(table.read(), repeated.drop("_earliest"), ["trace_id"])
+    copies = lookup(traced, repeated, ["trace_id"], "inner").where(position != F.col("earliest"))
+    table.merge(copies.select(*POSITION), DELETE_BY_POSITION)
+    counted = lookup(table.read(), repeated.drop("earliest"), ["trace_id"])
     return counted.withColumn("copies_removed", or_zero("copies_removed"))
 
 
 def event_table_daily_dedup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the estimate event table, clean it of repeats, and return the rows that stay."""
+    """Load the estimate event table, clean it of repeats, and return the rows that stay.
+
+    The table's writer only appends, so this runs daily to leave one row per trace id. Readers see
+    the table before or after the clean-up, never in between.
+    """
     site = Site(spark, data_dir, settings)
     table = site.table(EVENT_TABLE)
     if not table.exists():
-        append_events(site, site.read(ESTIMATE_MESSAGES), BatchId("event-backfill", 0))
+        table.append(backfill_rows(site))
     event = (
         "trace_id",
         "ingested_at",
@@ -84,7 +90,10 @@ def compact_contacts(contacts: DataFrame) -> DataFrame:
 def contact_table_dedup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compact the contacts table to one row per project, address and type, and return it."""
+    """Compact the contacts table to one row per project, address and type, and return it.
+
+    Each field keeps its last known value, as no single source of contacts has them all.
+    """
     site = Site(spark, data_dir, settings)
     table = site.table(CONTACTS.table)
     table.replace(compact_contacts(table.read() if table.exists() else load_entity(site, CONTACTS)))

@@ -3,12 +3,18 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators.frames import stacked
+from claimlake.functions.expressions import record
 from claimlake.operators.keyed import last_known_values
-from claimlake.operators.merge import WHEN_MATCHED, WHEN_NOT_MATCHED, MergeRule, merge_rows
+from claimlake.operators.merge import (
+    WHEN_MATCHED,
+    WHEN_NOT_MATCHED,
+    MergeRule,
+    merged_columns,
+    paired,
+)
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import TASK_EVENTS
@@ -25,14 +31,10 @@ MERGED_ASSIGNMENTS = TableSpec("tasks/merged_assignments", partition_by=MODE_COL
 MERGE_EFFECTS = TableSpec("tasks/merge_effects", snapshot=True)
 
 
-def assignment_states(events: DataFrame) -> DataFrame:
-    """The last known status of each assignment, and when it was first seen."""
-    rows = events.select(
-        *TASK_EVENTS.order, "assignment_id", "task_status", "event_id", "task.completed_at"
-    )
-    return last_known_values(
-        rows, ["assignment_id"], TASK_EVENTS.order, created_at=F.min("enqueued_at")
-    )
+def last_states(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last known task status of each key, and when it was first seen."""
+    rows = events.select(*TASK_EVENTS.order, *keys, "task_status", "event_id", "task.completed_at")
+    return last_known_values(rows, keys, TASK_EVENTS.order, created_at=F.min("enqueued_at"))
 
 
 def merge_each_way(
@@ -42,12 +44,14 @@ def merge_each_way(
     preserve: Sequence[str],
     modes: Sequence[tuple[str, str]] = ALL_MODES,
 ) -> DataFrame:
-    """The merged rows and their ``effect`` under each pair of modes, deleted ones included."""
-    return stacked(
-        merge_rows(stored, incoming, MergeRule(tuple(keys), tuple(preserve), *mode), "effect")
-        .withColumns(dict(zip(MODE_COLUMNS, map(F.lit, mode))))
-        for mode in modes
-    )
+    """Every row and its ``effect`` under each pair of modes. The two sides are joined once."""
+    pairs = paired(stored, incoming, keys)
+
+    def outcome(mode: Sequence[str]) -> Column:
+        columns = merged_columns(pairs, MergeRule(tuple(keys), tuple(preserve), *mode), "effect")
+        return record(**dict(zip(MODE_COLUMNS, map(F.lit, mode))), **columns)
+
+    return pairs.select(F.inline(F.array(*map(outcome, modes))))
 
 
 def keyed_merge_modes(
@@ -55,25 +59,25 @@ def keyed_merge_modes(
     data_dir: str,
     settings: Settings = DEFAULTS,
     modes: Sequence[tuple[str, str]] = ALL_MODES,
+    keys: Sequence[str] = ("assignment_id",),
+    preserve: Sequence[str] = ("created_at",),
 ) -> DataFrame:
-    """Merge the later task events into the stored assignments in every way; return each result."""
+    """Merge the later task events into the stored assignments in every way; return each result.
+
+    This shows what each choice for matched and for new rows would do before one is put to work.
+    Every merged table is stored under its two modes, and so are the counts of their effects.
+    """
     site = Site(spark, data_dir, settings)
     events = site.read(TASK_EVENTS)
     history, rest = (
-        assignment_states(events.where(part.covers("enqueued_at")))
+        last_states(events.where(part.covers("enqueued_at")), keys)
         for part in instalments(settings)
     )
     stored = site.table(ASSIGNMENTS)
     stored.write(history)
     with single_batch(site, "keyed-merge-modes") as batch:
-        merged = batch.cache(
-            merge_each_way(stored.read(), rest, ["assignment_id"], ["created_at"], modes)
-        )
-        batch.emit(MERGED_ASSIGNMENTS, merged.where(F.col("effect") != "deleted"))
+        merged = batch.cache(merge_each_way(stored.read(), rest, keys, preserve, modes))
+        batch.emit(MERGED_ASSIGNMENTS, merged.where(~F.col("effect").isin("deleted", "ignored")))
         batch.tally(MERGE_EFFECTS, merged, [*MODE_COLUMNS, "effect"])
-    values = history.drop("assignment_id").columns
-    return (
-        site.table(MERGED_ASSIGNMENTS)
-        .read()
-        .select(*MODE_COLUMNS, "assignment_id", "effect", *values)
-    )
+    columns = (*MODE_COLUMNS, *keys, "effect", *history.drop(*keys).columns)
+    return site.table(MERGED_ASSIGNMENTS).read().select(*columns)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.reading import Filter, latest_time, read_after, read_filtered
-from claimlake.plans.estimates.events import EVENT_TABLE, append_events
+from claimlake.plans.estimates.events import EVENT_TABLE, backfill_rows
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import ESTIMATE_MESSAGES, POSITION, TRANSFER_ATTEMPTS
+from claimlake.sources.inputs import POSITION, TRANSFER_ATTEMPTS
 from claimlake.sources.instalments import instalments
 from claimlake.sources.tables import BatchId
 
@@ -60,10 +60,10 @@ def incremental_event_read(
     an earlier time are therefore not seen: the price of never reading old dates again.
     """
     site = Site(spark, data_dir, settings)
-    table, messages = site.table(EVENT_TABLE), site.read(ESTIMATE_MESSAGES)
+    table, rows = site.table(EVENT_TABLE), backfill_rows(site)
     loads = [BatchId("incremental-event-load", number) for number in range(2)]
     for load, part in zip(loads, instalments(settings)):
-        append_events(site, messages.where(part.covers("enqueued_at")), load)
+        table.append(rows.where(part.covers("enqueued_at")), load)
     watermark = latest_time(table.read_before(loads[1]), "ingested_at")
     events = new_file_events(table.read(), watermark, settings.now().astimezone(UTC).date())
     return events.select(

@@ -1,19 +1,21 @@
 """Evaluating alert rules over the metric history, and gauge rules over the live stream."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import or_zero, record
+from claimlake.functions.expressions import Rule, constants, every_match, or_zero
 from claimlake.functions.times import HOUR, MICROS, MINUTE
-from claimlake.operators.frames import constant_rows, stacked
+from claimlake.operators.frames import checkpointed, constant_rows, stacked
 from claimlake.operators.merge import MergeRule
 from claimlake.operators.runs import run_fragments, sustained_runs
 from claimlake.operators.series import histogram_quantiles, in_blocks, sample_increases
 from claimlake.plans.metrics import signals
 from claimlake.plans.metrics.alert_rules import ALERT_RULES, AlertRule
 from claimlake.plans.metrics.signals import SERIES_KEY, Quantile, Series, SeriesRate, Total
+from claimlake.session import in_parallel
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import METRIC_SAMPLES
@@ -29,7 +31,7 @@ MAX_SAMPLE_GAP = 5 * MINUTE
 EVALUATION_STEP = MINUTE
 
 _BLOCK_SECONDS = HOUR
-_BLOCK_KEY = (*SERIES_KEY, "block")
+_BLOCK_KEY = (*SERIES_KEY, "block_start")
 _PER_SERIES = ("instance_id", "labels")
 
 GAUGE_BLOCKS = TableSpec("alerts/gauge_samples", merge=MergeRule(_BLOCK_KEY))
@@ -48,18 +50,15 @@ def _fragments(
     """Pair each block with the rules that apply to it and find where their conditions hold."""
 
     def described(rule: AlertRule) -> Column:
-        values = {
-            "rule_name": rule.name,
-            "severity": rule.severity,
-            "hold_seconds": rule.hold_minutes * MINUTE,
-        }
-        return record(
-            **{name: F.lit(value) for name, value in (values | rule.condition._asdict()).items()}
+        return constants(
+            rule_name=rule.name,
+            severity=rule.severity,
+            hold_seconds=rule.hold_minutes * MINUTE,
+            **rule.condition._asdict(),
         )
 
-    applying = F.array_compact(F.array(*(F.when(applies(rule), described(rule)) for rule in rules)))
-    paired = blocks.select("*", F.inline(applying))
-    return run_fragments(paired, lambda value: value.between(F.col("low"), F.col("high")), max_gap)
+    ruled = blocks.select("*", F.inline(every_match((applies(r), described(r)) for r in rules)))
+    return run_fragments(ruled, lambda value: value.between(F.col("low"), F.col("high")), max_gap)
 
 
 def _firings(fragments: DataFrame, scope: Sequence[str], max_gap: int) -> DataFrame:
@@ -69,24 +68,20 @@ def _firings(fragments: DataFrame, scope: Sequence[str], max_gap: int) -> DataFr
     )
 
 
-def _gauge_blocks(samples: DataFrame, rules: Rules) -> DataFrame:
-    return in_blocks(
-        signals.points(samples, (rule.signal.metric for rule in rules)), SERIES_KEY, _BLOCK_SECONDS
-    )
+def _gauge_points(samples: DataFrame, rules: Rules) -> DataFrame:
+    return signals.points(samples, (rule.signal.metric for rule in rules))
 
 
 def _gauge_fragments(blocks: DataFrame, rules: Rules) -> DataFrame:
     labelled = signals.with_labels(blocks)
-    return _fragments(
-        labelled, rules, lambda rule: rule.signal.selected(), MAX_SAMPLE_GAP
-    ).drop("label_map")
+    fragments = _fragments(labelled, rules, lambda rule: rule.signal.selected(), MAX_SAMPLE_GAP)
+    return fragments.drop("label_map")
 
 
 def gauge_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     """The firings of rules on the readings of single series."""
-    return _firings(
-        _gauge_fragments(_gauge_blocks(samples, rules), rules), _PER_SERIES, MAX_SAMPLE_GAP
-    )
+    blocks = in_blocks(_gauge_points(samples, rules), SERIES_KEY, _BLOCK_SECONDS)
+    return _firings(_gauge_fragments(blocks, rules), _PER_SERIES, MAX_SAMPLE_GAP)
 
 
 def rate_firings(samples: DataFrame, rules: Rules) -> DataFrame:
@@ -116,38 +111,58 @@ def fleet_firings(samples: DataFrame, rules: Rules) -> DataFrame:
 def latency_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     """The firings of rules on quantiles per instance and subject."""
     scope = ("instance_id", "subject")
-    quantiles = list(dict.fromkeys(rule.signal for rule in rules))
-
-    def evaluate(signal: Quantile) -> DataFrame:
-        buckets = signals.bucket_rates(
-            samples, [signal.metric], signal.minutes * MINUTE, EVALUATION_STEP
-        )
-        labelled = buckets.withColumn("subject", signals.label(signal.subject)).dropna(
-            subset=["subject"]
+    numbers = {rule.signal: number for number, rule in enumerate(rules)}
+
+    def reading(signal: Quantile) -> Rule:
+        in_range = F.col("range_seconds") == signal.minutes * MINUTE
+        described = constants(signal=numbers[signal], share=signal.share)
+        subject = signals.label(signal.subject)
+        return (
+            (F.col("metric_name") == signal.metric) & in_range,
+            described.withField("subject", subject),
         )
-        values = histogram_quantiles(labelled, (*scope, "at"), {"value": signal.share})
-        return values.withColumn("signal", F.lit(quantiles.index(signal)))
 
-    blocks = in_blocks(stacked(map(evaluate, quantiles)), ("signal", *scope), _BLOCK_SECONDS)
-    fragments = _fragments(
-        blocks, rules, lambda rule: F.col("signal") == quantiles.index(rule.signal), EVALUATION_STEP
-    )
+    def applies(rule: AlertRule) -> Column:
+        return F.col("signal") == numbers[rule.signal]
+
+    blocks = signals.labelled_blocks(samples, [(s.metric, s.minutes * MINUTE) for s in numbers])
+    read = blocks.select("*", F.inline(every_match(map(reading, numbers))))
+    keys = ("signal", "share", *scope)
+    buckets = signals.bucket_rates(read, keys, EVALUATION_STEP)
+    values = histogram_quantiles(buckets, (*keys, "at"), {"value": F.col("share")})
+    fragments = _fragments(in_blocks(values, keys, _BLOCK_SECONDS), rules, applies, EVALUATION_STEP)
     return _firings(fragments, scope, EVALUATION_STEP)
 
 
+_EVALUATORS = {
+    Series: gauge_firings,
+    SeriesRate: rate_firings,
+    Total: fleet_firings,
+    Quantile: latency_firings,
+}
+
+
 def all_firings(samples: DataFrame, rules: Rules) -> DataFrame:
-    """The firings of any mix of rules. Columns that do not apply to a rule's kind are null."""
-    evaluators = {
-        Series: gauge_firings,
-        SeriesRate: rate_firings,
-        Total: fleet_firings,
-        Quantile: latency_firings,
-    }
-    return stacked(
-        evaluate(samples, chosen)
-        for kind, evaluate in evaluators.items()
-        if (chosen := _of_kind(rules, kind))
-    )
+    """The firings of any mix of rules. Columns that do not apply to a rule's kind are null.
+
+    The kinds run side by side as separate jobs: one plan for all would be replanned whole
+    after each of its many stages.
+    """
+
+    def evaluate(kind: type) -> DataFrame:
+        return checkpointed(_EVALUATORS[kind](samples, _of_kind(rules, kind)))
+
+    kinds = [kind for kind in _EVALUATORS if _of_kind(rules, kind)]
+    return stacked(in_parallel(samples.sparkSession, evaluate, kinds))
+
+
+def _with_stored_points(blocks: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each block the points that earlier batches brought for it."""
+    (earliest,) = blocks.agg(F.min("block_start")).first()
+    recent = stored.where(F.col("block_start") >= F.lit(earliest))
+    known = recent.select(*_BLOCK_KEY, F.col("points").alias("known"))
+    united = F.sort_array(F.array_union("points", F.coalesce("known", F.array())))
+    return blocks.join(known, list(_BLOCK_KEY), "left").withColumn("points", united).drop("known")
 
 
 def gauge_watcher(rules: Rules = ALERT_RULES) -> Worker:
@@ -158,53 +173,69 @@ def gauge_watcher(rules: Rules = ALERT_RULES) -> Worker:
     """
     rules = _of_kind(rules, Series)
 
-    def handle(samples: DataFrame, batch: MicroBatch) -> None:
-        blocks = batch.cache(_gauge_blocks(samples, rules))
+    def handle(points: DataFrame, batch: MicroBatch) -> None:
+        blocks = batch.cache(in_blocks(points, SERIES_KEY, _BLOCK_SECONDS))
         if (stored := batch.stored(GAUGE_BLOCKS)) is not None:
-            recent = stored.where(F.col("block") >= F.lit(blocks.agg(F.min("block")).first()[0]))
-            joined = blocks.join(
-                recent.withColumnRenamed("points", "known"), list(_BLOCK_KEY), "left"
-            )
-            united = F.sort_array(F.array_union("points", F.coalesce("known", F.array())))
-            blocks = batch.cache(joined.select(*_BLOCK_KEY, united.alias("points")))
+            blocks = batch.cache(_with_stored_points(blocks, stored))
         fragments = _gauge_fragments(blocks, rules)
         if (earlier := batch.stored(GAUGE_RUNS)) is not None:
             fragments = fragments.unionByName(earlier.join(blocks, list(_BLOCK_KEY), "left_anti"))
+        fragments = batch.cache(fragments)
         batch.emit(GAUGE_BLOCKS, blocks)
-        batch.emit(GAUGE_RUNS, batch.cache(fragments))
+        batch.emit(GAUGE_RUNS, fragments)
         batch.emit(GAUGE_ALERTS, _firings(fragments, _PER_SERIES, MAX_SAMPLE_GAP))
 
-    return Worker("gauge-watcher", METRIC_SAMPLES, handle)
+    return Worker("gauge-watcher", METRIC_SAMPLES, handle, partial(_gauge_points, rules=rules))
 
 
 def gauge_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rules: Rules = ALERT_RULES
 ) -> DataFrame:
-    """Stream samples into lag, connection and circuit-breaker alerts, and return the alerts."""
+    """Stream samples into lag, connection and circuit-breaker alerts, and return the alerts.
+
+    One row per rule, series and unbroken run of samples that lasted long enough to fire. A run that
+    is still pending at a stop goes on after the restart.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, gauge_watcher(rules))
     return site.table(GAUGE_ALERTS).read()
 
 
 def rate_alerts(spark: SparkSession, data_dir: str, rules: Rules = ALERT_RULES) -> DataFrame:
-    """List the alerts on single dead-letter, producer-error and breaker-failure counters."""
+    """List the alerts on single dead-letter, producer-error and breaker-failure counters.
+
+    Each series' rate is taken at each of its samples. One row per rule, series and unbroken run
+    above the threshold that lasted long enough to fire.
+    """
     return rate_firings(METRIC_SAMPLES.read(spark, data_dir), _of_kind(rules, SeriesRate))
 
 
 def fleet_alerts(spark: SparkSession, data_dir: str, rules: Rules = ALERT_RULES) -> DataFrame:
-    """List the alerts on error ratios, throughput, writes and backlog over all instances."""
+    """List the alerts on error ratios, throughput, writes and backlog over all instances.
+
+    The totals are evaluated every minute. A minute without any series has no value, so it ends a
+    run instead of counting as zero.
+    """
     return fleet_firings(METRIC_SAMPLES.read(spark, data_dir), _of_kind(rules, Total))
 
 
 def latency_alerts(spark: SparkSession, data_dir: str, rules: Rules = ALERT_RULES) -> DataFrame:
-    """List the alerts on an instance's 95th percentile of processing or table-write time."""
+    """List the alerts on an instance's 95th percentile of processing or table-write time.
+
+    The percentile is evaluated every minute per instance and topic or table, so that one slow
+    worker is not hidden by many quick ones.
+    """
     return latency_firings(METRIC_SAMPLES.read(spark, data_dir), _of_kind(rules, Quantile))
 
 
 def full_alert_rule_set(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rules: Rules = ALERT_RULES
 ) -> DataFrame:
-    """Store every firing of every rule as the alert history; sum up how much each rule fired."""
+    """Store every firing of every rule as the alert history; sum up how much each rule fired.
+
+    One row per rule, also for those that never fired. Use it to try new thresholds on past data
+    before they wake anyone.
+    """
     site = Site(spark, data_dir, settings)
     history = site.table(ALERT_HISTORY)
     history.write(all_firings(site.read(METRIC_SAMPLES), rules))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.expressions import translate
 from claimlake.functions.text import or_text
 from claimlake.functions.times import HOUR
-from claimlake.operators.series import histogram_quantiles, sample_increases
+from claimlake.operators.series import histogram_quantiles, in_windows, sample_increases
 from claimlake.plans.metrics import signals
 from claimlake.plans.metrics.signals import REPORT_STEP, SERIES_KEY, Total, label
 from claimlake.sources.inputs import METRIC_SAMPLES
@@ -37,36 +37,46 @@ PANELS = {
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every counter's five-minute rate at each of its samples, surviving resets."""
+    """Compute every counter's five-minute rate at each of its samples, surviving resets.
+
+    One row per sample that has another within the five minutes before it. The rate is the increase
+    between the range's first and last sample over the time between them.
+    """
     counters = METRIC_SAMPLES.read(spark, data_dir).where(F.col("metric_name").endswith("_total"))
     rates = sample_increases(signals.points(counters), SERIES_KEY, REPORT_STEP)
     return rates.where(F.col("sample_count") > 1).withColumnRenamed("at", "sampled_at")
 
 
 def hourly_error_increase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every five minutes how many errors and dead letters of each class the last hour added."""
-    increases = signals.rates(
-        METRIC_SAMPLES.read(spark, data_dir), CATEGORY_LABELS, HOUR, REPORT_STEP
-    )
+    """Show every five minutes how many errors and dead letters of each class the hour added.
+
+    Counters restart with their worker, so increases are taken per series and only then summed.
+    """
+    ranges = [(metric, HOUR) for metric in CATEGORY_LABELS]
+    blocks = signals.labelled_blocks(METRIC_SAMPLES.read(spark, data_dir), ranges)
     category = or_text(label(translate("metric_name", CATEGORY_LABELS)), "unknown")
-    return (
-        increases.groupBy(
-            F.col("at").alias("window_end"), "metric_name", category.alias("category")
-        )
-        .agg(F.count("*").alias("series_count"), F.sum("increase").alias("increase"))
+    hours = in_windows(blocks.withColumn("category", category), REPORT_STEP)
+    totals = hours.groupBy(F.col("at").alias("window_end"), "metric_name", "category").agg(
+        F.count("increase").alias("series_count"), F.sum("increase").alias("increase")
     )
+    return totals.where(F.col("series_count") > 0)
 
 
 def _quantiles_by(samples: DataFrame, metric: str, subject: str) -> DataFrame:
-    buckets = signals.bucket_rates(samples, [metric], REPORT_STEP, REPORT_STEP)
-    labelled = buckets.withColumns({"window_end": F.col("at"), subject: label(subject)}).dropna(
-        subset=[subject]
+    blocks = signals.labelled_blocks(samples, [(metric, REPORT_STEP)])
+    buckets = signals.bucket_rates(
+        blocks.withColumn(subject, label(subject)), [subject], REPORT_STEP
     )
-    return histogram_quantiles(labelled, ["window_end", subject], QUANTILES)
+    quantiles = histogram_quantiles(buckets, ["at", subject], QUANTILES)
+    return quantiles.withColumnRenamed("at", "window_end")
 
 
 def latency_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive median and tail processing times per topic and five minutes from histogram buckets."""
+    """Derive median and tail processing times per topic and five minutes from histogram buckets.
+
+    Percentiles of single workers cannot be averaged, but their buckets can be summed, so these
+    figures hold for the whole fleet.
+    """
     return _quantiles_by(METRIC_SAMPLES.read(spark, data_dir), signals.PROCESSING_TIME, "topic")
 
 
@@ -76,7 +86,11 @@ def table_write_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the fleet's error, download failure and write success ratios per five minutes."""
+    """Compute the fleet's error, download failure and write success ratios per five minutes.
+
+    Rates are summed before they are divided, so a busy worker weighs more than an idle one. Without
+    any traffic a ratio is null.
+    """
     ratios = signals.totals(METRIC_SAMPLES.read(spark, data_dir), RATIOS, REPORT_STEP)
     return ratios.dropna(subset=["denominator"]).select(
         F.col("at").alias("window_end"),

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from claimlake.functions.expressions import or_zero, translate
 from claimlake.functions.text import as_integer, or_text
 from claimlake.operators.joins import lookup
-from claimlake.plans.metrics.signals import BREAKER_STATE, LAG, REPORT_STEP, label, levels
+from claimlake.operators.series import in_windows
+from claimlake.plans.metrics.signals import BREAKER_STATE, LAG, REPORT_STEP, label, labelled_blocks
 from claimlake.sources.inputs import METRIC_SAMPLES
 
 BREAKER_STATES = {0: "closed", 1: "open", 2: "half-open"}
 
 
 def _last_readings(samples: DataFrame, metric: str) -> DataFrame:
-    return levels(samples, [metric], REPORT_STEP, REPORT_STEP).withColumnRenamed("at", "window_end")
+    """The last ``value`` of each series in each five minutes, with its labels."""
+    blocks = labelled_blocks(samples, [(metric, REPORT_STEP)])
+    return in_windows(blocks, REPORT_STEP).withColumnRenamed("at", "window_end")
 
 
 def _known(name: str) -> Column:
@@ -31,7 +34,11 @@ def _partition_lags(samples: DataFrame) -> DataFrame:
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll lag up by consumer group per five minutes, with its topics and partitions nested."""
+    """Roll lag up by consumer group per five minutes, with its topics and partitions nested.
+
+    Each series counts with its last reading. The nesting shows whether a group is behind everywhere
+    or stuck on one partition.
+    """
     topics = (
         _partition_lags(METRIC_SAMPLES.read(spark, data_dir))
         .groupBy("window_end", "consumer_group", "topic")
@@ -47,7 +54,10 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def circuit_breaker_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per five minutes the highest state of each circuit breaker across all instances."""
+    """Show per five minutes the highest state of each circuit breaker across all instances.
+
+    ``open_count`` tells an outage of the service behind a breaker from the trouble of one worker.
+    """
     codes = _last_readings(METRIC_SAMPLES.read(spark, data_dir), BREAKER_STATE.metric)
     return codes.groupBy("window_end", _known("name").alias("breaker")).agg(
         F.count("*").alias("series_count"),
@@ -58,7 +68,10 @@ def circuit_breaker_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per five minutes which workers are up, their group's lag, and the fleet's health."""
+    """Show per five minutes which workers are up, their group's lag, and the fleet's health.
+
+    One row per window and worker. The fleet is healthy only while none of them is down.
+    """
     samples = METRIC_SAMPLES.read(spark, data_dir)
     workers = _last_readings(samples, "up").select(
         "window_end",

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import any_of, first_match, is_true, or_zero
+from claimlake.functions.expressions import any_of, first_match, is_true, or_zero, record
 from claimlake.functions.headers import header
 from claimlake.functions.json_text import last_per_name
 from claimlake.functions.text import SPACE_PATTERN, contains_any, or_text, trimmed
 from claimlake.operators.frames import computed_once, stacked
-from claimlake.plans.recovery.letters import DOMAINS
-from claimlake.sources.inputs import METRIC_SCRAPES
+from claimlake.sources.inputs import DOMAINS, METRIC_SCRAPES
 
 MONITORED_TOPICS = tuple(
     f"{domain}-{queue}"
@@ -31,42 +30,52 @@ WORKER_KEYWORDS = {
 }
 
 _READING = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|-?Inf"
-_SAMPLE_LINE = rf"\A(\w++)(?:\{{([^}}]*+)\}})?{SPACE_PATTERN}++({_READING})\z"
-_LABEL_PAIR = r'(\w++)="([^"]*+)"'
+_SAMPLE = rf"(\w+)(?:\{{([^}}]*)\}})?{SPACE_PATTERN}+({_READING})"
+_LABEL_PAIR = r'\b\w+="[^"]*"'
+
+
+def _labels(inside_braces: Column) -> Column:
+    def split(pair: Column) -> Column:
+        content = F.split_part(pair, F.lit('"'), F.lit(2))
+        return record(name=F.substring_index(pair, "=", 1), content=content)
+
+    return F.transform(F.regexp_extract_all(inside_braces, F.lit(_LABEL_PAIR), 0), split)
 
 
 def parse_pages(scrapes: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
-    """One row per well-formed sample line, of the given metrics or of all."""
+    """One row per well-formed sample line of the given metrics, or of all.
+
+    The ``labels`` are (name, content) pairs as they were written, so a name may be repeated.
+    """
     lines = scrapes.select(
         "scrape_id", F.posexplode(F.split("exposition", "\n")).alias("index", "line")
     )
     if metrics:
         lines = lines.where(contains_any("line", metrics))
-    name, inside_braces, reading = (
-        F.regexp_extract(trimmed("line"), _SAMPLE_LINE, part) for part in (1, 2, 3)
-    )
-    samples = computed_once(lines, metric_name=name).where(
-        F.col("metric_name").isin(*metrics) if metrics else F.col("metric_name") != ""
+    # One match puts name, labels and value on lines of their own; it empties any other text.
+    parts = F.split(
+        F.regexp_replace(trimmed("line"), rf"(?s)\A(?:{_SAMPLE}|.*)\z", "$1\n$2\n$3"), "\n"
     )
-    pairs = F.arrays_zip(
-        *(F.regexp_extract_all("pairs", F.lit(_LABEL_PAIR), part) for part in (1, 2))
+    name, labels, reading = (F.col("parts")[place] for place in range(3))
+    samples = computed_once(lines, parts=parts).where(
+        name.isin(*metrics) if metrics else name != ""
     )
-    labels = last_per_name(pairs.cast("array<struct<name:string,content:string>>"))
-    return (
-        computed_once(
-            samples.withColumn("pairs", inside_braces),
-            labels=labels,
-            reading=reading.cast("double"),
-        )
-        .select(
-            "scrape_id", (F.col("index") + 1).alias("line_no"), "metric_name", "labels", "reading"
-        )
+    return samples.select(
+        "scrape_id",
+        (F.col("index") + 1).alias("line_no"),
+        name.alias("metric_name"),
+        _labels(labels).alias("labels"),
+        reading.try_cast("double").alias("reading"),
     )
 
 
 def metric_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse scraped pages into rows of name, labels and value, skipping comments and bad lines."""
-    return parse_pages(METRIC_SCRAPES.read(spark, data_dir))
+    """Parse scraped pages into rows of name, labels and value, skipping comments and bad lines.
+
+    One row per sample line. Labels are sorted by name, and a repeated name keeps its last content.
+    """
+    samples = parse_pages(METRIC_SCRAPES.read(spark, data_dir))
+    return samples.withColumn("labels", last_per_name(F.col("labels")))
 
 
 def _whole_readings(scrapes: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -84,7 +93,10 @@ def _with_every(rows: DataFrame, scrapes: DataFrame, name: str, values: Sequence
 
 
 def scrape_topic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the monitor's topic table from each page: lag, messages in and out, and partitions."""
+    """Build the monitor's topic table from each page: lag, messages in and out, and partitions.
+
+    Every page has a row for every monitored topic, so a silent topic shows as zeros, not as a gap.
+    """
 
     def of_metric(metric: str, value: Column) -> Column:
         return F.when(F.col("metric_name") == metric, value)
@@ -104,7 +116,11 @@ def scrape_topic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrape_worker_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute the processing errors on each page to the worker that owns their topic."""
+    """Attribute the processing errors on each page to the worker that owns their topic.
+
+    Errors are counted by topic, and keywords in the topic's name tell which worker reads it. Every
+    page has a row for every worker.
+    """
     scrapes = METRIC_SCRAPES.read(spark, data_dir)
     worker = first_match(
         *((contains_any("topic", keywords), name) for name, keywords in WORKER_KEYWORDS.items())

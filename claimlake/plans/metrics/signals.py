@@ -1,17 +1,17 @@
 """Signals: the values that reports and alert rules derive from the metric samples."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import is_true, record
+from claimlake.functions.expressions import Rule, every_match, is_true, record
 from claimlake.functions.json_text import json_map
 from claimlake.functions.text import as_number
 from claimlake.functions.times import MINUTE
-from claimlake.operators.frames import computed_once, stacked
-from claimlake.operators.series import window_increases, window_levels
+from claimlake.operators.frames import computed_once
+from claimlake.operators.series import in_windows, range_blocks
 
 SERIES_KEY = ("instance_id", "metric_name", "labels")
 REPORT_STEP = 5 * MINUTE
@@ -19,12 +19,13 @@ REPORT_STEP = 5 * MINUTE
 
 @dataclass(frozen=True)
 class Series:
-    """The series of one metric, optionally only those with a label that equals or contains a text."""
+    """The series of one metric, or those whose ``label`` equals, contains or matches a text."""
 
     metric: str
     label: str | None = None
     equals: str | None = None
     contains: str | None = None
+    matches: str | None = None
 
     def selected(self) -> Column:
         """Whether a row ``with_labels`` belongs to these series."""
@@ -33,6 +34,8 @@ class Series:
             chosen &= label(self.label) == self.equals
         if self.contains is not None:
             chosen &= label(self.label).contains(self.contains)
+        if self.matches is not None:
+            chosen &= label(self.label).rlike(rf"\A(?:{self.matches})\z")
         return is_true(chosen)
 
 
@@ -108,73 +111,64 @@ def label(name: Column | str) -> Column:
     return F.try_element_at("label_map", F.lit(name))
 
 
-def rates(
-    samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int
-) -> DataFrame:
-    return with_labels(
-        window_increases(points(samples, metrics), SERIES_KEY, range_seconds, step_seconds)
-    )
-
+def labelled_blocks(samples: DataFrame, ranges: Iterable[tuple[str, int]]) -> DataFrame:
+    """Blocks with labels, ready for ``in_windows``, for each (metric, range in seconds).
 
-def levels(
-    samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int
-) -> DataFrame:
-    return with_labels(
-        window_levels(points(samples, metrics), SERIES_KEY, range_seconds, step_seconds)
-    )
+    However many pairs there are, the samples are read and shuffled once.
+    """
+    ranges = sorted(set(ranges))
+    metrics, lengths = zip(*ranges)
+    blocks = with_labels(range_blocks(points(samples, metrics), SERIES_KEY, max(lengths)))
+    wanted = every_match((F.col("metric_name") == metric, seconds) for metric, seconds in ranges)
+    return blocks.withColumn("range_seconds", F.explode(wanted))
 
 
-def bucket_rates(
-    samples: DataFrame, metrics: Iterable[str], range_seconds: int, step_seconds: int
-) -> DataFrame:
-    """The rates of histogram buckets whose label ``le`` is readable as their upper ``bound``."""
+def bucket_rates(blocks: DataFrame, keys: Sequence[str], step_seconds: int) -> DataFrame:
+    """The ``rate`` at each step of the buckets whose label ``le`` reads as an upper ``bound``."""
     bound = F.when(label("le") == "+Inf", float("inf")).otherwise(as_number(label("le")))
+    buckets = blocks.withColumn("bound", bound).dropna(subset=["bound", *keys])
+    return in_windows(buckets, step_seconds).select(*keys, "at", "bound", "rate")
+
+
+def _share(name: str, total: Total) -> Rule:
+    """When a block adds to a total, and to which scope and which side of it."""
+    above = total.series.selected()
+    below = total.over.selected() if total.over else F.lit(False)
+    scope = label(total.by) if total.by else F.lit("all")
+    adds = (above | below) & scope.isNotNull() & (F.col("range_seconds") == total.minutes * MINUTE)
     return (
-        rates(samples, metrics, range_seconds, step_seconds)
-        .withColumn("bound", bound)
-        .dropna(subset=["bound"])
+        adds,
+        record(
+            name=F.lit(name),
+            scope=scope,
+            above=above,
+            below=below,
+            of_levels=F.lit(total.of_levels),
+        ),
     )
 
 
 def totals(samples: DataFrame, signals: Mapping[str, Total], step_seconds: int) -> DataFrame:
     """Evaluate named totals ``at`` each step: name, scope, numerator, denominator and value.
 
-    Signals with the same range share one pass over the samples. A sum over no series is null.
+    All signals share one pass over the samples. A sum over no series is null.
     """
-    passes: dict[tuple[int, bool], dict[str, Total]] = {}
-    for name, signal in signals.items():
-        passes.setdefault((signal.minutes, signal.of_levels), {})[name] = signal
-
-    def shares(minutes: int, of_levels: bool, members: Mapping[str, Total]) -> DataFrame:
-        metrics = [
-            part.metric for total in members.values() for part in (total.series, total.over) if part
-        ]
-        measured = (levels if of_levels else rates)(
-            samples, metrics, minutes * MINUTE, step_seconds
-        )
-        amount = F.col("value" if of_levels else "rate")
-        offered = [_share(name, total, amount) for name, total in members.items()]
-        return measured.select("at", F.inline(F.array(*offered))).dropna(subset=["scope"])
-
-    summed = (
-        stacked(shares(*kind, members) for kind, members in passes.items())
-        .groupBy("name", "scope", "at")
-        .agg(F.sum("numerator").alias("numerator"), F.sum("denominator").alias("denominator"))
+    ranges = [
+        (series.metric, total.minutes * MINUTE)
+        for total in signals.values()
+        for series in (total.series, total.over)
+        if series
+    ]
+    shares = every_match(_share(name, total) for name, total in signals.items())
+    blocks = computed_once(labelled_blocks(samples, ranges), shares=shares)
+    windows = in_windows(blocks.where(F.size("shares") > 0), step_seconds)
+
+    amount = F.when(F.col("of_levels"), F.col("value")).otherwise(F.col("rate"))
+    amounts = windows.select("*", F.inline("shares")).where(amount.isNotNull())
+    summed = amounts.groupBy("name", "scope", "at").agg(
+        F.sum(F.when(F.col("above"), amount)).alias("numerator"),
+        F.sum(F.when(F.col("below"), amount)).alias("denominator"),
     )
     is_ratio = F.col("name").isin([name for name, total in signals.items() if total.over])
-    return summed.withColumn(
-        "value",
-        F.when(is_ratio, F.try_divide("numerator", "denominator")).otherwise(F.col("numerator")),
-    )
-
-
-def _share(name: str, total: Total, amount: Column) -> Column:
-    """What one series adds to a total; the scope is null if it adds nothing."""
-    above = total.series.selected()
-    below = total.over.selected() if total.over else F.lit(False)
-    return record(
-        name=F.lit(name),
-        scope=F.when(above | below, label(total.by) if total.by else "all"),
-        numerator=F.when(above, amount),
-        denominator=F.when(below, amount),
-    )
+    value = F.when(is_ratio, F.try_divide("numerator", "denominator")).otherwise(F.col("numerator"))
+    return summed.withColumn("value", value)

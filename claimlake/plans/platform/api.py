@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import let, named
+from claimlake.functions.expressions import named
 from claimlake.functions.json_text import json_value, numbers_as_written
 from claimlake.functions.text import clean
 from claimlake.operators.keyed import last_per_key
@@ -66,15 +66,12 @@ def listing_items(kind: str, fields: Sequence[str]) -> Column:
     """The objects in a listing's ``body``, whether it is a list, one object, or wraps either."""
     item = "struct<" + ",".join(f"{name}:string" for name in fields) + ">"
 
-    def unwrap(body: Column) -> Column:
-        return F.coalesce(
-            *(F.try_variant_get(body, f"$.{name}", "variant") for name in WRAPPERS[kind]), body
-        )
-
-    def as_list(content: Column) -> Column:
+    def items(body: Column) -> Column:
+        wrapped = (F.try_variant_get(body, f"$.{name}", "variant") for name in WRAPPERS[kind])
+        content = F.coalesce(*wrapped, body)
         return F.coalesce(content.try_cast(f"array<{item}>"), F.array(content.try_cast(item)))
 
-    return F.array_compact(let(let(json_value(numbers_as_written("body")), unwrap), as_list))
+    return F.array_compact(json_value(numbers_as_written("body"), items))
 
 
 def current_media(listings: DataFrame, *columns: str) -> DataFrame:

@@ -96,7 +96,11 @@ def follow_retries(tasks: DataFrame, requests: DataFrame) -> DataFrame:
 def platform_enrichment_retries(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replay each project and task enrichment against the recorded responses until it ends."""
+    """Replay each project and task enrichment against the recorded responses until it ends.
+
+    One row per event with its last try: succeeded, given up, or still waiting for a response. This
+    shows how much the retry ladder recovers. Tasks that are given up become dead letters.
+    """
     site = Site(spark, data_dir, settings)
     requests = request_log(site.read(PROJECT_DOCUMENTS), "project", "project_id").union(
         request_log(site.read(TASK_DOCUMENTS), "task", "assignment_id")
@@ -123,13 +127,17 @@ def platform_enrichment_retries(
 
 
 def api_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count failed API requests per resource, day and status, and how many later recovered."""
+    """Count failed API requests per resource, day and status, and how many later recovered.
+
+    A failure has recovered if the same id was fetched successfully afterwards, so the rest is data
+    that the tables still lack.
+    """
     listing = F.concat(F.lit("listing_"), "listing_kind")
     requests = stacked(
         [
             request_log(PROJECT_DOCUMENTS.read(spark, data_dir), "project", "project_id"),
             request_log(TASK_DOCUMENTS.read(spark, data_dir), "task", "assignment_id"),
-            request_log(PROJECT_LISTINGS.read(spark, data_dir), listing, "project_id"),
+            request_log(PROJECT_LISTINGS.scan(spark, data_dir), listing, "project_id"),
         ]
     )
     position = F.struct(*FETCH_ORDER)

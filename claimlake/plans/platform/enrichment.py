@@ -2,22 +2,30 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.error_classes import AUTH, PERMANENT, api_class
-from claimlake.functions.expressions import first_match, translate
+from claimlake.functions.expressions import first_match, named, translate
 from claimlake.functions.text import as_integer, or_text
 from claimlake.operators.frames import checkpointed, stacked
-from claimlake.operators.joins import lookup
-from claimlake.operators.messages import from_messages
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.plans.platform import kinds
-from claimlake.plans.platform.api import MEDIA_FIELDS, NOT_FOUND, OK, last_statuses
-from claimlake.plans.platform.events import ENRICHMENT_TASKS, TASK_SCHEMA, read_tasks
+from claimlake.plans.platform.api import (
+    MEDIA_FIELDS,
+    MEDIA_KEY,
+    NOT_FOUND,
+    OK,
+    current_media,
+    last_statuses,
+)
+from claimlake.plans.platform.events import ENRICHMENT_TASKS, read_tasks
 from claimlake.plans.platform.media import (
+    DOWNLOAD_TASKS,
     MEDIA_NOT_FOUND,
-    emit_download_tasks,
+    download_tasks,
     emit_media,
     match_files,
 )
@@ -26,7 +34,6 @@ from claimlake.site import Site
 from claimlake.sources.inputs import POSITION, PROJECT_DOCUMENTS, PROJECT_LISTINGS, TASK_DOCUMENTS
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch, single_batch
-from claimlake.streaming.workers import Worker
 
 # One folder per outcome, published together: a task is never in two of them or in none.
 OUTCOMES = TableSpec("platform/enrichment_outcomes", partition_by=("outcome",))
@@ -35,6 +42,14 @@ SKIPPED_KINDS = TableSpec("platform/skipped_kinds")
 OUTCOME_NAMES = ("succeeded", "failed", "skipped")
 
 
+class Lookups(NamedTuple):
+    """What the API has answered: its project and task responses, and the current media items."""
+
+    project_documents: DataFrame
+    task_documents: DataFrame
+    media: DataFrame
+
+
 @dataclass(frozen=True)
 class Handler:
     """Takes the tasks of some kinds.
@@ -45,7 +60,7 @@ class Handler:
 
     name: str
     kinds: tuple[str, ...]
-    check: Callable[[DataFrame, Site], DataFrame] | None = None
+    check: Callable[[DataFrame, Lookups], DataFrame] | None = None
 
 
 def _failing(tasks: DataFrame, *rules: tuple[Column, Column | str, Column | str]) -> DataFrame:
@@ -63,13 +78,13 @@ def _request_failed() -> tuple[Column, Column, Column]:
     return status != OK, F.concat(F.lit("http_"), status), api_class(status)
 
 
-def _check_projects(tasks: DataFrame, site: Site) -> DataFrame:
-    statuses = last_statuses(site.read(PROJECT_DOCUMENTS), "project_id")
+def _check_projects(tasks: DataFrame, api: Lookups) -> DataFrame:
+    statuses = last_statuses(api.project_documents, "project_id")
     return _failing(lookup(tasks, statuses, ["project_id"]), _request_failed())
 
 
-def _check_assignments(tasks: DataFrame, site: Site) -> DataFrame:
-    statuses = last_statuses(site.read(TASK_DOCUMENTS), "assignment_id")
+def _check_assignments(tasks: DataFrame, api: Lookups) -> DataFrame:
+    statuses = last_statuses(api.task_documents, "assignment_id")
     return _failing(
         lookup(tasks, statuses, {"assignment_id": "task_assignment_id"}),
         (as_integer("task_assignment_id").isNull(), "bad_assignment_id", PERMANENT),
@@ -77,8 +92,8 @@ def _check_assignments(tasks: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def _check_files(tasks: DataFrame, site: Site) -> DataFrame:
-    files = match_files(tasks, site.read(PROJECT_LISTINGS))
+def _check_files(tasks: DataFrame, api: Lookups) -> DataFrame:
+    files = match_files(tasks, api.media.select(*MEDIA_KEY))
     return _failing(files, (~F.col("is_listed"), MEDIA_NOT_FOUND, PERMANENT))
 
 
@@ -91,59 +106,58 @@ HANDLERS = (
 )
 
 
-def enrich(tasks: DataFrame, site: Site, handlers: Sequence[Handler] = HANDLERS) -> DataFrame:
+def enrich(tasks: DataFrame, api: Lookups, handlers: Sequence[Handler] = HANDLERS) -> DataFrame:
     """Add ``handler``, ``outcome``, ``error`` and ``error_category`` to each task.
 
     A kind belongs to the last handler that lists it, and a kind without a handler is skipped.
     ``tasks`` is read once per handler and should be cached or checkpointed.
     """
     owners = {kind: handler for handler in handlers for kind in handler.kinds}
-    checking = {handler for handler in owners.values() if handler.check}
+    checked_kinds = [kind for kind, owner in owners.items() if owner.check]
+    no_error = dict.fromkeys(("error", "error_category"), F.lit(None).cast("string"))
+    parts = [tasks.where(~F.col("event_type").isin(checked_kinds)).withColumns(no_error)]
+    for owner in dict.fromkeys(owners[kind] for kind in checked_kinds):
+        own_kinds = [kind for kind in checked_kinds if owners[kind] == owner]
+        parts.append(owner.check(tasks.where(F.col("event_type").isin(own_kinds)), api))
 
-    def taken_by(*chosen: Handler) -> Column:
-        return F.col("event_type").isin([kind for kind, owner in owners.items() if owner in chosen])
-
-    nothing = F.lit(None).cast("string")
-    unchecked = tasks.where(~taken_by(*checking)).withColumns(
-        {"error": nothing, "error_category": nothing}
-    )
-    checked = [
-        h.check(tasks.where(taken_by(h)), site) for h in dict.fromkeys(handlers) if h in checking
-    ]
     handler = translate("event_type", {kind: owner.name for kind, owner in owners.items()})
     outcome = first_match(
         (handler.isNull(), "skipped"), (F.col("error").isNotNull(), "failed"), default="succeeded"
     )
-    return stacked([unchecked, *checked]).select(
-        *tasks.columns,
-        handler.alias("handler"),
-        outcome.alias("outcome"),
-        "error",
-        "error_category",
-    )
+    added = named({"handler": handler, "outcome": outcome})
+    return stacked(parts).select(*tasks.columns, *added, *no_error)
+
 
+def _whole_record(site: Site) -> Lookups:
+    media = current_media(site.read(PROJECT_LISTINGS))
+    return Lookups(site.read(PROJECT_DOCUMENTS), site.read(TASK_DOCUMENTS), media)
 
-def _emit_outcomes(tasks: DataFrame, batch: MicroBatch, handlers: Sequence[Handler]) -> None:
-    batch.emit(OUTCOMES, enrich(tasks, batch.site, handlers))
+
+def _emit_outcomes(
+    tasks: DataFrame, batch: MicroBatch, api: Lookups, handlers: Sequence[Handler]
+) -> None:
+    batch.emit(OUTCOMES, enrich(tasks, api, handlers))
     handled = F.col("event_type").isin([kind for handler in handlers for kind in handler.kinds])
     batch.tally(SKIPPED_KINDS, tasks.where(~handled), ["event_type"])
 
 
-def _enrich_messages(messages: DataFrame, batch: MicroBatch) -> None:
-    tasks = batch.cache(from_messages(messages, TASK_SCHEMA))
-    files = batch.cache(match_files(tasks, batch.site.read(PROJECT_LISTINGS), *MEDIA_FIELDS))
+def _enrich_batch(tasks: DataFrame, batch: MicroBatch) -> None:
+    site, tasks = batch.site, batch.cache(tasks)
+    projects = tasks.select("project_id")
+    assignments = tasks.select(F.col("task_assignment_id").alias("assignment_id"))
+    listings = narrowed(site.read(PROJECT_LISTINGS), projects)
+    api = Lookups(
+        narrowed(site.read(PROJECT_DOCUMENTS), projects),
+        narrowed(site.read(TASK_DOCUMENTS), assignments),
+        batch.cache(current_media(listings, *MEDIA_FIELDS)),
+    )
+    _emit_outcomes(tasks, batch, api, HANDLERS)
+    files = match_files(tasks, api.media)
     emit_media(files, batch)
-    emit_download_tasks(files, batch)
-
-    def check_matched_files(file_tasks: DataFrame, _: Site) -> DataFrame:
-        matched = file_tasks.join(files.select(*POSITION, "is_listed"), list(POSITION))
-        return _failing(matched, (~F.col("is_listed"), MEDIA_NOT_FOUND, PERMANENT))
-
-    reusing_matches = Handler("media", (kinds.FILE_ADDED,), check_matched_files)
-    _emit_outcomes(tasks, batch, (*HANDLERS, reusing_matches))
+    DOWNLOAD_TASKS.publish(batch, download_tasks(files))
 
 
-ENRICHER = Worker("platform-enricher", ENRICHMENT_TASKS, _enrich_messages)
+ENRICHER = ENRICHMENT_TASKS.consumer("platform-enricher", _enrich_batch)
 
 
 def platform_event_enrichment(
@@ -152,10 +166,14 @@ def platform_event_enrichment(
     settings: Settings = DEFAULTS,
     handlers: Sequence[Handler] = HANDLERS,
 ) -> DataFrame:
-    """Look up the API document of every platform task; report success, failure or skip."""
+    """Look up the API document of every platform task; report success, failure or skip.
+
+    One row per kept event. A failure carries the class of its error, which decides whether a retry
+    can help; a kind that no handler takes is skipped and counted.
+    """
     site = Site(spark, data_dir, settings)
     with single_batch(site, "platform-event-enrichment") as batch:
-        _emit_outcomes(batch.cache(read_tasks(site)), batch, handlers)
+        _emit_outcomes(batch.cache(read_tasks(site)), batch, _whole_record(site), handlers)
     event = (*POSITION, "trace_id", "event_type", "project_id")
     return (
         site.table(OUTCOMES).read().select(*event, "handler", "outcome", "error", "error_category")
@@ -165,9 +183,13 @@ def platform_event_enrichment(
 def handler_outcome_tally(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count enrichment outcomes and list errors per event kind, including unhandled kinds."""
+    """Count enrichment outcomes and list errors per event kind, including unhandled kinds.
+
+    A kind that is new on the platform shows up here as ``unhandled``, and a handler whose lookups
+    fail shows up with the distinct errors behind that.
+    """
     site = Site(spark, data_dir, settings)
-    outcomes = enrich(checkpointed(read_tasks(site)), site)
+    outcomes = enrich(checkpointed(read_tasks(site)), _whole_record(site))
     succeeded, failed, skipped = (F.count_if(F.col("outcome") == n).alias(n) for n in OUTCOME_NAMES)
     return outcomes.groupBy("event_type", or_text("handler", "unhandled").alias("handler")).agg(
         F.count("*").alias("total"),

@@ -6,22 +6,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import first_match, named
+from claimlake.functions.json_text import may_mention
 from claimlake.functions.text import is_blank, or_text, trimmed
 from claimlake.functions.times import DAY, iso_time, utc_date
-from claimlake.operators.frames import checkpointed, computed_once, split_rejected, with_json_fields
-from claimlake.operators.messages import as_messages, from_messages
+from claimlake.operators.frames import checkpointed, computed_once
+from claimlake.operators.parsing import with_json_fields
 from claimlake.operators.repeats import drop_repeats
-from claimlake.plans.quarantine import quarantine_messages, unreadable_body_rules
+from claimlake.plans.quarantine import (
+    accepted,
+    quarantine_messages,
+    unreadable_body_rules,
+    with_rejected_message,
+)
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, PLATFORM_MESSAGES, POSITION
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.memory import without_recent_repeats
 from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.topics import Topic
 from claimlake.streaming.workers import Worker, drain
 
 EVENT_TABLE = TableSpec("platform/events", partition_by=("event_date",))
-ENRICHMENT_TASKS = TableSpec("platform/enrichment_tasks")
+ENRICHMENT_TASKS = Topic(
+    "platform-enrichment-pending",
+    key="trace_id",
+    schema="""
+    partition_id bigint, msg_offset bigint, enqueued_at timestamp, trace_id string,
+    event_type string, project_id string, media_id string, task_assignment_id string,
+    video_collaboration_id string, master_file_name string, retry_count int
+    """,
+)
 
 REPEAT_HORIZON = DAY
 # The fields of an event and their other spelling.
@@ -41,11 +56,6 @@ DETAIL_LABELS = {
     "video_collaboration_id": "video",
     "master_file_name": "file",
 }
-TASK_SCHEMA = """
-    partition_id bigint, msg_offset bigint, enqueued_at timestamp, trace_id string,
-    event_type string, project_id string, media_id string, task_assignment_id string,
-    video_collaboration_id string, master_file_name string, retry_count int
-"""
 _EVENT_COLUMNS = (*POSITION, "enqueued_at", "trace_id", "event_type", "project_id", *DETAIL_LABELS)
 
 
@@ -54,38 +64,43 @@ def _present(name: str) -> Column:
     return F.when(~F.col(name).isin("", "0"), F.col(name))
 
 
-def _content_hash() -> Column:
-    details = (F.concat(F.lit(f"{label}:"), name) for name, label in DETAIL_LABELS.items())
-    return F.sha2(F.concat_ws("|", "project_id", "event_type", "time_text", *details), 256)
-
-
-def check_messages(messages: DataFrame, now: datetime) -> DataFrame:
-    """Add the event's fields and trace id to each message, and a ``reason`` if it is invalid.
-
-    Senders supply no id that can be trusted, so the trace id is a hash of the content. An event
-    without a time is taken to have happened ``now``.
-    """
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Add the event's fields as they were written, and a ``reason`` if the message is invalid."""
     paths = {name: name for spellings in SPELLINGS.items() for name in spellings}
     fields = {
         snake: F.coalesce(_present(snake), _present(camel)) for snake, camel in SPELLINGS.items()
     }
-    fields["time_text"] = or_text(
-        fields.pop("ingested_at"), f"{now.astimezone(UTC):%Y-%m-%dT%H:%M:%S}"
-    )
+    fields["time_text"] = fields.pop("ingested_at")
     parsed = with_json_fields(messages, "body", paths)
     events = parsed.select(*messages.columns, "is_object", *named(fields))
     reason = first_match(
         *unreadable_body_rules(),
         (is_blank("event_type"), "missing_type"),
         (is_blank("project_id"), "missing_id"),
-        (F.col("ingested_at").isNull(), "bad_time"),
+        (F.col("ingested_at").isNull() & F.col("time_text").isNotNull(), "bad_time"),
     )
-    return computed_once(events, ingested_at=iso_time("time_text")).withColumns(
+    return computed_once(events, ingested_at=iso_time("time_text")).withColumn("reason", reason)
+
+
+def parse_events(messages: DataFrame) -> DataFrame:
+    return with_rejected_message(check_messages(messages), *ARRIVAL, *SPELLINGS, "time_text")
+
+
+def identified(parsed: DataFrame, now: datetime) -> DataFrame:
+    """The valid events with their trace id, and with their kind and project trimmed.
+
+    Senders supply no id that can be trusted, so the trace id is a hash of the content. An event
+    without a time is taken to have happened ``now``.
+    """
+    now = now.astimezone(UTC).replace(microsecond=0)
+    time = or_text("time_text", f"{now:%Y-%m-%dT%H:%M:%S}")
+    details = (F.concat(F.lit(f"{label}:"), name) for name, label in DETAIL_LABELS.items())
+    return accepted(parsed).withColumns(
         {
-            "trace_id": _content_hash(),
+            "trace_id": F.sha2(F.concat_ws("|", "project_id", "event_type", time, *details), 256),
             "event_type": trimmed("event_type"),
             "project_id": trimmed("project_id"),
-            "reason": reason,
+            "ingested_at": F.coalesce("ingested_at", F.lit(now)),
         }
     )
 
@@ -99,7 +114,9 @@ def enrichment_tasks(messages: DataFrame, now: datetime, *kinds: str) -> DataFra
 
     The kind is part of the trace id, so other kinds can go before repeats are dropped.
     """
-    events, _ = split_rejected(check_messages(messages, now))
+    if kinds:
+        messages = messages.where(may_mention("body", kinds))
+    events = identified(parse_events(messages), now)
     if kinds:
         events = events.where(F.col("event_type").isin(*kinds))
     return drop_repeats(checkpointed(as_tasks(events)), "trace_id", ARRIVAL, REPEAT_HORIZON)
@@ -109,14 +126,10 @@ def read_tasks(site: Site, *kinds: str) -> DataFrame:
     return enrichment_tasks(site.read(PLATFORM_MESSAGES), site.settings.now(), *kinds)
 
 
-def _accept(messages: DataFrame, batch: MicroBatch) -> DataFrame:
-    events, rejected = split_rejected(batch.cache(check_messages(messages, batch.now)))
-    quarantine_messages(batch, rejected)
-    return events
-
-
-def _write_events(messages: DataFrame, batch: MicroBatch) -> None:
-    rows = _accept(messages, batch).select(
+def _write_events(parsed: DataFrame, batch: MicroBatch) -> None:
+    parsed = batch.cache(parsed)
+    quarantine_messages(batch, parsed)
+    rows = identified(parsed, batch.now).select(
         *_EVENT_COLUMNS,
         "ingested_at",
         utc_date("ingested_at").alias("event_date"),
@@ -125,20 +138,30 @@ def _write_events(messages: DataFrame, batch: MicroBatch) -> None:
     batch.emit(EVENT_TABLE, rows)
 
 
-def _ingest(messages: DataFrame, batch: MicroBatch) -> None:
-    tasks = as_tasks(_accept(messages, batch))
+def _ingest(parsed: DataFrame, batch: MicroBatch) -> None:
+    parsed = batch.cache(parsed)
+    quarantine_messages(batch, parsed)
+    tasks = as_tasks(identified(parsed, batch.now))
     kept = without_recent_repeats(batch, tasks, "trace_id", ARRIVAL, REPEAT_HORIZON)
-    batch.emit(ENRICHMENT_TASKS, as_messages(kept, "platform-enrichment-pending", "trace_id"))
+    ENRICHMENT_TASKS.publish(batch, kept)
 
 
-EVENT_WRITER = Worker("platform-event-writer", PLATFORM_MESSAGES, _write_events)
-INGESTER = Worker("platform-ingester", PLATFORM_MESSAGES, _ingest)
+EVENT_WRITER = Worker(
+    "platform-event-writer", PLATFORM_MESSAGES, _write_events, prepare=parse_events
+)
+INGESTER = Worker(
+    "platform-ingester", PLATFORM_MESSAGES, _ingest, prepare=parse_events, needs_order=True
+)
 
 
 def platform_event_table_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream platform events of either spelling into one event table and return it."""
+    """Stream platform events of either spelling into one event table and return it.
+
+    Fields may come in snake_case or camelCase and ids as numbers or strings; neither changes a row
+    or its trace id. Repeats stay, and invalid messages go to quarantine.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, EVENT_WRITER)
     return site.table(EVENT_TABLE).read()
@@ -147,7 +170,11 @@ def platform_event_table_load(
 def platform_event_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream platform events into enrichment tasks, dropping content seen within 24 hours."""
+    """Stream platform events into enrichment tasks, dropping content seen within 24 hours.
+
+    Each task costs a call to the platform's API, which a repeated event would waste. The 24 hours
+    count from the last kept event and are remembered across restarts.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, INGESTER)
-    return from_messages(site.table(ENRICHMENT_TASKS).read(), TASK_SCHEMA)
+    return ENRICHMENT_TASKS.read(site)

@@ -7,7 +7,6 @@ from claimlake.functions.error_classes import PERMANENT
 from claimlake.functions.expressions import is_true, named
 from claimlake.functions.text import clean, render
 from claimlake.operators.joins import lookup
-from claimlake.operators.messages import as_messages, from_messages
 from claimlake.plans.platform.api import MEDIA_FIELDS, MEDIA_KEY, current_media
 from claimlake.plans.platform.events import read_tasks
 from claimlake.plans.platform.kinds import FILE_ADDED
@@ -16,30 +15,39 @@ from claimlake.site import Site
 from claimlake.sources.inputs import POSITION, PROJECT_LISTINGS
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch, single_batch
+from claimlake.streaming.topics import Topic
 
 MEDIA_TABLE = TableSpec("platform/media")
 MISSING_MEDIA = TableSpec("platform/missing_media")
-DOWNLOAD_TASKS = TableSpec("platform/download_tasks")
+DOWNLOAD_TASKS = Topic(
+    "platform-downloads-pending",
+    key="trace_id",
+    schema="""
+    partition_id bigint, msg_offset bigint, trace_id string, project_id string, media_id string,
+    download_url string, blob_path string, file_name string, file_type string,
+    expires_at string, retry_count int
+    """,
+)
 
 MEDIA_NOT_FOUND = "media_not_found"
 MEDIA_COLUMNS = (*POSITION, "trace_id", *MEDIA_KEY, *MEDIA_FIELDS)
 DOWNLOAD_FIELDS = ("full_download_link", "file_name", "file_type", "expires_at")
-DOWNLOAD_TASK_SCHEMA = """
-    partition_id bigint, msg_offset bigint, trace_id string, project_id string, media_id string,
-    download_url string, blob_path string, file_name string, file_type string,
-    expires_at string, retry_count int
-"""
 
 
-def match_files(tasks: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
-    """Each file event with the clean ``columns`` of its media item, and whether it ``is_listed``."""
-    items = current_media(listings, *columns).select(
-        *MEDIA_KEY, *named({name: clean(name) for name in columns}), F.lit(True).alias("is_listed")
-    )
-    events = tasks.where(F.col("event_type") == FILE_ADDED).drop(*columns)
+def match_files(tasks: DataFrame, media: DataFrame) -> DataFrame:
+    """Each file event with the clean columns of its media item, and whether it ``is_listed``."""
+    details = {name: clean(name) for name in media.columns if name not in MEDIA_KEY}
+    items = media.select(*MEDIA_KEY, *named(details), F.lit(True).alias("is_listed"))
+    events = tasks.where(F.col("event_type") == FILE_ADDED).drop(*details)
     return lookup(events, items, MEDIA_KEY).withColumn("is_listed", is_true("is_listed"))
 
 
+def read_files(site: Site, *columns: str) -> DataFrame:
+    """All kept file events of the raw log, matched to the given columns of their items."""
+    media = current_media(site.read(PROJECT_LISTINGS), *columns)
+    return match_files(read_tasks(site, FILE_ADDED), media)
+
+
 def download_tasks(files: DataFrame) -> DataFrame:
     """A download task for each matched file that has a link."""
     stored_name = F.coalesce("file_name", render("media_{media_id}"))
@@ -57,13 +65,11 @@ def download_tasks(files: DataFrame) -> DataFrame:
 
 
 def emit_media(files: DataFrame, batch: MicroBatch) -> None:
+    """Append the listed files to the media table, and record the others as failed for good."""
     batch.emit(MEDIA_TABLE, files.where("is_listed").select(*MEDIA_COLUMNS))
-
-
-def emit_download_tasks(files: DataFrame, batch: MicroBatch) -> None:
-    batch.emit(
-        DOWNLOAD_TASKS, as_messages(download_tasks(files), "platform-downloads-pending", "trace_id")
-    )
+    failure = named({"error": F.lit(MEDIA_NOT_FOUND), "error_category": F.lit(PERMANENT)})
+    unlisted = files.where(~F.col("is_listed"))
+    batch.emit(MISSING_MEDIA, unlisted.select(*POSITION, "trace_id", *MEDIA_KEY, *failure))
 
 
 def media_table_append(
@@ -71,24 +77,24 @@ def media_table_append(
 ) -> DataFrame:
     """Append a media row for every announced file that the API lists, and return the table.
 
+    A file event names only the file; its details come from the latest listing that holds it.
     A file that the API does not list will not appear by asking again: it fails for good.
     """
     site = Site(spark, data_dir, settings)
-    files = match_files(read_tasks(site, FILE_ADDED), site.read(PROJECT_LISTINGS), *MEDIA_FIELDS)
     with single_batch(site, "media-table-append") as batch:
-        emit_media(batch.cache(files), batch)
-        failure = named({"error": F.lit(MEDIA_NOT_FOUND), "error_category": F.lit(PERMANENT)})
-        unlisted = files.where(~F.col("is_listed"))
-        batch.emit(MISSING_MEDIA, unlisted.select(*POSITION, "trace_id", *MEDIA_KEY, *failure))
+        emit_media(batch.cache(read_files(site, *MEDIA_FIELDS)), batch)
     return site.table(MEDIA_TABLE).read()
 
 
 def platform_download_tasks(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Plan one download for every announced platform file that has a link."""
+    """Plan one download for every announced platform file that has a link.
+
+    Links are signed anew in each listing, so a task takes the latest. The tasks are published
+    as JSON messages keyed by trace id, and returned as they read back from there.
+    """
     site = Site(spark, data_dir, settings)
-    files = match_files(read_tasks(site, FILE_ADDED), site.read(PROJECT_LISTINGS), *DOWNLOAD_FIELDS)
     with single_batch(site, "platform-download-tasks") as batch:
-        emit_download_tasks(files, batch)
-    return from_messages(site.table(DOWNLOAD_TASKS).read(), DOWNLOAD_TASK_SCHEMA)
+        DOWNLOAD_TASKS.publish(batch, download_tasks(read_files(site, *DOWNLOAD_FIELDS)))
+    return DOWNLOAD_TASKS.read(site)

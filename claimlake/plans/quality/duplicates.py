@@ -10,10 +10,10 @@ from claimlake.functions.times import MINUTE, utc_date, window_start
 from claimlake.operators.frames import checkpointed, stacked
 from claimlake.operators.joins import lookup
 from claimlake.operators.keyed import top_overall, top_per_key
-from claimlake.operators.repeats import kept_positions
+from claimlake.operators.repeats import drop_repeats
 from claimlake.plans.estimates.events import read_events
-from claimlake.plans.estimates.ingest import REPEAT_HORIZON, candidates, check_messages
-from claimlake.sources.inputs import ARRIVAL, ESTIMATE_MESSAGES
+from claimlake.plans.estimates.ingest import REPEAT_HORIZON, read_arrivals
+from claimlake.sources.inputs import ARRIVAL
 
 # Percentages of duplicate rows above which the problem counts as moderate and as high.
 MODERATE_ABOVE = 1
@@ -77,7 +77,11 @@ def quality_summary(events: DataFrame) -> DataFrame:
 def event_quality_report(
     spark: SparkSession, data_dir: str, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
-    """Summarise how many estimate events are duplicates, optionally within a range of time."""
+    """Summarise how many estimate events are duplicates, optionally within a range of time.
+
+    The one row also says how far apart copies lie: seconds point to a sender's retries, days to a
+    replayed stream. Its ``band`` rates the share of duplicates.
+    """
     events = read_events(spark, data_dir, "attachments")
     if since:
         events = events.where(F.col("ingested_at") >= since)
@@ -87,7 +91,11 @@ def event_quality_report(
 
 
 def duplicate_trace_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every trace id that is stored more than once, and rank the ten worst."""
+    """List every trace id that is stored more than once, and rank the ten worst.
+
+    Each row has the number of copies and the time between the first and the last, which shows
+    whether an id was sent in a burst or is stuck at its sender.
+    """
     traces = _per_trace(read_events(spark, data_dir).dropna(subset=["trace_id"]))
     repeated = checkpointed(traces.where(F.col("copies") > 1))
     worst = top_overall(repeated, [F.desc("copies"), "trace_id"], WORST_COUNT, rank="worst_rank")
@@ -127,7 +135,7 @@ def dropped_repeats(events: DataFrame) -> DataFrame:
     A worker's batch spans a minute and its memory is lost at midnight; only the store reaches
     further back. Kept events are a day apart, so a trace has at most one on any date.
     """
-    kept = kept_positions(events, "trace_id", ARRIVAL, REPEAT_HORIZON).select(
+    kept = drop_repeats(events, "trace_id", ARRIVAL, REPEAT_HORIZON).select(
         "trace_id", utc_date("enqueued_at").alias("drop_date"), F.struct(*ARRIVAL).alias("kept")
     )
     paired = lookup(
@@ -143,18 +151,17 @@ def dropped_repeats(events: DataFrame) -> DataFrame:
 
 
 def seen_store_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the repeats caught in their own batch, in memory, and only by the store."""
-    events = checkpointed(
-        candidates(check_messages(ESTIMATE_MESSAGES.read(spark, data_dir), "assignment_id"))
-    )
+    """Count per day the repeats caught in their own batch, in memory, and only by the store.
+
+    The last figure is what a worker without a lasting memory would have let through. Each row
+    lists its ten smallest trace ids as a place to start looking.
+    """
+    repeats = dropped_repeats(checkpointed(read_arrivals(spark, data_dir)))
     group = ["drop_date", "caught_by"]
-    traces = checkpointed(dropped_repeats(events).groupBy(*group, "trace_id").count())
+    traces = checkpointed(repeats.groupBy(*group, "trace_id").count())
     totals = traces.groupBy(*group).agg(
         F.sum("count").alias("dropped"), F.count("*").alias("distinct_traces")
     )
-    samples = (
-        top_per_key(traces, group, ["trace_id"], SAMPLE_SIZE, rank="place")
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("trace_id")).alias("sample_trace_ids"))
-    )
-    return totals.join(samples, group)
+    smallest = top_per_key(traces, group, ["trace_id"], SAMPLE_SIZE, rank="place")
+    sample = F.sort_array(F.collect_list("trace_id")).alias("sample_trace_ids")
+    return totals.join(smallest.groupBy(*group).agg(sample), group)

@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from claimlake.functions.expressions import is_true, or_zero
 from claimlake.functions.json_text import json_pairs, without_strings
 from claimlake.functions.text import snake_case
-from claimlake.operators.frames import checkpointed, stacked, with_json_fields
+from claimlake.operators.frames import checkpointed_with, stacked
+from claimlake.operators.parsing import with_json_fields
 from claimlake.plans.estimates.events import PAYLOAD, PAYLOAD_FIELDS
 from claimlake.sources.inputs import ESTIMATE_MESSAGES
 
 
-def _summed(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("names", "content").agg(
+def _unfolded(objects: DataFrame) -> DataFrame:
+    """The fields of each distinct object, one level further down."""
+    distinct = objects.groupBy("names", "content").agg(
         F.sum("messages").alias("messages"), F.min("first_seen_at").alias("first_seen_at")
     )
+    fields = distinct.withColumn("field", F.explode(json_pairs("content")))
+    names = F.array_append("names", F.col("field.name")).alias("names")
+    return fields.select(names, "field.content", "messages", "first_seen_at")
 
 
 def payload_leaves(messages: DataFrame) -> DataFrame:
@@ -31,22 +36,20 @@ def payload_leaves(messages: DataFrame) -> DataFrame:
         F.col("enqueued_at").alias("first_seen_at"),
     )
     is_object = is_true(F.col("content").startswith("{"))
-    levels = []
-    while not levels or not objects.isEmpty():
-        fields = _summed(objects).withColumn("field", F.explode(json_pairs("content")))
-        level = fields.select(
-            F.array_append("names", F.col("field.name")).alias("names"),
-            "field.content",
-            "messages",
-            "first_seen_at",
-        )
-        levels.append(checkpointed(level))
-        objects = levels[-1].where(is_object)
+    levels, nested = [], True
+    while nested:
+        level, counts = checkpointed_with(_unfolded(objects), objects=F.count_if(is_object))
+        levels.append(level)
+        objects, nested = level.where(is_object), counts["objects"] > 0
     return stacked(levels).where(~is_object)
 
 
 def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every payload field that arrives, and whether the event table silently drops it."""
+    """List every payload field that arrives, and whether the event table silently drops it.
+
+    Senders add fields without notice. One row per path, with how often it came, when it first did,
+    and the name that a column for it would get.
+    """
     stored_paths = [path.removesuffix("[]") for path in PAYLOAD_FIELDS.values()]
     leaves = payload_leaves(ESTIMATE_MESSAGES.read(spark, data_dir))
     paths = leaves.groupBy(F.array_join("names", ".").alias("path")).agg(

@@ -5,17 +5,13 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import or_zero, translate
+from claimlake.functions.expressions import translate
 from claimlake.functions.times import HOUR, iso_time, seconds_between, window_start
 from claimlake.operators.frames import computed_once, stacked
 from claimlake.operators.keyed import top_overall
 from claimlake.operators.merge import MergeRule
-from claimlake.plans.estimates.events import (
-    check_events,
-    event_rows,
-    read_events,
-    with_event_fields,
-)
+from claimlake.plans.estimates.events import flatten_messages, read_events, with_event_fields
+from claimlake.plans.quarantine import accepted
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, ESTIMATE_MESSAGES
@@ -38,7 +34,10 @@ BATCH_SIZES = {"backfill": 2000, "realtime": 100}
 
 
 def top_event_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ten most frequent kinds of estimate event and how many carry attachments."""
+    """Show the ten most frequent kinds of estimate event and how many carry attachments.
+
+    The kinds with attachments are the ones that make work for the download workers.
+    """
     kinds = read_events(spark, data_dir, "attachments").groupBy("status_subtype").agg(
         F.count("*").alias("event_count"),
         F.count("attachments").alias("with_attachments"),
@@ -50,33 +49,47 @@ def top_event_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _count_hours(messages: DataFrame, batch: MicroBatch) -> None:
-    """Add a batch's events, and those of its trace ids that are new to their hour, to the table."""
-    events = event_rows(check_events(messages, payload=()))
+def _hours_and_traces(messages: DataFrame) -> DataFrame:
     hour = F.unix_seconds(window_start("ingested_at", HOUR)).alias("hour")
-    traces = batch.cache(events.groupBy(hour, "trace_id").agg(F.count("*").alias("copies")))
-    new = first_deliveries(batch, traces.drop("copies"), ["hour", "trace_id"])
-    counts = stacked([traces, new]).groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(
-        or_zero(F.sum("copies")).alias("total_rows"),
-        F.count_if(F.col("copies").isNull()).alias("unique_events"),
+    return accepted(flatten_messages(messages, payload=())).select(hour, "trace_id")
+
+
+def _count_hours(events: DataFrame, batch: MicroBatch) -> None:
+    """Add a batch's events, and those of its trace ids that are new to their hour, to the table."""
+    events = batch.cache(events)
+    new = first_deliveries(batch, events, ["hour", "trace_id"])
+    marked = stacked([events, new.withColumn("is_new", F.lit(True))])
+    counts = marked.groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(
+        F.count_if(F.col("is_new").isNull()).alias("total_rows"),
+        F.count("is_new").alias("unique_events"),
     )
     batch.emit(HOURLY_COUNTS, counts)
 
 
-HOURLY_COUNTER = Worker("estimate-hourly-counter", ESTIMATE_MESSAGES, _count_hours)
+HOURLY_COUNTER = Worker(
+    "estimate-hourly-counter", ESTIMATE_MESSAGES, _count_hours, prepare=_hours_and_traces
+)
 
 
 def hourly_event_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream estimate events into exact counts per hour of event time, however late they come."""
+    """Stream estimate events into exact counts per hour of event time, however late they come.
+
+    An hour with far more events than trace ids is one in which something was sent again. There is
+    no watermark, so an event from last week still raises the count of its own hour.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, HOURLY_COUNTER)
     return site.table(HOURLY_COUNTS).read()
 
 
 def ingest_delay_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hour how old events are on arrival, and the batch size that this calls for."""
+    """Measure per hour how old events are on arrival, and the batch size that this calls for.
+
+    Events over an hour old mean that a backlog is being worked off, for which large batches are
+    better than quick ones. The hour's last message sets its mode.
+    """
     messages = with_event_fields(ESTIMATE_MESSAGES.read(spark, data_dir), "sent_at")
     aged = computed_once(
         messages, age=seconds_between(iso_time("sent_at"), "enqueued_at")

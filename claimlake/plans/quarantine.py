@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import Rule
@@ -39,9 +39,23 @@ def quarantine(batch: MicroBatch, rejected: DataFrame) -> None:
     batch.emit(_quarantine_table(batch.id.writer), rejected)
 
 
-def quarantine_messages(batch: MicroBatch, rejected: DataFrame) -> None:
-    """Keep rejected messages as they came, so that they can be mended and sent again."""
-    quarantine(batch, rejected.select(*MESSAGE_COLUMNS, "reason"))
+def with_rejected_message(checked: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select columns, the ``reason``, and the whole ``message`` of just the rejected rows.
+
+    The others then do not drag their raw text and headers through the cache.
+    """
+    message = F.when(F.col("reason").isNotNull(), F.struct(*MESSAGE_COLUMNS))
+    return checked.select(*columns, "reason", message.alias("message"))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The usable ones of rows ``with_rejected_message``."""
+    return checked.where(F.col("reason").isNull()).drop("reason", "message")
+
+
+def quarantine_messages(batch: MicroBatch, checked: DataFrame) -> None:
+    """Keep the rejected messages as they came, so that they can be mended and sent again."""
+    quarantine(batch, checked.where(F.col("reason").isNotNull()).select("message.*", "reason"))
 
 
 def quarantined(site: Site, worker: Worker) -> DataFrame:

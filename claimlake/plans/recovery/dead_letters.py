@@ -8,14 +8,19 @@ from claimlake.functions.headers import header_list
 from claimlake.functions.json_text import amended_json, as_pairs, json_members, last_per_name
 from claimlake.functions.text import as_integer, is_blank
 from claimlake.functions.times import iso_time
-from claimlake.operators.frames import split_rejected, with_json_fields
 from claimlake.operators.keyed import first_per_key
 from claimlake.operators.messages import envelopes
-from claimlake.plans.quarantine import quarantine_messages, unreadable_body_rules
-from claimlake.plans.recovery.letters import DEAD_LETTER_TOPICS, sibling_topic
+from claimlake.operators.parsing import with_json_fields
+from claimlake.plans.quarantine import (
+    accepted,
+    quarantine_messages,
+    unreadable_body_rules,
+    with_rejected_message,
+)
+from claimlake.plans.recovery.letters import sibling_topic
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import ARRIVAL, FAILURE_MESSAGES, POSITION
+from claimlake.sources.inputs import ARRIVAL, DEAD_LETTER_TOPICS, FAILURE_MESSAGES, POSITION
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import single_batch
 
@@ -45,11 +50,13 @@ def _letters(messages: DataFrame) -> DataFrame:
 def check_letters(messages: DataFrame) -> DataFrame:
     """The dead letters with the fields of their task, and a ``reason`` if none can be replayed."""
     reason = first_match(*unreadable_body_rules(), (is_blank("trace_id"), "no_task_with_trace_id"))
-    return with_json_fields(_letters(messages), "body", _TASK_FIELDS).withColumn("reason", reason)
+    letters = with_json_fields(_letters(messages), "body", _TASK_FIELDS)
+    columns = (*FAILURE_MESSAGES.identity, "body", *_TASK_FIELDS)
+    return with_rejected_message(letters.withColumn("reason", reason), *columns)
 
 
 def replayed_tasks(letters: DataFrame) -> DataFrame:
-    """Each letter's task with a fresh retry budget and a note of its origin; ``body`` is all of it."""
+    """Each letter's task with a fresh retry budget and a note of its origin, whole in ``body``."""
     origin = header_list(
         replayed_from_dlq=F.lit(True),
         dlq_offset=F.col("msg_offset"),
@@ -79,22 +86,29 @@ def replayed_tasks(letters: DataFrame) -> DataFrame:
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Send the task of every dead letter back to its queue; return what was replayed."""
+    """Send the task of every dead letter back to its queue; return what was replayed.
+
+    This is for after the cause has been mended. Each task starts the retry ladder afresh and notes
+    the letter that it came from. Letters without a usable task are quarantined.
+    """
     site = Site(spark, data_dir, settings)
     with single_batch(site, "dead-letter-replay") as batch:
-        letters, unusable = split_rejected(batch.cache(check_letters(site.read(FAILURE_MESSAGES))))
-        tasks = replayed_tasks(letters)
+        letters = batch.cache(check_letters(site.read(FAILURE_MESSAGES)))
+        tasks = replayed_tasks(accepted(letters))
         headers = header_list(trace_id=F.col("trace_id"), replayed_from_dlq=F.lit(True))
         batch.emit(
             REPLAYED_TASKS, envelopes(tasks, F.col("target_topic"), "trace_id", "body", headers)
         )
         batch.emit(REPLAYS, tasks.drop("body"))
-        quarantine_messages(batch, unusable)
+        quarantine_messages(batch, letters)
     return site.table(REPLAYS).read()
 
 
 def dead_letter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index dead letters by trace id: how many each trace has, and what its first one says."""
+    """Index dead letters by trace id: how many each trace has, and what its first one says.
+
+    The first letter names the original cause; later ones are mostly replays that failed again.
+    """
     letters = with_json_fields(
         _letters(FAILURE_MESSAGES.read(spark, data_dir)), "body", _LETTER_FIELDS
     )

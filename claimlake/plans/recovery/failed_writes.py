@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.error_classes import EVENT_BATCH_MARKERS, TRANSIENT, class_by_markers
 from claimlake.functions.headers import header_list
-from claimlake.functions.json_text import amended_json, json_members
+from claimlake.functions.json_text import amended_json, json_members, may_mention
 from claimlake.functions.retries import failure_route, retries_used, retry_due_at
 from claimlake.functions.text import as_integer, non_empty, shortened
 from claimlake.functions.times import iso_text, iso_time
-from claimlake.operators.frames import computed_once, with_json_fields
+from claimlake.operators.frames import computed_once
 from claimlake.operators.messages import envelopes
-from claimlake.plans.recovery.letters import RETRY_TOPICS, sibling_topic
+from claimlake.operators.parsing import with_json_fields
+from claimlake.plans.recovery.letters import sibling_topic
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import FAILURE_MESSAGES
+from claimlake.sources.inputs import FAILURE_MESSAGES, RETRY_TOPICS
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import single_batch
+from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.workers import Worker, drain
 
 WRITE_ROUTES = TableSpec("failed_writes/routes")
 WRITE_RETRIES = TableSpec("failed_writes/retries")
@@ -44,10 +46,9 @@ def _sample_trace_ids(members: Column) -> Column:
 
 
 def route_failed_writes(messages: DataFrame) -> DataFrame:
-    """One row per failed batch with its route, and as ``body`` the updated batch, events and all."""
-    parsed = with_json_fields(
-        messages.where(F.col("topic").isin(*RETRY_TOPICS)), "body", _BATCH_FIELDS
-    )
+    """One row per failed batch with its route, and in ``body`` the whole updated batch."""
+    retries = messages.where(F.col("topic").isin(*RETRY_TOPICS) & may_mention("body", ["events"]))
+    parsed = with_json_fields(retries, "body", _BATCH_FIELDS)
     batches = computed_once(
         parsed.where(F.size("events") > 0),
         members=json_members("body"),
@@ -76,28 +77,34 @@ def route_failed_writes(messages: DataFrame) -> DataFrame:
     )
 
 
-def failed_write_batch_routing(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Send each batch whose write failed to a later retry or the dead letters; return the routes."""
-    site = Site(spark, data_dir, settings)
+def _emit_routes(routed: DataFrame, batch: MicroBatch) -> None:
+    routed = batch.cache(routed)
+    batch.emit(WRITE_ROUTES, routed.drop("body"))
     headers = header_list(
         retry_count=F.col("retry_count"),
         scheduled_retry_time=iso_text("retry_at"),
         error_category=F.col("category"),
     )
-    with single_batch(site, "failed-write-router") as batch:
-        routed = batch.cache(route_failed_writes(site.read(FAILURE_MESSAGES)))
-        retried = F.col("route") == "retry"
-        batch.emit(WRITE_ROUTES, routed.drop("body"))
-        batch.emit(
-            WRITE_RETRIES,
-            envelopes(
-                routed.where(retried), sibling_topic("write-retry"), "batch_id", "body", headers
-            ),
-        )
-        batch.emit(
-            WRITE_DEAD_LETTERS,
-            envelopes(routed.where(~retried), sibling_topic("dlq"), "batch_id", "body", headers),
-        )
+
+    def messages(rows: DataFrame, queue: str) -> DataFrame:
+        return envelopes(rows, sibling_topic(queue), "batch_id", "body", headers)
+
+    retried = F.col("route") == "retry"
+    batch.emit(WRITE_RETRIES, messages(routed.where(retried), "write-retry"))
+    batch.emit(WRITE_DEAD_LETTERS, messages(routed.where(~retried), "dlq"))
+
+
+WRITE_ROUTER = Worker("failed-write-router", FAILURE_MESSAGES, _emit_routes, route_failed_writes)
+
+
+def failed_write_batch_routing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Send each batch whose table write failed to a later retry or to the dead letters.
+
+    A schema error will recur, so such a batch is given up at once; others climb the retry
+    ladder. Either way the batch keeps all its events. Returns one row per batch with its route.
+    """
+    site = Site(spark, data_dir, settings)
+    drain(site, WRITE_ROUTER)
     return site.table(WRITE_ROUTES).read()

@@ -9,10 +9,6 @@ from claimlake.functions.text import shortened
 from claimlake.functions.times import iso_text
 from claimlake.operators.messages import as_messages
 
-DOMAINS = ("estimate", "platform")
-RETRY_TOPICS = tuple(f"{domain}-retry" for domain in DOMAINS)
-DEAD_LETTER_TOPICS = tuple(f"{domain}-dlq" for domain in DOMAINS)
-
 
 def sibling_topic(queue: Column | str) -> Column:
     """Another queue of the domain to which the row's own ``topic`` belongs."""

@@ -13,10 +13,10 @@ from claimlake.functions.times import iso_time
 from claimlake.operators.frames import computed_once
 from claimlake.operators.messages import envelopes
 from claimlake.operators.ordered import with_preceding
-from claimlake.plans.recovery.letters import RETRY_TOPICS, sibling_topic
+from claimlake.plans.recovery.letters import sibling_topic
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import ARRIVAL, FAILURE_MESSAGES
+from claimlake.sources.inputs import ARRIVAL, FAILURE_MESSAGES, RETRY_TOPICS
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch, single_batch
 from claimlake.streaming.workers import Worker, drain
@@ -95,8 +95,7 @@ def _redelivery_headers() -> Column:
     )
 
 
-def _schedule(messages: DataFrame, batch: MicroBatch) -> None:
-    queue = with_routing(messages)
+def _schedule(queue: DataFrame, batch: MicroBatch) -> None:
     if (waiting := batch.stored(WAITING)) is not None:
         queue = queue.unionByName(waiting.select(*queue.columns))
     judged = batch.cache(decide(queue, batch.now))
@@ -111,7 +110,9 @@ def _schedule(messages: DataFrame, batch: MicroBatch) -> None:
     batch.emit(DEAD_LETTERS, envelopes(dead, sibling_topic("dlq"), "msg_key", "body", marked))
 
 
-SCHEDULER = Worker("retry-scheduler", FAILURE_MESSAGES, _schedule, clocked=True)
+SCHEDULER = Worker(
+    "retry-scheduler", FAILURE_MESSAGES, _schedule, prepare=with_routing, clocked=True
+)
 
 
 def retry_scheduler(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -167,7 +168,7 @@ def delay_queue_restore(
     site = Site(spark, data_dir, settings)
     stop, restart = outage
     store = site.table(PENDING_AT_STOP)
-    store.write(pending_at(site.read(FAILURE_MESSAGES), stop))
+    store.write(pending_at(FAILURE_MESSAGES.scan(spark, data_dir), stop))
     restored = restore(store.read(), restart)
     with single_batch(site, "delay-queue-restore") as batch:
         batch.tally(RESTORE_COUNTS, restored, ["topic", "state"])

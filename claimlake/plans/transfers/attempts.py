@@ -1,6 +1,6 @@
 """Terms that all jobs over transfer attempts share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from claimlake.plans.quarantine import blank_field_rules, quarantine
 from claimlake.sources.inputs import TRANSFER_ATTEMPTS
 from claimlake.streaming.memory import first_deliveries
 from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.workers import Handler, Worker
 
 
 def in_domain(domain: str) -> Column:
@@ -30,8 +31,13 @@ def invalid_reason(texts: Sequence[str], counts: Sequence[str]) -> Column:
     return first_match(*blank_field_rules(texts), *negative)
 
 
-def new_attempts(attempts: DataFrame, batch: MicroBatch) -> DataFrame:
-    return first_deliveries(batch, attempts, TRANSFER_ATTEMPTS.identity)
+def attempt_worker(name: str, prepare: Callable[[DataFrame], DataFrame], handle: Handler) -> Worker:
+    """A worker that handles each of the prepared attempts once, however often it is delivered."""
+
+    def handle_new(attempts: DataFrame, batch: MicroBatch) -> None:
+        handle(first_deliveries(batch, attempts, TRANSFER_ATTEMPTS.identity), batch)
+
+    return Worker(name, TRANSFER_ATTEMPTS, handle_new, prepare)
 
 
 def accept_results(

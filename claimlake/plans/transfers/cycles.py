@@ -2,21 +2,20 @@
 
 import operator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.error_classes import CIRCUIT_OPEN
 from claimlake.functions.expressions import first_match
 from claimlake.functions.text import or_text
-from claimlake.functions.times import window_start
+from claimlake.functions.times import utc_date, window_start
 from claimlake.operators.frames import stacked
 from claimlake.operators.merge import MergeRule
-from claimlake.operators.ordered import with_preceding
-from claimlake.plans.transfers.attempts import new_attempts
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import TRANSFER_ATTEMPTS
 from claimlake.sources.tables import TableSpec
+from claimlake.streaming.memory import first_deliveries
 from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import Worker, drain
 
@@ -32,22 +31,26 @@ CYCLES = TableSpec(
 )
 
 
-def _count_cycles(attempts: DataFrame, batch: MicroBatch) -> None:
-    """Add a batch to the stored cycles. A late row raises the counts of its own cycle."""
+def _in_cycles(attempts: DataFrame) -> DataFrame:
     outcome = first_match(
         (F.col("downloaded"), "succeeded"),
         (F.col("error_category") == CIRCUIT_OPEN, "skipped"),
         default="failed",
     )
-    received = attempts.select(
+    return attempts.select(
         "attempt_id",
         "finished_at",
         or_text("worker_id", "unknown").alias("worker_id"),
         window_start("finished_at", CYCLE_SECONDS).alias("cycle_start"),
         outcome.alias("outcome"),
     )
+
+
+def _count_cycles(received: DataFrame, batch: MicroBatch) -> None:
+    """Add a batch to the stored cycles. A late row raises the counts of its own cycle."""
+    new = first_deliveries(batch, received, TRANSFER_ATTEMPTS.identity)
     # Every received row appears without an outcome, and each new attempt once more with one.
-    rows = stacked([new_attempts(received, batch), received.drop("outcome")])
+    rows = stacked([new, received.drop("outcome")])
     processed = F.count("outcome")
     cycles = rows.groupBy(*_CYCLE).agg(
         processed.alias("processed"),
@@ -59,24 +62,34 @@ def _count_cycles(attempts: DataFrame, batch: MicroBatch) -> None:
     batch.emit(CYCLES, cycles)
 
 
-CYCLE_COUNTER = Worker("cycle-counter", TRANSFER_ATTEMPTS, _count_cycles)
+CYCLE_COUNTER = Worker("cycle-counter", TRANSFER_ATTEMPTS, _count_cycles, prepare=_in_cycles)
+
+
+def with_running_totals(cycles: DataFrame) -> DataFrame:
+    """Add each cycle's rate and its worker's total so far.
+
+    The total runs within a day, which has at most 2880 cycles, and earlier days add their sums.
+    """
+    dated = cycles.withColumn("day", utc_date("cycle_start"))
+    days = dated.groupBy("worker_id", "day").agg(F.sum("processed").alias("processed"))
+    over_days = F.sum("processed").over(Window.partitionBy("worker_id").orderBy("day"))
+    earlier = days.select("worker_id", "day", (over_days - F.col("processed")).alias("earlier"))
+    today = F.sum("processed").over(Window.partitionBy("worker_id", "day").orderBy("cycle_start"))
+    return dated.join(earlier, ["worker_id", "day"]).select(
+        *cycles.columns,
+        (F.col("processed") / CYCLE_SECONDS).alias("per_second"),
+        (F.col("earlier") + today).alias("total_processed"),
+    )
 
 
 def worker_cycle_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream attempts into 30-second counts per worker; return them with running totals."""
+    """Stream attempts into 30-second counts per worker; return them with running totals.
+
+    A redelivered attempt counts as ``deduplicated`` and not again as processed, and one that an
+    open circuit held back counts as skipped rather than failed.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, CYCLE_COUNTER)
-    cycles = with_preceding(
-        site.table(CYCLES).read(),
-        ["worker_id"],
-        ["cycle_start"],
-        sums={"earlier": F.col("processed")},
-    )
-    return cycles.withColumns(
-        {
-            "per_second": F.col("processed") / CYCLE_SECONDS,
-            "total_processed": F.col("earlier") + F.col("processed"),
-        }
-    ).drop("earlier")
+    return with_running_totals(site.table(CYCLES).read())

@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.error_classes import PERMANENT
 from claimlake.functions.expressions import first_match, is_true, named, or_zero, record
+from claimlake.functions.json_text import may_mention
 from claimlake.functions.retries import MAX_RETRIES, failure_route, retries_used, retry_due_at
 from claimlake.functions.text import clean, or_text, trimmed
 from claimlake.functions.times import seconds_between, utc_date
 from claimlake.operators.frames import split_rejected
 from claimlake.operators.ordered import with_preceding
 from claimlake.plans.estimates.downloads import check_attachments
-from claimlake.plans.estimates.ingest import candidates, check_messages, read_tasks
+from claimlake.plans.estimates.ingest import read_arrivals, read_tasks
 from claimlake.plans.logs.records import log_records
-from claimlake.plans.recovery.letters import DEAD_LETTER_TOPICS, RETRY_TOPICS
 from claimlake.plans.transfers.attempts import is_stored
 from claimlake.sources.inputs import (
-    ESTIMATE_MESSAGES,
+    DEAD_LETTER_TOPICS,
     FAILURE_MESSAGES,
     LOG_LINES,
+    RETRY_TOPICS,
     TRANSFER_ATTEMPTS,
 )
 
@@ -142,6 +143,7 @@ def _failures_per_trace(messages: DataFrame) -> DataFrame:
 
 
 def _logs_per_trace(lines: DataFrame) -> DataFrame:
+    lines = lines.where(may_mention("line_text", ["trace_id"]))
     records = log_records(lines, {"trace_id": "trace_id", "level": "level"})
     traced = records.where(F.col("trace_id").isNotNull()).distinct()
     return traced.groupBy(trimmed("trace_id").alias("trace_id")).agg(
@@ -156,12 +158,12 @@ def trace_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     Every source is reduced to one row per trace before the joins. The first event of a trace is
     always kept, so repeats need not be dropped to find it.
     """
-    events = candidates(check_messages(ESTIMATE_MESSAGES.read(spark, data_dir), "assignment_id"))
+    events = read_arrivals(spark, data_dir)
     timeline = (
         events.groupBy("trace_id")
         .agg(F.min("enqueued_at").alias("first_enqueued_at"))
         .join(_transfers_per_trace(TRANSFER_ATTEMPTS.read(spark, data_dir)), "trace_id", "left")
-        .join(_failures_per_trace(FAILURE_MESSAGES.read(spark, data_dir)), "trace_id", "left")
+        .join(_failures_per_trace(FAILURE_MESSAGES.scan(spark, data_dir)), "trace_id", "left")
         .join(_logs_per_trace(LOG_LINES.read(spark, data_dir)), "trace_id", "left")
     )
     return timeline.fillna(0).select(

@@ -1,6 +1,8 @@
 """The tables that say which files are in the lake, and which never will be."""
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +13,14 @@ from claimlake.functions.text import non_empty, or_text, shortened
 from claimlake.functions.times import utc_date
 from claimlake.operators.keyed import last_known_values, last_per_key
 from claimlake.operators.merge import MergeRule, latest_wins
-from claimlake.plans.transfers.attempts import accept_results, in_domain, is_stored, new_attempts
+from claimlake.plans.transfers.attempts import accept_results, attempt_worker, in_domain, is_stored
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import TRANSFER_ATTEMPTS
 from claimlake.sources.instalments import instalments
 from claimlake.sources.tables import BatchId, TableSpec
 from claimlake.streaming.microbatch import MicroBatch
-from claimlake.streaming.workers import Worker, drain
+from claimlake.streaming.workers import drain
 
 INVENTORY = TableSpec("estimate/attachments", partition_by=("event_date",))
 FAILED_ATTACHMENTS = TableSpec("estimate/failed_attachments", merge=MergeRule(("media_id",)))
@@ -39,8 +41,11 @@ _ESTIMATE_COUNTS = ("byte_count", "retry_count")
 _PLATFORM_TEXTS = ("media_id", "owner_id", "url", "blob_path", "trace_id")
 
 
-def _write_inventory(attempts: DataFrame, batch: MicroBatch) -> None:
-    stored = new_attempts(attempts.where(in_domain("estimate") & is_stored()), batch)
+def _stored_files(attempts: DataFrame, domain: str) -> DataFrame:
+    return attempts.where(in_domain(domain) & is_stored())
+
+
+def _write_inventory(stored: DataFrame, batch: MicroBatch) -> None:
     rows = accept_results(stored, batch, _ESTIMATE_TEXTS, _ESTIMATE_COUNTS).select(
         "attempt_id",
         "media_id",
@@ -65,7 +70,7 @@ def _failed_for_good(attempts: DataFrame) -> DataFrame:
     return attempts.where(in_domain("estimate") & is_final)
 
 
-def _upsert_failures(failures: DataFrame, batch: MicroBatch, stamp: datetime) -> None:
+def _upsert_failures(failures: DataFrame, batch: MicroBatch, stamp: datetime | None = None) -> None:
     error = F.when(F.col("downloaded"), F.col("upload_error")).otherwise(F.col("error_message"))
     rows = accept_results(failures, batch, _ESTIMATE_TEXTS, _ESTIMATE_COUNTS).select(
         *TRANSFER_ATTEMPTS.order,
@@ -78,15 +83,10 @@ def _upsert_failures(failures: DataFrame, batch: MicroBatch, stamp: datetime) ->
         "http_status",
     )
     combined = last_known_values(rows, ["media_id"], TRANSFER_ATTEMPTS.order)
-    batch.emit(FAILED_ATTACHMENTS, combined.withColumn("created_at", F.lit(stamp)))
-
+    batch.emit(FAILED_ATTACHMENTS, combined.withColumn("created_at", F.lit(stamp or batch.now)))
 
-def _write_failures(attempts: DataFrame, batch: MicroBatch) -> None:
-    _upsert_failures(new_attempts(_failed_for_good(attempts), batch), batch, batch.now)
 
-
-def _write_platform_attachments(attempts: DataFrame, batch: MicroBatch) -> None:
-    stored = new_attempts(attempts.where(in_domain("platform") & is_stored()), batch)
+def _write_platform_attachments(stored: DataFrame, batch: MicroBatch) -> None:
     rows = accept_results(stored, batch, _PLATFORM_TEXTS, ("byte_count",)).select(
         "media_id",
         F.col("owner_id").alias("project_id"),
@@ -107,17 +107,27 @@ def _write_platform_attachments(attempts: DataFrame, batch: MicroBatch) -> None:
     batch.emit(PLATFORM_ATTACHMENTS, latest.drop("finished_at"))
 
 
-INVENTORY_WRITER = Worker("estimate-inventory-writer", TRANSFER_ATTEMPTS, _write_inventory)
-FAILURE_WRITER = Worker("estimate-failure-writer", TRANSFER_ATTEMPTS, _write_failures)
-ATTACHMENT_WRITER = Worker(
-    "platform-attachment-writer", TRANSFER_ATTEMPTS, _write_platform_attachments
+INVENTORY_WRITER = attempt_worker(
+    "estimate-inventory-writer", partial(_stored_files, domain="estimate"), _write_inventory
+)
+FAILURE_WRITER = replace(
+    attempt_worker("estimate-failure-writer", _failed_for_good, _upsert_failures), needs_order=True
+)
+ATTACHMENT_WRITER = attempt_worker(
+    "platform-attachment-writer",
+    partial(_stored_files, domain="platform"),
+    _write_platform_attachments,
 )
 
 
 def estimate_attachment_inventory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream every stored estimate file into the inventory, a log by date, and return it."""
+    """Stream every stored estimate file into the inventory, a log by date, and return it.
+
+    A file that was completed twice has two rows. A result with a blank id or a negative count goes
+    to quarantine, as nobody could find its file again.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, INVENTORY_WRITER)
     return site.table(INVENTORY).read()
@@ -126,7 +136,13 @@ def estimate_attachment_inventory(
 def estimate_failed_attachments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the estimate files that failed for good, one row each, and return the table."""
+    """Load the estimate files that failed for good, one row each, and return the table.
+
+    These are the files that someone must ask the sender for again; a later success does not take
+    one off the list. The history is loaded first and the rest merged into it. Within each part a
+    column takes its last known value; the second part then overwrites a stored row but for
+    ``created_at``.
+    """
     site = Site(spark, data_dir, settings)
     failures = _failed_for_good(site.read(TRANSFER_ATTEMPTS))
     for number, part in enumerate(instalments(settings)):
@@ -139,7 +155,11 @@ def estimate_failed_attachments(
 def platform_attachment_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream stored platform files into a table with each file's latest upload, and return it."""
+    """Stream stored platform files into a table with each file's latest upload, and return it.
+
+    The latest upload wins even if an earlier one is reported after it, and ``created_at`` stays the
+    time of the first.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, ATTACHMENT_WRITER)
     return site.table(PLATFORM_ATTACHMENTS).read().drop("attempt_id")

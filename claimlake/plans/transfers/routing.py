@@ -8,17 +8,17 @@ from claimlake.functions.expressions import first_match, is_true, record
 from claimlake.functions.retries import failure_route, retries_used, retry_due_at
 from claimlake.functions.text import contains_any, non_empty, or_text, shortened, trimmed
 from claimlake.operators.frames import stacked
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.messages import as_messages
 from claimlake.plans.platform.api import current_links
 from claimlake.plans.recovery.letters import dead_letters, retry_messages
-from claimlake.plans.transfers.attempts import in_domain, new_attempts
+from claimlake.plans.transfers.attempts import attempt_worker, in_domain
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import PROJECT_LISTINGS, TRANSFER_ATTEMPTS
+from claimlake.sources.inputs import PROJECT_LISTINGS
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch
-from claimlake.streaming.workers import Worker, drain
+from claimlake.streaming.workers import drain
 
 ESTIMATE_ROUTES = TableSpec("estimate/download_routes")
 CACHED_FILES = TableSpec("estimate/cached_files")
@@ -129,7 +129,7 @@ def _failure_notes(*extra: str) -> Column:
 
 
 def _route_estimates(attempts: DataFrame, batch: MicroBatch) -> None:
-    routed = route_estimate_attempts(new_attempts(attempts.where(in_domain("estimate")), batch))
+    routed = route_estimate_attempts(attempts)
     decision = ("route", "category", "next_retry_count", "retry_at", "result_status", "last_error")
     batch.emit(ESTIMATE_ROUTES, routed.select("attempt_id", "media_id", *decision))
 
@@ -159,9 +159,10 @@ def _route_estimates(attempts: DataFrame, batch: MicroBatch) -> None:
     )
 
 
-def _route_platform(attempts: DataFrame, batch: MicroBatch) -> None:
-    failures = new_attempts(attempts.where(in_domain("platform") & ~F.col("downloaded")), batch)
-    routed = batch.cache(route_platform_failures(failures, batch.site.read(PROJECT_LISTINGS)))
+def _route_platform(failures: DataFrame, batch: MicroBatch) -> None:
+    projects = failures.select(trimmed("owner_id").alias("project_id"))
+    listings = narrowed(batch.site.read(PROJECT_LISTINGS), projects)
+    routed = batch.cache(route_platform_failures(failures, listings))
     decision = ("category", "route", "download_url", "original_url", "next_retry_count", "retry_at")
     batch.emit(PLATFORM_ROUTES, routed.select("attempt_id", *decision))
 
@@ -172,14 +173,27 @@ def _route_platform(attempts: DataFrame, batch: MicroBatch) -> None:
     )
 
 
-ESTIMATE_ROUTER = Worker("estimate-download-router", TRANSFER_ATTEMPTS, _route_estimates)
-PLATFORM_ROUTER = Worker("platform-download-router", TRANSFER_ATTEMPTS, _route_platform)
+ESTIMATE_ROUTER = attempt_worker(
+    "estimate-download-router",
+    lambda attempts: attempts.where(in_domain("estimate")),
+    _route_estimates,
+)
+PLATFORM_ROUTER = attempt_worker(
+    "platform-download-router",
+    lambda attempts: attempts.where(in_domain("platform") & ~F.col("downloaded")),
+    _route_platform,
+)
 
 
 def estimate_download_routing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream estimate download attempts to upload, retry or dead letters; return the routes."""
+    """Stream estimate download attempts to upload, retry or dead letters; return the routes.
+
+    Every attempt takes exactly one route. A permanent error or a used-up ladder ends in the dead
+    letters, an open circuit holds the task without spending a retry, and any other failure is
+    retried later. Each route has its own output; the result has one row per attempt.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, ESTIMATE_ROUTER)
     return site.table(ESTIMATE_ROUTES).read()
@@ -188,7 +202,11 @@ def estimate_download_routing(
 def platform_download_routing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Route failed platform downloads, with fresh links for expired ones; return the routes."""
+    """Route failed platform downloads, with fresh links for expired ones; return the routes.
+
+    Platform links are signed for minutes, so an error that suggests expiry is only worth a retry
+    with the latest listed link. One row per failed attempt.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, PLATFORM_ROUTER)
     return site.table(PLATFORM_ROUTES).read()

@@ -6,24 +6,25 @@ from pyspark.sql import functions as F
 from claimlake.functions.expressions import first_match, or_zero, translate
 from claimlake.functions.text import ERROR_TEXT_LIMIT, clean, trimmed
 from claimlake.operators.frames import split_rejected
-from claimlake.operators.messages import as_messages, from_messages
 from claimlake.plans.quarantine import quarantine, quarantined
-from claimlake.plans.transfers.attempts import invalid_reason, new_attempts
+from claimlake.plans.transfers.attempts import attempt_worker, invalid_reason
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import TRANSFER_ATTEMPTS
-from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch
-from claimlake.streaming.workers import Worker, drain
+from claimlake.streaming.topics import Topic
+from claimlake.streaming.workers import drain
 
-UPLOAD_RESULTS = TableSpec("transfers/upload_results")
+UPLOAD_RESULTS = Topic(
+    "upload-results",
+    key="trace_id",
+    schema="""
+    attempt_id bigint, media_id string, trace_id string, status string, location string,
+    bytes_uploaded bigint, error_message string, created_at timestamp
+    """,
+)
 
 BASE_LOCATIONS = {"estimate": "lake/estimate", "platform": "lake/platform"}
 FALLBACK_LOCATION = "lake/shared"
-RESULT_SCHEMA = """
-    attempt_id bigint, media_id string, trace_id string, status string, location string,
-    bytes_uploaded bigint, error_message string, created_at timestamp
-"""
 
 
 def lake_location() -> Column:
@@ -32,7 +33,7 @@ def lake_location() -> Column:
     return F.concat(base, F.lit("/"), trimmed("blob_path"))
 
 
-def upload_records(downloads: DataFrame) -> DataFrame:
+def upload_records(attempts: DataFrame) -> DataFrame:
     """The result of each upload; one that does not identify its file also has a ``reason``."""
     reason = invalid_reason(("media_id", "trace_id", "url", "blob_path"), ("byte_count",))
     status = first_match(
@@ -40,7 +41,7 @@ def upload_records(downloads: DataFrame) -> DataFrame:
         (F.col("upload_error").isNotNull(), "failed_permanent"),
         default="completed",
     )
-    judged = downloads.withColumn("reason", reason).withColumn("status", status)
+    judged = attempts.where("downloaded").withColumn("reason", reason).withColumn("status", status)
     status = F.col("status")
     error = F.substring("upload_error", 1, ERROR_TEXT_LIMIT)
     return judged.select(
@@ -56,20 +57,21 @@ def upload_records(downloads: DataFrame) -> DataFrame:
     )
 
 
-def _report_uploads(attempts: DataFrame, batch: MicroBatch) -> None:
-    results, invalid = split_rejected(
-        new_attempts(upload_records(attempts.where("downloaded")), batch)
-    )
-    batch.emit(UPLOAD_RESULTS, as_messages(results, "upload-results", "trace_id"))
+def _report_uploads(records: DataFrame, batch: MicroBatch) -> None:
+    results, invalid = split_rejected(records)
+    UPLOAD_RESULTS.publish(batch, results)
     quarantine(batch, invalid)
 
 
-UPLOAD_REPORTER = Worker("upload-reporter", TRANSFER_ATTEMPTS, _report_uploads)
+UPLOAD_REPORTER = attempt_worker("upload-reporter", upload_records, _report_uploads)
 
 
 def upload_results(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stream downloaded files of any domain into upload results; return them, invalid ones too."""
+    """Stream downloaded files of any domain into upload results; return them, invalid ones too.
+
+    A result says where in the lake the file lies and whether storing it worked. A domain without a
+    location of its own shares the fallback. One row per downloaded attempt.
+    """
     site = Site(spark, data_dir, settings)
     drain(site, UPLOAD_REPORTER)
-    published = from_messages(site.table(UPLOAD_RESULTS).read(), RESULT_SCHEMA)
-    return published.unionByName(quarantined(site, UPLOAD_REPORTER).drop("reason"))
+    return UPLOAD_RESULTS.read(site).unionByName(quarantined(site, UPLOAD_REPORTER).drop("reason"))

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from claimlake.sources.kafka import Broker
+
 RUN_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 CUTOVER = datetime(2024, 1, 16, tzinfo=UTC)
 
@@ -17,13 +19,18 @@ class Settings:
         run_time: The instant that stands for "now". A fixed one makes a load repeatable;
             ``None`` reads the wall clock, as a live worker should.
         cutover: Loads that arrive in two instalments are split here: history, then the rest.
-        files_per_batch: The most input files in one micro-batch; ``None`` takes all that wait.
+        files_per_batch: The most input files in one micro-batch. Set it only if files land in
+            the order of their rows. ``None`` sizes the batches by the cluster.
+        compact_every: After this many batches a worker merges the small files of its tables.
+        broker: Where workers read the message logs; ``None`` reads them from the data folder.
     """
 
     lake_dir: str | None = None
     run_time: datetime | None = RUN_TIME
     cutover: datetime = CUTOVER
     files_per_batch: int | None = None
+    compact_every: int = 25
+    broker: Broker | None = None
 
     def now(self) -> datetime:
         return self.run_time or datetime.now(UTC)

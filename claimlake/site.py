@@ -11,6 +11,8 @@ from claimlake.settings import DEFAULTS, Settings
 from claimlake.sources.inputs import Source
 from claimlake.sources.tables import Table, TableSpec
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 class Site:
     """Binds declared inputs and tables to the folders of one run."""
@@ -25,8 +27,21 @@ class Site:
     def read(self, source: Source) -> DataFrame:
         return source.read(self.spark, self.data_dir)
 
-    def stream(self, source: Source) -> DataFrame:
-        return source.stream(self.spark, self._feed_dir, self.settings.files_per_batch)
+    def stream(self, source: Source, needs_order: bool = False) -> DataFrame:
+        """An input as a stream, in batches that suit the size of the cluster.
+
+        Nothing says that a backlog of files is in order of arrival, so a reader that
+        ``needs_order`` gets it in one batch, unless the settings vouch for the files.
+        """
+        if source.topics and self.settings.broker:
+            return self.settings.broker.subscribe(self.spark, source.topics)
+        limit = {}
+        if self.settings.files_per_batch:
+            limit["maxFilesPerTrigger"] = self.settings.files_per_batch
+        elif not needs_order:
+            cores = self.spark.sparkContext.defaultParallelism
+            limit["maxBytesPerTrigger"] = cores * BATCH_BYTES_PER_CORE
+        return source.stream(self.spark, self._feed_dir, **limit)
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.lake_dir}/tables/{spec.name}", spec)

@@ -4,10 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.operators.keyed import one_per_key
+from claimlake.sources.files import few_file_sizes
+
 POSITION = ("partition_id", "msg_offset")
 ARRIVAL = ("enqueued_at", *POSITION)
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+DOMAINS = ("estimate", "platform")
+RETRY_TOPICS = tuple(f"{domain}-retry" for domain in DOMAINS)
+DEAD_LETTER_TOPICS = tuple(f"{domain}-dlq" for domain in DOMAINS)
+
+_ROW_GROUP_BYTES = 128 * 2**20
+_SMALLEST_TASK_BYTES = 128 * 2**10
+
 
 @dataclass(frozen=True)
 class Source:
@@ -17,31 +27,47 @@ class Source:
         schema: The columns, as DDL. Nothing is ever inferred from the files.
         identity: Columns that identify a record. Rows that are equal in them are copies.
         order: Columns that put the records in their order of arrival.
+        raw_text: The rows hold text that takes far longer to parse than to read.
+        topics: The broker's topics that carry this input, if it is a message log.
     """
 
     name: str
     schema: str
     identity: tuple[str, ...]
     order: tuple[str, ...]
+    raw_text: bool = False
+    topics: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows as they lie in the files, for work that parses nothing."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self._spread(self.scan(spark, data_dir), data_dir)
+
+    def stream(self, spark: SparkSession, data_dir: str, **options: int) -> DataFrame:
+        reader = spark.readStream.schema(self.schema).options(**options)
         # The file source takes a single file only when its path is written as a pattern.
-        return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        return self._spread(reader.parquet(f"{data_dir}/{{{self.name}}}.parquet"), data_dir)
 
     def once(self, rows: DataFrame) -> DataFrame:
-        """Count redelivered records once. Narrow the rows first: all their columns shuffle."""
-        return rows.dropDuplicates(list(self.identity))
+        """Count redelivered records once."""
+        return one_per_key(rows, self.identity)
+
+    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        """Deal raw text out over the cores if it lies in too few small files to keep them busy.
+
+        Such a file is mostly one row group, which Spark cannot split. Large inputs are left be.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        sizes = self.raw_text and few_file_sizes(rows.sparkSession, self.path(data_dir), cores // 2)
+        if not sizes or sum(sizes) > cores // 2 * _ROW_GROUP_BYTES:
+            return rows
+        tasks = min(cores, sum(sizes) // _SMALLEST_TASK_BYTES)
+        return rows.repartition(tasks) if tasks > 2 * len(sizes) else rows
 
 
 MESSAGE_LOG = """
@@ -49,10 +75,25 @@ MESSAGE_LOG = """
     msg_key string, body string, headers array<struct<name string, content string>>
 """
 
-ESTIMATE_MESSAGES = Source("estimate_messages", MESSAGE_LOG, POSITION, ARRIVAL)
-PLATFORM_MESSAGES = Source("platform_messages", MESSAGE_LOG, POSITION, ARRIVAL)
-FAILURE_MESSAGES = Source("failure_messages", MESSAGE_LOG, ("topic", *POSITION), ARRIVAL)
+# Status events of estimate assignments, with links to their documents.
+ESTIMATE_MESSAGES = Source(
+    "estimate_messages", MESSAGE_LOG, POSITION, ARRIVAL, raw_text=True, topics=("estimate-events",)
+)
+# Events of claim projects. They carry only ids; the details come from the platform's API.
+PLATFORM_MESSAGES = Source(
+    "platform_messages", MESSAGE_LOG, POSITION, ARRIVAL, raw_text=True, topics=("platform-events",)
+)
+# Failed work of both domains that waits for a retry or has been given up.
+FAILURE_MESSAGES = Source(
+    "failure_messages",
+    MESSAGE_LOG,
+    identity=("topic", *POSITION),
+    order=ARRIVAL,
+    raw_text=True,
+    topics=RETRY_TOPICS + DEAD_LETTER_TOPICS,
+)
 
+# Status changes of the tasks that are assigned within projects.
 TASK_EVENTS = Source(
     "task_events",
     """
@@ -66,6 +107,7 @@ TASK_EVENTS = Source(
     order=("enqueued_at", "message_id"),
 )
 
+# One row per request to the platform's API for a project.
 PROJECT_DOCUMENTS = Source(
     "project_documents",
     """
@@ -87,6 +129,7 @@ PROJECT_DOCUMENTS = Source(
     order=FETCH_ORDER,
 )
 
+# One row per request for a task assignment, with its template, link and filled-in form.
 TASK_DOCUMENTS = Source(
     "task_documents",
     """
@@ -114,6 +157,7 @@ TASK_DOCUMENTS = Source(
     order=FETCH_ORDER,
 )
 
+# One row per request for a project's media files or video sessions.
 PROJECT_LISTINGS = Source(
     "project_listings",
     """
@@ -122,8 +166,10 @@ PROJECT_LISTINGS = Source(
     """,
     identity=("fetch_id",),
     order=FETCH_ORDER,
+    raw_text=True,
 )
 
+# One row per try at copying an attachment into the lake.
 TRANSFER_ATTEMPTS = Source(
     "transfer_attempts",
     """
@@ -137,6 +183,7 @@ TRANSFER_ATTEMPTS = Source(
     order=("finished_at", "attempt_id"),
 )
 
+# Readings of the workers' counters, gauges and histogram buckets.
 METRIC_SAMPLES = Source(
     "metric_samples",
     "instance_id string, metric_name string, labels string, sampled_at timestamp, reading double",
@@ -144,20 +191,25 @@ METRIC_SAMPLES = Source(
     order=("sampled_at",),
 )
 
+# Metric pages in the text exposition format, as a monitor reads them.
 METRIC_SCRAPES = Source(
     "metric_scrapes",
     "scrape_id bigint, instance_id string, scraped_at timestamp, exposition string",
     identity=("scrape_id",),
     order=("scraped_at", "scrape_id"),
+    raw_text=True,
 )
 
+# The numbered lines of the workers' JSON log files.
 LOG_LINES = Source(
     "log_lines",
     "file_path string, line_no bigint, line_text string",
     identity=("file_path", "line_no"),
     order=("line_no",),
+    raw_text=True,
 )
 
+# Polls of each hub partition: what it holds and how far each consumer group has read.
 PARTITION_SNAPSHOTS = Source(
     "partition_snapshots",
     """

@@ -4,7 +4,10 @@ Event Hubs speaks the Kafka protocol too. The connector's jar must be on the clu
 adapters themselves are plain projections and work on batches and streams alike.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import named
@@ -33,3 +36,28 @@ def to_kafka(messages: DataFrame) -> DataFrame:
         "headers": F.col("headers").cast("array<struct<key:string,value:binary>>"),
     }
     return messages.select(*named(columns))
+
+
+@dataclass(frozen=True)
+class Broker:
+    """A broker to stream the message logs from, instead of files, and to send messages to.
+
+    Attributes:
+        options: Options of the connector, such as ``kafka.bootstrap.servers``.
+        format: The connector; any will do that has the Kafka connector's columns.
+    """
+
+    options: Mapping[str, str]
+    format: str = "kafka"
+
+    def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        defaults = {
+            "subscribe": ",".join(topics),
+            "includeHeaders": "true",
+            "startingOffsets": "earliest",
+        }
+        reader = spark.readStream.format(self.format).options(**{**defaults, **self.options})
+        return from_kafka(reader.load())
+
+    def publish(self, messages: DataFrame) -> None:
+        to_kafka(messages).write.format(self.format).options(**self.options).mode("append").save()

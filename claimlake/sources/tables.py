@@ -2,15 +2,18 @@
 
 Spark writes every change into a new folder under ``data/``. A numbered note under
 ``versions/`` then names the paths that make up the table, so readers see a change whole or not
-at all, and a writer that dies leaves only unnamed files behind. Nothing is overwritten or
-removed. A table has one writer at a time.
+at all, and a writer that dies leaves only unnamed files behind. No stored row is ever
+overwritten or removed from disk. Writers in one application take turns; two applications must not
+write to the same table.
 """
 
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +21,19 @@ from pyspark.sql.types import StructType
 
 from claimlake.functions.json_text import WRITE_OPTIONS
 from claimlake.operators.conform import align, widened
+from claimlake.operators.frames import cached
 from claimlake.operators.merge import MergeRule, merge_rows
-from claimlake.sources.notes import NoteFolder
+from claimlake.sources.files import NewFolder, NoteFolder, few_file_sizes
+
+# Files below this size are worth merging, and cheaper to rewrite than to search for keys.
+SMALL_FILE_BYTES = 32 * 2**20
 
 _EFFECT = "_effect"
 _FORMAT_OPTIONS = {"parquet": {}, "json": WRITE_OPTIONS}
+_FEW_FILES = 16
+
+_turns: WeakValueDictionary[str, Any] = WeakValueDictionary()
+_turns_guard = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -71,6 +82,19 @@ class _Version:
         return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
 
 
+class _Change(NamedTuple):
+    """Rows to write, each with its effect, and the schema and paths that stay beside them."""
+
+    rows: DataFrame
+    schema: StructType
+    kept_paths: Sequence[str]
+    is_append: bool = False
+
+
+def _with_effect(rows: DataFrame, effect: str) -> DataFrame:
+    return rows.withColumn(_EFFECT, F.lit(effect))
+
+
 class Table:
     """A stored table. It is created by its first write."""
 
@@ -80,6 +104,8 @@ class Table:
         self.spec = spec
         self._data = f"{path}/data"
         self._notes = NoteFolder(spark, f"{path}/versions")
+        with _turns_guard:
+            self._turn = _turns.setdefault(path, threading.Lock())
 
     def exists(self) -> bool:
         return self._has_version(1)
@@ -106,43 +132,50 @@ class Table:
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> Written:
         """Add rows, converted to the table's types. New columns widen its schema."""
-        current = self._current()
-        if current.holds(batch):
-            return Written()
-        changes = align(rows, current.columns).withColumn(_EFFECT, F.lit("inserted"))
-        return self._publish(current, changes, current.columns, current.paths, batch, append=True)
+
+        def change(current: _Version) -> _Change:
+            added = _with_effect(align(rows, current.columns), "inserted")
+            return _Change(added, current.columns, current.paths, is_append=True)
+
+        return self._apply(change, batch)
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> Written:
         """Swap in new content and schema. The rows may derive from the table itself."""
-        current = self._current()
-        if current.holds(batch):
-            return Written()
-        changes = align(rows, StructType()).withColumn(_EFFECT, F.lit("inserted"))
-        return self._publish(current, changes, StructType(), (), batch)
+        content = _with_effect(align(rows, StructType()), "inserted")
+        return self._apply(lambda _: _Change(content, StructType(), ()), batch)
 
     def merge(self, rows: DataFrame, rule: MergeRule, batch: BatchId | None = None) -> Written:
-        """Merge rows by key, rewriting only the files that hold one of their keys."""
-        current = self._current()
-        if current.holds(batch):
-            return Written()
-        incoming = align(rows, current.columns)
-        if not current.paths:
-            inserted = incoming if rule.when_not_matched == "insert" else incoming.limit(0)
-            changes = inserted.withColumn(_EFFECT, F.lit("inserted"))
-            return self._publish(current, changes, current.columns, (), batch)
-
-        incoming.persist()
-        try:
-            touched, untouched = self._split_by_keys(current, incoming.select(*rule.keys))
-            changes = merge_rows(self._rows(current.columns, touched), incoming, rule, _EFFECT)
-            return self._publish(current, changes, current.columns, untouched, batch)
-        finally:
-            incoming.unpersist()
+        """Merge rows by key. Of a large table, only files with one of the keys are rewritten."""
+        with ExitStack() as cleanup:
+
+            def change(current: _Version) -> _Change:
+                incoming = align(rows, current.columns)
+                if not current.paths:
+                    new = incoming if rule.when_not_matched == "insert" else incoming.limit(0)
+                    return _Change(_with_effect(new, "inserted"), current.columns, ())
+                incoming = cleanup.enter_context(cached(incoming))
+                touched, untouched = current.paths, []
+                if not self._is_small(current):
+                    keys = incoming.select(*rule.keys)
+                    touched, untouched = self._split(
+                        current, lambda stored: stored.join(keys, keys.columns, "left_semi")
+                    )
+                merged = merge_rows(self._rows(current.columns, touched), incoming, rule, _EFFECT)
+                return _Change(merged, current.columns, untouched)
+
+            return self._apply(change, batch)
 
     def compact(self) -> None:
-        """Rewrite the many small files that a stream leaves as few large ones."""
-        rows = self.read()
-        self.replace(rows if self.spec.partition_by else rows.hint("rebalance"))
+        """Merge the many small files that a stream leaves; large files stay as they are."""
+
+        def change(current: _Version) -> _Change:
+            is_small = F.col("_file.file_size") < SMALL_FILE_BYTES
+            small, large = self._split(current, lambda stored: stored.where(is_small))
+            rows = _with_effect(self._rows(current.columns, small), "kept")
+            return _Change(rows.hint("rebalance"), current.columns, large)
+
+        if self._current().paths:
+            self._apply(change, None)
 
     def follow(self, appends_per_batch: int | None = None) -> DataFrame:
         """A stream with one row per version. ``read_appended`` gives the rows behind them."""
@@ -153,6 +186,7 @@ class Table:
         return reader.json(self._notes.path)
 
     def read_appended(self, versions: DataFrame) -> DataFrame:
+        """The rows that a batch of ``follow`` stands for. Only folder names are collected."""
         folders = [version.appended for version in versions.collect() if version.appended]
         return self._rows(self._current().columns, folders)
 
@@ -181,8 +215,16 @@ class Table:
             return self._scan(schema, paths).select(*schema.names)
         return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
-    def _split_by_keys(self, version: _Version, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that hold one of the keys, and the paths that make up the rest."""
+    def _is_small(self, version: _Version) -> bool:
+        """Whether the table is one folder that holds less than one file should."""
+        folder, *others = version.paths
+        sizes = not others and few_file_sizes(self.spark, f"{self._data}/{folder}", _FEW_FILES)
+        return bool(sizes) and sum(sizes) < SMALL_FILE_BYTES
+
+    def _split(
+        self, version: _Version, choose: Callable[[DataFrame], DataFrame]
+    ) -> tuple[list[str], list[str]]:
+        """The files that hold one of the chosen rows, and the paths that make up the rest."""
 
         def relative(uri: str) -> str:
             return "write=" + unquote(uri).rpartition("/data/write=")[2]
@@ -191,41 +233,39 @@ class Table:
             return path.partition("/")[0]
 
         stored = self._scan(version.columns, version.paths)
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        files = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        touched = {relative(uri) for (uri,) in files.collect()}
-        opened = set(map(folder, touched))
+        files = choose(stored.withColumn("_file", F.col("_metadata"))).select("_file.file_path")
+        chosen = {relative(uri) for (uri,) in files.distinct().collect()}
+        opened = set(map(folder, chosen))
         siblings = {path for path in map(relative, stored.inputFiles()) if folder(path) in opened}
         whole = [path for path in version.paths if folder(path) not in opened]
-        return sorted(touched), [*whole, *sorted(siblings - touched)]
-
-    def _publish(
-        self,
-        current: _Version,
-        changes: DataFrame,
-        schema: StructType,
-        kept_paths: Sequence[str],
-        batch: BatchId | None,
-        append: bool = False,
-    ) -> Written:
-        """Write the surviving rows of ``changes`` and name them, with ``kept_paths``, a version."""
-        number = current.number + 1
-        folder = f"write=v{number}-{uuid.uuid4().hex[:12]}"
-        counts = self._save(changes, f"{self._data}/{folder}")
-        written = Written(*(counts[effect] for effect in Written._fields))
-        has_rows = written.inserted + written.updated + counts["kept"] > 0
-        paths = [*kept_paths, folder] if has_rows else list(kept_paths)
-        if current.number and paths == current.paths:
+        return sorted(chosen), [*whole, *sorted(siblings - chosen)]
+
+    def _apply(self, plan: Callable[[_Version], _Change], batch: BatchId | None) -> Written:
+        """Plan a change against the current version, write it, and name the result a version."""
+        with self._turn:
+            current = self._current()
+            if current.holds(batch):
+                return Written()
+            change, number = plan(current), current.number + 1
+            folder = NewFolder(self.spark, self._data, prefix=f"write=v{number}-")
+            counts = self._save(change.rows, folder.path)
+            written = Written(*(counts[effect] for effect in Written._fields))
+            has_rows = written.inserted + written.updated + counts["kept"] > 0
+            if not has_rows:
+                folder.discard()
+            paths = [*change.kept_paths, folder.name] if has_rows else list(change.kept_paths)
+            if current.number and paths == current.paths:
+                return written
+            schema = widened(change.schema, change.rows.drop(_EFFECT).schema)
+            version = _Version(
+                number=number,
+                schema=schema.toNullable().jsonValue(),
+                paths=paths,
+                last_batches={**current.last_batches, **dict([batch] if batch else [])},
+                appended=folder.name if change.is_append and has_rows else None,
+            )
+            self._notes.add(f"{number:012d}", asdict(version))
             return written
-        version = _Version(
-            number=number,
-            schema=widened(schema, changes.drop(_EFFECT).schema).toNullable().jsonValue(),
-            paths=paths,
-            last_batches={**current.last_batches, **dict([batch] if batch else [])},
-            appended=folder if append and has_rows else None,
-        )
-        self._notes.add(f"{number:012d}", asdict(version))
-        return written
 
     def _save(self, changes: DataFrame, path: str) -> dict[str, int]:
         """Write all rows that are not deleted, counting the effects on the way."""

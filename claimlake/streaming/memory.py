@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.times import MICROS
 from claimlake.operators.joins import lookup
+from claimlake.operators.keyed import one_per_key
 from claimlake.operators.repeats import drop_repeats
 from claimlake.streaming.microbatch import MicroBatch
 
@@ -23,14 +24,12 @@ def first_deliveries(batch: MicroBatch, rows: DataFrame, identity: Sequence[str]
     how much of the memory is read. The result is cached.
     """
     memory = batch.private_table("delivered")
-    fresh = rows.dropDuplicates(list(identity))
+    fresh = batch.cache(one_per_key(rows, identity))
     if (seen := batch.stored(memory)) is not None:
-        fresh = batch.cache(fresh)
         low, high = fresh.agg(F.min(identity[0]), F.max(identity[0])).first()
         nearby = seen.where(F.col(identity[0]).between(low, high))
         known = nearby.select(F.struct(*identity).alias("_seen"))
-        fresh = fresh.join(known, F.struct(*identity) == F.col("_seen"), "left_anti")
-    fresh = batch.cache(fresh)
+        fresh = batch.cache(fresh.join(known, F.struct(*identity) == F.col("_seen"), "left_anti"))
     batch.emit(memory, fresh.select(*identity))
     return fresh
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import cached_property
 from typing import Self
@@ -9,9 +10,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.operators.frames import cached
 from claimlake.session import in_parallel
 from claimlake.site import Site
-from claimlake.sources.notes import NoteFolder
+from claimlake.sources.files import NoteFolder
 from claimlake.sources.tables import BatchId, TableSpec, Written
 
 JOURNAL_SCHEMA = """
@@ -41,18 +43,15 @@ class MicroBatch:
         self.site = site
         self.id = batch_id
         self._outputs: dict[TableSpec, DataFrame] = {}
-        self._cached: list[DataFrame] = []
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
-        try:
+        with self._cleanup:
             if error_type is None:
                 self._commit()
-        finally:
-            for rows in reversed(self._cached):
-                rows.unpersist()
 
     @cached_property
     def now(self) -> datetime:
@@ -63,9 +62,11 @@ class MicroBatch:
         return datetime.fromisoformat(clock.read(name))
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several outputs share until the batch ends."""
-        self._cached.append(rows.persist())
-        return rows
+        """Compute rows that several outputs share, and keep them until the batch ends.
+
+        They are computed at once, or outputs that are written side by side would each do it.
+        """
+        return self._cleanup.enter_context(cached(rows))
 
     def stored(self, spec: TableSpec) -> DataFrame | None:
         """One of the worker's tables as the batch before left it; ``None`` at the start."""
@@ -94,9 +95,13 @@ class MicroBatch:
 
     def _try_write(self, spec: TableSpec) -> Written | Exception:
         try:
-            return self.site.table(spec).write(self._outputs[spec], self.id)
+            table = self.site.table(spec)
+            written = table.write(self._outputs[spec], self.id)
+            if (self.id.number + 1) % self.site.settings.compact_every == 0:
+                table.compact()
         except Exception as error:
             return error
+        return written
 
     def _journal_entry(self, spec: TableSpec, result: Written | Exception) -> dict[str, object]:
         entry = {"worker": self.id.writer, "batch_id": self.id.number, "table_name": spec.name}

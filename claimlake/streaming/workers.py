@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlake.operators.frames import stacked
 from claimlake.session import in_parallel
 from claimlake.site import Site
 from claimlake.sources.inputs import Source
@@ -22,12 +23,17 @@ class Worker:
     Attributes:
         source: A raw input, or an append-only table that another worker writes.
         handle: Transforms the rows of one micro-batch and emits the results.
+        prepare: Row-by-row steps before ``handle``. They are part of the streaming plan, so
+            their filters and their choice of columns reach the scan.
+        needs_order: The result is only right if no row arrives in a batch before an earlier one.
         clocked: Also handle an empty batch on every trigger, for work that falls due by time.
     """
 
     name: str
     source: Source | TableSpec
     handle: Handler
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+    needs_order: bool = False
     clocked: bool = False
 
     @property
@@ -44,7 +50,7 @@ def start(site: Site, worker: Worker, every_seconds: float | None = None) -> Str
 
     def handle(rows: DataFrame, number: int) -> None:
         if worker.follows_table:
-            rows = site.table(worker.source).read_appended(rows)
+            rows = _prepared(worker, site.table(worker.source).read_appended(rows))
         with MicroBatch(site, BatchId(worker.name, number)) as batch:
             worker.handle(rows, batch)
 
@@ -56,16 +62,20 @@ def start(site: Site, worker: Worker, every_seconds: float | None = None) -> Str
     return writer.start(checkpointLocation=f"{worker_folder(site, worker.name)}/progress")
 
 
+def _prepared(worker: Worker, rows: DataFrame) -> DataFrame:
+    return worker.prepare(rows) if worker.prepare else rows
+
+
 def _stream(site: Site, worker: Worker) -> DataFrame:
-    limit = site.settings.files_per_batch
     if worker.follows_table:
-        stream = site.table(worker.source).follow(limit)
+        stream = site.table(worker.source).follow(site.settings.files_per_batch)
     else:
-        stream = worker.source.stream(site.spark, site.data_dir, limit)
+        stream = _prepared(worker, site.stream(worker.source, worker.needs_order))
     if not worker.clocked:
         return stream
+    # This source has news on every trigger, which starts a batch; none of its rows is kept.
     ticks = site.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return stream.unionByName(ticks.select().where(ticks["value"] < 0), allowMissingColumns=True)
+    return stacked([stream, ticks.where(ticks["value"] < 0).select()])
 
 
 def drain(site: Site, *workers: Worker) -> None:
