@@ -1,13 +1,15 @@
 """Comparing results as multisets of rows, with DuckDB's or with each other."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from claimlake.plans.statements import macros, statement
 
@@ -38,6 +40,27 @@ def rows_of(frame: DataFrame) -> Rows:
     return frame.toArrow().to_pylist()
 
 
+def tuples(rows: DataFrame, *columns: Column | str) -> list[tuple[Any, ...]]:
+    """The given columns, or all, as tuples in ascending order with nulls first."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
+    found = zip(*(values.to_pylist() for values in table.columns))
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def opened(messages: DataFrame) -> Rows:
+    """Messages by topic and key, with their JSON bodies and their headers as dictionaries."""
+    return [
+        row | {"body": json.loads(row["body"]), "headers": dict(map(dict.values, row["headers"]))}
+        for row in rows_of(messages.orderBy("topic", "msg_key", "body"))
+    ]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _comparable(value: Any, numbers: list[float]) -> Any:
     """A value as nested tuples, with its floats moved to ``numbers`` for a tolerant comparison."""
     if isinstance(value, dict):
@@ -64,7 +87,10 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     ours, theirs = (sorted(map(_normalised, rows)) for rows in (actual, expected))
     our_texts, their_texts = ({text for text, _ in rows} for rows in (ours, theirs))
     surplus, missing = sorted(our_texts - their_texts), sorted(their_texts - our_texts)
-    assert not surplus and not missing, (f"{len(surplus)} surplus rows, such as {surplus[:1]}\n{len(missing)} missing rows, such as {missing[:1]}")
+    assert not surplus and not missing, (
+        f"{len(surplus)} surplus rows, such as {surplus[:1]}\n"
+        f"{len(missing)} missing rows, such as {missing[:1]}"
+    )
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
     for (text, numbers), (wanted_text, wanted) in zip(ours, theirs):
         close = all(

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 
 from claimlake.session import build_session
 from claimlake.settings import Settings
+from claimlake.site import Site
+from claimlake.sources.inputs import SOURCES
+from tests.building import land
+from tests.rough_inputs import write_rough_inputs
 
 
 @pytest.fixture(scope="session")
@@ -17,23 +21,56 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Test queries are over before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[8]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def many_tasks(spark: SparkSession) -> SparkSession:
+    """A session that neither merges small tasks nor broadcasts by itself, as with large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder with one set of input tables per size."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_dir(data_root: Path) -> Path:
+    return data_root / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def rough_dir(small_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_inputs(small_dir, folder)
+    return folder
+
+
 @pytest.fixture
 def settings(tmp_path: Path) -> Settings:
     """Settings with a lake of the test's own, so that it can run jobs twice and look inside."""
     return Settings(lake_dir=str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path, settings: Settings) -> Site:
+    """A site whose inputs are all there but empty, for a test to ``land`` its own rows in."""
+    site = Site(spark, str(tmp_path / "inputs"), settings)
+    for source in SOURCES:
+        land(site, source, [])
+    return site
