@@ -81,6 +81,7 @@ _JOBS = (
     failed_writes.failed_write_batch_routing,
     dead_letters.dead_letter_replay,
     dead_letters.dead_letter_lookup,
+    dead_letters.open_dead_letters,
     lag.dead_letter_backlog,
     history.retry_chain_outcomes,
     history.attachment_reconciliation,
@@ -139,14 +140,18 @@ _JOBS = (
     download_audits.expiring_media_links,
 )
 JOBS: dict[str, Job] = {job.__name__: job for job in _JOBS}
-# Jobs that call hosts outside the cluster.
-OUTBOUND_JOBS: dict[str, Job] = {"send_actions": delivery.send_actions}
+# Jobs that are run for their effect rather than their result.
+COMMANDS: dict[str, Job] = {
+    "resolve_dead_letters": dead_letters.resolve_dead_letters,
+    "send_actions": delivery.send_actions,
+}
 
 _OUTBOXES = (
     triggers.STATUS_OUTBOX,
     triggers.TASK_OUTBOX,
     cabinet_tracking.COMPLETIONS,
     mitigation.SUBMISSIONS.table,
+    dead_letters.REPLAYED_TASKS,
     scheduler.RELEASED,
     scheduler.DEAD_LETTERS,
     *map(routing.retries_table, DOMAINS),

@@ -10,7 +10,7 @@ from itertools import groupby
 from pprint import pformat
 from typing import Any
 
-from claimlake.catalog import JOBS, OUTBOUND_JOBS, WORKER_GROUPS, WORKERS, subject_of, workers_named
+from claimlake.catalog import COMMANDS, JOBS, WORKER_GROUPS, WORKERS, subject_of, workers_named
 from claimlake.functions.conditions import ConfigError
 from claimlake.session import build_session
 from claimlake.settings import CUTOVER, Settings
@@ -18,7 +18,7 @@ from claimlake.site import Site
 from claimlake.sources.kafka import Broker
 from claimlake.streaming.workers import drain, keep_running
 
-_ALL_JOBS = JOBS | OUTBOUND_JOBS
+_ALL_JOBS = JOBS | COMMANDS
 
 
 def _instant(text: str) -> datetime:

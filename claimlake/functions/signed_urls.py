@@ -64,9 +64,9 @@ def link_validity(url: Column | str, kind: Column | str) -> Column:
     is_platform = column(kind) == "platform"
 
     def parameters(query: Column) -> Column:
-        return F.when(is_platform, _parameters(query, "systemDate", "expires", False)).otherwise(
-            _parameters(query, "X-Amz-Date", "X-Amz-Expires", True)
-        )
+        platform = _parameters(query, "systemDate", "expires", any_case=False)
+        s3 = _parameters(query, "X-Amz-Date", "X-Amz-Expires", any_case=True)
+        return F.when(is_platform, platform).otherwise(s3)
 
     def validity(found: Column) -> Column:
         date, unit = found["date"], F.when(is_platform, 1).otherwise(1000)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlake.functions.conditions import field_names
+from claimlake.functions.expressions import named
 from claimlake.functions.text import as_flag, as_integer, number_text, trimmed
 from claimlake.functions.times import DAY, iso_time, utc_date
 
@@ -69,14 +70,8 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the schema's columns: converted, null where missing, all others dropped."""
     present = set(rows.columns)
-    return align(rows, schema).select(
-        *(
-            field.name
-            if field.name in present
-            else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in schema
-        )
-    )
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
+    return align(rows, schema).withColumns(missing).select(*schema.names)
 
 
 def dropped_columns(rows: DataFrame, schema: T.StructType) -> list[str]:
@@ -92,9 +87,6 @@ def widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
 def map_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select output columns by input field or dotted path; a missing field gives null text."""
     known = field_names(rows.schema)
-    return rows.select(
-        *(
-            (F.col(field) if field in known else F.lit(None).cast("string")).alias(name)
-            for name, field in mapping.items()
-        )
-    )
+    absent = F.lit(None).cast("string")
+    columns = {name: field if field in known else absent for name, field in mapping.items()}
+    return rows.select(*named(columns))

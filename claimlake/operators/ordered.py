@@ -55,7 +55,7 @@ def with_preceding(
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
     local = checkpointed(sliced.withColumns({**partial, "_place": F.count("*").over(in_slice)}))
 
-    # Each slice carries one row into the next, so the number of tasks bounds this broadcast.
+    # One row is carried into each slice, so the number of tasks bounds this broadcast.
     carried = F.broadcast(_carried(local, keys, wanted))
     continues = (F.col("_slice") == F.col("_into")) & (F.struct(*keys) == F.col("_key"))
     totals = {
@@ -65,13 +65,19 @@ def with_preceding(
 
 
 def _carried(local: DataFrame, keys: Sequence[str], wanted: Sequence[_Running]) -> DataFrame:
-    """For each slice, the last key of the slice before it and that key's totals up to there."""
+    """For each slice, its first key and that key's totals over the slices before it."""
     so_far = {each.name: each.combine(F.col(each.name), each.value) for each in wanted}
-    last_row = F.max(record(_key=F.struct(*keys), _place="_place", **so_far))
-    ends = local.groupBy("_slice").agg(last_row.alias("_end")).select("_slice", "_end.*")
-    same_key = Window.partitionBy("_key").orderBy("_slice")
-    totals = {each.name: each.aggregate(F.col(each.name)).over(same_key) for each in wanted}
-    following = F.lead("_slice").over(Window.orderBy("_slice"))
-    return ends.withColumn("_into", following).select(
-        "_into", "_key", record(**totals).alias("_carried")
+    edges = local.groupBy(F.col("_slice").alias("_into")).agg(
+        F.min(F.struct(*keys)).alias("first_key"),
+        F.max(record(key=F.struct(*keys), place="_place", totals=record(**so_far))).alias("last"),
     )
+    per_key = edges.withColumn(
+        "_key", F.explode(F.array_distinct(F.array("first_key", "last.key")))
+    )
+    handed_on = F.when(F.col("_key") == F.col("last.key"), F.col("last.totals"))
+    earlier_slices = _earlier_rows(["_key"], ["_into"])
+    totals = {
+        each.name: each.aggregate(handed_on[each.name]).over(earlier_slices) for each in wanted
+    }
+    carried = per_key.withColumn("_carried", record(**totals))
+    return carried.where(F.col("_key") == F.col("first_key")).select("_into", "_key", "_carried")

@@ -11,7 +11,7 @@ from claimlake.operators.frames import checkpointed_with, stacked
 from claimlake.operators.joins import broadcast_if_few, lookup
 from claimlake.operators.keyed import first_per_key, top_per_key
 
-ROWS_PER_PERIOD = 256
+ROWS_PER_PERIOD = 512
 
 
 def drop_repeats(
@@ -35,9 +35,12 @@ def drop_repeats(
     recurs = F.col("_last_at") >= F.col("_open_at")
     firsts = first_per_key(rows, [key], order, _last_at=F.max(at), _open_at=F.min(at) + horizon)
     found, counts = checkpointed_with(firsts, unsettled=F.count_if(recurs))
-    kept = [found.select(*rows.columns)]
+    kept = found.select(*rows.columns)
+    if not counts["unsettled"]:
+        return kept
 
     marks = rows.select(key, record(*order, _at=at).alias("mark"))
+    later, later_count = [], 0
     while counts["unsettled"]:
         unsettled = found.where(recurs).select(key, "_last_at", "_open_at")
         pending = lookup(marks, broadcast_if_few(unsettled, counts["unsettled"]), [key], "inner")
@@ -46,11 +49,10 @@ def drop_repeats(
             unsettled=F.count_if(recurs),
             kept=F.sum(F.size("kept")),
         )
-        positions = found.select(F.inline("kept")).select(*order)
-        kept.append(
-            rows.join(broadcast_if_few(positions, counts["kept"]), list(order), "left_semi")
-        )
-    return stacked(kept)
+        later.append(found.select(F.inline("kept")).select(*order))
+        later_count += counts["kept"]
+    positions = broadcast_if_few(stacked(later), later_count)
+    return kept.unionByName(rows.join(positions, list(order), "left_semi"))
 
 
 def _follow(marks: DataFrame, key: str, horizon: int, rows_per_period: int) -> DataFrame:

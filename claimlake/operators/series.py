@@ -96,13 +96,14 @@ def in_windows(blocks: DataFrame, step_seconds: int) -> DataFrame:
     first_end = earliest + F.pmod(-earliest, step)
     last_end = F.least(F.element_at("points", -1)["at"] + span, "block_end") - 1
     ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, step))
+    starts = F.transform(ends, lambda end: end - span)
 
-    def ending_at(end: Column) -> Column:
-        inside = F.filter("points", lambda point: (point["at"] <= end) & (point["at"] > end - span))
+    def between(start: Column, end: Column) -> Column:
+        inside = F.filter("points", lambda point: (point["at"] > start) & (point["at"] <= end))
         return record(end=end, inside=inside)
 
     others = blocks.drop("points", "block_start", "block_end").columns
-    ranges = blocks.select(*others, F.inline(F.transform(ends, ending_at)))
+    ranges = blocks.select(*others, F.inline(F.zip_with(starts, ends, between)))
 
     def add(so_far: Column, value: Column) -> Column:
         return record(value=value, total=so_far["total"] + _rise(so_far["value"], value))

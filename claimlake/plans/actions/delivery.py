@@ -110,28 +110,23 @@ def deliver(
         due = tried.where(F.col("attempts").isNull() | (F.col("retry_at") <= now)).drop("retry_at")
 
     sender = partial(send_paced, client, per_second / lanes)
-    sent = due.repartition(lanes, "delivery_id").mapInArrow(
-        sender, f"{due.schema.toDDL()}, http_status int, error string"
-    )
+    with_replies = f"{due.schema.toDDL()}, http_status int, error string"
+    sent = due.repartition(lanes, "delivery_id").mapInArrow(sender, with_replies)
     # Whatever reads the outcomes later must not send the requests again.
     sent = checkpointed(sent.drop("payload"))
 
     earlier = or_zero("attempts")
     category = or_text(http_class("http_status"), TRANSIENT)
-    outcome = F.when(F.col("http_status").between(200, 299), DELIVERED).otherwise(
-        failure_route(category, earlier)
-    )
-    ledger.write(
-        sent.withColumns(
-            {
-                "attempts": earlier + 1,
-                "error": redact_text("error"),
-                "outcome": outcome,
-                "attempted_at": now,
-                "retry_at": F.when(outcome == "retry", retry_due_at(now, earlier)),
-            }
-        )
-    )
+    succeeded = F.col("http_status").between(200, 299)
+    outcome = F.when(succeeded, DELIVERED).otherwise(failure_route(category, earlier))
+    entry = {
+        "attempts": earlier + 1,
+        "error": redact_text("error"),
+        "outcome": outcome,
+        "attempted_at": now,
+        "retry_at": F.when(outcome == "retry", retry_due_at(now, earlier)),
+    }
+    ledger.write(sent.withColumns(entry))
     return ledger.read()
 
 

@@ -42,9 +42,8 @@ def review_requests(tasks: DataFrame, project_documents: DataFrame) -> DataFrame
         (F.col("claim_number").isNull(), "no_claim_number"),
         default="project_not_found",
     )
-    return lookup(packages, by_claim, ["claim_number"]).withColumns(
-        {"outcome": outcome, "request": F.when(found, to_json(request))}
-    )
+    matched = lookup(packages, by_claim, ["claim_number"])
+    return matched.withColumns({"outcome": outcome, "request": F.when(found, to_json(request))})
 
 
 def follow_up_task_requests(spark: SparkSession, data_dir: str) -> DataFrame:

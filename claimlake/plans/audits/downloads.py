@@ -61,9 +61,8 @@ def file_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_link_validity(rows: DataFrame, url: str) -> DataFrame:
     """Add ``url_type``, ``signed_at``, ``expires_at``, ``ttl_seconds`` and ``parse_error``."""
     typed = rows.withColumn("url_type", signature_kind(url))
-    return computed_once(typed, _validity=link_validity(trimmed(url), "url_type")).select(
-        *typed.columns, "_validity.*"
-    )
+    read = computed_once(typed, _validity=link_validity(trimmed(url), "url_type"))
+    return read.select(*typed.columns, "_validity.*")
 
 
 def signed_url_expiry(spark: SparkSession, data_dir: str) -> DataFrame:

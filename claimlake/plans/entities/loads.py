@@ -23,7 +23,6 @@ from claimlake.sources.tables import BatchId, TableSpec
 
 LOAD_REPORT = TableSpec("entities/load_report", snapshot=True)
 
-_WRITER = "entity-load"
 _REPORT_SCHEMA = "table_name string, dropped_fields array<string>, error string"
 
 
@@ -41,10 +40,14 @@ class Load:
         return [] if self.received is None else dropped_columns(self.received, self.entity.schema)
 
 
+def _batch_id(site: Site, entity: Entity, part: int) -> BatchId:
+    return site.backfill(f"{entity.name}-load", part)
+
+
 def _write(site: Site, entity: Entity, received: DataFrame) -> None:
     for number, part in enumerate(instalments(site.settings)):
         batch = entity.as_batch(received.where(part.covers(entity.order[0])), part.stamp)
-        site.table(entity.table).write(batch, BatchId(_WRITER, number))
+        site.table(entity.table).write(batch, _batch_id(site, entity, number))
 
 
 def load_entity(site: Site, entity: Entity) -> DataFrame:
@@ -80,7 +83,9 @@ def _sizes(site: Site, loads: Sequence[Load]) -> DataFrame:
         key = F.array(*(F.col(part).cast("string") for part in load.entity.keys))
         stages += [
             load.received.select(name, F.lit(True).alias("received")),
-            table.read_before(BatchId(_WRITER, 1)).select(name, F.lit(True).alias("first")),
+            table.read_before(_batch_id(site, load.entity, 1)).select(
+                name, F.lit(True).alias("first")
+            ),
             table.read().select(name, key.alias("key")),
         ]
     return stacked(stages).groupBy("table_name").agg(
@@ -126,9 +131,8 @@ def contact_table_append(
     Every good response adds its contacts again, which keeps the write cheap;
     ``contact_table_dedup`` compacts them later. Contacts without an address are left out.
     """
-    return load_entity(Site(spark, data_dir, settings), catalog.CONTACTS).select(
-        *rows.CONTACT_COLUMNS
-    )
+    contacts = load_entity(Site(spark, data_dir, settings), catalog.CONTACTS)
+    return contacts.select(*rows.CONTACT_COLUMNS)
 
 
 def task_table_upsert(

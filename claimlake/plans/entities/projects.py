@@ -4,9 +4,11 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimlake.functions.expressions import is_true, named
 from claimlake.functions.text import clean
+from claimlake.operators.conform import conform
 from claimlake.operators.keyed import last_known_values
 from claimlake.operators.merge import MergeRule
 from claimlake.plans.entities.catalog import PROJECTS
@@ -24,6 +26,12 @@ from claimlake.streaming.microbatch import MicroBatch, single_batch
 PATCHED_PROJECTS = replace(PROJECTS.table, merge=MergeRule(PROJECTS.keys, skip_nulls=True))
 UPDATING_KINDS = (kinds.FILE_NAME_ADDED, *kinds.PROJECT_UPDATE_KINDS)
 
+_SHOWN_COLUMNS = """
+    project_id string, project_number string, status string, primary_email string,
+    master_file_name string, policyholder_invited_at timestamp, policyholder_joined_at timestamp,
+    xa_autolink_fail boolean, xa_autolink_fail_at timestamp
+"""
+
 
 def _event_values() -> dict[str, Column]:
     """The columns that events set; each is null for the kinds that leave it alone."""
@@ -64,8 +72,7 @@ def project_event_updates(
     load_entity(site, PROJECTS)
     with single_batch(site, "project-event-updates") as batch:
         _update_projects(read_tasks(site, *UPDATING_KINDS), batch)
-    shown = ("project_id", "project_number", "status", "primary_email")
-    return site.table(PROJECTS.table).read().select(*shown, *_event_values())
+    return conform(site.table(PROJECTS.table).read(), StructType.fromDDL(_SHOWN_COLUMNS))
 
 
 def projects_to_fetch(

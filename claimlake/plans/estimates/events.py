@@ -109,6 +109,11 @@ def read_events(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
     return accepted(flatten_messages(ESTIMATE_MESSAGES.read(spark, data_dir), payload))
 
 
+def stored_events(site: Site, *payload: str) -> DataFrame:
+    """The lake's event table, or if it has none, ``read_events`` with the named columns."""
+    return site.stored_or(EVENT_TABLE, lambda: read_events(site.spark, site.data_dir, *payload))
+
+
 def backfill_rows(site: Site) -> DataFrame:
     """Whole rows for the event table from all of the raw log, to be loaded without a stream."""
     events = read_events(site.spark, site.data_dir, *PAYLOAD_FIELDS)

@@ -136,9 +136,8 @@ def _section(name: str) -> Column:
 
 def vendor_requests(forms: DataFrame, listings: DataFrame) -> DataFrame:
     """The vendor's nested request for each of the ``vendor_forms``."""
-    photos = form_photos(forms, listings).withColumn(
-        "image_type", translate("question_key", IMAGE_TYPES)
-    )
+    image_type = translate("question_key", IMAGE_TYPES)
+    photos = form_photos(forms, listings).withColumn("image_type", image_type)
     image = record("media_id", image=F.struct("image_type", "url"))
     images = photos.dropna(subset=["image_type", "url"]).groupBy("assignment_id").agg(
         F.sort_array(F.collect_list(image))["image"].alias("images")

@@ -29,9 +29,8 @@ def lag_per_partition(snapshots: DataFrame) -> DataFrame:
     entry = last_item(
         "checkpoints", lambda checkpoint: checkpoint["consumer_group"] == F.col("consumer_group")
     )
-    pairs = lookup(snapshots, groups, ["hub"], "inner").withColumn(
-        "checkpoint_seq", entry["sequence_number"]
-    )
+    checkpoint = entry["sequence_number"]
+    pairs = lookup(snapshots, groups, ["hub"], "inner").withColumn("checkpoint_seq", checkpoint)
     behind = F.col("end_seq") - F.col("checkpoint_seq")
     lag = first_match((F.col("is_empty") | (behind < 0), 0), default=behind)
     return pairs.select(
@@ -58,15 +57,9 @@ def lag_totals(lags: DataFrame) -> DataFrame:
 
 def trends(history: DataFrame, length: int = TREND_LENGTH) -> DataFrame:
     """Each group's latest totals, oldest first, and the details of its last poll."""
-    recent = (
-        top_per_key(history, _GROUP, [F.desc("taken_at")], length, rank="age")
-        .groupBy(*_GROUP)
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("taken_at", "total_lag", "partition_count"))
-            ).alias("polls")
-        )
-    )
+    polls = F.sort_array(F.collect_list(F.struct("taken_at", "total_lag", "partition_count")))
+    newest = top_per_key(history, _GROUP, [F.desc("taken_at")], length, rank="age")
+    recent = newest.groupBy(*_GROUP).agg(polls.alias("polls"))
     latest = F.element_at("polls", -1)
     return (
         history.groupBy(*_GROUP)

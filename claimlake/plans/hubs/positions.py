@@ -54,12 +54,11 @@ def replay_positions(
         F.coalesce(F.min(F.when(reached, F.col("first"))), F.max("last")).alias("position"),
         or_zero(F.sum(F.when(reached, F.col("messages")))).alias("messages_to_replay"),
     )
+    target_time = plus_seconds(F.lit(first), F.col("target").cast("bigint") * step_seconds)
     return found.select(
         "source",
         "partition_id",
-        plus_seconds(
-            F.lit(first), F.col("target").cast("bigint") * step_seconds
-        ).alias("target_time"),
+        target_time.alias("target_time"),
         "position.msg_offset",
         "position.enqueued_at",
         (F.col("messages_to_replay") == 0).alias("at_end"),

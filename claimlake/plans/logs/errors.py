@@ -24,9 +24,8 @@ _FIELDS = {
 
 def _logged_errors(spark: SparkSession, data_dir: str, required: str, *loggers: str) -> DataFrame:
     """Each record, once, that has the ``required`` field and comes from one of the loggers."""
-    lines = LOG_LINES.read(spark, data_dir).where(
-        may_mention("line_text", loggers or ["exception"])
-    )
+    may_qualify = may_mention("line_text", loggers or ["exception"])
+    lines = LOG_LINES.read(spark, data_dir).where(may_qualify)
     records = log_records(lines, _FIELDS).dropna(subset=[required])
     return (records.where(F.col("logger").isin(*loggers)) if loggers else records).distinct()
 
@@ -39,17 +38,13 @@ def logged_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     described = F.concat_ws("\n", "error_name", "error_text")
     errors = _logged_errors(spark, data_dir, "error_name")
-    return (
-        errors.withColumn(
-            "text_class", class_by_markers(described, classes.EXCEPTION_MARKERS, UNKNOWN)
-        )
-        .select(
-            *LOG_LINES.identity,
-            "text_class",
-            (F.col("text_class") != PERMANENT).alias("retryable"),
-            class_by_markers("error_text", classes.CAUSE_MARKERS, None).alias("error_type"),
-            classes.http_class(as_integer("http_status")).alias("status_class"),
-        )
+    text_class = class_by_markers(described, classes.EXCEPTION_MARKERS, UNKNOWN)
+    return errors.withColumn("text_class", text_class).select(
+        *LOG_LINES.identity,
+        "text_class",
+        (F.col("text_class") != PERMANENT).alias("retryable"),
+        class_by_markers("error_text", classes.CAUSE_MARKERS, None).alias("error_type"),
+        classes.http_class(as_integer("http_status")).alias("status_class"),
     )
 
 
@@ -69,13 +64,9 @@ def broker_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``decided_by`` shows which names are missing from the list and rest on guesses from the text.
     """
-    by_text = (
-        F.when(
-            F.col("logger") == CONSUMER,
-            class_by_markers("error_text", classes.CONSUMER_MARKERS, UNKNOWN),
-        )
-        .otherwise(class_by_markers("error_text", classes.PRODUCER_MARKERS, UNKNOWN))
-    )
+    as_consumer = class_by_markers("error_text", classes.CONSUMER_MARKERS, UNKNOWN)
+    as_producer = class_by_markers("error_text", classes.PRODUCER_MARKERS, UNKNOWN)
+    by_text = F.when(F.col("logger") == CONSUMER, as_consumer).otherwise(as_producer)
     errors = _logged_errors(spark, data_dir, "error_name", CONSUMER, PRODUCER)
     return errors.withColumn("by_name", classes.broker_class_by_name("error_name")).select(
         *LOG_LINES.identity,

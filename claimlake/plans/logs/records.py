@@ -108,9 +108,8 @@ def log_tail_search(
     starts = tail_starts(lines, tail)
     if level is not None and level.isalnum():
         lines = lines.where(may_mention("line_text", [level]))
-    tails = lookup(lines, starts, ["file_path"], "inner").where(
-        F.col("line_no") >= F.col("tail_start")
-    )
+    in_tail = F.col("line_no") >= F.col("tail_start")
+    tails = lookup(lines, starts, ["file_path"], "inner").where(in_tail)
     records = log_records(tails, {name: name for name in ("level", *_SHOWN_FIELDS)})
     if level is not None:
         records = records.where(F.col("level") == level)

@@ -15,7 +15,7 @@ from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import PROJECT_DOCUMENTS, TASK_EVENTS
 from claimlake.sources.instalments import instalments
-from claimlake.sources.tables import BatchId, TableSpec
+from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import Worker, drain
 
@@ -52,11 +52,11 @@ def schema_evolving_append(
     first = history.select(
         "fetch_id", "project_id", "status", *typed.names, F.lit(None).alias("coverages")
     )
-    table.append(align(first, typed), BatchId(writer, 0))
+    table.append(align(first, typed), site.backfill(writer, 0))
 
     second = rest.select("fetch_id", "project_id", *typed.names, "company_name")
     differences = type_differences(second.schema, table.read().schema)
-    with MicroBatch(site, BatchId(writer, 1)) as batch:
+    with MicroBatch(site, site.backfill(writer, 1)) as batch:
         batch.emit(PROPERTIES, second)
         batch.emit(
             TYPE_DIFFERENCES,

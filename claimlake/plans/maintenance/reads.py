@@ -12,7 +12,6 @@ from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import POSITION, TRANSFER_ATTEMPTS
 from claimlake.sources.instalments import instalments
-from claimlake.sources.tables import BatchId
 
 SLOW_TRANSFERS: Sequence[Filter] = (
     ("http_status", "<", 400),
@@ -61,7 +60,7 @@ def incremental_event_read(
     """
     site = Site(spark, data_dir, settings)
     table, rows = site.table(EVENT_TABLE), backfill_rows(site)
-    loads = [BatchId("incremental-event-load", number) for number in range(2)]
+    loads = [site.backfill("incremental-event-load", number) for number in range(2)]
     for load, part in zip(loads, instalments(settings)):
         table.append(rows.where(part.covers("enqueued_at")), load)
     watermark = latest_time(table.read_before(loads[1]), "ingested_at")

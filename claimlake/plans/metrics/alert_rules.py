@@ -48,16 +48,15 @@ class AlertRule:
     severity: str
 
 
-_CONSUMER_LINK = Series("connection_status", "component", equals="consumer")
-_PRODUCER_LINK = Series("connection_status", "component", equals="producer")
+_CONSUMER_LINK = Series("connection_status").labelled("component", "consumer")
+_PRODUCER_LINK = Series("connection_status").labelled("component", "producer")
 _PRODUCER_ERRORS = SeriesRate(Series("producer_errors_total"))
-_BREAKER_FAILURES = SeriesRate(
-    Series("circuit_breaker_calls_total", "result", equals="failure"), minutes=10
-)
-_FAILED_WRITES = Total(Series(signals.WRITES.metric, "success", equals="false"), minutes=10)
+_BREAKER_CALLS = Series("circuit_breaker_calls_total")
+_BREAKER_FAILURES = SeriesRate(_BREAKER_CALLS.labelled("result", "failure"), minutes=10)
+_FAILED_WRITES = Total(signals.WRITES.labelled("success", "false"), minutes=10)
 _WRITE_SUCCESS = Total(signals.GOOD_WRITES, minutes=10, over=signals.WRITES)
-_GROUP_THROUGHPUT = Total(signals.CONSUMED, by="consumer_group")
-_DEAD_LETTER_LAG = Total(Series(signals.LAG.metric, "topic", contains="dlq"), of_levels=True)
+_GROUP_THROUGHPUT = Total(signals.CONSUMED, by=("consumer_group",))
+_DEAD_LETTER_LAG = Total(signals.LAG.containing("topic", "dlq"), of_levels=True)
 _PROCESSING_P95 = Quantile(signals.PROCESSING_TIME, subject="topic")
 _WRITE_P95 = Quantile(signals.WRITE_TIME, subject="table")
 

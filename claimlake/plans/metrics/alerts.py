@@ -242,15 +242,11 @@ def full_alert_rule_set(
     every_rule = constant_rows(
         spark, [(rule.name, rule.severity) for rule in rules], "rule_name string, severity string"
     )
-    return (
-        stacked([history.read(), every_rule])
-        .groupBy("rule_name", "severity")
-        .agg(
-            F.count("fired_at").alias("firings"),
-            (or_zero(F.sum(F.unix_micros("last_at") - F.unix_micros("fired_at"))) / MICROS).alias(
-                "firing_seconds"
-            ),
-            F.min("fired_at").alias("first_fired_at"),
-            F.max("last_at").alias("last_firing_at"),
-        )
+    firing_micros = or_zero(F.sum(F.unix_micros("last_at") - F.unix_micros("fired_at")))
+    per_rule = stacked([history.read(), every_rule]).groupBy("rule_name", "severity")
+    return per_rule.agg(
+        F.count("fired_at").alias("firings"),
+        (firing_micros / MICROS).alias("firing_seconds"),
+        F.min("fired_at").alias("first_fired_at"),
+        F.max("last_at").alias("last_firing_at"),
     )

@@ -1,6 +1,6 @@
 """Reports on counters and histograms."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +24,22 @@ RATIOS = {
 # The dashboards' panels: a fleet-wide total each, most of them split by a label.
 PANELS = {
     "throughput": Total(signals.CONSUMED),
-    "throughput_by_topic": Total(signals.CONSUMED, by="topic"),
-    "throughput_by_group": Total(signals.CONSUMED, by="consumer_group"),
-    "errors_by_category": Total(signals.ERRORS, by="error_category"),
-    "dead_letters_by_domain": Total(signals.DEAD_LETTERS, by="domain"),
-    "dead_letters_by_reason": Total(signals.DEAD_LETTERS, by="reason"),
-    "writes_by_table": Total(signals.GOOD_WRITES, by="table"),
+    "throughput_by_topic": Total(signals.CONSUMED, by=("topic",)),
+    "throughput_by_group": Total(signals.CONSUMED, by=("consumer_group",)),
+    "download_throughput": Total(signals.CONSUMED.containing("topic", "downloads-pending")),
+    "errors_by_category": Total(signals.ERRORS, by=("error_category",)),
+    "download_errors_by_category": Total(
+        signals.ERRORS.containing("topic", "downloads-pending"), by=("error_category",)
+    ),
+    "dead_letters_by_domain": Total(signals.DEAD_LETTERS, by=("domain",)),
+    "dead_letters_by_reason": Total(signals.DEAD_LETTERS, by=("reason",)),
+    "writes_by_table": Total(signals.GOOD_WRITES, by=("table",)),
     "lag": Total(signals.LAG, of_levels=True),
-    "lag_by_topic": Total(signals.LAG, by="topic", of_levels=True),
-    "partitions_by_group": Total(signals.ASSIGNED_PARTITIONS, by="consumer_group", of_levels=True),
+    "lag_by_topic": Total(signals.LAG, by=("topic",), of_levels=True),
+    "lag_by_group_and_topic": Total(signals.LAG, by=("consumer_group", "topic"), of_levels=True),
+    "partitions_by_group": Total(
+        signals.ASSIGNED_PARTITIONS, by=("consumer_group",), of_levels=True
+    ),
 }
 
 
@@ -62,27 +69,32 @@ def hourly_error_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.where(F.col("series_count") > 0)
 
 
-def _quantiles_by(samples: DataFrame, metric: str, subject: str) -> DataFrame:
-    blocks = signals.labelled_blocks(samples, [(metric, REPORT_STEP)])
-    buckets = signals.bucket_rates(
-        blocks.withColumn(subject, label(subject)), [subject], REPORT_STEP
-    )
-    quantiles = histogram_quantiles(buckets, ["at", subject], QUANTILES)
-    return quantiles.withColumnRenamed("at", "window_end")
+def quantiles_by(samples: DataFrame, buckets: signals.Series, by: Sequence[str]) -> DataFrame:
+    """Median and tail of any histogram per five minutes and combination of the labels ``by``."""
+    blocks = signals.labelled_blocks(samples, [(buckets.metric, REPORT_STEP)])
+    chosen = blocks.where(buckets.selected()).withColumns({name: label(name) for name in by})
+    rates = signals.bucket_rates(chosen, by, REPORT_STEP)
+    return histogram_quantiles(rates, ["at", *by], QUANTILES).withColumnRenamed("at", "window_end")
 
 
-def latency_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_histogram_quantiles(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("topic",)
+) -> DataFrame:
     """Derive median and tail processing times per topic and five minutes from histogram buckets.
 
     Percentiles of single workers cannot be averaged, but their buckets can be summed, so these
     figures hold for the whole fleet.
     """
-    return _quantiles_by(METRIC_SAMPLES.read(spark, data_dir), signals.PROCESSING_TIME, "topic")
+    samples = METRIC_SAMPLES.read(spark, data_dir)
+    return quantiles_by(samples, signals.Series(signals.PROCESSING_TIME), by)
 
 
-def table_write_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_write_quantiles(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("table",)
+) -> DataFrame:
     """Derive median and tail write times per table and five minutes from histogram buckets."""
-    return _quantiles_by(METRIC_SAMPLES.read(spark, data_dir), signals.WRITE_TIME, "table")
+    samples = METRIC_SAMPLES.read(spark, data_dir)
+    return quantiles_by(samples, signals.Series(signals.WRITE_TIME), by)
 
 
 def error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

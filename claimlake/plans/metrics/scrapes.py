@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import any_of, first_match, is_true, or_zero, record
+from claimlake.functions.expressions import any_of, first_match, is_true, named, or_zero, record
 from claimlake.functions.headers import header
 from claimlake.functions.json_text import last_per_name
 from claimlake.functions.text import SPACE_PATTERN, contains_any, or_text, trimmed
@@ -57,9 +57,8 @@ def parse_pages(scrapes: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
         F.regexp_replace(trimmed("line"), rf"(?s)\A(?:{_SAMPLE}|.*)\z", "$1\n$2\n$3"), "\n"
     )
     name, labels, reading = (F.col("parts")[place] for place in range(3))
-    samples = computed_once(lines, parts=parts).where(
-        name.isin(*metrics) if metrics else name != ""
-    )
+    is_wanted = name.isin(*metrics) if metrics else name != ""
+    samples = computed_once(lines, parts=parts).where(is_wanted)
     return samples.select(
         "scrape_id",
         (F.col("index") + 1).alias("line_no"),
@@ -106,13 +105,12 @@ def scrape_topic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         _whole_readings(scrapes, list(TOPIC_TOTALS.values())), scrapes, "topic", MONITORED_TOPICS
     )
     partition = of_metric(TOPIC_TOTALS["total_lag"], or_text(header("partition", "labels"), ""))
-    return rows.groupBy("scrape_id", "topic").agg(
-        *(
-            or_zero(F.sum(of_metric(metric, F.col("amount")))).alias(name)
-            for name, metric in TOPIC_TOTALS.items()
-        ),
-        F.size(F.collect_set(partition)).cast("bigint").alias("partition_count"),
-    )
+    totals = {
+        name: or_zero(F.sum(of_metric(metric, F.col("amount"))))
+        for name, metric in TOPIC_TOTALS.items()
+    }
+    totals["partition_count"] = F.size(F.collect_set(partition)).cast("bigint")
+    return rows.groupBy("scrape_id", "topic").agg(*named(totals))
 
 
 def scrape_worker_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,16 +135,12 @@ def scrape_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scrapes = METRIC_SCRAPES.read(spark, data_dir)
     components = {name: f"{name}_connected" for name in ("consumer", "producer")}
-    lines = parse_pages(scrapes, ["connection_status"]).withColumn(
-        "component", header("component", "labels")
-    )
-    states = lines.groupBy("scrape_id").agg(
-        *(
-            F.max_by(
-                F.col("reading") == 1, F.when(F.col("component") == name, F.col("line_no"))
-            ).alias(flag)
-            for name, flag in components.items()
-        )
-    )
+
+    def last_state(component: str) -> Column:
+        line_no = F.when(header("component", "labels") == component, F.col("line_no"))
+        return F.max_by(F.col("reading") == 1, line_no).alias(components[component])
+
+    lines = parse_pages(scrapes, ["connection_status"])
+    states = lines.groupBy("scrape_id").agg(*map(last_state, components))
     pages = scrapes.drop("exposition").join(states, "scrape_id", "left")
     return pages.withColumn("connected", any_of(map(is_true, components.values())))

@@ -1,12 +1,15 @@
 """Signals: the values that reports and alert rules derive from the metric samples."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import Rule, every_match, is_true, record
+from claimlake.functions.conditions import ConfigError
+from claimlake.functions.expressions import Rule, all_of, every_match, is_true, record
 from claimlake.functions.json_text import json_map
 from claimlake.functions.text import as_number
 from claimlake.functions.times import MINUTE
@@ -19,24 +22,25 @@ REPORT_STEP = 5 * MINUTE
 
 @dataclass(frozen=True)
 class Series:
-    """The series of one metric, or those whose ``label`` equals, contains or matches a text."""
+    """The series of one metric whose labels match all (label, regular expression) ``patterns``."""
 
     metric: str
-    label: str | None = None
-    equals: str | None = None
-    contains: str | None = None
-    matches: str | None = None
+    patterns: tuple[tuple[str, str], ...] = ()
+
+    def matching(self, name: str, pattern: str) -> Self:
+        """Those of these series in which a label matches a pattern from end to end."""
+        return replace(self, patterns=(*self.patterns, (name, pattern)))
+
+    def labelled(self, name: str, text: str) -> Self:
+        return self.matching(name, re.escape(text))
+
+    def containing(self, name: str, text: str) -> Self:
+        return self.matching(name, f".*{re.escape(text)}.*")
 
     def selected(self) -> Column:
         """Whether a row ``with_labels`` belongs to these series."""
-        chosen = F.col("metric_name") == self.metric
-        if self.equals is not None:
-            chosen &= label(self.label) == self.equals
-        if self.contains is not None:
-            chosen &= label(self.label).contains(self.contains)
-        if self.matches is not None:
-            chosen &= label(self.label).rlike(rf"\A(?:{self.matches})\z")
-        return is_true(chosen)
+        tests = [label(name).rlike(rf"(?s)\A(?:{pattern})\z") for name, pattern in self.patterns]
+        return is_true(all_of([F.col("metric_name") == self.metric, *tests]))
 
 
 @dataclass(frozen=True)
@@ -53,16 +57,20 @@ class Total:
 
     Attributes:
         over: Divide by the summed rates of these series.
-        by: Sum per value of this label, ignoring series without it.
+        by: Sum per combination of these labels, ignoring series that lack one.
         of_levels: Sum the last readings of gauges instead of the rates of counters.
     """
 
     series: Series
     minutes: int = 5
     over: Series | None = None
-    by: str | None = None
+    by: tuple[str, ...] = ()
     of_levels: bool = False
 
+    def __post_init__(self) -> None:
+        if isinstance(self.by, str):
+            raise ConfigError(f"by takes a tuple of labels, not the text {self.by!r}.")
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -78,7 +86,7 @@ CONSUMED = Series("messages_consumed_total")
 ERRORS = Series("processing_errors_total")
 DEAD_LETTERS = Series("dlq_messages_total")
 WRITES = Series("table_writes_total")
-GOOD_WRITES = Series(WRITES.metric, "success", equals="true")
+GOOD_WRITES = WRITES.labelled("success", "true")
 LAG = Series("consumer_lag")
 ASSIGNED_PARTITIONS = Series("consumer_assigned_partitions")
 BREAKER_STATE = Series("circuit_breaker_state")
@@ -87,8 +95,7 @@ WRITE_TIME = "table_write_duration_seconds_bucket"
 
 ERROR_RATE = Total(ERRORS, over=CONSUMED)
 DOWNLOAD_FAILURE_RATE = Total(
-    Series(ERRORS.metric, "topic", contains="downloads"),
-    over=Series(CONSUMED.metric, "topic", contains="downloads"),
+    ERRORS.containing("topic", "downloads"), over=CONSUMED.containing("topic", "downloads")
 )
 
 
@@ -134,8 +141,10 @@ def _share(name: str, total: Total) -> Rule:
     """When a block adds to a total, and to which scope and which side of it."""
     above = total.series.selected()
     below = total.over.selected() if total.over else F.lit(False)
-    scope = label(total.by) if total.by else F.lit("all")
-    adds = (above | below) & scope.isNotNull() & (F.col("range_seconds") == total.minutes * MINUTE)
+    parts = list(map(label, total.by))
+    scope = F.concat_ws("/", *parts) if parts else F.lit("all")
+    in_range = F.col("range_seconds") == total.minutes * MINUTE
+    adds = all_of([above | below, in_range, *(part.isNotNull() for part in parts)])
     return (
         adds,
         record(

@@ -60,13 +60,12 @@ def follow_retries(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     retryable = requests.where(
         (F.col("http_status") != OK) & (api_class("http_status") != PERMANENT)
     )
-    later_tries = (
-        retryable.withColumn("rung", F.explode(F.sequence(F.lit(1), F.lit(MAX_RETRIES)))).select(
-            *_REQUEST,
-            "rung",
-            retry_due_at("fetched_at", F.col("rung") - 1).alias("due_at"),
-            F.col("fetch_id").alias("after_fetch"),
-        )
+    rungs = F.explode(F.sequence(F.lit(1), F.lit(MAX_RETRIES)))
+    later_tries = retryable.withColumn("rung", rungs).select(
+        *_REQUEST,
+        "rung",
+        retry_due_at("fetched_at", F.col("rung") - 1).alias("due_at"),
+        F.col("fetch_id").alias("after_fetch"),
     )
     tries = stacked([first_tries, later_tries])
     answered = first_at_or_after(tries, requests, _REQUEST, "due_at", FETCH_ORDER, "answer")
@@ -102,9 +101,8 @@ def platform_enrichment_retries(
     shows how much the retry ladder recovers. Tasks that are given up become dead letters.
     """
     site = Site(spark, data_dir, settings)
-    requests = request_log(site.read(PROJECT_DOCUMENTS), "project", "project_id").union(
-        request_log(site.read(TASK_DOCUMENTS), "task", "assignment_id")
-    )
+    projects = request_log(site.read(PROJECT_DOCUMENTS), "project", "project_id")
+    requests = projects.union(request_log(site.read(TASK_DOCUMENTS), "task", "assignment_id"))
     ended = follow_retries(read_tasks(site, *kinds.PROJECT_KINDS, *kinds.TASK_KINDS), requests)
     with single_batch(site, "platform-enrichment-retries") as batch:
         ended = batch.cache(ended)
@@ -143,12 +141,11 @@ def api_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     position = F.struct(*FETCH_ORDER)
     last_good = good_responses(requests).groupBy(*_REQUEST).agg(F.max(position).alias("last_good"))
     failures = lookup(requests.where(F.col("http_status") != OK), last_good, _REQUEST)
-    counts = (
-        failures.groupBy("resource", utc_date("fetched_at").alias("fetch_date"), "http_status").agg(
-            F.count("*").alias("failures"),
-            F.count_distinct("requested_id").alias("distinct_ids"),
-            F.count_if(F.col("last_good") > position).alias("recovered"),
-        )
+    fetch_date = utc_date("fetched_at").alias("fetch_date")
+    counts = failures.groupBy("resource", fetch_date, "http_status").agg(
+        F.count("*").alias("failures"),
+        F.count_distinct("requested_id").alias("distinct_ids"),
+        F.count_if(F.col("last_good") > position).alias("recovered"),
     )
     return counts.select(
         "resource",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.error_classes import AUTH, PERMANENT, api_class
 from claimlake.functions.expressions import first_match, named, translate
 from claimlake.functions.text import as_integer, or_text
-from claimlake.operators.frames import checkpointed, stacked
+from claimlake.operators.frames import stacked
 from claimlake.operators.joins import lookup, narrowed
 from claimlake.plans.platform import kinds
 from claimlake.plans.platform.api import (
@@ -189,7 +189,7 @@ def handler_outcome_tally(
     fail shows up with the distinct errors behind that.
     """
     site = Site(spark, data_dir, settings)
-    outcomes = enrich(checkpointed(read_tasks(site)), _whole_record(site))
+    outcomes = site.stored_or(OUTCOMES, lambda: enrich(read_tasks(site), _whole_record(site)))
     succeeded, failed, skipped = (F.count_if(F.col("outcome") == n).alias(n) for n in OUTCOME_NAMES)
     return outcomes.groupBy("event_type", or_text("handler", "unhandled").alias("handler")).agg(
         F.count("*").alias("total"),

@@ -1,6 +1,6 @@
 """How often estimate events are repeated, and where the repeats are caught."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,10 @@ from claimlake.operators.frames import checkpointed, stacked
 from claimlake.operators.joins import lookup
 from claimlake.operators.keyed import top_overall, top_per_key
 from claimlake.operators.repeats import drop_repeats
-from claimlake.plans.estimates.events import read_events
+from claimlake.plans.estimates.events import stored_events
 from claimlake.plans.estimates.ingest import REPEAT_HORIZON, read_arrivals
+from claimlake.settings import DEFAULTS, Settings
+from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL
 
 # Percentages of duplicate rows above which the problem counts as moderate and as high.
@@ -75,34 +77,45 @@ def quality_summary(events: DataFrame) -> DataFrame:
 
 
 def event_quality_report(
-    spark: SparkSession, data_dir: str, since: datetime | None = None, until: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Summarise how many estimate events are duplicates, optionally within a range of time.
 
     The one row also says how far apart copies lie: seconds point to a sender's retries, days to a
     replayed stream. Its ``band`` rates the share of duplicates.
     """
-    events = read_events(spark, data_dir, "attachments")
+    events = stored_events(Site(spark, data_dir, settings), "attachments")
     if since:
+        events = events.where(F.col("event_date") >= since.astimezone(UTC).date())
         events = events.where(F.col("ingested_at") >= since)
     if until:
+        events = events.where(F.col("event_date") <= until.astimezone(UTC).date())
         events = events.where(F.col("ingested_at") <= until)
     return quality_summary(events)
 
 
-def duplicate_trace_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_trace_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List every trace id that is stored more than once, and rank the ten worst.
 
     Each row has the number of copies and the time between the first and the last, which shows
     whether an id was sent in a burst or is stuck at its sender.
     """
-    traces = _per_trace(read_events(spark, data_dir).dropna(subset=["trace_id"]))
+    events = stored_events(Site(spark, data_dir, settings))
+    traces = _per_trace(events.dropna(subset=["trace_id"]))
     repeated = checkpointed(traces.where(F.col("copies") > 1))
     worst = top_overall(repeated, [F.desc("copies"), "trace_id"], WORST_COUNT, rank="worst_rank")
     return repeated.join(F.broadcast(worst.select("trace_id", "worst_rank")), "trace_id", "left")
 
 
-def approx_daily_distinct_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_distinct_traces(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate distinct trace ids and assignments per day and overall.
 
     Only fixed-size sketches are shuffled, and the overall figures merge the daily sketches.
@@ -113,7 +126,7 @@ def approx_daily_distinct_traces(spark: SparkSession, data_dir: str) -> DataFram
         # Hashing first makes the empty text count, which the sketch would pass over.
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
 
-    events = read_events(spark, data_dir, "assignment_id")
+    events = stored_events(Site(spark, data_dir, settings), "assignment_id")
     daily = events.groupBy("event_date").agg(
         F.count("*").alias("total_rows"),
         *(sketch(name).alias(alias) for alias, name in counted.items()),

@@ -52,12 +52,12 @@ def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored_paths = [path.removesuffix("[]") for path in PAYLOAD_FIELDS.values()]
     leaves = payload_leaves(ESTIMATE_MESSAGES.read(spark, data_dir))
+    snake_path = F.array_join(F.transform("names", snake_case), ".")
+    nulls = F.when(F.col("content").isNull(), F.col("messages"))
     paths = leaves.groupBy(F.array_join("names", ".").alias("path")).agg(
-        F.min(
-            F.array_join(F.transform("names", lambda name: snake_case(name)), ".")
-        ).alias("snake_path"),
+        F.min(snake_path).alias("snake_path"),
         F.sum("messages").alias("message_count"),
-        or_zero(F.sum(F.when(F.col("content").isNull(), F.col("messages")))).alias("null_count"),
+        or_zero(F.sum(nulls)).alias("null_count"),
         F.min("first_seen_at").alias("first_seen_at"),
     )
     return paths.withColumn("dropped", ~F.col("path").isin(stored_paths))

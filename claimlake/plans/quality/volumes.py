@@ -10,7 +10,7 @@ from claimlake.functions.times import HOUR, iso_time, seconds_between, window_st
 from claimlake.operators.frames import computed_once, stacked
 from claimlake.operators.keyed import top_overall
 from claimlake.operators.merge import MergeRule
-from claimlake.plans.estimates.events import flatten_messages, read_events, with_event_fields
+from claimlake.plans.estimates.events import flatten_messages, stored_events, with_event_fields
 from claimlake.plans.quarantine import accepted
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
@@ -33,20 +33,20 @@ BACKFILL_AGE_SECONDS = HOUR
 BATCH_SIZES = {"backfill": 2000, "realtime": 100}
 
 
-def top_event_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_event_kinds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the ten most frequent kinds of estimate event and how many carry attachments.
 
     The kinds with attachments are the ones that make work for the download workers.
     """
-    kinds = read_events(spark, data_dir, "attachments").groupBy("status_subtype").agg(
+    events = stored_events(Site(spark, data_dir, settings), "attachments")
+    kinds = events.groupBy("status_subtype").agg(
         F.count("*").alias("event_count"),
         F.count("attachments").alias("with_attachments"),
         (F.count("*") - F.count("attachments")).alias("without_attachments"),
     )
     order = [F.desc("event_count"), F.asc_nulls_last("status_subtype")]
-    return top_overall(kinds, order, TOP_KINDS, rank="kind_rank").select(
-        "kind_rank", *kinds.columns
-    )
+    ranked = top_overall(kinds, order, TOP_KINDS, rank="kind_rank")
+    return ranked.select("kind_rank", *kinds.columns)
 
 
 def _hours_and_traces(messages: DataFrame) -> DataFrame:
@@ -91,9 +91,8 @@ def ingest_delay_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     better than quick ones. The hour's last message sets its mode.
     """
     messages = with_event_fields(ESTIMATE_MESSAGES.read(spark, data_dir), "sent_at")
-    aged = computed_once(
-        messages, age=seconds_between(iso_time("sent_at"), "enqueued_at")
-    ).dropna(subset=["age"])
+    age = seconds_between(iso_time("sent_at"), "enqueued_at")
+    aged = computed_once(messages, age=age).dropna(subset=["age"])
     is_old = F.col("age") > BACKFILL_AGE_SECONDS
     hours = aged.groupBy(window_start("enqueued_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("message_count"),

@@ -53,9 +53,13 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason", "message")
 
 
+def rejected_messages(checked: DataFrame) -> DataFrame:
+    """The other rows, as the messages that they came as, so that they can be mended."""
+    return checked.where(F.col("reason").isNotNull()).select("message.*", "reason")
+
+
 def quarantine_messages(batch: MicroBatch, checked: DataFrame) -> None:
-    """Keep the rejected messages as they came, so that they can be mended and sent again."""
-    quarantine(batch, checked.where(F.col("reason").isNotNull()).select("message.*", "reason"))
+    quarantine(batch, rejected_messages(checked))
 
 
 def quarantined(site: Site, worker: Worker) -> DataFrame:

@@ -1,6 +1,8 @@
 """Finding dead letters and turning them back into tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import first_match
@@ -8,12 +10,13 @@ from claimlake.functions.headers import header_list
 from claimlake.functions.json_text import amended_json, as_pairs, json_members, last_per_name
 from claimlake.functions.text import as_integer, is_blank
 from claimlake.functions.times import iso_time
+from claimlake.operators.frames import cached
 from claimlake.operators.keyed import first_per_key
 from claimlake.operators.messages import envelopes
 from claimlake.operators.parsing import with_json_fields
 from claimlake.plans.quarantine import (
     accepted,
-    quarantine_messages,
+    rejected_messages,
     unreadable_body_rules,
     with_rejected_message,
 )
@@ -22,10 +25,11 @@ from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, DEAD_LETTER_TOPICS, FAILURE_MESSAGES, POSITION
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import single_batch
 
 REPLAYS = TableSpec("dead_letters/replays")
 REPLAYED_TASKS = TableSpec("dead_letters/replayed_tasks", partition_by=("topic",))
+UNREPLAYABLE = TableSpec("dead_letters/unreplayable", snapshot=True)
+RESOLVED = TableSpec("dead_letters/resolved")
 
 _TASK_FIELDS = {
     **{
@@ -47,6 +51,27 @@ def _letters(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("topic").isin(*DEAD_LETTER_TOPICS))
 
 
+def _open_letters(site: Site) -> DataFrame:
+    """The dead letters that this lake has neither replayed nor resolved."""
+    letters = _letters(site.read(FAILURE_MESSAGES))
+    for closed in map(site.table, (REPLAYS, RESOLVED)):
+        if closed.exists():
+            letters = letters.join(closed.read(), list(FAILURE_MESSAGES.identity), "left_anti")
+    return letters
+
+
+def _of_traces(letters: DataFrame, trace_ids: Sequence[str] | None) -> DataFrame:
+    return letters if trace_ids is None else letters.where(F.col("trace_id").isin(list(trace_ids)))
+
+
+def _typed_details() -> list[Column | str]:
+    count, time = (
+        as_integer("retry_count").alias("retry_count"),
+        iso_time("failed_at").alias("failed_at"),
+    )
+    return ["media_id", "error_category", "final_error", count, time]
+
+
 def check_letters(messages: DataFrame) -> DataFrame:
     """The dead letters with the fields of their task, and a ``reason`` if none can be replayed."""
     reason = first_match(*unreadable_body_rules(), (is_blank("trace_id"), "no_task_with_trace_id"))
@@ -65,10 +90,10 @@ def replayed_tasks(letters: DataFrame) -> DataFrame:
     noted = letters.withColumn(
         "metadata", last_per_name(F.concat(F.coalesce(as_pairs("metadata"), F.array()), origin))
     )
-    queue = F.when(F.col("event_type").isNotNull(), "enrichment-pending").otherwise(
-        "downloads-pending"
-    )
+    is_event = F.col("event_type").isNotNull()
+    queue = F.when(is_event, "enrichment-pending").otherwise("downloads-pending")
     task = json_members(F.get_json_object("body", "$.original_task"))
+    body = amended_json(task, retry_count=F.lit(0), metadata=F.map_from_entries("metadata"))
     return noted.select(
         *FAILURE_MESSAGES.identity,
         sibling_topic(queue).alias("target_topic"),
@@ -77,33 +102,64 @@ def replayed_tasks(letters: DataFrame) -> DataFrame:
         F.coalesce("attachment_url", "download_url").alias("url"),
         F.lit(0).alias("retry_count"),
         "metadata",
-        amended_json(
-            task, retry_count=F.lit(0), metadata=F.map_from_entries("metadata")
-        ).alias("body"),
+        body.alias("body"),
     )
 
 
 def dead_letter_replay(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    trace_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Send the task of every dead letter back to its queue; return what was replayed.
+    """Send the tasks of open dead letters back to their queues; return all replays so far.
 
-    This is for after the cause has been mended. Each task starts the retry ladder afresh and notes
-    the letter that it came from. Letters without a usable task are quarantined.
+    This is for after the cause has been mended, for all letters or those of some ``trace_ids``.
+    Each task starts the retry ladder afresh and notes the letter that it came from. Letters
+    without a usable task stay open and are listed in a table of their own.
     """
     site = Site(spark, data_dir, settings)
-    with single_batch(site, "dead-letter-replay") as batch:
-        letters = batch.cache(check_letters(site.read(FAILURE_MESSAGES)))
-        tasks = replayed_tasks(accepted(letters))
-        headers = header_list(trace_id=F.col("trace_id"), replayed_from_dlq=F.lit(True))
-        batch.emit(
-            REPLAYED_TASKS, envelopes(tasks, F.col("target_topic"), "trace_id", "body", headers)
-        )
-        batch.emit(REPLAYS, tasks.drop("body"))
-        quarantine_messages(batch, letters)
+    headers = header_list(trace_id=F.col("trace_id"), replayed_from_dlq=F.lit(True))
+    with cached(check_letters(_open_letters(site))) as letters:
+        site.table(UNREPLAYABLE).write(rejected_messages(letters))
+        tasks = replayed_tasks(_of_traces(accepted(letters), trace_ids))
+        messages = envelopes(tasks, F.col("target_topic"), "trace_id", "body", headers)
+        # A letter is closed only after its task is out, so a crash may repeat but not lose one.
+        site.table(REPLAYED_TASKS).append(messages)
+        site.table(REPLAYS).append(tasks.drop("body"))
     return site.table(REPLAYS).read()
 
 
+def open_dead_letters(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    trace_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """List the dead letters that still wait for a decision, with their error and whole body.
+
+    A letter is open until it has been replayed or resolved in the lake that the settings name.
+    Unreadable letters are listed too, with nulls for their details.
+    """
+    letters = with_json_fields(
+        _open_letters(Site(spark, data_dir, settings)), "body", _LETTER_FIELDS
+    )
+    return _of_traces(letters, trace_ids).select(
+        *FAILURE_MESSAGES.identity, "enqueued_at", "trace_id", *_typed_details(), "body"
+    )
+
+
+def resolve_dead_letters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, trace_ids: Sequence[str] = ()
+) -> DataFrame:
+    """Close the open dead letters of some trace ids without a replay; return all so closed."""
+    site = Site(spark, data_dir, settings)
+    letters = open_dead_letters(spark, data_dir, settings, trace_ids)
+    resolved_at = F.lit(settings.now()).alias("resolved_at")
+    site.table(RESOLVED).append(letters.select(*FAILURE_MESSAGES.identity, "trace_id", resolved_at))
+    return site.table(RESOLVED).read()
+
+
 def dead_letter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index dead letters by trace id: how many each trace has, and what its first one says.
 
@@ -120,14 +176,5 @@ def dead_letter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         last_enqueued_at=F.max("enqueued_at"),
     )
     return first.select(
-        "topic",
-        "trace_id",
-        "letter_count",
-        *POSITION,
-        "media_id",
-        "error_category",
-        "final_error",
-        as_integer("retry_count").alias("retry_count"),
-        iso_time("failed_at").alias("failed_at"),
-        "last_enqueued_at",
+        "topic", "trace_id", "letter_count", *POSITION, *_typed_details(), "last_enqueued_at"
     )

@@ -37,12 +37,12 @@ _BATCH_FIELDS = {
 
 def _sample_trace_ids(members: Column) -> Column:
     events = members["events"].try_cast("array<struct<traceId:string,trace_id:string>>")
-    return F.array_compact(
-        F.transform(
-            F.slice(F.coalesce(events, F.array()), 1, SAMPLE_SIZE),
-            lambda event: F.coalesce(non_empty(event["traceId"]), non_empty(event["trace_id"])),
-        )
-    )
+    first = F.slice(F.coalesce(events, F.array()), 1, SAMPLE_SIZE)
+
+    def trace_id(event: Column) -> Column:
+        return F.coalesce(non_empty(event["traceId"]), non_empty(event["trace_id"]))
+
+    return F.array_compact(F.transform(first, trace_id))
 
 
 def route_failed_writes(messages: DataFrame) -> DataFrame:

@@ -52,11 +52,9 @@ def with_routing(messages: DataFrame) -> DataFrame:
         due_text=header("scheduled_retry_time"),
         target_topic=header("target_topic"),
     )
+    missing = any_of(F.col(name).isNull() for name in ("count_text", "due_text", "target_topic"))
     defect = first_match(
-        (
-            any_of(F.col(name).isNull() for name in ("count_text", "due_text", "target_topic")),
-            "dlq_missing_headers",
-        ),
+        (missing, "dlq_missing_headers"),
         (F.col("retry_count").isNull(), "dlq_bad_count"),
         (F.col("retry_count") >= MAX_RETRIES, "dlq_exhausted"),
         (F.col("due_at").isNull(), "dlq_bad_time"),
@@ -150,9 +148,8 @@ def restore(pending: DataFrame, restart: datetime, grace: timedelta = RESTORE_GR
     counted = with_preceding(
         rows, ["topic"], ["due_at", *ARRIVAL], sums={"ahead": queued.cast("int")}
     )
-    return counted.withColumn("queue_position", F.when(queued, F.col("ahead") + 1)).drop(
-        "ahead", "enqueued_at"
-    )
+    position = F.when(queued, F.col("ahead") + 1)
+    return counted.withColumn("queue_position", position).drop("ahead", "enqueued_at")
 
 
 def delay_queue_restore(

@@ -32,9 +32,8 @@ def attempt_chains(attempts: DataFrame) -> DataFrame:
     """One row per chain: a file's attempts up to one that succeeds or is given up."""
     order = TRANSFER_ATTEMPTS.order
     retries = retries_used("retry_count")
-    state = F.when(F.col("downloaded"), "downloaded").otherwise(
-        failure_route("error_category", retries)
-    )
+    route = failure_route("error_category", retries)
+    state = F.when(F.col("downloaded"), "downloaded").otherwise(route)
     steps = attempts.select(
         clean("media_id").alias("media_id"),
         *order,
@@ -48,14 +47,13 @@ def attempt_chains(attempts: DataFrame) -> DataFrame:
         sums={"ended_chains": (~F.col("state").isin("held", "retry")).cast("int")},
         maxima={"previous": F.struct(*order, "next_due_at")},
     )
-    return (
-        linked.groupBy("media_id", (F.col("ended_chains") + 1).cast("int").alias("chain_no")).agg(
-            F.max_by("state", F.struct(*order)).alias("final_state"),
-            F.count("*").alias("attempt_count"),
-            F.min("finished_at").alias("started_at"),
-            F.max("finished_at").alias("ended_at"),
-            F.count_if(F.col("finished_at") < F.col("previous.next_due_at")).alias("early_retries"),
-        )
+    chain_no = (F.col("ended_chains") + 1).cast("int").alias("chain_no")
+    return linked.groupBy("media_id", chain_no).agg(
+        F.max_by("state", F.struct(*order)).alias("final_state"),
+        F.count("*").alias("attempt_count"),
+        F.min("finished_at").alias("started_at"),
+        F.max("finished_at").alias("ended_at"),
+        F.count_if(F.col("finished_at") < F.col("previous.next_due_at")).alias("early_retries"),
     )
 
 
@@ -73,14 +71,10 @@ def reconcile(planned: DataFrame, attempts: DataFrame) -> DataFrame:
         | (F.col("retry_count") >= MAX_RETRIES)
     )
     storing = record(*TRANSFER_ATTEMPTS.order, bytes=F.greatest("byte_count", F.lit(0)))
-    tried = (
-        attempts.groupBy(
-            trimmed("trace_id").alias("trace_id"), trimmed("url").alias("attachment_url")
-        )
-        .agg(
-            F.max(F.when(is_stored(), storing))["bytes"].alias("bytes"),
-            F.bool_or(is_true(gave_up)).alias("gave_up"),
-        )
+    tried_file = named({"trace_id": trimmed("trace_id"), "attachment_url": trimmed("url")})
+    tried = attempts.groupBy(*tried_file).agg(
+        F.max(F.when(is_stored(), storing))["bytes"].alias("bytes"),
+        F.bool_or(is_true(gave_up)).alias("gave_up"),
     )
     state = first_match(
         (F.col("bytes").isNotNull(), "stored"),

@@ -18,7 +18,7 @@ from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import TRANSFER_ATTEMPTS
 from claimlake.sources.instalments import instalments
-from claimlake.sources.tables import BatchId, TableSpec
+from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import drain
 
@@ -64,9 +64,8 @@ def _write_inventory(stored: DataFrame, batch: MicroBatch) -> None:
 
 def _failed_for_good(attempts: DataFrame) -> DataFrame:
     """Failures that no retry follows: a permanent download error, or any failed upload."""
-    is_final = F.when(F.col("downloaded"), F.col("upload_error").isNotNull()).otherwise(
-        F.col("error_category") == PERMANENT
-    )
+    upload_failed = F.col("downloaded") & F.col("upload_error").isNotNull()
+    is_final = upload_failed | (~F.col("downloaded") & (F.col("error_category") == PERMANENT))
     return attempts.where(in_domain("estimate") & is_final)
 
 
@@ -146,7 +145,7 @@ def estimate_failed_attachments(
     site = Site(spark, data_dir, settings)
     failures = _failed_for_good(site.read(TRANSFER_ATTEMPTS))
     for number, part in enumerate(instalments(settings)):
-        with MicroBatch(site, BatchId("estimate-failed-attachments", number)) as batch:
+        with MicroBatch(site, site.backfill("estimate-failed-attachments", number)) as batch:
             distinct = TRANSFER_ATTEMPTS.once(failures.where(part.covers("finished_at")))
             _upsert_failures(batch.cache(distinct), batch, part.stamp)
     return site.table(FAILED_ATTACHMENTS).read()

@@ -87,13 +87,12 @@ def route_platform_failures(failures: DataFrame, listings: DataFrame) -> DataFra
     )
     file = {"project_id": trimmed("owner_id"), "media_id": trimmed("media_id")}
     found = F.col("fresh_url").isNotNull()
-    refreshed = (
-        lookup(judged.where(seems_expired), current_links(listings, "fresh_url"), file).withColumns(
-            {
-                "route": F.when(found, "retry_refreshed").otherwise("dlq_refresh_failed"),
-                "original_url": F.when(found, F.substring("url", 1, ORIGINAL_URL_LIMIT)),
-            }
-        )
+    looked_up = lookup(judged.where(seems_expired), current_links(listings, "fresh_url"), file)
+    refreshed = looked_up.withColumns(
+        {
+            "route": F.when(found, "retry_refreshed").otherwise("dlq_refresh_failed"),
+            "original_url": F.when(found, F.substring("url", 1, ORIGINAL_URL_LIMIT)),
+        }
     )
     routed = stacked([refreshed, judged.where(~seems_expired)])
     return _schedule(routed).withColumn("download_url", F.coalesce("fresh_url", "url"))

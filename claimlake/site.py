@@ -2,14 +2,17 @@
 
 import copy
 import uuid
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.functions.conditions import ConfigError
 from claimlake.session import shared_folder
 from claimlake.settings import DEFAULTS, Settings
-from claimlake.sources.inputs import Source
-from claimlake.sources.tables import Table, TableSpec
+from claimlake.sources.files import NoteFolder, bytes_at
+from claimlake.sources.inputs import SOURCES, Source
+from claimlake.sources.tables import BatchId, Table, TableSpec
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -46,6 +49,29 @@ class Site:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.lake_dir}/tables/{spec.name}", spec)
 
+    def stored_or(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
+        """A table that workers have filled in this lake; without it, its rows from the input."""
+        table = self.table(spec)
+        return table.read() if table.exists() else derive()
+
+    def backfill(self, job: str, part: int = 0) -> BatchId:
+        """The batch under which a job loads the whole data folder, or a part of it.
+
+        Run again on the same lake, the job completes the tables that it missed and repeats no
+        rows. It would pass over new input just the same, so that is refused.
+        """
+        if self.settings.lake_dir:
+            loaded = NoteFolder(self.spark, f"{self.lake_dir}/backfills")
+            size = [bytes_at(self.spark, source.path(self.data_dir)) for source in SOURCES]
+            if not loaded.has(job):
+                loaded.add(job, size)
+            if loaded.read(job) != size:
+                raise ConfigError(
+                    f"{job} has loaded other input into {self.lake_dir}. "
+                    "Give it a new lake, or use workers for input that keeps growing."
+                )
+        return BatchId(job, part)
+
     def fed_from(self, feed_dir: str) -> Self:
         """The same tables and lookups, with streams read from another folder."""
         other = copy.copy(self)

@@ -29,6 +29,12 @@ def few_file_sizes(spark: SparkSession, path: str, most: int) -> list[int] | Non
     return sizes
 
 
+def bytes_at(spark: SparkSession, path: str) -> int:
+    """The size of a file or of all files below a folder; 0 if there is neither."""
+    files, place = _file_system(spark, path), _path(spark, path)
+    return files.getContentSummary(place).getLength() if files.exists(place) else 0
+
+
 class NewFolder:
     """A place to write to, under a random name that nothing else can have."""
 

@@ -8,7 +8,7 @@ write to the same table.
 """
 
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -25,6 +25,9 @@ from claimlake.operators.frames import cached
 from claimlake.operators.merge import MergeRule, merge_rows
 from claimlake.sources.files import NewFolder, NoteFolder, few_file_sizes
 
+# Files and folders of a table, relative to its ``data`` folder.
+Paths = Sequence[str]
+
 # Files below this size are worth merging, and cheaper to rewrite than to search for keys.
 SMALL_FILE_BYTES = 32 * 2**20
 
@@ -70,7 +73,7 @@ class Written(NamedTuple):
 class _Version:
     number: int = 0
     schema: Mapping[str, Any] = field(default_factory=StructType().jsonValue)
-    paths: Sequence[str] = ()
+    paths: Paths = ()
     last_batches: Mapping[str, int] = field(default_factory=dict)
     appended: str | None = None
 
@@ -87,7 +90,7 @@ class _Change(NamedTuple):
 
     rows: DataFrame
     schema: StructType
-    kept_paths: Sequence[str]
+    kept_paths: Paths
     is_append: bool = False
 
 
@@ -146,23 +149,17 @@ class Table:
 
     def merge(self, rows: DataFrame, rule: MergeRule, batch: BatchId | None = None) -> Written:
         """Merge rows by key. Of a large table, only files with one of the keys are rewritten."""
-        with ExitStack() as cleanup:
 
-            def change(current: _Version) -> _Change:
-                incoming = align(rows, current.columns)
-                if not current.paths:
-                    new = incoming if rule.when_not_matched == "insert" else incoming.limit(0)
-                    return _Change(_with_effect(new, "inserted"), current.columns, ())
-                incoming = cleanup.enter_context(cached(incoming))
-                touched, untouched = current.paths, []
-                if not self._is_small(current):
-                    keys = incoming.select(*rule.keys)
-                    touched, untouched = self._split(
-                        current, lambda stored: stored.join(keys, keys.columns, "left_semi")
-                    )
-                merged = merge_rows(self._rows(current.columns, touched), incoming, rule, _EFFECT)
-                return _Change(merged, current.columns, untouched)
+        def change(current: _Version) -> _Change:
+            incoming = align(rows, current.columns)
+            if not current.paths and rule.when_not_matched == "insert":
+                return _Change(_with_effect(incoming, "inserted"), current.columns, ())
+            incoming = cleanup.enter_context(cached(incoming))
+            touched, untouched = self._split_by_keys(current, incoming.select(*rule.keys))
+            stored = self._rows(current.columns or incoming.schema, touched)
+            return _Change(merge_rows(stored, incoming, rule, _EFFECT), current.columns, untouched)
 
+        with ExitStack() as cleanup:
             return self._apply(change, batch)
 
     def compact(self) -> None:
@@ -206,24 +203,28 @@ class Table:
             known, missing = (middle, missing) if self._has_version(middle) else (known, middle)
         return self._version(known)
 
-    def _scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+    def _scan(self, schema: StructType, paths: Paths) -> DataFrame:
         reader = self.spark.read.format(self.spec.format).schema(schema)
         return reader.load([f"{self._data}/{path}" for path in paths], basePath=self._data)
 
-    def _rows(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    def _rows(self, schema: StructType, paths: Paths) -> DataFrame:
         if paths:
             return self._scan(schema, paths).select(*schema.names)
         return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
-    def _is_small(self, version: _Version) -> bool:
-        """Whether the table is one folder that holds less than one file should."""
-        folder, *others = version.paths
-        sizes = not others and few_file_sizes(self.spark, f"{self._data}/{folder}", _FEW_FILES)
-        return bool(sizes) and sum(sizes) < SMALL_FILE_BYTES
+    def _split_by_keys(self, version: _Version, keys: DataFrame) -> tuple[Paths, Paths]:
+        """The paths to rewrite for some keys, and the rest. A tiny table is not worth searching."""
+        if len(version.paths) <= 1 and all(map(self._is_tiny, version.paths)):
+            return version.paths, []
+        return self._split(version, lambda stored: stored.join(keys, keys.columns, "left_semi"))
+
+    def _is_tiny(self, path: str) -> bool:
+        sizes = few_file_sizes(self.spark, f"{self._data}/{path}", _FEW_FILES)
+        return sizes is not None and sum(sizes) < SMALL_FILE_BYTES
 
     def _split(
         self, version: _Version, choose: Callable[[DataFrame], DataFrame]
-    ) -> tuple[list[str], list[str]]:
+    ) -> tuple[Paths, Paths]:
         """The files that hold one of the chosen rows, and the paths that make up the rest."""
 
         def relative(uri: str) -> str:

@@ -114,8 +114,5 @@ class MicroBatch:
 
 
 def single_batch(site: Site, job: str) -> MicroBatch:
-    """The one batch of a job that handles a whole data folder at once.
-
-    Run again on the same lake, the job completes the tables that it missed and repeats no rows.
-    """
-    return MicroBatch(site, BatchId(job, 0))
+    """The one batch of a job that handles a whole data folder at once."""
+    return MicroBatch(site, site.backfill(job))

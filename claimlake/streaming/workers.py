@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.operators.frames import stacked
-from claimlake.session import in_parallel
+from claimlake.session import BATCH_OPTIONS, in_parallel
 from claimlake.site import Site
 from claimlake.sources.inputs import Source
 from claimlake.sources.tables import BatchId, TableSpec
@@ -49,6 +49,8 @@ def start(site: Site, worker: Worker, every_seconds: float | None = None) -> Str
     """
 
     def handle(rows: DataFrame, number: int) -> None:
+        for option, value in BATCH_OPTIONS.items():
+            rows.sparkSession.conf.set(option, value)
         if worker.follows_table:
             rows = _prepared(worker, site.table(worker.source).read_appended(rows))
         with MicroBatch(site, BatchId(worker.name, number)) as batch:

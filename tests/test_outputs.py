@@ -1,6 +1,7 @@
 """What jobs store beside their result. All secrets and broken bodies are made up for the tests."""
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
@@ -13,13 +14,14 @@ from claimlake.catalog import JOBS
 from claimlake.functions.conditions import ConfigError
 from claimlake.plans.actions import chain, rules
 from claimlake.plans.entities import catalog as entities
-from claimlake.plans.entities.loads import LOAD_REPORT, load_entities
+from claimlake.plans.entities.loads import LOAD_REPORT, load_entities, video_session_upsert
 from claimlake.plans.estimates import downloads, events
 from claimlake.plans.forms.cabinet_exports import cabinet_vendor_export
 from claimlake.plans.forms.cabinets import SECTIONS
 from claimlake.plans.maintenance.appends import TYPE_DIFFERENCES, schema_evolving_append
 from claimlake.plans.maintenance.cleanups import remove_repeated_events
 from claimlake.plans.platform import enrichment
+from claimlake.plans.quality.duplicates import event_quality_report
 from claimlake.plans.quarantine import quarantined
 from claimlake.plans.recovery import dead_letters, failed_writes, scheduler
 from claimlake.plans.transfers import routing
@@ -29,13 +31,14 @@ from claimlake.sources.inputs import (
     FAILURE_MESSAGES,
     PLATFORM_MESSAGES,
     PROJECT_DOCUMENTS,
+    PROJECT_LISTINGS,
     TASK_DOCUMENTS,
     TASK_EVENTS,
     TRANSFER_ATTEMPTS,
 )
 from claimlake.sources.tables import TableSpec
 from tests.building import START, after, attempt, estimate, land, message, response
-from tests.comparing import assert_same_rows, opened, rows_of, tuples
+from tests.comparing import assert_same_rows, opened, plan_of, rows_of, tuples
 
 
 def run(site: Site, job: Callable[..., DataFrame], **options) -> DataFrame:
@@ -117,6 +120,37 @@ def test_routed_failures_can_be_scheduled_and_replayed(site):
     }.items()
 
 
+def test_dead_letters_stay_open_until_replayed_or_resolved(site):
+    letters = [{"trace_id": trace, "original_task": {"trace_id": trace}} for trace in "abc"]
+    land(site, FAILURE_MESSAGES, [message(body, topic="platform-dlq") for body in [*letters, "{"]])
+    assert tuples(
+        run(site, dead_letters.dead_letter_replay, trace_ids=["a"]), "trace_id"
+    ) == [("a",)]
+    run(site, dead_letters.resolve_dead_letters, trace_ids=["b"])
+    assert tuples(run(site, dead_letters.open_dead_letters), "trace_id") == [(None,), ("c",)]
+
+    run(site, dead_letters.dead_letter_replay)
+    assert tuples(site.table(dead_letters.REPLAYED_TASKS).read(), "msg_key") == [("a",), ("c",)]
+    assert tuples(site.table(dead_letters.UNREPLAYABLE).read(), "reason") == [("not_an_object",)]
+
+
+def test_a_backfill_refuses_input_that_has_changed_since_its_first_run(site):
+    run(site, video_session_upsert)
+    land(site, PROJECT_LISTINGS, [response(project_id="7", listing_kind="video", body="{}")])
+    with pytest.raises(ConfigError, match="other input"):
+        run(site, video_session_upsert)
+
+
+def test_reports_read_the_stored_event_table_by_date(site):
+    land(
+        site, ESTIMATE_MESSAGES, [estimate("a", after(hours=hour)) for hour in (0, 24, 25, 26, 27)]
+    )
+    site.table(events.EVENT_TABLE).append(events.backfill_rows(site))
+    report = run(site, event_quality_report, since=after(hours=25), until=after(hours=26))
+    assert re.search(r"PartitionFilters: .*>= 2024-01-11", plan_of(report))
+    assert tuples(report, "total_rows", "max_span_seconds") == [(2, 3600)]
+
+
 def test_failed_batches_keep_their_events_and_shorten_their_error(site):
     batch = {"batch_id": "b", "events": [{"traceId": "a", "amount": 1.5, "tags": [None]}, 7]}
     errors = ("timeout " * 100, "Schema differs")

@@ -132,7 +132,7 @@ def test_a_label_pattern_must_match_the_whole_label(site):
             for topic, lag in lags.items()
         ],
     )
-    chosen = signals.Series("consumer_lag", "topic", matches="downloads-.")
+    chosen = signals.LAG.matching("topic", "downloads-.")
     panels = dashboard_panels(
         site.spark, site.data_dir, {"lag": signals.Total(chosen, of_levels=True)}
     )

@@ -9,13 +9,25 @@ from claimlake.catalog import JOBS
 from claimlake.plans.statements import has_statement
 from tests.ahead import run_ahead
 from tests.comparing import Rows, assert_same_rows, rows_of, stated_rows
+from tests.rough_inputs import write_empty_inputs
 
 STATED_JOBS = [name for name in JOBS if has_statement(name)]
+# Jobs that change a table twice or must give rows even without input.
+EMPTY_INPUT_JOBS = (
+    "event_quality_report",
+    "event_table_daily_dedup",
+    "full_alert_rule_set",
+    "incremental_event_read",
+    "project_event_updates",
+)
+CASES = [*product(STATED_JOBS, ["ordinary", "rough"]), *product(EMPTY_INPUT_JOBS, ["empty"])]
 
 
 @pytest.fixture(scope="module")
-def folders(data_root: Path, rough_dir: Path) -> dict[str, Path]:
-    return {"ordinary": data_root / "sf0.01", "rough": rough_dir}
+def folders(data_root, rough_dir, tmp_path_factory) -> dict[str, Path]:
+    empty_dir = tmp_path_factory.mktemp("empty")
+    write_empty_inputs(rough_dir, empty_dir)
+    return {"ordinary": data_root / "sf0.01", "rough": rough_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +39,7 @@ def job_results(request, spark, folders):
         yield results
 
 
-@pytest.mark.parametrize(("job", "data"), list(product(STATED_JOBS, ["ordinary", "rough"])))
+@pytest.mark.parametrize(("job", "data"), CASES)
 def test_job_equals_its_statement(job_results, folders, job, data):
     assert_same_rows(job_results[job, data].result(), stated_rows(folders[data], job))
 

@@ -113,9 +113,8 @@ def test_a_batch_is_taken_once_per_writer(spark, table):
 
 def test_readers_see_neither_a_failed_write_nor_a_later_one(spark, table):
     reader = table.read()
-    failing = spark.range(100, numPartitions=4).withColumn(
-        "name", F.assert_true(F.col("id") < 99).cast("string")
-    )
+    fails_at_the_end = F.assert_true(F.col("id") < 99).cast("string")
+    failing = spark.range(100, numPartitions=4).withColumn("name", fails_at_the_end)
     with pytest.raises(Exception, match="is not true"):
         table.replace(failing)
     assert Counter(tuples(table.read())) == Counter(STORED)
