@@ -176,6 +176,7 @@ WORKER_GROUPS: dict[str, tuple[Worker, ...]] = {
     "monitoring": (
         volumes.HOURLY_COUNTER,
         cycles.CYCLE_COUNTER,
+        cycles.CYCLE_REPORTER,
         alerts.gauge_watcher(),
         records.log_writer(),
     ),

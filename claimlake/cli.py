@@ -128,6 +128,7 @@ def _work(args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Configuration that cannot be applied is reported as a usage error."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:

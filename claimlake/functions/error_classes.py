@@ -140,6 +140,7 @@ def api_class(status: Column | str) -> Column:
 
 
 def api_label(status: Column | str) -> Column:
+    """A short description of a failed request's status, for people to read."""
     status = column(status)
     return first_match(
         (status == 401, "Unauthorized"),

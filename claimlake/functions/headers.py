@@ -7,6 +7,7 @@ from claimlake.functions.expressions import last_item, record
 
 
 def header(name: str, headers: Column | str = "headers") -> Column:
+    """The content of the last pair of that name, or null."""
     return last_item(headers, lambda entry: entry["name"] == name)["content"]
 
 

@@ -46,6 +46,7 @@ def sole_value(listed: Column) -> Column:
 
 
 def has_fragile_number(text: Column | str) -> Column:
+    """Whether JSON text may hold a number that a parser would write out differently."""
     return column(text).rlike(_FRAGILE_NUMBER)
 
 

@@ -34,6 +34,7 @@ def redact_url(url: Column | str) -> Column:
 
 
 def secret_parameter_count(url: Column | str) -> Column:
+    """How many values ``redact_url`` hides."""
     query = F.regexp_extract(url, _URL_PIECES, 2)
     return F.coalesce(F.regexp_count(query, F.lit(_SECRET_PARAMETER)), F.lit(0))
 

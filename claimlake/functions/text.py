@@ -36,6 +36,7 @@ def clean(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
+    """Whether text is null or nothing but white space."""
     return F.coalesce(trimmed(text) == "", F.lit(True))
 
 
@@ -56,6 +57,7 @@ def number_text(text: Column | str) -> Column:
 
 
 def as_number(text: Column | str) -> Column:
+    """A plain decimal number, without an exponent."""
     return number_text(text).cast("double")
 
 

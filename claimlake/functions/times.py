@@ -32,6 +32,7 @@ def whole_second_time(text: Column | str) -> Column:
 
 
 def iso_text(time: Column | str) -> Column:
+    """A time as text that ``iso_time`` reads back exactly."""
     return F.date_format(time, ISO_FORMAT)
 
 

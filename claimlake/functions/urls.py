@@ -74,6 +74,7 @@ def filled_query_value(query: Column | str, name: str, *, any_case: bool = False
 
 
 def is_private_address(host: Column | str) -> Column:
+    """Whether a lower-case host is a private, link-local or loopback IP address."""
     return column(host).rlike(_PRIVATE_ADDRESS)
 
 

@@ -14,6 +14,8 @@ from claimlake.functions.times import DAY, iso_time, utc_date
 
 
 class TypeDifference(NamedTuple):
+    """A column that a batch brings in another type than its table has."""
+
     column_name: str
     incoming_type: str
     stored_type: str

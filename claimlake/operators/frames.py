@@ -12,7 +12,7 @@ from claimlake.functions.expressions import named, record
 from claimlake.session import shared_folder
 
 # Fewer rows than this are not worth a task and a file of their own.
-ROWS_PER_TASK = 10_000
+ROWS_PER_TASK = 2_500
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

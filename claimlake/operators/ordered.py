@@ -49,7 +49,10 @@ def with_preceding(
         for values, aggregate, combine in kinds
         for name, value in (values or {}).items()
     ]
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # The window would hash the slices, and some tasks would then get several.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = ranged.repartitionById(tasks, "_slice")
     in_slice = _earlier_rows(["_slice", *keys], order)
     partial = {each.name: each.aggregate(each.value).over(in_slice) for each in wanted}
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
@@ -71,9 +74,8 @@ def _carried(local: DataFrame, keys: Sequence[str], wanted: Sequence[_Running])
         F.min(F.struct(*keys)).alias("first_key"),
         F.max(record(key=F.struct(*keys), place="_place", totals=record(**so_far))).alias("last"),
     )
-    per_key = edges.withColumn(
-        "_key", F.explode(F.array_distinct(F.array("first_key", "last.key")))
-    )
+    edge_keys = F.array_distinct(F.array("first_key", "last.key"))
+    per_key = edges.withColumn("_key", F.explode(edge_keys))
     handed_on = F.when(F.col("_key") == F.col("last.key"), F.col("last.totals"))
     earlier_slices = _earlier_rows(["_key"], ["_into"])
     totals = {

@@ -2,7 +2,8 @@
 
 The operators take *points*: rows with key columns that name a series, a timestamp ``at`` and a
 ``value``. A series is cut into blocks of time that overlap by the range being looked back over,
-so a long series spreads over many tasks and no task needs another's rows.
+so a long series spreads over many tasks and no task needs another's rows. A block holds one point
+per scrape, so its size depends on the scrape interval and not on how much history there is.
 """
 
 from collections.abc import Mapping, Sequence

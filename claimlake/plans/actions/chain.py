@@ -75,6 +75,8 @@ class MapFields:
 
 @dataclass(frozen=True)
 class SkipIf:
+    """Skip the rows in which a column has a given value."""
+
     column: str
     equals: Any
     reason: str
@@ -85,6 +87,8 @@ class SkipIf:
 
 @dataclass(frozen=True)
 class Require:
+    """Fail the rows in which a column is null."""
+
     column: str
 
     def __call__(self, rows: DataFrame, site: Site) -> DataFrame:
@@ -93,6 +97,8 @@ class Require:
 
 @dataclass(frozen=True)
 class AllowOnly:
+    """Fail the rows in which a column has any other value; null passes."""
+
     column: str
     values: Sequence[Any]
     reason: str
@@ -103,6 +109,8 @@ class AllowOnly:
 
 @dataclass(frozen=True)
 class Within:
+    """Fail the rows in which a column lies outside its bounds; null passes."""
+
     column: str
     minimum: float | None = None
     maximum: float | None = None
@@ -182,6 +190,7 @@ def build_step(config: Mapping[str, Any]) -> Step:
 
 
 def run_chain(rows: DataFrame, site: Site, steps: Sequence[Step]) -> DataFrame:
+    """Apply the steps in turn to rows that all start out ok."""
     rows = rows.withColumns({"status": F.lit(OK), "reason": F.lit(None).cast("string")})
     for step in steps:
         rows = step(rows, site)

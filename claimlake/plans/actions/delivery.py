@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.error_classes import TRANSIENT, http_class
-from claimlake.functions.expressions import named, or_zero, record
+from claimlake.functions.expressions import or_zero, record
 from claimlake.functions.json_text import to_json
 from claimlake.functions.redaction import redact_text
 from claimlake.functions.retries import failure_route, retry_due_at
 from claimlake.functions.text import or_text, render
 from claimlake.operators.frames import checkpointed, stacked
+from claimlake.operators.keyed import one_per_key
 from claimlake.operators.merge import MergeRule
 from claimlake.plans.actions.follow_ups import review_requests
 from claimlake.plans.actions.rules import EMAIL, TASK_RULES, apply_rules
@@ -42,50 +43,56 @@ ENDPOINTS = {
 DELIVERED = "delivered"
 
 
-def outgoing_requests(site: Site, endpoints: Mapping[str, str] = ENDPOINTS) -> DataFrame:
-    """All webhooks, e-mails, task requests and vendor submissions that the inputs call for.
-
-    ``delivery_id`` derives from what caused a request, so it is the same in every run.
-    """
+def _requests(rows: DataFrame, channel: str, cause: str, payload: Column) -> DataFrame:
+    """Rows that name their ``target`` as requests; ``cause`` is a template that identifies one."""
+    return rows.select(
+        F.sha2(render(f"{channel}|{cause}"), 256).alias("delivery_id"),
+        F.lit(channel).alias("channel"),
+        F.col("target").alias("endpoint"),
+        payload.alias("payload"),
+    )
 
-    def requests(
-        rows: DataFrame, channel: str, cause: str, payload: Column, endpoint: Column | None = None
-    ) -> DataFrame:
-        columns = {
-            "delivery_id": F.sha2(render(f"{channel}|{cause}"), 256),
-            "channel": F.lit(channel),
-            "endpoint": F.lit(endpoints[channel]) if endpoint is None else endpoint,
-            "payload": payload,
-        }
-        return rows.select(*named(columns))
 
-    estimates = enrichment_tasks(site.read(ESTIMATE_MESSAGES), "claim_number")
+def _webhooks(estimates: DataFrame) -> DataFrame:
     hooks = status_actions(estimates).where(F.col("action_type") == WEBHOOK)
+    payload = to_json(F.struct(*STATUS_FIELDS))
+    return _requests(hooks, "webhook", "{partition_id}|{msg_offset}|{target}", payload)
+
+
+def _task_requests(site: Site, estimates: DataFrame, endpoint: str) -> DataFrame:
     reviews = review_requests(estimates, site.read(PROJECT_DOCUMENTS)).dropna(subset=["request"])
-    mails = TASK_EVENTS.once(
-        apply_rules(site.read(TASK_EVENTS), TASK_RULES).where(F.col("action_type") == EMAIL)
-    )
-    mail = record(
-        "rule_name", "project_id", "assignment_id", subject=render("{task_name} is {task_status}")
-    )
+    addressed = reviews.withColumn("target", F.lit(endpoint))
+    return _requests(addressed, "task_request", "{partition_id}|{msg_offset}", F.col("request"))
+
+
+def _emails(site: Site, endpoint: str) -> DataFrame:
+    actions = apply_rules(site.read(TASK_EVENTS), TASK_RULES).where(F.col("action_type") == EMAIL)
+    mails = one_per_key(actions, ["message_id", "rule_name"]).withColumn("target", F.lit(endpoint))
+    subject = render("{task_name} is {task_status}")
+    payload = to_json(record("rule_name", "project_id", "assignment_id", subject=subject))
+    return _requests(mails, "email", "{message_id}|{rule_name}", payload)
+
+
+def _vendor_submissions(site: Site, endpoint: str) -> DataFrame:
     forms = checkpointed(vendor_forms(site.read(TASK_DOCUMENTS)).dropna(subset=["project_id"]))
     orders = vendor_requests(forms, site.read(PROJECT_LISTINGS))
-    return stacked(
-        [
-            requests(
-                hooks,
-                "webhook",
-                "{partition_id}|{msg_offset}|{target}",
-                to_json(F.struct(*STATUS_FIELDS)),
-                F.col("target"),
-            ),
-            requests(mails, "email", "{message_id}", to_json(mail)),
-            requests(reviews, "task_request", "{partition_id}|{msg_offset}", F.col("request")),
-            requests(
-                orders, "vendor_submission", "{assignment_id}", to_json(F.struct(*orders.columns))
-            ),
-        ]
-    )
+    addressed, payload = orders.withColumn("target", F.lit(endpoint)), F.struct(*orders.columns)
+    return _requests(addressed, "vendor_submission", "{assignment_id}", to_json(payload))
+
+
+def outgoing_requests(site: Site, endpoints: Mapping[str, str] = ENDPOINTS) -> DataFrame:
+    """All webhooks, e-mails, task requests and vendor submissions that the inputs call for.
+
+    ``delivery_id`` derives from what caused a request, so it is the same in every run.
+    """
+    estimates = enrichment_tasks(site.read(ESTIMATE_MESSAGES), "claim_number")
+    channels = [
+        _webhooks(estimates),
+        _task_requests(site, estimates, endpoints["task_request"]),
+        _emails(site, endpoints["email"]),
+        _vendor_submissions(site, endpoints["vendor_submission"]),
+    ]
+    return stacked(channels)
 
 
 def deliver(

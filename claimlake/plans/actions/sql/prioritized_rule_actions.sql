@@ -23,4 +23,5 @@ SELECT
     (row_number() OVER (PARTITION BY message_id ORDER BY priority))::INTEGER AS action_no,
     terminated
 FROM matches
-QUALIFY priority <= coalesce(min(priority) FILTER (terminated) OVER (PARTITION BY message_id), priority)
+QUALIFY priority <= coalesce(min(priority) FILTER (terminated) OVER (PARTITION BY message_id),
+    priority)

@@ -54,10 +54,12 @@ class Trigger:
 
 
 def on_status(status: str, *actions: Action) -> Trigger:
+    """A trigger for the estimate events of one status."""
     return Trigger({"field": "status_subtype", "equals": status}, actions)
 
 
 def on_templates(templates: Sequence[str], kinds: Sequence[str], topic: str) -> Trigger:
+    """A trigger that publishes and logs some kinds of event for tasks of some templates."""
     tests = [
         {"field": "task_id", "in": list(map(int, templates))},
         {"field": "event_type", "in": kinds},
@@ -122,6 +124,7 @@ def fire(events: DataFrame, triggers: Sequence[Trigger]) -> DataFrame:
 
 
 def status_actions(tasks: DataFrame, triggers: Sequence[Trigger] = STATUS_TRIGGERS) -> DataFrame:
+    """The actions for estimate tasks, each with the fields of its event that are sent along."""
     fired = fire(tasks.withColumn("attachment_count", F.size("attachments")), triggers)
     return fired.select(*POSITION, "action_type", "target", "message", *STATUS_FIELDS)
 

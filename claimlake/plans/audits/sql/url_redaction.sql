@@ -1,5 +1,6 @@
 WITH cut AS (
-    SELECT attempt_id, regexp_extract(url, '(?s)^([^?#]*\??)([^#]*)(.*)$', ['head', 'query', 'tail']) AS url
+    SELECT attempt_id,
+    regexp_extract(url, '(?s)^([^?#]*\??)([^#]*)(.*)$', ['head', 'query', 'tail']) AS url
     FROM distinct_attempts
 ), marked AS (
     SELECT *, [
@@ -15,7 +16,8 @@ WITH cut AS (
 SELECT
     attempt_id,
     url.head || array_to_string([
-        if(pair.is_secret, split_part(pair.text, '=', 1) || '=[REDACTED]', pair.text) FOR pair IN pairs
+        if(pair.is_secret, split_part(pair.text, '=', 1) || '=[REDACTED]', pair.text)
+            FOR pair IN pairs
     ], '&') || url.tail AS safe_url,
     coalesce(len([pair FOR pair IN pairs IF pair.is_secret]), 0)::INTEGER AS redacted_count
 FROM marked

@@ -37,7 +37,9 @@ class Load:
     @property
     def dropped_fields(self) -> list[str]:
         """The fields of the received rows for which the table has no column."""
-        return [] if self.received is None else dropped_columns(self.received, self.entity.schema)
+        if self.received is None:
+            return []
+        return dropped_columns(self.received.drop(*self.entity.order), self.entity.schema)
 
 
 def _batch_id(site: Site, entity: Entity, part: int) -> BatchId:

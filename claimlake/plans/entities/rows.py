@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import first_item, is_true, let, named
-from claimlake.functions.text import as_flag, as_integer, clean, non_empty, number_text
+from claimlake.functions.text import as_flag, as_integer, as_number, clean, non_empty, number_text
 from claimlake.operators.frames import computed_once, stacked
 from claimlake.plans.platform.api import good_listings, good_responses, listing_items
 from claimlake.sources.inputs import FETCH_ORDER
@@ -50,6 +50,7 @@ def _first_phone() -> Column:
 
 
 def project_columns() -> Columns:
+    """A project document as flat columns; the table declares which of them it keeps."""
     return {
         "project_id": F.col("project_id"),
         "project_number": clean("project.project_number"),
@@ -63,10 +64,15 @@ def project_columns() -> Columns:
         **_texts("project.address", "street1", "city", "state_province", "zip_postcode"),
         "primary_email": _primary_email(),
         "primary_phone": clean(_first_phone()["phone_number"]),
+        "company_name": clean("company_name"),
+        "country": clean("project.address.country"),
+        "year_built": as_integer("project.year_built"),
+        "square_footage": as_number("project.square_footage"),
     }
 
 
 def task_columns() -> Columns:
+    """The assignment in a task document."""
     return {
         "assignment_id": as_integer("assignment_id"),
         **_integers("task", "task_id"),
@@ -81,6 +87,7 @@ def task_columns() -> Columns:
 
 
 def template_columns() -> Columns:
+    """The template in a task document."""
     return {
         **_integers("custom_task", "task_id", "comp_id"),
         **_texts("custom_task", "name", "description", "form_id", "form_name"),
@@ -92,6 +99,7 @@ def template_columns() -> Columns:
 
 
 def link_columns() -> Columns:
+    """The link in a task document. The API does not tell how often it has been opened."""
     return {
         **_integers("external_link", "link_id"),
         "assignment_id": as_integer("assignment_id"),
@@ -103,6 +111,7 @@ def link_columns() -> Columns:
 
 
 def document_rows(responses: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """The given columns of each good response, with its place in the order of fetching."""
     return good_responses(responses).select(*FETCH_ORDER, *named(columns))
 
 

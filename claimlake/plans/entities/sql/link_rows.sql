@@ -1,3 +1,4 @@
+-- The external link of each good task response, before any merge.
 SELECT
     fetched_at, fetch_id,
     as_integer(external_link.link_id) AS link_id,

@@ -1,7 +1,8 @@
 WITH received AS (
     SELECT 'projects' AS table_name, [project_id] AS key, fetched_at AS sent_at FROM project_rows
     UNION ALL
-    SELECT 'contacts', [project_id, contact_email, contact_type], fetched_at FROM contact_table_append
+    SELECT 'contacts', [project_id, contact_email, contact_type], fetched_at
+    FROM contact_table_append
     UNION ALL
     SELECT 'media', [media_id], enqueued_at
     FROM media_table_append JOIN platform_messages USING (partition_id, msg_offset)

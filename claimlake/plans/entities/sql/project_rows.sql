@@ -1,3 +1,4 @@
+-- The flat row of each good project response, before any merge.
 SELECT
     fetched_at, fetch_id, project_id,
     clean(project.project_number) AS project_number,
@@ -16,7 +17,8 @@ SELECT
     clean(project.address.state_province) AS state_province,
     clean(project.address.zip_postcode) AS zip_postcode,
     coalesce(
-        clean(list_filter(project.customer.emails, lambda email: email.is_primary)[1].email_address),
+        clean(list_filter(project.customer.emails,
+            lambda email: email.is_primary)[1].email_address),
         clean(project.customer.emails[1].email_address)
     ) AS primary_email,
     clean(project.customer.phones[1].phone_number) AS primary_phone

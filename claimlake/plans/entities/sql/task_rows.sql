@@ -1,3 +1,4 @@
+-- The flat row of each good task response, before any merge.
 SELECT
     fetched_at, fetch_id,
     as_integer(assignment_id) AS assignment_id,

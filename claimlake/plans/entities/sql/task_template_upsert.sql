@@ -8,7 +8,8 @@ WITH batches AS (
 ), applied AS (
     SELECT * FROM batches
     WINDOW in_turn AS (PARTITION BY task_id ORDER BY stamp)
-    QUALIFY lag(modified_date) OVER in_turn IS NULL OR lag(modified_date) OVER in_turn <> modified_date
+    QUALIFY lag(modified_date) OVER in_turn IS NULL
+        OR lag(modified_date) OVER in_turn <> modified_date
 )
 SELECT * EXCLUDE (stamp), min(stamp) OVER same_key AS created_at, stamp AS updated_at
 FROM applied

@@ -1,3 +1,4 @@
+-- The template of each good task response, before any merge.
 SELECT
     fetched_at, fetch_id,
     as_integer(custom_task.task_id) AS task_id,

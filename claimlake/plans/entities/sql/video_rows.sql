@@ -1,3 +1,4 @@
+-- The chosen session of each good video listing, before any merge.
 WITH chosen AS (
     SELECT * FROM listed_items
     WHERE listing_kind = 'video'

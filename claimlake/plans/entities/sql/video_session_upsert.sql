@@ -2,7 +2,8 @@ WITH batches AS (
     SELECT
         video_collaboration_id,
         arg_max(
-            COLUMNS(* EXCLUDE (video_collaboration_id, fetched_at, fetch_id)), (fetched_at, fetch_id)
+            COLUMNS(* EXCLUDE (video_collaboration_id, fetched_at, fetch_id)),
+            (fetched_at, fetch_id)
         ),
         batch_stamp(fetched_at) AS stamp
     FROM video_rows

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import first_match
+from claimlake.functions.expressions import first_match, named
 from claimlake.functions.text import non_empty
 from claimlake.functions.times import utc_date, whole_second_time
 from claimlake.operators.frames import computed_once
@@ -60,6 +60,8 @@ PAYLOAD_FIELDS = {
     "contact_phone_extension": "contact.contactMethods.phone.extension",
     "contact_email_address": "contact.contactMethods.email.address",
 }
+# The columns that a report can do without, which saves parsing them.
+DETAILS = ("version", "event_id", *PAYLOAD_FIELDS)
 
 
 def with_event_fields(messages: DataFrame, *names: str) -> DataFrame:
@@ -71,6 +73,7 @@ def with_event_fields(messages: DataFrame, *names: str) -> DataFrame:
 
 
 def event_kind(event_type: Column | str) -> Column:
+    """The last part of a dotted event type."""
     return F.substring_index(event_type, ".", -1)
 
 
@@ -79,44 +82,49 @@ def filled_attachments() -> Column:
     return F.coalesce(F.filter("attachments", lambda url: url != ""), F.array())
 
 
-def flatten_messages(
-    messages: DataFrame, payload: Sequence[str] = tuple(PAYLOAD_FIELDS)
-) -> DataFrame:
-    """The event table's columns for each message; one that it cannot take gets a ``reason``."""
-    envelope = ("type", "version", "sent_at", "trace_id", "event_id", "other_event_id")
-    parsed = with_event_fields(messages, *envelope, *payload)
+def _table_columns() -> dict[str, Column | str]:
+    """The event table's columns, in order, from a message's parsed fields."""
+    return {
+        **{name: name for name in (*POSITION, "enqueued_at", "type")},
+        "status_subtype": event_kind("type"),
+        "version": "version",
+        "ingested_at": "ingested_at",
+        "event_date": utc_date("ingested_at"),
+        "trace_id": "trace_id",
+        "event_id": F.coalesce("event_id", "other_event_id"),
+        **{name: name for name in PAYLOAD_FIELDS},
+        "attachments": non_empty(F.array_join(F.array_remove("attachments", ""), ",")),
+        "raw_json": "body",
+    }
+
+
+def flatten_messages(messages: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """The event table's columns for each message; one that it cannot take gets a ``reason``.
+
+    Of the ``DETAILS``, only the given ones are parsed and returned.
+    """
+    spare_id = ["other_event_id"] if "event_id" in details else []
+    parsed = with_event_fields(messages, "type", "sent_at", "trace_id", *details, *spare_id)
     timed = computed_once(parsed, ingested_at=whole_second_time("sent_at"))
     reason = first_match(*unreadable_body_rules(), (F.col("ingested_at").isNull(), "bad_time"))
-    joined = non_empty(F.array_join(F.array_remove("attachments", ""), ",")).alias("attachments")
-    return with_rejected_message(
-        timed.withColumn("reason", reason),
-        *POSITION,
-        "enqueued_at",
-        "type",
-        event_kind("type").alias("status_subtype"),
-        "version",
-        "ingested_at",
-        utc_date("ingested_at").alias("event_date"),
-        "trace_id",
-        F.coalesce("event_id", "other_event_id").alias("event_id"),
-        *(joined if name == "attachments" else name for name in payload),
-        F.col("body").alias("raw_json"),
-    )
+    unread = set(DETAILS) - set(details)
+    columns = {name: value for name, value in _table_columns().items() if name not in unread}
+    return with_rejected_message(timed.withColumn("reason", reason), *named(columns))
 
 
-def read_events(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
-    """The event table's rows straight from the raw log, with only the named payload columns."""
-    return accepted(flatten_messages(ESTIMATE_MESSAGES.read(spark, data_dir), payload))
+def read_events(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """The event table's rows straight from the raw log, with only the named ``DETAILS``."""
+    return accepted(flatten_messages(ESTIMATE_MESSAGES.read(spark, data_dir), details))
 
 
-def stored_events(site: Site, *payload: str) -> DataFrame:
-    """The lake's event table, or if it has none, ``read_events`` with the named columns."""
-    return site.stored_or(EVENT_TABLE, lambda: read_events(site.spark, site.data_dir, *payload))
+def stored_events(site: Site, *details: str) -> DataFrame:
+    """The lake's event table, or if it has none, ``read_events`` with the named details."""
+    return site.stored_or(EVENT_TABLE, lambda: read_events(site.spark, site.data_dir, *details))
 
 
 def backfill_rows(site: Site) -> DataFrame:
     """Whole rows for the event table from all of the raw log, to be loaded without a stream."""
-    events = read_events(site.spark, site.data_dir, *PAYLOAD_FIELDS)
+    events = read_events(site.spark, site.data_dir, *DETAILS)
     return events.withColumn("created_at", F.lit(site.settings.now()))
 
 

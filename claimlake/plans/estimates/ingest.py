@@ -74,6 +74,7 @@ def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_tasks(events: DataFrame, *extra: str) -> DataFrame:
+    """Kept events as enrichment tasks, each with an event id that derives from its trace id."""
     return events.select(
         *POSITION,
         "enqueued_at",
@@ -96,6 +97,7 @@ def enrichment_tasks(messages: DataFrame, *extra: str) -> DataFrame:
 
 
 def read_tasks(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """The ``enrichment_tasks`` of a data folder's raw log."""
     return enrichment_tasks(ESTIMATE_MESSAGES.read(spark, data_dir), *extra)
 
 

@@ -13,12 +13,14 @@ WITH links AS (
 )
 SELECT
     partition_id, msg_offset, position::INTEGER AS position, trace_id,
-    name_uuid('63b5635e-4ed0-53e3-9381-ab45f5a83235', trace_id || ':' || attachment_url) AS media_id,
+    name_uuid('63b5635e-4ed0-53e3-9381-ab45f5a83235', trace_id || ':' || attachment_url)
+        AS media_id,
     attachment_url,
     concat_ws('/', status_subtype, assignment_id, trace_id, assignment_id) || '_'
         || CASE status_subtype
             WHEN 'firstNoticeOfLossReceived' THEN 'FNOL_'
-            WHEN 'estimatePackageReceived' THEN coalesce(nullif(estimate_version, ''), 'unknown') || '_'
+            WHEN 'estimatePackageReceived' THEN coalesce(nullif(estimate_version, ''), 'unknown')
+                || '_'
             ELSE ''
         END
         || left(file_name, length(file_name) - length(suffix)) || lower(suffix) AS blob_path,

@@ -4,7 +4,8 @@ SELECT
     string_split(trimmed(field(doc, 'type')), '.')[-1] AS status_subtype,
     field(payload, 'assignmentId') AS assignment_id,
     field(payload, 'estimateVersion') AS estimate_version,
-    coalesce(list_filter(field(payload, 'attachments[*]'), lambda url: url <> ''), []) AS attachments,
+    coalesce(list_filter(field(payload, 'attachments[*]'), lambda url: url <> ''), [])
+        AS attachments,
     iso_time(field(doc, 'utcDateTime')) AS original_timestamp,
     0 AS retry_count
 FROM kept_estimates

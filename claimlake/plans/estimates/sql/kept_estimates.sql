@@ -1,3 +1,4 @@
+-- The candidates that are no repeats: each is the first a day or more after the last one kept.
 WITH RECURSIVE chain AS (
     SELECT trace_id, min(arrival) AS arrival, min(enqueued_at) AS kept_at
     FROM estimate_candidates

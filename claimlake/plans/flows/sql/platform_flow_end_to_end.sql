@@ -15,6 +15,7 @@ SELECT
     (SELECT count(*) FROM media_table_append t WHERE t.project_id = id) AS media_rows,
     (SELECT count(*) FROM platform_download_tasks t WHERE t.project_id = id) AS download_tasks,
     (SELECT count(*) FROM platform_attachment_upsert t WHERE t.project_id = id) AS files_stored,
-    (SELECT coalesce(sum(bytes), 0)::BIGINT FROM platform_attachment_upsert t WHERE t.project_id = id)
+    (SELECT coalesce(sum(bytes), 0)::BIGINT FROM platform_attachment_upsert t
+        WHERE t.project_id = id)
         AS bytes_stored
 FROM projects

@@ -22,6 +22,7 @@ DEFAULT_TOPIC = "General"
 
 
 def topic_of(group_name: Column, question: Column) -> Column:
+    """The part of the kitchen that a question is about."""
     def choose(words: Column) -> Column:
         rules = (
             (contains_any(words, keywords), topic) for topic, keywords in TOPIC_KEYWORDS.items()

@@ -58,6 +58,8 @@ SECTION_QUESTIONS = {
 
 
 class FormColumn(NamedTuple):
+    """A column of the pivoted form and the question that fills it."""
+
     name: str
     kind: str
     group: str

@@ -5,11 +5,13 @@ SELECT
         WHEN contains(subject, 'island') THEN 'Island Cabinets'
         WHEN contains(subject, 'lower') THEN 'Lower Cabinets'
         WHEN contains(subject, 'upper') THEN 'Upper Cabinets'
-        WHEN contains(subject, 'full height') OR contains(subject, 'pantry') THEN 'Full Height / Pantry'
+        WHEN contains(subject, 'full height') OR contains(subject, 'pantry')
+            THEN 'Full Height / Pantry'
         WHEN contains(subject, 'countertop') THEN 'Countertops'
         ELSE 'General'
     END AS topic,
-    CASE WHEN says_yes THEN true WHEN words = 'no' OR starts_with(words, 'there is no') THEN false END
+    CASE WHEN says_yes THEN true WHEN words = 'no' OR starts_with(words, 'there is no') THEN false
+        END
         AS bool_value,
     CASE WHEN bool_value IS NULL THEN written END AS text_value,
     number_value,

@@ -8,13 +8,15 @@ WITH RECURSIVE openings AS (
     WINDOW arrival AS (PARTITION BY partition_id ORDER BY enqueued_at, msg_offset)
 ), sized AS (
     SELECT *, least(
-        len(next_times), 1 + len([later FOR later IN next_times IF later < enqueued_at + INTERVAL 6 HOUR])
+        len(next_times),
+        1 + len([later FOR later IN next_times IF later < enqueued_at + INTERVAL 6 HOUR])
     ) AS size
     FROM openings
 ), batches AS (
     SELECT partition_id, place, 1::BIGINT AS batch_no FROM sized WHERE place = 1
     UNION ALL
-    SELECT partition_id, place + size, batch_no + 1 FROM batches JOIN sized USING (partition_id, place)
+    SELECT partition_id, place + size, batch_no + 1
+    FROM batches JOIN sized USING (partition_id, place)
 )
 SELECT
     partition_id, batch_no, size::INTEGER AS batch_size, next_offsets[1:size] AS offsets,

@@ -1,9 +1,11 @@
 WITH consumers AS (
-    SELECT DISTINCT hub, unnest(checkpoints).consumer_group AS consumer_group FROM partition_snapshots
+    SELECT DISTINCT hub, unnest(checkpoints).consumer_group AS consumer_group
+    FROM partition_snapshots
 )
 SELECT
     hub, consumer_group, partition_id, taken_at, end_seq,
-    list_filter(checkpoints, lambda entry: entry.consumer_group = consumer_group)[-1].sequence_number
+    list_filter(checkpoints,
+        lambda entry: entry.consumer_group = consumer_group)[-1].sequence_number
         AS checkpoint_seq,
     CASE
         WHEN is_empty THEN 0

@@ -21,7 +21,8 @@ WITH known AS (
         'EventDataError', 'SchemaError', 'JSONDecodeError', 'UnicodeDecodeError'
     ])
     UNION ALL
-    SELECT 'throttling', unnest(['KafkaThrottlingError', 'ProducerFencedException', 'ServerBusyError'])
+    SELECT 'throttling',
+    unnest(['KafkaThrottlingError', 'ProducerFencedException', 'ServerBusyError'])
 )
 SELECT
     file_path, line_no,

@@ -5,12 +5,15 @@ SELECT
             both_texts,
             'commitfailederror|failed to commit transaction|transaction conflict|version conflict'
             || '|concurrent modification|connectionerror|connection (refused|reset|aborted)'
-            || '|no route to host|network unreachable|name resolution|dns|socket|broken pipe|timeout'
+            || '|no route to host|network unreachable|name resolution|dns'
+            || '|socket|broken pipe|timeout'
         ) THEN 'transient'
-        WHEN regexp_matches(both_texts, '302|401|unauthorized|authentication|token expired|invalid token')
+        WHEN regexp_matches(both_texts,
+            '302|401|unauthorized|authentication|token expired|invalid token')
             THEN 'auth'
         WHEN regexp_matches(both_texts, '429|throttl|rate limit|50[234]') THEN 'transient'
-        WHEN regexp_matches(both_texts, '403|forbidden|access denied|404|not found') THEN 'permanent'
+        WHEN regexp_matches(both_texts, '403|forbidden|access denied|404|not found')
+            THEN 'permanent'
         ELSE 'unknown'
     END AS text_class,
     text_class <> 'permanent' AS retryable,

@@ -1,3 +1,4 @@
+-- Log records with the name and the lower-cased text of their exception.
 SELECT
     file_path, line_no, field(doc, 'logger') AS logger,
     field(doc, 'exception.type') AS error_name,

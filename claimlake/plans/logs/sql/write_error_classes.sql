@@ -11,7 +11,8 @@ SELECT file_path, line_no, CASE
         error_text,
         'timeout|timed out|time out|deadline exceeded|connection|network|dns|unreachable'
         || '|broken pipe|429|throttl|rate limit|too many requests|server busy|serverbusy|50[234]'
-        || '|service unavailable|bad gateway|internal error|temporary error|lock|conflict|concurrent'
+        || '|service unavailable|bad gateway|internal error|temporary error'
+        || '|lock|conflict|concurrent'
     ) THEN 'transient'
     ELSE 'unknown'
 END AS category

@@ -1,3 +1,5 @@
+-- How the statements read loosely typed text, JSON, URLs and times.
+
 CREATE MACRO trimmed(_text) AS
     regexp_replace(_text, '^[\s\v\x85\p{Z}]+|[\s\v\x85\p{Z}]+$', '', 'g');
 
@@ -53,7 +55,9 @@ CREATE MACRO retry_delay(_retries) AS to_seconds([300, 600, 1200, 2400][_retries
 CREATE MACRO seconds_between(_start, _end) AS (epoch_us(_end) - epoch_us(_start)) / 1e6;
 
 CREATE MACRO next_multiple(_time, _seconds) AS
-    to_timestamp((epoch_us(_time) + _seconds * 1000000::BIGINT - 1) // 1000000 // _seconds * _seconds);
+    to_timestamp(
+        (epoch_us(_time) + _seconds * 1000000::BIGINT - 1) // 1000000 // _seconds * _seconds
+    );
 
 CREATE MACRO is_history(_time) AS _time < TIMESTAMPTZ '2024-01-16';
 

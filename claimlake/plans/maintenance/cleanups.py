@@ -96,5 +96,7 @@ def contact_table_dedup(
     """
     site = Site(spark, data_dir, settings)
     table = site.table(CONTACTS.table)
-    table.replace(compact_contacts(table.read() if table.exists() else load_entity(site, CONTACTS)))
+    if not table.exists():
+        load_entity(site, CONTACTS)
+    table.rewrite(compact_contacts)
     return table.read().drop(*CONTACT_ORDER, "created_at", "updated_at")

@@ -3,4 +3,5 @@ SELECT
     attachments, max(ingested_at) FILTER (is_history(enqueued_at)) OVER () AS watermark
 FROM estimate_event_table_load
 QUALIFY ingested_at > watermark AND event_date <= DATE '2024-02-01' AND attachments IS NOT NULL
-    AND status_subtype IN ('documentsReceived', 'firstNoticeOfLossReceived', 'estimatePackageReceived')
+    AND status_subtype IN ('documentsReceived', 'firstNoticeOfLossReceived',
+        'estimatePackageReceived')

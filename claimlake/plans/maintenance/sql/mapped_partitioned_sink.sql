@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, CASE WHEN iso_time(event_timestamp) IS NOT NULL THEN trimmed(event_timestamp) END AS written
+    SELECT *, CASE WHEN iso_time(event_timestamp) IS NOT NULL THEN trimmed(event_timestamp) END
+        AS written
     FROM task_events
 )
 SELECT

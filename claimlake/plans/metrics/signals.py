@@ -115,6 +115,7 @@ def with_labels(rows: DataFrame) -> DataFrame:
 
 
 def label(name: Column | str) -> Column:
+    """One label of a row ``with_labels``, or null."""
     return F.try_element_at("label_map", F.lit(name))
 
 

@@ -1,3 +1,4 @@
+-- Every alert rule with its kind, minutes to hold and severity.
 SELECT * FROM (VALUES
     ('lag_high', 'gauge', 5, 'critical'),
     ('lag_warning', 'gauge', 10, 'warning'),

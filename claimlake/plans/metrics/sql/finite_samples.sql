@@ -1,3 +1,4 @@
+-- Distinct finite samples, each with the rise since its series' sample before.
 SELECT
     *,
     lag(sampled_at) OVER series AS previous_at,

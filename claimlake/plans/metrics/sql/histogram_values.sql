@@ -1,3 +1,4 @@
+-- Quantiles of the two duration histograms at each minute.
 WITH buckets AS (
     SELECT
         *,

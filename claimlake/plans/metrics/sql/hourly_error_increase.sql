@@ -5,7 +5,8 @@ WITH placed AS (
 )
 SELECT
     window_end, metric_name,
-    coalesce(field(labels, if(metric_name = 'dlq_messages_total', 'reason', 'error_category')), 'unknown')
+    coalesce(field(labels, if(metric_name = 'dlq_messages_total', 'reason', 'error_category')),
+        'unknown')
         AS category,
     count(DISTINCT (instance_id, labels)) AS series_count,
     sum(rise) AS increase

@@ -1,3 +1,4 @@
+-- Firings of the rules that are evaluated every minute.
 WITH breaches(rule_name, instance_id, scope, window_end, value) AS (
     SELECT 'error_rate_high', NULL, 'all', window_end, ratio FROM ratios_at_minutes
     WHERE ratio_name = 'error_rate' AND minutes = 5 AND ratio > 0.01

@@ -1,3 +1,4 @@
+-- Each counter's rate over five and over ten minutes at each of its samples.
 WITH ranges AS (
     SELECT instance_id, metric_name, labels, sampled_at AS ends_at, unnest([5, 10]) AS minutes
     FROM finite_samples

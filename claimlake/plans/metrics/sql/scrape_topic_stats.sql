@@ -11,7 +11,8 @@ SELECT
         AS messages_consumed,
     coalesce(sum(amount) FILTER (metric_name = 'messages_produced_total'), 0)::BIGINT
         AS messages_produced,
-    count(DISTINCT coalesce(header_value(labels, 'partition'), '')) FILTER (metric_name = 'consumer_lag')
+    count(DISTINCT coalesce(header_value(labels, 'partition'), ''))
+        FILTER (metric_name = 'consumer_lag')
         AS partition_count
 FROM monitored LEFT JOIN scraped_amounts USING (scrape_id, topic)
 GROUP BY 1, 2

@@ -1,3 +1,4 @@
+-- Each series' last reading and rate over the range that ends at each minute.
 WITH placed AS (
     SELECT *, next_multiple(sampled_at, 60) + to_minutes(unnest(range(minutes))) AS window_end
     FROM (SELECT *, unnest([5, 10]) AS minutes FROM finite_samples)

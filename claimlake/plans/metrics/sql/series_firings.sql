@@ -1,3 +1,4 @@
+-- Firings of the rules that are evaluated at each sample of a single series.
 WITH gauge_rules(rule_name, metric_name, component, above, equal_to) AS (VALUES
     ('lag_high', 'consumer_lag', NULL, 10000, NULL),
     ('lag_warning', 'consumer_lag', NULL, 5000, NULL),

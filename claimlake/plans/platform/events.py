@@ -83,6 +83,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
+    """The position and fields of each message; a rejected one stays whole."""
     return with_rejected_message(check_messages(messages), *ARRIVAL, *SPELLINGS, "time_text")
 
 
@@ -106,6 +107,7 @@ def identified(parsed: DataFrame, now: datetime) -> DataFrame:
 
 
 def as_tasks(events: DataFrame) -> DataFrame:
+    """Identified events as enrichment tasks that have not been tried yet."""
     return events.select(*_EVENT_COLUMNS, F.lit(0).alias("retry_count"))
 
 
@@ -123,6 +125,7 @@ def enrichment_tasks(messages: DataFrame, now: datetime, *kinds: str) -> DataFra
 
 
 def read_tasks(site: Site, *kinds: str) -> DataFrame:
+    """The ``enrichment_tasks`` of a site's raw log."""
     return enrichment_tasks(site.read(PLATFORM_MESSAGES), site.settings.now(), *kinds)
 
 

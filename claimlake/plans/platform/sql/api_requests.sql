@@ -1,3 +1,4 @@
+-- The requests behind all three tables of API responses.
 SELECT 'project' AS resource, project_id AS requested_id, fetched_at, fetch_id, http_status
 FROM project_documents
 UNION ALL

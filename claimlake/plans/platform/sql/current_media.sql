@@ -1,3 +1,4 @@
+-- The last listed item of each project and media id.
 SELECT project_id, field(item, 'mediaID') AS media_id, item
 FROM listed_items
 WHERE listing_kind = 'media' AND media_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Kept platform events with the handler of their kind.
 SELECT
     *,
     CASE

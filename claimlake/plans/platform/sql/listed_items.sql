@@ -1,7 +1,9 @@
+-- The objects in each good listing, with their place in it.
 WITH contents AS (
     SELECT *, CASE listing_kind
         WHEN 'media' THEN coalesce(doc -> '$.data', doc -> '$.media', doc)
-        ELSE coalesce(doc -> '$.data', doc -> '$.collaborations', doc -> '$.videoCollaboration', doc)
+        ELSE coalesce(doc -> '$.data', doc -> '$.collaborations', doc -> '$.videoCollaboration',
+            doc)
     END AS content
     FROM (SELECT *, try_cast(body AS JSON) AS doc FROM project_listings WHERE http_status = 200)
 ), lists AS (

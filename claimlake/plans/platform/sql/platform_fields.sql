@@ -1,3 +1,4 @@
+-- Platform messages with their fields from either spelling, untrimmed.
 WITH spelled AS (
     SELECT *, list_transform(
         json_extract_string(as_object(body), [

@@ -15,5 +15,6 @@ SELECT
     avg(span_seconds) FILTER (copies > 1) AS avg_span_seconds,
     max(span_seconds) FILTER (copies > 1) AS max_span_seconds,
     (SELECT count(attachments) FROM estimate_event_table_load) AS with_attachments,
-    (SELECT count(*) FROM estimate_event_table_load WHERE attachments IS NULL) AS without_attachments
+    (SELECT count(*) FROM estimate_event_table_load WHERE attachments IS NULL)
+        AS without_attachments
 FROM stored_traces

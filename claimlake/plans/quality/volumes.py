@@ -51,7 +51,7 @@ def top_event_kinds(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def _hours_and_traces(messages: DataFrame) -> DataFrame:
     hour = F.unix_seconds(window_start("ingested_at", HOUR)).alias("hour")
-    return accepted(flatten_messages(messages, payload=())).select(hour, "trace_id")
+    return accepted(flatten_messages(messages, details=())).select(hour, "trace_id")
 
 
 def _count_hours(events: DataFrame, batch: MicroBatch) -> None:

@@ -59,6 +59,7 @@ def rejected_messages(checked: DataFrame) -> DataFrame:
 
 
 def quarantine_messages(batch: MicroBatch, checked: DataFrame) -> None:
+    """Keep the ``rejected_messages`` in the worker's quarantine table."""
     quarantine(batch, rejected_messages(checked))
 
 

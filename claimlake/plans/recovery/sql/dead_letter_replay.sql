@@ -5,7 +5,8 @@ WITH letters AS (
 )
 SELECT
     topic, partition_id, msg_offset,
-    replace(topic, 'dlq', if(field(task, 'event_type') IS NULL, 'downloads', 'enrichment') || '-pending')
+    replace(topic, 'dlq', if(field(task, 'event_type') IS NULL, 'downloads', 'enrichment')
+        || '-pending')
         AS target_topic,
     field(task, 'trace_id') AS trace_id,
     field(task, 'media_id') AS media_id,

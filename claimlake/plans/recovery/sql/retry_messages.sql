@@ -1,3 +1,4 @@
+-- Messages of the retry topics with their routing headers read.
 SELECT
     *,
     header_value(headers, 'retry_count') AS count_header,

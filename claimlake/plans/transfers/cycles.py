@@ -20,6 +20,7 @@ from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import Worker, drain
 
 CYCLE_SECONDS = 30
+LATENESS_SECONDS = 600
 
 _CYCLE = ("worker_id", "cycle_start")
 _OUTCOMES = ("succeeded", "failed", "skipped")
@@ -29,6 +30,7 @@ CYCLES = TableSpec(
     "transfers/worker_cycles",
     merge=MergeRule(_CYCLE, combine={**_COUNTERS, "first_at": F.least, "last_at": F.greatest}),
 )
+CLOSED_CYCLES = TableSpec("transfers/closed_cycles")
 
 
 def _in_cycles(attempts: DataFrame) -> DataFrame:
@@ -65,6 +67,27 @@ def _count_cycles(received: DataFrame, batch: MicroBatch) -> None:
 CYCLE_COUNTER = Worker("cycle-counter", TRANSFER_ATTEMPTS, _count_cycles, prepare=_in_cycles)
 
 
+def closed_cycles(attempts: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """A stream that gives each cycle once, when attempts from well after it have come in.
+
+    This is the feed for a live display: its state is bounded by the watermark, and a row that
+    comes later than that is not counted. ``CYCLE_COUNTER`` keeps the exact figures.
+    """
+    recent = _in_cycles(attempts).withWatermark("finished_at", f"{lateness_seconds} seconds")
+    distinct = recent.dropDuplicatesWithinWatermark(list(TRANSFER_ATTEMPTS.identity))
+    cycles = distinct.groupBy("worker_id", F.window("finished_at", f"{CYCLE_SECONDS} seconds"))
+    counts = cycles.agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES))
+    return counts.select("worker_id", F.col("window.start").alias("cycle_start"), *_OUTCOMES)
+
+
+def _report_cycles(cycles: DataFrame, batch: MicroBatch) -> None:
+    # Caching runs the batch even if its table already has it, so the state always moves on.
+    batch.emit(CLOSED_CYCLES, batch.cache(cycles))
+
+
+CYCLE_REPORTER = Worker("cycle-reporter", TRANSFER_ATTEMPTS, _report_cycles, closed_cycles)
+
+
 def with_running_totals(cycles: DataFrame) -> DataFrame:
     """Add each cycle's rate and its worker's total so far.
 

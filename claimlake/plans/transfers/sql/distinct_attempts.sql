@@ -1,3 +1,4 @@
+-- Each transfer attempt once, with the state in which it leaves its file.
 SELECT DISTINCT
     *,
     greatest(coalesce(retry_count, 0), 0) AS retries,

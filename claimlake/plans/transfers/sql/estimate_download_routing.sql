@@ -8,7 +8,8 @@ SELECT
         WHEN route = 'dlq_permanent' THEN 'failed_permanent'
         WHEN route IN ('retry', 'dlq_exhausted') THEN 'failed'
     END AS result_status,
-    CASE WHEN NOT downloaded THEN shortened(coalesce(nullif(error_message, ''), 'Download failed')) END
+    CASE WHEN NOT downloaded THEN shortened(coalesce(nullif(error_message, ''), 'Download failed'))
+        END
         AS last_error
 FROM distinct_attempts
 WHERE lower(source_domain) = 'estimate'

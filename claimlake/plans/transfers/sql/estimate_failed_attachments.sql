@@ -1,7 +1,8 @@
 WITH failures AS (
     SELECT
         media_id, trace_id, url AS attachment_url,
-        shortened(coalesce(nullif(if(downloaded, upload_error, error_message), ''), 'Unknown error'))
+        shortened(coalesce(nullif(if(downloaded, upload_error, error_message), ''),
+            'Unknown error'))
             AS error_message,
         finished_at AS failed_at, retries AS retry_count, http_status,
         batch_stamp(finished_at) AS stamp, (finished_at, attempt_id) AS place

@@ -7,7 +7,8 @@ SELECT
     finished_at AS updated_at
 FROM distinct_attempts
 WHERE lower(source_domain) = 'platform' AND is_stored AND coalesce(byte_count, 0) >= 0
-    AND NOT (blank(media_id) OR blank(owner_id) OR blank(url) OR blank(blob_path) OR blank(trace_id))
+    AND NOT (blank(media_id) OR blank(owner_id) OR blank(url) OR blank(blob_path)
+        OR blank(trace_id))
 QUALIFY row_number() OVER (
     PARTITION BY trimmed(media_id) ORDER BY finished_at DESC, attempt_id DESC
 ) = 1

@@ -10,7 +10,8 @@ SELECT
     coalesce(error_category, 'unknown') AS category,
     CASE
         WHEN state = 'retry' AND category IN ('transient', 'unknown')
-            AND regexp_matches(lower(error_message), '403|forbidden|expired|access denied|unauthorized')
+            AND regexp_matches(lower(error_message),
+                '403|forbidden|expired|access denied|unauthorized')
             THEN if(fresh_url IS NULL, 'dlq_refresh_failed', 'retry_refreshed')
         ELSE state
     END AS route,

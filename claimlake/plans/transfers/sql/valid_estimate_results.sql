@@ -1,3 +1,4 @@
+-- Estimate attempts that have all required texts and no negative count, trimmed.
 SELECT * REPLACE (
     trimmed(media_id) AS media_id, trimmed(trace_id) AS trace_id, trimmed(url) AS url,
     trimmed(blob_path) AS blob_path, trimmed(status_subtype) AS status_subtype,

@@ -13,7 +13,8 @@ WITH cycles AS (
     GROUP BY 1, 2
 )
 SELECT
-    worker_id, cycle_start, processed, succeeded, processed - succeeded - skipped AS failed, skipped,
+    worker_id, cycle_start, processed, succeeded, processed - succeeded - skipped AS failed,
+    skipped,
     received - processed AS deduplicated, first_at, last_at, processed / 30 AS per_second,
     (sum(processed) OVER (PARTITION BY worker_id ORDER BY cycle_start))::BIGINT AS total_processed
 FROM cycles

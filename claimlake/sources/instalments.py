@@ -21,6 +21,7 @@ class Instalment(NamedTuple):
 
 
 def instalments(settings: Settings) -> tuple[Instalment, Instalment]:
+    """The history, stamped with the cutover, and the rest, stamped with the time of the run."""
     cutover = settings.cutover
     return Instalment(True, cutover, cutover), Instalment(False, cutover, settings.now())
 

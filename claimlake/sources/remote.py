@@ -26,6 +26,8 @@ Row = Mapping[str, Any]
 
 
 class Response(NamedTuple):
+    """What a host has answered; the body is still to be read."""
+
     status: int
     content_type: str | None = None
     body: BinaryIO | None = None
@@ -46,10 +48,12 @@ def _open(request: Request) -> Iterator[Response]:
 
 
 def https_get(task: Row) -> AbstractContextManager[Response]:
+    """The client that fetches a task's ``url``."""
     return _open(Request(task["url"].replace(" ", "%20")))
 
 
 def https_post(delivery: Row) -> AbstractContextManager[Response]:
+    """The client that posts a delivery's JSON ``payload`` to its ``endpoint``."""
     headers = {"Content-Type": "application/json", "Idempotency-Key": delivery["delivery_id"]}
     return _open(Request(delivery["endpoint"], delivery["payload"].encode(), headers))
 

@@ -71,6 +71,8 @@ class Written(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """One note: the table's paths, each writer's last batch, and the folder an append added."""
+
     number: int = 0
     schema: Mapping[str, Any] = field(default_factory=StructType().jsonValue)
     paths: Paths = ()
@@ -98,6 +100,10 @@ def _with_effect(rows: DataFrame, effect: str) -> DataFrame:
     return rows.withColumn(_EFFECT, F.lit(effect))
 
 
+def _replacement(rows: DataFrame) -> _Change:
+    return _Change(_with_effect(align(rows, StructType()), "inserted"), StructType(), ())
+
+
 class Table:
     """A stored table. It is created by its first write."""
 
@@ -143,9 +149,12 @@ class Table:
         return self._apply(change, batch)
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> Written:
-        """Swap in new content and schema. The rows may derive from the table itself."""
-        content = _with_effect(align(rows, StructType()), "inserted")
-        return self._apply(lambda _: _Change(content, StructType(), ()), batch)
+        """Swap in new content and schema."""
+        return self._apply(lambda _: _replacement(rows), batch)
+
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> Written:
+        """Replace the rows by a function of them, with no other writer getting in between."""
+        return self._apply(lambda _: _replacement(transform(self.read())), None)
 
     def merge(self, rows: DataFrame, rule: MergeRule, batch: BatchId | None = None) -> Written:
         """Merge rows by key. Of a large table, only files with one of the keys are rewritten."""

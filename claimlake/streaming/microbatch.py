@@ -23,6 +23,7 @@ JOURNAL_SCHEMA = """
 
 
 def worker_folder(site: Site, worker: str) -> str:
+    """Where a worker keeps its progress, its clock and its journal."""
     return f"{site.lake_dir}/workers/{worker}"
 
 

@@ -1,6 +1,7 @@
 """Declaring workers and running them."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ class Worker:
     Attributes:
         source: A raw input, or an append-only table that another worker writes.
         handle: Transforms the rows of one micro-batch and emits the results.
-        prepare: Row-by-row steps before ``handle``. They are part of the streaming plan, so
-            their filters and their choice of columns reach the scan.
+        prepare: Steps before ``handle``. On a raw input they are part of the streaming plan, so
+            their filters and their choice of columns reach the scan, and they may keep state.
         needs_order: The result is only right if no row arrives in a batch before an earlier one.
         clocked: Also handle an empty batch on every trigger, for work that falls due by time.
     """
@@ -101,13 +102,14 @@ def drain(site: Site, *workers: Worker) -> None:
 
 
 def keep_running(site: Site, workers: Sequence[Worker], every_seconds: float) -> None:
-    """Run workers until one of them ends or fails, then stop the others."""
+    """Run workers until one of them is stopped or fails, then stop the others.
+
+    After an orderly stop, the input that has come since their last trigger is handled too.
+    """
     site.spark.streams.resetTerminated()
-    queries = []
-    try:
+    with ExitStack() as running:
         for worker in workers:
-            queries.append(start(site, worker, every_seconds))
-        site.spark.streams.awaitAnyTermination()
-    finally:
-        for query in queries:
-            query.stop()
+            running.callback(start(site, worker, every_seconds).stop)
+        with suppress(KeyboardInterrupt):
+            site.spark.streams.awaitAnyTermination()
+    drain(site, *workers)

@@ -55,9 +55,9 @@ def small_dir(data_root: Path) -> Path:
 
 
 @pytest.fixture(scope="session")
-def rough_dir(small_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
+def rough_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
     folder = tmp_path_factory.mktemp("rough")
-    write_rough_inputs(small_dir, folder)
+    write_rough_inputs(data_root / "sf0.01", folder)
     return folder
 
 

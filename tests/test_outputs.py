@@ -204,7 +204,8 @@ def test_one_failing_entity_does_not_stop_the_others(site):
     report = tuples(
         site.table(LOAD_REPORT).read(), "table_name", "dropped_fields", F.isnull("error")
     )
-    assert report == [("projects", ["fetched_at", "fetch_id"], True), ("tasks", [], False)]
+    undeclared = ["company_name", "country", "year_built", "square_footage"]
+    assert report == [("projects", undeclared, True), ("tasks", [], False)]
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ import sys
 import time
 from contextlib import nullcontext
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,7 +44,9 @@ def unreachable(_):
     raise ConnectionError("connection refused")
 
 
-def status_in_payload(delivery):
+def status_in_payload(calls: Path, delivery):
+    with calls.open("a") as log:
+        log.write(delivery["delivery_id"])
     return nullcontext(Response(int(delivery["payload"])))
 
 
@@ -90,7 +93,7 @@ def test_an_event_leads_to_a_stored_file(site):
     assert stored_files(site) == {"lake/estimate/documentsReceived/A1/t/A1_a.pdf": f"{HOST}/a.pdf"}
 
 
-def test_deliveries_are_retried_when_due_and_never_sent_after_success(site):
+def test_deliveries_are_retried_when_due_and_never_sent_after_success(site, tmp_path):
     requests = frame(
         site.spark, "delivery_id string, payload string", [("a", "202"), ("b", "503"), ("c", "400")]
     )
@@ -109,7 +112,8 @@ def test_deliveries_are_retried_when_due_and_never_sent_after_success(site):
 
     settled = [("a", "delivered", 1, None), ("c", "dlq_permanent", 1, None)]
     first = sorted([*settled, ("b", "retry", 1, after(seconds=300))])
-    assert outcomes(0, status_in_payload) == first
+    assert outcomes(0, partial(status_in_payload, tmp_path / "calls")) == first
+    assert sorted((tmp_path / "calls").read_text()) == ["a", "b", "c"]
     assert outcomes(299, unreachable) == first
     assert outcomes(300, unreachable) == sorted([*settled, ("b", "retry", 2, after(seconds=900))])
 

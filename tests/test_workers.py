@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryManager
 
 from claimlake.catalog import workers_named
+from claimlake.functions.times import DAY
 from claimlake.plans.actions.triggers import (
     STATUS_ACTIONS,
     STATUS_WEBHOOKS,
@@ -20,18 +22,25 @@ from claimlake.plans.entities import catalog as entities
 from claimlake.plans.entities.rows import CONTACT_COLUMNS
 from claimlake.plans.entities.workers import ENTITY_WRITERS
 from claimlake.plans.estimates import downloads, ingest
+from claimlake.plans.maintenance.appends import TASK_HISTORY, history_writer
 from claimlake.plans.quarantine import quarantined
 from claimlake.plans.recovery import scheduler
+from claimlake.plans.transfers.cycles import CLOSED_CYCLES, CYCLE_REPORTER
 from claimlake.settings import CUTOVER
 from claimlake.site import Site
-from claimlake.sources.inputs import ESTIMATE_MESSAGES, FAILURE_MESSAGES, TASK_EVENTS
+from claimlake.sources.inputs import (
+    ESTIMATE_MESSAGES,
+    FAILURE_MESSAGES,
+    TASK_EVENTS,
+    TRANSFER_ATTEMPTS,
+)
 from claimlake.sources.kafka import Broker
 from claimlake.sources.tables import BatchId, Table, Written
 from claimlake.streaming.drill import drain_with_restart
 from claimlake.streaming.microbatch import MicroBatch, write_journal
 from claimlake.streaming.topics import relay
 from claimlake.streaming.workers import Worker, drain, keep_running
-from tests.building import START, after, estimate, frame, land, message
+from tests.building import START, after, attempt, estimate, frame, land, message
 from tests.comparing import assert_same_rows, opened, rows_of, stated_rows, tuples
 
 LINK = "https://exports.estimate.example/a.pdf"
@@ -141,6 +150,30 @@ def test_running_workers_take_new_files_and_all_stop_when_one_fails(site):
     assert not site.spark.streams.active
 
 
+def test_an_orderly_stop_writes_the_rows_that_wait_for_the_next_trigger(site, monkeypatch):
+    def interrupt_after_a_late_file(streams: StreamingQueryManager) -> None:
+        streams.active[0].awaitTermination(1)
+        land(site, TASK_EVENTS, [{"message_id": 1, "enqueued_at": START}])
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(StreamingQueryManager, "awaitAnyTermination", interrupt_after_a_late_file)
+    keep_running(site, [history_writer()], every_seconds=10 * DAY)
+    assert tuples(site.table(TASK_HISTORY).read(), "message_id") == [(1,)]
+
+
+def test_a_live_cycle_is_reported_once_when_the_watermark_has_passed_it(site):
+    first = attempt("a")
+    deliveries = [
+        [first],
+        [first, attempt("b", after(seconds=29), downloaded=False), attempt("c", after(hours=1))],
+        [attempt("too late")],
+    ]
+    for rows in deliveries:
+        land(site, TRANSFER_ATTEMPTS, rows)
+        drain(site, CYCLE_REPORTER)
+    assert tuples(site.table(CLOSED_CYCLES).read()) == [("unknown", START, 1, 1, 0)]
+
+
 def test_entity_workers_share_the_contacts_table(spark, small_dir, settings):
     site = Site(spark, str(small_dir), settings)
     drain(site, *ENTITY_WRITERS)
