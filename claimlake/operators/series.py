@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import record
+from claimlake.functions.expressions import let, record
 from claimlake.functions.times import MICROS
 
 # Blocks are this many ranges long, so one point in this many is shuffled twice.
@@ -44,16 +44,20 @@ def range_blocks(points: DataFrame, keys: Sequence[str], range_seconds: int) ->
     return in_blocks(points, keys, range_seconds * RANGES_PER_BLOCK, range_seconds)
 
 
-def _rise(before: Column, after: Column) -> Column:
-    """A counter that drops has been reset, and has risen from zero to its new value."""
-    return F.when(after < before, after).otherwise(after - before)
+def _with_previous(points: str) -> Column:
+    """Each ``point`` of a list beside the ``previous`` one; the first stands beside itself."""
+    earlier = F.concat(F.slice(points, 1, 1), F.slice(points, 1, F.size(points) - 1))
+    return F.arrays_zip(F.col(points).alias("point"), earlier.alias("previous"))
 
 
 def _steps(blocks: DataFrame) -> DataFrame:
-    """Each point of each block with the counter's ``rise`` since the point before it."""
-    earlier = F.concat(F.slice("points", 1, 1), F.slice("points", 1, F.size("points") - 1))
-    pairs = blocks.select("*", F.inline(F.arrays_zip("points", earlier)).alias("point", "previous"))
-    rise = _rise(F.col("previous.value"), F.col("point.value"))
+    """Each point of each block with the counter's ``rise`` since the point before it.
+
+    A counter that drops has been reset, and has risen from zero to its new value.
+    """
+    before, after = F.col("previous.value"), F.col("point.value")
+    rise = F.when(after < before, after).otherwise(after - before)
+    pairs = blocks.select("*", F.inline(_with_previous("points")))
     return pairs.select(*blocks.drop("points").columns, "point.at", rise.alias("rise"))
 
 
@@ -101,24 +105,34 @@ def in_windows(blocks: DataFrame, step_seconds: int) -> DataFrame:
 
     def between(start: Column, end: Column) -> Column:
         inside = F.filter("points", lambda point: (point["at"] > start) & (point["at"] <= end))
-        return record(end=end, inside=inside)
 
-    others = blocks.drop("points", "block_start", "block_end").columns
-    ranges = blocks.select(*others, F.inline(F.zip_with(starts, ends, between)))
+        def add_lost(total: Column, reset: Column) -> Column:
+            is_inside = (reset["previous"]["at"] > start) & (reset["point"]["at"] <= end)
+            return F.when(is_inside, total + reset["previous"]["value"]).otherwise(total)
+
+        def summary(points: Column) -> Column:
+            first, last = (F.try_element_at(points, F.lit(place)) for place in (1, -1))
+            lost = F.aggregate("resets", F.lit(0.0), add_lost)
+            return record(end=end, first=first, last=last, lost=lost)
 
-    def add(so_far: Column, value: Column) -> Column:
-        return record(value=value, total=so_far["total"] + _rise(so_far["value"], value))
+        return let(inside, summary)
 
-    first, last = F.element_at("inside", 1), F.element_at("inside", -1)
-    risen = F.aggregate("inside.value", record(value=first["value"], total=F.lit(0.0)), add)
-    increase = F.when(F.size("inside") > 1, risen["total"])
-    filled = ranges.where(F.size("inside") > 0).withColumn("increase", increase)
-    return filled.select(
+    # A counter rises by its last value less its first, plus what it had at each reset between.
+    resets = F.filter(
+        _with_previous("points"), lambda step: step["point"]["value"] < step["previous"]["value"]
+    )
+    others = blocks.drop("points", "block_start", "block_end").columns
+    ranges = blocks.withColumn("resets", resets).select(
+        *others, F.inline(F.zip_with(starts, ends, between))
+    )
+    seconds = (F.col("last.at") - F.col("first.at")) / MICROS
+    increase = F.when(seconds > 0, F.col("last.value") - F.col("first.value") + F.col("lost"))
+    return ranges.dropna(subset=["last"]).select(
         *others,
         F.timestamp_micros("end").alias("at"),
-        last["value"].alias("value"),
-        "increase",
-        F.try_divide("increase", (last["at"] - first["at"]) / MICROS).alias("rate"),
+        "last.value",
+        increase.alias("increase"),
+        F.try_divide(increase, seconds).alias("rate"),
     )
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import named, record
+from claimlake.functions.expressions import named
 from claimlake.functions.json_text import to_json
 from claimlake.functions.text import clean
 from claimlake.operators.conform import dropped_columns
@@ -196,16 +196,16 @@ def entity_retry_records(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog.TASK_TEMPLATES: rows.template_columns(),
         catalog.EXTERNAL_LINKS: rows.link_columns(),
     }
-    tagged = [
-        record(
-            entity_type=F.lit(entity.name),
-            entity_id=columns[entity.keys[0]],
-            project_id=clean("task.project_id"),
-            record=to_json(
-                F.struct(F.lit(entity.name).alias("entity_type"), "fetched_at", *named(columns))
-            ),
-        )
-        for entity, columns in shapes.items()
-    ]
     documents = good_responses(TASK_DOCUMENTS.read(spark, data_dir))
-    return documents.select("fetch_id", F.inline(F.array(*tagged))).dropna(subset=["entity_id"])
+
+    def tagged(entity: Entity) -> DataFrame:
+        tag, columns = F.lit(entity.name).alias("entity_type"), shapes[entity]
+        return documents.select(
+            "fetch_id",
+            tag,
+            columns[entity.keys[0]].alias("entity_id"),
+            clean("task.project_id").alias("project_id"),
+            to_json(F.struct(tag, "fetched_at", *named(columns))).alias("record"),
+        )
+
+    return stacked(map(tagged, shapes)).dropna(subset=["entity_id"])

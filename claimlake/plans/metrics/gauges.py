@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import or_zero, translate
 from claimlake.functions.text import as_integer, or_text
+from claimlake.functions.times import window_end
 from claimlake.operators.joins import lookup
-from claimlake.operators.series import in_windows
-from claimlake.plans.metrics.signals import BREAKER_STATE, LAG, REPORT_STEP, label, labelled_blocks
+from claimlake.plans.metrics.signals import (
+    BREAKER_STATE,
+    LAG,
+    REPORT_STEP,
+    SERIES_KEY,
+    label,
+    points,
+    with_labels,
+)
 from claimlake.sources.inputs import METRIC_SAMPLES
 
 BREAKER_STATES = {0: "closed", 1: "open", 2: "half-open"}
@@ -15,8 +23,9 @@ BREAKER_STATES = {0: "closed", 1: "open", 2: "half-open"}
 
 def _last_readings(samples: DataFrame, metric: str) -> DataFrame:
     """The last ``value`` of each series in each five minutes, with its labels."""
-    blocks = labelled_blocks(samples, [(metric, REPORT_STEP)])
-    return in_windows(blocks, REPORT_STEP).withColumnRenamed("at", "window_end")
+    window = window_end("at", REPORT_STEP).alias("window_end")
+    last = F.max_by("value", "at").alias("value")
+    return with_labels(points(samples, [metric]).groupBy(*SERIES_KEY, window).agg(last))
 
 
 def _known(name: str) -> Column:
