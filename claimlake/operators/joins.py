@@ -18,14 +18,15 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
 
 
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed(table: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
     """At least those rows of a large table that have one of the keys.
 
     A micro-batch needs few rows of what it looks things up in, so the others are dropped at
     the scan, before they are parsed or shuffled. For many keys that would take a shuffle and
-    save little, and the table stays whole. ``keys`` is counted and should be cached.
+    save little, and the table stays whole. ``keys`` should be cached, and is counted unless
+    its ``count`` is given.
     """
-    if keys.count() > BROADCAST_KEYS:
+    if (keys.count() if count is None else count) > BROADCAST_KEYS:
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 

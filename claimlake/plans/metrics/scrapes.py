@@ -31,7 +31,7 @@ WORKER_KEYWORDS = {
 
 _READING = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|-?Inf"
 _SAMPLE = rf"(\w+)(?:\{{([^}}]*)\}})?{SPACE_PATTERN}+({_READING})"
-_LABEL_PAIR = r'\b\w+="[^"]*"'
+_LABEL_PAIR = r'(?<!\w)\w+="[^"]*"'
 
 
 def _labels(inside_braces: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.times import MICROS
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.keyed import one_per_key
 from claimlake.operators.repeats import drop_repeats
 from claimlake.streaming.microbatch import MicroBatch
@@ -26,10 +26,13 @@ def first_deliveries(batch: MicroBatch, rows: DataFrame, identity: Sequence[str]
     memory = batch.private_table("delivered")
     fresh = batch.cache(one_per_key(rows, identity))
     if (seen := batch.stored(memory)) is not None:
-        low, high = fresh.agg(F.min(identity[0]), F.max(identity[0])).first()
-        nearby = seen.where(F.col(identity[0]).between(low, high))
-        known = nearby.select(F.struct(*identity).alias("_seen"))
-        fresh = batch.cache(fresh.join(known, F.struct(*identity) == F.col("_seen"), "left_anti"))
+        low, high, count = fresh.agg(F.min(identity[0]), F.max(identity[0]), F.count("*")).first()
+        # As a struct, an identity with a null in it equals its copy.
+        key = F.struct(*identity).alias("_identity")
+        nearby = seen.where(F.col(identity[0]).between(low, high)).select(key)
+        known = narrowed(nearby, fresh.select(key), count)
+        unseen = fresh.select("*", key).join(known, "_identity", "left_anti")
+        fresh = batch.cache(unseen.drop("_identity"))
     batch.emit(memory, fresh.select(*identity))
     return fresh
 
@@ -44,9 +47,10 @@ def without_recent_repeats(
     memory = batch.private_table("kept")
     at = F.unix_micros(order[0])
     if (kept_before := batch.stored(memory)) is not None:
-        earliest = rows.agg(F.min(at)).first()[0]
+        earliest, count = rows.agg(F.min(at), F.count("*")).first()
         recent = kept_before.where(F.col("blocked_until") > F.lit(earliest))
-        blocks = recent.groupBy(key).agg(F.max("blocked_until").alias("_until"))
+        relevant = narrowed(recent, rows.select(key), count)
+        blocks = relevant.groupBy(key).agg(F.max("blocked_until").alias("_until"))
         is_free = F.col("_until").isNull() | (at >= F.col("_until"))
         rows = batch.cache(lookup(rows, blocks, [key]).where(is_free).drop("_until"))
     kept = batch.cache(drop_repeats(rows, key, order, horizon_seconds))

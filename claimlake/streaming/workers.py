@@ -1,8 +1,9 @@
 """Declaring workers and running them."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack, suppress
+from contextlib import suppress
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -102,14 +103,22 @@ def drain(site: Site, *workers: Worker) -> None:
 
 
 def keep_running(site: Site, workers: Sequence[Worker], every_seconds: float) -> None:
-    """Run workers until one of them is stopped or fails, then stop the others.
+    """Run workers until the user interrupts them or one of them ends or fails.
 
-    After an orderly stop, the input that has come since their last trigger is handled too.
+    Unless one has failed, the input that has come since their last trigger is then handled too.
     """
-    site.spark.streams.resetTerminated()
-    with ExitStack() as running:
+    queries = []
+    try:
         for worker in workers:
-            running.callback(start(site, worker, every_seconds).stop)
+            queries.append(start(site, worker, every_seconds))
+        # An interrupt would break a call that waits inside the JVM, so the waiting is done here.
         with suppress(KeyboardInterrupt):
-            site.spark.streams.awaitAnyTermination()
+            while all(query.isActive for query in queries):
+                sleep(1)
+        for query in queries:
+            if not query.isActive:
+                query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
     drain(site, *workers)

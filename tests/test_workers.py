@@ -1,6 +1,7 @@
 """The worker runtime: exactly-once outputs, clocks, chained workers and brokers."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -8,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryManager
 
 from claimlake.catalog import workers_named
 from claimlake.functions.times import DAY
@@ -151,12 +151,12 @@ def test_running_workers_take_new_files_and_all_stop_when_one_fails(site):
 
 
 def test_an_orderly_stop_writes_the_rows_that_wait_for_the_next_trigger(site, monkeypatch):
-    def interrupt_after_a_late_file(streams: StreamingQueryManager) -> None:
-        streams.active[0].awaitTermination(1)
+    def interrupt_after_a_late_file(seconds: float) -> None:
+        time.sleep(seconds)
         land(site, TASK_EVENTS, [{"message_id": 1, "enqueued_at": START}])
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(StreamingQueryManager, "awaitAnyTermination", interrupt_after_a_late_file)
+    monkeypatch.setattr("claimlake.streaming.workers.sleep", interrupt_after_a_late_file)
     keep_running(site, [history_writer()], every_seconds=10 * DAY)
     assert tuples(site.table(TASK_HISTORY).read(), "message_id") == [(1,)]
 
