@@ -23,7 +23,8 @@ from claimlake.plans.platform import api_retries, enrichment, media
 from claimlake.plans.platform import events as platform_events
 from claimlake.plans.quality import duplicates, payload_fields, volumes
 from claimlake.plans.recovery import dead_letters, failed_writes, scheduler
-from claimlake.plans.transfers import copying, cycles, history, inventories, routing, uploads
+from claimlake.plans.transfers import cycles, history, inventories, routing, uploads
+from claimlake.plans.transfers.downloaders import OWN_RESULT_WORKERS, downloaders
 from claimlake.sources.inputs import DOMAINS
 from claimlake.streaming.topics import relay
 from claimlake.streaming.workers import Worker
@@ -66,6 +67,7 @@ _JOBS = (
     cabinets.cabinet_form_columns,
     cabinets.cabinet_form_attachments,
     answers.form_answers,
+    answers.form_answers_by_group,
     cabinet_exports.cabinet_readable_report,
     cabinet_exports.cabinet_vendor_export,
     mitigation.mitigation_task_tracking,
@@ -180,7 +182,12 @@ WORKER_GROUPS: dict[str, tuple[Worker, ...]] = {
         alerts.gauge_watcher(),
         records.log_writer(),
     ),
-    OUTBOUND: (*map(copying.downloader, DOMAINS), *map(relay, _OUTBOXES)),
+    OUTBOUND: (
+        *downloaders("estimate"),
+        *downloaders("platform"),
+        *OWN_RESULT_WORKERS,
+        *map(relay, _OUTBOXES),
+    ),
 }
 WORKERS = {worker.name: worker for group in WORKER_GROUPS.values() for worker in group}
 

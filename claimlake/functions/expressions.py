@@ -84,6 +84,15 @@ def last_item(items: Column | str, where: Callable[[Column], Column]) -> Column:
     return F.try_element_at(F.filter(items, where), F.lit(-1))
 
 
+def grouped_items(items: Column) -> Column:
+    """Group a short list of (key, value) items into (key, values) items, keeping their order."""
+
+    def gather(key: Column) -> Column:
+        return record(key=key, values=F.filter(items, lambda item: item["key"] == key)["value"])
+
+    return F.transform(F.array_distinct(items["key"]), gather)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact whole-number division toward minus infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -46,14 +46,14 @@ def read_filtered(
     """Rows that pass all (column, operator, value) filters; against a number, null counts as 0.
 
     Filters and order may use columns that are not returned. A limit needs an order, as it
-    would otherwise pick different rows from run to run.
+    would otherwise pick different rows from run to run; a limit of 0 is none.
     """
-    if limit is not None and not order:
+    if limit and not order:
         raise ConfigError("A limit needs an order.")
     passed = rows.where(all_of([_passes(rows, *test) for test in filters]))
     if order:
         passed = passed.orderBy(*order)
-    return (passed if limit is None else passed.limit(limit)).select(*columns)
+    return (passed.limit(limit) if limit else passed).select(*columns)
 
 
 def latest_time(rows: DataFrame, time: str) -> datetime | None:

@@ -5,8 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import first_match, let, named
-from claimlake.functions.text import contains_any, trimmed
+from claimlake.functions.expressions import first_match, grouped_items, let, named, record
+from claimlake.functions.json_text import to_json
+from claimlake.functions.text import contains_any, or_text, trimmed
+from claimlake.operators.frames import computed_once
 from claimlake.plans.platform.api import current_documents
 from claimlake.sources.inputs import TASK_DOCUMENTS
 
@@ -105,13 +107,41 @@ def answer_rows(forms: DataFrame) -> DataFrame:
     )
 
 
+def _current_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents = TASK_DOCUMENTS.read(spark, data_dir)
+    return current_documents(documents, "assignment_id", {"form_groups": "form_groups"})
+
+
 def form_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the current form of every task into one typed row per answer.
 
     Answers that say yes or no become flags, and keywords in the group or question give each a
     topic, so that forms of all templates can be analysed together.
     """
-    documents = TASK_DOCUMENTS.read(spark, data_dir)
-    return answer_rows(
-        current_documents(documents, "assignment_id", {"form_groups": "form_groups"})
+    return answer_rows(_current_forms(spark, data_dir))
+
+
+def grouped_answers(forms: DataFrame) -> DataFrame:
+    """Each form that has answers, with their count and a JSON object that lists them by group."""
+
+    def describe(group_name: Column, answer: Column) -> Column:
+        typed = typed_answer(group_name, answer)
+        details = {name: typed[name] for name in typed if name not in ("group_name", "topic")}
+        return record(key=or_text(typed["group_name"], ""), value=record(**details))
+
+    listed = computed_once(forms, answers=each_answer(describe)).where(F.size("answers") > 0)
+    by_group = F.map_from_entries(grouped_items(F.col("answers")))
+    return listed.select(
+        "assignment_id",
+        F.size("answers").alias("answer_count"),
+        to_json(by_group).alias("answers_json"),
     )
+
+
+def form_answers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all answers of each task's current form as one JSON document, by group.
+
+    Templates gain questions faster than tables gain columns, and this form loses none of them.
+    Groups of the same name are joined, with their answers in the order of the form.
+    """
+    return grouped_answers(_current_forms(spark, data_dir))

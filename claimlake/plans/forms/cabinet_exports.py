@@ -5,7 +5,7 @@ from datetime import UTC
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import first_match, record, translate
+from claimlake.functions.expressions import first_match, grouped_items, record, translate
 from claimlake.functions.text import as_flag, non_empty, trimmed
 from claimlake.functions.times import iso_time
 from claimlake.operators.frames import computed_once
@@ -50,37 +50,33 @@ _REPORTED = (
 )
 
 
+def _photo_links(forms: DataFrame, listings: DataFrame) -> DataFrame:
+    """For each form that has photos, a map of their ids to their ``links``."""
+    mentioned = F.flatten(F.array_compact(each_answer(lambda _, answer: image_answer(answer))))
+    media_id = F.explode(F.array_compact(F.array_distinct(mentioned))).alias("media_id")
+    photos = with_links(forms.select("assignment_id", "project_id", media_id), listings)
+    links = F.map_from_entries(F.collect_list(F.struct("media_id", "url")))
+    return photos.groupBy("assignment_id").agg(links.alias("links"))
+
+
 def readable_reports(forms: DataFrame, listings: DataFrame) -> DataFrame:
     """Swap each form's groups for ``topics``: its answers by topic, with links to the photos."""
-    mentioned = F.array_distinct(
-        F.flatten(F.array_compact(each_answer(lambda _, answer: image_answer(answer))))
-    )
-    photos = forms.select("assignment_id", "project_id", F.explode(mentioned).alias("media_id"))
-    links = with_links(photos.dropna(subset=["media_id"]), listings).groupBy("assignment_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("media_id", "url"))).alias("links")
-    )
+
+    def image(media_id: Column) -> Column:
+        return record(media_id=media_id, url=F.try_element_at("links", media_id))
 
     def describe(group_name: Column, answer: Column) -> Column:
         typed = typed_answer(group_name, answer)
-        images = F.transform(
-            F.array_compact(typed["media_ids"]),
-            lambda media_id: record(media_id=media_id, url=F.try_element_at("links", media_id)),
-        )
-        return record(
-            topic=typed["topic"],
-            answer=record(**{name: typed[name] for name in _REPORTED}, images=images),
-        )
-
-    def gather(topic: Column) -> Column:
-        return record(
-            topic=topic,
-            answers=F.filter("entries", lambda entry: entry["topic"] == topic)["answer"],
-        )
-
-    described = computed_once(
-        forms.join(links, "assignment_id", "left"), entries=each_answer(describe)
+        images = F.transform(F.array_compact(typed["media_ids"]), image)
+        details = record(**{name: typed[name] for name in _REPORTED}, images=images)
+        return record(key=typed["topic"], value=details)
+
+    linked = forms.join(_photo_links(forms, listings), "assignment_id", "left")
+    described = computed_once(linked, entries=F.coalesce(each_answer(describe), F.array()))
+    topics = F.transform(
+        grouped_items(F.col("entries")),
+        lambda topic: record(topic=topic["key"], answers=topic["values"]),
     )
-    topics = F.coalesce(F.transform(F.array_distinct("entries.topic"), gather), F.array())
     return described.select(*forms.drop("form_groups").columns, topics.alias("topics"))
 
 

@@ -8,27 +8,26 @@ from pyspark.sql import functions as F
 from claimlake.functions.error_classes import (
     EXCEPTION_MARKERS,
     PERMANENT,
+    TRANSIENT,
     UNKNOWN,
     class_by_markers,
     http_class,
 )
-from claimlake.functions.expressions import first_match, let
+from claimlake.functions.expressions import first_match, let, named
 from claimlake.functions.file_types import accepted_types, file_verdict, mime_type, url_extension
 from claimlake.functions.redaction import redact_text
+from claimlake.functions.signed_urls import link_validity, signature_kind
 from claimlake.functions.text import render, shortened, trimmed
 from claimlake.functions.urls import url_pieces, url_verdict
 from claimlake.operators.frames import checkpointed, computed_once, split_rejected, stacked
 from claimlake.operators.joins import lookup
 from claimlake.operators.keyed import last_per_key
-from claimlake.plans.audits.downloads import with_link_validity
-from claimlake.plans.estimates import downloads as estimate_downloads
-from claimlake.plans.platform import media as platform_media
 from claimlake.plans.quarantine import blank_field_rules
+from claimlake.plans.transfers.attempts import in_domain
 from claimlake.plans.transfers.uploads import lake_location
 from claimlake.sources.remote import Client, copy_files, https_get
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch
-from claimlake.streaming.workers import Worker
 
 TRANSFER_LOG = TableSpec("transfers/transfer_log")
 
@@ -36,20 +35,17 @@ TASK_COLUMNS = ("source_domain", "media_id", "trace_id", "url", "blob_path", "re
 
 # An empty, dotted or backslashed segment could lead out of the lake; so could a control code.
 _UNSAFE_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)|[\\\p{Cntrl}]"
-# Each domain's download tasks and the field of a task that holds its link.
-_PENDING = {
-    "estimate": (estimate_downloads.DOWNLOAD_TASKS, "attachment_url"),
-    "platform": (platform_media.DOWNLOAD_TASKS, "download_url"),
-}
 _COPY_RESULT = "http_status int, content_type string, stored_bytes bigint, error string"
 
 
 def check_tasks(tasks: DataFrame) -> DataFrame:
     """Add each task's ``location`` and ``extension``, and a ``reason`` if it is refused."""
-    links = with_link_validity(tasks.withColumn("url", trimmed("url")), "url")
-    cut = links.withColumn("pieces", url_pieces("url"))
+    links = tasks.withColumn("url", trimmed("url")).withColumn("pieces", url_pieces("url"))
     described = computed_once(
-        cut, url_verdict=url_verdict("pieces"), extension=url_extension("pieces")
+        links,
+        url_verdict=url_verdict("pieces"),
+        extension=url_extension("pieces"),
+        validity=link_validity("url", signature_kind("url")),
     )
     name_verdict = file_verdict("extension", F.lit(None).cast("string"))
     reason = first_match(
@@ -57,11 +53,10 @@ def check_tasks(tasks: DataFrame) -> DataFrame:
         (trimmed("blob_path").rlike(_UNSAFE_PATH), "unsafe_path"),
         (F.col("url_verdict") != "ok", F.col("url_verdict")),
         (name_verdict != "ok", name_verdict),
-        (F.col("expires_at") <= F.col("requested_at"), "link_expired"),
-    )
-    return described.select(
-        *tasks.columns, lake_location().alias("location"), "extension", reason.alias("reason")
+        (F.col("validity.expires_at") <= F.col("requested_at"), "link_expired"),
     )
+    added = {"location": lake_location(), "extension": "extension", "reason": reason}
+    return described.select(*tasks.columns, *named(added))
 
 
 def _copy(allowed: DataFrame, root: str, client: Client) -> DataFrame:
@@ -91,11 +86,13 @@ def _copy(allowed: DataFrame, root: str, client: Client) -> DataFrame:
         reason.alias("reason"),
         category.alias("error_category"),
         "stored_bytes",
+        "http_status",
+        "content_type",
     )
 
 
-def transfer_files(tasks: DataFrame, batch: MicroBatch, client: Client = https_get) -> None:
-    """Copy the file of each task into the lake's ``files`` folder and log the outcomes.
+def transfer_files(tasks: DataFrame, batch: MicroBatch, client: Client = https_get) -> DataFrame:
+    """Copy the file of each task into the lake's ``files`` folder; log and return the outcomes.
 
     ``tasks`` has the ``TASK_COLUMNS``; any others are passed on to the client. Links and names
     are checked before a request is made. Tasks that share a path share one download, and a file
@@ -103,25 +100,11 @@ def transfer_files(tasks: DataFrame, batch: MicroBatch, client: Client = https_g
     """
     allowed, refused = split_rejected(checkpointed(check_tasks(tasks)))
     copied = checkpointed(_copy(allowed, f"{batch.site.lake_dir}/files", client))
-    refusals = refused.withColumns(
-        {"outcome": F.lit("refused"), "error_category": F.lit(PERMANENT)}
-    )
+    # Only the platform signs its links anew, so only there can a retry mend an expired one.
+    renewable = (F.col("reason") == "link_expired") & in_domain("platform")
+    category = F.when(renewable, TRANSIENT).otherwise(PERMANENT)
+    refusals = refused.withColumns({"outcome": F.lit("refused"), "error_category": category})
     outcomes = stacked([lookup(allowed, copied, ["location"]), refusals])
-    batch.emit(
-        TRANSFER_LOG, outcomes.select("source_domain", "media_id", "trace_id", *copied.columns)
-    )
-
-
-def downloader(domain: str, client: Client = https_get) -> Worker:
-    """A worker that copies the file of each download task of a domain."""
-    topic, url = _PENDING[domain]
-
-    def download(tasks: DataFrame, batch: MicroBatch) -> None:
-        known = {
-            "source_domain": F.lit(domain),
-            "url": F.col(url),
-            "requested_at": F.lit(batch.now),
-        }
-        transfer_files(tasks.withColumns(known).select(*TASK_COLUMNS), batch, client)
-
-    return topic.consumer(f"{domain}-downloader", download)
+    logged = ("source_domain", "media_id", "trace_id", *copied.columns)
+    batch.emit(TRANSFER_LOG, outcomes.select(*logged))
+    return outcomes

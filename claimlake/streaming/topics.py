@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.functions.conditions import ConfigError
 from claimlake.operators.messages import as_messages, from_messages
@@ -34,15 +35,17 @@ class Topic:
 
     def read(self, site: Site) -> DataFrame:
         """All rows that have been published, read back from the stored messages."""
-        return from_messages(site.table(self.table).read(), self.schema)
-
-    def consumer(self, name: str, handle: Handler) -> Worker:
-        """A worker that is handed the rows of each message once."""
-        return Worker(
-            name,
-            self.table,
-            lambda messages, batch: handle(from_messages(messages, self.schema), batch),
-        )
+        return self._rows(site.table(self.table).read())
+
+    def consumer(self, name: str, handle: Handler, outbox: TableSpec | None = None) -> Worker:
+        """A worker that is handed the rows of each message once.
+
+        With an ``outbox`` it reads the messages that wait there to be returned to this topic.
+        """
+        return Worker(name, outbox or self.table, handle, prepare=self._rows)
+
+    def _rows(self, messages: DataFrame) -> DataFrame:
+        return from_messages(messages.where(F.col("topic") == self.name), self.schema)
 
 
 def relay(outbox: TableSpec) -> Worker:

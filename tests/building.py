@@ -3,6 +3,7 @@
 import itertools
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -114,3 +115,13 @@ def attempt(media_id: str, at: datetime = START, **changes: Any) -> dict[str, An
 def response(at: datetime = START, **columns: Any) -> dict[str, Any]:
     """A good response of the platform's API."""
     return {"fetch_id": next(_serial), "fetched_at": at, "http_status": 200, **columns}
+
+
+def received(messages: DataFrame) -> list[dict[str, Any]]:
+    """Outgoing messages as a broker would hand them to the next consumer."""
+    return [message(None) | row for row in messages.toArrow().to_pylist()]
+
+
+def at_time(site: Site, now: datetime | None) -> Site:
+    """The same site with another clock."""
+    return Site(site.spark, site.data_dir, replace(site.settings, run_time=now))

@@ -16,7 +16,7 @@ from claimlake.plans.statements import macros, statement
 Rows = list[dict[str, Any]]
 
 # Columns of JSON text in which key order, spacing and written nulls are free.
-JSON_COLUMNS = ("record", "request", "properties")
+JSON_COLUMNS = ("record", "request", "properties", "answers_json")
 
 
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:

@@ -37,7 +37,7 @@ from claimlake.sources.inputs import (
     TRANSFER_ATTEMPTS,
 )
 from claimlake.sources.tables import TableSpec
-from tests.building import START, after, attempt, estimate, land, message, response
+from tests.building import START, after, attempt, estimate, land, message, received, response
 from tests.comparing import assert_same_rows, opened, plan_of, rows_of, tuples
 
 
@@ -45,11 +45,6 @@ def run(site: Site, job: Callable[..., DataFrame], **options) -> DataFrame:
     return job(site.spark, site.data_dir, site.settings, **options)
 
 
-def received(messages: DataFrame) -> list[dict]:
-    """Outgoing messages as a broker would hand them to the next consumer."""
-    return [message(None) | row for row in rows_of(messages)]
-
-
 def test_the_event_table_is_laid_out_by_date_and_bad_times_are_set_aside(site):
     fractional = message({"utcDateTime": "2024-01-10T00:00:00.5Z"}, source="edge")
     land(

@@ -1,10 +1,10 @@
 """Copying files and sending requests. Hosts, contents and tokens are made up for the tests."""
 
 import io
+import json
 import sys
 import time
 from contextlib import nullcontext
-from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -13,16 +13,21 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from claimlake.catalog import WORKERS
 from claimlake.plans.actions.delivery import deliver
 from claimlake.plans.estimates import downloads, ingest
-from claimlake.plans.transfers.copying import TRANSFER_LOG, downloader, transfer_files
+from claimlake.plans.platform import media
+from claimlake.plans.recovery import scheduler
+from claimlake.plans.transfers import inventories, routing
+from claimlake.plans.transfers.copying import TRANSFER_LOG, transfer_files
+from claimlake.plans.transfers.downloaders import OWN_RESULT_WORKERS, downloaders
 from claimlake.site import Site
-from claimlake.sources.inputs import ESTIMATE_MESSAGES
+from claimlake.sources.inputs import ESTIMATE_MESSAGES, FAILURE_MESSAGES, PROJECT_LISTINGS
 from claimlake.sources.remote import Response, https_get, send_paced
 from claimlake.streaming.microbatch import single_batch
 from claimlake.streaming.workers import drain
-from tests.building import START, after, estimate, frame, land
-from tests.comparing import tuples
+from tests.building import START, after, at_time, estimate, frame, land, received, response
+from tests.comparing import opened, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -87,10 +92,37 @@ def test_only_safe_files_of_the_right_type_are_stored_and_only_once(site):
     assert stored_files(site) == {"lake/estimate/x/a.pdf": f"{HOST}/a.pdf"}
 
 
-def test_an_event_leads_to_a_stored_file(site):
+def test_an_event_leads_to_a_stored_file_even_if_the_first_try_fails(site):
+    router, inventory_writer, *_ = OWN_RESULT_WORKERS
     land(site, ESTIMATE_MESSAGES, [estimate("t", attachments=[f"{HOST}/a.pdf"])])
-    drain(site, ingest.INGESTER, downloads.ENRICHER, downloader("estimate", file_host))
+    first_try = downloaders("estimate", unreachable)[0]
+    drain(at_time(site, START), ingest.INGESTER, downloads.ENRICHER, first_try, router)
+    assert not stored_files(site)
+
+    land(site, FAILURE_MESSAGES, received(site.table(routing.retries_table("estimate")).read()))
+    second_try = downloaders("estimate", file_host)[1]
+    drain(at_time(site, after(minutes=5)), scheduler.SCHEDULER, second_try, inventory_writer)
     assert stored_files(site) == {"lake/estimate/documentsReceived/A1/t/A1_a.pdf": f"{HOST}/a.pdf"}
+    inventory = site.table(inventories.INVENTORY).read()
+    assert tuples(inventory, "assignment_id", "downloaded_at") == [("A1", after(minutes=5))]
+
+
+def test_an_expired_platform_link_is_retried_with_a_fresh_one(site):
+    stale, fresh = (
+        f"https://media.platform.example/9.jpg?systemDate=0&expires={ms}" for ms in (1, 10**13)
+    )
+    listing = json.dumps({"mediaID": 9, "fullDownloadLink": fresh})
+    land(site, PROJECT_LISTINGS, [response(project_id="7", listing_kind="media", body=listing)])
+    columns = "trace_id string, project_id string, media_id string, download_url string"
+    task = frame(site.spark, f"{columns}, blob_path string", [("t", "7", "9", stale, "7/9.jpg")])
+    with single_batch(site, "planner") as batch:
+        media.DOWNLOAD_TASKS.publish(batch, task)
+    drain(site, downloaders("platform", unreachable)[0], WORKERS["own-platform-download-router"])
+    (retry,) = opened(site.table(routing.retries_table("platform")).read())
+    assert (
+        retry["body"]["download_url"],
+        retry["body"]["metadata"]["original_url"],
+    ) == (fresh, stale)
 
 
 def test_deliveries_are_retried_when_due_and_never_sent_after_success(site, tmp_path):
@@ -99,9 +131,7 @@ def test_deliveries_are_retried_when_due_and_never_sent_after_success(site, tmp_
     )
 
     def outcomes(seconds: int, client) -> list[tuple]:
-        timed = Site(
-            site.spark, site.data_dir, replace(site.settings, run_time=after(seconds=seconds))
-        )
+        timed = at_time(site, after(seconds=seconds))
         return tuples(
             deliver(timed, requests, client, per_second=1000),
             "delivery_id",

@@ -1,10 +1,11 @@
-"""Streaming jobs give the same result when their input comes in parts with stops in between."""
+"""Jobs give the same result when they are stopped and resumed, or lose their executors."""
 
 import math
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.catalog import JOBS
 from claimlake.settings import Settings
@@ -19,6 +20,8 @@ from claimlake.sources.inputs import (
     TRANSFER_ATTEMPTS,
     Source,
 )
+from claimlake.sources.tables import TableSpec
+from claimlake.streaming.microbatch import MicroBatch
 from tests.ahead import run_ahead
 from tests.building import land_table
 from tests.comparing import Rows, assert_same_rows, rows_of, stated_rows
@@ -82,3 +85,27 @@ def resumed_results(request, spark, rough_dir, tmp_path_factory):
 @pytest.mark.parametrize("job", STREAMED)
 def test_stops_and_compaction_change_nothing(resumed_results, rough_dir, job):
     assert_same_rows(resumed_results[(job,)].result(), stated_rows(rough_dir, job))
+
+
+def lose_executor_state(spark: SparkSession) -> None:
+    """Forget all that executors hold: cached blocks and the output of every shuffle."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize(
+    "job", ["estimate_event_ingest", "platform_enrichment_retries", "message_batching"]
+)
+def test_lost_executors_change_nothing(spark, rough_dir, monkeypatch, job):
+    emit = MicroBatch.emit
+
+    def emit_after_a_loss(batch: MicroBatch, spec: TableSpec, rows: DataFrame) -> None:
+        lose_executor_state(spark)
+        emit(batch, spec, rows)
+
+    monkeypatch.setattr(MicroBatch, "emit", emit_after_a_loss)
+    result = JOBS[job](spark, str(rough_dir))
+    lose_executor_state(spark)
+    assert_same_rows(rows_of(result), stated_rows(rough_dir, job))

@@ -40,16 +40,12 @@ from claimlake.streaming.drill import drain_with_restart
 from claimlake.streaming.microbatch import MicroBatch, write_journal
 from claimlake.streaming.topics import relay
 from claimlake.streaming.workers import Worker, drain, keep_running
-from tests.building import START, after, attempt, estimate, frame, land, message
+from tests.building import START, after, at_time, attempt, estimate, frame, land, message
 from tests.comparing import assert_same_rows, opened, rows_of, stated_rows, tuples
 
 LINK = "https://exports.estimate.example/a.pdf"
 
 
-def at_time(site: Site, now: datetime | None) -> Site:
-    return Site(site.spark, site.data_dir, replace(site.settings, run_time=now))
-
-
 def retry(due: datetime, **headers: str) -> dict:
     routing = {
         "retry_count": "1",
