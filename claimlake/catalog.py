@@ -154,6 +154,8 @@ _OUTBOXES = (
     cabinet_tracking.COMPLETIONS,
     mitigation.SUBMISSIONS.table,
     dead_letters.REPLAYED_TASKS,
+    api_retries.RETRIES,
+    api_retries.DEAD_LETTERS,
     scheduler.RELEASED,
     scheduler.DEAD_LETTERS,
     *map(routing.retries_table, DOMAINS),
@@ -175,6 +177,7 @@ WORKER_GROUPS: dict[str, tuple[Worker, ...]] = {
         failed_writes.WRITE_ROUTER,
         *screening.SCREENERS.values(),
     ),
+    "platform-retries": api_retries.RETRY_WORKERS,
     "monitoring": (
         volumes.HOURLY_COUNTER,
         cycles.CYCLE_COUNTER,

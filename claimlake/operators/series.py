@@ -89,6 +89,34 @@ def sample_increases(points: DataFrame, keys: Sequence[str], range_seconds: int)
     )
 
 
+def _range_ends(span: Column, step: Column) -> Column:
+    """The multiples of a step within a block at which a range could hold one of its points."""
+    earliest = F.greatest(F.element_at("points", 1)["at"], "block_start")
+    first = earliest + F.pmod(-earliest, step)
+    last = F.least(F.element_at("points", -1)["at"] + span, "block_end") - 1
+    return F.when(first <= last, F.sequence(first, last, step))
+
+
+def _is_reset(step: Column) -> Column:
+    return step["point"]["value"] < step["previous"]["value"]
+
+
+def _range_summary(start: Column, end: Column) -> Column:
+    """A range's ``first`` and ``last`` point, and what its counter has ``lost`` in resets."""
+
+    def add_lost(total: Column, reset: Column) -> Column:
+        is_inside = (reset["previous"]["at"] > start) & (reset["point"]["at"] <= end)
+        return F.when(is_inside, total + reset["previous"]["value"]).otherwise(total)
+
+    def summary(inside: Column) -> Column:
+        first, last = (F.try_element_at(inside, F.lit(place)) for place in (1, -1))
+        lost = F.aggregate("resets", F.lit(0.0), add_lost)
+        return record(end=end, first=first, last=last, lost=lost)
+
+    inside = F.filter("points", lambda point: (point["at"] > start) & (point["at"] <= end))
+    return let(inside, summary)
+
+
 def in_windows(blocks: DataFrame, step_seconds: int) -> DataFrame:
     """One row per block and range that ends ``at`` a multiple of a step and holds a point.
 
@@ -96,38 +124,16 @@ def in_windows(blocks: DataFrame, step_seconds: int) -> DataFrame:
     their other columns stay. A gauge's reading is the range's last ``value``. A counter has an
     ``increase`` and a ``rate``, both null unless the range holds two points. Nothing is shuffled.
     """
-    span, step = F.col("range_seconds").cast("bigint") * MICROS, F.lit(step_seconds * MICROS)
-    earliest = F.greatest(F.element_at("points", 1)["at"], "block_start")
-    first_end = earliest + F.pmod(-earliest, step)
-    last_end = F.least(F.element_at("points", -1)["at"] + span, "block_end") - 1
-    ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, step))
-    starts = F.transform(ends, lambda end: end - span)
-
-    def between(start: Column, end: Column) -> Column:
-        inside = F.filter("points", lambda point: (point["at"] > start) & (point["at"] <= end))
-
-        def add_lost(total: Column, reset: Column) -> Column:
-            is_inside = (reset["previous"]["at"] > start) & (reset["point"]["at"] <= end)
-            return F.when(is_inside, total + reset["previous"]["value"]).otherwise(total)
-
-        def summary(points: Column) -> Column:
-            first, last = (F.try_element_at(points, F.lit(place)) for place in (1, -1))
-            lost = F.aggregate("resets", F.lit(0.0), add_lost)
-            return record(end=end, first=first, last=last, lost=lost)
-
-        return let(inside, summary)
-
-    # A counter rises by its last value less its first, plus what it had at each reset between.
-    resets = F.filter(
-        _with_previous("points"), lambda step: step["point"]["value"] < step["previous"]["value"]
-    )
+    span = F.col("range_seconds").cast("bigint") * MICROS
+    ends = _range_ends(span, F.lit(step_seconds * MICROS))
+    summaries = F.zip_with(F.transform(ends, lambda end: end - span), ends, _range_summary)
     others = blocks.drop("points", "block_start", "block_end").columns
-    ranges = blocks.withColumn("resets", resets).select(
-        *others, F.inline(F.zip_with(starts, ends, between))
-    )
+    with_resets = blocks.withColumn("resets", F.filter(_with_previous("points"), _is_reset))
+    ranges = with_resets.select(*others, F.inline(summaries)).dropna(subset=["last"])
+
     seconds = (F.col("last.at") - F.col("first.at")) / MICROS
     increase = F.when(seconds > 0, F.col("last.value") - F.col("first.value") + F.col("lost"))
-    return ranges.dropna(subset=["last"]).select(
+    return ranges.select(
         *others,
         F.timestamp_micros("end").alias("at"),
         "last.value",

@@ -89,13 +89,10 @@ def cabinet_readable_report(
     the kitchen, and has links where the form has bare photo ids.
     """
     site = Site(spark, data_dir, settings)
-    forms = cabinet_forms(
-        site.read(TASK_DOCUMENTS), {"date_completed": iso_time("task.date_completed")}
-    )
+    details = {"date_completed": iso_time("task.date_completed")}
     with single_batch(site, "cabinet-readable-report") as batch:
-        batch.emit(
-            READABLE_REPORTS, readable_reports(batch.cache(forms), site.read(PROJECT_LISTINGS))
-        )
+        forms = batch.cache(cabinet_forms(site.read(TASK_DOCUMENTS), details))
+        batch.emit(READABLE_REPORTS, readable_reports(forms, site.read(PROJECT_LISTINGS)))
     topics = site.table(READABLE_REPORTS).read().select("*", F.inline("topics"))
     return topics.select(
         "assignment_id",
@@ -162,13 +159,9 @@ def cabinet_vendor_export(
     site = Site(spark, data_dir, settings)
     today = settings.now().astimezone(UTC)
     outcome = F.when(F.col("claim_number").isNull(), "incomplete").otherwise("ready")
-    folders = dict(
-        zip(EXPORT_FOLDERS, (outcome, *map(F.lit, (today.year, today.month, today.day))))
-    )
+    dated = {"year": F.lit(today.year), "month": F.lit(today.month), "day": F.lit(today.day)}
     with single_batch(site, "cabinet-vendor-export") as batch:
         forms = batch.cache(vendor_forms(site.read(TASK_DOCUMENTS)))
-        batch.emit(
-            VENDOR_REQUESTS,
-            vendor_requests(forms, site.read(PROJECT_LISTINGS)).withColumns(folders),
-        )
+        requests = vendor_requests(forms, site.read(PROJECT_LISTINGS))
+        batch.emit(VENDOR_REQUESTS, requests.withColumns({"outcome": outcome, **dated}))
     return site.table(VENDOR_REQUESTS).read().drop(*EXPORT_FOLDERS)

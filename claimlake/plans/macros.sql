@@ -50,7 +50,7 @@ CREATE MACRO url_pieces(_url) AS
 CREATE MACRO header_value(_headers, _name) AS
     list_filter(_headers, lambda pair: pair.name = _name)[-1].content;
 
-CREATE MACRO retry_delay(_retries) AS to_seconds([300, 600, 1200, 2400][_retries + 1]);
+CREATE MACRO retry_delay(_retries) AS to_seconds([300, 600, 1200, 2400][_retries::BIGINT + 1]);
 
 CREATE MACRO seconds_between(_start, _end) AS (epoch_us(_end) - epoch_us(_start)) / 1e6;
 

@@ -1,18 +1,22 @@
-"""What became of failed API requests: the retry ladder of each task, and a daily report."""
+"""Failed API lookups: sending their tasks up the retry ladder, and reports on how that goes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimlake.functions.error_classes import PERMANENT, TRANSIENT, api_class, api_label
 from claimlake.functions.expressions import first_match, named, record
-from claimlake.functions.retries import MAX_RETRIES, failure_route, retry_due_at
+from claimlake.functions.retries import MAX_RETRIES, failure_route, retries_used, retry_due_at
 from claimlake.functions.times import utc_date
 from claimlake.operators.frames import checkpointed, stacked
 from claimlake.operators.joins import first_at_or_after, lookup
-from claimlake.plans.platform import kinds
+from claimlake.plans.platform import enrichment, kinds
 from claimlake.plans.platform.api import OK, good_responses
-from claimlake.plans.platform.events import read_tasks
-from claimlake.plans.recovery.letters import dead_letters
+from claimlake.plans.platform.enrichment import enrich_batch
+from claimlake.plans.platform.events import ENRICHMENT_TASKS, read_tasks
+from claimlake.plans.recovery import scheduler
+from claimlake.plans.recovery.dead_letters import REPLAYED_TASKS
+from claimlake.plans.recovery.letters import dead_letters, retry_messages
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import (
@@ -23,14 +27,51 @@ from claimlake.sources.inputs import (
     TASK_DOCUMENTS,
 )
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import single_batch
+from claimlake.streaming.microbatch import MicroBatch, single_batch
+from claimlake.streaming.workers import Worker
 
 RETRY_OUTCOMES = TableSpec("platform/enrichment_retry_outcomes")
+RETRIES = TableSpec("platform/enrichment_retries")
 DEAD_LETTERS = TableSpec("platform/enrichment_dead_letters")
 
 _REQUEST = ("resource", "requested_id")
 
 
+def _route_failures(outcomes: DataFrame, batch: MicroBatch) -> None:
+    retries, category, now = retries_used("retry_count"), F.col("error_category"), F.lit(batch.now)
+    failures = outcomes.where(F.col("outcome") == "failed")
+    retried = failure_route(category, retries) == "retry"
+    task = F.struct(*StructType.fromDDL(ENRICHMENT_TASKS.schema).names)
+    later = retry_messages(
+        failures.where(retried),
+        "platform",
+        task=task.withField("retry_count", retries + 1),
+        due_at=retry_due_at(now, retries),
+        category=category,
+        target="enrichment-pending",
+        worker_type="enrichment_worker",
+    )
+    given_up = dead_letters(
+        failures.where(~retried),
+        "platform",
+        task=task,
+        error=F.col("error"),
+        category=category,
+        retries=retries,
+        failed_at=now,
+    )
+    batch.emit(RETRIES, later)
+    batch.emit(DEAD_LETTERS, given_up)
+
+
+# One worker routes the enricher's failures, and two enrich the tasks that come back.
+RETRY_WORKERS = (
+    Worker("platform-enrichment-router", enrichment.OUTCOMES, _route_failures),
+    ENRICHMENT_TASKS.consumer("platform-retry-enricher", enrich_batch, scheduler.RELEASED),
+    ENRICHMENT_TASKS.consumer("platform-replay-enricher", enrich_batch, REPLAYED_TASKS),
+)
+
+
 def request_log(responses: DataFrame, resource: Column | str, key: str) -> DataFrame:
     """The requests behind a table of responses, in a shape that all resources share."""
     return responses.select(

@@ -141,7 +141,8 @@ def _emit_outcomes(
     batch.tally(SKIPPED_KINDS, tasks.where(~handled), ["event_type"])
 
 
-def _enrich_batch(tasks: DataFrame, batch: MicroBatch) -> None:
+def enrich_batch(tasks: DataFrame, batch: MicroBatch) -> None:
+    """Emit the outcome of each task, and the media row and download task of each added file."""
     site, tasks = batch.site, batch.cache(tasks)
     projects = tasks.select("project_id")
     assignments = tasks.select(F.col("task_assignment_id").alias("assignment_id"))
@@ -157,7 +158,7 @@ def _enrich_batch(tasks: DataFrame, batch: MicroBatch) -> None:
     DOWNLOAD_TASKS.publish(batch, download_tasks(files))
 
 
-ENRICHER = ENRICHMENT_TASKS.consumer("platform-enricher", _enrich_batch)
+ENRICHER = ENRICHMENT_TASKS.consumer("platform-enricher", enrich_batch)
 
 
 def platform_event_enrichment(
@@ -175,9 +176,8 @@ def platform_event_enrichment(
     with single_batch(site, "platform-event-enrichment") as batch:
         _emit_outcomes(batch.cache(read_tasks(site)), batch, _whole_record(site), handlers)
     event = (*POSITION, "trace_id", "event_type", "project_id")
-    return (
-        site.table(OUTCOMES).read().select(*event, "handler", "outcome", "error", "error_category")
-    )
+    outcomes = site.table(OUTCOMES).read()
+    return outcomes.select(*event, "handler", "outcome", "error", "error_category")
 
 
 def handler_outcome_tally(

@@ -1,12 +1,13 @@
 """A small data folder made much dirtier than real input ever is.
 
 All of the damage is made up for the tests. Each row gets a copy in which any value that may be
-null is at times null, padded, empty or in other case, at any depth and inside JSON text too. A
+null is at times null, padded, empty or out of range, at any depth and inside JSON text too. A
 third of the copies share one key, copies tie with their originals in time, and rows repeat where
 an input allows it.
 """
 
 import json
+import math
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -43,16 +44,29 @@ HOT_VALUES = {
 }
 
 
-def _damaged(value: Any, chance: random.Random, hot: bool) -> Any:
+def _stand_ins(value: Any, in_json: bool) -> list[Any]:
+    """What may take a value's place. Inside JSON that need not even have its type."""
+    if isinstance(value, str):
+        texts = ["", " ", f" {value}\t", value.upper(), f"{value}é𝄞"]
+        return [None, *texts, 0, 5, True] if in_json else [None, *texts]
+    if in_json:
+        return [None, 7, "text"]
+    if isinstance(value, float):
+        return [None, math.nan, math.inf, -0.5, 1e12]
+    if isinstance(value, list):
+        return [None, []]
+    return [None, 0, -1, 2**31 - 1] if type(value) is int else [None]
+
+
+def _damaged(value: Any, chance: random.Random, hot: bool, in_json: bool = False) -> Any:
     if chance.random() < DAMAGED_SHARE:
-        if isinstance(value, str):
-            return chance.choice([None, "", " ", f" {value}\t", value.upper(), f"{value}é𝄞"])
-        return chance.choice([None, []]) if isinstance(value, list) else None
+        return chance.choice(_stand_ins(value, in_json))
     if isinstance(value, list):
-        return [_damaged(item, chance, hot) for item in value + value[: chance.randrange(2)]]
+        items = value + value[: chance.randrange(2)]
+        return [_damaged(item, chance, hot, in_json) for item in items]
     if isinstance(value, dict):
         return {
-            name: _damaged(HOT_VALUES.get(name, item) if hot else item, chance, hot)
+            name: _damaged(HOT_VALUES.get(name, item) if hot else item, chance, hot, in_json)
             for name, item in value.items()
         }
     return value
@@ -63,7 +77,9 @@ def _damaged_json(text: str | None, chance: random.Random, hot: bool) -> str | N
         document = json.loads(text or "")
     except ValueError:
         return text
-    text = json.dumps(_damaged(document, chance, hot), ensure_ascii=chance.random() < 0.5)
+    text = json.dumps(
+        _damaged(document, chance, hot, in_json=True), ensure_ascii=chance.random() < 0.5
+    )
     return chance.choice([text[:-1], f"{text} x", f"[{text}]", f" {text}\n", *[text] * 30])
 
 

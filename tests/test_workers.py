@@ -23,6 +23,7 @@ from claimlake.plans.entities.rows import CONTACT_COLUMNS
 from claimlake.plans.entities.workers import ENTITY_WRITERS
 from claimlake.plans.estimates import downloads, ingest
 from claimlake.plans.maintenance.appends import TASK_HISTORY, history_writer
+from claimlake.plans.platform import api_retries, enrichment
 from claimlake.plans.quarantine import quarantined
 from claimlake.plans.recovery import scheduler
 from claimlake.plans.transfers.cycles import CLOSED_CYCLES, CYCLE_REPORTER
@@ -31,6 +32,8 @@ from claimlake.site import Site
 from claimlake.sources.inputs import (
     ESTIMATE_MESSAGES,
     FAILURE_MESSAGES,
+    PLATFORM_MESSAGES,
+    PROJECT_DOCUMENTS,
     TASK_EVENTS,
     TRANSFER_ATTEMPTS,
 )
@@ -40,7 +43,18 @@ from claimlake.streaming.drill import drain_with_restart
 from claimlake.streaming.microbatch import MicroBatch, write_journal
 from claimlake.streaming.topics import relay
 from claimlake.streaming.workers import Worker, drain, keep_running
-from tests.building import START, after, at_time, attempt, estimate, frame, land, message
+from tests.building import (
+    START,
+    after,
+    at_time,
+    attempt,
+    estimate,
+    frame,
+    land,
+    message,
+    received,
+    response,
+)
 from tests.comparing import assert_same_rows, opened, rows_of, stated_rows, tuples
 
 LINK = "https://exports.estimate.example/a.pdf"
@@ -131,6 +145,26 @@ def test_a_waiting_retry_is_released_once_due_even_without_new_input(site):
     assert site.table(scheduler.WAITING).read().isEmpty()
 
 
+def test_a_failed_lookup_is_tried_again_and_a_hopeless_one_given_up(site):
+    workers = workers_named(
+        ["platform-ingester", "platform-enricher", "retry-scheduler", "platform-retries"]
+    )
+    created = [
+        message({"eventType": "PROJECT_CREATED", "projectId": project}) for project in (7, 8)
+    ]
+    land(site, PLATFORM_MESSAGES, created)
+    land(site, PROJECT_DOCUMENTS, [response(project_id="7", http_status=503)])
+    drain(at_time(site, START), *workers)
+
+    land(site, FAILURE_MESSAGES, received(site.table(api_retries.RETRIES).read()))
+    land(site, PROJECT_DOCUMENTS, [response(after(minutes=1), project_id="7")])
+    drain(at_time(site, after(minutes=5)), *workers)
+    outcomes = tuples(site.table(enrichment.OUTCOMES).read(), "project_id", "retry_count", "error")
+    assert outcomes == [("7", 0, "http_503"), ("7", 1, None), ("8", 0, "http_404")]
+    (letter,) = opened(site.table(api_retries.DEAD_LETTERS).read())
+    assert letter["body"]["original_task"]["project_id"] == "8"
+
+
 def test_running_workers_take_new_files_and_all_stop_when_one_fails(site):
     def feed_then_fail(rows: DataFrame, _: MicroBatch) -> None:
         if not rows.isEmpty():
