@@ -31,7 +31,8 @@ def run_fragments(
         return is_true(is_near & holds(point(neighbour)["value"]))
 
     def fragment(start: Column, end: Column) -> Column:
-        members = F.slice("points", start + 1, end - start + 1)
+        # Unlike ``slice``, this does not go through the whole block for every fragment.
+        members = F.transform(F.sequence(start, end), point)
         return record(
             first_at=point(start)["at"],
             last_at=point(end)["at"],

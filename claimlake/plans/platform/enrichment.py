@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.error_classes import AUTH, PERMANENT, api_class
-from claimlake.functions.expressions import first_match, named, translate
+from claimlake.functions.expressions import first_match, is_true, named, translate
 from claimlake.functions.text import as_integer, or_text
 from claimlake.operators.frames import stacked
 from claimlake.operators.joins import lookup, narrowed
@@ -106,6 +106,10 @@ HANDLERS = (
 )
 
 
+def _is_one_of(event_types: list[str]) -> Column:
+    return is_true(F.col("event_type").isin(event_types))
+
+
 def enrich(tasks: DataFrame, api: Lookups, handlers: Sequence[Handler] = HANDLERS) -> DataFrame:
     """Add ``handler``, ``outcome``, ``error`` and ``error_category`` to each task.
 
@@ -115,10 +119,10 @@ def enrich(tasks: DataFrame, api: Lookups, handlers: Sequence[Handler] = HANDLER
     owners = {kind: handler for handler in handlers for kind in handler.kinds}
     checked_kinds = [kind for kind, owner in owners.items() if owner.check]
     no_error = dict.fromkeys(("error", "error_category"), F.lit(None).cast("string"))
-    parts = [tasks.where(~F.col("event_type").isin(checked_kinds)).withColumns(no_error)]
+    parts = [tasks.where(~_is_one_of(checked_kinds)).withColumns(no_error)]
     for owner in dict.fromkeys(owners[kind] for kind in checked_kinds):
         own_kinds = [kind for kind in checked_kinds if owners[kind] == owner]
-        parts.append(owner.check(tasks.where(F.col("event_type").isin(own_kinds)), api))
+        parts.append(owner.check(tasks.where(_is_one_of(own_kinds)), api))
 
     handler = translate("event_type", {kind: owner.name for kind, owner in owners.items()})
     outcome = first_match(
@@ -137,7 +141,7 @@ def _emit_outcomes(
     tasks: DataFrame, batch: MicroBatch, api: Lookups, handlers: Sequence[Handler]
 ) -> None:
     batch.emit(OUTCOMES, enrich(tasks, api, handlers))
-    handled = F.col("event_type").isin([kind for handler in handlers for kind in handler.kinds])
+    handled = _is_one_of([kind for handler in handlers for kind in handler.kinds])
     batch.tally(SKIPPED_KINDS, tasks.where(~handled), ["event_type"])
 
 

@@ -67,7 +67,10 @@ class Source:
         if not sizes or sum(sizes) > cores // 2 * _ROW_GROUP_BYTES:
             return rows
         tasks = min(cores, sum(sizes) // _SMALLEST_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 2 * len(sizes) else rows
+        if tasks <= 2 * len(sizes):
+            return rows
+        # A stream's later batches may be far larger than what is there now.
+        return rows.repartition(cores if rows.isStreaming else tasks)
 
 
 MESSAGE_LOG = """

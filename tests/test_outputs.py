@@ -21,6 +21,7 @@ from claimlake.plans.forms.cabinets import SECTIONS
 from claimlake.plans.maintenance.appends import TYPE_DIFFERENCES, schema_evolving_append
 from claimlake.plans.maintenance.cleanups import remove_repeated_events
 from claimlake.plans.platform import enrichment
+from claimlake.plans.platform.api import current_media
 from claimlake.plans.quality.duplicates import event_quality_report
 from claimlake.plans.quarantine import quarantined
 from claimlake.plans.recovery import dead_letters, failed_writes, scheduler
@@ -37,7 +38,7 @@ from claimlake.sources.inputs import (
     TRANSFER_ATTEMPTS,
 )
 from claimlake.sources.tables import TableSpec
-from tests.building import START, after, attempt, estimate, land, message, received, response
+from tests.building import START, after, attempt, estimate, frame, land, message, received, response
 from tests.comparing import assert_same_rows, opened, plan_of, rows_of, tuples
 
 
@@ -311,3 +312,11 @@ def test_a_later_handler_takes_a_kind_over_and_skipped_kinds_are_counted(site):
     assert tuples(site.table(enrichment.SKIPPED_KINDS).read(), "event_type", "row_count") == [
         ("NEW_KIND", 1)
     ]
+
+
+def test_a_returned_task_without_a_kind_is_skipped_and_not_lost(site):
+    columns = "event_type string, project_id string, media_id string, task_assignment_id string"
+    tasks = frame(site.spark, columns, [(None, "7", None, None)])
+    media = current_media(site.read(PROJECT_LISTINGS))
+    api = enrichment.Lookups(site.read(PROJECT_DOCUMENTS), site.read(TASK_DOCUMENTS), media)
+    assert tuples(enrichment.enrich(tasks, api), "outcome") == [("skipped",)]
