@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from claimlake.functions.text import trimmed
 from claimlake.functions.times import iso_time
-from claimlake.operators.conform import align, map_columns, type_differences
+from claimlake.operators.conform import align, conform, map_columns, type_differences, widened
 from claimlake.operators.frames import constant_rows
 from claimlake.plans.platform.api import good_responses
 from claimlake.settings import DEFAULTS, Settings
@@ -64,7 +64,9 @@ def schema_evolving_append(
                 spark, differences, "column_name string, incoming_type string, stored_type string"
             ),
         )
-    return table.read()
+    # An empty batch adds no columns to the table, but the result always has them all.
+    stored = table.read()
+    return conform(stored, widened(stored.schema, second.schema))
 
 
 def with_date_parts(rows: DataFrame, time_text: str) -> DataFrame:

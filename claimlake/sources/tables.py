@@ -264,9 +264,11 @@ class Table:
             if not has_rows:
                 folder.discard()
             paths = [*change.kept_paths, folder.name] if has_rows else list(change.kept_paths)
-            if current.number and paths == current.paths:
-                return written
             schema = widened(change.schema, change.rows.drop(_EFFECT).schema)
+            # An empty batch changes nothing, but an empty replacement still brings its columns.
+            swaps_columns = not change.schema and schema.names != current.columns.names
+            if current.number and paths == current.paths and not swaps_columns:
+                return written
             version = _Version(
                 number=number,
                 schema=schema.toNullable().jsonValue(),

@@ -250,6 +250,14 @@ def test_vendor_requests_are_json_files_by_outcome_and_date(spark, small_dir, se
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "added"),
+    [("schema_evolving_append", "company_name"), ("contact_table_dedup", "row_count")],
+)
+def test_a_result_has_all_its_columns_even_without_input(site, job, added):
+    assert added in run(site, JOBS[job]).columns
+
+
 def test_converted_columns_are_reported(spark, small_dir, settings):
     site = Site(spark, str(small_dir), settings)
     run(site, schema_evolving_append)
