@@ -58,19 +58,23 @@ class Source:
         return one_per_key(rows, self.identity)
 
     def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        """Deal raw text out over the cores if it lies in too few small files to keep them busy.
-
-        Such a file is mostly one row group, which Spark cannot split. Large inputs are left be.
-        """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        sizes = self.raw_text and few_file_sizes(rows.sparkSession, self.path(data_dir), cores // 2)
-        if not sizes or sum(sizes) > cores // 2 * _ROW_GROUP_BYTES:
-            return rows
-        tasks = min(cores, sum(sizes) // _SMALLEST_TASK_BYTES)
-        if tasks <= 2 * len(sizes):
-            return rows
-        # A stream's later batches may be far larger than what is there now.
-        return rows.repartition(cores if rows.isStreaming else tasks)
+        return spread_small_files(rows, self.path(data_dir)) if self.raw_text else rows
+
+
+def spread_small_files(rows: DataFrame, path: str) -> DataFrame:
+    """Deal raw text out over the cores if it lies in too few small files to keep them busy.
+
+    Such a file is mostly one row group, which Spark cannot split. Large inputs are left be.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = few_file_sizes(rows.sparkSession, path, cores // 2)
+    if not sizes or sum(sizes) > cores // 2 * _ROW_GROUP_BYTES:
+        return rows
+    tasks = min(cores, sum(sizes) // _SMALLEST_TASK_BYTES)
+    if tasks <= 2 * len(sizes):
+        return rows
+    # A stream's later batches may be far larger than what is there now.
+    return rows.repartition(cores if rows.isStreaming else tasks)
 
 
 MESSAGE_LOG = """
