@@ -1,8 +1,8 @@
-"""Quality filtering by weak supervision (Ratner et al., "Data Programming", 2016).
+"""Quality filtering by weak supervision (Dawid and Skene, 1979; Ratner et al., 2016).
 
 Each rule votes good, votes bad or abstains. Expectation-maximisation estimates from their
-agreement how often each is right, without any labels, and a document is judged by its posterior
-probability of being good. So one failed rule no longer discards it, unless that rule is reliable.
+agreement how accurate each is on good and on bad documents, without any labels, and a document is
+judged by its posterior probability of being good. So a failed rule can be outvoted.
 
 Texts are measured once, with built-in Spark expressions and without a shuffle.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import first_match, let, record
+from claimlake.functions.expressions import first_match, let, record, translate
 from claimlake.llm.frames import stored, unwrapped, wrapped
 from claimlake.operators.frames import computed_once
 
@@ -25,10 +25,11 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 _SPACES = r"\x20\x09-\x0D"
-_START_ACCURACY = 0.8
-_START_WEIGHT = 5
+_VOTES = (GOOD, ABSTAIN, BAD)
 _MAX_ITERATIONS = 200
 
+Pattern = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class VotingRule:
@@ -48,9 +49,7 @@ RULES = (
     VotingRule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     VotingRule("vocabulary", bad="n_distinct_words < 2 * sqrt(n_words)"),
     VotingRule("repeated_phrases", bad="n_repeat_words > 0.4 * n_words"),
-    VotingRule(
-        "letters", bad="n_letters < 0.75 * word_chars", good="n_letters > 0.9 * word_chars"
-    ),
+    VotingRule("letters", bad="n_letters < 0.8 * word_chars", good="n_letters > 0.9 * word_chars"),
     VotingRule(
         "capitals",
         bad="n_capitals > 0.5 * n_letters",
@@ -64,44 +63,62 @@ RULES = (
 )
 
 
+@dataclass(frozen=True)
+class Accuracy:
+    """How likely a rule casts each vote on a good document, and on a bad one."""
+
+    on_good: Mapping[int, float]
+    on_bad: Mapping[int, float]
+
+    @property
+    def evidence(self) -> dict[int, float]:
+        """What each vote adds to the log odds that the document is good."""
+        return {vote: math.log(self.on_good[vote] / self.on_bad[vote]) for vote in _VOTES}
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each rule is right when it votes."""
+    """The log odds that a document is good before any vote, and the accuracy of each rule."""
 
     prior: float
-    accuracies: tuple[float, ...]
+    accuracies: tuple[Accuracy, ...]
 
-    def log_odds[V: (int, Column)](self, votes: Sequence[V]) -> float | Column:
-        """The evidence for "good", from plain votes or from columns of them."""
-        evidence = (vote * _logit(accuracy) for vote, accuracy in zip(votes, self.accuracies))
-        return sum(evidence, _logit(self.prior))
+    def posterior(self, votes: Sequence[int]) -> float:
+        evidence = (rule.evidence[vote] for vote, rule in zip(votes, self.accuracies))
+        return 1 / (1 + math.exp(-sum(evidence, self.prior)))
 
+    def posterior_column(self, votes: Sequence[Column]) -> Column:
+        evidence = (translate(vote, rule.evidence) for vote, rule in zip(votes, self.accuracies))
+        return 1 / (1 + F.exp(-sum(evidence, self.prior)))
 
-def _logit(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+
+def _vote_shares(weights: Mapping[Pattern, float], rule: int) -> dict[int, float]:
+    """The share of each vote of a rule, with one imagined document for each."""
+    total = sum(weights.values()) + len(_VOTES)
+    return {
+        vote: (1 + sum(weight for votes, weight in weights.items() if votes[rule] == vote)) / total
+        for vote in _VOTES
+    }
 
 
-def fit_label_model(patterns: Mapping[tuple[int, ...], int], rules: int) -> LabelModel:
+def fit_label_model(patterns: Mapping[Pattern, int], rules: int) -> LabelModel:
     """Run expectation-maximisation on the number of documents with each pattern of votes.
 
-    A few imagined votes keep the estimates away from 0 and 1. A rule that does worse than chance
-    is silenced rather than believed in reverse.
+    It starts from all-must-pass filtering. Documents that no rule votes against stay counted as
+    good, which keeps the fit from splitting a clean corpus into two harmless kinds.
     """
-    model = LabelModel(0.5, (_START_ACCURACY,) * rules)
+    beliefs = {votes: float(BAD not in votes) for votes in patterns}
     for _ in range(_MAX_ITERATIONS):
-        good = 0.0
-        right, cast = [_START_WEIGHT * _START_ACCURACY] * rules, [_START_WEIGHT] * rules
-        for votes, count in patterns.items():
-            posterior = 1 / (1 + math.exp(-model.log_odds(votes)))
-            good += count * posterior
-            for index, vote in enumerate(votes):
-                if vote != ABSTAIN:
-                    cast[index] += count
-                    right[index] += count * (posterior if vote == GOOD else 1 - posterior)
-        accuracies = tuple(max(hits / votes, 0.5) for hits, votes in zip(right, cast))
-        before, model = model, LabelModel((good + 1) / (sum(patterns.values()) + 2), accuracies)
-        if math.dist((before.prior, *before.accuracies), (model.prior, *accuracies)) < 1e-9:
+        good = {votes: count * beliefs[votes] for votes, count in patterns.items()}
+        bad = {votes: count - good[votes] for votes, count in patterns.items()}
+        model = LabelModel(
+            math.log((sum(good.values()) + 1) / (sum(bad.values()) + 1)),
+            tuple(Accuracy(_vote_shares(good, i), _vote_shares(bad, i)) for i in range(rules)),
+        )
+        doubted = {votes: model.posterior(votes) for votes in patterns if BAD in votes}
+        if all(abs(belief - beliefs[votes]) < 1e-9 for votes, belief in doubted.items()):
             break
+        beliefs |= doubted
     return model
 
 
@@ -175,7 +192,7 @@ def judge_quality(
     patterns = sorted(voted.groupBy("votes").count().collect())
     model = fit_label_model({tuple(votes): count for votes, count in patterns}, len(rules))
 
-    quality = 1 / (1 + F.exp(-model.log_odds([F.col("votes")[rule.name] for rule in rules])))
+    quality = model.posterior_column([F.col("votes")[rule.name] for rule in rules])
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
     kept = ~failed & (quality >= keep_from)
