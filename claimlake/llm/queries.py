@@ -32,6 +32,22 @@ PIECE_MODEL = "piece_bpe_32k.model"
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 
+# What ``archived_pages`` must read back, stated for DuckDB without any archive.
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, coalesce(html, '') AS payload FROM pages
+    ), ranked AS (
+        SELECT *, first(page_id) OVER same AS holder,
+            row_number() OVER same > 1 AND strlen(payload) >= 1000 AS is_revisit
+        FROM payloads
+        WINDOW same AS (PARTITION BY payload ORDER BY page_id DESC NULLS LAST)
+    )
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+        if(is_revisit, 'revisit', 'response') AS record_type,
+        if(is_revisit, holder, NULL) AS refers_to, true AS verified
+    FROM ranked
+"""
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
