@@ -6,6 +6,7 @@ shuffle: tasks measure each whole text, and the compiled rules run in the JVM.
 
 import string
 from collections import Counter
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,11 @@ _SYMBOLS = list(string.punctuation.encode().translate(None, _PROSE_MARKS + b"!?"
 
 
 class Statistics(NamedTuple):
-    """What the rules may ask about a text. Lengths and shares of characters count bytes."""
+    """What the rules may ask about a text.
+
+    Lengths and shares of characters count bytes. Words are told apart within each hundred, or
+    every long text would look repetitive.
+    """
 
     words: float
     word_length: float
@@ -51,7 +56,7 @@ def measure(text: bytes) -> Statistics:
     """The statistics of one UTF-8 text; all are 0 for a text without words."""
     words = text.split()
     lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
-    counts = Counter(words)
+    distinct_words = sum(len(set(hundred)) for hundred in batched(words, 100))
     trigrams = max(len(words) - 2, 0)
     distinct_trigrams = len(set(zip(words, words[1:], words[2:])))
     histogram = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
@@ -68,8 +73,8 @@ def measure(text: bytes) -> Statistics:
         symbol_share=shares[_SYMBOLS].sum(),
         punctuation_share=shares[list(_PROSE_MARKS)].sum(),
         exclamation_share=shares[list(b"!?")].sum(),
-        distinct_word_share=len(counts) / word_count,
-        top_word_share=max(counts.values(), default=0) / word_count,
+        distinct_word_share=distinct_words / word_count,
+        top_word_share=max(Counter(words).values(), default=0) / word_count,
         repeated_trigram_share=(trigrams - distinct_trigrams) / max(trigrams, 1),
         repeated_line_share=(len(lines) - len(set(lines))) / line_count,
         sentence_line_share=sum(line[-1] in b".!?" for line in lines) / line_count,

@@ -62,7 +62,7 @@ def test_statistics_of_a_small_text():
 
 
 def test_new_texts_are_told_apart_without_a_shuffle(spark, model):
-    texts = [*map(prose, range(200, 220)), *map(junk, range(200, 208))]
+    texts = [prose(199, 30_000), *map(prose, range(200, 219)), *map(junk, range(200, 208))]
     docs = with_clashes(texts_frame(spark, texts), "score", "statistics")
     kept = keep_good_quality(docs, model)
     assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
