@@ -116,3 +116,16 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule, effect:
     """The rows after a merge, each with its ``effect``; deleted ones stay to be counted."""
     pairs = paired(stored, incoming, rule.keys, with_new=rule.when_not_matched == "insert")
     return pairs.select(*named(merged_columns(pairs, rule, effect)))
+
+
+def replace_groups(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], effect: str
+) -> DataFrame:
+    """Let the incoming rows of each key take the place of all its stored ones.
+
+    An incoming row with nothing but its key leaves that key without rows.
+    """
+    replaced = incoming.select(*keys).distinct().withColumn(effect, F.lit("deleted"))
+    old = stored.join(replaced, list(keys), "left").fillna({effect: "kept"})
+    new = incoming.dropna(how="all", subset=incoming.drop(*keys).columns)
+    return stacked([old, new.withColumn(effect, F.lit("inserted"))])

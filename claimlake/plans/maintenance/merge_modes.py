@@ -20,7 +20,7 @@ from claimlake.site import Site
 from claimlake.sources.inputs import TASK_EVENTS
 from claimlake.sources.instalments import instalments
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import single_batch
+from claimlake.streaming.microbatch import fresh_batch
 
 MODE_COLUMNS = ("when_matched", "when_not_matched")
 ALL_MODES = tuple(product(WHEN_MATCHED, WHEN_NOT_MATCHED))
@@ -75,7 +75,7 @@ def keyed_merge_modes(
     )
     stored = site.table(ASSIGNMENTS)
     stored.write(history)
-    with single_batch(site, "keyed-merge-modes") as batch:
+    with fresh_batch(site, "keyed-merge-modes") as batch:
         merged = batch.cache(merge_each_way(stored.read(), rest, keys, preserve, modes))
         batch.emit(MERGED_ASSIGNMENTS, merged.where(~F.col("effect").isin("deleted", "ignored")))
         batch.tally(MERGE_EFFECTS, merged, [*MODE_COLUMNS, "effect"])

@@ -1,22 +1,29 @@
 """One deployment: where its inputs land and where its tables live."""
 
 import copy
+import json
 import uuid
 from collections.abc import Callable
-from typing import Self
+from dataclasses import is_dataclass
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.functions.conditions import ConfigError
 from claimlake.session import shared_folder
 from claimlake.settings import DEFAULTS, Settings
-from claimlake.sources.files import NoteFolder, bytes_at
+from claimlake.sources.files import NoteFolder, files_digest
 from claimlake.sources.inputs import SOURCES, Source
 from claimlake.sources.tables import BatchId, Table, TableSpec
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
+def _described(value: Any) -> Any:
+    """A parameter in a form that JSON can hold and that is the same in every process."""
+    return vars(value) if is_dataclass(value) else getattr(value, "__qualname__", str(value))
+
+
 class Site:
     """Binds declared inputs and tables to the folders of one run."""
 
@@ -54,20 +61,23 @@ class Site:
         table = self.table(spec)
         return table.read() if table.exists() else derive()
 
-    def backfill(self, job: str, part: int = 0) -> BatchId:
+    def backfill(self, job: str, part: int = 0, **parameters: Any) -> BatchId:
         """The batch under which a job loads the whole data folder, or a part of it.
 
         Run again on the same lake, the job completes the tables that it missed and repeats no
-        rows. It would pass over new input just the same, so that is refused.
+        rows. It would pass over other files or ``parameters`` just the same, so those are refused.
         """
         if self.settings.lake_dir:
             loaded = NoteFolder(self.spark, f"{self.lake_dir}/backfills")
-            size = [bytes_at(self.spark, source.path(self.data_dir)) for source in SOURCES]
+            identity = {
+                "input": files_digest(self.spark, (each.path(self.data_dir) for each in SOURCES)),
+                "parameters": json.dumps([self.settings.cutover, parameters], default=_described),
+            }
             if not loaded.has(job):
-                loaded.add(job, size)
-            if loaded.read(job) != size:
+                loaded.add(job, identity)
+            if changed := [name for name, then in loaded.read(job).items() if identity[name] != then]:
                 raise ConfigError(
-                    f"{job} has loaded other input into {self.lake_dir}. "
+                    f"{job} has filled {self.lake_dir} from other {' and '.join(changed)}. "
                     "Give it a new lake, or use workers for input that keeps growing."
                 )
         return BatchId(job, part)

@@ -2,9 +2,11 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _path(spark: SparkSession, path: str) -> Any:
@@ -29,10 +31,19 @@ def few_file_sizes(spark: SparkSession, path: str, most: int) -> list[int] | Non
     return sizes
 
 
-def bytes_at(spark: SparkSession, path: str) -> int:
-    """The size of a file or of all files below a folder; 0 if there is neither."""
-    files, place = _file_system(spark, path), _path(spark, path)
-    return files.getContentSummary(place).getLength() if files.exists(place) else 0
+def size_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes in all files below a folder, and the number of those files."""
+    summary = _file_system(spark, path).getContentSummary(_path(spark, path))
+    return summary.getLength(), summary.getFileCount()
+
+
+def files_digest(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A number that changes when a file at one of the paths comes, goes or is written again."""
+    present = [path for path in paths if _file_system(spark, path).exists(_path(spark, path))]
+    if not present:
+        return None
+    files = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 class NewFolder:

@@ -5,35 +5,43 @@ Spark writes every change into a new folder under ``data/``. A numbered note und
 at all, and a writer that dies leaves only unnamed files behind. No stored row is ever
 overwritten or removed from disk. Writers in one application take turns; two applications must not
 write to the same table.
+
+Notes name folders, never files. A table that is changed by key is cut into buckets by a hash of
+that key, more of them as it grows, and a change swaps only the buckets that it touches.
 """
 
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from itertools import takewhile
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 from weakref import WeakValueDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.functions.json_text import WRITE_OPTIONS
 from claimlake.operators.conform import align, widened
 from claimlake.operators.frames import cached
-from claimlake.operators.merge import MergeRule, merge_rows
-from claimlake.sources.files import NewFolder, NoteFolder, few_file_sizes
+from claimlake.operators.merge import MergeRule, merge_rows, replace_groups
+from claimlake.sources.files import NewFolder, NoteFolder, size_of
 
-# Files and folders of a table, relative to its ``data`` folder.
+# Folders of a table, relative to its ``data`` folder: whole writes, or single buckets of them.
 Paths = Sequence[str]
 
-# Files below this size are worth merging, and cheaper to rewrite than to search for keys.
+# Files below this size are worth merging.
 SMALL_FILE_BYTES = 32 * 2**20
+# Buckets are split when they outgrow this size, until there are too many of them.
+BUCKET_BYTES = 256 * 2**20
+MAX_BUCKETS = 2**14
 
 _EFFECT = "_effect"
+_BUCKET = "key_bucket"
+_COMPACTED = "-compacted-"
 _FORMAT_OPTIONS = {"parquet": {}, "json": WRITE_OPTIONS}
-_FEW_FILES = 16
 
 _turns: WeakValueDictionary[str, Any] = WeakValueDictionary()
 _turns_guard = threading.Lock()
@@ -43,8 +51,8 @@ _turns_guard = threading.Lock()
 class TableSpec:
     """A table's name and layout, and how a batch is written to it.
 
-    Batches are appended, unless a ``merge`` rule is given or each batch is a ``snapshot`` that
-    replaces the one before it.
+    Batches are appended, unless a ``merge`` rule is given, each batch is a ``snapshot`` that
+    replaces the one before it, or it replaces just the groups of rows that it has ``replace_by``.
     """
 
     name: str
@@ -52,6 +60,7 @@ class TableSpec:
     merge: MergeRule | None = None
     snapshot: bool = False
     format: str = "parquet"
+    replace_by: tuple[str, ...] = ()
 
 
 class BatchId(NamedTuple):
@@ -69,6 +78,20 @@ class Written(NamedTuple):
     deleted: int = 0
 
 
+class _Layout(NamedTuple):
+    """By which columns a table is cut into how many buckets."""
+
+    keys: tuple[str, ...] = ()
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
+
+
+def _bucket_of(path: str) -> int:
+    return int(path.partition(f"/{_BUCKET}=")[2] or 0)
+
+
 @dataclass(frozen=True)
 class _Version:
     """One note: the table's paths, each writer's last batch, and the folder an append added."""
@@ -78,6 +101,12 @@ class _Version:
     paths: Paths = ()
     last_batches: Mapping[str, int] = field(default_factory=dict)
     appended: str | None = None
+    bucket_keys: Sequence[str] = ()
+    buckets: int = 1
+
+    @property
+    def layout(self) -> _Layout:
+        return _Layout(tuple(self.bucket_keys), self.buckets)
 
     @property
     def columns(self) -> StructType:
@@ -93,7 +122,9 @@ class _Change(NamedTuple):
     rows: DataFrame
     schema: StructType
     kept_paths: Paths
+    layout: _Layout = _Layout()
     is_append: bool = False
+    is_compaction: bool = False
 
 
 def _with_effect(rows: DataFrame, effect: str) -> DataFrame:
@@ -137,6 +168,8 @@ class Table:
         """Write a batch in the way that the table's spec declares."""
         if self.spec.merge:
             return self.merge(rows, self.spec.merge, batch)
+        if keys := self.spec.replace_by:
+            return self._by_key(rows, keys, partial(replace_groups, keys=keys, effect=_EFFECT), batch)
         return self.replace(rows, batch) if self.spec.snapshot else self.append(rows, batch)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> Written:
@@ -144,7 +177,7 @@ class Table:
 
         def change(current: _Version) -> _Change:
             added = _with_effect(align(rows, current.columns), "inserted")
-            return _Change(added, current.columns, current.paths, is_append=True)
+            return _Change(added, current.columns, current.paths, current.layout, is_append=True)
 
         return self._apply(change, batch)
 
@@ -157,31 +190,31 @@ class Table:
         return self._apply(lambda _: _replacement(transform(self.read())), None)
 
     def merge(self, rows: DataFrame, rule: MergeRule, batch: BatchId | None = None) -> Written:
-        """Merge rows by key. Of a large table, only files with one of the keys are rewritten."""
+        """Merge rows by key, rewriting only the buckets that hold one of their keys."""
+        combine = partial(merge_rows, rule=rule, effect=_EFFECT)
+        return self._by_key(rows, rule.keys, combine, batch, rule.when_not_matched == "insert")
 
-        def change(current: _Version) -> _Change:
-            incoming = align(rows, current.columns)
-            if not current.paths and rule.when_not_matched == "insert":
-                return _Change(_with_effect(incoming, "inserted"), current.columns, ())
-            incoming = cleanup.enter_context(cached(incoming))
-            touched, untouched = self._split_by_keys(current, incoming.select(*rule.keys))
-            stored = self._rows(current.columns or incoming.schema, touched)
-            return _Change(merge_rows(stored, incoming, rule, _EFFECT), current.columns, untouched)
+    def compact(self) -> None:
+        """Merge the small files that were written since the last time.
 
-        with ExitStack() as cleanup:
-            return self._apply(change, batch)
+        What an earlier compaction made is only taken along while all of it is small.
+        """
 
-    def compact(self) -> None:
-        """Merge the many small files that a stream leaves; large files stay as they are."""
+        def is_small(path: str) -> bool:
+            size, files = size_of(self.spark, f"{self._data}/{path}")
+            return size < SMALL_FILE_BYTES * (1 if _COMPACTED in path else files)
 
-        def change(current: _Version) -> _Change:
-            is_small = F.col("_file.file_size") < SMALL_FILE_BYTES
-            small, large = self._split(current, lambda stored: stored.where(is_small))
-            rows = _with_effect(self._rows(current.columns, small), "kept")
-            return _Change(rows.hint("rebalance"), current.columns, large)
+        def change(current: _Version) -> _Change | None:
+            newest_first = current.paths[::-1]
+            fresh = len(list(takewhile(lambda path: _COMPACTED not in path, newest_first)))
+            small = set(filter(is_small, newest_first[: fresh + 1] if current.buckets == 1 else ()))
+            if len(small) < 2:
+                return None
+            rows = _with_effect(self._rows(current.columns, list(small)), "kept").hint("rebalance")
+            large = [path for path in current.paths if path not in small]
+            return _Change(rows, current.columns, large, current.layout, is_compaction=True)
 
-        if self._current().paths:
-            self._apply(change, None)
+        self._apply(change, None)
 
     def follow(self, appends_per_batch: int | None = None) -> DataFrame:
         """A stream with one row per version. ``read_appended`` gives the rows behind them."""
@@ -212,58 +245,60 @@ class Table:
             known, missing = (middle, missing) if self._has_version(middle) else (known, middle)
         return self._version(known)
 
-    def _scan(self, schema: StructType, paths: Paths) -> DataFrame:
+    def _rows(self, schema: StructType, paths: Paths) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         reader = self.spark.read.format(self.spec.format).schema(schema)
-        return reader.load([f"{self._data}/{path}" for path in paths], basePath=self._data)
+        folders = [f"{self._data}/{path}" for path in paths]
+        return reader.load(folders, basePath=self._data).select(*schema.names)
+
+    def _layout_for(self, version: _Version, keys: Sequence[str]) -> _Layout:
+        """Buckets by some keys that suit the table's size, as judged by one of its buckets."""
+        sample = [path for path in version.paths if _bucket_of(path) == _bucket_of(version.paths[0])]
+        size = sum(size_of(self.spark, f"{self._data}/{path}")[0] for path in sample)
+        doublings = (size // BUCKET_BYTES).bit_length()
+        return _Layout(tuple(keys), min(version.buckets << doublings, MAX_BUCKETS))
+
+    def _by_key(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: BatchId | None,
+        inserts_new_keys: bool = False,
+    ) -> Written:
+        """Swap the buckets of some rows for what ``combine`` makes of those and the rows."""
+
+        def change(current: _Version) -> _Change | None:
+            incoming = align(rows, current.columns)
+            if not current.paths and inserts_new_keys:
+                return _Change(_with_effect(incoming, "inserted"), current.columns, ())
+            incoming = cleanup.enter_context(cached(incoming))
+            layout = self._layout_for(current, keys)
+            touched = set(incoming.agg(F.collect_set(layout.bucket())).first()[0])
+            if current.number and not touched:
+                return None
+            keeps = layout == current.layout
+            kept = [path for path in current.paths if keeps and _bucket_of(path) not in touched]
+            swapped = sorted(set(current.paths) - set(kept))
+            stored = self._rows(current.columns or incoming.schema, swapped)
+            return _Change(combine(stored, incoming), current.columns, kept, layout)
 
-    def _rows(self, schema: StructType, paths: Paths) -> DataFrame:
-        if paths:
-            return self._scan(schema, paths).select(*schema.names)
-        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-
-    def _split_by_keys(self, version: _Version, keys: DataFrame) -> tuple[Paths, Paths]:
-        """The paths to rewrite for some keys, and the rest. A tiny table is not worth searching."""
-        if len(version.paths) <= 1 and all(map(self._is_tiny, version.paths)):
-            return version.paths, []
-        return self._split(version, lambda stored: stored.join(keys, keys.columns, "left_semi"))
-
-    def _is_tiny(self, path: str) -> bool:
-        sizes = few_file_sizes(self.spark, f"{self._data}/{path}", _FEW_FILES)
-        return sizes is not None and sum(sizes) < SMALL_FILE_BYTES
-
-    def _split(
-        self, version: _Version, choose: Callable[[DataFrame], DataFrame]
-    ) -> tuple[Paths, Paths]:
-        """The files that hold one of the chosen rows, and the paths that make up the rest."""
-
-        def relative(uri: str) -> str:
-            return "write=" + unquote(uri).rpartition("/data/write=")[2]
-
-        def folder(path: str) -> str:
-            return path.partition("/")[0]
-
-        stored = self._scan(version.columns, version.paths)
-        files = choose(stored.withColumn("_file", F.col("_metadata"))).select("_file.file_path")
-        chosen = {relative(uri) for (uri,) in files.distinct().collect()}
-        opened = set(map(folder, chosen))
-        siblings = {path for path in map(relative, stored.inputFiles()) if folder(path) in opened}
-        whole = [path for path in version.paths if folder(path) not in opened]
-        return sorted(chosen), [*whole, *sorted(siblings - chosen)]
-
-    def _apply(self, plan: Callable[[_Version], _Change], batch: BatchId | None) -> Written:
+        with ExitStack() as cleanup:
+            return self._apply(change, batch)
+
+    def _apply(self, plan: Callable[[_Version], _Change | None], batch: BatchId | None) -> Written:
         """Plan a change against the current version, write it, and name the result a version."""
         with self._turn:
             current = self._current()
-            if current.holds(batch):
+            if current.holds(batch) or (change := plan(current)) is None:
                 return Written()
-            change, number = plan(current), current.number + 1
-            folder = NewFolder(self.spark, self._data, prefix=f"write=v{number}-")
-            counts = self._save(change.rows, folder.path)
-            written = Written(*(counts[effect] for effect in Written._fields))
-            has_rows = written.inserted + written.updated + counts["kept"] > 0
-            if not has_rows:
+            number, mark = current.number + 1, _COMPACTED if change.is_compaction else "-"
+            folder = NewFolder(self.spark, self._data, prefix=f"write=v{number}{mark}")
+            written, added = self._save(change, folder)
+            if not added:
                 folder.discard()
-            paths = [*change.kept_paths, folder.name] if has_rows else list(change.kept_paths)
+            paths = [*change.kept_paths, *added]
             schema = widened(change.schema, change.rows.drop(_EFFECT).schema)
             # An empty batch changes nothing, but an empty replacement still brings its columns.
             swaps_columns = not change.schema and schema.names != current.columns.names
@@ -274,20 +309,29 @@ class Table:
                 schema=schema.toNullable().jsonValue(),
                 paths=paths,
                 last_batches={**current.last_batches, **dict([batch] if batch else [])},
-                appended=folder.name if change.is_append and has_rows else None,
+                appended=folder.name if change.is_append and added else None,
+                bucket_keys=change.layout.keys,
+                buckets=change.layout.buckets,
             )
             self._notes.add(f"{number:012d}", asdict(version))
             return written
 
-    def _save(self, changes: DataFrame, path: str) -> dict[str, int]:
-        """Write all rows that are not deleted, counting the effects on the way."""
-        effects = (*Written._fields, "kept")
-        if self.spec.partition_by:
-            # Few files per partition, while a partition that is too large for one task is split.
-            changes = changes.hint("rebalance", *self.spec.partition_by)
-        counted = Observation()
-        counts = (F.count_if(F.col(_EFFECT) == effect).alias(effect) for effect in effects)
-        rows = changes.observe(counted, *counts).where(F.col(_EFFECT) != "deleted").drop(_EFFECT)
-        writer = rows.write.format(self.spec.format).options(**_FORMAT_OPTIONS[self.spec.format])
-        writer.partitionBy(*self.spec.partition_by).save(path)
-        return counted.get
+    def _save(self, change: _Change, folder: NewFolder) -> tuple[Written, Paths]:
+        """Write all rows that are not deleted; give the counted effects and the filled paths."""
+        is_bucketed, stays = change.layout.buckets > 1, F.col(_EFFECT) != "deleted"
+        rows = change.rows.withColumn(_BUCKET, change.layout.bucket())
+        folders = (_BUCKET, *self.spec.partition_by) if is_bucketed else self.spec.partition_by
+        if folders:
+            # Few files per folder, while a folder that is too large for one task is split.
+            rows = rows.hint("rebalance", *folders)
+        seen = Observation()
+        counts = (F.count_if(F.col(_EFFECT) == effect).alias(effect) for effect in Written._fields)
+        filled = F.collect_set(F.when(stays, F.col(_BUCKET))).alias("buckets")
+        rows = rows.observe(seen, *counts, filled).where(stays).drop(_EFFECT)
+        writer = (rows if is_bucketed else rows.drop(_BUCKET)).write.partitionBy(*folders)
+        writer.save(folder.path, self.spec.format, **_FORMAT_OPTIONS[self.spec.format])
+        paths = [
+            f"{folder.name}/{_BUCKET}={bucket}" if is_bucketed else folder.name
+            for bucket in sorted(seen.get["buckets"])
+        ]
+        return Written(*(seen.get[effect] for effect in Written._fields)), paths

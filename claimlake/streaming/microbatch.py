@@ -1,11 +1,12 @@
 """What a worker can do while it handles one micro-batch."""
 
+import time
 import uuid
 from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime
 from functools import cached_property
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +57,24 @@ class MicroBatch:
 
     @cached_property
     def now(self) -> datetime:
-        """The time at which this batch was first handled."""
+        """The time at which this batch was first handled. It never runs backwards."""
         clock, name = self._notes("clock"), str(self.id.number)
         if not clock.has(name):
-            clock.add(name, self.site.settings.now().isoformat())
+            now = self.site.settings.now()
+            clock.add(name, max(now, self.previous_now or now).isoformat())
         return datetime.fromisoformat(clock.read(name))
 
+    @cached_property
+    def previous_now(self) -> datetime | None:
+        """The ``now`` of the batch before this one, if that has asked for it."""
+        clock, name = self._notes("clock"), str(self.id.number - 1)
+        return datetime.fromisoformat(clock.read(name)) if clock.has(name) else None
+
+    @property
+    def tidies_up(self) -> bool:
+        """Whether it is this batch's turn to clear away what its predecessors have left."""
+        return (self.id.number + 1) % self.site.settings.compact_every == 0
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several outputs share, and keep them until the batch ends.
 
@@ -73,9 +86,9 @@ class MicroBatch:
         """One of the worker's tables as the batch before left it; ``None`` at the start."""
         return self.site.table(spec).read_before(self.id)
 
-    def private_table(self, name: str) -> TableSpec:
+    def private_table(self, name: str, *partition_by: str) -> TableSpec:
         """An append-only table that belongs to this worker alone."""
-        return TableSpec(f"by_worker/{self.id.writer}/{name}")
+        return TableSpec(f"by_worker/{self.id.writer}/{name}", partition_by)
 
     def emit(self, spec: TableSpec, rows: DataFrame) -> None:
         earlier = self._outputs.get(spec)
@@ -98,7 +111,7 @@ class MicroBatch:
         try:
             table = self.site.table(spec)
             written = table.write(self._outputs[spec], self.id)
-            if (self.id.number + 1) % self.site.settings.compact_every == 0:
+            if self.tidies_up:
                 table.compact()
         except Exception as error:
             return error
@@ -114,6 +127,11 @@ class MicroBatch:
         return NoteFolder(self.site.spark, f"{worker_folder(self.site, self.id.writer)}/{name}")
 
 
-def single_batch(site: Site, job: str) -> MicroBatch:
-    """The one batch of a job that handles a whole data folder at once."""
-    return MicroBatch(site, site.backfill(job))
+def single_batch(site: Site, job: str, **parameters: Any) -> MicroBatch:
+    """The one batch of a job that adds a whole data folder to its tables."""
+    return MicroBatch(site, site.backfill(job, **parameters))
+
+
+def fresh_batch(site: Site, job: str) -> MicroBatch:
+    """A new batch on every run, for a job whose writes can be repeated without harm."""
+    return MicroBatch(site, BatchId(job, time.time_ns()))

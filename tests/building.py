@@ -1,5 +1,6 @@
 """Building small frames and input files from Python values."""
 
+import inspect
 import itertools
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -125,3 +126,10 @@ def received(messages: DataFrame) -> list[dict[str, Any]]:
 def at_time(site: Site, now: datetime | None) -> Site:
     """The same site with another clock."""
     return Site(site.spark, site.data_dir, replace(site.settings, run_time=now))
+
+
+def run(site: Site, job: Callable[..., DataFrame], **options: Any) -> DataFrame:
+    """Run a job on a site's inputs and, if it stores anything, in the site's lake."""
+    if "settings" in inspect.signature(job).parameters:
+        options["settings"] = site.settings
+    return job(site.spark, site.data_dir, **options)

@@ -46,6 +46,8 @@ def many_tasks(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder with one set of input tables per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

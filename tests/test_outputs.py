@@ -2,12 +2,10 @@
 
 import json
 import re
-from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.catalog import JOBS
@@ -38,14 +36,21 @@ from claimlake.sources.inputs import (
     TRANSFER_ATTEMPTS,
 )
 from claimlake.sources.tables import TableSpec
-from tests.building import START, after, attempt, estimate, frame, land, message, received, response
+from tests.building import (
+    START,
+    after,
+    attempt,
+    estimate,
+    frame,
+    land,
+    message,
+    received,
+    response,
+    run,
+)
 from tests.comparing import assert_same_rows, opened, plan_of, rows_of, tuples
 
 
-def run(site: Site, job: Callable[..., DataFrame], **options) -> DataFrame:
-    return job(site.spark, site.data_dir, site.settings, **options)
-
-
 def test_the_event_table_is_laid_out_by_date_and_bad_times_are_set_aside(site):
     fractional = message({"utcDateTime": "2024-01-10T00:00:00.5Z"}, source="edge")
     land(

@@ -60,13 +60,30 @@ def test_a_merge_keeps_stored_columns_and_adds_new_ones(spark, table):
         ]
 
 
-def test_a_merge_rewrites_only_files_that_hold_its_keys(spark, table):
-    table.append(spark.range(10, 50, numPartitions=4))
+def test_a_merge_rewrites_only_the_buckets_that_hold_its_keys(spark, table, monkeypatch):
+    table.append(spark.range(10, 5010, numPartitions=4))
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "BUCKET_BYTES", 4000)
+        table.merge(frame(spark, COLUMNS, [(9, "new", 5)]), UPSERT)
     before = set(table.read().inputFiles())
-    table.merge(frame(spark, COLUMNS, [(25, "changed", 5)]), UPSERT)
+    assert len(before) == 8
+
+    assert table.merge(frame(spark, COLUMNS, [(25, "changed", 5)]), UPSERT) == Written(updated=1)
     assert len(before - set(table.read().inputFiles())) == 1
-    assert table.read().count() == 43
+    table.append(frame(spark, "id int", [(7,)]))
+    assert table.merge(frame(spark, COLUMNS, [(7, "later", 5)]), UPSERT) == Written(updated=1)
+    by_name = MergeRule(("name",), when_matched="delete")
+    assert table.merge(frame(spark, "name string", [("new",)]), by_name) == Written(deleted=1)
+    assert table.read().count() == 5004
     assert tuples(table.read().where("id = 25")) == [(25, "changed", None)]
+    assert not any("parquet" in note.read_text() for note in Path(table.path).glob("*/[0-9]*.json"))
+
+
+def test_a_batch_replaces_whole_groups_and_leaves_the_others(spark, site):
+    table = site.table(TableSpec("groups", replace_by=("id",)))
+    table.write(frame(spark, COLUMNS, [(1, "a", 0), (1, "b", 0), (2, "c", 0), (3, "d", 0)]))
+    table.write(frame(spark, COLUMNS, [(1, "e", 1), (2, None, None)]))
+    assert tuples(table.read()) == [(1, "e", 1), (3, "d", 0)]
 
 
 @pytest.mark.parametrize(
@@ -140,6 +157,8 @@ def test_compaction_merges_small_files_and_leaves_large_ones(spark, table, monke
     files = set(table.read().inputFiles())
     assert large < files and len(files) == 2
     assert table.read().count() == len(STORED) + 50_010
+    table.compact()
+    assert set(table.read().inputFiles()) == files
 
 
 def test_partition_values_read_back_unchanged(spark, site):
