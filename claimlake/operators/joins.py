@@ -9,26 +9,30 @@ from claimlake.functions.expressions import all_of, named
 from claimlake.operators.frames import stacked
 from claimlake.operators.ordered import with_preceding
 
-# The most keys that are ever broadcast on purpose: about 20 MB of hashes or ids.
-BROADCAST_KEYS = 200_000
+# The most that is ever broadcast on purpose.
+BROADCAST_BYTES = 32 * 2**20
 
+_HASH_BYTES = 32
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for broadcast, unless they are too many and must be shuffled."""
-    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark rows of ``size`` bytes for broadcast, unless that is too much and they must shuffle."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def narrowed(table: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
-    """At least those rows of a large table that have one of the keys.
+    """At least those rows of a large table that have one of the keys, and hardly any others.
 
-    A micro-batch needs few rows of what it looks things up in, so the others are dropped at
-    the scan, before they are parsed or shuffled. For many keys that would take a shuffle and
-    save little, and the table stays whole. ``keys`` should be cached, and is counted unless
-    its ``count`` is given.
+    A micro-batch needs few rows of what it looks things up in, so the others are dropped before
+    they are parsed. The join is on hashes of the distinct keys, whose size is known whatever the
+    keys hold. ``keys`` should be cached; a small ``count`` of its rows saves counting them.
     """
-    if (keys.count() if count is None else count) > BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    digest = F.xxhash64(*keys.columns)
+    wanted = keys.distinct().select(digest.alias("_wanted"))
+    if count is None or count * _HASH_BYTES > BROADCAST_BYTES:
+        count = wanted.count()
+    wanted = broadcast_if_small(wanted, count * _HASH_BYTES)
+    return table.join(wanted, digest == F.col("_wanted"), "left_semi")
 
 
 def lookup(

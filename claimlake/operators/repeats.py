@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import first_match, floor_div, record
+from claimlake.functions.expressions import first_match, floor_div, or_zero, record
 from claimlake.functions.times import MICROS
-from claimlake.operators.frames import checkpointed_with, stacked
-from claimlake.operators.joins import broadcast_if_few, lookup
-from claimlake.operators.keyed import first_per_key, top_per_key
+from claimlake.operators.frames import checkpointed, checkpointed_with, stacked
+from claimlake.operators.joins import broadcast_if_small, lookup
+from claimlake.operators.keyed import one_per_key, top_per_key
 
 ROWS_PER_PERIOD = 512
+SLOTS_PER_PERIOD = 64
+
+_MARK_BYTES = 80
 
 
 def drop_repeats(
@@ -24,65 +27,77 @@ def drop_repeats(
     """Keep a row unless a kept row of its key is less than the horizon older.
 
     Dropped rows do not extend the memory, so each decision rests on the one before it. ``order``
-    starts with the row's time and identifies the row; ``key`` is never null. ``rows`` is read
-    more than once and should be cached or checkpointed.
+    starts with the row's time and identifies the row; ``key`` is never null. ``rows`` is read a
+    fixed number of times and should be cached or checkpointed.
 
-    One aggregation finds each key's first row, which settles every key that does not recur
-    beyond the horizon. The few others are followed in further passes, nearly always just one,
-    in which no task gathers more than ``rows_per_period`` rows of a key per horizon.
+    Decisions are made on keys and positions alone. One aggregation settles every key that does
+    not recur beyond the horizon, and only the positions of the few others are followed further.
     """
-    horizon, at = horizon_seconds * MICROS, F.unix_micros(order[0])
+    horizon, mark = horizon_seconds * MICROS, record(*order, _at=F.unix_micros(order[0]))
+    marks = rows.select(key, mark.alias("mark"))
+    spans = marks.groupBy(key).agg(
+        F.array(F.min("mark")).alias("_kept"),
+        F.max("mark._at").alias("_last_at"),
+        (F.min("mark._at") + horizon).alias("_open_at"),
+        F.count("*").alias("_rows"),
+    )
     recurs = F.col("_last_at") >= F.col("_open_at")
-    firsts = first_per_key(rows, [key], order, _last_at=F.max(at), _open_at=F.min(at) + horizon)
-    found, counts = checkpointed_with(firsts, unsettled=F.count_if(recurs))
-    kept = found.select(*rows.columns)
-    if not counts["unsettled"]:
-        return kept
-
-    marks = rows.select(key, record(*order, _at=at).alias("mark"))
-    later, later_count = [], 0
+    size = or_zero(F.sum(F.size("_kept") * (F.octet_length(key).cast("bigint") + _MARK_BYTES)))
+    measures = {"unsettled": F.count_if(recurs), "size": size}
+    found, counts = checkpointed_with(spans.where("_rows > 1"), **measures)
+    repeated = broadcast_if_small(found.select(key), counts["size"])
+    passes, kept_size = [found], counts["size"]
+
     while counts["unsettled"]:
         unsettled = found.where(recurs).select(key, "_last_at", "_open_at")
-        pending = lookup(marks, broadcast_if_few(unsettled, counts["unsettled"]), [key], "inner")
-        found, counts = checkpointed_with(
-            _follow(pending, key, horizon, rows_per_period),
-            unsettled=F.count_if(recurs),
-            kept=F.sum(F.size("kept")),
-        )
-        later.append(found.select(F.inline("kept")).select(*order))
-        later_count += counts["kept"]
-    positions = broadcast_if_few(stacked(later), later_count)
-    return kept.unionByName(rows.join(positions, list(order), "left_semi"))
+        own = lookup(marks, broadcast_if_small(unsettled, counts["size"]), [key], "inner")
+        ahead = own.where("mark._at >= _open_at")
+        instants = ahead.groupBy(*unsettled.columns, "mark._at").agg(F.min("mark").alias("mark"))
+        pending = checkpointed(instants.drop("_at"))
+        walked = _follow(pending, key, horizon, rows_per_period)
+        found, counts = checkpointed_with(walked, **measures)
+        marks = pending.select(key, "mark")
+        passes.append(found)
+        kept_size += counts["size"]
+
+    position = [key, *order]
+    kept = stacked(each.select(key, F.inline("_kept")) for each in passes).select(*position)
+    chosen = lookup(rows, broadcast_if_small(kept, kept_size), position, "left_semi")
+    return lookup(rows, repeated, [key], "left_anti").unionByName(one_per_key(chosen, position))
 
 
 def _follow(marks: DataFrame, key: str, horizon: int, rows_per_period: int) -> DataFrame:
-    """Find the next ``kept`` marks of each key, at least one, from ``_open_at`` on.
+    """Find the next ``_kept`` marks of each key, at least one, from ``_open_at`` on.
 
-    Time is cut into periods of one horizon that start at ``_open_at``. The busier a key is, the
-    closer its kept rows lie to the start of their periods, so the first rows of each period
-    are all that is gathered. The walk halts where it would need a row beyond those, and the
-    next pass starts afresh from there.
+    Time is cut into periods of one horizon that start at ``_open_at``, and those into slots. The
+    next kept row of a busy key lies near the start of a period, and that of a bursty key at the
+    start of a slot. So only those rows are gathered, along with the last of each slot. If the
+    walk comes to such a last row, it may have missed one before it, and leaves the rest to
+    another pass.
     """
     waited = F.col("mark._at") - F.col("_open_at")
-    period_end = F.col("_open_at") + (floor_div(waited, horizon) + 1) * horizon
-    pending = marks.where(waited >= 0).withColumn("period_end", period_end)
-    heads = top_per_key(pending, [key, "period_end"], ["mark"], rows_per_period, rank="place")
-    gathered = heads.groupBy(key, "_last_at").agg(
-        F.sort_array(F.collect_list(F.struct("mark", "place", "period_end"))).alias("heads")
+    slot = floor_div(F.pmod(waited, F.lit(horizon)) * SLOTS_PER_PERIOD, horizon)
+    placed = marks.withColumns({"period": floor_div(waited, horizon), "slot": slot})
+
+    def sighting(mark: Column | str, doubtful: bool) -> Column:
+        return record(mark=mark, doubtful=F.lit(doubtful))
+
+    heads = top_per_key(placed, [key, "period"], ["mark"], rows_per_period, rank="place")
+    ends = F.array(sighting(F.min("mark"), False), sighting(F.max("mark"), True))
+    slots = placed.groupBy(key, "_last_at", "period", "slot").agg(F.explode(ends).alias("seen"))
+    sightings = stacked([heads.withColumn("seen", sighting("mark", False)), slots])
+    gathered = sightings.groupBy(key, "_last_at").agg(
+        F.sort_array(F.collect_set("seen")).alias("seen")
     )
 
-    def step(walk: Column, head: Column) -> Column:
-        mark = head["mark"]
+    def step(walk: Column, seen: Column) -> Column:
+        mark = seen["mark"]
         taken = record(kept=F.array_append(walk["kept"], mark), open_at=mark["_at"] + horizon)
         halted = record(kept=walk["kept"], open_at=F.lit(None).cast("bigint"))
-        may_miss_rows = (head["place"] == rows_per_period) & (walk["open_at"] < head["period_end"])
-        return first_match(
-            (mark["_at"] >= walk["open_at"], taken), (may_miss_rows, halted), default=walk
-        )
+        is_open = mark["_at"] >= walk["open_at"]
+        return first_match((is_open & seen["doubtful"], halted), (is_open, taken), default=walk)
 
-    first = F.get("heads", 0)["mark"]
+    first = F.get("seen", 0)["mark"]
     start = record(kept=F.array(first), open_at=first["_at"] + horizon)
-    walked = gathered.select(
-        key, "_last_at", F.aggregate("heads", start, step)["kept"].alias("kept")
-    )
-    return walked.withColumn("_open_at", F.element_at("kept", -1)["_at"] + horizon)
+    walked = gathered.withColumn("_kept", F.aggregate("seen", start, step)["kept"]).drop("seen")
+    return walked.withColumn("_open_at", F.element_at("_kept", -1)["_at"] + horizon)

@@ -7,15 +7,19 @@ one task. A table has none of these limits, and Parquet statistics skip most of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions.expressions import floor_div, is_true
 from claimlake.functions.times import MICROS
 from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.keyed import one_per_key
 from claimlake.operators.repeats import drop_repeats
+from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch
 
+_HORIZONS_PER_FOLDER = 16
+
 
 def first_deliveries(batch: MicroBatch, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row for each record that this worker has not seen, however late a copy comes.
@@ -37,22 +41,63 @@ def first_deliveries(batch: MicroBatch, rows: DataFrame, identity: Sequence[str]
     return fresh
 
 
+def _unblocked(rows: DataFrame, kept: DataFrame, key: str, at: Column, horizon: int) -> DataFrame:
+    """The rows that do not lie within the horizon after a ``kept_at`` of their key.
+
+    With time cut into periods of one horizon, a kept row blocks the end of its own period and
+    the start of the next. So two times per key and period say all that is blocked.
+    """
+    start, end = F.col("kept_at"), F.col("kept_at") + horizon
+    edges = kept.select(key, start, F.explode(F.array(start, end)).alias("edge"))
+    blocks = edges.groupBy(key, floor_div(F.col("edge"), horizon).alias("period")).agg(
+        F.min(F.when(F.col("edge") == start, start)).alias("_from"),
+        F.max(F.when(F.col("edge") == end, end)).alias("_until"),
+    )
+    judged = lookup(rows, blocks, {key: key, "period": floor_div(at, horizon)})
+    is_blocked = is_true((at >= F.col("_from")) | (at < F.col("_until")))
+    return judged.where(~is_blocked).select(*rows.columns)
+
+
 def without_recent_repeats(
     batch: MicroBatch, rows: DataFrame, key: str, order: Sequence[str], horizon_seconds: int
 ) -> DataFrame:
     """The streaming form of ``drop_repeats``; equal to it when batches come in order.
 
+    A row is only ever dropped for an older one. If it comes after a younger row of its key has
+    been kept, that decision stands, and the worker's table ``out_of_order`` lists the row.
     ``rows`` should be cached. The result is cached too.
     """
-    memory = batch.private_table("kept")
-    at = F.unix_micros(order[0])
-    if (kept_before := batch.stored(memory)) is not None:
+    memory = batch.private_table("kept", "era")
+    at, horizon = F.unix_micros(order[0]), horizon_seconds * MICROS
+    era = _HORIZONS_PER_FOLDER * horizon
+    if (known := batch.stored(memory)) is not None:
         earliest, count = rows.agg(F.min(at), F.count("*")).first()
-        recent = kept_before.where(F.col("blocked_until") > F.lit(earliest))
-        relevant = narrowed(recent, rows.select(key), count)
-        blocks = relevant.groupBy(key).agg(F.max("blocked_until").alias("_until"))
-        is_free = F.col("_until").isNull() | (at >= F.col("_until"))
-        rows = batch.cache(lookup(rows, blocks, [key]).where(is_free).drop("_until"))
+        since = (earliest or 0) - horizon
+        recent = known.where((F.col("era") >= since // era) & (F.col("kept_at") > since))
+        known = batch.cache(narrowed(recent, rows.select(key), count))
+        rows = batch.cache(_unblocked(rows, known, key, at, horizon))
     kept = batch.cache(drop_repeats(rows, key, order, horizon_seconds))
-    batch.emit(memory, kept.select(key, (at + horizon_seconds * MICROS).alias("blocked_until")))
+    batch.emit(memory, kept.select(key, at.alias("kept_at"), floor_div(at, era).alias("era")))
+    if known is not None:
+        latest = known.groupBy(key).agg(F.timestamp_micros(F.max("kept_at")).alias("overtaken_at"))
+        overtaken = lookup(kept.select(key, *order), latest, [key], "inner")
+        late = overtaken.where(F.col(order[0]) < F.col("overtaken_at"))
+        batch.emit(batch.private_table("out_of_order"), late)
     return kept
+
+
+def once_due(batch: MicroBatch, rows: DataFrame, queue: TableSpec) -> DataFrame:
+    """Hold rows in a table until their ``due_at``; give those whose time has come in this batch.
+
+    The table is appended to, and the worker's clock tells which of its rows have left. So a
+    batch reads only what has fallen due since the one before it, and an idle one writes nothing.
+    Call this in every batch; ``rows`` should be cached.
+    """
+    due_at, table = F.col("due_at"), batch.site.table(queue)
+    batch.emit(queue, rows.where(due_at > batch.now))
+    if (held := batch.stored(queue)) is not None:
+        has_left = due_at <= batch.previous_now
+        rows = rows.unionByName(held.where(~has_left))
+        if batch.tidies_up and not held.where(has_left).isEmpty():
+            table.rewrite(lambda stored: stored.where(~has_left))
+    return rows.where(due_at <= batch.now)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import joins
 from claimlake.operators.frames import checkpointed
-from claimlake.operators.joins import broadcast_if_few, lookup, narrowed
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.keyed import one_per_key
 from claimlake.plans.estimates.events import read_events
 from claimlake.plans.maintenance.reads import filtered_table_read, incremental_event_read
@@ -49,13 +49,12 @@ def test_copies_are_dropped_before_the_shuffle(many_tasks):
     assert "row_number(), 1, Partial" in plan_of(one_per_key(skewed(many_tasks, 10), ["key"]))
 
 
-def test_keys_are_broadcast_only_while_they_are_few(many_tasks, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 5)
-    table = many_tasks.range(100)
-    few, many = (narrowed(table, many_tasks.range(count)) for count in (5, 6))
+def test_any_keys_narrow_a_table_but_only_few_distinct_ones_are_broadcast(many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 160)
+    table, rows = many_tasks.range(100), many_tasks.range(1000)
+    few, many = (narrowed(table, rows.selectExpr(f"id % {count} AS id")) for count in (5, 6))
     assert "BroadcastHashJoin" in plan_of(few) and few.count() == 5
-    assert "Join" not in plan_of(many)
-    assert "Broadcast" not in plan_of(table.join(broadcast_if_few(many_tasks.range(6), 6), "id"))
+    assert "Broadcast" not in plan_of(many) and many.count() == 6
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):

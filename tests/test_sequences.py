@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import or_zero
 from claimlake.functions.times import DAY, HOUR
+from claimlake.operators import repeats
 from claimlake.operators.batching import cut_batches
 from claimlake.operators.joins import first_at_or_after
 from claimlake.operators.keyed import last_known_values, last_per_key, top_per_key
@@ -44,7 +46,9 @@ def by_key(events) -> dict[str, list[tuple]]:
     return groups
 
 
-@pytest.mark.parametrize(("horizon", "rows_per_period"), [(1, 256), (30, 256), (70, 2), (500, 256)])
+@pytest.mark.parametrize(
+    ("horizon", "rows_per_period"), [(1, 256), (30, 256), (70, 2), (150, 1), (500, 256)]
+)
 def test_repeats_are_dropped_as_a_loop_would(many_tasks, horizon, rows_per_period):
     events, kept, last_kept = random_events(horizon), [], {}
     for key, at, *rest in events:
@@ -55,6 +59,22 @@ def test_repeats_are_dropped_as_a_loop_would(many_tasks, horizon, rows_per_perio
     assert tuples(result) == sorted(kept)
 
 
+def test_a_month_of_bursts_is_settled_in_one_pass(spark, monkeypatch):
+    seconds = [burst * 7 * HOUR + second for burst in range(103) for second in range(600)]
+    events = [("stuck", after(seconds=second), second, 0) for second in seconds]
+    monkeypatch.setattr(repeats, "_follow", follow := Mock(wraps=repeats._follow))
+    kept = drop_repeats(events_frame(spark, events), "key", ORDER, DAY)
+    assert tuples(kept, "id") == [(number * 28 * HOUR,) for number in range(26)]
+    assert follow.call_count == 1
+
+
+def test_a_horizon_that_ends_inside_a_burst_takes_a_further_pass(spark):
+    seconds = [0, 0, 1000, 1300, 1639, 1641, 1642, 1643, 1644, 2281, 2283, 2284, 2286, 2287]
+    events = [("a", after(seconds=second), second, 0) for second in seconds]
+    kept = drop_repeats(events_frame(spark, events), "key", ORDER, 642, rows_per_period=1)
+    assert tuples(kept, "id") == [(0,), (1000,), (1642,), (2284,)]
+
+
 def test_a_dropped_row_does_not_extend_the_memory(spark):
     hours = (0, 23, 24, 47.9, 48)
     events = [("a", after(hours=hour), number, 0) for number, hour in enumerate(hours)]
