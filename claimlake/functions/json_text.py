@@ -20,12 +20,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _WHOLE = r"-?(?:0|[1-9]\d*+)"
 _NEXT_FRACTION = (
-    rf'\G((?:"{_STRING_BODY}"|[^"\d-]++|{_WHOLE}(?![.eE]))*+)'
+    rf'\G((?:"{_STRING_BODY}"|[^"\d-]++|(?!-0){_WHOLE}(?![.eE]))*+)'
     rf"({_WHOLE}(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
-# A number that a parser may respell: it has an exponent, a trailing zero or many digits.
+# A number that a parser may respell: minus zero, or one with an exponent, a trailing zero or many
+# digits.
 _FRAGILE_NUMBER = (
-    r"\d(?=[.eE])(?:\.(?:\d*0|000\d++|\d{9,}+|(?<=\d{8}\.)\d++)|[eE][+-]?\d++)"
+    r"(?:-0|\d(?=[.eE])(?:\.(?:\d*0|000\d++|\d{9,}+|(?<=\d{8}\.)\d++)|[eE][+-]?\d++))"
     r"(?:\s|\\[nrt])*+[,}\]]"
 )
 
@@ -45,6 +46,11 @@ def sole_value(listed: Column) -> Column:
     return F.when((F.size(listed) == 3) & F.get(listed, 2).isNull(), F.get(listed, 0))
 
 
+def json_typed(text: Column | str, ddl: str) -> Column:
+    """JSON text as a value of a type; null unless it is exactly one such value."""
+    return let(parse_listed(text, ddl), sole_value)
+
+
 def has_fragile_number(text: Column | str) -> Column:
     """Whether JSON text may hold a number that a parser would write out differently."""
     return column(text).rlike(_FRAGILE_NUMBER)
@@ -101,7 +107,7 @@ def as_pairs(entries: Column | str) -> Column:
 
 def json_map(text: Column | str) -> Column:
     """The top-level fields of a JSON object as a map of texts."""
-    return let(parse_listed(text, "map<string,string>"), sole_value)
+    return json_typed(text, "map<string,string>")
 
 
 def json_pairs(text: Column | str) -> Column:
@@ -114,17 +120,47 @@ def without_strings(text: Column | str) -> Column:
     return F.regexp_replace(text, rf'"(?:({_STRING_BODY})"(?=\s*+:)|{_STRING_BODY}")', '"$1"')
 
 
+def _quoted(text: Column) -> Column:
+    return let(F.to_json(F.array(text)), lambda listed: F.substring(listed, 2, F.length(listed) - 2))
+
+
+def _as_json(content: Column, emptied: Column) -> Column:
+    """The JSON of a value that was read as text, given its reading ``without_strings``."""
+    return F.when(emptied == "", _quoted(content)).otherwise(F.coalesce(content, F.lit("null")))
+
+
+def _written(variants: Column) -> Column:
+    return F.transform_values(variants, lambda _, value: F.to_json(value))
+
+
 def json_members(text: Column | str) -> Column:
-    """The top-level fields of a JSON object as a map of variants, which keep their JSON types."""
+    """The top-level fields of a JSON object as a map to the JSON text of each value.
+
+    Of a repeated name the last value counts, and names may repeat at any depth.
+    """
+
+    def member(pair: Column, emptied: Column) -> Column:
+        return record(name=pair["name"], value=_as_json(pair["content"], emptied["content"]))
+
+    with_repeated_names = F.zip_with(json_pairs(text), json_pairs(without_strings(text)), member)
+    variants = json_value(text).try_cast("map<string,variant>")
+    return F.coalesce(_written(variants), F.map_from_entries(with_repeated_names))
+
+
+def json_elements(text: Column | str) -> Column:
+    """The JSON text of each element of a JSON list; null for anything but a list."""
+    contents, emptied = (
+        json_typed(each, "array<string>") for each in (column(text), without_strings(text))
+    )
+    return F.zip_with(contents, emptied, _as_json)
 
-    def typed(pair: Column, emptied: Column) -> Column:
-        parsed = F.when(emptied["content"] != "", F.try_parse_json(pair["content"]))
-        return record(name=pair["name"], value=F.coalesce(parsed, pair["content"].cast("variant")))
 
-    with_repeated_names = F.zip_with(json_pairs(text), json_pairs(without_strings(text)), typed)
-    return F.coalesce(
-        json_value(text).try_cast("map<string,variant>"), F.map_from_entries(with_repeated_names)
+def json_object(members: Column) -> Column:
+    """The JSON text of an object with these ``json_members``."""
+    fields = F.transform(
+        F.map_entries(members), lambda pair: F.concat(_quoted(pair.key), F.lit(":"), pair.value)
     )
+    return F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))
 
 
 def to_json(value: Column | str) -> Column:
@@ -136,4 +172,4 @@ def amended_json(members: Column, **changes: Column) -> Column:
     """The JSON text of an object's ``members`` with some fields set and all others unchanged."""
     others = F.map_filter(members, lambda name, _: ~name.isin(*changes))
     changed = F.parse_json(to_json(record(**changes))).cast("map<string,variant>")
-    return to_json(F.map_concat(others, changed))
+    return json_object(F.map_concat(others, _written(changed)))

@@ -92,7 +92,8 @@ def _shows_fraction(values: Mapping[str, Column], fields: Mapping[str, str]) ->
 
     def is_fraction(text: Column) -> Column:
         # Digits and the minus sign sort before the colon, which spares most texts the pattern.
-        return (text < ":") & text.contains(".") & text.rlike(r"\A-?\d++\.\d")
+        has_point = (text < ":") & text.contains(".") & text.rlike(r"\A-?\d++\.\d")
+        return has_point | (text == "0") | text.contains("Infinity")
 
     groups = [F.array(*scalars), *lists] if scalars else lists
     return any_of(F.exists(group, is_fraction) for group in groups)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.json_text import json_members, may_mention, to_json
+from claimlake.functions.json_text import json_members, json_object, may_mention
 from claimlake.functions.times import iso_time
 from claimlake.operators.joins import lookup
 from claimlake.operators.keyed import top_per_key
@@ -56,7 +56,7 @@ def table_rows(lines: DataFrame, mapping: Mapping[str, str] = LOG_MAPPING) -> Da
         *LOG_LINES.identity,
         iso_time(F.coalesce(*times)).alias("logged_at"),
         *mapping,
-        F.when(F.col("is_object"), to_json(others)).alias("properties"),
+        F.when(F.col("is_object"), json_object(others)).alias("properties"),
         F.col("is_object").alias("readable"),
     )
 

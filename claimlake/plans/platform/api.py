@@ -5,8 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import named
-from claimlake.functions.json_text import json_value, numbers_as_written
+from claimlake.functions.expressions import let, named
+from claimlake.functions.json_text import (
+    json_elements,
+    json_members,
+    json_typed,
+    json_value,
+    numbers_as_written,
+)
 from claimlake.functions.text import clean
 from claimlake.operators.keyed import last_per_key
 from claimlake.sources.inputs import FETCH_ORDER
@@ -71,7 +77,18 @@ def listing_items(kind: str, fields: Sequence[str]) -> Column:
         content = F.coalesce(*wrapped, body)
         return F.coalesce(content.try_cast(f"array<{item}>"), F.array(content.try_cast(item)))
 
-    return F.array_compact(json_value(numbers_as_written("body"), items))
+    def items_despite_repeated_names(body: Column) -> Column:
+        def unwrap(members: Column) -> Column:
+            return F.coalesce(*(F.try_element_at(members, F.lit(name)) for name in WRAPPERS[kind]))
+
+        content = F.coalesce(let(json_members(body), unwrap), body)
+        texts = let(content, lambda text: F.coalesce(json_elements(text), F.array(text)))
+        return F.transform(texts, lambda text: json_typed(text, item))
+
+    def read(body: Column) -> Column:
+        return F.coalesce(json_value(body, items), items_despite_repeated_names(body))
+
+    return F.array_compact(let(numbers_as_written("body"), read))
 
 
 def current_media(listings: DataFrame, *columns: str) -> DataFrame:

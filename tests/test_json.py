@@ -45,6 +45,9 @@ def test_numbers_and_booleans_are_read_as_written(spark):
         "2.10",
         "1.0",
         "1e3",
+        "-0",
+        "1e400",
+        "-1e400",
         "-1.5E+10",
         "0.00001",
         "12345678.5",
@@ -119,6 +122,12 @@ def test_listings_of_every_shape_give_their_items(spark):
         '{"media":[{"id":1}]}': ["1"],
         '{"data":null,"media":[{"id":1}]}': [],
         '{"data":"[]"}': [],
+        '[{"id":1},{"id":2.50,"x":1,"x":2},"{\\"id\\":3}",[{"id":4}]]': ["1", "2.50"],
+        '{"data":[{"id":0}],"data":[{"id":0,"id":1},null]}': ["1"],
+        '{"id":1,"x":1,"x":2}': ["1"],
+        '{"data":"[{\\"id\\":1}]","x":1,"x":2}': [],
+        '{"data":null,"media":{"id":1,"id":1}}': [],
+        '[{"id":1,"id":1}': [],
         '[{"id":1}': [],
         None: [],
     }
