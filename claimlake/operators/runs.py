@@ -1,84 +1,54 @@
 """Finding runs: longest stretches in which a series meets a condition without a pause.
 
-Runs are first found within each block of time, in parallel. Only the fragments that last long
-enough or touch an edge of their block are then stitched together per series.
+Each block of time finds, in parallel and row by row, where a run has lasted long enough. One row
+per such fragment is then stitched to its neighbours per series.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import first_item, is_true, let, record
+from claimlake.functions.expressions import is_true
 from claimlake.functions.times import MICROS
 
 
 def run_fragments(
-    blocks: DataFrame, holds: Callable[[Column], Column], max_gap_seconds: int
+    blocks: DataFrame, keys: Sequence[str], holds: Column, max_gap_seconds: int
 ) -> DataFrame:
-    """Swap each block's ``points`` for one row per fragment of a run that could matter.
+    """One row per block and run that has lasted for its ``hold_seconds`` within that block.
 
-    ``blocks`` come from ``series.in_blocks``, are at least ``max_gap_seconds`` long, and have a
-    column ``hold_seconds``: how long a run must last to count.
+    ``blocks`` come from ``series.in_blocks`` and look back over the longest hold plus the gap,
+    so the block in which a run fires also sees where it began.
     """
-    gap, hold = max_gap_seconds * MICROS, F.col("hold_seconds").cast("bigint") * MICROS
-
-    def point(place: Column) -> Column:
-        return F.get("points", place)
-
-    def links(place: Column, neighbour: Column) -> Column:
-        is_near = F.abs(point(place)["at"] - point(neighbour)["at"]) <= gap
-        return is_true(is_near & holds(point(neighbour)["value"]))
-
-    def fragment(start: Column, end: Column) -> Column:
-        # Unlike ``slice``, this does not go through the whole block for every fragment.
-        members = F.transform(F.sequence(start, end), point)
-        return record(
-            first_at=point(start)["at"],
-            last_at=point(end)["at"],
-            opens_block=start == 0,
-            closes_block=end == F.size("points") - 1,
-            early_points=F.filter(
-                members, lambda member: member["at"] <= point(start)["at"] + hold + gap
-            ),
-        )
-
-    def fragments(places: Column) -> Column:
-        starts = F.filter(places, lambda place: ~links(place, place - 1))
-        ends = F.filter(places, lambda place: ~links(place, place + 1))
-        return F.zip_with(starts, ends, fragment)
-
-    meeting = F.filter(
-        F.sequence(F.lit(0), F.size("points") - 1), lambda place: holds(point(place)["value"])
-    )
-    found = blocks.select("*", F.inline(let(meeting, fragments))).drop("points")
-    return found.where(
-        F.col("opens_block")
-        | F.col("closes_block")
-        | (F.col("last_at") - F.col("first_at") >= hold)
+    in_order = Window.partitionBy(*keys, "block_start").orderBy("at", "value")
+    is_near = F.col("at") - F.lag("at").over(in_order) <= max_gap_seconds * MICROS
+    continues = is_true(F.lag(holds).over(in_order) & is_near)
+    marked = blocks.withColumn("begins_at", F.when(~continues, F.col("at")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    started = marked.withColumn("first_at", F.max("begins_at").over(so_far))
+
+    has_lasted = F.col("at") - F.col("first_at") >= F.col("hold_seconds").cast("bigint") * MICROS
+    firing = started.where(holds & has_lasted & (F.col("at") >= F.col("block_start")))
+    return firing.groupBy(*keys, "block_start", "first_at").agg(
+        F.min(F.struct("at", "value")).alias("fired"), F.max("at").alias("last_at")
     )
 
 
-def sustained_runs(fragments: DataFrame, keys: Sequence[str], max_gap_seconds: int) -> DataFrame:
+def sustained_runs(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The runs that last at least ``hold_seconds``.
 
     Each spans ``pending_at`` to ``last_at``; ``fired_at`` and ``fired_value`` are those of its
     first point after the holding time.
     """
-    in_order = Window.partitionBy(*keys).orderBy("first_at")
-    continues = is_true(
-        F.col("opens_block")
-        & F.lag("closes_block").over(in_order)
-        & (F.col("first_at") - F.lag("last_at").over(in_order) <= max_gap_seconds * MICROS)
-    )
+    in_order = Window.partitionBy(*keys).orderBy("block_start", "first_at")
+    continues = is_true(F.col("first_at") <= F.lag("last_at").over(in_order))
     marked = fragments.withColumn("begins_at", F.when(~continues, F.col("first_at")))
     started = marked.withColumn("pending_at", F.max("begins_at").over(in_order))
-    due = F.col("pending_at") + F.col("hold_seconds").cast("bigint") * MICROS
     runs = started.groupBy(*keys, "pending_at").agg(
-        F.min(first_item("early_points", lambda point: point["at"] >= due)).alias("fired"),
-        F.max("last_at").alias("last_at"),
+        F.min("fired").alias("fired"), F.max("last_at").alias("last_at")
     )
-    return runs.where(F.col("fired").isNotNull()).select(
+    return runs.select(
         *keys,
         F.timestamp_micros("pending_at").alias("pending_at"),
         F.timestamp_micros("fired.at").alias("fired_at"),

@@ -2,63 +2,56 @@
 
 The operators take *points*: rows with key columns that name a series, a timestamp ``at`` and a
 ``value``. A series is cut into blocks of time that overlap by the range being looked back over,
-so a long series spreads over many tasks and no task needs another's rows. A block holds one point
-per scrape, so its size depends on the scrape interval and not on how much history there is.
+so a long series spreads over many tasks and no task needs another's rows. Points stay rows, which
+can spill, until they are reduced to one per step; no list grows with the density of a series.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import let, record
+from claimlake.functions.expressions import is_true, let, record
 from claimlake.functions.times import MICROS
 
 # Blocks are this many ranges long, so one point in this many is shuffled twice.
 RANGES_PER_BLOCK = 6
 
+# Running totals are kept in two parts, below and above this size. Otherwise one huge reading
+# would swallow all small ones that are added after it.
+_TOTAL_SPLIT = 2.0**26
 
-def in_blocks(
-    points: DataFrame, keys: Sequence[str], block_seconds: int, lookback_seconds: int = 0
-) -> DataFrame:
-    """One row per series and block of time, with its distinct ``points`` in order.
-
-    A block runs from ``block_start`` to just before ``block_end`` and also holds the points of
-    the lookback before it. These times, and those of the points, are epoch microseconds.
 
-    Points are gathered before the shuffle, which drops repeated rows on the spot and sends the
-    long key of a series once per block instead of once per point.
-    """
-    at, width = F.unix_micros("at"), block_seconds * MICROS
-    starts = F.sequence(at - F.pmod(at, F.lit(width)), at + lookback_seconds * MICROS, F.lit(width))
-    point = record(at=at, value="value").alias("point")
-    placed = points.select(*keys, F.explode(starts).alias("block_start"), point)
-    blocks = placed.groupBy(*keys, "block_start").agg(
-        F.sort_array(F.collect_set("point")).alias("points")
-    )
-    return blocks.withColumn("block_end", F.col("block_start") + width)
+def block_starts(at: Column, block_seconds: int, lookback_seconds: int) -> Column:
+    """The starts of the blocks that a time lies in or shortly before, in epoch microseconds."""
+    width = F.lit(block_seconds * MICROS)
+    return F.sequence(at - F.pmod(at, width), at + lookback_seconds * MICROS, width)
 
 
-def range_blocks(points: DataFrame, keys: Sequence[str], range_seconds: int) -> DataFrame:
-    """Blocks in which every range of up to ``range_seconds`` that ends there is complete."""
-    return in_blocks(points, keys, range_seconds * RANGES_PER_BLOCK, range_seconds)
+def in_blocks(points: DataFrame, block_seconds: int, lookback_seconds: int) -> DataFrame:
+    """Each point once for every ``block_start`` that needs it, with ``at`` in microseconds."""
+    timed = points.withColumn("at", F.unix_micros("at"))
+    starts = block_starts(F.col("at"), block_seconds, lookback_seconds)
+    return timed.withColumn("block_start", F.explode(starts))
 
 
-def _with_previous(points: str) -> Column:
-    """Each ``point`` of a list beside the ``previous`` one; the first stands beside itself."""
-    earlier = F.concat(F.slice(points, 1, 1), F.slice(points, 1, F.size(points) - 1))
-    return F.arrays_zip(F.col(points).alias("point"), earlier.alias("previous"))
+def _in_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_block", *keys, "block_start").orderBy("at")
 
 
-def _steps(blocks: DataFrame) -> DataFrame:
-    """Each point of each block with the counter's ``rise`` since the point before it.
+def _steps(points: DataFrame, keys: Sequence[str], range_seconds: int) -> DataFrame:
+    """The distinct points of each block, with what the counter has ``lost`` just before them.
 
-    A counter that drops has been reset, and has risen from zero to its new value.
+    A counter that drops has been reset: it has lost its old value and risen from zero.
     """
-    before, after = F.col("previous.value"), F.col("point.value")
-    rise = F.when(after < before, after).otherwise(after - before)
-    pairs = blocks.select("*", F.inline(_with_previous("points")))
-    return pairs.select(*blocks.drop("points").columns, "point.at", rise.alias("rise"))
+    narrow = points.select(*keys, "at", "value")
+    placed = in_blocks(narrow, range_seconds * RANGES_PER_BLOCK, range_seconds)
+    # Sorting by a hash first spares most comparisons of the long keys.
+    placed = placed.withColumn("_block", F.xxhash64(*keys, "block_start"))
+    point = F.struct("at", "value")
+    paired = placed.withColumn("before", F.lag(point).over(_in_order(keys).orderBy("at", "value")))
+    lost = F.when(F.col("value") < F.col("before.value"), F.col("before.value")).otherwise(0.0)
+    return paired.where(~is_true(point == F.col("before"))).withColumn("lost", lost).drop("before")
 
 
 def sample_increases(points: DataFrame, keys: Sequence[str], range_seconds: int) -> DataFrame:
@@ -67,53 +60,95 @@ def sample_increases(points: DataFrame, keys: Sequence[str], range_seconds: int)
     The range excludes its start, and nothing is extrapolated to its edges. A range with a single
     point has no rate. The cost per point does not depend on how many points a range holds.
     """
-    series = Window.partitionBy(*keys, "block_start").orderBy("at")
+    series = _in_order(keys)
     so_far = series.rowsBetween(Window.unboundedPreceding, 0)
     too_old = series.rangeBetween(Window.unboundedPreceding, -range_seconds * MICROS)
-    state = record("at", number=F.row_number().over(series), total=F.sum("rise").over(so_far))
+    small_part = F.col("lost") % _TOTAL_SPLIT
+    state = record(
+        "at",
+        "value",
+        number=F.row_number().over(series),
+        lost_small=F.sum(small_part).over(so_far),
+        lost_large=F.sum(F.col("lost") - small_part).over(so_far),
+    )
     # A range begins with the point after the last one that is too old for it.
     first = F.coalesce(F.last("next").over(too_old), F.first("last").over(so_far))
     ranges = (
-        _steps(range_blocks(points, keys, range_seconds))
+        _steps(points, keys, range_seconds)
         .withColumn("last", state)
         .withColumn("next", F.lead("last").over(series))
         .withColumn("first", first)
     )
-    increase = F.col("last.total") - F.col("first.total")
+
+    def growth(name: str) -> Column:
+        return F.col("last")[name] - F.col("first")[name]
+
+    regained = growth("lost_large") - F.col("first.value") + growth("lost_small")
+    increase = regained + F.col("last.value")
     return ranges.where(F.col("at") >= F.col("block_start")).select(
         *keys,
         F.timestamp_micros("at").alias("at"),
-        (F.col("last.number") - F.col("first.number") + 1).alias("sample_count"),
+        (growth("number") + 1).alias("sample_count"),
         increase.alias("increase"),
-        F.try_divide(increase, (F.col("at") - F.col("first.at")) / MICROS).alias("rate"),
+        F.try_divide(increase, growth("at") / MICROS).alias("rate"),
     )
 
 
+def range_blocks(
+    points: DataFrame, keys: Sequence[str], range_seconds: int, slot_seconds: int
+) -> DataFrame:
+    """One row per series and block, with a summary of each of its ``slots`` that has a point.
+
+    Every range of up to ``range_seconds`` that ends in a block is complete there. The ranges and
+    their ends must be multiples of ``slot_seconds``.
+    """
+    slot_end = F.col("at") + F.pmod(-F.col("at"), F.lit(slot_seconds * MICROS))
+    series = _in_order(keys)
+    steps = _steps(points, keys, range_seconds).withColumn("end", slot_end)
+    steps = steps.withColumns(
+        {
+            "opens": ~F.lag("end").over(series).eqNullSafe(F.col("end")),
+            "closes": ~F.lead("end").over(series).eqNullSafe(F.col("end")),
+        }
+    )
+    opens, closes = F.col("opens"), F.col("closes")
+    slot = record(
+        "end",
+        first=record(at=F.min("at"), value=F.max(F.when(opens, F.col("value")))),
+        last=record(at=F.max("at"), value=F.max(F.when(closes, F.col("value")))),
+        lost_before=F.sum(F.when(opens, F.col("lost"))),
+        lost_within=F.sum(F.when(opens, 0.0).otherwise(F.col("lost"))),
+    )
+    block = ("_block", *keys, "block_start")
+    slots = steps.groupBy(*block, "end").agg(slot.alias("slot"))
+    blocks = slots.groupBy(*block).agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    block_end = F.col("block_start") + range_seconds * RANGES_PER_BLOCK * MICROS
+    return blocks.withColumn("block_end", block_end).drop("_block")
+
+
 def _range_ends(span: Column, step: Column) -> Column:
     """The multiples of a step within a block at which a range could hold one of its points."""
-    earliest = F.greatest(F.element_at("points", 1)["at"], "block_start")
+    earliest = F.greatest(F.element_at("slots", 1)["end"], "block_start")
     first = earliest + F.pmod(-earliest, step)
-    last = F.least(F.element_at("points", -1)["at"] + span, "block_end") - 1
+    last = F.least(F.element_at("slots", -1)["end"] + span, "block_end") - 1
     return F.when(first <= last, F.sequence(first, last, step))
 
 
-def _is_reset(step: Column) -> Column:
-    return step["point"]["value"] < step["previous"]["value"]
-
-
 def _range_summary(start: Column, end: Column) -> Column:
-    """A range's ``first`` and ``last`` point, and what its counter has ``lost`` in resets."""
-
-    def add_lost(total: Column, reset: Column) -> Column:
-        is_inside = (reset["previous"]["at"] > start) & (reset["point"]["at"] <= end)
-        return F.when(is_inside, total + reset["previous"]["value"]).otherwise(total)
+    """A range's ``first`` and ``last`` point, and its counter's ``increase``."""
 
     def summary(inside: Column) -> Column:
-        first, last = (F.try_element_at(inside, F.lit(place)) for place in (1, -1))
-        lost = F.aggregate("resets", F.lit(0.0), add_lost)
-        return record(end=end, first=first, last=last, lost=lost)
+        opening, closing = (F.try_element_at(inside, F.lit(place)) for place in (1, -1))
+
+        def add_lost(total: Column, slot: Column) -> Column:
+            before = F.when(slot["end"] > opening["end"], slot["lost_before"]).otherwise(0.0)
+            return total + before + slot["lost_within"]
+
+        first, last = opening["first"], closing["last"]
+        increase = F.aggregate(inside, -first["value"], add_lost) + last["value"]
+        return record(end=end, first=first, last=last, increase=increase)
 
-    inside = F.filter("points", lambda point: (point["at"] > start) & (point["at"] <= end))
+    inside = F.filter("slots", lambda slot: (slot["end"] > start) & (slot["end"] <= end))
     return let(inside, summary)
 
 
@@ -127,12 +162,11 @@ def in_windows(blocks: DataFrame, step_seconds: int) -> DataFrame:
     span = F.col("range_seconds").cast("bigint") * MICROS
     ends = _range_ends(span, F.lit(step_seconds * MICROS))
     summaries = F.zip_with(F.transform(ends, lambda end: end - span), ends, _range_summary)
-    others = blocks.drop("points", "block_start", "block_end").columns
-    with_resets = blocks.withColumn("resets", F.filter(_with_previous("points"), _is_reset))
-    ranges = with_resets.select(*others, F.inline(summaries)).dropna(subset=["last"])
+    others = blocks.drop("slots", "block_start", "block_end").columns
+    ranges = blocks.select(*others, F.inline(summaries)).dropna(subset=["last"])
 
     seconds = (F.col("last.at") - F.col("first.at")) / MICROS
-    increase = F.when(seconds > 0, F.col("last.value") - F.col("first.value") + F.col("lost"))
+    increase = F.when(seconds > 0, F.col("increase"))
     return ranges.select(
         *others,
         F.timestamp_micros("end").alias("at"),

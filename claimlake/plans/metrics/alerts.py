@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from claimlake.functions.expressions import Rule, constants, every_match, or_zero
 from claimlake.functions.times import HOUR, MICROS, MINUTE
 from claimlake.operators.frames import checkpointed, constant_rows, stacked
-from claimlake.operators.merge import MergeRule
+from claimlake.operators.joins import narrowed
 from claimlake.operators.runs import run_fragments, sustained_runs
-from claimlake.operators.series import histogram_quantiles, in_blocks, sample_increases
+from claimlake.operators.series import (
+    block_starts,
+    histogram_quantiles,
+    in_blocks,
+    sample_increases,
+)
 from claimlake.plans.metrics import signals
 from claimlake.plans.metrics.alert_rules import ALERT_RULES, AlertRule
 from claimlake.plans.metrics.signals import SERIES_KEY, Quantile, Series, SeriesRate, Total
@@ -31,12 +36,12 @@ MAX_SAMPLE_GAP = 5 * MINUTE
 EVALUATION_STEP = MINUTE
 
 _BLOCK_SECONDS = HOUR
-_BLOCK_KEY = (*SERIES_KEY, "block_start")
+_RULE = ("rule_name", "severity")
 _PER_SERIES = ("instance_id", "labels")
 
-GAUGE_BLOCKS = TableSpec("alerts/gauge_samples", merge=MergeRule(_BLOCK_KEY))
-GAUGE_RUNS = TableSpec("alerts/gauge_runs", snapshot=True)
-GAUGE_ALERTS = TableSpec("alerts/gauge_alerts", snapshot=True)
+GAUGE_SAMPLES = TableSpec("alerts/gauge_samples")
+GAUGE_RUNS = TableSpec("alerts/gauge_runs", replace_by=("series",))
+GAUGE_ALERTS = TableSpec("alerts/gauge_alerts", replace_by=("series",))
 ALERT_HISTORY = TableSpec("alerts/history", snapshot=True)
 
 
@@ -44,10 +49,18 @@ def _of_kind(rules: Rules, kind: type) -> Rules:
     return [rule for rule in rules if isinstance(rule.signal, kind)]
 
 
+def _lookback(rules: Rules, max_gap: int) -> int:
+    return max(rule.hold_minutes for rule in rules) * MINUTE + max_gap
+
+
 def _fragments(
-    blocks: DataFrame, rules: Rules, applies: Callable[[AlertRule], Column], max_gap: int
+    points: DataFrame,
+    scope: Sequence[str],
+    rules: Rules,
+    applies: Callable[[AlertRule], Column],
+    max_gap: int,
 ) -> DataFrame:
-    """Pair each block with the rules that apply to it and find where their conditions hold."""
+    """Pair each point with the rules that apply to it and find where they fire."""
 
     def described(rule: AlertRule) -> Column:
         return constants(
@@ -57,13 +70,14 @@ def _fragments(
             **rule.condition._asdict(),
         )
 
-    ruled = blocks.select("*", F.inline(every_match((applies(r), described(r)) for r in rules)))
-    return run_fragments(ruled, lambda value: value.between(F.col("low"), F.col("high")), max_gap)
+    ruled = points.select("*", F.inline(every_match((applies(r), described(r)) for r in rules)))
+    blocks = in_blocks(ruled, _BLOCK_SECONDS, _lookback(rules, max_gap))
+    holds = F.col("value").between(F.col("low"), F.col("high"))
+    return run_fragments(blocks, (*scope, *_RULE), holds, max_gap)
 
 
-def _firings(fragments: DataFrame, scope: Sequence[str], max_gap: int) -> DataFrame:
-    runs = sustained_runs(fragments, ("rule_name", "severity", *scope), max_gap)
-    return runs.select(
+def _firings(fragments: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return sustained_runs(fragments, (*scope, *_RULE)).select(
         "rule_name", *scope, "pending_at", "fired_at", "last_at", "severity", "fired_value"
     )
 
@@ -72,16 +86,14 @@ def _gauge_points(samples: DataFrame, rules: Rules) -> DataFrame:
     return signals.points(samples, (rule.signal.metric for rule in rules))
 
 
-def _gauge_fragments(blocks: DataFrame, rules: Rules) -> DataFrame:
-    labelled = signals.with_labels(blocks)
-    fragments = _fragments(labelled, rules, lambda rule: rule.signal.selected(), MAX_SAMPLE_GAP)
-    return fragments.drop("label_map")
+def _gauge_fragments(points: DataFrame, rules: Rules) -> DataFrame:
+    labelled = signals.with_labels(points)
+    return _fragments(labelled, _PER_SERIES, rules, lambda r: r.signal.selected(), MAX_SAMPLE_GAP)
 
 
 def gauge_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     """The firings of rules on the readings of single series."""
-    blocks = in_blocks(_gauge_points(samples, rules), SERIES_KEY, _BLOCK_SECONDS)
-    return _firings(_gauge_fragments(blocks, rules), _PER_SERIES, MAX_SAMPLE_GAP)
+    return _firings(_gauge_fragments(_gauge_points(samples, rules), rules), _PER_SERIES)
 
 
 def rate_firings(samples: DataFrame, rules: Rules) -> DataFrame:
@@ -96,16 +108,18 @@ def rate_firings(samples: DataFrame, rules: Rules) -> DataFrame:
         return rule.signal.series.selected() & (F.col("minutes") == rule.signal.minutes)
 
     values = stacked(map(rates_over, sorted({rule.signal.minutes for rule in rules})))
-    blocks = signals.with_labels(in_blocks(values, (*SERIES_KEY, "minutes"), _BLOCK_SECONDS))
-    return _firings(_fragments(blocks, rules, applies, MAX_SAMPLE_GAP), _PER_SERIES, MAX_SAMPLE_GAP)
+    fragments = _fragments(signals.with_labels(values), _PER_SERIES, rules, applies, MAX_SAMPLE_GAP)
+    return _firings(fragments, _PER_SERIES)
 
 
 def fleet_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     """The firings of rules on totals over all instances."""
+
+    def applies(rule: AlertRule) -> Column:
+        return F.col("name") == rule.name
+
     values = signals.totals(samples, {rule.name: rule.signal for rule in rules}, EVALUATION_STEP)
-    blocks = in_blocks(values, ("name", "scope"), _BLOCK_SECONDS)
-    fragments = _fragments(blocks, rules, lambda rule: F.col("name") == rule.name, EVALUATION_STEP)
-    return _firings(fragments, ["scope"], EVALUATION_STEP)
+    return _firings(_fragments(values, ["scope"], rules, applies, EVALUATION_STEP), ["scope"])
 
 
 def latency_firings(samples: DataFrame, rules: Rules) -> DataFrame:
@@ -125,13 +139,13 @@ def latency_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     def applies(rule: AlertRule) -> Column:
         return F.col("signal") == numbers[rule.signal]
 
-    blocks = signals.labelled_blocks(samples, [(s.metric, s.minutes * MINUTE) for s in numbers])
+    ranges = [(signal.metric, signal.minutes * MINUTE) for signal in numbers]
+    blocks = signals.labelled_blocks(samples, ranges, EVALUATION_STEP)
     read = blocks.select("*", F.inline(every_match(map(reading, numbers))))
     keys = ("signal", "share", *scope)
     buckets = signals.bucket_rates(read, keys, EVALUATION_STEP)
     values = histogram_quantiles(buckets, (*keys, "at"), {"value": F.col("share")})
-    fragments = _fragments(in_blocks(values, keys, _BLOCK_SECONDS), rules, applies, EVALUATION_STEP)
-    return _firings(fragments, scope, EVALUATION_STEP)
+    return _firings(_fragments(values, scope, rules, applies, EVALUATION_STEP), scope)
 
 
 _EVALUATORS = {
@@ -156,34 +170,39 @@ def all_firings(samples: DataFrame, rules: Rules) -> DataFrame:
     return stacked(in_parallel(samples.sparkSession, evaluate, kinds))
 
 
-def _with_stored_points(blocks: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each block the points that earlier batches brought for it."""
-    (earliest,) = blocks.agg(F.min("block_start")).first()
-    recent = stored.where(F.col("block_start") >= F.lit(earliest))
-    known = recent.select(*_BLOCK_KEY, F.col("points").alias("known"))
-    united = F.sort_array(F.array_union("points", F.coalesce("known", F.array())))
-    return blocks.join(known, list(_BLOCK_KEY), "left").withColumn("points", united).drop("known")
+def _by_series(rows: DataFrame) -> DataFrame:
+    """Add the key ``series``, which unlike its parts is never null."""
+    return rows.withColumn("series", F.to_json(F.array(*_PER_SERIES)))
 
 
 def gauge_watcher(rules: Rules = ALERT_RULES) -> Worker:
     """A worker that keeps the gauge alerts current.
 
-    A late sample can split a run or join two. So the samples are kept per series and hour, and
-    each batch looks again at just the hours that it touches.
+    A late sample can split a run or join two. So the samples are kept, and each batch looks again
+    at the hours that it touches and replaces the alerts of just its own series.
     """
     rules = _of_kind(rules, Series)
+    lookback, block = _lookback(rules, MAX_SAMPLE_GAP), ["series", "block_start"]
 
     def handle(points: DataFrame, batch: MicroBatch) -> None:
-        blocks = batch.cache(in_blocks(points, SERIES_KEY, _BLOCK_SECONDS))
-        if (stored := batch.stored(GAUGE_BLOCKS)) is not None:
-            blocks = batch.cache(_with_stored_points(blocks, stored))
-        fragments = _gauge_fragments(blocks, rules)
+        points = batch.cache(points)
+        batch.emit(GAUGE_SAMPLES, points)
+        starts = F.explode(block_starts(F.unix_micros("at"), _BLOCK_SECONDS, lookback))
+        touched = _by_series(points).withColumn("block_start", starts).select(*block).distinct()
+        touched = batch.cache(touched)
+        series = touched.select("series").distinct()
+        if (stored := batch.stored(GAUGE_SAMPLES)) is not None:
+            (earliest,) = touched.agg(F.min("block_start") - lookback * MICROS).first()
+            recent = stored.where(F.col("at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+            points = points.unionByName(narrowed(recent, points.select(*_PER_SERIES)))
+
+        fragments = _by_series(_gauge_fragments(points, rules)).join(touched, block, "left_semi")
         if (earlier := batch.stored(GAUGE_RUNS)) is not None:
-            fragments = fragments.unionByName(earlier.join(blocks, list(_BLOCK_KEY), "left_anti"))
+            own = earlier.join(series, "series", "left_semi")
+            fragments = fragments.unionByName(own.join(touched, block, "left_anti"))
         fragments = batch.cache(fragments)
-        batch.emit(GAUGE_BLOCKS, blocks)
-        batch.emit(GAUGE_RUNS, fragments)
-        batch.emit(GAUGE_ALERTS, _firings(fragments, _PER_SERIES, MAX_SAMPLE_GAP))
+        batch.emit(GAUGE_RUNS, stacked([fragments, series]))
+        batch.emit(GAUGE_ALERTS, stacked([_by_series(_firings(fragments, _PER_SERIES)), series]))
 
     return Worker("gauge-watcher", METRIC_SAMPLES, handle, partial(_gauge_points, rules=rules))
 
@@ -198,7 +217,7 @@ def gauge_alerts(
     """
     site = Site(spark, data_dir, settings)
     drain(site, gauge_watcher(rules))
-    return site.table(GAUGE_ALERTS).read()
+    return site.table(GAUGE_ALERTS).read().drop("series")
 
 
 def rate_alerts(spark: SparkSession, data_dir: str, rules: Rules = ALERT_RULES) -> DataFrame:

@@ -1,5 +1,6 @@
 """Signals: the values that reports and alert rules derive from the metric samples."""
 
+import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -119,14 +120,17 @@ def label(name: Column | str) -> Column:
     return F.try_element_at("label_map", F.lit(name))
 
 
-def labelled_blocks(samples: DataFrame, ranges: Iterable[tuple[str, int]]) -> DataFrame:
-    """Blocks with labels, ready for ``in_windows``, for each (metric, range in seconds).
+def labelled_blocks(
+    samples: DataFrame, ranges: Iterable[tuple[str, int]], step_seconds: int = REPORT_STEP
+) -> DataFrame:
+    """Blocks with labels, ready for ``in_windows`` at a step, for each (metric, range in seconds).
 
     However many pairs there are, the samples are read and shuffled once.
     """
     ranges = sorted(set(ranges))
     metrics, lengths = zip(*ranges)
-    blocks = with_labels(range_blocks(points(samples, metrics), SERIES_KEY, max(lengths)))
+    slot = math.gcd(step_seconds, *lengths)
+    blocks = with_labels(range_blocks(points(samples, metrics), SERIES_KEY, max(lengths), slot))
     wanted = every_match((F.col("metric_name") == metric, seconds) for metric, seconds in ranges)
     return blocks.withColumn("range_seconds", F.explode(wanted))
 
@@ -170,7 +174,7 @@ def totals(samples: DataFrame, signals: Mapping[str, Total], step_seconds: int)
         if series
     ]
     shares = every_match(_share(name, total) for name, total in signals.items())
-    blocks = computed_once(labelled_blocks(samples, ranges), shares=shares)
+    blocks = computed_once(labelled_blocks(samples, ranges, step_seconds), shares=shares)
     windows = in_windows(blocks.where(F.size("shares") > 0), step_seconds)
 
     amount = F.when(F.col("of_levels"), F.col("value")).otherwise(F.col("rate"))

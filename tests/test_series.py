@@ -21,7 +21,7 @@ from claimlake.plans.metrics import signals
 from claimlake.plans.metrics.counters import dashboard_panels
 from claimlake.sources.inputs import METRIC_SAMPLES
 from tests.building import START, after, frame, land
-from tests.comparing import assert_same_rows, rows_of, tuples
+from tests.comparing import assert_same_rows, plan_of, rows_of, tuples
 
 RANGE = 60
 Series = dict[str, list[tuple[int, float]]]
@@ -79,7 +79,7 @@ def test_rates_and_levels_at_steps(many_tasks, counters, step, longest_range):
                     "rate": rate,
                 }
                 expected.append({"name": name, "at": after(seconds=end), **values})
-    blocks = range_blocks(points_frame(many_tasks, counters), ["name"], longest_range)
+    blocks = range_blocks(points_frame(many_tasks, counters), ["name"], longest_range, 20)
     windows = in_windows(blocks.withColumn("range_seconds", F.lit(RANGE)), step)
     assert_same_rows(rows_of(windows.drop("range_seconds")), expected)
 
@@ -99,12 +99,34 @@ def test_runs_are_stitched_across_blocks(many_tasks, counters, hold, block):
                 times = (after(seconds=at) for at, _ in (run[0], fired, run[-1]))
                 expected.append((name, *times, fired[1]))
 
-    blocks = in_blocks(points_frame(many_tasks, counters), ["name"], block)
+    blocks = in_blocks(points_frame(many_tasks, counters), block, hold + max_gap)
     fragments = run_fragments(
-        blocks.withColumn("hold_seconds", F.lit(hold)), lambda value: value >= 1, max_gap
+        blocks.withColumn("hold_seconds", F.lit(hold)), ["name"], F.col("value") >= 1, max_gap
     )
     assert expected
-    assert tuples(sustained_runs(fragments, ["name"], max_gap)) == sorted(expected)
+    assert tuples(sustained_runs(fragments, ["name"])) == sorted(expected)
+
+
+def test_a_huge_reading_before_a_range_leaves_its_increase_alone(spark):
+    readings = [(0, 0.0), (10, 1e17), (20, 1.0), (100, 2.0), (110, 6.0), (120, 1.0)]
+    rates = sample_increases(points_frame(spark, {"a": readings}), ["name"], RANGE)
+    assert [increase for _, increase in tuples(rates, "at", "increase")[3:]] == [0.0, 4.0, 5.0]
+
+
+def test_a_dense_series_is_never_gathered_into_a_long_list(spark):
+    points = spark.range(1, 1_200_001).select(
+        F.lit("dense").alias("name"),
+        F.timestamp_micros(F.col("id") * 100).alias("at"),
+        F.col("id").cast("double").alias("value"),
+    )
+    blocks = range_blocks(points, ["name"], RANGE, RANGE).cache()
+    windows = in_windows(blocks.withColumn("range_seconds", F.lit(RANGE)), RANGE)
+    assert tuples(blocks, F.size("slots")) == [(2,)]
+    assert tuples(windows, "increase") == [(599_999.0,)] * 2
+
+    held = in_blocks(points, 3600, 120).withColumn("hold_seconds", F.lit(60))
+    fragments = run_fragments(held, ["name"], F.col("value") > 0, 60)
+    assert "collect_" not in plan_of(fragments) + plan_of(sample_increases(points, ["name"], RANGE))
 
 
 def test_quantiles_interpolate_and_stop_at_the_last_finite_bound(spark):
