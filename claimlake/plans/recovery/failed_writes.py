@@ -1,22 +1,32 @@
-"""Deciding what to do with a batch of events whose table write failed."""
+"""Batches of events whose table write failed: giving them up, or storing them later."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.error_classes import EVENT_BATCH_MARKERS, TRANSIENT, class_by_markers
-from claimlake.functions.headers import header_list
-from claimlake.functions.json_text import amended_json, json_members, may_mention
+from claimlake.functions.expressions import let
+from claimlake.functions.headers import header, header_list
+from claimlake.functions.json_text import (
+    amended_json,
+    json_elements,
+    json_members,
+    json_typed,
+    may_mention,
+)
 from claimlake.functions.retries import failure_route, retries_used, retry_due_at
 from claimlake.functions.text import as_integer, non_empty, shortened
 from claimlake.functions.times import iso_text, iso_time
 from claimlake.operators.frames import computed_once
 from claimlake.operators.messages import envelopes
 from claimlake.operators.parsing import with_json_fields
+from claimlake.plans.estimates import events as estimate_events
+from claimlake.plans.platform import events as platform_events
 from claimlake.plans.recovery.letters import sibling_topic
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import FAILURE_MESSAGES, RETRY_TOPICS
+from claimlake.sources.inputs import FAILURE_MESSAGES, POSITION, RETRY_TOPICS
 from claimlake.sources.tables import TableSpec
+from claimlake.streaming.memory import first_deliveries, once_due
 from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import Worker, drain
 
@@ -26,6 +36,10 @@ WRITE_DEAD_LETTERS = TableSpec("failed_writes/dead_letters")
 
 SAMPLE_SIZE = 3
 
+_EVENT_WRITERS = {
+    "estimate": estimate_events.EVENT_WRITER,
+    "platform": platform_events.EVENT_WRITER,
+}
 _BATCH_FIELDS = {
     "batch_id": "batch_id",
     "count_text": "retry_count",
@@ -36,12 +50,11 @@ _BATCH_FIELDS = {
 
 
 def _sample_trace_ids(members: Column) -> Column:
-    events = members["events"].try_cast("array<struct<traceId:string,trace_id:string>>")
-    first = F.slice(F.coalesce(events, F.array()), 1, SAMPLE_SIZE)
-
-    def trace_id(event: Column) -> Column:
-        return F.coalesce(non_empty(event["traceId"]), non_empty(event["trace_id"]))
+    def trace_id(text: Column) -> Column:
+        event = json_typed(text, "struct<traceId:string,trace_id:string>")
+        return let(event, lambda ids: F.coalesce(non_empty(ids.traceId), non_empty(ids.trace_id)))
 
+    first = F.slice(json_elements(members["events"]), 1, SAMPLE_SIZE)
     return F.array_compact(F.transform(first, trace_id))
 
 
@@ -84,6 +97,7 @@ def _emit_routes(routed: DataFrame, batch: MicroBatch) -> None:
         retry_count=F.col("retry_count"),
         scheduled_retry_time=iso_text("retry_at"),
         error_category=F.col("category"),
+        **{name: F.col(name) for name in POSITION},
     )
 
     def messages(rows: DataFrame, queue: str) -> DataFrame:
@@ -97,6 +111,36 @@ def _emit_routes(routed: DataFrame, batch: MicroBatch) -> None:
 WRITE_ROUTER = Worker("failed-write-router", FAILURE_MESSAGES, _emit_routes, route_failed_writes)
 
 
+def _write_again(retries: DataFrame, batch: MicroBatch) -> None:
+    """Hand the events of each due batch to their domain's event writer.
+
+    A batch that was reported more than once is stored once. Its events take the position of
+    the report, as they have lost their own.
+    """
+    held = retries.select(
+        "topic",
+        "msg_key",
+        *(as_integer(header(name)).alias(name) for name in POSITION),
+        iso_time(header("scheduled_retry_time")).alias("due_at"),
+        json_members("body")["events"].alias("events"),
+    )
+    due = once_due(batch, batch.cache(held), batch.private_table("waiting"))
+    digest = F.sha2(F.concat_ws("|", "topic", "msg_key", "events"), 256)
+    events = first_deliveries(batch, due.withColumn("digest", digest), ["digest"]).select(
+        "topic",
+        *POSITION,
+        F.col("due_at").alias("enqueued_at"),
+        "msg_key",
+        F.explode(json_elements("events")).alias("body"),
+        header_list().alias("headers"),
+    )
+    for domain, writer in _EVENT_WRITERS.items():
+        writer.handle(writer.prepare(events.where(F.col("topic") == f"{domain}-write-retry")), batch)
+
+
+WRITE_RETRIER = Worker("failed-write-retrier", WRITE_RETRIES, _write_again, clocked=True)
+
+
 def failed_write_batch_routing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import record
-from claimlake.functions.headers import header_list
-from claimlake.functions.text import shortened
+from claimlake.functions.headers import header, header_list
+from claimlake.functions.json_text import amended_json
+from claimlake.functions.text import or_text, shortened
 from claimlake.functions.times import iso_text
 from claimlake.operators.messages import as_messages
 
@@ -64,3 +65,15 @@ def dead_letters(
         retry_count=retries, error_category=category, failed=F.lit(True), trace_id=task["trace_id"]
     )
     return as_messages(failures, f"{domain}-dlq", task["trace_id"], letter, headers)
+
+
+def exhausted_letter() -> Column:
+    """The body that ``dead_letters`` would give the task in a retry message, left unopened."""
+    return amended_json(
+        F.create_map(F.lit("original_task"), or_text("body", "null")),
+        trace_id=F.coalesce(header("original_key"), "msg_key"),
+        final_error=F.lit("retries exhausted"),
+        error_category=header("error_category"),
+        retry_count=F.col("retry_count"),
+        failed_at=F.col("enqueued_at"),
+    )

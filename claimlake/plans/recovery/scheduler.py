@@ -10,18 +10,19 @@ from claimlake.functions.headers import header, header_list, with_headers
 from claimlake.functions.retries import MAX_RETRIES
 from claimlake.functions.text import as_integer, or_text
 from claimlake.functions.times import iso_time
-from claimlake.operators.frames import computed_once
+from claimlake.operators.frames import computed_once, stacked
 from claimlake.operators.messages import envelopes
 from claimlake.operators.ordered import with_preceding
-from claimlake.plans.recovery.letters import sibling_topic
+from claimlake.plans.recovery.letters import exhausted_letter, sibling_topic
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, FAILURE_MESSAGES, RETRY_TOPICS
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import MicroBatch, single_batch
+from claimlake.streaming.memory import once_due
+from claimlake.streaming.microbatch import MicroBatch, fresh_batch
 from claimlake.streaming.workers import Worker, drain
 
-WAITING = TableSpec("retries/waiting", snapshot=True)
+WAITING = TableSpec("retries/waiting")
 DECISIONS = TableSpec("retries/decisions")
 RELEASED = TableSpec("retries/released", partition_by=("topic",))
 DEAD_LETTERS = TableSpec("retries/dead_letters", partition_by=("topic",))
@@ -93,19 +94,19 @@ def _redelivery_headers() -> Column:
     )
 
 
-def _schedule(queue: DataFrame, batch: MicroBatch) -> None:
-    if (waiting := batch.stored(WAITING)) is not None:
-        queue = queue.unionByName(waiting.select(*queue.columns))
-    judged = batch.cache(decide(queue, batch.now))
+def _schedule(arrived: DataFrame, batch: MicroBatch) -> None:
+    arrived, is_usable = batch.cache(arrived), F.col("defect").isNull()
+    ready = once_due(batch, arrived.where(is_usable), WAITING)
+    judged = batch.cache(decide(ready.unionByName(arrived.where(~is_usable)), batch.now))
     decision = F.col("decision")
-    batch.emit(WAITING, judged.where(decision == "waiting"))
-    batch.emit(DECISIONS, judged.where(decision != "waiting").select(*_DECISION))
+    batch.emit(DECISIONS, judged.select(*_DECISION))
     due, dead = judged.where(decision == "routed"), judged.where(decision.startswith("dlq_"))
     batch.emit(
         RELEASED, envelopes(due, F.col("target_topic"), "out_key", "body", _redelivery_headers())
     )
     marked = with_headers(dlq_reason=decision, original_topic=F.col("topic"), failed=F.lit(True))
-    batch.emit(DEAD_LETTERS, envelopes(dead, sibling_topic("dlq"), "msg_key", "body", marked))
+    body = F.when(decision == "dlq_exhausted", exhausted_letter()).otherwise(F.col("body"))
+    batch.emit(DEAD_LETTERS, envelopes(dead, sibling_topic("dlq"), "msg_key", body, marked))
 
 
 SCHEDULER = Worker(
@@ -113,6 +114,12 @@ SCHEDULER = Worker(
 )
 
 
+def waiting_messages(site: Site) -> DataFrame:
+    """The messages that the scheduler holds and has not yet decided on."""
+    held, decided = (site.table(spec).read() for spec in (WAITING, DECISIONS))
+    return held.join(decided, list(FAILURE_MESSAGES.identity), "left_anti")
+
+
 def retry_scheduler(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream retry messages to their targets once due; return the decision on each message.
 
@@ -121,7 +128,8 @@ def retry_scheduler(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """
     site = Site(spark, data_dir, settings)
     drain(site, SCHEDULER)
-    return site.table(DECISIONS).read().unionByName(site.table(WAITING).read().select(*_DECISION))
+    waiting = waiting_messages(site).withColumn("decision", F.lit("waiting"))
+    return stacked([site.table(DECISIONS).read(), waiting]).select(*_DECISION)
 
 
 def pending_at(messages: DataFrame, stop: datetime) -> DataFrame:
@@ -167,6 +175,6 @@ def delay_queue_restore(
     store = site.table(PENDING_AT_STOP)
     store.write(pending_at(FAILURE_MESSAGES.scan(spark, data_dir), stop))
     restored = restore(store.read(), restart)
-    with single_batch(site, "delay-queue-restore") as batch:
+    with fresh_batch(site, "delay-queue-restore") as batch:
         batch.tally(RESTORE_COUNTS, restored, ["topic", "state"])
     return restored
