@@ -16,6 +16,8 @@ WHITE_SPACE = (
 SPACE_PATTERN = r"\p{IsWhite_Space}"
 ERROR_TEXT_LIMIT = 500
 
+CAMEL_WORD_START = r"(?s)(?<=[a-z0-9])(?=[A-Z])|(?<=.)(?=[A-Z][a-z])"
+
 
 def trimmed(text: Column | str) -> Column:
     """Text without Unicode white space at either end."""
@@ -79,8 +81,7 @@ def contains_any(text: Column | str, markers: Iterable[str]) -> Column:
 
 def snake_case(name: Column | str) -> Column:
     """camelCase to snake_case, keeping acronyms whole: XMLExportFlag is xml_export_flag."""
-    word_start = r"(?s)(?<=[a-z0-9])(?=[A-Z])|(?<=.)(?=[A-Z][a-z])"
-    return F.lower(F.regexp_replace(name, word_start, "_"))
+    return F.lower(F.regexp_replace(name, CAMEL_WORD_START, "_"))
 
 
 def render(template: str) -> Column:

@@ -1,5 +1,6 @@
 """Fitting loosely typed rows to a table's schema."""
 
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 
 from claimlake.functions.conditions import field_names
 from claimlake.functions.expressions import named
-from claimlake.functions.text import as_flag, as_integer, number_text, trimmed
+from claimlake.functions.text import CAMEL_WORD_START, as_flag, as_integer, number_text, trimmed
 from claimlake.functions.times import DAY, iso_time, utc_date
 
 
@@ -92,3 +93,22 @@ def map_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     absent = F.lit(None).cast("string")
     columns = {name: field if field in known else absent for name, field in mapping.items()}
     return rows.select(*named(columns))
+
+
+def _snake_cased_type(kind: T.DataType) -> T.DataType:
+    match kind:
+        case T.StructType():
+            names = (re.sub(CAMEL_WORD_START, "_", name).lower() for name in kind.names)
+            types = (_snake_cased_type(field.dataType) for field in kind)
+            return T.StructType(list(map(T.StructField, names, types)))
+        case T.ArrayType():
+            return T.ArrayType(_snake_cased_type(kind.elementType))
+        case T.MapType():
+            return T.MapType(kind.keyType, _snake_cased_type(kind.valueType))
+    return kind
+
+
+def snake_cased(rows: DataFrame) -> DataFrame:
+    """Rename camelCase columns, and the fields of structs at any depth, to snake_case."""
+    renamed = zip(rows.columns, _snake_cased_type(rows.schema))
+    return rows.select(*(F.col(old).cast(new.dataType).alias(new.name) for old, new in renamed))

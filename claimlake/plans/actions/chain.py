@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.conditions import ConfigError
 from claimlake.functions.expressions import is_true, record
+from claimlake.operators.batching import cut_batches
 from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.messages import as_messages
 from claimlake.plans.forms.tasks import STATUSES
@@ -143,6 +144,25 @@ class LookUp:
         return judged.withColumns({name: found[name] for name in self.fields}).drop("_found")
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Let the rows that are still ok share requests, in order of arrival.
+
+    A batch closes at ``size`` rows, after ``timeout_seconds`` or with its micro-batch. Its rows
+    get the id of its first message as their ``batch_key``.
+    """
+
+    size: int = 10
+    timeout_seconds: int = 5
+
+    def __call__(self, rows: DataFrame, site: Site) -> DataFrame:
+        passed = rows.where(F.col("status") == OK).select("status", *TASK_EVENTS.order)
+        batches = cut_batches(passed, "status", TASK_EVENTS.order, self.size, self.timeout_seconds)
+        ids = F.col("items.message_id")
+        members = batches.select(F.explode(ids).alias("message_id"), ids[0].alias("batch_key"))
+        return lookup(rows, members, ["message_id"])
+
+
 STEPS: Mapping[str, Callable[..., Step]] = {
     "map": MapFields,
     "skip_if": SkipIf,
@@ -150,6 +170,7 @@ STEPS: Mapping[str, Callable[..., Step]] = {
     "allow_only": AllowOnly,
     "within": Within,
     "look_up": LookUp,
+    "batch": Batch,
 }
 TASK_CHAIN: Chain = (
     {
@@ -197,6 +218,15 @@ def run_chain(rows: DataFrame, site: Site, steps: Sequence[Step]) -> DataFrame:
     return rows
 
 
+def _requests(passed: DataFrame) -> DataFrame:
+    """A message for each row or, after a ``batch`` step, one with the ``items`` of each batch."""
+    if "batch_key" not in passed.columns:
+        return as_messages(passed, "action-requests", "message_id")
+    entries = F.collect_list(record(*TASK_EVENTS.order, item=F.struct(*passed.columns)))
+    batches = passed.groupBy("batch_key").agg(F.sort_array(entries)["item"].alias("items"))
+    return as_messages(batches, "action-requests", "batch_key")
+
+
 def action_worker(chain: Chain = TASK_CHAIN) -> Worker:
     """A worker that turns task events into outgoing requests by way of a chain."""
     steps = [build_step(config) for config in chain]
@@ -207,7 +237,7 @@ def action_worker(chain: Chain = TASK_CHAIN) -> Worker:
         added = results.drop(*events.columns).columns
         batch.emit(CHAIN_OUTCOMES, results.select("message_id", *added))
         passed = results.where(F.col("status") == OK).drop("status", "reason")
-        batch.emit(CHAIN_REQUESTS, as_messages(passed, "action-requests", "message_id"))
+        batch.emit(CHAIN_REQUESTS, _requests(passed))
         quarantine(
             batch, results.where(F.col("status") == FAILED).select(*events.columns, "reason")
         )

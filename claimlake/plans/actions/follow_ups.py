@@ -1,8 +1,14 @@
 """Asking the platform for a review task when an estimate package arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.functions.conditions import ConfigError
 from claimlake.functions.expressions import first_match, record
 from claimlake.functions.json_text import to_json
 from claimlake.functions.text import clean
@@ -12,11 +18,41 @@ from claimlake.plans.platform.api import current_documents
 from claimlake.sources.inputs import POSITION, PROJECT_DOCUMENTS
 
 PACKAGE_RECEIVED = "estimatePackageReceived"
-REVIEW_TEMPLATE_ID = 789
-REVIEW_TEMPLATE_NAME = "Review Estimate"
 
 
-def review_requests(tasks: DataFrame, project_documents: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TaskRequest:
+    """The task to ask for, and in whose name: a user, the project's primary contact, or both."""
+
+    task_type: str
+    data: Mapping[str, Any]
+    sender: str | None = None
+    primary_contact_sends: bool = True
+
+    def __post_init__(self) -> None:
+        if not (self.task_type and self.data):
+            raise ConfigError("A task request needs a type and data.")
+
+    def body(self, project_id: str) -> Column:
+        return to_json(
+            record(
+                projectId=project_id,
+                usePrimaryContactAsSender=F.lit(self.primary_contact_sends),
+                type=F.lit(self.task_type),
+                data=F.parse_json(F.lit(json.dumps(self.data))),
+                senderUserName=F.lit(self.sender or None).cast("string"),
+            )
+        )
+
+
+REVIEW = TaskRequest(
+    "CUSTOM_TASK_ASSIGN_EXTERNAL_LINK", {"customTaskId": 789, "customTaskName": "Review Estimate"}
+)
+
+
+def review_requests(
+    tasks: DataFrame, project_documents: DataFrame, request: TaskRequest = REVIEW
+) -> DataFrame:
     """Find each package's project by its ``claim_number``, the only link between the domains.
 
     Several projects may share a claim number; the one with the smallest id gets the task.
@@ -28,14 +64,6 @@ def review_requests(tasks: DataFrame, project_documents: DataFrame) -> DataFrame
     packages = tasks.where(F.col("status_subtype") == PACKAGE_RECEIVED).select(
         *POSITION, "trace_id", clean("claim_number").alias("claim_number")
     )
-    request = record(
-        projectId="project_id",
-        usePrimaryContactAsSender=F.lit(True),
-        type=F.lit("CUSTOM_TASK_ASSIGN_EXTERNAL_LINK"),
-        data=record(
-            customTaskId=F.lit(REVIEW_TEMPLATE_ID), customTaskName=F.lit(REVIEW_TEMPLATE_NAME)
-        ),
-    )
     found = F.col("project_id").isNotNull()
     outcome = first_match(
         (found, "requested"),
@@ -43,15 +71,17 @@ def review_requests(tasks: DataFrame, project_documents: DataFrame) -> DataFrame
         default="project_not_found",
     )
     matched = lookup(packages, by_claim, ["claim_number"])
-    return matched.withColumns({"outcome": outcome, "request": F.when(found, to_json(request))})
+    body = F.when(found, request.body("project_id"))
+    return matched.withColumns({"outcome": outcome, "request": body})
 
 
-def follow_up_task_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_up_task_requests(
+    spark: SparkSession, data_dir: str, request: TaskRequest = REVIEW
+) -> DataFrame:
     """Build a review task request for the platform project of each received estimate package.
 
     One row per kept package. Its ``outcome`` says why there is no request if the package has no
     claim number or no project has that number.
     """
-    return review_requests(
-        read_tasks(spark, data_dir, "claim_number"), PROJECT_DOCUMENTS.read(spark, data_dir)
-    )
+    tasks = read_tasks(spark, data_dir, "claim_number")
+    return review_requests(tasks, PROJECT_DOCUMENTS.read(spark, data_dir), request)

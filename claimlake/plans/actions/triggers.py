@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.conditions import condition_column, field_names
-from claimlake.functions.expressions import every_match
+from claimlake.functions.expressions import every_match, record
 from claimlake.functions.text import as_integer, clean, render
 from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.messages import as_messages
+from claimlake.plans.entities.rows import project_columns
 from claimlake.plans.estimates import ingest as estimates
 from claimlake.plans.forms.tasks import CABINET_TEMPLATES, MITIGATION_TEMPLATES
 from claimlake.plans.platform import events as platform
@@ -20,7 +21,7 @@ from claimlake.plans.platform.api import current_documents
 from claimlake.plans.platform.kinds import TASK_COMPLETED, TASK_KINDS
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import POSITION, TASK_DOCUMENTS
+from claimlake.sources.inputs import POSITION, PROJECT_DOCUMENTS, TASK_DOCUMENTS
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch, single_batch
 from claimlake.streaming.workers import Worker
@@ -156,7 +157,7 @@ def status_trigger_actions(
     sent from here.
     """
     site = Site(spark, data_dir, settings)
-    with single_batch(site, "status-triggers") as batch:
+    with single_batch(site, "status-triggers", triggers=triggers) as batch:
         _act_on_statuses(estimates.read_tasks(spark, data_dir), batch, triggers)
     return site.table(STATUS_ACTIONS).read()
 
@@ -179,22 +180,27 @@ def task_actions(
     )
 
 
-def _emit_task_actions(actions: DataFrame, batch: MicroBatch) -> None:
+def _emit_task_actions(actions: DataFrame, batch: MicroBatch, with_project: bool) -> None:
     actions = batch.cache(actions)
     batch.emit(TASK_ACTIONS, actions.drop("task"))
     outgoing = actions.where(F.col("action_type") == PUBLISH)
     payload = F.struct(*TASK_FIELDS, "task")
+    if with_project:
+        documents = narrowed(batch.site.read(PROJECT_DOCUMENTS), outgoing.select("project_id"))
+        row = {"project": record(**project_columns())}
+        outgoing = lookup(outgoing, current_documents(documents, "project_id", row), ["project_id"])
+        payload = payload.withField("project", F.col("project"))
     batch.emit(TASK_OUTBOX, as_messages(outgoing, F.col("target"), "trace_id", payload))
 
 
-def task_watcher(triggers: Sequence[Trigger] = TASK_TRIGGERS) -> Worker:
+def task_watcher(triggers: Sequence[Trigger] = TASK_TRIGGERS, with_project: bool = True) -> Worker:
     """A worker that applies triggers to the platform ingester's tasks as they are published."""
 
     def handle(tasks: DataFrame, batch: MicroBatch) -> None:
         events = batch.cache(tasks.where(F.col("event_type").isin(*TASK_KINDS)))
         assignments = events.select(F.col("task_assignment_id").alias("assignment_id"))
         documents = narrowed(batch.site.read(TASK_DOCUMENTS), assignments)
-        _emit_task_actions(task_actions(events, documents, triggers), batch)
+        _emit_task_actions(task_actions(events, documents, triggers), batch, with_project)
 
     return platform.ENRICHMENT_TASKS.consumer("task-watcher", handle)
 
@@ -204,14 +210,17 @@ def task_trigger_actions(
     data_dir: str,
     settings: Settings = DEFAULTS,
     triggers: Sequence[Trigger] = TASK_TRIGGERS,
+    with_project: bool = True,
 ) -> DataFrame:
     """List the actions that tracked task templates trigger, and publish the tasks by topic.
 
     An event does not say which template its task has, so that is looked up in the task's current
-    document. One row per kept event and action.
+    document. One row per kept event and action. A published message holds the whole task and,
+    ``with_project``, the row of its project, which spares the consumer a call to the API.
     """
     site = Site(spark, data_dir, settings)
     tasks = platform.read_tasks(site, *TASK_KINDS)
-    with single_batch(site, "task-triggers") as batch:
-        _emit_task_actions(task_actions(tasks, site.read(TASK_DOCUMENTS), triggers), batch)
+    with single_batch(site, "task-triggers", triggers=triggers, with_project=with_project) as batch:
+        actions = task_actions(tasks, site.read(TASK_DOCUMENTS), triggers)
+        _emit_task_actions(actions, batch, with_project)
     return site.table(TASK_ACTIONS).read()

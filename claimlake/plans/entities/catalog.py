@@ -21,18 +21,21 @@ from claimlake.sources.inputs import (
     PROJECT_LISTINGS,
     TASK_DOCUMENTS,
 )
-from claimlake.sources.instalments import stamped
+from claimlake.sources.instalments import audited, stamped
 from claimlake.sources.tables import TableSpec
 
+_STAMPS = "created_at timestamp, updated_at timestamp, source_id string, last_enriched_at timestamp"
+
 
 @dataclass(frozen=True)
 class Entity:
     """One entity table.
 
     Attributes:
-        columns: The declared columns as DDL; ``created_at`` and ``updated_at`` follow them.
+        columns: The declared columns as DDL; the stamps and audit columns follow them.
         collect: Gives the table's rows, each with the ``order`` columns.
         order: Columns that order the rows, starting with their time.
+        source: The column that identifies the response or event behind a row.
         append_only: Rows are appended although a key is declared, and repeats stay.
         only_if: Test of the stored and the incoming row that an update must pass.
     """
@@ -42,12 +45,13 @@ class Entity:
     columns: str
     collect: Callable[[Site], DataFrame]
     order: tuple[str, ...] = FETCH_ORDER
+    source: str = "fetch_id"
     append_only: bool = False
     only_if: Callable[[Column, Column], Column] | None = None
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.columns}, created_at timestamp, updated_at timestamp")
+        return StructType.fromDDL(f"{self.columns}, {_STAMPS}")
 
     @property
     def table(self) -> TableSpec:
@@ -60,7 +64,8 @@ class Entity:
 
     def as_batch(self, keyed: DataFrame, stamp: datetime) -> DataFrame:
         """Rows as the table takes them: one per key unless it appends, stamped and conformed."""
-        combined = keyed if self.append_only else last_known_values(keyed, self.keys, self.order)
+        noted = audited(keyed, self.source, stamp)
+        combined = noted if self.append_only else last_known_values(noted, self.keys, self.order)
         return conform(stamped(combined, stamp), self.schema)
 
 
@@ -104,6 +109,7 @@ MEDIA = Entity(
     + ", ".join(f"{name} string" for name in MEDIA_FIELDS),
     _listed_files,
     order=ARRIVAL,
+    source="trace_id",
     append_only=True,
 )
 TASKS = Entity(

@@ -18,7 +18,7 @@ from claimlake.session import in_parallel
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import TASK_DOCUMENTS
-from claimlake.sources.instalments import instalments
+from claimlake.sources.instalments import AUDIT_COLUMNS, instalments
 from claimlake.sources.tables import BatchId, TableSpec
 
 LOAD_REPORT = TableSpec("entities/load_report", snapshot=True)
@@ -53,9 +53,9 @@ def _write(site: Site, entity: Entity, received: DataFrame) -> None:
 
 
 def load_entity(site: Site, entity: Entity) -> DataFrame:
-    """Write the history and then the rest into an entity's table, and return the table."""
+    """Write history and rest in turn into an entity's table; return it without audit columns."""
     _write(site, entity, entity.keyed(entity.collect(site)))
-    return site.table(entity.table).read()
+    return site.table(entity.table).read().drop(*AUDIT_COLUMNS)
 
 
 def load_entities(site: Site, entities: Sequence[Entity] = ENTITIES) -> list[Load]:

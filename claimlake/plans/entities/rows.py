@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import first_item, is_true, let, named
 from claimlake.functions.text import as_flag, as_integer, as_number, clean, non_empty, number_text
+from claimlake.operators.conform import snake_cased
 from claimlake.operators.frames import computed_once, stacked
 from claimlake.plans.platform.api import good_listings, good_responses, listing_items
 from claimlake.sources.inputs import FETCH_ORDER
@@ -125,22 +126,22 @@ def video_rows(listings: DataFrame) -> DataFrame:
     chosen = computed_once(
         good_listings(listings, "video"), item=let(listing_items("video", VIDEO_FIELDS), choose)
     )
-    first_name, last_name = clean("item.claimRepFirstName"), clean("item.claimRepLastName")
+    first_name, last_name = clean("item.claim_rep_first_name"), clean("item.claim_rep_last_name")
     joined_name = non_empty(F.concat_ws(" ", first_name, last_name))
     columns = {
-        "video_collaboration_id": as_integer(F.coalesce("item.videoCollaborationId", "item.id")),
-        "claim_id": as_integer("item.claimId"),
-        "claim_number": clean("item.claimNumber"),
+        "video_collaboration_id": as_integer(F.coalesce("item.video_collaboration_id", "item.id")),
+        "claim_id": as_integer("item.claim_id"),
+        "claim_number": clean("item.claim_number"),
         "claim_rep_first_name": first_name,
         "claim_rep_last_name": last_name,
-        "claim_rep_full_name": F.coalesce(clean("item.claimRepFullName"), joined_name),
-        "number_of_videos": as_integer("item.numberOfVideos"),
-        "number_of_photos": as_integer("item.numberOfPhotos"),
-        "session_count": as_integer("item.sessionCount"),
-        "total_time_seconds": number_text("item.totalTimeSeconds"),
-        "created_date": _time_text("item.createdDate"),
+        "claim_rep_full_name": F.coalesce(clean("item.claim_rep_full_name"), joined_name),
+        "number_of_videos": as_integer("item.number_of_videos"),
+        "number_of_photos": as_integer("item.number_of_photos"),
+        "session_count": as_integer("item.session_count"),
+        "total_time_seconds": number_text("item.total_time_seconds"),
+        "created_date": _time_text("item.created_date"),
     }
-    return document_rows(chosen, columns)
+    return document_rows(snake_cased(chosen), columns)
 
 
 def project_contacts(projects: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Appending rows whose columns are not those of the table."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimlake.functions.conditions import ConfigError
 from claimlake.functions.text import trimmed
 from claimlake.functions.times import iso_time
 from claimlake.operators.conform import align, conform, map_columns, type_differences, widened
@@ -16,7 +18,7 @@ from claimlake.site import Site
 from claimlake.sources.inputs import PROJECT_DOCUMENTS, TASK_EVENTS
 from claimlake.sources.instalments import instalments
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.microbatch import MicroBatch, fresh_batch
 from claimlake.streaming.workers import Worker, drain
 
 PROPERTIES = TableSpec("projects/properties")
@@ -77,17 +79,17 @@ def with_date_parts(rows: DataFrame, time_text: str) -> DataFrame:
     )
 
 
-def history_writer(mapping: Mapping[str, str] = TASK_HISTORY_MAPPING) -> Worker:
-    """A worker that stores every task event through a column mapping, one append per trigger."""
+def history_writer(
+    mapping: Mapping[str, str] = TASK_HISTORY_MAPPING, table: TableSpec = TASK_HISTORY
+) -> Worker:
+    """A worker that stores every task event through a column mapping, one write per trigger."""
 
     def handle(events: DataFrame, batch: MicroBatch) -> None:
-        date_parts = {name: name for name in TASK_HISTORY.partition_by}
-        batch.emit(
-            TASK_HISTORY,
-            map_columns(with_date_parts(events, "event_timestamp"), {**mapping, **date_parts}),
-        )
+        columns = {**mapping, **{name: name for name in table.partition_by}}
+        batch.emit(table, map_columns(with_date_parts(events, "event_timestamp"), columns))
 
-    return Worker("task-history-writer", TASK_EVENTS, handle)
+    name = "task-history" if table.name == TASK_HISTORY.name else table.name.replace("/", "-")
+    return Worker(f"{name}-writer", TASK_EVENTS, handle)
 
 
 def mapped_partitioned_sink(
@@ -95,12 +97,24 @@ def mapped_partitioned_sink(
     data_dir: str,
     settings: Settings = DEFAULTS,
     mapping: Mapping[str, str] = TASK_HISTORY_MAPPING,
+    table: str = TASK_HISTORY.name,
+    mode: str = "append",
 ) -> DataFrame:
-    """Stream task events through a column mapping into a table by date, and return it.
+    """Stream task events through a column mapping into a named table by date, and return it.
 
     Fields that the mapping does not name are dropped, and one that the events lack gives nulls. An
-    event with an unreadable time is still stored, without a date.
+    event with an unreadable time is still stored, without a date. The mode ``append`` adds the
+    events that are new; ``overwrite`` swaps in all events at once, as a changed mapping needs. A
+    table should be kept in one mode.
     """
+    if mode not in ("append", "overwrite"):
+        raise ConfigError(f"mode must be append or overwrite, not {mode!r}.")
     site = Site(spark, data_dir, settings)
-    drain(site, history_writer(mapping))
-    return site.table(TASK_HISTORY).read()
+    spec = replace(TASK_HISTORY, name=table, snapshot=mode == "overwrite")
+    writer = history_writer(mapping, spec)
+    if spec.snapshot:
+        with fresh_batch(site, f"overwriting-{writer.name}") as batch:
+            writer.handle(site.read(TASK_EVENTS), batch)
+    else:
+        drain(site, writer)
+    return site.table(spec).read()

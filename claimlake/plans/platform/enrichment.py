@@ -12,6 +12,7 @@ from claimlake.functions.expressions import first_match, is_true, named, transla
 from claimlake.functions.text import as_integer, or_text
 from claimlake.operators.frames import stacked
 from claimlake.operators.joins import lookup, narrowed
+from claimlake.operators.keyed import top_per_key
 from claimlake.plans.platform import kinds
 from claimlake.plans.platform.api import (
     MEDIA_FIELDS,
@@ -177,7 +178,7 @@ def platform_event_enrichment(
     can help; a kind that no handler takes is skipped and counted.
     """
     site = Site(spark, data_dir, settings)
-    with single_batch(site, "platform-event-enrichment") as batch:
+    with single_batch(site, "platform-event-enrichment", handlers=handlers) as batch:
         _emit_outcomes(batch.cache(read_tasks(site)), batch, _whole_record(site), handlers)
     event = (*POSITION, "trace_id", "event_type", "project_id")
     outcomes = site.table(OUTCOMES).read()
@@ -190,10 +191,15 @@ def handler_outcome_tally(
     """Count enrichment outcomes and list errors per event kind, including unhandled kinds.
 
     A kind that is new on the platform shows up here as ``unhandled``, and a handler whose lookups
-    fail shows up with the distinct errors behind that.
+    fail shows up with the distinct errors behind that. An event that was tried several times
+    counts once: with its success if it had one, else with its last try.
     """
     site = Site(spark, data_dir, settings)
-    outcomes = site.stored_or(OUTCOMES, lambda: enrich(read_tasks(site), _whole_record(site)))
+    if (tries := site.table(OUTCOMES)).exists():
+        best_first = [F.col("outcome") != "succeeded", F.desc("retry_count"), "error"]
+        outcomes = top_per_key(tries.read(), POSITION, best_first, 1, rank="place")
+    else:
+        outcomes = enrich(read_tasks(site), _whole_record(site))
     succeeded, failed, skipped = (F.count_if(F.col("outcome") == n).alias(n) for n in OUTCOME_NAMES)
     return outcomes.groupBy("event_type", or_text("handler", "unhandled").alias("handler")).agg(
         F.count("*").alias("total"),

@@ -13,11 +13,12 @@ from claimlake.plans.platform.kinds import FILE_ADDED
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import POSITION, PROJECT_LISTINGS
+from claimlake.sources.instalments import audited, stamped
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch, single_batch
 from claimlake.streaming.topics import Topic
 
-MEDIA_TABLE = TableSpec("platform/media")
+MEDIA_TABLE = TableSpec("entities/media")
 MISSING_MEDIA = TableSpec("platform/missing_media")
 DOWNLOAD_TASKS = Topic(
     "platform-downloads-pending",
@@ -66,7 +67,8 @@ def download_tasks(files: DataFrame) -> DataFrame:
 
 def emit_media(files: DataFrame, batch: MicroBatch) -> None:
     """Append the listed files to the media table, and record the others as failed for good."""
-    batch.emit(MEDIA_TABLE, files.where("is_listed").select(*MEDIA_COLUMNS))
+    listed = files.where("is_listed").select(*MEDIA_COLUMNS)
+    batch.emit(MEDIA_TABLE, audited(stamped(listed, batch.now), "trace_id", batch.now))
     failure = named({"error": F.lit(MEDIA_NOT_FOUND), "error_category": F.lit(PERMANENT)})
     unlisted = files.where(~F.col("is_listed"))
     batch.emit(MISSING_MEDIA, unlisted.select(*POSITION, "trace_id", *MEDIA_KEY, *failure))
@@ -83,7 +85,7 @@ def media_table_append(
     site = Site(spark, data_dir, settings)
     with single_batch(site, "media-table-append") as batch:
         emit_media(batch.cache(read_files(site, *MEDIA_FIELDS)), batch)
-    return site.table(MEDIA_TABLE).read()
+    return site.table(MEDIA_TABLE).read().select(*MEDIA_COLUMNS)
 
 
 def platform_download_tasks(
