@@ -23,7 +23,7 @@ from claimlake.plans.platform import api_retries, enrichment, media
 from claimlake.plans.platform import events as platform_events
 from claimlake.plans.quality import duplicates, payload_fields, volumes
 from claimlake.plans.recovery import dead_letters, failed_writes, scheduler
-from claimlake.plans.transfers import cycles, history, inventories, routing, uploads
+from claimlake.plans.transfers import copying, cycles, history, inventories, routing, uploads
 from claimlake.plans.transfers.downloaders import OWN_RESULT_WORKERS, downloaders
 from claimlake.sources.inputs import DOMAINS
 from claimlake.streaming.topics import relay
@@ -140,6 +140,9 @@ _JOBS = (
     scrapes.scrape_connections,
     positions.messages_from_time,
     download_audits.expiring_media_links,
+    cycles.closed_worker_cycles,
+    copying.attachment_file_transfer,
+    delivery.action_delivery,
 )
 JOBS: dict[str, Job] = {job.__name__: job for job in _JOBS}
 # Jobs that are run for their effect rather than their result.
@@ -175,13 +178,13 @@ WORKER_GROUPS: dict[str, tuple[Worker, ...]] = {
         uploads.UPLOAD_REPORTER,
         scheduler.SCHEDULER,
         failed_writes.WRITE_ROUTER,
+        failed_writes.WRITE_RETRIER,
         *screening.SCREENERS.values(),
     ),
     "platform-retries": api_retries.RETRY_WORKERS,
     "monitoring": (
         volumes.HOURLY_COUNTER,
         cycles.CYCLE_COUNTER,
-        cycles.CYCLE_REPORTER,
         alerts.gauge_watcher(),
         records.log_writer(),
     ),

@@ -1,10 +1,12 @@
 """Sending triggered actions to the outside, at a rate that the receivers can bear."""
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimlake.functions.error_classes import TRANSIENT, http_class
 from claimlake.functions.expressions import or_zero, record
@@ -12,6 +14,7 @@ from claimlake.functions.json_text import to_json
 from claimlake.functions.redaction import redact_text
 from claimlake.functions.retries import failure_route, retry_due_at
 from claimlake.functions.text import or_text, render
+from claimlake.operators.conform import conform
 from claimlake.operators.frames import checkpointed, stacked
 from claimlake.operators.keyed import one_per_key
 from claimlake.operators.merge import MergeRule
@@ -41,6 +44,13 @@ ENDPOINTS = {
     "vendor_submission": "https://vendor.example/cabinet-requests",
 }
 DELIVERED = "delivered"
+# Outcomes are stored after about this much sending, which bounds what a crash repeats.
+INSTALMENT_SECONDS = 60
+
+_LEDGER_COLUMNS = """
+    delivery_id string, channel string, endpoint string, attempts int, http_status int,
+    error string, outcome string, attempted_at timestamp, retry_at timestamp
+"""
 
 
 def _requests(rows: DataFrame, channel: str, cause: str, payload: Column) -> DataFrame:
@@ -95,27 +105,12 @@ def outgoing_requests(site: Site, endpoints: Mapping[str, str] = ENDPOINTS) -> D
     return stacked(channels)
 
 
-def deliver(
-    site: Site,
-    requests: DataFrame,
-    client: Client = https_post,
-    per_second: float = 10,
-    lanes: int = 4,
-) -> DataFrame:
-    """Send the requests that are still open, and return the table of all outcomes so far.
+def _ledger_rows(rows: DataFrame) -> DataFrame:
+    return conform(rows, StructType.fromDDL(_LEDGER_COLUMNS))
 
-    ``lanes`` tasks send side by side and share ``per_second`` evenly, so the limit holds on any
-    size of cluster. A failure follows the retry ladder from run to run. A lost executor repeats
-    its lane, so receivers should treat ``delivery_id`` as an idempotency key.
-    """
-    ledger, now = site.table(DELIVERIES), F.lit(site.settings.now())
-    due = requests.withColumn("attempts", F.lit(0))
-    if ledger.exists():
-        tried = requests.join(
-            ledger.read().select("delivery_id", "attempts", "retry_at"), "delivery_id", "left"
-        )
-        due = tried.where(F.col("attempts").isNull() | (F.col("retry_at") <= now)).drop("retry_at")
 
+def _send(due: DataFrame, now: Column, client: Client, per_second: float, lanes: int) -> DataFrame:
+    """Send requests now, and give their entries for the ledger."""
     sender = partial(send_paced, client, per_second / lanes)
     with_replies = f"{due.schema.toDDL()}, http_status int, error string"
     sent = due.repartition(lanes, "delivery_id").mapInArrow(sender, with_replies)
@@ -133,10 +128,60 @@ def deliver(
         "attempted_at": now,
         "retry_at": F.when(outcome == "retry", retry_due_at(now, earlier)),
     }
-    ledger.write(sent.withColumns(entry))
+    return _ledger_rows(sent.withColumns(entry))
+
+
+def deliver(
+    site: Site,
+    requests: DataFrame,
+    client: Client = https_post,
+    per_second: float = 10,
+    lanes: int = 4,
+) -> DataFrame:
+    """Send the requests that are still open, and return the table of all outcomes so far.
+
+    ``lanes`` tasks send side by side and share ``per_second`` evenly, so the limit holds on any
+    size of cluster. A failure follows the retry ladder from run to run. A crash or a lost executor
+    repeats part of one instalment, so receivers should treat ``delivery_id`` as an idempotency key.
+    """
+    ledger, now = site.table(DELIVERIES), F.lit(site.settings.now())
+    due = requests.withColumn("attempts", F.lit(0))
+    if ledger.exists():
+        tried = requests.join(
+            ledger.read().select("delivery_id", "attempts", "retry_at"), "delivery_id", "left"
+        )
+        due = tried.where(F.col("attempts").isNull() | (F.col("retry_at") <= now)).drop("retry_at")
+
+    due = checkpointed(due)
+    instalments = max(math.ceil(due.count() / (per_second * INSTALMENT_SECONDS)), 1)
+    for number in range(instalments):
+        share = due.where(F.pmod(F.xxhash64("delivery_id"), F.lit(instalments)) == number)
+        ledger.write(_send(share, F.lit(site.settings.now()), client, per_second, lanes))
     return ledger.read()
 
 
+def action_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    endpoints: Mapping[str, str] = ENDPOINTS,
+    per_second: float = 10,
+    client: Client | None = None,
+) -> DataFrame:
+    """Give the state of every webhook, e-mail, task request and vendor submission.
+
+    With a ``client``, the open ones are first sent at a limited rate. Without one nothing is
+    sent, and the requests that the lake's ledger does not know are listed as pending.
+    """
+    site = Site(spark, data_dir, settings)
+    requests = outgoing_requests(site, endpoints)
+    if client is not None:
+        return deliver(site, requests, client, per_second)
+    untried = _ledger_rows(requests.withColumns({"attempts": F.lit(0), "outcome": F.lit("pending")}))
+    ledger = site.stored_or(DELIVERIES, lambda: untried.limit(0))
+    return ledger.unionByName(untried.join(ledger, "delivery_id", "left_anti"))
+
+
 def send_actions(
     spark: SparkSession,
     data_dir: str,
@@ -148,5 +193,4 @@ def send_actions(
 
     Run it regularly on one lake: its ledger keeps a delivered request from being sent again.
     """
-    site = Site(spark, data_dir, settings)
-    return deliver(site, outgoing_requests(site, endpoints), per_second=per_second)
+    return action_delivery(spark, data_dir, settings, endpoints, per_second, https_post)

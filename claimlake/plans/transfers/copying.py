@@ -2,8 +2,9 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimlake.functions.error_classes import (
     EXCEPTION_MARKERS,
@@ -13,21 +14,25 @@ from claimlake.functions.error_classes import (
     class_by_markers,
     http_class,
 )
-from claimlake.functions.expressions import first_match, let, named
+from claimlake.functions.expressions import first_match, is_true, let, named, record
 from claimlake.functions.file_types import accepted_types, file_verdict, mime_type, url_extension
 from claimlake.functions.redaction import redact_text
 from claimlake.functions.signed_urls import link_validity, signature_kind
 from claimlake.functions.text import render, shortened, trimmed
 from claimlake.functions.urls import url_pieces, url_verdict
+from claimlake.operators.conform import conform
 from claimlake.operators.frames import checkpointed, computed_once, split_rejected, stacked
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.keyed import last_per_key
 from claimlake.plans.quarantine import blank_field_rules
 from claimlake.plans.transfers.attempts import in_domain
 from claimlake.plans.transfers.uploads import lake_location
+from claimlake.settings import DEFAULTS, Settings
+from claimlake.site import Site
+from claimlake.sources.inputs import DOMAINS, TRANSFER_ATTEMPTS
 from claimlake.sources.remote import Client, copy_files, https_get
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.microbatch import MicroBatch, fresh_batch
 
 TRANSFER_LOG = TableSpec("transfers/transfer_log")
 
@@ -36,6 +41,10 @@ TASK_COLUMNS = ("source_domain", "media_id", "trace_id", "url", "blob_path", "re
 # An empty, dotted or backslashed segment could lead out of the lake; so could a control code.
 _UNSAFE_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)|[\\\p{Cntrl}]"
 _COPY_RESULT = "http_status int, content_type string, stored_bytes bigint, error string"
+_LOG_COLUMNS = """
+    source_domain string, media_id string, trace_id string, location string, outcome string,
+    reason string, error_category string, stored_bytes bigint, http_status int, content_type string
+"""
 
 
 def check_tasks(tasks: DataFrame) -> DataFrame:
@@ -53,12 +62,35 @@ def check_tasks(tasks: DataFrame) -> DataFrame:
         (trimmed("blob_path").rlike(_UNSAFE_PATH), "unsafe_path"),
         (F.col("url_verdict") != "ok", F.col("url_verdict")),
         (name_verdict != "ok", name_verdict),
-        (F.col("validity.expires_at") <= F.col("requested_at"), "link_expired"),
     )
-    added = {"location": lake_location(), "extension": "extension", "reason": reason}
+    added = {
+        "location": lake_location(),
+        "extension": "extension",
+        "looks_expired": is_true(F.col("validity.expires_at") <= F.col("requested_at")),
+        "reason": reason,
+    }
     return described.select(*tasks.columns, *named(added))
 
 
+def _with_own_paths(allowed: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Keep different files apart that ask for the same path.
+
+    A path belongs to the file that asked for it first. For any other, a tag that derives from its
+    media id goes before the extension.
+    """
+    claims = allowed.select("location", record("requested_at", "media_id").alias("claim"))
+    if log is not None:
+        logged = narrowed(log.where("outcome != 'refused'"), allowed.select("location"))
+        ahead_of_all = record(requested_at=F.lit(None).cast("timestamp"), media_id="media_id")
+        claims = claims.union(logged.select("location", ahead_of_all))
+    owners = claims.groupBy("location").agg(F.min("claim")["media_id"].alias("_owner"))
+    tag = F.concat(F.lit("$1~"), F.sha2("media_id", 256).substr(1, 16), F.lit("$2"))
+    tagged = F.regexp_replace(trimmed("blob_path"), F.lit(r"(?s)\A(.*?)(\.[^./]*)?\z"), tag)
+    path = F.when(F.col("media_id") == F.col("_owner"), F.col("blob_path")).otherwise(tagged)
+    placed = lookup(allowed, owners, ["location"]).withColumn("blob_path", path)
+    return placed.withColumn("location", lake_location()).drop("_owner")
+
+
 def _copy(allowed: DataFrame, root: str, client: Client) -> DataFrame:
     """Fetch each location once, by the link of its latest task, and say how that went."""
     files = last_per_key(allowed, ["location"], ("requested_at", "media_id", "url"))
@@ -70,12 +102,16 @@ def _copy(allowed: DataFrame, root: str, client: Client) -> DataFrame:
     )
     failed, status = F.col("stored_bytes").isNull(), F.col("http_status")
     broke_off = F.col("error").isNotNull()
+    # Only the platform signs its links anew, so only there can a retry mend an expired one.
+    expired, renewable = F.col("looks_expired") & ~is_true(status == 200), in_domain("platform")
     reason = first_match(
+        (failed & expired, "link_expired"),
         (broke_off, let(redact_text("error"), shortened)),
         (status != 200, render("http_{http_status}")),
         (failed, file_verdict("extension", mime_type("content_type"))),
     )
     category = first_match(
+        (failed & expired, F.when(renewable, TRANSIENT).otherwise(PERMANENT)),
         (broke_off, class_by_markers("error", EXCEPTION_MARKERS, UNKNOWN)),
         (status != 200, http_class(status)),
         (failed, PERMANENT),
@@ -91,20 +127,52 @@ def _copy(allowed: DataFrame, root: str, client: Client) -> DataFrame:
     )
 
 
-def transfer_files(tasks: DataFrame, batch: MicroBatch, client: Client = https_get) -> DataFrame:
+def transfer_files(
+    tasks: DataFrame, batch: MicroBatch, client: Client | None = https_get
+) -> DataFrame:
     """Copy the file of each task into the lake's ``files`` folder; log and return the outcomes.
 
     ``tasks`` has the ``TASK_COLUMNS``; any others are passed on to the client. Links and names
-    are checked before a request is made. Tasks that share a path share one download, and a file
-    that is already stored is not fetched again, so a rerun or a lost executor does no harm.
+    are checked before a request is made, but whether a link has expired is left to its host.
+    Tasks for the same file share one download, and a file that is already stored is not fetched
+    again, so a rerun or a lost executor does no harm. Without a client, tasks stay ``pending``.
     """
     allowed, refused = split_rejected(checkpointed(check_tasks(tasks)))
-    copied = checkpointed(_copy(allowed, f"{batch.site.lake_dir}/files", client))
-    # Only the platform signs its links anew, so only there can a retry mend an expired one.
-    renewable = (F.col("reason") == "link_expired") & in_domain("platform")
-    category = F.when(renewable, TRANSIENT).otherwise(PERMANENT)
-    refusals = refused.withColumns({"outcome": F.lit("refused"), "error_category": category})
-    outcomes = stacked([lookup(allowed, copied, ["location"]), refusals])
-    logged = ("source_domain", "media_id", "trace_id", *copied.columns)
-    batch.emit(TRANSFER_LOG, outcomes.select(*logged))
+    placed = checkpointed(_with_own_paths(allowed, batch.stored(TRANSFER_LOG)))
+    if client is None:
+        handled = placed.withColumn("outcome", F.lit("pending"))
+    else:
+        copied = checkpointed(_copy(placed, f"{batch.site.lake_dir}/files", client))
+        handled = lookup(placed, copied, ["location"])
+    refusal = {"outcome": F.lit("refused"), "error_category": F.lit(PERMANENT)}
+    outcomes = stacked([handled, refused.withColumns(refusal)])
+    batch.emit(TRANSFER_LOG, _log_rows(outcomes))
     return outcomes
+
+
+def _log_rows(outcomes: DataFrame) -> DataFrame:
+    return conform(outcomes, StructType.fromDDL(_LOG_COLUMNS))
+
+
+def attempted_tasks(attempts: DataFrame) -> DataFrame:
+    """Every task of both domains that has been attempted, with the link of its last attempt."""
+    renamed = {"source_domain": F.lower("source_domain"), "requested_at": F.col("finished_at")}
+    known = attempts.withColumns(renamed).where(F.col("source_domain").isin(*DOMAINS))
+    task, order = ("source_domain", "media_id", "blob_path"), ("requested_at", "attempt_id")
+    return last_per_key(known.select(*TASK_COLUMNS, "attempt_id"), task, order).drop("attempt_id")
+
+
+def attachment_file_transfer(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    client: Client | None = None,
+) -> DataFrame:
+    """Check every task of both domains, give its file a path of its own, and fetch it.
+
+    One row per task. Files are only fetched through a ``client`` such as ``remote.https_get``.
+    Without one, nothing leaves the cluster and each task is either refused or pending.
+    """
+    site = Site(spark, data_dir, settings)
+    with fresh_batch(site, "attachment-file-transfer") as batch:
+        return _log_rows(transfer_files(attempted_tasks(site.read(TRANSFER_ATTEMPTS)), batch, client))

@@ -1,6 +1,7 @@
 """Throughput and outcomes of each download worker per reporting cycle."""
 
 import operator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from claimlake.functions.text import or_text
 from claimlake.functions.times import utc_date, window_start
 from claimlake.operators.frames import stacked
 from claimlake.operators.merge import MergeRule
+from claimlake.operators.reading import latest_time
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import TRANSFER_ATTEMPTS
@@ -30,7 +32,6 @@ CYCLES = TableSpec(
     "transfers/worker_cycles",
     merge=MergeRule(_CYCLE, combine={**_COUNTERS, "first_at": F.least, "last_at": F.greatest}),
 )
-CLOSED_CYCLES = TableSpec("transfers/closed_cycles")
 
 
 def _in_cycles(attempts: DataFrame) -> DataFrame:
@@ -67,27 +68,6 @@ def _count_cycles(received: DataFrame, batch: MicroBatch) -> None:
 CYCLE_COUNTER = Worker("cycle-counter", TRANSFER_ATTEMPTS, _count_cycles, prepare=_in_cycles)
 
 
-def closed_cycles(attempts: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """A stream that gives each cycle once, when attempts from well after it have come in.
-
-    This is the feed for a live display: its state is bounded by the watermark, and a row that
-    comes later than that is not counted. ``CYCLE_COUNTER`` keeps the exact figures.
-    """
-    recent = _in_cycles(attempts).withWatermark("finished_at", f"{lateness_seconds} seconds")
-    distinct = recent.dropDuplicatesWithinWatermark(list(TRANSFER_ATTEMPTS.identity))
-    cycles = distinct.groupBy("worker_id", F.window("finished_at", f"{CYCLE_SECONDS} seconds"))
-    counts = cycles.agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES))
-    return counts.select("worker_id", F.col("window.start").alias("cycle_start"), *_OUTCOMES)
-
-
-def _report_cycles(cycles: DataFrame, batch: MicroBatch) -> None:
-    # Caching runs the batch even if its table already has it, so the state always moves on.
-    batch.emit(CLOSED_CYCLES, batch.cache(cycles))
-
-
-CYCLE_REPORTER = Worker("cycle-reporter", TRANSFER_ATTEMPTS, _report_cycles, closed_cycles)
-
-
 def with_running_totals(cycles: DataFrame) -> DataFrame:
     """Add each cycle's rate and its worker's total so far.
 
@@ -116,3 +96,22 @@ def worker_cycle_stats(
     site = Site(spark, data_dir, settings)
     drain(site, CYCLE_COUNTER)
     return with_running_totals(site.table(CYCLES).read())
+
+
+def closed_worker_cycles(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    lateness_seconds: int = LATENESS_SECONDS,
+) -> DataFrame:
+    """List the outcomes of the cycles that are old enough to show on a live display.
+
+    A cycle is closed once it ended ``lateness_seconds`` before the newest attempt. This watermark
+    only holds young cycles back: an attempt that comes later still corrects its cycle.
+    """
+    site = Site(spark, data_dir, settings)
+    drain(site, CYCLE_COUNTER)
+    cycles = site.table(CYCLES).read()
+    closes_at = F.col("cycle_start") + timedelta(seconds=CYCLE_SECONDS + lateness_seconds)
+    closed = cycles.where(closes_at <= F.lit(latest_time(cycles, "last_at")))
+    return closed.select(*_CYCLE, *_OUTCOMES)

@@ -1,7 +1,6 @@
 """The calls that tasks make to the outside: fetching a file, storing it, posting a request.
 
-This is the only Python that runs on executors. It is sent along with the tasks, so they need
-nothing installed beyond PySpark and PyArrow.
+This code is sent along with the tasks, so executors need nothing beyond PySpark and PyArrow.
 """
 
 import shutil
@@ -12,15 +11,19 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from http.client import HTTPException
 from typing import Any, BinaryIO, NamedTuple
+from urllib.parse import urljoin, urlsplit
 from urllib.request import HTTPSHandler, OpenerDirector, ProxyHandler, Request, UnknownHandler
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
 
+from claimlake.functions.urls import ALLOWED_HOSTS
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 60
+MAX_REDIRECTS = 5
 
 Row = Mapping[str, Any]
 
@@ -31,6 +34,7 @@ class Response(NamedTuple):
     status: int
     content_type: str | None = None
     body: BinaryIO | None = None
+    moved_to: str | None = None
 
 
 # Makes the request that a row describes and gives the open response.
@@ -39,17 +43,28 @@ Client = Callable[[Row], AbstractContextManager[Response]]
 
 @contextmanager
 def _open(request: Request) -> Iterator[Response]:
-    """Make one HTTPS request. Redirects are not followed, as they could lead to any host."""
+    """Make one HTTPS request, without following a redirect."""
     opener = OpenerDirector()
     for handler in (ProxyHandler(), HTTPSHandler(), UnknownHandler()):
         opener.add_handler(handler)
     with opener.open(request, timeout=TIMEOUT_SECONDS) as reply:
-        yield Response(reply.status, reply.headers.get("Content-Type"), reply)
+        moved_to = reply.headers.get("Location") if 300 <= reply.status < 400 else None
+        yield Response(reply.status, reply.headers.get("Content-Type"), reply, moved_to)
 
 
-def https_get(task: Row) -> AbstractContextManager[Response]:
-    """The client that fetches a task's ``url``."""
-    return _open(Request(task["url"].replace(" ", "%20")))
+@contextmanager
+def https_get(task: Row) -> Iterator[Response]:
+    """The client that fetches a task's ``url``, following redirects to allowed hosts only."""
+    url = task["url"]
+    for _ in range(MAX_REDIRECTS + 1):
+        with _open(Request(url.replace(" ", "%20"))) as response:
+            if response.moved_to is None:
+                yield response
+                return
+        target = urlsplit(url := urljoin(url, response.moved_to))
+        if target.scheme != "https" or target.netloc.lower() not in ALLOWED_HOSTS:
+            raise PermissionError(f"forbidden redirect to {target.scheme}://{target.hostname}")
+    raise ConnectionError("too many redirects")
 
 
 def https_post(delivery: Row) -> AbstractContextManager[Response]:
@@ -89,6 +104,11 @@ def _store(files: FileSystem, path: str, body: BinaryIO) -> None:
     files.move(draft, path)
 
 
+def _is_accepted(response: Response, types: Iterable[str]) -> bool:
+    named = response.content_type
+    return not named or named.partition(";")[0].strip().lower() in types
+
+
 def copy_files(
     client: Client, root: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -103,12 +123,7 @@ def copy_files(
         if files.get_file_info(path).type != FileType.File:
             with client(task) as response:
                 result = {"http_status": response.status, "content_type": response.content_type}
-                sent_type = response.content_type and response.content_type.partition(";")[
-                    0
-                ].strip().lower()
-                if response.status != 200 or (
-                    response.content_type and sent_type not in task["accepted_types"]
-                ):
+                if response.status != 200 or not _is_accepted(response, task["accepted_types"]):
                     return result
                 _store(files, path, response.body)
         return result | {"stored_bytes": files.get_file_info(path).size}

@@ -1,9 +1,11 @@
 """Copying files and sending requests. Hosts, contents and tokens are made up for the tests."""
 
+import hashlib
 import io
 import json
 import sys
 import time
+from collections import Counter
 from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
@@ -14,20 +16,37 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from claimlake.catalog import WORKERS
-from claimlake.plans.actions.delivery import deliver
+from claimlake.plans.actions.delivery import DELIVERIES, action_delivery, deliver
 from claimlake.plans.estimates import downloads, ingest
 from claimlake.plans.platform import media
 from claimlake.plans.recovery import scheduler
 from claimlake.plans.transfers import inventories, routing
-from claimlake.plans.transfers.copying import TRANSFER_LOG, transfer_files
+from claimlake.plans.transfers.copying import TRANSFER_LOG, attachment_file_transfer, transfer_files
 from claimlake.plans.transfers.downloaders import OWN_RESULT_WORKERS, downloaders
 from claimlake.site import Site
-from claimlake.sources.inputs import ESTIMATE_MESSAGES, FAILURE_MESSAGES, PROJECT_LISTINGS
+from claimlake.sources.inputs import (
+    ESTIMATE_MESSAGES,
+    FAILURE_MESSAGES,
+    PROJECT_LISTINGS,
+    TRANSFER_ATTEMPTS,
+)
 from claimlake.sources.remote import Response, https_get, send_paced
+from claimlake.sources.tables import Table
 from claimlake.streaming.microbatch import single_batch
 from claimlake.streaming.workers import drain
-from tests.building import START, after, at_time, estimate, frame, land, received, response
-from tests.comparing import opened, tuples
+from tests.building import (
+    START,
+    after,
+    at_time,
+    attempt,
+    estimate,
+    frame,
+    land,
+    received,
+    response,
+    run,
+)
+from tests.comparing import opened, rows_of, stated_rows, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,7 +59,7 @@ def file_host(task):
     name = task["url"].rpartition("/")[2]
     if name == "slow.pdf":
         raise TimeoutError("no answer for token=abc123")
-    status = 404 if name == "gone.pdf" else 200
+    status = 404 if name == "gone.pdf" else 403 if name.startswith("old.pdf") else 200
     content_type = "image/png" if name == "fake.pdf" else "Application/PDF; v=1"
     return nullcontext(Response(status, content_type, io.BytesIO(task["url"].encode())))
 
@@ -55,6 +74,10 @@ def status_in_payload(calls: Path, delivery):
     return nullcontext(Response(int(delivery["payload"])))
 
 
+def tag(media_id: str) -> str:
+    return hashlib.sha256(media_id.encode()).hexdigest()[:16]
+
+
 def stored_files(site: Site) -> dict[str, str]:
     root = Path(site.lake_dir, "files")
     return {
@@ -66,11 +89,12 @@ def test_only_safe_files_of_the_right_type_are_stored_and_only_once(site):
     expired = "?X-Amz-Date=20240101T000000Z&X-Amz-Expires=60"
     cases = {
         "good": (f"{HOST}/a.pdf", "x/a.pdf", "stored", None),
-        "same path": (f"{HOST}/a.pdf", " x/a.pdf", "stored", None),
+        "same path": (f"{HOST}/b.pdf", " x/a.pdf", "stored", None),
         "escape": (f"{HOST}/a.pdf", "../a.pdf", "refused", "unsafe_path"),
         "internal": ("https://10.0.0.1/a.pdf", "b", "refused", "private_ip"),
         "program": (f"{HOST}/a.exe", "c", "refused", "extension_not_allowed"),
-        "expired": (f"{HOST}/a.pdf{expired}", "d", "refused", "link_expired"),
+        "expired": (f"{HOST}/old.pdf{expired}", "d", "failed", "link_expired"),
+        "still served": (f"{HOST}/a.pdf{expired}", "i", "stored", None),
         "no link": (None, "e", "refused", "empty"),
         "no path": (f"{HOST}/a.pdf", None, "refused", "blank_blob_path"),
         "gone": (f"{HOST}/gone.pdf", "f", "failed", "http_404"),
@@ -89,7 +113,48 @@ def test_only_safe_files_of_the_right_type_are_stored_and_only_once(site):
     with single_batch(site, "second") as batch:
         transfer_files(tasks, batch, unreachable)
     assert tuples(log.read().where("media_id = 'good'"), "outcome") == [("stored",)] * 2
-    assert stored_files(site) == {"lake/estimate/x/a.pdf": f"{HOST}/a.pdf"}
+    assert stored_files(site) == {
+        "lake/estimate/x/a.pdf": f"{HOST}/a.pdf",
+        f"lake/estimate/x/a~{tag('same path')}.pdf": f"{HOST}/b.pdf",
+        "lake/estimate/i": f"{HOST}/a.pdf{expired}",
+    }
+
+
+def test_without_a_client_files_stay_pending_and_a_later_namesake_gets_its_own_path(site):
+    land(site, TRANSFER_ATTEMPTS, [attempt("m"), attempt("m"), attempt("bad", url="http://x/a.pdf")])
+    assert tuples(run(site, attachment_file_transfer), "media_id", "outcome", "reason") == [
+        ("bad", "refused", "not_https"),
+        ("m", "pending", None),
+    ]
+    assert not stored_files(site)
+
+    land(site, TRANSFER_ATTEMPTS, [attempt("a", blob_path="inbox/m.pdf")])
+    run(site, attachment_file_transfer, client=file_host)
+    assert stored_files(site) == {
+        "lake/estimate/inbox/m.pdf": f"{HOST}/m.pdf",
+        f"lake/estimate/inbox/m~{tag('a')}.pdf": f"{HOST}/a.pdf",
+    }
+
+
+@pytest.mark.parametrize(
+    ("target", "error"),
+    [
+        ("/b.pdf", None),
+        ("https://files.platform.example/b.pdf", None),
+        ("http://files.platform.example/b.pdf", "forbidden"),
+        ("https://files.platform.example@10.0.0.1/b.pdf", "forbidden"),
+        ("/a.pdf", "too many"),
+    ],
+)
+def test_redirects_are_followed_to_allowed_hosts_only(monkeypatch, target, error):
+    def answer(request):
+        is_moved = request.full_url.endswith("a.pdf")
+        return nullcontext(Response(302, moved_to=target) if is_moved else Response(200))
+
+    monkeypatch.setattr("claimlake.sources.remote._open", answer)
+    with pytest.raises(OSError, match=error) if error else nullcontext():
+        with https_get({"url": f"{HOST}/a.pdf"}) as reply:
+            assert reply.status == 200
 
 
 def test_an_event_leads_to_a_stored_file_even_if_the_first_try_fails(site):
@@ -148,6 +213,44 @@ def test_deliveries_are_retried_when_due_and_never_sent_after_success(site, tmp_
     assert outcomes(300, unreachable) == sorted([*settled, ("b", "retry", 2, after(seconds=900))])
 
 
+def test_a_crash_repeats_only_the_unfinished_instalment(site, tmp_path, monkeypatch):
+    names = "abcdefghijkl"
+    requests = frame(site.spark, "delivery_id string, payload string", [(n, "202") for n in names])
+    client, write = partial(status_in_payload, tmp_path / "calls"), Table.write
+    monkeypatch.setattr("claimlake.plans.actions.delivery.INSTALMENT_SECONDS", 0.004)
+
+    def crash_on_second_write(table, rows):
+        if table.exists():
+            raise KeyboardInterrupt
+        write(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "write", crash_on_second_write)
+        deliver(site, requests, client, per_second=1000)
+    settled = tuples(site.table(DELIVERIES).read(), "delivery_id")
+    assert deliver(site, requests, client, per_second=1000).count() == len(names)
+    calls = Counter((tmp_path / "calls").read_text())
+    assert settled and all(calls[name] == 1 for (name,) in settled) and max(calls.values()) == 2
+
+
+def test_every_triggered_request_is_pending_until_a_client_sends_it(spark, small_dir, settings):
+    def count(statement: str, column: str, value: str | None = None) -> int:
+        values = [row[column] for row in stated_rows(small_dir, statement)]
+        return values.count(value) if value else len(values) - values.count(None)
+
+    wanted = Counter(
+        webhook=count("status_trigger_actions", "action_type", "http_webhook"),
+        email=count("prioritized_rule_actions", "action_type", "send_email"),
+        task_request=count("follow_up_task_requests", "request"),
+        vendor_submission=count("cabinet_vendor_export", "claim_number"),
+    )
+    site = Site(spark, str(small_dir), settings)
+    for client, outcome in ((None, "pending"), (lambda _: nullcontext(Response(202)), "delivered")):
+        rows = rows_of(run(site, action_delivery, client=client, per_second=1000))
+        assert Counter(row["channel"] for row in rows) == wanted
+        assert {row["outcome"] for row in rows} == {outcome}
+
+
 def test_requests_are_paced_across_batches():
     starts = []
 

@@ -46,8 +46,10 @@ def test_job_equals_its_statement(job_results, folders, job, data):
 
 def test_jobs_without_a_statement_are_those_tested_by_other_means():
     assert JOBS.keys() - STATED_JOBS == {
+        "action_delivery",
         "approx_daily_distinct_traces",
         "approx_transfer_percentiles",
+        "attachment_file_transfer",
         "error_text_redaction",
         "expiring_media_links",
     }

@@ -26,7 +26,7 @@ from claimlake.plans.maintenance.appends import TASK_HISTORY, history_writer
 from claimlake.plans.platform import api_retries, enrichment
 from claimlake.plans.quarantine import quarantined
 from claimlake.plans.recovery import scheduler
-from claimlake.plans.transfers.cycles import CLOSED_CYCLES, CYCLE_REPORTER
+from claimlake.plans.transfers.cycles import closed_worker_cycles
 from claimlake.settings import CUTOVER
 from claimlake.site import Site
 from claimlake.sources.inputs import (
@@ -54,6 +54,7 @@ from tests.building import (
     message,
     received,
     response,
+    run,
 )
 from tests.comparing import assert_same_rows, opened, rows_of, stated_rows, tuples
 
@@ -142,7 +143,7 @@ def test_a_waiting_retry_is_released_once_due_even_without_new_input(site):
     assert task["headers"]["redelivered_from"] == "estimate-retry"
     (letter,) = opened(site.table(scheduler.DEAD_LETTERS).read())
     assert (letter["topic"], letter["headers"]["dlq_reason"]) == ("estimate-dlq", "dlq_exhausted")
-    assert site.table(scheduler.WAITING).read().isEmpty()
+    assert scheduler.waiting_messages(site).isEmpty()
 
 
 def test_a_failed_lookup_is_tried_again_and_a_hopeless_one_given_up(site):
@@ -163,6 +164,8 @@ def test_a_failed_lookup_is_tried_again_and_a_hopeless_one_given_up(site):
     assert outcomes == [("7", 0, "http_503"), ("7", 1, None), ("8", 0, "http_404")]
     (letter,) = opened(site.table(api_retries.DEAD_LETTERS).read())
     assert letter["body"]["original_task"]["project_id"] == "8"
+    tally = run(site, enrichment.handler_outcome_tally)
+    assert tuples(tally, "total", "succeeded", "failed", "errors") == [(2, 1, 1, ["http_404"])]
 
 
 def test_running_workers_take_new_files_and_all_stop_when_one_fails(site):
@@ -191,17 +194,18 @@ def test_an_orderly_stop_writes_the_rows_that_wait_for_the_next_trigger(site, mo
     assert tuples(site.table(TASK_HISTORY).read(), "message_id") == [(1,)]
 
 
-def test_a_live_cycle_is_reported_once_when_the_watermark_has_passed_it(site):
+def test_a_cycle_is_shown_once_closed_and_a_late_attempt_still_counts(site):
     first = attempt("a")
     deliveries = [
         [first],
         [first, attempt("b", after(seconds=29), downloaded=False), attempt("c", after(hours=1))],
-        [attempt("too late")],
+        [attempt("very late")],
     ]
+    shown = []
     for rows in deliveries:
         land(site, TRANSFER_ATTEMPTS, rows)
-        drain(site, CYCLE_REPORTER)
-    assert tuples(site.table(CLOSED_CYCLES).read()) == [("unknown", START, 1, 1, 0)]
+        shown.append(tuples(run(site, closed_worker_cycles)))
+    assert shown == [[], [("unknown", START, 1, 1, 0)], [("unknown", START, 2, 1, 0)]]
 
 
 def test_entity_workers_share_the_contacts_table(spark, small_dir, settings):
