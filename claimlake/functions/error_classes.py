@@ -20,93 +20,102 @@ THROTTLING = "throttling"
 CIRCUIT_OPEN = "circuit_open"
 UNKNOWN = "unknown"
 
-MarkerGroups = Sequence[tuple[str, str]]
+MarkerGroups = Sequence[tuple[str, Sequence[str]]]
 
 # Markers in the type or message of any logged exception.
 EXCEPTION_MARKERS: MarkerGroups = (
     (
         TRANSIENT,
-        "commitfailederror, failed to commit transaction, transaction conflict, version conflict, "
-        "concurrent modification, connectionerror, connection refused, connection reset, "
-        "connection aborted, no route to host, network unreachable, name resolution, dns, "
-        "socket, broken pipe, timeout",
+        (
+            "commitfailederror", "failed to commit transaction", "transaction conflict",
+            "version conflict", "concurrent modification", "connectionerror", "connection refused",
+            "connection reset", "connection aborted", "no route to host", "network unreachable",
+            "name resolution", "dns", "socket", "broken pipe", "timeout",
+        ),
     ),
-    (AUTH, "302, 401, unauthorized, authentication, token expired, invalid token"),
-    (TRANSIENT, "429, throttl, rate limit, 502, 503, 504"),
-    (PERMANENT, "403, forbidden, access denied, 404, not found"),
+    (AUTH, ("302", "401", "unauthorized", "authentication", "token expired", "invalid token")),
+    (TRANSIENT, ("429", "throttl", "rate limit", "502", "503", "504")),
+    (PERMANENT, ("403", "forbidden", "access denied", "404", "not found")),
 )
 # Markers in an exception's message that name its specific cause.
 CAUSE_MARKERS: MarkerGroups = (
-    ("timeout", "timeout"),
-    (THROTTLING, "429, throttl"),
-    ("service_unavailable", "503"),
-    ("not_found", "404, not found"),
-    ("forbidden", "403, forbidden"),
-    ("token_expired", "expired"),
+    ("timeout", ("timeout",)),
+    (THROTTLING, ("429", "throttl")),
+    ("service_unavailable", ("503",)),
+    ("not_found", ("404", "not found")),
+    ("forbidden", ("403", "forbidden")),
+    ("token_expired", ("expired",)),
 )
 # Markers in the message of a failed table write.
 TABLE_WRITE_MARKERS: MarkerGroups = (
     (
         PERMANENT,
-        "schema mismatch, schema incompatible, type mismatch, type error, cannot cast, "
-        "invalid type, datatype, column not found, unknown column, constraint, primary key, "
-        "not null, foreign key, permission denied, access denied, forbidden, 403, "
-        "insufficient permissions, authorization failed, table not found, invalid path, "
-        "invalid uri, malformed, does not exist, no such file, validation error, "
-        "invalid argument, invalid parameter",
+        (
+            "schema mismatch", "schema incompatible", "type mismatch", "type error", "cannot cast",
+            "invalid type", "datatype", "column not found", "unknown column", "constraint",
+            "primary key", "not null", "foreign key", "permission denied", "access denied",
+            "forbidden", "403", "insufficient permissions", "authorization failed",
+            "table not found", "invalid path", "invalid uri", "malformed", "does not exist",
+            "no such file", "validation error", "invalid argument", "invalid parameter",
+        ),
     ),
     (
         TRANSIENT,
-        "timeout, timed out, time out, deadline exceeded, connection, network, dns, unreachable, "
-        "broken pipe, 429, throttl, rate limit, too many requests, server busy, serverbusy, 502, "
-        "503, 504, service unavailable, bad gateway, internal error, temporary error, lock, "
-        "conflict, concurrent",
+        (
+            "timeout", "timed out", "time out", "deadline exceeded", "connection", "network", "dns",
+            "unreachable", "broken pipe", "429", "throttl", "rate limit", "too many requests",
+            "server busy", "serverbusy", "502", "503", "504", "service unavailable", "bad gateway",
+            "internal error", "temporary error", "lock", "conflict", "concurrent",
+        ),
     ),
 )
 # Markers in the last error of a batch of events that waits for another write.
 EVENT_BATCH_MARKERS: MarkerGroups = (
-    (PERMANENT, "schema, validation, not found, 404"),
-    (AUTH, "401, 403, unauthorized"),
+    (PERMANENT, ("schema", "validation", "not found", "404")),
+    (AUTH, ("401", "403", "unauthorized")),
 )
 # Exception names of the Kafka and Event Hubs clients, by class.
 BROKER_ERROR_NAMES = {
     TRANSIENT: (
-        "BrokerNotAvailableError KafkaConnectionError NodeNotReadyError LeaderNotAvailableError "
-        "NotLeaderForPartitionError RequestTimedOutError KafkaTimeoutError NetworkException "
-        "CorrelationIdError BrokerResponseError EventHubError ConnectionLostError ConnectError "
-        "OperationTimeoutError AMQPConnectionError"
-    ).split(),
+        "BrokerNotAvailableError", "KafkaConnectionError", "NodeNotReadyError",
+        "LeaderNotAvailableError", "NotLeaderForPartitionError", "RequestTimedOutError",
+        "KafkaTimeoutError", "NetworkException", "CorrelationIdError", "BrokerResponseError",
+        "EventHubError", "ConnectionLostError", "ConnectError", "OperationTimeoutError",
+        "AMQPConnectionError",
+    ),
     AUTH: (
-        "TopicAuthorizationFailedError GroupAuthorizationFailedError "
-        "ClusterAuthorizationFailedError SaslAuthenticationError AuthenticationError "
-        "ClientAuthenticationError"
-    ).split(),
+        "TopicAuthorizationFailedError", "GroupAuthorizationFailedError",
+        "ClusterAuthorizationFailedError", "SaslAuthenticationError", "AuthenticationError",
+        "ClientAuthenticationError",
+    ),
     PERMANENT: (
-        "UnknownTopicOrPartitionError MessageSizeTooLargeError RecordTooLargeError "
-        "InvalidTopicError InvalidConfigurationError UnsupportedVersionError IllegalStateError "
-        "OffsetOutOfRangeError InvalidReplicationFactorError InvalidPartitionsError "
-        "RecordBatchTooLargeError EventDataSendError EventDataError SchemaError JSONDecodeError "
-        "UnicodeDecodeError"
-    ).split(),
-    THROTTLING: "KafkaThrottlingError ProducerFencedException ServerBusyError".split(),
+        "UnknownTopicOrPartitionError", "MessageSizeTooLargeError", "RecordTooLargeError",
+        "InvalidTopicError", "InvalidConfigurationError", "UnsupportedVersionError",
+        "IllegalStateError", "OffsetOutOfRangeError", "InvalidReplicationFactorError",
+        "InvalidPartitionsError", "RecordBatchTooLargeError", "EventDataSendError",
+        "EventDataError", "SchemaError", "JSONDecodeError", "UnicodeDecodeError",
+    ),
+    THROTTLING: (
+        "KafkaThrottlingError", "ProducerFencedException", "ServerBusyError",
+    ),
 }
 # Markers in the message of a broker error whose name is not listed.
 CONSUMER_MARKERS: MarkerGroups = (
-    (AUTH, "unauthorized, authentication, authorization"),
-    (TRANSIENT, "timeout, connection, broker, network, node not ready"),
+    (AUTH, ("unauthorized", "authentication", "authorization")),
+    (TRANSIENT, ("timeout", "connection", "broker", "network", "node not ready")),
 )
 PRODUCER_MARKERS: MarkerGroups = (
-    (AUTH, "unauthorized, authentication, authorization"),
-    (TRANSIENT, "timeout, connection, broker, network, leader"),
+    (AUTH, ("unauthorized", "authentication", "authorization")),
+    (TRANSIENT, ("timeout", "connection", "broker", "network", "leader")),
 )
 
 
 def class_by_markers(text: Column | str, groups: MarkerGroups, default: str | None) -> Column:
-    """The class of the first group with one of its comma-separated markers in the text."""
+    """The class of the first group with one of its markers in the text."""
     return let(
         F.lower(text),
         lambda lowered: first_match(
-            *((contains_any(lowered, markers.split(", ")), name) for name, markers in groups),
+            *((contains_any(lowered, markers), name) for name, markers in groups),
             default=default,
         ),
     )
@@ -115,7 +124,7 @@ def class_by_markers(text: Column | str, groups: MarkerGroups, default: str | No
 def broker_class_by_name(error_name: Column | str) -> Column:
     """The class of a known broker exception; null for any other name."""
     error_name = column(error_name)
-    return first_match(*((error_name.isin(n), kind) for kind, n in BROKER_ERROR_NAMES.items()))
+    return first_match(*((error_name.isin(*n), kind) for kind, n in BROKER_ERROR_NAMES.items()))
 
 
 def http_class(status: Column | str) -> Column:

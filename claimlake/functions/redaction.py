@@ -10,11 +10,15 @@ REDACTED = "[REDACTED]"
 
 # Query parameters whose values are secret.
 SECRET_PARAMETERS = (
-    "sig signature sv se st sp sr spr x-amz-signature x-amz-credential x-amz-security-token "
-    "token access_token api_key apikey key secret password pwd auth authorization"
-).split()
+    "sig", "signature", "sv", "se", "st", "sp", "sr", "spr", "x-amz-signature", "x-amz-credential",
+    "x-amz-security-token", "token", "access_token", "api_key", "apikey", "key", "secret",
+    "password", "pwd", "auth", "authorization",
+)
 # Names whose values are secret anywhere in a text, in the order in which they are replaced.
-SECRET_NAMES = "sig sv se st token key password secret x-amz-signature x-amz-credential".split()
+SECRET_NAMES = (
+    "sig", "sv", "se", "st", "token", "key", "password", "secret", "x-amz-signature",
+    "x-amz-credential",
+)
 
 _SECRET_PARAMETER = rf"(?i)(\A\?|&)({'|'.join(SECRET_PARAMETERS)})=[^&]*"
 _URL_PIECES = r"(?s)\A([^?#]*)([^#]*)(.*)"
