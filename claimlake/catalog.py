@@ -4,20 +4,29 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from claimlake.plans.actions import chain, delivery, follow_ups, rules, triggers
+from claimlake.plans.actions import chain, delivery, follow_ups, hooks, rules, triggers
 from claimlake.plans.audits import downloads as download_audits
 from claimlake.plans.audits import secrets
-from claimlake.plans.entities import loads, projects
+from claimlake.plans.entities import claims, loads, projects, sync
 from claimlake.plans.entities.workers import ENTITY_WRITERS
-from claimlake.plans.estimates import downloads, ingest
+from claimlake.plans.estimates import downloads, ingest, payloads
 from claimlake.plans.estimates import events as estimate_events
+from claimlake.plans.flows import downloads as download_flow
 from claimlake.plans.flows import estimate as estimate_flow
 from claimlake.plans.flows import platform as platform_flow
 from claimlake.plans.flows import screening
-from claimlake.plans.forms import answers, cabinet_exports, cabinet_tracking, cabinets, mitigation
+from claimlake.plans.flows import tasks as task_flow
+from claimlake.plans.forms import (
+    answers,
+    cabinet_exports,
+    cabinet_tracking,
+    cabinets,
+    mitigation,
+    status_history,
+)
 from claimlake.plans.hubs import lag, positions
 from claimlake.plans.logs import errors, records
-from claimlake.plans.maintenance import appends, cleanups, merge_modes, reads
+from claimlake.plans.maintenance import appends, cleanups, merge_modes, reads, seen_stores
 from claimlake.plans.metrics import alerts, counters, gauges, scrapes
 from claimlake.plans.platform import api_retries, enrichment, media
 from claimlake.plans.platform import events as platform_events
@@ -143,6 +152,16 @@ _JOBS = (
     cycles.closed_worker_cycles,
     copying.attachment_file_transfer,
     delivery.action_delivery,
+    chain.batched_chain_table_refresh,
+    claims.claim_overview,
+    download_flow.download_recovery_end_to_end,
+    sync.event_driven_entity_sync,
+    failed_writes.failed_write_recovery,
+    payloads.nested_payload_decode,
+    seen_stores.seen_store_cleanup,
+    hooks.stage_hook_task_requests,
+    status_history.task_status_history,
+    task_flow.tracked_task_flow_end_to_end,
 )
 JOBS: dict[str, Job] = {job.__name__: job for job in _JOBS}
 # Jobs that are run for their effect rather than their result.
@@ -173,12 +192,13 @@ WORKER_GROUPS: dict[str, tuple[Worker, ...]] = {
         mitigation.MITIGATION_TRACKER,
         chain.action_worker(),
         appends.history_writer(),
+        status_history.HISTORY_KEEPER,
+        cabinet_exports.VENDOR_EXPORTER,
     ),
     "shared": (
         uploads.UPLOAD_REPORTER,
         scheduler.SCHEDULER,
-        failed_writes.WRITE_ROUTER,
-        failed_writes.WRITE_RETRIER,
+        *failed_writes.WRITE_RECOVERY,
         *screening.SCREENERS.values(),
     ),
     "platform-retries": api_retries.RETRY_WORKERS,

@@ -1,5 +1,7 @@
 """Turning rows into keyed JSON messages and back."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +41,15 @@ def as_messages(
 def from_messages(messages: DataFrame, ddl: str) -> DataFrame:
     """The rows that ``as_messages`` wrote, or those of their columns that ``ddl`` names."""
     return messages.select(F.inline(F.array(F.from_json("body", ddl))))
+
+
+def as_received(messages: DataFrame, now: datetime) -> DataFrame:
+    """Stored outgoing messages as if a broker had delivered them, placed by their content."""
+    content = ("msg_key", "body", "headers")
+    return messages.withColumns(
+        {
+            "partition_id": F.xxhash64(F.lit("partition"), *content),
+            "msg_offset": F.xxhash64(F.lit("offset"), *content),
+            "enqueued_at": F.lit(now),
+        }
+    )

@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.conditions import ConfigError
-from claimlake.functions.expressions import is_true, record
+from claimlake.functions.expressions import is_true, named, record
+from claimlake.functions.times import HOUR, utc_date
 from claimlake.operators.batching import cut_batches
+from claimlake.operators.frames import cached, stacked
 from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.messages import as_messages
 from claimlake.plans.forms.tasks import STATUSES
@@ -29,7 +31,7 @@ from claimlake.plans.quarantine import quarantine
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import PROJECT_DOCUMENTS, TASK_DOCUMENTS, TASK_EVENTS
-from claimlake.sources.tables import TableSpec
+from claimlake.sources.tables import BatchId, Table, TableSpec
 from claimlake.streaming.memory import first_deliveries
 from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import Worker, drain
@@ -146,21 +148,61 @@ class LookUp:
 
 @dataclass(frozen=True)
 class Batch:
-    """Let the rows that are still ok share requests, in order of arrival.
+    """Swap the rows that are still ok for batches of them, in order of arrival.
 
-    A batch closes at ``size`` rows, after ``timeout_seconds`` or with its micro-batch. Its rows
-    get the id of its first message as their ``batch_key``.
+    A batch closes at ``size`` rows, after ``timeout_seconds``, or when the rows at hand end. It
+    has the id of its first message, the time of its last, and their ``fields`` in the list
+    ``into``. Rows that differ in the column ``by`` never share a batch.
     """
 
+    fields: Sequence[str]
     size: int = 10
     timeout_seconds: int = 5
+    into: str = "items"
+    by: str = "status"
 
     def __call__(self, rows: DataFrame, site: Site) -> DataFrame:
-        passed = rows.where(F.col("status") == OK).select("status", *TASK_EVENTS.order)
-        batches = cut_batches(passed, "status", TASK_EVENTS.order, self.size, self.timeout_seconds)
-        ids = F.col("items.message_id")
-        members = batches.select(F.explode(ids).alias("message_id"), ids[0].alias("batch_key"))
-        return lookup(rows, members, ["message_id"])
+        is_ok, order = F.col("status") == OK, TASK_EVENTS.order
+        shape = {"group": F.struct(self.by), "item": F.struct(*self.fields)}
+        passed = rows.where(is_ok).select(*order, *named(shape))
+        batches = cut_batches(passed, "group", order, self.size, self.timeout_seconds).select(
+            "group.*",
+            "batch_no",
+            F.size("items").alias("batch_size"),
+            "closed_by",
+            F.col("items.item").alias(self.into),
+            F.element_at("items.message_id", 1).alias("message_id"),
+            F.element_at("items.enqueued_at", -1).alias("enqueued_at"),
+        )
+        return stacked([rows.where(~is_ok), batches.withColumn("status", F.lit(OK))])
+
+
+@dataclass(frozen=True)
+class Store:
+    """Write ``columns`` of the rows that are still ok to a named table, by their UTC date.
+
+    The table lies in the lake unless it has a ``location``. ``mode`` is append or overwrite.
+    """
+
+    table: str
+    columns: Sequence[str]
+    mode: str = "append"
+    location: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.mode not in ("append", "overwrite"):
+            raise ConfigError(f"mode must be append or overwrite, not {self.mode!r}.")
+
+    def target(self, site: Site) -> Table:
+        spec = TableSpec(self.table, ("year", "month", "day"), snapshot=self.mode == "overwrite")
+        return Table(site.spark, self.location, spec) if self.location else site.table(spec)
+
+    def __call__(self, rows: DataFrame, site: Site, batch: BatchId | None = None) -> DataFrame:
+        date = utc_date("enqueued_at")
+        folders = named({"year": F.year(date), "month": F.month(date), "day": F.day(date)})
+        passed = rows.where(F.col("status") == OK)
+        self.target(site).write(passed.select(*self.columns, *folders), batch)
+        return rows
 
 
 STEPS: Mapping[str, Callable[..., Step]] = {
@@ -171,6 +213,7 @@ STEPS: Mapping[str, Callable[..., Step]] = {
     "within": Within,
     "look_up": LookUp,
     "batch": Batch,
+    "store": Store,
 }
 TASK_CHAIN: Chain = (
     {
@@ -198,6 +241,22 @@ TASK_CHAIN: Chain = (
         },
     },
 )
+BATCHING_CHAIN: Chain = (
+    *TASK_CHAIN,
+    {
+        "step": "batch",
+        "by": "label",
+        "fields": ["message_id", "assignee", "claim_number", "type_of_loss"],
+        "size": 10,
+        "timeout_seconds": 6 * HOUR,
+    },
+    {
+        "step": "store",
+        "table": "actions/task_batches",
+        "columns": ["label", "batch_no", "batch_size", "closed_by", "items"],
+        "mode": "overwrite",
+    },
+)
 
 
 def build_step(config: Mapping[str, Any]) -> Step:
@@ -210,34 +269,27 @@ def build_step(config: Mapping[str, Any]) -> Step:
         raise ConfigError(f"Cannot build a step from {config!r}: {error}") from error
 
 
-def run_chain(rows: DataFrame, site: Site, steps: Sequence[Step]) -> DataFrame:
-    """Apply the steps in turn to rows that all start out ok."""
+def run_chain(
+    rows: DataFrame, site: Site, steps: Sequence[Step], batch: BatchId | None = None
+) -> DataFrame:
+    """Apply the steps in turn to rows that all start out ok. A ``batch`` is stored only once."""
     rows = rows.withColumns({"status": F.lit(OK), "reason": F.lit(None).cast("string")})
     for step in steps:
-        rows = step(rows, site)
+        rows = step(rows, site, batch) if isinstance(step, Store) else step(rows, site)
     return rows
 
 
-def _requests(passed: DataFrame) -> DataFrame:
-    """A message for each row or, after a ``batch`` step, one with the ``items`` of each batch."""
-    if "batch_key" not in passed.columns:
-        return as_messages(passed, "action-requests", "message_id")
-    entries = F.collect_list(record(*TASK_EVENTS.order, item=F.struct(*passed.columns)))
-    batches = passed.groupBy("batch_key").agg(F.sort_array(entries)["item"].alias("items"))
-    return as_messages(batches, "action-requests", "batch_key")
-
-
 def action_worker(chain: Chain = TASK_CHAIN) -> Worker:
     """A worker that turns task events into outgoing requests by way of a chain."""
     steps = [build_step(config) for config in chain]
 
     def handle(events: DataFrame, batch: MicroBatch) -> None:
         fresh = first_deliveries(batch, events, TASK_EVENTS.identity)
-        results = batch.cache(run_chain(fresh, batch.site, steps))
+        results = batch.cache(run_chain(fresh, batch.site, steps, batch.id))
         added = results.drop(*events.columns).columns
         batch.emit(CHAIN_OUTCOMES, results.select("message_id", *added))
         passed = results.where(F.col("status") == OK).drop("status", "reason")
-        batch.emit(CHAIN_REQUESTS, _requests(passed))
+        batch.emit(CHAIN_REQUESTS, as_messages(passed, "action-requests", "message_id"))
         quarantine(
             batch, results.where(F.col("status") == FAILED).select(*events.columns, "reason")
         )
@@ -259,3 +311,21 @@ def action_worker_chain(
     mapped = [name for step in chain if step["step"] == "map" for name in step["fields"]]
     leading = [name for name in ("message_id", *mapped) if name in outcomes.columns]
     return outcomes.select(*dict.fromkeys([*leading, *outcomes.columns]))
+
+
+def batched_chain_table_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, chain: Chain = BATCHING_CHAIN
+) -> DataFrame:
+    """Build a table of batched task events through a chain, rebuild it, and return it.
+
+    The chain runs over the events before the cutover and then over all of them. Its last step
+    overwrites the table, so readers see either run whole and never a mix.
+    """
+    steps = [build_step(config) for config in chain]
+    if not steps or not isinstance(steps[-1], Store):
+        raise ConfigError("The chain must end with a store step.")
+    site = Site(spark, data_dir, settings)
+    with cached(TASK_EVENTS.once(site.read(TASK_EVENTS))) as events:
+        for rows in (events.where(F.col("enqueued_at") < settings.cutover), events):
+            run_chain(rows, site, steps)
+    return steps[-1].target(site).read()

@@ -14,7 +14,7 @@ from claimlake.functions.json_text import to_json
 from claimlake.functions.text import clean
 from claimlake.operators.joins import lookup
 from claimlake.plans.estimates.ingest import read_tasks
-from claimlake.plans.platform.api import current_documents
+from claimlake.plans.platform.api import project_claims
 from claimlake.sources.inputs import POSITION, PROJECT_DOCUMENTS
 
 PACKAGE_RECEIVED = "estimatePackageReceived"
@@ -50,17 +50,16 @@ REVIEW = TaskRequest(
 )
 
 
+def project_per_claim(project_documents: DataFrame) -> DataFrame:
+    """The project that gets a claim's tasks: of several, the one with the smallest id."""
+    projects = project_claims(project_documents)
+    return projects.groupBy("claim_number").agg(F.min("project_id").alias("project_id"))
+
+
 def review_requests(
     tasks: DataFrame, project_documents: DataFrame, request: TaskRequest = REVIEW
 ) -> DataFrame:
-    """Find each package's project by its ``claim_number``, the only link between the domains.
-
-    Several projects may share a claim number; the one with the smallest id gets the task.
-    """
-    projects = current_documents(
-        project_documents, "project_id", {"claim_number": clean("project.project_number")}
-    )
-    by_claim = projects.groupBy("claim_number").agg(F.min("project_id").alias("project_id"))
+    """The ``request`` for each received package whose claim has a project."""
     packages = tasks.where(F.col("status_subtype") == PACKAGE_RECEIVED).select(
         *POSITION, "trace_id", clean("claim_number").alias("claim_number")
     )
@@ -70,7 +69,7 @@ def review_requests(
         (F.col("claim_number").isNull(), "no_claim_number"),
         default="project_not_found",
     )
-    matched = lookup(packages, by_claim, ["claim_number"])
+    matched = lookup(packages, project_per_claim(project_documents), ["claim_number"])
     body = F.when(found, request.body("project_id"))
     return matched.withColumns({"outcome": outcome, "request": body})
 

@@ -21,7 +21,7 @@ from claimlake.plans.platform.api import current_documents
 from claimlake.plans.platform.kinds import TASK_COMPLETED, TASK_KINDS
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import POSITION, PROJECT_DOCUMENTS, TASK_DOCUMENTS
+from claimlake.sources.inputs import ARRIVAL, POSITION, PROJECT_DOCUMENTS, TASK_DOCUMENTS
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch, single_batch
 from claimlake.streaming.workers import Worker
@@ -35,6 +35,7 @@ TASK_OUTBOX = TableSpec("actions/task_outbox", partition_by=("topic",))
 PUBLISH = "publish_to_topic"
 WEBHOOK = "http_webhook"
 LOG = "log"
+NESTED_ROWS = ("task", "project")
 
 
 @dataclass(frozen=True)
@@ -175,32 +176,31 @@ def task_actions(
             "task_status": clean("task.status"),
         }
     )
-    return fire(described, triggers).select(
-        *POSITION, "action_type", "target", *TASK_FIELDS, "task"
-    )
+    return fire(described, triggers).select(*ARRIVAL, "action_type", "target", *TASK_FIELDS, "task")
 
 
-def _emit_task_actions(actions: DataFrame, batch: MicroBatch, with_project: bool) -> None:
+def _emit_task_actions(actions: DataFrame, batch: MicroBatch, nest: Sequence[str]) -> None:
     actions = batch.cache(actions)
-    batch.emit(TASK_ACTIONS, actions.drop("task"))
+    batch.emit(TASK_ACTIONS, actions.drop("enqueued_at", "task"))
     outgoing = actions.where(F.col("action_type") == PUBLISH)
-    payload = F.struct(*TASK_FIELDS, "task")
-    if with_project:
+    payload = F.struct(*ARRIVAL, *TASK_FIELDS, *nest)
+    if "project" in nest:
         documents = narrowed(batch.site.read(PROJECT_DOCUMENTS), outgoing.select("project_id"))
         row = {"project": record(**project_columns())}
         outgoing = lookup(outgoing, current_documents(documents, "project_id", row), ["project_id"])
-        payload = payload.withField("project", F.col("project"))
     batch.emit(TASK_OUTBOX, as_messages(outgoing, F.col("target"), "trace_id", payload))
 
 
-def task_watcher(triggers: Sequence[Trigger] = TASK_TRIGGERS, with_project: bool = True) -> Worker:
+def task_watcher(
+    triggers: Sequence[Trigger] = TASK_TRIGGERS, nest: Sequence[str] = NESTED_ROWS
+) -> Worker:
     """A worker that applies triggers to the platform ingester's tasks as they are published."""
 
     def handle(tasks: DataFrame, batch: MicroBatch) -> None:
         events = batch.cache(tasks.where(F.col("event_type").isin(*TASK_KINDS)))
         assignments = events.select(F.col("task_assignment_id").alias("assignment_id"))
         documents = narrowed(batch.site.read(TASK_DOCUMENTS), assignments)
-        _emit_task_actions(task_actions(events, documents, triggers), batch, with_project)
+        _emit_task_actions(task_actions(events, documents, triggers), batch, nest)
 
     return platform.ENRICHMENT_TASKS.consumer("task-watcher", handle)
 
@@ -210,17 +210,17 @@ def task_trigger_actions(
     data_dir: str,
     settings: Settings = DEFAULTS,
     triggers: Sequence[Trigger] = TASK_TRIGGERS,
-    with_project: bool = True,
+    nest: Sequence[str] = NESTED_ROWS,
 ) -> DataFrame:
     """List the actions that tracked task templates trigger, and publish the tasks by topic.
 
     An event does not say which template its task has, so that is looked up in the task's current
-    document. One row per kept event and action. A published message holds the whole task and,
-    ``with_project``, the row of its project, which spares the consumer a call to the API.
+    document. One row per kept event and action. A published message holds the rows that
+    ``nest`` names, ``task`` or ``project``, which spares the consumer a call to the API.
     """
     site = Site(spark, data_dir, settings)
     tasks = platform.read_tasks(site, *TASK_KINDS)
-    with single_batch(site, "task-triggers", triggers=triggers, with_project=with_project) as batch:
+    with single_batch(site, "task-triggers", triggers=triggers, nest=nest) as batch:
         actions = task_actions(tasks, site.read(TASK_DOCUMENTS), triggers)
-        _emit_task_actions(actions, batch, with_project)
+        _emit_task_actions(actions, batch, nest)
     return site.table(TASK_ACTIONS).read()

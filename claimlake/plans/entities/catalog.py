@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimlake.operators.conform import conform
+from claimlake.operators.conform import conform, widened
 from claimlake.operators.keyed import last_known_values
 from claimlake.operators.merge import MergeRule
 from claimlake.plans.entities import rows
@@ -21,10 +22,11 @@ from claimlake.sources.inputs import (
     PROJECT_LISTINGS,
     TASK_DOCUMENTS,
 )
-from claimlake.sources.instalments import audited, stamped
+from claimlake.sources.instalments import stamped
 from claimlake.sources.tables import TableSpec
 
-_STAMPS = "created_at timestamp, updated_at timestamp, source_id string, last_enriched_at timestamp"
+# The event and the response that last wrote a row, and when it was last filled from the API.
+_AUDIT_COLUMNS = "trace_id string, fetch_id bigint, last_enriched_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Entity:
         columns: The declared columns as DDL; the stamps and audit columns follow them.
         collect: Gives the table's rows, each with the ``order`` columns.
         order: Columns that order the rows, starting with their time.
-        source: The column that identifies the response or event behind a row.
+        is_enriched: Every write also sets ``last_enriched_at``.
         append_only: Rows are appended although a key is declared, and repeats stay.
         only_if: Test of the stored and the incoming row that an update must pass.
     """
@@ -45,13 +47,17 @@ class Entity:
     columns: str
     collect: Callable[[Site], DataFrame]
     order: tuple[str, ...] = FETCH_ORDER
-    source: str = "fetch_id"
+    is_enriched: bool = True
     append_only: bool = False
     only_if: Callable[[Column, Column], Column] | None = None
 
+    @property
+    def declared(self) -> StructType:
+        return StructType.fromDDL(f"{self.columns}, created_at timestamp, updated_at timestamp")
+
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.columns}, {_STAMPS}")
+        return widened(self.declared, StructType.fromDDL(_AUDIT_COLUMNS))
 
     @property
     def table(self) -> TableSpec:
@@ -64,9 +70,16 @@ class Entity:
 
     def as_batch(self, keyed: DataFrame, stamp: datetime) -> DataFrame:
         """Rows as the table takes them: one per key unless it appends, stamped and conformed."""
-        noted = audited(keyed, self.source, stamp)
-        combined = noted if self.append_only else last_known_values(noted, self.keys, self.order)
-        return conform(stamped(combined, stamp), self.schema)
+        if not self.append_only:
+            last_fetch = F.max_by("fetch_id", F.struct(*self.order))
+            keyed = last_known_values(keyed, self.keys, self.order, fetch_id=last_fetch)
+        return self.conformed(stamped(keyed, stamp))
+
+    def conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Stamped rows in the table's columns, followed by any ``extra`` ones of theirs."""
+        if self.is_enriched:
+            rows = rows.withColumn("last_enriched_at", F.col("updated_at"))
+        return conform(rows, widened(self.schema, rows.select(*extra).schema))
 
 
 def _template_changed(stored: Column, incoming: Column) -> Column:
@@ -75,7 +88,7 @@ def _template_changed(stored: Column, incoming: Column) -> Column:
 
 
 def _listed_files(site: Site) -> DataFrame:
-    return read_files(site, *MEDIA_FIELDS).where("is_listed").drop("is_listed")
+    return read_files(site, *MEDIA_FIELDS, "fetch_id").where("is_listed").drop("is_listed")
 
 
 PROJECTS = Entity(
@@ -89,6 +102,7 @@ PROJECTS = Entity(
     zip_postcode string, primary_email string, primary_phone string
     """,
     lambda site: rows.document_rows(site.read(PROJECT_DOCUMENTS), rows.project_columns()),
+    is_enriched=False,
 )
 CONTACTS = Entity(
     "contacts",
@@ -109,7 +123,6 @@ MEDIA = Entity(
     + ", ".join(f"{name} string" for name in MEDIA_FIELDS),
     _listed_files,
     order=ARRIVAL,
-    source="trace_id",
     append_only=True,
 )
 TASKS = Entity(
@@ -142,6 +155,7 @@ EXTERNAL_LINKS = Entity(
     notification_access_method string, country_id bigint, state_id bigint, accessed_count int
     """,
     lambda site: rows.document_rows(site.read(TASK_DOCUMENTS), rows.link_columns()),
+    is_enriched=False,
 )
 VIDEO_SESSIONS = Entity(
     "video_collab",
@@ -156,3 +170,12 @@ VIDEO_SESSIONS = Entity(
 )
 
 ENTITIES = (PROJECTS, CONTACTS, MEDIA, TASKS, TASK_TEMPLATES, EXTERNAL_LINKS, VIDEO_SESSIONS)
+
+
+def task_document_shapes() -> dict[Entity, rows.Columns]:
+    """The merged tables that a task document feeds, and its columns for each."""
+    return {
+        TASKS: rows.task_columns(),
+        TASK_TEMPLATES: rows.template_columns(),
+        EXTERNAL_LINKS: rows.link_columns(),
+    }

@@ -18,7 +18,7 @@ from claimlake.session import in_parallel
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import TASK_DOCUMENTS
-from claimlake.sources.instalments import AUDIT_COLUMNS, instalments
+from claimlake.sources.instalments import instalments
 from claimlake.sources.tables import BatchId, TableSpec
 
 LOAD_REPORT = TableSpec("entities/load_report", snapshot=True)
@@ -55,7 +55,7 @@ def _write(site: Site, entity: Entity, received: DataFrame) -> None:
 def load_entity(site: Site, entity: Entity) -> DataFrame:
     """Write history and rest in turn into an entity's table; return it without audit columns."""
     _write(site, entity, entity.keyed(entity.collect(site)))
-    return site.table(entity.table).read().drop(*AUDIT_COLUMNS)
+    return site.table(entity.table).read().select(*entity.declared.names)
 
 
 def load_entities(site: Site, entities: Sequence[Entity] = ENTITIES) -> list[Load]:
@@ -191,11 +191,7 @@ def entity_retry_records(spark: SparkSession, data_dir: str) -> DataFrame:
     A task document yields rows for three tables. As (type, id, JSON) records they fit one retry
     queue, from which a failed write can be repeated without asking the API again.
     """
-    shapes = {
-        catalog.TASKS: rows.task_columns(),
-        catalog.TASK_TEMPLATES: rows.template_columns(),
-        catalog.EXTERNAL_LINKS: rows.link_columns(),
-    }
+    shapes = catalog.task_document_shapes()
     documents = good_responses(TASK_DOCUMENTS.read(spark, data_dir))
 
     def tagged(entity: Entity) -> DataFrame:

@@ -1,7 +1,6 @@
 """What platform events add to the projects table, and which projects it still lacks."""
 
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from claimlake.plans.platform.events import ENRICHMENT_TASKS, identified, parse_
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, FETCH_ORDER, PLATFORM_MESSAGES, PROJECT_DOCUMENTS
-from claimlake.sources.instalments import AUDIT_COLUMNS, audited, stamped
+from claimlake.sources.instalments import stamped
 from claimlake.streaming.microbatch import MicroBatch, single_batch
 
 # The projects table, written so that what an update lacks stays as it is.
@@ -46,15 +45,15 @@ def _event_values() -> dict[str, Column]:
     }
 
 
-def partial_updates(tasks: DataFrame, stamp: datetime) -> DataFrame:
-    """One sparse row per project with the last value that its events set for each column."""
-    events = audited(tasks.where(F.col("event_type").isin(*UPDATING_KINDS)), "trace_id", stamp)
-    updates = events.select(*ARRIVAL, "project_id", *AUDIT_COLUMNS, *named(_event_values()))
-    return stamped(last_known_values(updates, PROJECTS.keys, ARRIVAL), stamp)
+def partial_updates(tasks: DataFrame) -> DataFrame:
+    """A sparse project row for each event that sets a column."""
+    events = tasks.where(F.col("event_type").isin(*UPDATING_KINDS))
+    return events.select(*ARRIVAL, "trace_id", "project_id", *named(_event_values()))
 
 
 def _update_projects(tasks: DataFrame, batch: MicroBatch) -> None:
-    batch.emit(PATCHED_PROJECTS, partial_updates(tasks, batch.now))
+    latest = last_known_values(partial_updates(tasks), PROJECTS.keys, ARRIVAL)
+    batch.emit(PATCHED_PROJECTS, stamped(latest, batch.now))
 
 
 PROJECT_UPDATER = ENRICHMENT_TASKS.consumer("project-updater", _update_projects)

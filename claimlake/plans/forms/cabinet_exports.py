@@ -9,7 +9,10 @@ from claimlake.functions.expressions import first_match, grouped_items, record,
 from claimlake.functions.text import as_flag, non_empty, trimmed
 from claimlake.functions.times import iso_time
 from claimlake.operators.frames import computed_once
+from claimlake.operators.joins import lookup, narrowed
+from claimlake.operators.messages import from_messages
 from claimlake.plans.forms.answers import each_answer, image_answer, typed_answer
+from claimlake.plans.forms.cabinet_tracking import COMPLETIONS
 from claimlake.plans.forms.cabinets import (
     SECTIONS,
     cabinet_forms,
@@ -21,7 +24,8 @@ from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import PROJECT_LISTINGS, TASK_DOCUMENTS
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import single_batch
+from claimlake.streaming.microbatch import MicroBatch, single_batch
+from claimlake.streaming.workers import Worker
 
 EXPORT_FOLDERS = ("outcome", "year", "month", "day")
 READABLE_REPORTS = TableSpec("cabinets/readable_reports", format="json")
@@ -149,6 +153,25 @@ def vendor_requests(forms: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def _filed(requests: DataFrame, batch: MicroBatch) -> DataFrame:
+    today = batch.now.astimezone(UTC)
+    outcome = F.when(F.col("claim_number").isNull(), "incomplete").otherwise("ready")
+    dated = {"year": F.lit(today.year), "month": F.lit(today.month), "day": F.lit(today.day)}
+    return requests.withColumns({"outcome": outcome, **dated})
+
+
+def _export_completions(messages: DataFrame, batch: MicroBatch) -> None:
+    completions = batch.cache(from_messages(messages, "assignment_id string, event_id string"))
+    documents = narrowed(batch.site.read(TASK_DOCUMENTS), completions.select("assignment_id"))
+    forms = batch.cache(vendor_forms(documents))
+    listings = narrowed(batch.site.read(PROJECT_LISTINGS), forms.select("project_id"))
+    requests = lookup(completions, vendor_requests(forms, listings), ["assignment_id"], "inner")
+    batch.emit(VENDOR_REQUESTS, _filed(requests, batch))
+
+
+VENDOR_EXPORTER = Worker("vendor-exporter", COMPLETIONS, _export_completions)
+
+
 def cabinet_vendor_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -157,11 +180,8 @@ def cabinet_vendor_export(
     A request without a claim number is filed as ``incomplete`` rather than ``ready``.
     """
     site = Site(spark, data_dir, settings)
-    today = settings.now().astimezone(UTC)
-    outcome = F.when(F.col("claim_number").isNull(), "incomplete").otherwise("ready")
-    dated = {"year": F.lit(today.year), "month": F.lit(today.month), "day": F.lit(today.day)}
     with single_batch(site, "cabinet-vendor-export") as batch:
         forms = batch.cache(vendor_forms(site.read(TASK_DOCUMENTS)))
         requests = vendor_requests(forms, site.read(PROJECT_LISTINGS))
-        batch.emit(VENDOR_REQUESTS, requests.withColumns({"outcome": outcome, **dated}))
-    return site.table(VENDOR_REQUESTS).read().drop(*EXPORT_FOLDERS)
+        batch.emit(VENDOR_REQUESTS, _filed(requests, batch))
+    return site.table(VENDOR_REQUESTS).read().drop("event_id", *EXPORT_FOLDERS)

@@ -15,7 +15,6 @@ from claimlake.plans.estimates.events import EVENT_TABLE, backfill_rows
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, POSITION
-from claimlake.sources.instalments import AUDIT_COLUMNS
 from claimlake.sources.tables import Table
 
 CONTACT_ORDER = ("fetched_at", "origin", "fetch_id", "position")
@@ -100,4 +99,5 @@ def contact_table_dedup(
     if not table.exists():
         load_entity(site, CONTACTS)
     table.rewrite(compact_contacts)
-    return table.read().drop(*CONTACT_ORDER, *AUDIT_COLUMNS, "created_at", "updated_at")
+    shown = (*CONTACTS.declared.names, "row_count", "first_seen_at", "last_seen_at")
+    return table.read().select(*shown).drop(*CONTACT_ORDER, "created_at", "updated_at")

@@ -57,6 +57,12 @@ def current_documents(
     return last_per_key(rows, [key], FETCH_ORDER, only_if=F.col("_wanted")).select(key, *columns)
 
 
+def project_claims(project_documents: DataFrame) -> DataFrame:
+    """Each project's current ``claim_number``, the only link between the two domains."""
+    number = {"claim_number": clean("project.project_number")}
+    return current_documents(project_documents, "project_id", number)
+
+
 def last_statuses(responses: DataFrame, key: str) -> DataFrame:
     """The HTTP status of each id's last response, good or not."""
     return responses.groupBy(key).agg(
@@ -95,8 +101,9 @@ def current_media(listings: DataFrame, *columns: str) -> DataFrame:
     """Columns of the last listed item of each project and media id, unchanged.
 
     A listing seldom holds all of a project's files, so every listing counts, not just the last.
+    The column ``fetch_id`` tells which listing that was.
     """
-    fields = {"media_id": "mediaID"} | {name: MEDIA_FIELDS[name] for name in columns}
+    fields = {"media_id": "mediaID"} | {c: MEDIA_FIELDS[c] for c in columns if c != "fetch_id"}
     listed = good_listings(listings, "media").select(
         "project_id",
         *FETCH_ORDER,
@@ -104,7 +111,8 @@ def current_media(listings: DataFrame, *columns: str) -> DataFrame:
     )
     order = (*FETCH_ORDER, "place")
     items = listed.select("project_id", *order, *named({c: f"item.{f}" for c, f in fields.items()}))
-    return last_per_key(items.where(F.col("media_id").isNotNull()), MEDIA_KEY, order).drop(*order)
+    latest = last_per_key(items.where(F.col("media_id").isNotNull()), MEDIA_KEY, order)
+    return latest.select(*MEDIA_KEY, *columns)
 
 
 def current_links(listings: DataFrame, name: str) -> DataFrame:

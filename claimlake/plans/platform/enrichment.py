@@ -155,7 +155,7 @@ def enrich_batch(tasks: DataFrame, batch: MicroBatch) -> None:
     api = Lookups(
         narrowed(site.read(PROJECT_DOCUMENTS), projects),
         narrowed(site.read(TASK_DOCUMENTS), assignments),
-        batch.cache(current_media(listings, *MEDIA_FIELDS)),
+        batch.cache(current_media(listings, *MEDIA_FIELDS, "fetch_id")),
     )
     _emit_outcomes(tasks, batch, api, HANDLERS)
     files = match_files(tasks, api.media)
@@ -185,21 +185,27 @@ def platform_event_enrichment(
     return outcomes.select(*event, "handler", "outcome", "error", "error_category")
 
 
+def final_outcomes(site: Site) -> DataFrame:
+    """One outcome per event: its success if it had one, else its last try.
+
+    They come from the lake if workers have filled it, and else from the raw log.
+    """
+    if not (tries := site.table(OUTCOMES)).exists():
+        return enrich(read_tasks(site), _whole_record(site))
+    best_first = [F.col("outcome") != "succeeded", F.desc("retry_count"), "error"]
+    return top_per_key(tries.read(), POSITION, best_first, 1, rank="place").drop("place")
+
+
 def handler_outcome_tally(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count enrichment outcomes and list errors per event kind, including unhandled kinds.
 
     A kind that is new on the platform shows up here as ``unhandled``, and a handler whose lookups
-    fail shows up with the distinct errors behind that. An event that was tried several times
-    counts once: with its success if it had one, else with its last try.
+    fail shows up with the distinct errors behind that. Retries do not count as further events.
     """
     site = Site(spark, data_dir, settings)
-    if (tries := site.table(OUTCOMES)).exists():
-        best_first = [F.col("outcome") != "succeeded", F.desc("retry_count"), "error"]
-        outcomes = top_per_key(tries.read(), POSITION, best_first, 1, rank="place")
-    else:
-        outcomes = enrich(read_tasks(site), _whole_record(site))
+    outcomes = final_outcomes(site)
     succeeded, failed, skipped = (F.count_if(F.col("outcome") == n).alias(n) for n in OUTCOME_NAMES)
     return outcomes.groupBy("event_type", or_text("handler", "unhandled").alias("handler")).agg(
         F.count("*").alias("total"),

@@ -13,7 +13,7 @@ from claimlake.plans.platform.kinds import FILE_ADDED
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import POSITION, PROJECT_LISTINGS
-from claimlake.sources.instalments import audited, stamped
+from claimlake.sources.instalments import event_stamps
 from claimlake.sources.tables import TableSpec
 from claimlake.streaming.microbatch import MicroBatch, single_batch
 from claimlake.streaming.topics import Topic
@@ -37,8 +37,8 @@ DOWNLOAD_FIELDS = ("full_download_link", "file_name", "file_type", "expires_at")
 
 def match_files(tasks: DataFrame, media: DataFrame) -> DataFrame:
     """Each file event with the clean columns of its media item, and whether it ``is_listed``."""
-    details = {name: clean(name) for name in media.columns if name not in MEDIA_KEY}
-    items = media.select(*MEDIA_KEY, *named(details), F.lit(True).alias("is_listed"))
+    details = {name: clean(name) for name in media.columns if name in MEDIA_FIELDS}
+    items = media.withColumns({**details, "is_listed": F.lit(True)})
     events = tasks.where(F.col("event_type") == FILE_ADDED).drop(*details)
     return lookup(events, items, MEDIA_KEY).withColumn("is_listed", is_true("is_listed"))
 
@@ -67,8 +67,8 @@ def download_tasks(files: DataFrame) -> DataFrame:
 
 def emit_media(files: DataFrame, batch: MicroBatch) -> None:
     """Append the listed files to the media table, and record the others as failed for good."""
-    listed = files.where("is_listed").select(*MEDIA_COLUMNS)
-    batch.emit(MEDIA_TABLE, audited(stamped(listed, batch.now), "trace_id", batch.now))
+    listed = files.where("is_listed").select(*MEDIA_COLUMNS, "fetch_id", *named(event_stamps()))
+    batch.emit(MEDIA_TABLE, listed)
     failure = named({"error": F.lit(MEDIA_NOT_FOUND), "error_category": F.lit(PERMANENT)})
     unlisted = files.where(~F.col("is_listed"))
     batch.emit(MISSING_MEDIA, unlisted.select(*POSITION, "trace_id", *MEDIA_KEY, *failure))
@@ -84,7 +84,7 @@ def media_table_append(
     """
     site = Site(spark, data_dir, settings)
     with single_batch(site, "media-table-append") as batch:
-        emit_media(batch.cache(read_files(site, *MEDIA_FIELDS)), batch)
+        emit_media(batch.cache(read_files(site, *MEDIA_FIELDS, "fetch_id")), batch)
     return site.table(MEDIA_TABLE).read().select(*MEDIA_COLUMNS)
 
 

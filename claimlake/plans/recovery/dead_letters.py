@@ -12,10 +12,11 @@ from claimlake.functions.text import as_integer, is_blank
 from claimlake.functions.times import iso_time
 from claimlake.operators.frames import cached
 from claimlake.operators.keyed import first_per_key
-from claimlake.operators.messages import envelopes
+from claimlake.operators.messages import as_received, envelopes
 from claimlake.operators.parsing import with_json_fields
 from claimlake.plans.quarantine import (
     accepted,
+    quarantine_messages,
     rejected_messages,
     unreadable_body_rules,
     with_rejected_message,
@@ -25,6 +26,8 @@ from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
 from claimlake.sources.inputs import ARRIVAL, DEAD_LETTER_TOPICS, FAILURE_MESSAGES, POSITION
 from claimlake.sources.tables import TableSpec
+from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.workers import Worker
 
 REPLAYS = TableSpec("dead_letters/replays")
 REPLAYED_TASKS = TableSpec("dead_letters/replayed_tasks", partition_by=("topic",))
@@ -106,6 +109,22 @@ def replayed_tasks(letters: DataFrame) -> DataFrame:
     )
 
 
+def _replay_messages(tasks: DataFrame) -> DataFrame:
+    headers = header_list(trace_id=F.col("trace_id"), replayed_from_dlq=F.lit(True))
+    return envelopes(tasks, F.col("target_topic"), "trace_id", "body", headers)
+
+
+def replayer_of(outbox: TableSpec) -> Worker:
+    """A worker that replays each dead letter of a table once, or quarantines it if it cannot."""
+
+    def handle(messages: DataFrame, batch: MicroBatch) -> None:
+        letters = batch.cache(check_letters(as_received(messages, batch.now)))
+        quarantine_messages(batch, letters)
+        batch.emit(REPLAYED_TASKS, _replay_messages(replayed_tasks(accepted(letters))))
+
+    return Worker(f"replayer-{outbox.name.replace('/', '-')}", outbox, handle)
+
+
 def dead_letter_replay(
     spark: SparkSession,
     data_dir: str,
@@ -119,13 +138,11 @@ def dead_letter_replay(
     without a usable task stay open and are listed in a table of their own.
     """
     site = Site(spark, data_dir, settings)
-    headers = header_list(trace_id=F.col("trace_id"), replayed_from_dlq=F.lit(True))
     with cached(check_letters(_open_letters(site))) as letters:
         site.table(UNREPLAYABLE).write(rejected_messages(letters))
         tasks = replayed_tasks(_of_traces(accepted(letters), trace_ids))
-        messages = envelopes(tasks, F.col("target_topic"), "trace_id", "body", headers)
         # A letter is closed only after its task is out, so a crash may repeat but not lose one.
-        site.table(REPLAYED_TASKS).append(messages)
+        site.table(REPLAYED_TASKS).append(_replay_messages(tasks))
         site.table(REPLAYS).append(tasks.drop("body"))
     return site.table(REPLAYS).read()
 

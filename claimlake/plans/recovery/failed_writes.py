@@ -16,17 +16,16 @@ from claimlake.functions.json_text import (
 from claimlake.functions.retries import failure_route, retries_used, retry_due_at
 from claimlake.functions.text import as_integer, non_empty, shortened
 from claimlake.functions.times import iso_text, iso_time
-from claimlake.operators.frames import computed_once
+from claimlake.operators.frames import computed_once, stacked
 from claimlake.operators.messages import envelopes
 from claimlake.operators.parsing import with_json_fields
-from claimlake.plans.estimates import events as estimate_events
-from claimlake.plans.platform import events as platform_events
+from claimlake.plans.recovery import scheduler
 from claimlake.plans.recovery.letters import sibling_topic
 from claimlake.settings import DEFAULTS, Settings
 from claimlake.site import Site
-from claimlake.sources.inputs import FAILURE_MESSAGES, POSITION, RETRY_TOPICS
+from claimlake.sources.inputs import DOMAINS, FAILURE_MESSAGES, POSITION, RETRY_TOPICS
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.memory import first_deliveries, once_due
+from claimlake.streaming.memory import first_deliveries
 from claimlake.streaming.microbatch import MicroBatch
 from claimlake.streaming.workers import Worker, drain
 
@@ -36,10 +35,8 @@ WRITE_DEAD_LETTERS = TableSpec("failed_writes/dead_letters")
 
 SAMPLE_SIZE = 3
 
-_EVENT_WRITERS = {
-    "estimate": estimate_events.EVENT_WRITER,
-    "platform": platform_events.EVENT_WRITER,
-}
+_WORKER_TYPE = "table_writer"
+_ORIGIN = FAILURE_MESSAGES.identity
 _BATCH_FIELDS = {
     "batch_id": "batch_id",
     "count_text": "retry_count",
@@ -49,13 +46,18 @@ _BATCH_FIELDS = {
 }
 
 
-def _sample_trace_ids(members: Column) -> Column:
-    def trace_id(text: Column) -> Column:
-        event = json_typed(text, "struct<traceId:string,trace_id:string>")
-        return let(event, lambda ids: F.coalesce(non_empty(ids.traceId), non_empty(ids.trace_id)))
+def recovered_events_table(domain: str) -> TableSpec:
+    return TableSpec(f"{domain}/recovered_events")
+
+
+def _trace_id(event: Column) -> Column:
+    ids = json_typed(event, "struct<traceId:string,trace_id:string>")
+    return let(ids, lambda both: F.coalesce(non_empty(both.traceId), non_empty(both.trace_id)))
 
+
+def _sample_trace_ids(members: Column) -> Column:
     first = F.slice(json_elements(members["events"]), 1, SAMPLE_SIZE)
-    return F.array_compact(F.transform(first, trace_id))
+    return F.array_compact(F.transform(first, _trace_id))
 
 
 def route_failed_writes(messages: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ def route_failed_writes(messages: DataFrame) -> DataFrame:
     summary = ("retry_count", "retry_at", "first_failure_at", "event_count", "sample_trace_ids")
     body = amended_json(
         F.col("members"),
+        origin=F.struct(*_ORIGIN),
         last_error=shortened("last_error"),
         error_category=F.col("category"),
         **{name: F.col(name) for name in summary},
@@ -93,52 +96,53 @@ def route_failed_writes(messages: DataFrame) -> DataFrame:
 def _emit_routes(routed: DataFrame, batch: MicroBatch) -> None:
     routed = batch.cache(routed)
     batch.emit(WRITE_ROUTES, routed.drop("body"))
-    headers = header_list(
-        retry_count=F.col("retry_count"),
+    retried = F.col("route") == "retry"
+    common = {"retry_count": F.col("retry_count"), "error_category": F.col("category")}
+    routing = header_list(
+        **common,
         scheduled_retry_time=iso_text("retry_at"),
-        error_category=F.col("category"),
-        **{name: F.col(name) for name in POSITION},
+        target_topic=sibling_topic("downloads-results"),
+        worker_type=_WORKER_TYPE,
+    )
+    retries = envelopes(routed.where(retried), F.col("topic"), "batch_id", "body", routing)
+    verdict = header_list(**common, dlq_reason=F.col("route"))
+    letters = envelopes(routed.where(~retried), sibling_topic("dlq"), "batch_id", "body", verdict)
+    batch.emit(WRITE_RETRIES, retries)
+    batch.emit(WRITE_DEAD_LETTERS, letters)
+
+
+def _events_of(messages: DataFrame, state: Column | str) -> DataFrame:
+    """Each whole ``event`` of routed batches, with the position of the batch's first report."""
+    fields = {name: f"origin.{name}" for name in _ORIGIN}
+    fields |= {name: name for name in ("batch_id", "table_path", "retry_at")}
+    batches = with_json_fields(messages.select("body", F.lit(state).alias("state")), "body", fields)
+    events = F.posexplode(json_elements(json_members("body")["events"])).alias("index", "event")
+    unpacked = batches.where(F.col("topic").isNotNull()).select("*", events)
+    return unpacked.select(
+        "topic",
+        *(as_integer(name).alias(name) for name in POSITION),
+        (F.col("index") + 1).alias("position"),
+        "batch_id",
+        "table_path",
+        "state",
+        "event",
+        F.when(F.col("state") == "stored", iso_time("retry_at")).alias("stored_at"),
     )
 
-    def messages(rows: DataFrame, queue: str) -> DataFrame:
-        return envelopes(rows, sibling_topic(queue), "batch_id", "body", headers)
 
-    retried = F.col("route") == "retry"
-    batch.emit(WRITE_RETRIES, messages(routed.where(retried), "write-retry"))
-    batch.emit(WRITE_DEAD_LETTERS, messages(routed.where(~retried), "dlq"))
+def _write_again(released: DataFrame, batch: MicroBatch) -> None:
+    events = _events_of(released.where(header("worker_type") == _WORKER_TYPE), "stored")
+    fresh = first_deliveries(batch, events, ["msg_offset", "partition_id", "topic", "position"])
+    for domain in DOMAINS:
+        batch.emit(recovered_events_table(domain), fresh.where(F.col("topic").startswith(domain)))
 
 
 WRITE_ROUTER = Worker("failed-write-router", FAILURE_MESSAGES, _emit_routes, route_failed_writes)
-
-
-def _write_again(retries: DataFrame, batch: MicroBatch) -> None:
-    """Hand the events of each due batch to their domain's event writer.
-
-    A batch that was reported more than once is stored once. Its events take the position of
-    the report, as they have lost their own.
-    """
-    held = retries.select(
-        "topic",
-        "msg_key",
-        *(as_integer(header(name)).alias(name) for name in POSITION),
-        iso_time(header("scheduled_retry_time")).alias("due_at"),
-        json_members("body")["events"].alias("events"),
-    )
-    due = once_due(batch, batch.cache(held), batch.private_table("waiting"))
-    digest = F.sha2(F.concat_ws("|", "topic", "msg_key", "events"), 256)
-    events = first_deliveries(batch, due.withColumn("digest", digest), ["digest"]).select(
-        "topic",
-        *POSITION,
-        F.col("due_at").alias("enqueued_at"),
-        "msg_key",
-        F.explode(json_elements("events")).alias("body"),
-        header_list().alias("headers"),
-    )
-    for domain, writer in _EVENT_WRITERS.items():
-        writer.handle(writer.prepare(events.where(F.col("topic") == f"{domain}-write-retry")), batch)
-
-
-WRITE_RETRIER = Worker("failed-write-retrier", WRITE_RETRIES, _write_again, clocked=True)
+WRITE_RECOVERY = (
+    WRITE_ROUTER,
+    scheduler.scheduler_of(WRITE_RETRIES),
+    Worker("failed-write-repeater", scheduler.RELEASED, _write_again),
+)
 
 
 def failed_write_batch_routing(
@@ -152,3 +156,31 @@ def failed_write_batch_routing(
     site = Site(spark, data_dir, settings)
     drain(site, WRITE_ROUTER)
     return site.table(WRITE_ROUTES).read()
+
+
+def failed_write_recovery(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Carry failed table writes through the retry queue; tell where each of their events is now.
+
+    An event is stored once its batch falls due, and until then it waits. It ends in the dead
+    letters if the error will recur or the retries are used up. One row per event.
+    """
+    site = Site(spark, data_dir, settings)
+    drain(site, *WRITE_RECOVERY)
+    exhausted = site.table(scheduler.DEAD_LETTERS).read()
+    unwrapped = exhausted.withColumn("body", json_members("body")["original_task"])
+    letters = site.table(WRITE_DEAD_LETTERS).read().unionByName(unwrapped)
+    events = stacked(
+        [
+            *(site.table(recovered_events_table(domain)).read() for domain in DOMAINS),
+            _events_of(scheduler.waiting_messages(site, WRITE_RETRIES), "waiting"),
+            _events_of(letters, header("dlq_reason")),
+        ]
+    )
+    return events.select(
+        *events.drop("event", "stored_at").columns,
+        _trace_id(F.col("event")).alias("trace_id"),
+        json_typed("event", "struct<type:string>")["type"].alias("event_type"),
+        "stored_at",
+    )

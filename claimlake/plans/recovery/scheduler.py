@@ -11,7 +11,7 @@ from claimlake.functions.retries import MAX_RETRIES
 from claimlake.functions.text import as_integer, or_text
 from claimlake.functions.times import iso_time
 from claimlake.operators.frames import computed_once, stacked
-from claimlake.operators.messages import envelopes
+from claimlake.operators.messages import as_received, envelopes
 from claimlake.operators.ordered import with_preceding
 from claimlake.plans.recovery.letters import exhausted_letter, sibling_topic
 from claimlake.settings import DEFAULTS, Settings
@@ -94,9 +94,9 @@ def _redelivery_headers() -> Column:
     )
 
 
-def _schedule(arrived: DataFrame, batch: MicroBatch) -> None:
+def _schedule(arrived: DataFrame, batch: MicroBatch, queue: TableSpec = WAITING) -> None:
     arrived, is_usable = batch.cache(arrived), F.col("defect").isNull()
-    ready = once_due(batch, arrived.where(is_usable), WAITING)
+    ready = once_due(batch, arrived.where(is_usable), queue)
     judged = batch.cache(decide(ready.unionByName(arrived.where(~is_usable)), batch.now))
     decision = F.col("decision")
     batch.emit(DECISIONS, judged.select(*_DECISION))
@@ -114,9 +114,22 @@ SCHEDULER = Worker(
 )
 
 
-def waiting_messages(site: Site) -> DataFrame:
-    """The messages that the scheduler holds and has not yet decided on."""
-    held, decided = (site.table(spec).read() for spec in (WAITING, DECISIONS))
+def _queue_of(outbox: TableSpec | None) -> TableSpec:
+    return TableSpec(f"{outbox.name}_waiting") if outbox else WAITING
+
+
+def scheduler_of(outbox: TableSpec) -> Worker:
+    """A scheduler that takes retry messages straight from a table, without a broker between."""
+
+    def handle(messages: DataFrame, batch: MicroBatch) -> None:
+        _schedule(with_routing(as_received(messages, batch.now)), batch, _queue_of(outbox))
+
+    return Worker(f"scheduler-{outbox.name.replace('/', '-')}", outbox, handle, clocked=True)
+
+
+def waiting_messages(site: Site, outbox: TableSpec | None = None) -> DataFrame:
+    """The messages that the scheduler, or that of an outbox, has not yet decided on."""
+    held, decided = (site.table(spec).read() for spec in (_queue_of(outbox), DECISIONS))
     return held.join(decided, list(FAILURE_MESSAGES.identity), "left_anti")
 
 

@@ -28,6 +28,7 @@ PLATFORM_ROUTES = TableSpec("platform/download_routes")
 # Markers in an error text which suggest that a signed link has run out.
 EXPIRED_LINK_MARKERS = ("403", "forbidden", "expired", "access denied", "unauthorized")
 ORIGINAL_URL_LIMIT = 200
+ATTEMPT_IDS = ("attempt_id", "trace_id", "media_id")
 
 
 def retries_table(domain: str) -> TableSpec:
@@ -130,11 +131,11 @@ def _failure_notes(*extra: str) -> Column:
 def _route_estimates(attempts: DataFrame, batch: MicroBatch) -> None:
     routed = route_estimate_attempts(attempts)
     decision = ("route", "category", "next_retry_count", "retry_at", "result_status", "last_error")
-    batch.emit(ESTIMATE_ROUTES, routed.select("attempt_id", "media_id", *decision))
+    batch.emit(ESTIMATE_ROUTES, routed.select(*ATTEMPT_IDS, *decision))
 
     file = ("trace_id", "media_id", "blob_path", "file_type", "status_subtype")
     renamed = {"attachment_url": "url", "assignment_id": "owner_id", "retry_count": "retries"}
-    task = record(*file, **renamed)
+    task = record(*file, "attempt_id", **renamed)
     _emit_failures(routed, batch, "estimate", task, task.withField("metadata", _failure_notes()))
 
     cached = record(
@@ -163,10 +164,10 @@ def _route_platform(failures: DataFrame, batch: MicroBatch) -> None:
     listings = narrowed(batch.site.read(PROJECT_LISTINGS), projects)
     routed = batch.cache(route_platform_failures(failures, listings))
     decision = ("category", "route", "download_url", "original_url", "next_retry_count", "retry_at")
-    batch.emit(PLATFORM_ROUTES, routed.select("attempt_id", *decision))
+    batch.emit(PLATFORM_ROUTES, routed.select(*ATTEMPT_IDS, *decision))
 
     file = ("trace_id", "media_id", "download_url", "blob_path", "file_name", "file_type")
-    task = record(*file, project_id="owner_id", retry_count="retries")
+    task = record(*file, "attempt_id", project_id="owner_id", retry_count="retries")
     _emit_failures(
         routed, batch, "platform", task, task.withField("metadata", _failure_notes("original_url"))
     )
@@ -195,7 +196,7 @@ def estimate_download_routing(
     """
     site = Site(spark, data_dir, settings)
     drain(site, ESTIMATE_ROUTER)
-    return site.table(ESTIMATE_ROUTES).read()
+    return site.table(ESTIMATE_ROUTES).read().drop("trace_id")
 
 
 def platform_download_routing(
@@ -208,4 +209,4 @@ def platform_download_routing(
     """
     site = Site(spark, data_dir, settings)
     drain(site, PLATFORM_ROUTER)
-    return site.table(PLATFORM_ROUTES).read()
+    return site.table(PLATFORM_ROUTES).read().drop("trace_id", "media_id")

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from claimlake.settings import Settings
 
-AUDIT_COLUMNS = ("source_id", "last_enriched_at")
-
 
 class Instalment(NamedTuple):
     """One part of a load, and the time with which its rows are stamped."""
@@ -39,7 +37,6 @@ def stamped(rows: DataFrame, stamp: datetime) -> DataFrame:
     )
 
 
-def audited(rows: DataFrame, source: str, stamp: datetime) -> DataFrame:
-    """Note which event or response each row was made from, by its column ``source``, and when."""
-    source_id = F.concat(F.lit(f"{source}:"), F.col(source).cast("string"))
-    return rows.withColumns(dict(zip(AUDIT_COLUMNS, (source_id, F.lit(stamp)))))
+def event_stamps() -> dict[str, Column]:
+    """The stamps of a row that an event appends: all are the time at which it was enqueued."""
+    return dict.fromkeys(("created_at", "updated_at", "last_enriched_at"), F.col("enqueued_at"))

@@ -1,32 +1,36 @@
 """A restart drill: run workers over recorded input with a full stop in the middle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
 
 from claimlake.session import in_parallel
 from claimlake.site import Site
 from claimlake.sources.inputs import Source
+from claimlake.sources.instalments import Instalment, instalments
 from claimlake.streaming.workers import Worker, drain
 
 
-def drain_with_restart(site: Site, workers: Sequence[Worker]) -> None:
+def drain_with_restart(
+    site: Site, workers: Sequence[Worker], after_each: Callable[[Instalment], None] | None = None
+) -> None:
     """Deliver the input up to the cutover, drain and stop; then deliver the rest and resume.
 
     The second run shares nothing with the first but what is stored in the lake, which must not
-    have been used for a drill before.
+    have been used for a drill before. ``after_each`` is called whenever the workers have stopped.
     """
     landing = f"{site.lake_dir}/landing"
     sources = {worker.source for worker in workers if not worker.follows_table}
 
-    def deliver(history: bool) -> None:
+    def deliver(part: Instalment) -> None:
         def copy(source: Source) -> None:
-            is_history = F.col(source.order[0]) < site.settings.cutover
-            rows = site.read(source).where(is_history if history else ~is_history)
-            rows.write.parquet(source.path(landing), mode="error" if history else "append")
+            rows = site.read(source).where(part.covers(source.order[0]))
+            rows.write.parquet(source.path(landing), mode="error" if part.is_history else "append")
 
         in_parallel(site.spark, copy, sources)
 
-    for history in (True, False):
-        deliver(history)
+    for part in instalments(site.settings):
+        deliver(part)
         drain(site.fed_from(landing), *workers)
+        if after_each:
+            after_each(part)

@@ -16,7 +16,7 @@ from claimlake.operators.joins import lookup, narrowed
 from claimlake.operators.keyed import one_per_key
 from claimlake.operators.repeats import drop_repeats
 from claimlake.sources.tables import TableSpec
-from claimlake.streaming.microbatch import MicroBatch
+from claimlake.streaming.microbatch import MicroBatch, worker_table
 
 _HORIZONS_PER_FOLDER = 16
 
@@ -41,6 +41,11 @@ def first_deliveries(batch: MicroBatch, rows: DataFrame, identity: Sequence[str]
     return fresh
 
 
+def kept_table(worker: str) -> TableSpec:
+    """Where a worker notes the key and ``kept_at``, in microseconds, of each row that it keeps."""
+    return worker_table(worker, "kept", "era")
+
+
 def _unblocked(rows: DataFrame, kept: DataFrame, key: str, at: Column, horizon: int) -> DataFrame:
     """The rows that do not lie within the horizon after a ``kept_at`` of their key.
 
@@ -67,7 +72,7 @@ def without_recent_repeats(
     been kept, that decision stands, and the worker's table ``out_of_order`` lists the row.
     ``rows`` should be cached. The result is cached too.
     """
-    memory = batch.private_table("kept", "era")
+    memory = kept_table(batch.id.writer)
     at, horizon = F.unix_micros(order[0]), horizon_seconds * MICROS
     era = _HORIZONS_PER_FOLDER * horizon
     if (known := batch.stored(memory)) is not None:

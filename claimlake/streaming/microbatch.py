@@ -28,6 +28,11 @@ def worker_folder(site: Site, worker: str) -> str:
     return f"{site.lake_dir}/workers/{worker}"
 
 
+def worker_table(worker: str, name: str, *partition_by: str) -> TableSpec:
+    """An append-only table that belongs to one worker."""
+    return TableSpec(f"by_worker/{worker}/{name}", partition_by)
+
+
 def write_journal(site: Site, worker: str = "*") -> DataFrame:
     """Every write that workers have tried: the batch, the rows changed and whether it worked."""
     return site.spark.read.schema(JOURNAL_SCHEMA).json(f"{worker_folder(site, worker)}/journal")
@@ -86,9 +91,9 @@ class MicroBatch:
         """One of the worker's tables as the batch before left it; ``None`` at the start."""
         return self.site.table(spec).read_before(self.id)
 
-    def private_table(self, name: str, *partition_by: str) -> TableSpec:
+    def private_table(self, name: str) -> TableSpec:
         """An append-only table that belongs to this worker alone."""
-        return TableSpec(f"by_worker/{self.id.writer}/{name}", partition_by)
+        return worker_table(self.id.writer, name)
 
     def emit(self, spec: TableSpec, rows: DataFrame) -> None:
         earlier = self._outputs.get(spec)

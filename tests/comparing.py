@@ -75,7 +75,7 @@ def _comparable(value: Any, numbers: list[float]) -> Any:
 
 def _normalised(row: dict[str, Any]) -> tuple[str, list[float]]:
     for name in JSON_COLUMNS:
-        if row.get(name) is not None:
+        if isinstance(row.get(name), str):
             fields = {key: item for key, item in json.loads(row[name]).items() if item is not None}
             row = row | {name: json.dumps(fields, sort_keys=True)}
     numbers: list[float] = []

@@ -55,7 +55,10 @@ def test_a_batch_step_joins_the_events_that_passed(site):
         for number, (second, project) in (arrivals | {7: (9, "7")}).items()
     ]
     land(site, TASK_EVENTS, events)
-    steps = [{"step": "require", "column": "project_id"}, {"step": "batch", "size": 3}]
+    steps = [
+        {"step": "require", "column": "project_id"},
+        {"step": "batch", "fields": ["message_id"], "size": 3},
+    ]
     run(site, chain.action_worker_chain, chain=steps)
     requests = opened(site.table(chain.CHAIN_REQUESTS).read())
     batches = [[item["message_id"] for item in row["body"]["items"]] for row in requests]

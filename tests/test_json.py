@@ -4,8 +4,11 @@ import json
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimlake.functions.json_text import amended_json, json_members, may_mention
+from claimlake.operators.conform import snake_cased
+from claimlake.operators.decoding import decode_json
 from claimlake.operators.parsing import with_json_fields
 from claimlake.plans.platform.api import listing_items
 from tests.building import evaluate, frame
@@ -134,3 +137,13 @@ def test_listings_of_every_shape_give_their_items(spark):
     bodies = frame(spark, "body string", [(body,) for body in expected])
     found = bodies.select("body", F.coalesce(listing_items("media", ["id"])["id"], F.array()))
     assert dict(tuples(found)) == expected
+
+
+def test_renaming_reaches_objects_inside_lists(spark):
+    declared = StructType.fromDDL("line_items array<struct<unit_price double>>")
+    text = '{"lineItems":[{"unitPrice":"2.5","other":1},3]}'
+    wanted = [{"line_items": [{"unit_price": 2.5}, None]}]
+    assert evaluate(spark, lambda body: decode_json(body, declared), [text]) == wanted
+
+    typed = frame(spark, "lineItems array<struct<unitPrice double>>", [([(2.5,), None],)])
+    assert rows_of(snake_cased(typed)) == wanted

@@ -4,13 +4,11 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
-from claimlake.plans.estimates import events as estimate_events
-from claimlake.plans.platform import events as platform_events
 from claimlake.plans.recovery import dead_letters, failed_writes, scheduler
 from claimlake.site import Site
 from claimlake.sources.inputs import FAILURE_MESSAGES
 from claimlake.streaming.workers import drain
-from tests.building import START, after, at_time, estimate, land, message, received, run
+from tests.building import START, after, at_time, land, message, received, run
 from tests.comparing import opened, tuples
 
 
@@ -26,16 +24,15 @@ def retry(trace: str, minutes: int, count: int = 1) -> dict:
 
 
 def test_a_failed_batch_is_stored_once_and_only_after_it_is_due(site):
-    estimates = {"batch_id": "b1", "events": [json.loads(estimate(t)["body"]) for t in "ab"]}
-    platform = {"batch_id": "b2", "events": [{"eventType": "PROJECT_CREATED", "projectId": 7}]}
-    reports = [message(estimates, topic="estimate-retry"), message(platform, topic="platform-retry")]
-    land(site, FAILURE_MESSAGES, [*reports, message(estimates, after(minutes=1), "estimate-retry")])
-
-    for minutes, traces in ((4, []), (5, [("a",), ("b",)]), (7, [("a",), ("b",)])):
-        timed = at_time(site, after(minutes=minutes))
-        drain(timed, failed_writes.WRITE_ROUTER, failed_writes.WRITE_RETRIER)
-        assert tuples(site.table(estimate_events.EVENT_TABLE).read(), "trace_id") == traces
-    assert tuples(site.table(platform_events.EVENT_TABLE).read(), "project_id") == [("7",)]
+    batch = {"batch_id": "b", "events": [{"traceId": "a", "amount": [1]}, None]}
+    land(site, FAILURE_MESSAGES, [message(batch, topic="platform-retry")])
+    for minutes, state in ((4, "waiting"), (5, "stored"), (6, "stored")):
+        events = run(at_time(site, after(minutes=minutes)), failed_writes.failed_write_recovery)
+        assert tuples(events, "position", "trace_id", "state") == [(1, "a", state), (2, None, state)]
+        released_again = site.table(scheduler.RELEASED)
+        released_again.append(released_again.read())
+    stored = site.table(failed_writes.recovered_events_table("platform")).read()
+    assert [json.loads(event) for _, event in tuples(stored, "position", "event")] == batch["events"]
 
 
 def test_a_repeated_name_in_one_event_leaves_its_batch_whole(site):

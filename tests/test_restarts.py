@@ -30,9 +30,14 @@ from tests.comparing import Rows, assert_same_rows, rows_of, stated_rows
 IN_ORDER = {
     "estimate_event_ingest": [ESTIMATE_MESSAGES],
     "platform_event_ingest": [PLATFORM_MESSAGES],
+    "event_driven_entity_sync": [PLATFORM_MESSAGES],
+    "tracked_task_flow_end_to_end": [PLATFORM_MESSAGES],
 }
 # Jobs for which any row may be late, and its copy in another part.
 IN_ANY_ORDER = {
+    "download_recovery_end_to_end": [TRANSFER_ATTEMPTS],
+    "failed_write_recovery": [FAILURE_MESSAGES],
+    "task_status_history": [TASK_EVENTS],
     "estimate_event_table_load": [ESTIMATE_MESSAGES],
     "hourly_event_counts": [ESTIMATE_MESSAGES],
     "platform_event_table_load": [PLATFORM_MESSAGES],

@@ -52,4 +52,5 @@ def test_jobs_without_a_statement_are_those_tested_by_other_means():
         "attachment_file_transfer",
         "error_text_redaction",
         "expiring_media_links",
+        "nested_payload_decode",
     }
