@@ -37,6 +37,7 @@ from claimlake.llm.arrays import (
 from claimlake.llm.frames import BLOCK_BYTES, content_key, stored, unwrapped, utf8, wrapped
 from claimlake.llm.run_length_index import MAX_SYMBOLS, build_index
 from claimlake.operators.frames import computed_once
+from claimlake.operators.joins import lookup
 
 MIN_BYTES = 200
 # The distinct text in one index. Building it takes about 80 times as much memory.
@@ -166,8 +167,10 @@ def _repeated_spans(excerpts: DataFrame, level: _Level) -> DataFrame:
         parts = too_many.repartition(tasks, "source").mapInArrow(finer.cut_at_anchors, _EXCERPTS)
         spans = spans.unionByName(_repeated_spans(parts, finer))
 
-    found = excerpts.join(stored(spans).withColumnRenamed("source", "excerpt"), "excerpt")
-    return found.selectExpr("source", "offset + start AS start", "offset + stop AS stop")
+    # Merged first, or each of the many small spans of an excerpt would go to all of its copies.
+    found = lookup(excerpts, _merged_spans(spans), {"source": "excerpt"}, "inner")
+    placed = found.select("source", "offset", F.inline("spans"))
+    return placed.selectExpr("source", "offset + start AS start", "offset + stop AS stop")
 
 
 def _merged_spans(spans: DataFrame) -> DataFrame:
