@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions.expressions import named
 from claimlake.llm.anchors import Stretches, anchored_stretches
 from claimlake.llm.arrays import (
     binary_array,
@@ -134,36 +135,42 @@ class _Level:
             )
 
 
+def _on_shared_routes(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """The rows whose route has several hits, each with ``aggregates`` over that route."""
+    # The key is taken from an aggregate so that the routes get a shuffle of their own, without
+    # which adaptive execution could not split a hot one.
+    routes = rows.groupBy(F.col("route").alias("group")).agg(
+        F.min("route").alias("route"), F.sum("hits").alias("total"), *named(aggregates)
+    )
+    return rows.join(routes.where("total > 1").select("route", *aggregates), "route")
+
+
 def _candidate_excerpts(sources: DataFrame, level: _Level) -> DataFrame:
     """The parts of the documents whose anchors occur more than once."""
     stretches = stored(sources.mapInArrow(level.list_anchors, _STRETCHES))
     document = F.shiftleft(F.xxhash64("source"), 31 - _BLOCK_BITS)
-    block = document + F.shiftright("start", _BLOCK_BITS)
-    anchors = stretches.groupBy("route").agg(F.min(block).alias("home"), F.sum("hits").alias("all"))
-    shared = stored(anchors.where(F.col("all") > 1).select("route", "home"))
+    shared = _on_shared_routes(stretches, home=F.min(document + F.shiftright("start", _BLOCK_BITS)))
     in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "home", "hits")))
-    listed = stretches.join(shared, "route").groupBy("source").agg(in_order.alias("stretches"))
-    return sources.join(stored(listed), "source").mapInArrow(level.cut_as_listed, _EXCERPTS)
+    listed = shared.groupBy("source").agg(in_order.alias("stretches"))
+    return lookup(sources, listed, ["source"], "inner").mapInArrow(level.cut_as_listed, _EXCERPTS)
 
 
 def _repeated_spans(excerpts: DataFrame, level: _Level) -> DataFrame:
     """Spans of the excerpts' sources, at times overlapping, that cover just the repeats."""
     excerpts = stored(excerpts.withColumn("excerpt", content_key("route", "content")))
-    distinct = excerpts.groupBy("route", F.col("excerpt").alias("source"), "content")
-    distinct = stored(distinct.agg(F.sum("copies").alias("copies"), F.sum("hits").alias("hits")))
+    distinct = excerpts.groupBy("route", F.col("excerpt").alias("source"), "content").agg(
+        F.sum("copies").alias("copies"), F.sum("hits").alias("hits")
+    )
     # Single windows with one anchor are equal, so at that level no route is crowded.
     crowded = (F.sum(F.length("content") + 1) > level.index_bytes) & F.lit(level.width > 1)
-    routes = distinct.groupBy("route").agg(crowded.alias("crowded"), F.sum("hits").alias("all"))
-    routes = stored(routes.where(F.col("all") > 1))
+    distinct = stored(_on_shared_routes(distinct, crowded=crowded))
 
-    fitting = distinct.join(routes.where("NOT crowded"), "route", "left_semi")
-    # The tasks are many times slower per byte than a scan, so Spark must not merge them.
+    # These tasks are many times slower per byte than a scan, so Spark must not merge them.
     tasks = int(excerpts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_route = fitting.repartition(tasks, F.xxhash64("route")).sortWithinPartitions("route")
-    spans = by_route.mapInArrow(level.mark, _SPANS)
-    if not routes.where("crowded").isEmpty():
+    by_route = distinct.where("NOT crowded").repartition(tasks, "route")
+    spans = by_route.sortWithinPartitions("route").mapInArrow(level.mark, _SPANS)
+    if not (too_many := distinct.where("crowded")).isEmpty():
         finer = level.finer()
-        too_many = distinct.join(routes.where("crowded"), "route", "left_semi")
         parts = too_many.repartition(tasks, "source").mapInArrow(finer.cut_at_anchors, _EXCERPTS)
         spans = spans.unionByName(_repeated_spans(parts, finer))
 
