@@ -4,6 +4,7 @@ Ids travel as binary values of little-endian unsigned 32-bit numbers, the form t
 map into memory.
 """
 
+import re
 import string
 from array import array
 from collections.abc import Iterable, Iterator
@@ -29,8 +30,12 @@ from claimlake.llm.frames import BLOCK_BYTES
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 500_000
-_PROBE = f"  It's  a Probe,\tof CASE;\r\nnaïve 3.14 x{string.punctuation} 語 {string.ascii_letters}. "
+# About 150 MB in each Python worker.
+_REMEMBERED_WORDS = 1_200_000
+_LOWER_CASE_BIT = np.uint8(0x20)
+# The Latin, Greek and Cyrillic letters, none of which combines with the letter before it.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x0500))))
+_PROBE = f"  It's  a Probe,\tof CASE;\r\nnaïve 3.14 x{string.punctuation} 語 {_PLAIN_LETTERS}. "
 
 
 def _packed(ids: Iterable[int]) -> bytes:
@@ -49,6 +54,12 @@ class _TextEncoder:
     def ids(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def model_input(self, text: str) -> list[str]:
+        """What the steps before the tokenizer's model make of a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self.ids, texts.to_pylist()), pa.binary())
 
@@ -56,33 +67,50 @@ class _TextEncoder:
 class _WordEncoder(dict):
     """Remembers the ids of each word, which is many times faster.
 
-    That suits tokenizers that drop white space, ignore case and part letters from punctuation.
+    That suits tokenizers that drop white space, ignore case and part letters from punctuation. A
+    word of plain letters is normalised letter by letter, so it goes straight to the model.
     """
 
     def __init__(self, definition: str):
         self._plain = _TextEncoder(definition)
-        self._model = self._plain.tokenizer.model
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(string.punctuation)
-        if stem and stem != word and stem[-1] in string.ascii_letters:
-            ids = self[stem] + self[word[len(stem) :]]
-        elif not (word.isascii() and word.isalpha()):
-            ids = self._plain.ids(word)
-        elif word.islower():
-            ids = _packed([token.id for token in self._model.tokenize(word)])
+        self._tokenize = self._plain.tokenizer.model.tokenize
+        parts = {letter: self._plain.model_input(letter) for letter in _PLAIN_LETTERS}
+        spellings = {letter: each[0] for letter, each in parts.items() if len(each) == 1}
+        self._spellings = str.maketrans(spellings)
+        self._is_plain = re.compile(f"[{''.join(spellings)}]+").fullmatch
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.lstrip().decode()
+        if self._is_plain(text):
+            ids = _packed([token.id for token in self._tokenize(text.translate(self._spellings))])
         else:
-            ids = self[word.lower()]
+            ids = self._plain.ids(text)
         self[word] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if len(self) > _REMEMBERED_WORDS:
             self.clear()
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        known = pa.array([self[word] for word in coded.dictionary.to_numpy(False)], pa.binary())
-        return concatenated(known.take(coded.indices), words.offsets.to_numpy())
+        words, offsets = _words(texts)
+        coded = words.dictionary_encode()
+        known = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        return concatenated(pa.array(known, pa.binary()).take(coded.indices), offsets)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space, and where a full stop or the like follows a letter A-Z.
+
+    Those letters are put in lower case, unless a combining mark might follow.
+    """
+    data, text_offsets = flat_bytes(texts)
+    is_letter = (data[:-1] | _LOWER_CASE_BIT) - ord("a") < 26
+    lowered = data.copy()
+    lowered[:-1] |= (is_letter & (data[1:] < 0x80)) * _LOWER_CASE_BIT
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) | is_letter & (data[1:] <= ord("?"))
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(lowered, cuts), np.searchsorted(cuts, text_offsets)
 
 
 def _fastest_encoder(definition: str) -> type[_TextEncoder | _WordEncoder]:
@@ -107,11 +135,15 @@ def token_pieces(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     new_encoder = _fastest_encoder(definition)
+    # A Python worker keeps a broadcast value from task to task, and with it the words it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = new_encoder(definition)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = new_encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
-            for block in slices(lengths_of(batch["text"]), BLOCK_BYTES):
+            for block in slices(lengths_of(batch["text"]), 2 * BLOCK_BYTES):
                 ids = encoder.encode(batch["text"][block])
                 data, offsets = flat_bytes(pc.binary_join_element_wise(ids, _packed([end_id]), b""))
                 counts = -(-np.diff(offsets) // (max_tokens * ID_BYTES))
