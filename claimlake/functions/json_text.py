@@ -121,7 +121,7 @@ def without_strings(text: Column | str) -> Column:
 
 
 def _quoted(text: Column) -> Column:
-    return let(F.to_json(F.array(text)), lambda listed: F.substring(listed, 2, F.length(listed) - 2))
+    return let(F.to_json(F.array(text)), lambda json: F.substring(json, 2, F.length(json) - 2))
 
 
 def _as_json(content: Column, emptied: Column) -> Column:

@@ -14,7 +14,8 @@ def _fields(value: Column) -> Column:
     def field(read: Column, emptied: Column) -> Column:
         return record(name=snake_case(read.key), text=read.value, outline=emptied.value)
 
-    return F.zip_with(*(F.map_entries(json_map(value[part])) for part in ("text", "outline")), field)
+    entries = (F.map_entries(json_map(value[part])) for part in ("text", "outline"))
+    return F.zip_with(*entries, field)
 
 
 def _elements(value: Column) -> Column:

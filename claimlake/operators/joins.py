@@ -84,7 +84,7 @@ def first_at_or_after(
         ]
     )
     # The hash lets a burst of rows at one instant spread over several slices.
-    order = [F.desc("_at"), "_is_probe", "_spread"]
+    order = [-F.unix_micros("_at"), "_is_probe", "_spread"]
     spread = timeline.withColumn("_spread", F.xxhash64(*timeline.columns))
     scanned = with_preceding(spread, keys, order, minima={into: F.col("_fact")})
     return scanned.where("_is_probe").select(*probes.columns, into)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import named
-from claimlake.operators.ordered import with_preceding
 
 
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -69,15 +68,19 @@ def top_per_key(
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Up to its window-group-limit threshold Spark keeps only ``count`` rows per key and task
-    before it shuffles. Larger counts are numbered in slices instead, so that no task sorts a
-    whole key either way.
+    before it shuffles. For larger counts each key is first thinned out in salted parts, so that
+    no task sorts a whole key either way.
     """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if count <= threshold:
-        in_order = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) <= count)
-    counted = with_preceding(rows, keys, order, sums={rank: F.lit(1)})
-    return counted.where(F.col(rank) < count).withColumn(rank, (F.col(rank) + 1).cast("int"))
+
+    def first_of(part: DataFrame, *group: Column | str) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return part.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) <= count)
+
+    conf = rows.sparkSession.conf
+    if count > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.xxhash64(*rows.columns) % int(conf.get("spark.sql.shuffle.partitions"))
+        rows = first_of(rows, *keys, salt)
+    return first_of(rows, *keys)
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

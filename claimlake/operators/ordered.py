@@ -6,8 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import named, or_zero, record
-from claimlake.operators.frames import checkpointed
+from claimlake.functions.expressions import is_true, named, or_zero, record
+from claimlake.functions.json_text import WRITE_OPTIONS, to_json
+from claimlake.operators.frames import checkpointed_with, computed_once
+
+_SAMPLES_PER_SLICE = 100
 
 
 class _Running(NamedTuple):
@@ -38,10 +41,10 @@ def with_preceding(
 ) -> DataFrame:
     """Add sums, maxima and minima over the rows of the same key that come before each row.
 
-    A plain window would sort a hot key in one task. Here the rows are range-partitioned by key
-    and order into evenly sized slices, each slice runs the window over its own rows, and a key
-    that spans slices carries its totals from one to the next. ``order`` must be unique within
-    a key. A sum over no rows is 0; a maximum or minimum over no rows is null.
+    A plain window would sort a hot key in one task. Here the rows are shuffled once, by key and
+    order, into evenly sized slices. Each slice runs the window over its own rows, and a key that
+    spans slices carries its totals from one to the next. ``order`` is ascending and must be
+    unique within a key. A sum over no rows is 0; a maximum or minimum over no rows is null.
     """
     kinds = ((sums, F.sum, _add), (maxima, F.max, F.greatest), (minima, F.min, F.least))
     wanted = [
@@ -49,37 +52,54 @@ def with_preceding(
         for values, aggregate, combine in kinds
         for name, value in (values or {}).items()
     ]
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    place = record(key=_fields([F.lit(0), *keys]), order=_fields(order))
+    stable, measured = checkpointed_with(rows, count=F.count("*"))
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _slice_bounds(stable.select(place.alias("place")), measured["count"], slices)
+    sliced = computed_once(stable.withColumn("_place", place), _slice=_slice_of(bounds, slices))
+    sliced = sliced.withColumn("_key", F.col("_place.key")).drop("_place")
+
     # The window would hash the slices, and some tasks would then get several.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = ranged.repartitionById(tasks, "_slice")
+    dealt = sliced.repartitionById(slices, "_slice")
     in_slice = _earlier_rows(["_slice", *keys], order)
-    partial = {each.name: each.aggregate(each.value).over(in_slice) for each in wanted}
-    # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    local = checkpointed(sliced.withColumns({**partial, "_place": F.count("*").over(in_slice)}))
-
-    # One row is carried into each slice, so the number of tasks bounds this broadcast.
-    carried = F.broadcast(_carried(local, keys, wanted))
-    continues = (F.col("_slice") == F.col("_into")) & (F.struct(*keys) == F.col("_key"))
-    totals = {
-        each.name: each.combine(F.col(each.name), F.col(f"_carried.{each.name}")) for each in wanted
-    }
-    return local.join(carried, continues, "left").select(*rows.columns, *named(totals))
-
-
-def _carried(local: DataFrame, keys: Sequence[str], wanted: Sequence[_Running]) -> DataFrame:
-    """For each slice, its first key and that key's totals over the slices before it."""
-    so_far = {each.name: each.combine(F.col(each.name), each.value) for each in wanted}
-    edges = local.groupBy(F.col("_slice").alias("_into")).agg(
-        F.min(F.struct(*keys)).alias("first_key"),
-        F.max(record(key=F.struct(*keys), place="_place", totals=record(**so_far))).alias("last"),
-    )
-    edge_keys = F.array_distinct(F.array("first_key", "last.key"))
-    per_key = edges.withColumn("_key", F.explode(edge_keys))
-    handed_on = F.when(F.col("_key") == F.col("last.key"), F.col("last.totals"))
-    earlier_slices = _earlier_rows(["_key"], ["_into"])
-    totals = {
-        each.name: each.aggregate(handed_on[each.name]).over(earlier_slices) for each in wanted
-    }
-    carried = per_key.withColumn("_carried", record(**totals))
-    return carried.where(F.col("_key") == F.col("first_key")).select("_into", "_key", "_carried")
+    local = dealt.withColumns({w.name: w.aggregate(w.value).over(in_slice) for w in wanted})
+    # At most two keys are carried into each slice, so the number of tasks bounds this broadcast.
+    carried = F.broadcast(_carried(sliced, bounds, wanted))
+    totals = {w.name: w.combine(F.col(w.name), F.col(f"_carried.{w.name}")) for w in wanted}
+    return local.join(carried, ["_slice", "_key"], "left").select(*rows.columns, *named(totals))
+
+
+def _fields(values: Sequence[Column | str]) -> Column:
+    return record(**{f"field{number}": value for number, value in enumerate(values)})
+
+
+def _slice_bounds(places: DataFrame, count: int, tasks: int) -> Column:
+    """A constant list of sampled places that cut ``count`` rows evenly for so many tasks."""
+    sample = places.sample(min(_SAMPLES_PER_SLICE * tasks / max(count, 1), 1.0), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    spacing, numbers = F.size("places") / tasks, F.sequence(F.lit(0), F.lit(tasks - 1))
+    picked = F.transform(numbers, lambda number: F.get("places", (number * spacing).cast("int")))
+    (text,) = ordered.select(to_json(F.array_compact(F.slice(picked, 2, tasks)))).first()
+    return F.from_json(F.lit(text), ordered.schema["places"].dataType, WRITE_OPTIONS)
+
+
+def _slice_of(bounds: Column, slices: int) -> Column:
+    """How many bounds lie at or before the row's ``_place``, by bisection."""
+    strides = [2**power for power in reversed(range(slices.bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reaches = F.get(bounds, passed + stride - 1) <= F.col("_place")
+        return F.when(reaches, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _carried(sliced: DataFrame, bounds: Column, wanted: Sequence[_Running]) -> DataFrame:
+    """For the keys at the edges of each slice, their totals over the slices before it."""
+    below, above = (F.get(bounds, F.col("_slice") - step)["key"] for step in (1, 0))
+    at_edge = sliced.where(is_true(F.col("_key") == below) | is_true(F.col("_key") == above))
+    own = {each.name: each.aggregate(each.value) for each in wanted}
+    per_slice = at_edge.groupBy("_key", "_slice").agg(*named(own))
+    earlier = _earlier_rows(["_key"], ["_slice"])
+    totals = {each.name: each.aggregate(F.col(each.name)).over(earlier) for each in wanted}
+    return per_slice.select("_slice", "_key", record(**totals).alias("_carried"))

@@ -177,7 +177,8 @@ def action_delivery(
     requests = outgoing_requests(site, endpoints)
     if client is not None:
         return deliver(site, requests, client, per_second)
-    untried = _ledger_rows(requests.withColumns({"attempts": F.lit(0), "outcome": F.lit("pending")}))
+    pending = {"attempts": F.lit(0), "outcome": F.lit("pending")}
+    untried = _ledger_rows(requests.withColumns(pending))
     ledger = site.stored_or(DELIVERIES, lambda: untried.limit(0))
     return ledger.unionByName(untried.join(ledger, "delivery_id", "left_anti"))
 

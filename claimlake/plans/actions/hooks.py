@@ -79,18 +79,19 @@ class Hook:
 
 
 def _linked_task(template: int, name: str, sender: str | None = None) -> TaskRequest:
-    task = {"customTaskId": template, "customTaskName": name}
-    return TaskRequest(REVIEW.task_type, task | {"notificationType": "COPY_EXTERNAL_LINK_URL"}, sender)
+    data = {
+        "customTaskId": template,
+        "customTaskName": name,
+        "notificationType": "COPY_EXTERNAL_LINK_URL",
+    }
+    return TaskRequest(REVIEW.task_type, data, sender)
 
 
+_REVIEW_DATA = _linked_task(456, "Review Enriched Data")
+_REVIEW_ESTIMATE = _linked_task(789, "Review Estimate", sender="Estimate System")
 HOOKS = (
-    Hook("enrichment_complete", "platform", "enrichment", _linked_task(456, "Review Enriched Data")),
-    Hook(
-        "upload_complete",
-        "estimate",
-        "upload",
-        _linked_task(789, "Review Estimate", sender="Estimate System"),
-    ),
+    Hook("enrichment_complete", "platform", "enrichment", _REVIEW_DATA),
+    Hook("upload_complete", "estimate", "upload", _REVIEW_ESTIMATE),
 )
 
 

@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT kept.*, handler, row_number() OVER (ORDER BY enqueued_at, partition_id, msg_offset) AS turn
+    SELECT kept.*, handler,
+        row_number() OVER (ORDER BY enqueued_at, partition_id, msg_offset) AS turn
     FROM platform_event_ingest AS kept
     JOIN platform_event_enrichment USING (partition_id, msg_offset)
     WHERE outcome = 'succeeded'
@@ -45,6 +46,7 @@ SELECT
     table_name, entity_id, arg_max(trace_id, turn) AS trace_id,
     arg_max(fetch_id, 2 * turn + step) AS fetch_id,
     min(enqueued_at) AS created_at, max(enqueued_at) AS updated_at,
-    CASE WHEN table_name NOT IN ('projects', 'external_links') THEN updated_at END AS last_enriched_at
+    CASE WHEN table_name NOT IN ('projects', 'external_links') THEN updated_at END
+        AS last_enriched_at
 FROM writes JOIN events USING (turn)
 GROUP BY table_name, entity_id

@@ -59,7 +59,8 @@ def _patch_projects(batch: MicroBatch, fetched: DataFrame, updates: DataFrame) -
     """An event that fetches its project writes the document first and then its own values."""
     parts = (part.withColumn("step", F.lit(step)) for step, part in enumerate([fetched, updates]))
     latest = last_known_values(stacked(parts), catalog.PROJECTS.keys, (*ARRIVAL, "step"), **_span())
-    batch.emit(PATCHED_PROJECTS, catalog.PROJECTS.conformed(latest, *updates.drop(*ARRIVAL).columns))
+    set_by_events = updates.drop(*ARRIVAL).columns
+    batch.emit(PATCHED_PROJECTS, catalog.PROJECTS.conformed(latest, *set_by_events))
 
 
 def _sync(outcomes: DataFrame, batch: MicroBatch) -> None:

@@ -40,8 +40,8 @@ def account_for_failures(site: Site) -> DataFrame:
 
     def routed(spec: TableSpec, domain: str) -> DataFrame:
         failures = site.table(spec).read().where(F.col("route") != "cached")
-        held = F.when(F.col("route") == "held", "held")
-        return failures.select(*routing.ATTEMPT_IDS, *named({"domain": F.lit(domain), "fate": held}))
+        held = F.when(F.col("route") == "held", "held").alias("fate")
+        return failures.select(*routing.ATTEMPT_IDS, F.lit(domain).alias("domain"), held)
 
     def found(messages: DataFrame, **findings: Column) -> DataFrame:
         attempt_id = _in_body("attempt_id", "original_task.attempt_id").cast("bigint")

@@ -24,12 +24,13 @@ SELECT
     summary AS project,
     CASE
         WHEN task_name IS NULL OR task_status IS NULL THEN 'rejected'
-        WHEN target = 'mitigation-pending' THEN if(task_status = 'COMPLETED', 'submitted', 'rejected')
+        WHEN target = 'mitigation-pending'
+            THEN if(task_status = 'COMPLETED', 'submitted', 'rejected')
         WHEN task_status NOT IN ('ASSIGNED', 'IN_PROGRESS', 'COMPLETED') THEN 'rejected'
         ELSE if(images IS NULL, 'tracked', 'exported')
     END AS outcome,
-    CASE outcome WHEN 'exported' THEN len(images) WHEN 'submitted' THEN coalesce(files, 0) END::INTEGER
-        AS media_count
+    CASE outcome WHEN 'exported' THEN len(images) WHEN 'submitted' THEN coalesce(files, 0)
+    END::INTEGER AS media_count
 FROM published
 LEFT JOIN described USING (project_id)
 LEFT JOIN relevant USING (partition_id, msg_offset)

@@ -31,7 +31,8 @@ def _timed_statuses(events: DataFrame) -> DataFrame:
 
 def status_periods(events: DataFrame) -> DataFrame:
     """One row per task and longest run of its events with the same status."""
-    paired = with_preceding(events, _TASK, _ORDER, maxima={"before": record(*_ORDER, "task_status")})
+    state = record(*_ORDER, "task_status")
+    paired = with_preceding(events, _TASK, _ORDER, maxima={"before": state})
     earlier_status = F.col("before.task_status")
     opens = ~earlier_status.eqNullSafe(F.col("task_status"))
     counted = with_preceding(paired, _TASK, _ORDER, sums={"opened": opens.cast("int")})

@@ -174,5 +174,6 @@ def attachment_file_transfer(
     Without one, nothing leaves the cluster and each task is either refused or pending.
     """
     site = Site(spark, data_dir, settings)
+    tasks = attempted_tasks(site.read(TRANSFER_ATTEMPTS))
     with fresh_batch(site, "attachment-file-transfer") as batch:
-        return _log_rows(transfer_files(attempted_tasks(site.read(TRANSFER_ATTEMPTS)), batch, client))
+        return _log_rows(transfer_files(tasks, batch, client))

@@ -75,7 +75,8 @@ class Site:
             }
             if not loaded.has(job):
                 loaded.add(job, identity)
-            if changed := [name for name, then in loaded.read(job).items() if identity[name] != then]:
+            earlier = loaded.read(job)
+            if changed := [name for name in identity if identity[name] != earlier[name]]:
                 raise ConfigError(
                     f"{job} has filled {self.lake_dir} from other {' and '.join(changed)}. "
                     "Give it a new lake, or use workers for input that keeps growing."

@@ -169,7 +169,8 @@ class Table:
         if self.spec.merge:
             return self.merge(rows, self.spec.merge, batch)
         if keys := self.spec.replace_by:
-            return self._by_key(rows, keys, partial(replace_groups, keys=keys, effect=_EFFECT), batch)
+            combine = partial(replace_groups, keys=keys, effect=_EFFECT)
+            return self._by_key(rows, keys, combine, batch)
         return self.replace(rows, batch) if self.spec.snapshot else self.append(rows, batch)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> Written:
@@ -254,7 +255,7 @@ class Table:
 
     def _layout_for(self, version: _Version, keys: Sequence[str]) -> _Layout:
         """Buckets by some keys that suit the table's size, as judged by one of its buckets."""
-        sample = [path for path in version.paths if _bucket_of(path) == _bucket_of(version.paths[0])]
+        sample = [p for p in version.paths if _bucket_of(p) == _bucket_of(version.paths[0])]
         size = sum(size_of(self.spark, f"{self._data}/{path}")[0] for path in sample)
         doublings = (size // BUCKET_BYTES).bit_length()
         return _Layout(tuple(keys), min(version.buckets << doublings, MAX_BUCKETS))

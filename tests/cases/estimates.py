@@ -22,6 +22,7 @@ _REPEATED = {
         estimate("b", LATER, attachments=[LINK]),
     ]
 }
+_DELAYED = [estimate("a") | {"enqueued_at": after(seconds=delay)} for delay in (3600, 3601)]
 _SPELLINGS = {
     "branchId": 1,
     "branch_id": " 2",
@@ -128,7 +129,8 @@ CASES = (
     Case(
         "event_quality_report",
         _REPEATED,
-        "duplicate_rows; duplicate_percentage; band; max_copies; max_span_seconds; with_attachments",
+        "duplicate_rows; duplicate_percentage; band; max_copies; max_span_seconds;"
+        "with_attachments",
         [(2, 50.0, "high", 3, 7200, 2)],
     ),
     Case("duplicate_trace_report", _REPEATED, "trace_id; copies; worst_rank", [("a", 3, 1)]),
@@ -174,7 +176,7 @@ CASES = (
     ),
     Case(
         "ingest_delay_modes",
-        {ESTIMATE_MESSAGES: [estimate("a") | {"enqueued_at": after(seconds=s)} for s in (3600, 3601)]},
+        {ESTIMATE_MESSAGES: _DELAYED},
         "message_count; backfill_count; max_age_seconds; mode; batch_size",
         [(2, 1, 3601.0, "backfill", 2000)],
     ),

@@ -146,7 +146,10 @@ CASES = (
     ),
     Case("worker_health", _GAUGES, "status; group_lag; overall", [("down", 9, "unhealthy")]),
     Case(
-        "circuit_breaker_states", _GAUGES, "breaker; open_count; state", [("unknown", 0, "half-open")]
+        "circuit_breaker_states",
+        _GAUGES,
+        "breaker; open_count; state",
+        [("unknown", 0, "half-open")],
     ),
     Case(
         "metric_text_parse",

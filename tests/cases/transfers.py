@@ -55,7 +55,8 @@ _TASK = {"trace_id": "t", "download_url": "u", "metadata": {"z": 1, "dlq_partiti
 _LETTERS = {
     FAILURE_MESSAGES: [
         message({"trace_id": "t", "final_error": "first"}, topic="platform-dlq"),
-        message({"trace_id": "t", "original_task": _TASK}, LATER, "platform-dlq") | {"msg_offset": 0},
+        message({"trace_id": "t", "original_task": _TASK}, LATER, "platform-dlq")
+        | {"msg_offset": 0},
     ]
 }
 _FAILED_WRITES = {
@@ -144,7 +145,10 @@ CASES = (
         [(1, "downloaded", 2, 1)],
     ),
     Case(
-        "attachment_reconciliation", _STORY, "planned; stored; untried; stored_bytes", [(2, 1, 1, 5)]
+        "attachment_reconciliation",
+        _STORY,
+        "planned; stored; untried; stored_bytes",
+        [(2, 1, 1, 5)],
     ),
     Case(
         "attachment_file_transfer",

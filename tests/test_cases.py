@@ -37,7 +37,7 @@ def results(request, spark, tmp_path_factory):
 
 def assert_same(found: list[tuple], expected: list[tuple]) -> None:
     assert len(found) == len(expected), found
-    assert [found.count(row) for row in expected] == [expected.count(row) for row in expected], found
+    assert all(found.count(row) == expected.count(row) for row in expected), found
 
 
 @pytest.mark.parametrize("job", CASES)

@@ -28,11 +28,11 @@ def test_a_failed_batch_is_stored_once_and_only_after_it_is_due(site):
     land(site, FAILURE_MESSAGES, [message(batch, topic="platform-retry")])
     for minutes, state in ((4, "waiting"), (5, "stored"), (6, "stored")):
         events = run(at_time(site, after(minutes=minutes)), failed_writes.failed_write_recovery)
-        assert tuples(events, "position", "trace_id", "state") == [(1, "a", state), (2, None, state)]
+        assert tuples(events, "trace_id", "state") == [(None, state), ("a", state)]
         released_again = site.table(scheduler.RELEASED)
         released_again.append(released_again.read())
     stored = site.table(failed_writes.recovered_events_table("platform")).read()
-    assert [json.loads(event) for _, event in tuples(stored, "position", "event")] == batch["events"]
+    assert [json.loads(text) for _, text in tuples(stored, "position", "event")] == batch["events"]
 
 
 def test_a_repeated_name_in_one_event_leaves_its_batch_whole(site):

@@ -121,7 +121,7 @@ def test_only_safe_files_of_the_right_type_are_stored_and_only_once(site):
 
 
 def test_without_a_client_files_stay_pending_and_a_later_namesake_gets_its_own_path(site):
-    land(site, TRANSFER_ATTEMPTS, [attempt("m"), attempt("m"), attempt("bad", url="http://x/a.pdf")])
+    land(site, TRANSFER_ATTEMPTS, [attempt("m"), attempt("m"), attempt("bad", url="http://x/a")])
     assert tuples(run(site, attachment_file_transfer), "media_id", "outcome", "reason") == [
         ("bad", "refused", "not_https"),
         ("m", "pending", None),

@@ -1,7 +1,7 @@
 """Operators over ordered rows, compared with plain loops while one key spans many tasks."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from unittest.mock import Mock
 
 import pytest
@@ -18,7 +18,7 @@ from claimlake.operators.ordered import with_preceding
 from claimlake.operators.repeats import drop_repeats
 from claimlake.sources.log_files import read_log_files
 from tests.building import START, after, frame
-from tests.comparing import tuples
+from tests.comparing import plan_of, tuples
 
 ORDER = ("at", "id")
 
@@ -111,7 +111,7 @@ def test_batches_are_cut_as_a_loop_would(many_tasks, max_size, max_age, chunk_si
 def test_running_aggregates_equal_a_plain_window(many_tasks, descending):
     events = [(None if key == "warm" else key, *rest) for key, *rest in random_events(4)]
     rows, amount = events_frame(many_tasks, events), F.col("amount")
-    order = [F.desc(name) if descending else F.asc(name) for name in ORDER]
+    order = [-F.unix_micros("at"), -F.col("id")] if descending else ORDER
     sliced = with_preceding(
         rows, ["key"], order, sums={"sum": amount}, maxima={"max": amount}, minima={"min": amount}
     )
@@ -123,6 +123,9 @@ def test_running_aggregates_equal_a_plain_window(many_tasks, descending):
         "min": F.min(amount).over(before),
     }
     assert tuples(sliced) == tuples(rows.withColumns(plain))
+    assert "rangepartitioning" not in plan_of(sliced)
+    sizes = Counter(row[-1] for row in tuples(sliced, "*", F.spark_partition_id()))
+    assert len(sizes) == 7 and max(sizes.values()) < 100
 
 
 def test_the_as_of_join_finds_the_first_fact_from_a_probe_on(many_tasks):
