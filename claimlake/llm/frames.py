@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +27,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_files(spark.read.parquet(path), path)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, until: ExitStack | None = None) -> DataFrame:
     """Compute rows now and read them back from a new table in the shared folder.
 
     The table outlives any executor, and unlike a checkpoint it is compact, has a known size and
-    can be read by column. The shuffle files that led to it are released at once.
+    can be read by column. The shuffle files that led to it are released at once. The table
+    itself is removed when the stack ``until`` closes, and without one it stays.
     """
     spark = rows.sparkSession
-    path = NewFolder(spark, shared_folder(spark), "corpus-").path
+    folder = NewFolder(spark, shared_folder(spark), "corpus-")
+    if until is not None:
+        until.callback(folder.discard)
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(folder.path, compression="zstd")
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def utf8(text: Column | str) -> Column:
@@ -110,11 +114,17 @@ def summed(
     return totals
 
 
+def task_share(rows: DataFrame, count: int, least: int, most: int) -> int:
+    """How many of ``count`` rows fall to one task of a shuffle, kept within two bounds."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(count // tasks, least), most)
+
+
 def numbered(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], into: str
 ) -> DataFrame:
     """Number each key's rows from 0. Even rows that tie in ``order`` spread over many tasks."""
-    distinct = stored(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    distinct = rows.withColumn("_serial", F.monotonically_increasing_id())
     counted = with_preceding(distinct, keys, [*order, "_serial"], sums={into: F.lit(1)})
     return counted.drop("_serial")
 

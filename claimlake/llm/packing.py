@@ -84,7 +84,7 @@ def pack_pieces(
     serial = F.monotonically_increasing_id()
     rows = stored(wrapped(pieces, serial=serial, length=size, order=F.struct(*order)))
     groups = max(-(-rows.count() // group_size), 1)
-    ranked = numbered(rows.drop("row"), [], [F.desc("length"), "order"], "rank")
+    ranked = numbered(rows.drop("row"), [], [-F.col("length"), "order"], "rank")
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("rank")

@@ -94,12 +94,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot by its id, and its shard once a ninth is added.
 
     The eight shards fill two regions, so the ninth opens a third and takes rows only into
-    itself. A null text has size 1 and no checksum.
+    itself. A null text counts as empty.
     """
     sized = _texts(spark, data_dir).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(utf8("text")).alias("text_crc32"),
     )
     placed = assign_slots(assign_shards(sized, "doc_id", regular_topology(SHARDS)), sized.columns)
     grown = placement("doc_id", regular_topology(SHARDS + 1))["shard"].alias("grown_shard")

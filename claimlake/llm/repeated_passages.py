@@ -15,6 +15,7 @@ Hashes only decide where a window goes. What is removed is decided on the bytes
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import named
+from claimlake.functions.expressions import let, named
 from claimlake.llm.anchors import Stretches, anchored_stretches
 from claimlake.llm.arrays import (
     binary_array,
@@ -145,9 +146,9 @@ def _on_shared_routes(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return rows.join(routes.where("total > 1").select("route", *aggregates), "route")
 
 
-def _candidate_excerpts(sources: DataFrame, level: _Level) -> DataFrame:
+def _candidate_excerpts(sources: DataFrame, level: _Level, scratch: ExitStack) -> DataFrame:
     """The parts of the documents whose anchors occur more than once."""
-    stretches = stored(sources.mapInArrow(level.list_anchors, _STRETCHES))
+    stretches = stored(sources.mapInArrow(level.list_anchors, _STRETCHES), scratch)
     document = F.shiftleft(F.xxhash64("source"), 31 - _BLOCK_BITS)
     shared = _on_shared_routes(stretches, home=F.min(document + F.shiftright("start", _BLOCK_BITS)))
     in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "home", "hits")))
@@ -155,15 +156,15 @@ def _candidate_excerpts(sources: DataFrame, level: _Level) -> DataFrame:
     return lookup(sources, listed, ["source"], "inner").mapInArrow(level.cut_as_listed, _EXCERPTS)
 
 
-def _repeated_spans(excerpts: DataFrame, level: _Level) -> DataFrame:
+def _repeated_spans(excerpts: DataFrame, level: _Level, scratch: ExitStack) -> DataFrame:
     """Spans of the excerpts' sources, at times overlapping, that cover just the repeats."""
-    excerpts = stored(excerpts.withColumn("excerpt", content_key("route", "content")))
+    excerpts = stored(excerpts.withColumn("excerpt", content_key("route", "content")), scratch)
     distinct = excerpts.groupBy("route", F.col("excerpt").alias("source"), "content").agg(
         F.sum("copies").alias("copies"), F.sum("hits").alias("hits")
     )
     # Single windows with one anchor are equal, so at that level no route is crowded.
     crowded = (F.sum(F.length("content") + 1) > level.index_bytes) & F.lit(level.width > 1)
-    distinct = stored(_on_shared_routes(distinct, crowded=crowded))
+    distinct = stored(_on_shared_routes(distinct, crowded=crowded), scratch)
 
     # These tasks are many times slower per byte than a scan, so Spark must not merge them.
     tasks = int(excerpts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -172,7 +173,7 @@ def _repeated_spans(excerpts: DataFrame, level: _Level) -> DataFrame:
     if not (too_many := distinct.where("crowded")).isEmpty():
         finer = level.finer()
         parts = too_many.repartition(tasks, "source").mapInArrow(finer.cut_at_anchors, _EXCERPTS)
-        spans = spans.unionByName(_repeated_spans(parts, finer))
+        spans = spans.unionByName(_repeated_spans(parts, finer, scratch))
 
     # Merged first, or each of the many small spans of an excerpt would go to all of its copies.
     found = lookup(excerpts, _merged_spans(spans), {"source": "excerpt"}, "inner")
@@ -204,15 +205,17 @@ def _with_kept_parts(
     rows = wrapped(docs, source=content_key(key, text))
     content = utf8(F.col("row")[text])
     sources = rows.select("source", content.alias("content"), F.lit(1).cast("long").alias("copies"))
-    spans = stored(_merged_spans(_repeated_spans(_candidate_excerpts(sources, level), level)))
-
+    with ExitStack() as scratch:
+        excerpts = _candidate_excerpts(sources, level, scratch)
+        spans = stored(_merged_spans(_repeated_spans(excerpts, level, scratch)))
     marked = rows.join(spans, "source", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    parts = F.zip_with(
-        F.array_prepend("spans.stop", 0),
-        F.array_append("spans.start", F.length(content).cast("long")),
-        lambda start, stop: F.substring(content, (start + 1).cast("int"), (stop - start).cast("int")),
-    )
-    return marked.withColumn("parts", parts)
+    return marked.withColumn("parts", let(content, _between_spans))
+
+
+def _between_spans(content: Column) -> Column:
+    starts = F.array_prepend(F.col("spans.stop").cast("array<int>"), 0)
+    stops = F.array_append(F.col("spans.start").cast("array<int>"), F.length(content))
+    return F.zip_with(starts, stops, lambda at, stop: F.substring(content, at + 1, stop - at))
 
 
 def _whole_characters(part: Column) -> Column:

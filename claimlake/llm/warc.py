@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.expressions import is_true, named, record
+from claimlake.functions.expressions import is_true, let, named, record
 from claimlake.functions.identifiers import uuid5
 from claimlake.llm.frames import content_key, stored, utf8
 from claimlake.llm.warc_files import CHUNK_BYTES, write_archives
@@ -90,10 +90,12 @@ def page_chunks(
     headers = F.create_map(*map(F.lit, chain.from_iterable(fields.items())))
 
     last = (F.greatest(F.length("payload") - 1, F.lit(0)) / chunk_bytes).cast("int")
-    parts = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda number: F.substring("payload", number * chunk_bytes + 1, chunk_bytes),
-    )
+
+    def cut(whole: Column) -> Column:
+        numbers = F.sequence(F.lit(0), last)
+        return F.transform(numbers, lambda n: F.substring(whole, n * chunk_bytes + 1, chunk_bytes))
+
+    parts = let(F.col("payload"), cut)
     records = rows.withColumns({"headers": headers, "last": last})
     chunks = records.select("*", F.posexplode(parts).alias("chunk_no", "data"))
     is_first, is_last = F.col("chunk_no") == 0, F.col("chunk_no") == F.col("last")

@@ -90,7 +90,8 @@ def test_packing_in_groups_keeps_every_row_and_wastes_little(many_tasks):
 
 def test_sequences_are_assembled_in_order(spark):
     rows = [(1, b"aaaa"), (3, b"b" * 12), (2, b"c" * 8)]
-    packed = pack_pieces(frame(spark, rows, "length long, token_ids binary"), Capacity(4), ["length"])
+    pieces = frame(spark, rows, "length long, token_ids binary")
+    packed = pack_pieces(pieces, Capacity(tokens=4), ["length"])
     assert rows_of(assemble_sequences(packed).orderBy("sequence_id")) == [
         {"sequence_id": 0, "token_ids": b"b" * 12 + b"aaaa", "boundaries": [0, 3]},
         {"sequence_id": 1, "token_ids": b"c" * 8, "boundaries": [0]},

@@ -5,6 +5,7 @@ import pytest
 from claimlake.llm import queries
 from claimlake.llm.frames import read_table, stored
 from corpus_pipeline import STAGES, run
+from tests.ahead import run_ahead
 from tests.comparing import tuples
 from tests.llm.corpora import DOCUMENTS, frame, junk, prose, save, with_clashes
 
@@ -60,14 +61,20 @@ def test_each_stage_removes_its_planted_fault_and_nothing_else(spark, tmp_path):
     assert tuples(packed) == tuples(STAGES[-1][1](spark, docs, folder))
 
 
-@pytest.fixture(scope="module", params=[0, 2], ids=["empty", "all_null"])
-def null_rows(request, spark, tmp_path_factory):
-    """A data folder whose tables hold nothing but some rows of nulls, and their number."""
-    tables = {name: frame(spark, [()] * request.param, ddl) for name, ddl in TABLES.items()}
-    return save(tmp_path_factory.mktemp("nulls"), **tables), request.param
+@pytest.fixture(scope="module")
+def results_on_nulls(request, spark, tmp_path_factory):
+    """What each query makes of tables that hold nothing but some rows of nulls."""
 
+    def folder_with(count: int) -> str:
+        tables = {name: frame(spark, [()] * count, ddl) for name, ddl in TABLES.items()}
+        return save(tmp_path_factory.mktemp("nulls"), **tables)
 
-@pytest.mark.parametrize("query", [*ONE_ROW_EACH, queries.embedding_neighbours, run])
-def test_tables_without_values(spark, null_rows, query):
-    folder, count = null_rows
-    assert len(query(spark, folder).collect()) == (count if query in ONE_ROW_EACH else 0)
+    folders = {count: folder_with(count) for count in (0, 2)}
+    with run_ahead(request, lambda count, query: query(spark, folders[count]).collect()) as results:
+        yield results
+
+
+@pytest.mark.parametrize("query", [run, *ONE_ROW_EACH, queries.embedding_neighbours])
+@pytest.mark.parametrize("count", [0, 2], ids=["empty", "all_null"])
+def test_tables_without_values(results_on_nulls, count, query):
+    assert len(results_on_nulls[count, query].result()) == (count if query in ONE_ROW_EACH else 0)

@@ -71,7 +71,8 @@ def test_an_unreliable_rule_is_outvoted_while_junk_goes(spark):
 
 @pytest.mark.parametrize("clean", [1, 40])
 def test_a_clean_corpus_is_kept_whole(spark, clean):
-    assert judge_quality(texts_frame(spark, map(prose, range(clean)))).where("kept").count() == clean
+    judged = judge_quality(texts_frame(spark, map(prose, range(clean))))
+    assert judged.where("kept").count() == clean
 
 
 def test_base_limits_and_odd_rows(spark):

@@ -77,8 +77,6 @@ def test_the_query_measures_odd_texts(spark, tmp_path):
     docs = frame(spark, enumerate(texts), "doc_id long, text string")
     found = document_shards(spark, save(tmp_path, documents=docs))
     assert tuples(found, "doc_id", "size", "text_crc32", "law") == [
-        (number, 1, None, "key")
-        if text is None
-        else (number, len(text.encode()) + 1, zlib.crc32(text.encode()), "key")
-        for number, text in enumerate(texts)
+        (number, len(data) + 1, zlib.crc32(data), "key")
+        for number, data in enumerate((text or "").encode() for text in texts)
     ]

@@ -74,7 +74,8 @@ def test_shuffled_chunks_come_back_with_running_digests(spark, tmp_path):
 
     payloads = {}
     for chunk in rows_of(read_archives(files, chunk_bytes=50).orderBy("record_id", "chunk_no")):
-        so_far = payloads[chunk["record_id"]] = payloads.get(chunk["record_id"], b"") + chunk["data"]
+        so_far = payloads.get(chunk["record_id"], b"") + chunk["data"]
+        payloads[chunk["record_id"]] = so_far
         assert chunk["bytes_so_far"] == len(so_far) <= 50 * (chunk["chunk_no"] + 1)
         assert chunk["sha1_so_far"] == hashlib.sha1(so_far).hexdigest()
         assert chunk["is_last"] == (so_far in map(str.encode, texts))
