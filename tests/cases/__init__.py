@@ -58,7 +58,7 @@ def task_event(number: int, status: str | None, at: datetime = START, **changes:
         "task_id": "27019",
         "assignment_id": "5",
         "project_id": "7",
-        "task_name": "Survey",
+        "task_name": "Visit",
         "task_status": status,
         **changes,
     }
@@ -66,7 +66,7 @@ def task_event(number: int, status: str | None, at: datetime = START, **changes:
 
 def form(template: str = "27019", **groups: Sequence[Row]) -> Row:
     """The document of completed task 5 in project 7; underscores in group names are spaces."""
-    task = {"task_id": template, "project_id": "7", "status": "COMPLETED", "task_name": "Survey"}
+    task = {"task_id": template, "project_id": "7", "status": "COMPLETED", "task_name": "Visit"}
     listed = [{"name": name.replace("_", " "), "answers": each} for name, each in groups.items()]
     return response(assignment_id="5", task=task | {"form_id": "F1"}, form_groups=listed)
 

@@ -222,9 +222,9 @@ CASES = (
     ),
     Case(
         "entity_retry_records",
-        {TASK_DOCUMENTS: [_template(1, " Survey", None)]},
+        {TASK_DOCUMENTS: [_template(1, " Visit", None)]},
         "entity_type; entity_id; get_json_object(record, '$.name')",
-        [("tasks", 5, None), ("task_templates", 1, "Survey")],
+        [("tasks", 5, None), ("task_templates", 1, "Visit")],
     ),
     Case(
         "project_event_updates",

@@ -202,9 +202,9 @@ CASES = (
         "label; status; reason; claim_number",
         [
             ("unnamed", "ok", None, " C"),
-            ("Survey", "skipped", "cancelled", None),
-            ("Survey", "failed", "below_minimum", None),
-            ("Survey", "failed", "lookup_failed", None),
+            ("Visit", "skipped", "cancelled", None),
+            ("Visit", "failed", "below_minimum", None),
+            ("Visit", "failed", "lookup_failed", None),
         ],
     ),
     Case(

@@ -22,17 +22,17 @@ def test_a_task_request_can_be_configured(site):
     claim = {"coverageLoss": {"claimNumber": " C1 "}}
     land(site, ESTIMATE_MESSAGES, [estimate("a", kind="estimatePackageReceived", adm=claim)])
     land(site, PROJECT_DOCUMENTS, [response(project_id="7", project={"project_number": "C1"})])
-    request = TaskRequest("SURVEY", {"ids": [1, 2], "urgent": True}, "sam", False)
+    request = TaskRequest("CALL_BACK", {"ids": [1, 2], "urgent": True}, "sam", False)
     ((body,),) = tuples(run(site, follow_up_task_requests, request=request), "request")
     assert json.loads(body) == {
         "projectId": "7",
         "usePrimaryContactAsSender": False,
-        "type": "SURVEY",
+        "type": "CALL_BACK",
         "data": {"ids": [1, 2], "urgent": True},
         "senderUserName": "sam",
     }
     with pytest.raises(ConfigError):
-        TaskRequest("SURVEY", {})
+        TaskRequest("CALL_BACK", {})
 
 
 def test_a_published_task_carries_its_project_if_that_is_known(site):
