@@ -25,7 +25,7 @@ def remove_repeated_events(table: Table) -> DataFrame:
     """Leave the earliest event of each trace id in the table; events without an id all stay.
 
     Returns the table's rows with ``copies_removed``. The repeats are found from a few narrow
-    columns and deleted by position, so files without one are not rewritten, and a run soon
+    columns and deleted by position, so dates without one are not rewritten, and a run soon
     after the last touches little but the newest dates.
     """
     position = F.struct("ingested_at", *ARRIVAL)

@@ -6,8 +6,8 @@ at all, and a writer that dies leaves only unnamed files behind. No stored row i
 overwritten or removed from disk. Writers in one application take turns; two applications must not
 write to the same table.
 
-Notes name folders, never files. A table that is changed by key is cut into buckets by a hash of
-that key, more of them as it grows, and a change swaps only the buckets that it touches.
+Notes name folders, never files. A change by key swaps only the partitions that it touches. A
+table without partitions is cut into buckets by a hash of the key instead, more as it grows.
 """
 
 import threading
@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from itertools import takewhile
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 from weakref import WeakValueDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,7 +30,7 @@ from claimlake.operators.frames import cached
 from claimlake.operators.merge import MergeRule, merge_rows, replace_groups
 from claimlake.sources.files import NewFolder, NoteFolder, size_of
 
-# Folders of a table, relative to its ``data`` folder: whole writes, or single buckets of them.
+# Folders of a table, relative to its ``data`` folder: whole writes, or parts of them.
 Paths = Sequence[str]
 
 # Files below this size are worth merging.
@@ -191,7 +192,7 @@ class Table:
         return self._apply(lambda _: _replacement(transform(self.read())), None)
 
     def merge(self, rows: DataFrame, rule: MergeRule, batch: BatchId | None = None) -> Written:
-        """Merge rows by key, rewriting only the buckets that hold one of their keys."""
+        """Merge rows by key, rewriting only the partitions or buckets that hold one of their keys."""
         combine = partial(merge_rows, rule=rule, effect=_EFFECT)
         return self._by_key(rows, rule.keys, combine, batch, rule.when_not_matched == "insert")
 
@@ -246,12 +247,14 @@ class Table:
             known, missing = (middle, missing) if self._has_version(middle) else (known, middle)
         return self._version(known)
 
-    def _rows(self, schema: StructType, paths: Paths) -> DataFrame:
-        if not paths:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    def _scan(self, schema: StructType, paths: Paths) -> DataFrame:
         reader = self.spark.read.format(self.spec.format).schema(schema)
-        folders = [f"{self._data}/{path}" for path in paths]
-        return reader.load(folders, basePath=self._data).select(*schema.names)
+        return reader.load([f"{self._data}/{path}" for path in paths], basePath=self._data)
+
+    def _rows(self, schema: StructType, paths: Paths) -> DataFrame:
+        if paths:
+            return self._scan(schema, paths).select(*schema.names)
+        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
     def _layout_for(self, version: _Version, keys: Sequence[str]) -> _Layout:
         """Buckets by some keys that suit the table's size, as judged by one of its buckets."""
@@ -260,6 +263,20 @@ class Table:
         doublings = (size // BUCKET_BYTES).bit_length()
         return _Layout(tuple(keys), min(version.buckets << doublings, MAX_BUCKETS))
 
+    def _split_partitions(self, version: _Version, keys: DataFrame) -> tuple[Paths, Paths]:
+        """The partition folders that hold one of the keys, and the paths of all the rest."""
+        folder = F.regexp_extract("_metadata.file_path", ".*/data/(write=.*)/", 1).alias("folder")
+        stored = self._scan(version.columns, version.paths).select(folder, *keys.columns)
+
+        def folders(rows: DataFrame) -> set[str]:
+            return {unquote(name) for (name,) in rows.select("folder").distinct().collect()}
+
+        touched = folders(stored.join(keys, keys.columns, "left_semi"))
+        opened = {path.partition("/")[0] for path in touched}
+        siblings = folders(stored.where(F.substring_index("folder", "/", 1).isin(list(opened))))
+        whole = [path for path in version.paths if path.partition("/")[0] not in opened]
+        return sorted(touched), [*sorted(siblings - touched), *whole]
+
     def _by_key(
         self,
         rows: DataFrame,
@@ -268,20 +285,23 @@ class Table:
         batch: BatchId | None,
         inserts_new_keys: bool = False,
     ) -> Written:
-        """Swap the buckets of some rows for what ``combine`` makes of those and the rows."""
+        """Swap the folders with some rows' keys for what ``combine`` makes of both."""
 
         def change(current: _Version) -> _Change | None:
             incoming = align(rows, current.columns)
             if not current.paths and inserts_new_keys:
                 return _Change(_with_effect(incoming, "inserted"), current.columns, ())
             incoming = cleanup.enter_context(cached(incoming))
-            layout = self._layout_for(current, keys)
-            touched = set(incoming.agg(F.collect_set(layout.bucket())).first()[0])
-            if current.number and not touched:
+            layout = _Layout() if self.spec.partition_by else self._layout_for(current, keys)
+            buckets = set(incoming.agg(F.collect_set(layout.bucket())).first()[0])
+            if current.number and not buckets:
                 return None
-            keeps = layout == current.layout
-            kept = [path for path in current.paths if keeps and _bucket_of(path) not in touched]
-            swapped = sorted(set(current.paths) - set(kept))
+            swapped, kept = current.paths, []
+            if self.spec.partition_by and current.paths:
+                swapped, kept = self._split_partitions(current, incoming.select(*keys))
+            elif layout == current.layout:
+                swapped = [path for path in current.paths if _bucket_of(path) in buckets]
+                kept = [path for path in current.paths if _bucket_of(path) not in buckets]
             stored = self._rows(current.columns or incoming.schema, swapped)
             return _Change(combine(stored, incoming), current.columns, kept, layout)
 
@@ -321,7 +341,7 @@ class Table:
         """Write all rows that are not deleted; give the counted effects and the filled paths."""
         is_bucketed, stays = change.layout.buckets > 1, F.col(_EFFECT) != "deleted"
         rows = change.rows.withColumn(_BUCKET, change.layout.bucket())
-        folders = (_BUCKET, *self.spec.partition_by) if is_bucketed else self.spec.partition_by
+        folders = [_BUCKET] if is_bucketed else self.spec.partition_by
         if folders:
             # Few files per folder, while a folder that is too large for one task is split.
             rows = rows.hint("rebalance", *folders)
