@@ -17,6 +17,11 @@ def _file_system(spark: SparkSession, path: str) -> Any:
     return _path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme of the file system on which Spark would look for it."""
+    return _file_system(spark, path).makeQualified(_path(spark, path)).toString()
+
+
 def few_file_sizes(spark: SparkSession, path: str, most: int) -> list[int] | None:
     """The sizes of the files at a path; ``None`` if it has subfolders or over ``most`` files."""
     files, place = _file_system(spark, path), _path(spark, path)
