@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimlake.llm.frames import stored
+from claimlake.sources.files import qualified
 
 CHUNK_BYTES = 2**20
 FILE_BYTES = 2**28
@@ -183,6 +184,7 @@ def write_archives(
     writes under new names and only finished attempts are listed, so read by the list, not by the
     folder. No chunks make no files.
     """
+    folder = qualified(chunks.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, place = _locate(folder)

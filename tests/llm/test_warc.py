@@ -48,8 +48,9 @@ def test_odd_pages_equal_the_sql(many_tasks, tmp_path):
 def test_a_file_holds_standard_records(spark, tmp_path):
     pages = frame(spark, [(7, "http://a.test/", "né")], PAGES)
     ((path, records, size),) = tuples(archive_pages(pages, str(tmp_path / "a b"), RUN_TIME))
-    assert (records, size) == (1, Path(path).stat().st_size)
-    head, _, rest = gzip.decompress(Path(path).read_bytes()).partition(b"\r\n\r\n")
+    file = Path(path.removeprefix("file:"))
+    assert (records, size) == (1, file.stat().st_size)
+    head, _, rest = gzip.decompress(file.read_bytes()).partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines)
     assert version == "WARC/1.1" and fields.pop("WARC-Record-ID").startswith("<urn:uuid:")
