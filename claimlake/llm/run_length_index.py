@@ -2,7 +2,7 @@
 
 The index keeps one entry per run of equal symbols in the transform, and suffix positions only
 for the two ends of each run (Gagie, Navarro and Prezza, 2020). Copies of a text just lengthen
-runs, so a text that occurs a billion times costs no more than one that occurs once.
+runs, and those beyond the second change no statistic, so a billion of them cost as much as one.
 """
 
 from dataclasses import dataclass
@@ -18,6 +18,7 @@ MAX_SYMBOLS = 2**_POSITION_BITS - 1
 _SEPARATOR = 0
 _SYMBOL_BITS = 9
 _FIRST_DEPTH = 4
+_NEARLY_SORTED_DEPTH = 16
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -35,7 +36,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     depth = _FIRST_DEPTH
     while len(rows):
         keys = keys << _POSITION_BITS | suffixes
-        keys.sort()
+        # Late passes find their keys nearly in order, which a merge sort makes use of.
+        keys.sort(kind="stable" if depth >= _NEARLY_SORTED_DEPTH else None)
         order[rows] = suffixes = keys & MAX_SYMBOLS
         leads = changes(keys >> _POSITION_BITS)
         group_ranks = np.maximum.accumulate(rows * leads) + 1
@@ -74,15 +76,8 @@ class RunLengthIndex:
         same step, so that length grows by one. At the edge of a run the new neighbour comes from
         the next run of the same symbol, and the samples tell how much it shares.
         """
-        by_head = np.argsort(self.heads, kind="stable")
-        targets = np.empty(len(by_head), np.int64)
-        targets[by_head] = offsets_of(np.diff(self.run_rows)[by_head])[:-1]
-        upper, lower = by_head[:-1], by_head[1:]
-        at_top, at_bottom = np.zeros((2, len(by_head)), np.int32)
-        at_bottom[upper] = at_top[lower] = self._common_lengths(
-            self.last_samples[upper] - 1, self.first_samples[lower] - 1
-        )
-
+        steps = self._steps()
+        run_of_row = np.arange(len(steps), dtype=np.int32).repeat(np.diff(self.run_rows))
         longest = np.zeros(len(self.data), np.int32)
         rows, positions, starts = self.end_rows, self.offsets[1:] - 1, self.offsets[:-1]
         above = below = np.zeros(len(rows), np.int32)
@@ -90,14 +85,30 @@ class RunLengthIndex:
             if not going.all():
                 rows, positions, starts = rows[going], positions[going], starts[going]
                 above, below = above[going], below[going]
-            runs = np.searchsorted(self.run_rows, rows, "right") - 1
-            within = rows - self.run_rows[runs]
-            above = np.where(within > 0, above + 1, at_top[runs])
-            below = np.where(rows + 1 < self.run_rows[runs + 1], below + 1, at_bottom[runs])
-            rows, positions = targets[runs] + within, positions - 1
+            first, last, target, top, bottom = steps.take(run_of_row.take(rows), axis=0).T
+            above = np.where(rows > first, above + 1, top)
+            below = np.where(rows < last, below + 1, bottom)
+            rows, positions = rows - first + target, positions - 1
             longest[positions] = np.maximum(above, below)
         return longest
 
+    def _steps(self) -> np.ndarray:
+        """What an LF step needs to know of each run.
+
+        That is its first and last row, the row to which the first leads, and the lengths that
+        the two share after the step with their new neighbours above and below.
+        """
+        by_head = np.argsort(self.heads, kind="stable")
+        upper, lower = by_head[:-1], by_head[1:]
+        steps = np.zeros((len(by_head), 5), np.int32)
+        first, last, target, top, bottom = steps.T
+        first[:], last[:] = self.run_rows[:-1], self.run_rows[1:] - 1
+        target[by_head] = offsets_of(np.diff(self.run_rows)[by_head])[:-1]
+        bottom[upper] = top[lower] = self._common_lengths(
+            self.last_samples[upper] - 1, self.first_samples[lower] - 1
+        )
+        return steps
+
     def _common_lengths(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """How many bytes the texts share from each pair of positions on, eight at a time."""
         room = np.repeat(self.offsets[1:] - 1, np.diff(self.offsets)) - np.arange(len(self.data))
@@ -118,7 +129,7 @@ def build_index(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> Ru
     symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], _SEPARATOR)
     offsets = offsets + np.arange(len(offsets))
     suffixes = suffix_array(symbols)
-    rows = offsets_of(np.repeat(copies, np.diff(offsets))[suffixes])
+    rows = offsets_of(np.repeat(np.minimum(copies, 2).astype(np.int8), np.diff(offsets))[suffixes])
     transform = symbols[suffixes - 1]
     runs = run_offsets(transform)
     return RunLengthIndex(
@@ -128,5 +139,5 @@ def build_index(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> Ru
         run_rows=rows[runs],
         first_samples=suffixes[runs[:-1]],
         last_samples=suffixes[runs[1:] - 1],
-        end_rows=rows[np.argsort(suffixes[: len(copies)])],
+        end_rows=rows[np.argsort(suffixes[: len(copies)])].astype(np.int32),
     )
