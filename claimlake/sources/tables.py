@@ -192,7 +192,7 @@ class Table:
         return self._apply(lambda _: _replacement(transform(self.read())), None)
 
     def merge(self, rows: DataFrame, rule: MergeRule, batch: BatchId | None = None) -> Written:
-        """Merge rows by key, rewriting only the partitions or buckets that hold one of their keys."""
+        """Merge rows by key, rewriting only the partitions or buckets that hold their keys."""
         combine = partial(merge_rows, rule=rule, effect=_EFFECT)
         return self._by_key(rows, rule.keys, combine, batch, rule.when_not_matched == "insert")
 

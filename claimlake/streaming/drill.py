@@ -2,8 +2,6 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import functions as F
-
 from claimlake.session import in_parallel
 from claimlake.site import Site
 from claimlake.sources.inputs import Source
