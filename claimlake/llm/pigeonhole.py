@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import owners, ranges, run_offsets, slices, whole_groups
 from claimlake.llm.components import local_roots
-from claimlake.llm.frames import stored, summed
+from claimlake.llm.frames import stored, summed, task_share
 
 BITS = 64
 # Shuffling one probe costs about as much as verifying this many candidates.
 PROBE_COST = 50
-# A bucket with more members or probes than this is cut into a grid of cells.
-CELL_SIDE = 2048
+# A large bucket is cut into a grid of cells. Their members and their probes each number about a
+# task's share of all fingerprints, within these bounds.
+MIN_CELL_SIDE, MAX_CELL_SIDE = 128, 2048
 
 _PIECE_BITS = 11
 _PAIRS_AT_ONCE = 2**20
@@ -179,7 +180,8 @@ def plan_probes(fingerprints: DataFrame, distance: int, parts: int | None = None
         bits = _bits(_fingerprints(batch))
         yield np.concatenate([np.bincount(_piece_values(bits, p), minlength=cells) for p in pieces])
 
-    shares = iter(summed(fingerprints, count_values, len(pieces) * cells).reshape(-1, cells) / total)
+    counts = summed(fingerprints, count_values, len(pieces) * cells)
+    shares = iter(counts.reshape(-1, cells) / total)
     nearby = [
         [_shares_by_distance(next(shares), distance) for _ in _pieces(partition)]
         for partition in partitions
@@ -227,7 +229,7 @@ def _verify(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def spanning_links(
-    fingerprints: DataFrame, distance: int, parts: int | None = None, cell_side: int = CELL_SIDE
+    fingerprints: DataFrame, distance: int, parts: int | None = None, cell_side: int | None = None
 ) -> DataFrame:
     """Links (``left``, ``right``) with the same components as all pairs within ``distance``.
 
@@ -240,6 +242,7 @@ def spanning_links(
     entries = fingerprints.mapInArrow(
         plan.entries, "bucket long, fingerprint long, is_probe boolean"
     )
-    cells = _in_cells(entries, cell_side).repartition("cell")
+    side = cell_side or task_share(fingerprints, plan.total, MIN_CELL_SIDE, MAX_CELL_SIDE)
+    cells = _in_cells(entries, side).repartition("cell")
     ordered = cells.sortWithinPartitions("cell", "is_probe")
     return ordered.mapInArrow(partial(_verify, distance), "left long, right long")
