@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import list_array, offsets_of, owners, ranges, run_offsets, scrambled
-from claimlake.llm.frames import hash_sample, stored
+from claimlake.llm.frames import hash_sample, stored, task_share
 from claimlake.llm.kmeans_tree import KMeansTree, grow_tree
 from claimlake.operators.keyed import top_per_key
 
 # The most vectors that are brought to one machine: to grow the tree, and to calibrate.
 TREE_SAMPLE = 20_000
 CALIBRATION_QUERIES = 256
-CELL_ROWS = 8192
+# A cell holds about a task's share of all vectors, within these bounds.
+MIN_CELL_ROWS, MAX_CELL_ROWS = 512, 8192
 
 _QUERIES_AT_ONCE = 256
 _WIDENING = 1.1
@@ -208,7 +209,7 @@ def nearest_neighbours(
     leaf_size: int = 24,
     tree_sample: int = TREE_SAMPLE,
     calibration_queries: int = CALIBRATION_QUERIES,
-    cell_rows: int = CELL_ROWS,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """For each row that ``is_query``, the ``k`` nearest other rows found, or all if fewer.
 
@@ -227,7 +228,7 @@ def nearest_neighbours(
         return rows.sparkSession.createDataFrame([], columns)
 
     # Of equal vectors the smaller keys always win, so k + 1 of them stand for all the rest.
-    distinct = stored(top_per_key(vectors, ["vector"], ["id"], k + 1, "copy").select("id", "vector"))
+    distinct = stored(top_per_key(vectors, ["vector"], ["id"], k + 1, "n").select("id", "vector"))
     tree = grow_tree(_sample(distinct, tree_sample).units, branching, leaf_size)
 
     def with_leaves(batches: Batches) -> Batches:
@@ -237,6 +238,7 @@ def nearest_neighbours(
     index = stored(distinct.mapInArrow(with_leaves, "id long, vector array<double>, leaf int"))
     counted = index.groupBy("leaf").count().toArrow()
     sizes = np.bincount(counted["leaf"], counted["count"], len(tree.centres)).astype(np.int64)
+    cell_rows = cell_rows or task_share(index, int(sizes.sum()), MIN_CELL_ROWS, MAX_CELL_ROWS)
     layout = _Layout(tree, sizes, cell_rows)
     visits = _calibrated_visits(index, layout, tried, k, recall)
 
