@@ -3,7 +3,8 @@
 The tree is grown on a bounded sample, and then every vector is put into its leaf. A bounded
 sample of the queries is answered by brute force, and the number of leaves that a query visits is
 widened until those answers are found. For the search, neighbouring leaves form cells of bounded
-size, a large leaf spans several cells, and each query travels to the cells of its leaves.
+size, a large leaf spans several cells, and each query travels to the cells of its leaves. A cell
+that very many queries will visit is copied, and they are shared out among the copies.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.arrays import list_array, offsets_of, owners, ranges, run_offsets, scrambled
+from claimlake.llm.arrays import (
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    scrambled,
+    slices,
+)
 from claimlake.llm.frames import hash_sample, stored, task_share
 from claimlake.llm.kmeans_tree import KMeansTree, grow_tree
 from claimlake.operators.keyed import top_per_key
@@ -27,8 +36,11 @@ TREE_SAMPLE = 20_000
 CALIBRATION_QUERIES = 256
 # A cell holds about a task's share of all vectors, within these bounds.
 MIN_CELL_ROWS, MAX_CELL_ROWS = 512, 8192
+CELL_QUERIES = 65_536
 
 _QUERIES_AT_ONCE = 256
+_VISITS_AT_ONCE = 2**14
+_COPY_BITS = 24
 _WIDENING = 1.1
 _MATCHES = "query_id long, id long, score double"
 _IN_CELLS = "cell long, is_query boolean, id long, vector array<double>, leaves array<int>"
@@ -72,44 +84,71 @@ def _best(queries: _Block, members: _Block, rough: np.ndarray, k: int) -> pa.Rec
     return pa.record_batch(found, ["query_id", "id", "score"])
 
 
+def _path(tree: KMeansTree, sizes: np.ndarray, point: np.ndarray) -> Iterator[int]:
+    """The leaves that hold a row, in the order in which a query visits them."""
+    return (leaf for leaf in tree.best_bins(point) if sizes[leaf])
+
+
 @dataclass(frozen=True)
 class _Layout:
-    """The leaves laid end to end by their number of rows, and cut into cells."""
+    """The leaves laid end to end by their number of rows, and cut into cells.
+
+    Attributes:
+        sizes: The rows in each leaf.
+        load: The expected visitors of each leaf, as a multiple of what one cell should serve.
+        visits: How many leaves a query visits.
+    """
 
     tree: KMeansTree
     sizes: np.ndarray
+    load: np.ndarray
+    visits: int
     cell_rows: int
 
-    def visits(self, point: np.ndarray) -> Iterator[int]:
-        return (leaf for leaf in self.tree.best_bins(point) if self.sizes[leaf])
-
     def place_members(self, batches: Batches) -> Batches:
         starts = offsets_of(self.sizes)
         for batch in batches:
             leaves = batch["leaf"].to_numpy()
-            draws = scrambled(batch["id"].to_numpy().view(np.uint64)).view(np.int64)
-            cells = (starts[leaves] + draws % self.sizes[leaves]) // self.cell_rows
-            yield self._rows(cells, False, batch, list_array(leaves, np.arange(len(batch) + 1)))
-
-    def place_queries(self, leaf_visits: int, batches: Batches) -> Batches:
+            cells = (starts[leaves] + _draws(batch) % self.sizes[leaves]) // self.cell_rows
+            copies = self._copies(cells)
+            for run in slices(copies, MAX_CELL_ROWS):
+                rows = run.start + owners(copies[run])
+                own = list_array(leaves[rows], np.arange(len(rows) + 1))
+                yield _in_cells(cells[rows], ranges(0, copies[run]), False, batch.take(rows), own)
+
+    def place_queries(self, batches: Batches) -> Batches:
         starts = offsets_of(self.sizes)
         first, last = starts[:-1] // self.cell_rows, (starts[1:] - 1) // self.cell_rows
         for batch in _small_batches(batches):
-            paths = [sorted(islice(self.visits(unit), leaf_visits)) for unit in _block(batch).units]
-            leaves = np.concatenate(paths, dtype=np.int32)
-            spans = last[leaves] - first[leaves] + 1
-            rows = owners([len(path) for path in paths]).repeat(spans)
-            cells = ranges(first[leaves], spans)
-            runs = run_offsets(rows, cells)
-            wanted = list_array(leaves.repeat(spans), runs)
-            yield self._rows(cells[runs[:-1]], True, batch.take(rows[runs[:-1]]), wanted)
-
-    @staticmethod
-    def _rows(
-        cells: np.ndarray, is_query: bool, vectors: pa.RecordBatch, leaves: pa.Array
-    ) -> pa.RecordBatch:
-        columns = [cells, np.full(len(cells), is_query), vectors["id"], vectors["vector"], leaves]
-        return pa.record_batch(columns, ["cell", "is_query", "id", "vector", "leaves"])
+            paths = (_path(self.tree, self.sizes, unit) for unit in _block(batch).units)
+            visited = [sorted(islice(path, self.visits)) for path in paths]
+            leaves = np.concatenate(visited, dtype=np.int32)
+            visitors, spans = owners(list(map(len, visited))), last[leaves] - first[leaves] + 1
+            for run in slices(spans, _VISITS_AT_ONCE):
+                rows = visitors[run].repeat(spans[run])
+                cells = ranges(first[leaves[run]], spans[run])
+                edges = run_offsets(rows, cells)
+                wanted = list_array(leaves[run].repeat(spans[run]), edges)
+                queries, cells = batch.take(rows[edges[:-1]]), cells[edges[:-1]]
+                yield _in_cells(cells, _draws(queries) % self._copies(cells), True, queries, wanted)
+
+    def _copies(self, cells: np.ndarray) -> np.ndarray:
+        """How many copies each cell has, going by the busiest of its leaves."""
+        starts, (distinct, places) = offsets_of(self.sizes)[:-1], np.unique_inverse(cells)
+        firsts = np.searchsorted(starts, distinct * self.cell_rows, "right") - 1
+        stops = np.searchsorted(starts, (distinct + 1) * self.cell_rows)
+        return np.array([int(self.load[a:b].max()) + 1 for a, b in zip(firsts, stops)])[places]
+
+
+def _draws(rows: pa.RecordBatch) -> np.ndarray:
+    return scrambled(rows["id"].to_numpy().view(np.uint64)).view(np.int64)
+
+
+def _in_cells(
+    cells: np.ndarray, copies: np.ndarray, is_query: bool, rows: pa.RecordBatch, leaves: pa.Array
+) -> pa.RecordBatch:
+    place = {"cell": cells << _COPY_BITS | copies, "is_query": np.full(len(cells), is_query)}
+    return pa.record_batch(place | {"id": rows["id"], "vector": rows["vector"], "leaves": leaves})
 
 
 def _small_batches(batches: Batches) -> Batches:
@@ -170,15 +209,14 @@ def _sample(rows: DataFrame, most: int) -> _Block | None:
 
 
 def _calibrated_visits(
-    index: DataFrame, layout: _Layout, queries: _Block, k: int, recall: float
+    index: DataFrame, queries: _Block, paths: list[list[int]], k: int, recall: float
 ) -> int:
     """Widen the visits until the sampled queries find that share of their true neighbours."""
     exact = index.mapInArrow(partial(_scan, queries, k), f"{_MATCHES}, leaf int")
     truth = _ranked(exact, k).groupBy("query_id").agg(F.collect_list("leaf"))
     true_leaves, needed = dict(truth.collect()), []
-    for query_id, point in zip(queries.ids.tolist(), queries.units):
-        turn = {leaf: number for number, leaf in enumerate(layout.visits(point), 1)}
-        needed += [turn[leaf] for leaf in true_leaves.get(query_id, [])]
+    for query_id, path in zip(queries.ids.tolist(), paths):
+        needed += [path.index(leaf) + 1 for leaf in true_leaves.get(query_id, [])]
     # So many leaves hold enough rows for a whole answer, even if one is the query's own.
     visits = k + 1
     while needed and np.mean(np.array(needed) <= visits) < recall:
@@ -210,6 +248,7 @@ def nearest_neighbours(
     tree_sample: int = TREE_SAMPLE,
     calibration_queries: int = CALIBRATION_QUERIES,
     cell_rows: int | None = None,
+    cell_queries: int = CELL_QUERIES,
 ) -> DataFrame:
     """For each row that ``is_query``, the ``k`` nearest other rows found, or all if fewer.
 
@@ -217,7 +256,7 @@ def nearest_neighbours(
     double precision. Ties go to the smaller key. A row takes no part if its key is null, or if
     its vector is null, zero, not of the commonest length, or has a null or non-finite component.
     Rows with the same key count as one, with the least of their vectors. Other columns are
-    ignored, and without queries the result is empty.
+    ignored, and without queries the result is empty. The sizes of a cell change only the cost.
     """
     if not 0 < recall <= 1:
         raise ValueError("The recall must be above 0 and at most 1.")
@@ -238,12 +277,14 @@ def nearest_neighbours(
     index = stored(distinct.mapInArrow(with_leaves, "id long, vector array<double>, leaf int"))
     counted = index.groupBy("leaf").count().toArrow()
     sizes = np.bincount(counted["leaf"], counted["count"], len(tree.centres)).astype(np.int64)
-    cell_rows = cell_rows or task_share(index, int(sizes.sum()), MIN_CELL_ROWS, MAX_CELL_ROWS)
-    layout = _Layout(tree, sizes, cell_rows)
-    visits = _calibrated_visits(index, layout, tried, k, recall)
+    paths = [list(_path(tree, sizes, unit)) for unit in tried.units]
+    visits = _calibrated_visits(index, tried, paths, k, recall)
 
+    popularity = np.bincount(np.array(paths)[:, :visits].ravel(), minlength=len(sizes)) / len(paths)
+    cell_rows = cell_rows or task_share(index, int(sizes.sum()), MIN_CELL_ROWS, MAX_CELL_ROWS)
+    layout = _Layout(tree, sizes, popularity * queries.count() / cell_queries, visits, cell_rows)
     members = index.mapInArrow(layout.place_members, _IN_CELLS)
-    visitors = queries.mapInArrow(partial(layout.place_queries, visits), _IN_CELLS)
+    visitors = queries.mapInArrow(layout.place_queries, _IN_CELLS)
     cells = members.union(visitors).repartition("cell").sortWithinPartitions("cell", "is_query")
     found = _ranked(cells.mapInArrow(partial(_search_cells, k), _MATCHES), k)
     return found.select("query_id", "rank", F.col("id").alias(key), "score")

@@ -1,6 +1,7 @@
 """Nearest neighbours: recall against brute force, exact scores, ties and unusable vectors."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -55,10 +56,11 @@ def test_recall_on_queries_beyond_the_calibration_sample_and_over_many_cells(man
     vectors = clustered(3000)
     vectors[2000:] = vectors[0] + 1e-3 * np.random.default_rng(2).normal(size=(1000, 12))
     rows = frame(many_tasks, enumerate(vectors.tolist()), EMBEDDINGS)
-    found = nearest_neighbours(
-        rows, F.col("vec_id") % 5 == 0, 5, tree_sample=800, calibration_queries=100, cell_rows=40
-    )
-    assert recall_of(tuples(found), vectors, range(0, 3000, 5), 5) >= 0.9
+    samples = {"tree_sample": 800, "calibration_queries": 100}
+    search = partial(nearest_neighbours, rows, F.col("vec_id") % 5 == 0, 5, **samples)
+    found = tuples(search(cell_rows=40, cell_queries=30))
+    assert recall_of(found, vectors, range(0, 3000, 5), 5) >= 0.9
+    assert found == tuples(search())
 
 
 def test_ties_among_many_equal_vectors_go_to_smaller_keys(spark):
