@@ -53,7 +53,8 @@ def drop_repeats(
         own = lookup(marks, broadcast_if_small(unsettled, counts["size"]), [key], "inner")
         ahead = own.where("mark._at >= _open_at")
         instants = ahead.groupBy(*unsettled.columns, "mark._at").agg(F.min("mark").alias("mark"))
-        pending = checkpointed(instants.drop("_at"))
+        # One pass nearly always suffices, so the positions are only stored for further ones.
+        pending = checkpointed(instants) if len(passes) > 1 else instants
         walked = _follow(pending, key, horizon, rows_per_period)
         found, counts = checkpointed_with(walked, **measures)
         marks = pending.select(key, "mark")
