@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ BLOCK_BYTES = 2**21
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_working_tables: ContextVar[ExitStack | None] = ContextVar("working_tables", default=None)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder, with all the columns that it has."""
@@ -27,17 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_files(spark.read.parquet(path), path)
 
 
-def stored(rows: DataFrame, until: ExitStack | None = None) -> DataFrame:
+def stored(rows: DataFrame) -> DataFrame:
     """Compute rows now and read them back from a new table in the shared folder.
 
     The table outlives any executor, and unlike a checkpoint it is compact, has a known size and
     can be read by column. The shuffle files that led to it are released at once. The table
-    itself is removed when the stack ``until`` closes, and without one it stays.
+    itself stays, unless it is a working table of a function that ``stores_result``.
     """
     spark = rows.sparkSession
     folder = NewFolder(spark, shared_folder(spark), "corpus-")
-    if until is not None:
-        until.callback(folder.discard)
+    if (working := _working_tables.get()) is not None:
+        working.callback(folder.discard)
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
@@ -47,6 +51,22 @@ def stored(rows: DataFrame, until: ExitStack | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stores_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store the rows that it returns, and leave no other table behind.
+
+    Whatever it has ``stored`` on the way is removed once the result is written, or has failed.
+    """
+
+    @wraps(build)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with ExitStack() as working:
+            inside = copy_context()
+            inside.run(_working_tables.set, working)
+            return stored(inside.run(build, *args, **kwargs))
+
+    return run
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(column(text).cast("binary"), F.lit(b""))

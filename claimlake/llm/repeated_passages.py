@@ -15,7 +15,6 @@ Hashes only decide where a window goes. What is removed is decided on the bytes
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,7 +35,15 @@ from claimlake.llm.arrays import (
     slices,
     whole_groups,
 )
-from claimlake.llm.frames import BLOCK_BYTES, content_key, stored, unwrapped, utf8, wrapped
+from claimlake.llm.frames import (
+    BLOCK_BYTES,
+    content_key,
+    stored,
+    stores_result,
+    unwrapped,
+    utf8,
+    wrapped,
+)
 from claimlake.llm.run_length_index import MAX_SYMBOLS, build_index
 from claimlake.operators.frames import computed_once
 from claimlake.operators.joins import lookup
@@ -146,9 +153,9 @@ def _on_shared_routes(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return rows.join(routes.where("total > 1").select("route", *aggregates), "route")
 
 
-def _candidate_excerpts(sources: DataFrame, level: _Level, scratch: ExitStack) -> DataFrame:
+def _candidate_excerpts(sources: DataFrame, level: _Level) -> DataFrame:
     """The parts of the documents whose anchors occur more than once."""
-    stretches = stored(sources.mapInArrow(level.list_anchors, _STRETCHES), scratch)
+    stretches = stored(sources.mapInArrow(level.list_anchors, _STRETCHES))
     document = F.shiftleft(F.xxhash64("source"), 31 - _BLOCK_BITS)
     shared = _on_shared_routes(stretches, home=F.min(document + F.shiftright("start", _BLOCK_BITS)))
     in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "home", "hits")))
@@ -156,15 +163,15 @@ def _candidate_excerpts(sources: DataFrame, level: _Level, scratch: ExitStack) -
     return lookup(sources, listed, ["source"], "inner").mapInArrow(level.cut_as_listed, _EXCERPTS)
 
 
-def _repeated_spans(excerpts: DataFrame, level: _Level, scratch: ExitStack) -> DataFrame:
+def _repeated_spans(excerpts: DataFrame, level: _Level) -> DataFrame:
     """Spans of the excerpts' sources, at times overlapping, that cover just the repeats."""
-    excerpts = stored(excerpts.withColumn("excerpt", content_key("route", "content")), scratch)
+    excerpts = stored(excerpts.withColumn("excerpt", content_key("route", "content")))
     distinct = excerpts.groupBy("route", F.col("excerpt").alias("source"), "content").agg(
         F.sum("copies").alias("copies"), F.sum("hits").alias("hits")
     )
     # Single windows with one anchor are equal, so at that level no route is crowded.
     crowded = (F.sum(F.length("content") + 1) > level.index_bytes) & F.lit(level.width > 1)
-    distinct = stored(_on_shared_routes(distinct, crowded=crowded), scratch)
+    distinct = stored(_on_shared_routes(distinct, crowded=crowded))
 
     # These tasks are many times slower per byte than a scan, so Spark must not merge them.
     tasks = int(excerpts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -173,7 +180,7 @@ def _repeated_spans(excerpts: DataFrame, level: _Level, scratch: ExitStack) -> D
     if not (too_many := distinct.where("crowded")).isEmpty():
         finer = level.finer()
         parts = too_many.repartition(tasks, "source").mapInArrow(finer.cut_at_anchors, _EXCERPTS)
-        spans = spans.unionByName(_repeated_spans(parts, finer, scratch))
+        spans = spans.unionByName(_repeated_spans(parts, finer))
 
     # Merged first, or each of the many small spans of an excerpt would go to all of its copies.
     found = lookup(excerpts, _merged_spans(spans), {"source": "excerpt"}, "inner")
@@ -194,6 +201,11 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
     return ends.select("source", runs.alias("spans"))
 
 
+@stores_result
+def _spans_by_source(sources: DataFrame, level: _Level) -> DataFrame:
+    return _merged_spans(_repeated_spans(_candidate_excerpts(sources, level), level))
+
+
 def _with_kept_parts(
     docs: DataFrame, key: str, text: str, min_bytes: int, index_bytes: int
 ) -> DataFrame:
@@ -205,9 +217,7 @@ def _with_kept_parts(
     rows = wrapped(docs, source=content_key(key, text))
     content = utf8(F.col("row")[text])
     sources = rows.select("source", content.alias("content"), F.lit(1).cast("long").alias("copies"))
-    with ExitStack() as scratch:
-        excerpts = _candidate_excerpts(sources, level, scratch)
-        spans = stored(_merged_spans(_repeated_spans(excerpts, level, scratch)))
+    spans = _spans_by_source(sources, level)
     marked = rows.join(spans, "source", "left").withColumn("spans", F.coalesce("spans", F.array()))
     return marked.withColumn("parts", let(content, _between_spans))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.expressions import record
 from claimlake.llm.components import connected_components
-from claimlake.llm.frames import content_key, per_text, stored, unwrapped, wrapped
+from claimlake.llm.frames import content_key, per_text, stored, stores_result, unwrapped, wrapped
 from claimlake.llm.pigeonhole import BITS, spanning_links
 from claimlake.operators.keyed import one_per_key
 
@@ -54,6 +54,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return per_text(partial(_fingerprints, shingle_words), "long", text)
 
 
+@stores_result
 def _leaders(rows: DataFrame, rank: Column, max_distance: int) -> DataFrame:
     """For each distinct ``fingerprint``, the least ``rank`` in its component as ``leader``."""
     classes = stored(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
