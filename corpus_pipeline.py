@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm import queries
-from claimlake.llm.frames import read_table, stored
+from claimlake.llm.frames import read_table, stores_result
 from claimlake.llm.language import language_of
 from claimlake.llm.packing import pack_pieces
 from claimlake.llm.quality_classifier import keep_good_quality
@@ -59,9 +59,17 @@ STAGES = [
 ]
 
 
+@stores_result
+def _output_of(stage: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = _output_of(stage - 1, spark, sf_dir) if stage else read_table(spark, sf_dir, "documents")
+    _, apply = STAGES[stage]
+    return apply(spark, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is a Parquet table in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each stage's output is a Parquet table in the shared folder, which is removed once the next
+    stage has written its own. Only the last one stays.
+    """
+    return _output_of(len(STAGES) - 1, spark, sf_dir)
