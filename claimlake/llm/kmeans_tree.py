@@ -2,8 +2,9 @@
 
 import heapq
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -53,8 +54,16 @@ class KMeansTree:
                     heapq.heappush(queue, branch)
             yield node
 
+    def deepened(self, splits: Mapping[int, np.ndarray]) -> Self:
+        """The tree with new children, given by their centres, below some of its leaves."""
+        children = list(self.children)
+        for leaf, centres in splits.items():
+            children[leaf] = range(len(children), len(children) + len(centres))
+            children += [range(0)] * len(centres)
+        return KMeansTree(np.concatenate([self.centres, *splits.values()]), children)
 
-def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+
+def k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Lloyd's algorithm. Centres that attract no point are dropped."""
     centres = points[random.choice(len(points), count, replace=False)]
     for _ in range(_LLOYD_STEPS):
@@ -71,7 +80,7 @@ def grow_tree(sample: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
     while waiting:
         points, first = waiting.popleft(), len(centres)
         if len(points) > leaf_size:
-            split = _k_means(points, min(branching, -(-len(points) // leaf_size)), random)
+            split = k_means(points, min(branching, -(-len(points) // leaf_size)), random)
             nearest = _distances(points, split).argmin(axis=1)
             if len(used := np.unique(nearest)) > 1:
                 centres.extend(split[used])

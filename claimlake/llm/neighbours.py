@@ -1,17 +1,17 @@
 """Approximate nearest neighbours by cosine, through a k-means tree with calibrated recall.
 
-The tree is grown on a bounded sample, and then every vector is put into its leaf. A bounded
+Every vector is put into its leaf of a tree that is as deep as the corpus needs. A bounded
 sample of the queries is answered by brute force, and the number of leaves that a query visits is
 widened until those answers are found. For the search, neighbouring leaves form cells of bounded
 size, a large leaf spans several cells, and each query travels to the cells of its leaves. A cell
 that very many queries will visit is copied, and they are shared out among the copies.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,19 @@ from claimlake.llm.arrays import (
     scrambled,
     slices,
 )
-from claimlake.llm.frames import hash_sample, stored, task_share
-from claimlake.llm.kmeans_tree import KMeansTree, grow_tree
+from claimlake.llm.frames import stored, stores_result, task_share
+from claimlake.llm.kmeans_tree import KMeansTree
+from claimlake.llm.vector_index import (
+    Block,
+    TreeShape,
+    VectorIndex,
+    block_of,
+    index_vectors,
+    sample_block,
+)
 from claimlake.operators.keyed import top_per_key
 
-# The most vectors that are brought to one machine: to grow the tree, and to calibrate.
-TREE_SAMPLE = 20_000
+# The most queries that are brought to one machine and answered by brute force.
 CALIBRATION_QUERIES = 256
 # A cell holds about a task's share of all vectors, within these bounds.
 MIN_CELL_ROWS, MAX_CELL_ROWS = 512, 8192
@@ -48,26 +55,7 @@ _IN_CELLS = "cell long, is_query boolean, id long, vector array<double>, leaves
 Batches = Iterator[pa.RecordBatch]
 
 
-class _Block(NamedTuple):
-    """Some vectors, each scaled by a power of two so that no square overflows or vanishes."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    norms: np.ndarray
-
-    @property
-    def units(self) -> np.ndarray:
-        return self.vectors / self.norms[:, None]
-
-
-def _block(rows: pa.RecordBatch) -> _Block:
-    vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    vectors = np.ldexp(vectors, -exponents)
-    return _Block(rows["id"].to_numpy(), vectors, np.sqrt((vectors * vectors).sum(axis=1)))
-
-
-def _best(queries: _Block, members: _Block, rough: np.ndarray, k: int) -> pa.RecordBatch:
+def _best(queries: Block, members: Block, rough: np.ndarray, k: int) -> pa.RecordBatch:
     """Each query's best members, given rough cosines that are -inf where it does not look.
 
     The close calls are computed again pair by pair, so that equal vectors tie exactly.
@@ -89,6 +77,12 @@ def _path(tree: KMeansTree, sizes: np.ndarray, point: np.ndarray) -> Iterator[in
     return (leaf for leaf in tree.best_bins(point) if sizes[leaf])
 
 
+def _visited(tree: KMeansTree, sizes: np.ndarray, queries: Block, visits: int) -> list[np.ndarray]:
+    """For each query, the first leaves of its path, by their numbers."""
+    paths = (islice(_path(tree, sizes, unit), visits) for unit in queries.units)
+    return [np.sort(np.fromiter(path, np.int32)) for path in paths]
+
+
 @dataclass(frozen=True)
 class _Layout:
     """The leaves laid end to end by their number of rows, and cut into cells.
@@ -120,9 +114,8 @@ class _Layout:
         starts = offsets_of(self.sizes)
         first, last = starts[:-1] // self.cell_rows, (starts[1:] - 1) // self.cell_rows
         for batch in _small_batches(batches):
-            paths = (_path(self.tree, self.sizes, unit) for unit in _block(batch).units)
-            visited = [sorted(islice(path, self.visits)) for path in paths]
-            leaves = np.concatenate(visited, dtype=np.int32)
+            visited = _visited(self.tree, self.sizes, block_of(batch), self.visits)
+            leaves = np.concatenate(visited)
             visitors, spans = owners(list(map(len, visited))), last[leaves] - first[leaves] + 1
             for run in slices(spans, _VISITS_AT_ONCE):
                 rows = visitors[run].repeat(spans[run])
@@ -170,10 +163,10 @@ def _search_cells(k: int, batches: Batches) -> Batches:
             rows = pa.concat_batches(list(parts))
             leaves = rows["leaves"].flatten().to_numpy()
             order = np.argsort(leaves)
-            held_cell, members, leaves = cell, _block(rows.take(order)), leaves[order]
+            held_cell, members, leaves = cell, block_of(rows.take(order)), leaves[order]
         elif cell == held_cell:
             for batch in _small_batches(parts):
-                queries = _block(batch)
+                queries = block_of(batch)
                 rough = _cosines_by_leaf(queries.units, batch["leaves"], members.units, leaves)
                 yield _best(queries, members, rough, k)
 
@@ -189,10 +182,10 @@ def _cosines_by_leaf(
     return cosines
 
 
-def _scan(queries: _Block, k: int, batches: Batches) -> Batches:
+def _scan(queries: Block, k: int, batches: Batches) -> Batches:
     """Brute force: the best of each batch for a few queries, with the leaf that each lies in."""
     for batch in batches:
-        members = _block(batch)
+        members = block_of(batch)
         found = _best(queries, members, queries.units @ members.units.T, k)
         by_id = np.argsort(members.ids)
         rows = by_id[np.searchsorted(members.ids, found["id"], sorter=by_id)]
@@ -203,20 +196,22 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return top_per_key(matches, ["query_id"], [F.desc("score"), "id"], k, rank="rank")
 
 
-def _sample(rows: DataFrame, most: int) -> _Block | None:
-    drawn = hash_sample(rows.select("id", "vector"), "id", most).toArrow()
-    return _block(pa.concat_batches(drawn.to_batches())) if len(drawn) else None
+def _turns(path: Iterator[int], leaves: list[int]) -> Iterator[int]:
+    """At which visit a path reaches each of some leaves. It is not walked beyond the last."""
+    waiting = Counter(leaves)
+    for turn, leaf in enumerate(path, 1):
+        yield from [turn] * waiting.pop(leaf, 0)
+        if not waiting:
+            return
 
 
-def _calibrated_visits(
-    index: DataFrame, queries: _Block, paths: list[list[int]], k: int, recall: float
-) -> int:
+def _calibrated_visits(index: VectorIndex, queries: Block, k: int, recall: float) -> int:
     """Widen the visits until the sampled queries find that share of their true neighbours."""
-    exact = index.mapInArrow(partial(_scan, queries, k), f"{_MATCHES}, leaf int")
+    exact = index.rows.mapInArrow(partial(_scan, queries, k), f"{_MATCHES}, leaf int")
     truth = _ranked(exact, k).groupBy("query_id").agg(F.collect_list("leaf"))
     true_leaves, needed = dict(truth.collect()), []
-    for query_id, path in zip(queries.ids.tolist(), paths):
-        needed += [path.index(leaf) + 1 for leaf in true_leaves.get(query_id, [])]
+    for query_id, unit in zip(queries.ids.tolist(), queries.units):
+        needed += _turns(_path(index.tree, index.sizes, unit), true_leaves.get(query_id, []))
     # So many leaves hold enough rows for a whole answer, even if one is the query's own.
     visits = k + 1
     while needed and np.mean(np.array(needed) <= visits) < recall:
@@ -224,6 +219,12 @@ def _calibrated_visits(
     return visits
 
 
+def _popularity(index: VectorIndex, queries: Block, visits: int) -> np.ndarray:
+    """The share of the sampled queries that visits each node."""
+    visited = _visited(index.tree, index.sizes, queries, visits)
+    return np.bincount(np.concatenate(visited), minlength=len(index.sizes)) / len(visited)
+
+
 def _usable_vectors(rows: DataFrame, key: str, vector: str, is_query: Column) -> DataFrame:
     """One finite, non-zero vector per key, of those that have the commonest length."""
     values = F.col(vector).cast("array<double>")
@@ -236,6 +237,7 @@ def _usable_vectors(rows: DataFrame, key: str, vector: str, is_query: Column) ->
     return vectors.where(F.size("vector") == F.lit(length))
 
 
+@stores_result
 def nearest_neighbours(
     rows: DataFrame,
     is_query: Column,
@@ -243,9 +245,7 @@ def nearest_neighbours(
     key: str = "vec_id",
     vector: str = "embedding",
     recall: float = 0.96,
-    branching: int = 32,
-    leaf_size: int = 24,
-    tree_sample: int = TREE_SAMPLE,
+    shape: TreeShape = TreeShape(),
     calibration_queries: int = CALIBRATION_QUERIES,
     cell_rows: int | None = None,
     cell_queries: int = CELL_QUERIES,
@@ -262,28 +262,19 @@ def nearest_neighbours(
         raise ValueError("The recall must be above 0 and at most 1.")
     vectors = _usable_vectors(rows, key, vector, is_query)
     queries = vectors.where("is_query").select("id", "vector")
-    if (tried := _sample(queries, calibration_queries)) is None:
+    if (tried := sample_block(queries, calibration_queries)) is None:
         columns = f"query_id long, rank int, `{key}` long, score double"
         return rows.sparkSession.createDataFrame([], columns)
 
     # Of equal vectors the smaller keys always win, so k + 1 of them stand for all the rest.
     distinct = stored(top_per_key(vectors, ["vector"], ["id"], k + 1, "n").select("id", "vector"))
-    tree = grow_tree(_sample(distinct, tree_sample).units, branching, leaf_size)
+    index = index_vectors(distinct, shape)
+    visits = _calibrated_visits(index, tried, k, recall)
 
-    def with_leaves(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.append_column("leaf", pa.array(tree.leaves_of(_block(batch).units)))
-
-    index = stored(distinct.mapInArrow(with_leaves, "id long, vector array<double>, leaf int"))
-    counted = index.groupBy("leaf").count().toArrow()
-    sizes = np.bincount(counted["leaf"], counted["count"], len(tree.centres)).astype(np.int64)
-    paths = [list(_path(tree, sizes, unit)) for unit in tried.units]
-    visits = _calibrated_visits(index, tried, paths, k, recall)
-
-    popularity = np.bincount(np.array(paths)[:, :visits].ravel(), minlength=len(sizes)) / len(paths)
-    cell_rows = cell_rows or task_share(index, int(sizes.sum()), MIN_CELL_ROWS, MAX_CELL_ROWS)
-    layout = _Layout(tree, sizes, popularity * queries.count() / cell_queries, visits, cell_rows)
-    members = index.mapInArrow(layout.place_members, _IN_CELLS)
+    load = _popularity(index, tried, visits) * queries.count() / cell_queries
+    cell_rows = cell_rows or task_share(rows, int(index.sizes.sum()), MIN_CELL_ROWS, MAX_CELL_ROWS)
+    layout = _Layout(index.tree, index.sizes, load, visits, cell_rows)
+    members = index.rows.mapInArrow(layout.place_members, _IN_CELLS)
     visitors = queries.mapInArrow(layout.place_queries, _IN_CELLS)
     cells = members.union(visitors).repartition("cell").sortWithinPartitions("cell", "is_query")
     found = _ranked(cells.mapInArrow(partial(_search_cells, k), _MATCHES), k)

@@ -11,6 +11,7 @@ from claimlake.llm.frames import read_table
 from claimlake.llm.kmeans_tree import grow_tree
 from claimlake.llm.neighbours import nearest_neighbours
 from claimlake.llm.queries import embedding_neighbours
+from claimlake.llm.vector_index import TreeShape, index_vectors
 from tests.comparing import tuples
 from tests.llm.corpora import frame, with_clashes
 
@@ -56,13 +57,42 @@ def test_recall_on_queries_beyond_the_calibration_sample_and_over_many_cells(man
     vectors = clustered(3000)
     vectors[2000:] = vectors[0] + 1e-3 * np.random.default_rng(2).normal(size=(1000, 12))
     rows = frame(many_tasks, enumerate(vectors.tolist()), EMBEDDINGS)
-    samples = {"tree_sample": 800, "calibration_queries": 100}
+    samples = {"shape": TreeShape(sample=800), "calibration_queries": 100}
     search = partial(nearest_neighbours, rows, F.col("vec_id") % 5 == 0, 5, **samples)
     found = tuples(search(cell_rows=40, cell_queries=30))
     assert recall_of(found, vectors, range(0, 3000, 5), 5) >= 0.9
     assert found == tuples(search())
 
 
+def test_crowded_leaves_are_split_until_they_are_small(many_tasks):
+    vectors = clustered(3000)
+    rows = frame(many_tasks, enumerate(vectors.tolist()), "id long, vector array<double>")
+    index = index_vectors(rows, TreeShape(sample=40, leaf_rows=60))
+    assert index.sizes.max() <= 60 and index.sizes.sum() == len(vectors)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    homes = [next(index.tree.best_bins(unit)) for unit in units]
+    assert tuples(index.rows, "id", "leaf") == list(enumerate(homes))
+
+
+def test_leaves_that_cannot_be_split_keep_all_their_rows(spark):
+    def indexed(vectors, **shape):
+        rows = frame(spark, enumerate(vectors.tolist()), "id long, vector array<double>")
+        return index_vectors(rows, TreeShape(branching=4, sample=10, leaf_rows=5, **shape))
+
+    assert indexed(np.outer(np.arange(1, 201), [3.0, 4.0])).sizes.tolist() == [200]
+    cramped = indexed(clustered(200), tree_bytes=2500)
+    assert len(cramped.sizes) == 9 and cramped.sizes.sum() == 200
+
+
+def test_recall_in_a_tree_that_was_deepened(many_tasks):
+    vectors = clustered(3000)
+    vectors[2000:] = vectors[0] + 1e-3 * np.random.default_rng(2).normal(size=(1000, 12))
+    rows = frame(many_tasks, enumerate(vectors.tolist()), EMBEDDINGS)
+    shape = TreeShape(sample=40, leaf_rows=60)
+    found = tuples(nearest_neighbours(rows, F.col("vec_id") % 5 == 0, 5, shape=shape))
+    assert recall_of(found, vectors, range(0, 3000, 5), 5) >= 0.9
+
+
 def test_ties_among_many_equal_vectors_go_to_smaller_keys(spark):
     vectors = clustered(600)
     vectors[::3] = vectors[0]
