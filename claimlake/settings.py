@@ -21,7 +21,7 @@ class Settings:
         cutover: Loads that arrive in two instalments are split here: history, then the rest.
         files_per_batch: The most input files in one micro-batch. Set it only if files land in
             the order of their rows. ``None`` sizes the batches by the cluster.
-        compact_every: After this many batches a worker merges the small files of its tables.
+        compact_every: After this many batches a worker's small files are merged in the background.
         broker: Where workers read the message logs; ``None`` reads them from the data folder.
     """
 

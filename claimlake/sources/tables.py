@@ -13,7 +13,7 @@ table without partitions is cut into buckets by a hash of the key instead, more
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import takewhile
 from typing import Any, NamedTuple
@@ -125,7 +125,6 @@ class _Change(NamedTuple):
     kept_paths: Paths
     layout: _Layout = _Layout()
     is_append: bool = False
-    is_compaction: bool = False
 
 
 def _with_effect(rows: DataFrame, effect: str) -> DataFrame:
@@ -199,24 +198,33 @@ class Table:
     def compact(self) -> None:
         """Merge the small files that were written since the last time.
 
-        What an earlier compaction made is only taken along while all of it is small.
+        What an earlier compaction made is only taken along while all of it is small. Writers
+        do not wait for it; if one swaps any of those files meanwhile, the merged copy is given up.
         """
 
         def is_small(path: str) -> bool:
             size, files = size_of(self.spark, f"{self._data}/{path}")
             return size < SMALL_FILE_BYTES * (1 if _COMPACTED in path else files)
 
-        def change(current: _Version) -> _Change | None:
-            newest_first = current.paths[::-1]
-            fresh = len(list(takewhile(lambda path: _COMPACTED not in path, newest_first)))
-            small = set(filter(is_small, newest_first[: fresh + 1] if current.buckets == 1 else ()))
-            if len(small) < 2:
-                return None
-            rows = _with_effect(self._rows(current.columns, list(small)), "kept").hint("rebalance")
-            large = [path for path in current.paths if path not in small]
-            return _Change(rows, current.columns, large, current.layout, is_compaction=True)
+        before = self._current()
+        newest_first = before.paths[::-1]
+        fresh = len(list(takewhile(lambda path: _COMPACTED not in path, newest_first)))
+        small = set(filter(is_small, newest_first[: fresh + 1] if before.buckets == 1 else ()))
+        if len(small) < 2:
+            return
+        rows = _with_effect(self._rows(before.columns, list(small)), "kept").hint("rebalance")
+        folder = NewFolder(self.spark, self._data, prefix=f"write=v{before.number}{_COMPACTED}")
+        _, merged = self._save(_Change(rows, before.columns, ()), folder)
 
-        self._apply(change, None)
+        with self._turn:
+            current = self._current()
+            if not small.issubset(current.paths):
+                folder.discard()
+                return
+            known = set(before.paths)
+            large = [path for path in current.paths if path in known and path not in small]
+            paths = [*large, *merged, *(path for path in current.paths if path not in known)]
+            self._publish(replace(current, number=current.number + 1, paths=paths, appended=None))
 
     def follow(self, appends_per_batch: int | None = None) -> DataFrame:
         """A stream with one row per version. ``read_appended`` gives the rows behind them."""
@@ -237,6 +245,9 @@ class Table:
     def _version(self, number: int) -> _Version:
         return _Version(**self._notes.read(f"{number:012d}")) if number else _Version()
 
+    def _publish(self, version: _Version) -> None:
+        self._notes.add(f"{version.number:012d}", asdict(version))
+
     def _current(self) -> _Version:
         """Versions count up without gaps, so bisection finds the last without a listing."""
         known, missing = 0, 1
@@ -314,8 +325,8 @@ class Table:
             current = self._current()
             if current.holds(batch) or (change := plan(current)) is None:
                 return Written()
-            number, mark = current.number + 1, _COMPACTED if change.is_compaction else "-"
-            folder = NewFolder(self.spark, self._data, prefix=f"write=v{number}{mark}")
+            number = current.number + 1
+            folder = NewFolder(self.spark, self._data, prefix=f"write=v{number}-")
             written, added = self._save(change, folder)
             if not added:
                 folder.discard()
@@ -334,7 +345,7 @@ class Table:
                 bucket_keys=change.layout.keys,
                 buckets=change.layout.buckets,
             )
-            self._notes.add(f"{number:012d}", asdict(version))
+            self._publish(version)
             return written
 
     def _save(self, change: _Change, folder: NewFolder) -> tuple[Written, Paths]:

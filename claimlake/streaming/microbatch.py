@@ -80,6 +80,11 @@ class MicroBatch:
         """Whether it is this batch's turn to clear away what its predecessors have left."""
         return (self.id.number + 1) % self.site.settings.compact_every == 0
 
+    @property
+    def outputs(self) -> list[TableSpec]:
+        """The tables that rows have been emitted to."""
+        return list(self._outputs)
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several outputs share, and keep them until the batch ends.
 
@@ -114,13 +119,9 @@ class MicroBatch:
 
     def _try_write(self, spec: TableSpec) -> Written | Exception:
         try:
-            table = self.site.table(spec)
-            written = table.write(self._outputs[spec], self.id)
-            if self.tidies_up:
-                table.compact()
+            return self.site.table(spec).write(self._outputs[spec], self.id)
         except Exception as error:
             return error
-        return written
 
     def _journal_entry(self, spec: TableSpec, result: Written | Exception) -> dict[str, object]:
         entry = {"worker": self.id.writer, "batch_id": self.id.number, "table_name": spec.name}

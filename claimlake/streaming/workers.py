@@ -1,7 +1,7 @@
 """Declaring workers and running them."""
 
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
 from time import sleep
 
@@ -13,6 +13,7 @@ from claimlake.session import BATCH_OPTIONS, in_parallel
 from claimlake.site import Site
 from claimlake.sources.inputs import Source
 from claimlake.sources.tables import BatchId, TableSpec
+from claimlake.streaming.compaction import Compactor
 from claimlake.streaming.microbatch import MicroBatch, worker_folder
 
 Handler = Callable[[DataFrame, MicroBatch], None]
@@ -43,11 +44,14 @@ class Worker:
         return isinstance(self.source, TableSpec)
 
 
-def start(site: Site, worker: Worker, every_seconds: float | None = None) -> StreamingQuery:
-    """Start a worker where it last stopped.
+@contextmanager
+def running(
+    site: Site, worker: Worker, compactor: Compactor, every_seconds: float | None = None
+) -> Iterator[StreamingQuery]:
+    """Start a worker where it last stopped, and stop it when the ``with`` block ends.
 
-    With ``every_seconds`` it looks for input at that interval until it is stopped; without, it
-    handles the input that is there now and ends.
+    With ``every_seconds`` it looks for input at that interval until then; without, it handles
+    the input that is there now and ends.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
@@ -57,13 +61,20 @@ def start(site: Site, worker: Worker, every_seconds: float | None = None) -> Str
             rows = _prepared(worker, site.table(worker.source).read_appended(rows))
         with MicroBatch(site, BatchId(worker.name, number)) as batch:
             worker.handle(rows, batch)
+        if batch.tidies_up:
+            for spec in batch.outputs:
+                compactor.request(site.table(spec))
 
     writer = _stream(site, worker).writeStream.foreachBatch(handle)
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
-    return writer.start(checkpointLocation=f"{worker_folder(site, worker.name)}/progress")
+    query = writer.start(checkpointLocation=f"{worker_folder(site, worker.name)}/progress")
+    try:
+        yield query
+    finally:
+        query.stop()
 
 
 def _prepared(worker: Worker, rows: DataFrame) -> DataFrame:
@@ -90,11 +101,8 @@ def drain(site: Site, *workers: Worker) -> None:
     """
 
     def run(worker: Worker) -> None:
-        query = start(site, worker)
-        try:
+        with Compactor() as compactor, running(site, worker, compactor) as query:
             query.awaitTermination()
-        finally:
-            query.stop()
 
     in_parallel(site.spark, run, [worker for worker in workers if not worker.follows_table])
     for worker in workers:
@@ -107,10 +115,11 @@ def keep_running(site: Site, workers: Sequence[Worker], every_seconds: float) ->
 
     Unless one has failed, the input that has come since their last trigger is then handled too.
     """
-    queries = []
-    try:
-        for worker in workers:
-            queries.append(start(site, worker, every_seconds))
+    with Compactor() as compactor, ExitStack() as started:
+        queries = [
+            started.enter_context(running(site, worker, compactor, every_seconds))
+            for worker in workers
+        ]
         # An interrupt would break a call that waits inside the JVM, so the waiting is done here.
         with suppress(KeyboardInterrupt):
             while all(query.isActive for query in queries):
@@ -118,7 +127,4 @@ def keep_running(site: Site, workers: Sequence[Worker], every_seconds: float) ->
         for query in queries:
             if not query.isActive:
                 query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
     drain(site, *workers)

@@ -161,6 +161,41 @@ def test_compaction_merges_small_files_and_leaves_large_ones(spark, table, monke
     assert set(table.read().inputFiles()) == files
 
 
+def compact_around(table, monkeypatch, write):
+    """Compact a table, with another write landing just before the merged files are named."""
+    save = table._save
+
+    def save_then_write(*arguments):
+        saved = save(*arguments)
+        monkeypatch.setattr(table, "_save", save)
+        write()
+        return saved
+
+    monkeypatch.setattr(table, "_save", save_then_write)
+    table.compact()
+
+
+def test_an_append_during_compaction_is_kept_and_merged_next_time(spark, site, monkeypatch):
+    table, batch = site.table(TableSpec("numbers")), BatchId("w", 0)
+    for number in (1, 2):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    late = spark.range(3, 4, numPartitions=1).selectExpr("id", "'new' AS note")
+    compact_around(table, monkeypatch, lambda: table.append(late, batch))
+    table.append(late, batch)
+    assert len(table.read().inputFiles()) == 2
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert tuples(table.read()) == [(1, None), (2, None), (3, "new")]
+
+
+def test_a_compaction_gives_way_to_a_change_of_its_rows(spark, site, monkeypatch):
+    table = site.table(TableSpec("numbers"))
+    for number in (1, 2):
+        table.append(spark.range(number, number + 1))
+    compact_around(table, monkeypatch, lambda: table.rewrite(lambda rows: rows.where("id = 2")))
+    assert tuples(table.read()) == [(2,)]
+
+
 def test_partition_values_read_back_unchanged(spark, site):
     table = site.table(TableSpec("by_name", partition_by=("name",), merge=UPSERT))
     rows = [(1, "https://a.example/x y%2F", 0), (2, "007", 0), (3, None, 0)]

@@ -1,6 +1,7 @@
 """The worker runtime: exactly-once outputs, clocks, chained workers and brokers."""
 
 import json
+import threading
 import time
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -38,7 +39,7 @@ from claimlake.sources.inputs import (
     TRANSFER_ATTEMPTS,
 )
 from claimlake.sources.kafka import Broker
-from claimlake.sources.tables import BatchId, Table, Written
+from claimlake.sources.tables import BatchId, Table, TableSpec, Written
 from claimlake.streaming.drill import drain_with_restart
 from claimlake.streaming.microbatch import MicroBatch, write_journal
 from claimlake.streaming.topics import relay
@@ -124,6 +125,28 @@ def test_batches_can_be_limited_to_single_files(site):
     assert sorted(sizes) == [0, 1, 1]
 
 
+def test_batches_neither_wait_for_a_compaction_nor_fail_with_it(site, monkeypatch, caplog):
+    copies, last_batch, overtaken = TableSpec("copies"), threading.Event(), []
+
+    def copy(rows: DataFrame, batch: MicroBatch) -> None:
+        batch.emit(copies, rows)
+        if batch.id.number == 2:
+            last_batch.set()
+
+    def stall_then_fail(_: Table) -> None:
+        overtaken.append(last_batch.wait(60))
+        raise OSError("storage is away")
+
+    monkeypatch.setattr(Table, "compact", stall_then_fail)
+    for trace in "ab":
+        land(site, ESTIMATE_MESSAGES, [estimate(trace)])
+    eager = replace(site.settings, files_per_batch=1, compact_every=1)
+    drain(Site(site.spark, site.data_dir, eager), Worker("copier", ESTIMATE_MESSAGES, copy))
+    assert overtaken[0] and "could not be compacted" in caplog.text
+    assert site.table(copies).read().count() == 2
+    assert tuples(write_journal(site), "success") == [(True,)] * 3
+
+
 def test_a_waiting_retry_is_released_once_due_even_without_new_input(site):
     land(
         site,
