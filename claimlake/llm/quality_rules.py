@@ -8,7 +8,7 @@ Texts are measured once, with built-in Spark expressions and without a shuffle.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ MAX_REPEAT_PERCENT = 50
 _SPACES = r"\x20\x09-\x0D"
 _VOTES = (GOOD, ABSTAIN, BAD)
 _MAX_ITERATIONS = 200
+_PLACE_BITS = 31
 
 Pattern = tuple[int, ...]
 
@@ -122,26 +123,41 @@ def fit_label_model(patterns: Mapping[Pattern, int], rules: int) -> LabelModel:
     return model
 
 
+def _twins(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The items that are ``alike`` a neighbour once they are sorted."""
+
+    def paired(ordered: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            return alike(item, F.get(ordered, index - 1)) | alike(item, F.get(ordered, index + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), paired)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a 3-word window that occurs twice or more; sorting pairs them up."""
-    count = F.size(words) - 2
-    shifted = [F.slice(words, start, count).alias(f"word{start}") for start in (1, 2, 3)]
-    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at")))
+    """How many words lie in a 3-word window that occurs twice or more.
+
+    Numbers sort much faster than words, so each window is first packed into one: a hash above
+    its place. Only the windows whose hash recurs are then compared word by word.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def equals_next(index: Column) -> Column:
-            one, other = F.get(ordered, index), F.get(ordered, index + 1)
-            same = [one[name] == other[name] for name in ("word3", "word2", "word1")]
-            return same[0] & same[1] & same[2]
+    def packed(word: Column, at: Column) -> Column:
+        digest = F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+        return F.shiftleft(digest, _PLACE_BITS).bitwiseOR(at)
 
-        def places(index: Column) -> Column:
-            starts = [F.get(ordered, index + step)["at"] for step in (0, 1)]
-            return F.array(*(start + step for start in starts for step in (0, 1, 2)))
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0
 
-        twins = F.filter(F.sequence(F.lit(0), F.size(ordered) - 2), equals_next)
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, places))))
+    def unpacked(key: Column) -> Column:
+        at = key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return record(window=F.concat_ws(" ", *(F.get(words, at + step) for step in range(3))), at=at)
 
-    return F.when(count > 1, let(windows, covered)).otherwise(0)
+    keys = F.transform(F.slice(words, 1, F.size(words) - 2), packed)
+    suspects = F.transform(_twins(keys, same_hash), unpacked)
+    starts = _twins(suspects, lambda one, other: one["window"] == other["window"])["at"]
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -154,25 +170,29 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         wrapped(docs, body=F.coalesce(text, F.lit(""))),
         words=F.array_remove(F.split(body, f"[{_SPACES}]+"), ""),
         lines=F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{_SPACES}]")),
+        # Most of a text is a-z and spaces. One pass drops those, so the others have little to read.
+        marks=F.regexp_replace(body, f"[a-z{_SPACES}]+", ""),
     )
 
     def characters(among: str) -> Column:
-        return F.length(F.regexp_replace(body, f"[^{among}]+", ""))
+        return F.length(F.regexp_replace("marks", f"[^{among}]+", ""))
 
+    word_chars = F.length(F.concat_ws("", words))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": word_chars,
         "n_symbols": characters("#*$%&|<>"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_letters": F.length(body) - characters(r"\P{L}"),
+        "n_letters": word_chars - characters(r"\P{L}"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_sentences": F.regexp_count(body, F.lit(r"[.!?](?=\s+\p{L}|\s*\z)")),
     }
-    counts = {name: count.cast("long") for name, count in counts.items()}
-    return unwrapped(rows, **counts).drop(text)
+    # Counted before the caller's columns return, whose names a nested lambda would take for ours.
+    counted = rows.select("row", *(count.cast("long").alias(n) for n, count in counts.items()))
+    return unwrapped(counted, **{name: name for name in counts}).drop(text)
 
 
 def judge_quality(
