@@ -151,7 +151,8 @@ def _repeated_words(words: Column) -> Column:
 
     def unpacked(key: Column) -> Column:
         at = key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
-        return record(window=F.concat_ws(" ", *(F.get(words, at + step) for step in range(3))), at=at)
+        window = F.concat_ws(" ", *(F.get(words, at + step) for step in range(3)))
+        return record(window=window, at=at)
 
     keys = F.transform(F.slice(words, 1, F.size(words) - 2), packed)
     suspects = F.transform(_twins(keys, same_hash), unpacked)
